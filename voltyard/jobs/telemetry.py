@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltyard.keys import SITE, SITE_DAY
 from voltyard.operators.readings import feed_readings, filed_under, operating_date, rejection_reason, upsert_readings
 from voltyard.session import side_by_side
 from voltyard.sources.feeds import TELEMETRY, Feed
+from voltyard.sources.site_files import read_site_files
 from voltyard.sources.tables import days_in
 from voltyard.sources.warehouse import Warehouse
 
@@ -93,3 +94,9 @@ def ingest_report(
 def merge_readings(landed: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     """Upsert late and corrected rows into the stored readings, rewriting only the days that they belong to."""
     warehouse.readings(feed).merge(feed_readings(feed, landed), partial(upsert_readings, feed=feed))
+
+
+def land_site_files(spark: SparkSession, folder: str, site_id: int, landing: str) -> None:
+    """Add a single site's own daily files to the fleet's landing folder. Landing them again only adds repeats."""
+    for feed, rows in [(feed, read_site_files(spark, folder, feed, site_id)) for feed in TELEMETRY]:
+        rows.write.mode("append").parquet(feed.path(landing))

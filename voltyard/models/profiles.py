@@ -37,7 +37,10 @@ def cluster_profiles(inverter: DataFrame, clusters: int = 4, starts: int = 4) ->
     if profiles.isEmpty():
         return profiles.select(*SITE_DAY, "peak_mw", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
-    attempts = (KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id") for seed in range(starts))
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    attempts = (
+        KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_id") for seed in range(starts)
+    )
     models = side_by_side(inverter.sparkSession, *(partial(attempt.fit, profiles) for attempt in attempts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 

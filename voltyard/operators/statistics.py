@@ -91,7 +91,7 @@ def least_squares(
     # variance, and a feature that the earlier ones explain gets a null pivot, which nulls every result.
     diagonal = {cell(i, i): F.col(f"_variance{i}") for i in range(last)}
     if ridge:
-        inflation = 1 + ridge / F.col("samples")
+        inflation = 1 + F.try_divide(F.lit(ridge), "samples")
         diagonal = {name: F.coalesce(value * inflation, F.lit(float("inf"))) for name, value in diagonal.items()}
     solved = moments.withColumns({**diagonal, cell(last, last): F.coalesce(f"_variance{last}", F.lit(0.0))})
     for p in range(last):

@@ -1,4 +1,4 @@
-"""All named queries, found by name: every function of this package that takes ``spark, landing`` to a DataFrame."""
+"""All named queries: every public function of this package that needs only ``spark`` and ``landing``."""
 
 import inspect
 from collections.abc import Callable
@@ -43,13 +43,16 @@ SUBJECTS = (
     live,
 )
 
+
+def _is_query(name: str, member: object) -> bool:
+    if name.startswith("_") or not inspect.isfunction(member):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "landing"]
+
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for subject in SUBJECTS
-    for name, function in vars(subject).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "landing"]
+    name: member for subject in SUBJECTS for name, member in vars(subject).items() if _is_query(name, member)
 }
 
 
