@@ -15,7 +15,7 @@ from tests.comparison import run_sql
 from tests.landing import at, values
 from voltyard.operators import anomalies
 from voltyard.operators.cycles import close_cycles
-from voltyard.operators.robust_fit import huber_loss, huber_regression
+from voltyard.operators.robust_fit import huber_loss, huber_regression, robust_resistance
 from voltyard.operators.trading import Store
 from voltyard.plans import electrical, inputs, market
 from voltyard.sources.feeds import BATTERY, PRICES, SCANS
@@ -121,7 +121,8 @@ def test_huber_regression_ends_where_the_gradient_vanishes(noise):
         assert loss == pytest.approx(huber_loss(residuals, 0.01))
 
 
-def test_robust_resistance_on_odd_rows(spark, odd_fleet):
+@pytest.mark.parametrize("max_task_days", [2_000, 6], ids=["within tasks", "long histories across tasks"])
+def test_robust_resistance_on_odd_rows(spark, odd_fleet, max_task_days):
     sql = f"""FROM {inputs.BATTERY_SQL} WHERE abs(rack_total_current_a) > 5 AND soc_percent BETWEEN 0 AND 100
         AND module_voltage_v > 2.5 AND module_voltage_v < 4.2"""
     expected = {}
@@ -136,7 +137,8 @@ def test_robust_resistance_on_odd_rows(spark, odd_fleet):
             losses = np.where(misses <= 0.01, misses**2 / 2, 0.01 * (misses - 0.005))
             expected[module] = pytest.approx((len(rows), *coefficients, losses.mean()), rel=1e-7, abs=1e-10)
     assert len(expected) > 10
-    assert {row[:3]: row[3:] for row in electrical.robust_resistance_fit(spark, odd_fleet).collect()} == expected
+    found = robust_resistance(inputs.battery(spark, odd_fleet), max_task_days=max_task_days)
+    assert {row[:3]: row[3:] for row in found.collect()} == expected
 
 
 @pytest.mark.parametrize("store", [Store(), Store(capacity_mwh=1, efficiency=0.5)])

@@ -8,9 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.landing import DAY, at, data_files, forecast_body, values
-from voltyard.jobs import export, market, sync, telemetry, weather
+from voltyard.jobs import export, market, reports, sync, telemetry, weather
 from voltyard.operators.weather import best_forecast
+from voltyard.plans.catalog import sql_of
 from voltyard.sources.feeds import BATTERY, ENVIRONMENT, FORECASTS, INVERTER, PAYLOADS, PRICES, TELEMETRY
 from voltyard.sources.schema import InvalidInput
 from voltyard.sources.tables import Table
@@ -112,6 +114,13 @@ def test_a_merge_stopped_while_swapping_files_loses_nothing(landed, warehouse, m
     assert values(table.read(), "merge_action", by=["ts"]) == ["kept", "inserted", "inserted"]
 
 
+def test_daily_reports_from_stored_days_equal_the_queries(odd_fleet, warehouse):
+    telemetry.ingest(odd_fleet, warehouse)
+    for name, table in reports.publish_daily_reports(warehouse, [DAY]).items():
+        expected = run_sql(f"FROM ({sql_of(name)}) WHERE op_date = DATE '{DAY}'", odd_fleet)
+        assert_same_rows(table.read().toArrow(), expected)
+
+
 def test_a_later_pull_in_the_same_minute_replaces_only_its_own_snapshot(landed, warehouse):
     first = landed(PRICES, [{"site_id": s, "ts": at(hours=h), "price_eur_mwh": 5.0} for s in (1, 2) for h in (0, 1)])
     retry = landed(PRICES, [{"ts": at(), "pulled_at": at(minutes=15, seconds=30)}])
@@ -183,7 +192,7 @@ def test_a_failing_branch_is_retried_twice_and_does_not_stop_the_other(landing,
         sync.sync(landing.path, warehouse, delay_seconds=0)
     assert len(failures) == 2
     assert values(warehouse.processed_weather.read(), "estimated_power_kw") == [60.0, 60.0]
-    assert not warehouse.processed_market.exists()
+    assert values(sync.sync_report(landing.path, warehouse), "status", by=["branch"]) == ["missing", "stale"]
 
     sync.sync(landing.path, warehouse, delay_seconds=0)
     report = values(sync.sync_report(landing.path, warehouse), "branch", "pulls", "published_rows", "status")

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.landing import at, tick, values
-from voltyard.operators.sequences import asof_join, number_rows, runs, with_previous_tick
+from voltyard.operators.readings import battery_steps
+from voltyard.operators.sequences import asof_join, number_rows, runs
 from voltyard.operators.statistics import least_squares, median_and_deviation
+from voltyard.sources.feeds import BATTERY
 
 
 def test_rows_are_numbered_across_blocks(spark):
@@ -41,13 +43,13 @@ def test_asof_join_reaches_over_empty_days(spark, forward, inclusive):
     assert values(joined, "key", "asked", "marked") == [(key, asked, match(key, asked)) for key, asked in probes]
 
 
-def test_previous_tick_crosses_midnight_but_not_a_gap(spark):
+def test_a_step_crosses_midnight_but_not_a_gap_and_follows_corrections(spark, landing):
     numbers = [-2, -1, 0, 2, 143, 145, 287]
-    rows = spark.createDataFrame(
-        [(1, tick(n), tick(n).date(), n) for n in numbers], "key int, tick timestamp_ntz, op_date date, n int"
-    )
-    lagged = with_previous_tick(rows, ["key"], "n", "previous")
-    assert values(lagged, "n", "previous") == [(n, n - 1 if n - 1 in numbers else None) for n in numbers]
+    landing.add(BATTERY, [{"ts": tick(n), "soc_percent": 50.0} for n in numbers])
+    landing.add(BATTERY, [{"ts": tick(n), "soc_percent": float(n)} for n in numbers])
+    steps = battery_steps(BATTERY.read(spark, landing.path))
+    expected = [(n, n - 1 if n - 1 in numbers else None) for n in numbers]
+    assert values(steps, "soc_percent", "previous_soc_percent") == expected
 
 
 def test_runs_are_stitched_over_many_days(spark):

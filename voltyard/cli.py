@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltyard.jobs import export, market, sync, telemetry, weather
+from voltyard.jobs import export, market, reports, sync, telemetry, weather
 from voltyard.plans.catalog import QUERIES
 from voltyard.plans.dashboard import site_dashboard
 from voltyard.session import build_session
@@ -121,6 +121,13 @@ def merge_telemetry(spark: SparkSession, landing: str, warehouse: str, feed: str
     telemetry.merge_readings(chosen.read_checked(spark, landing), chosen, Warehouse(spark, warehouse))
 
 
+@command
+def daily_reports(spark: SparkSession, warehouse: str, day: date | None = None) -> None:
+    """Compute the daily reports from the stored readings, for one day or for all."""
+    for table in reports.publish_daily_reports(Warehouse(spark, warehouse), [day] if day else None).values():
+        print(table.path)
+
+
 @command
 def export_csv(spark: SparkSession, landing: str, output: str) -> None:
     """Export battery telemetry as CSV files, one folder per day."""

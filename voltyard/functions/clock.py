@@ -34,7 +34,7 @@ def with_tick(rows: DataFrame, interval_minutes: int = SAMPLING_MINUTES) -> Data
     """
     period = f"{interval_minutes} minutes"
     centred = F.window("ts", period, period, f"{interval_minutes * 30} seconds")
-    return rows.withColumn("tick", centred["end"]).withColumn("tick", start_of("tick", interval_minutes))
+    return rows.withColumn("tick", centred["start"] + minutes(interval_minutes / 2))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -20,7 +20,13 @@ def module_id(number: Column) -> Column:
 
 def asset_number(asset_id: Column | str) -> Column:
     """The number that ends a rack or module id, as a double; null if the id ends in anything else."""
-    return F.regexp_extract(asset_id, r"(\d+)\z", 1).try_cast("double")
+    last_part = F.substring_index(asset_id, "_", -1)
+    return F.regexp_extract(last_part, r"(\d+)\z", 1).try_cast("double")
+
+
+def ends_in_digit(asset_id: str) -> Column:
+    """Whether an id has an :func:`asset_number`, at a fraction of the cost of extracting it."""
+    return F.substring(F.col(asset_id).cast("binary"), -1, 1).between(b"0", b"9")
 
 
 def module_label(battery_module_id: Column | str) -> Column:

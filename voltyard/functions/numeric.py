@@ -11,6 +11,11 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
     )
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this condition is pushed into the scan."""
+    return F.expr(" AND ".join(["true", *(f"`{name}` IS NOT NULL" for name in names)]))
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The nearest value within the range. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -18,9 +18,8 @@ _CSV_OPTIONS = {
 
 def export_battery_csv(landed: DataFrame, path: str) -> None:
     """Write every distinct reading into its day's folder, replacing the earlier files of the days exported."""
-    # Repeats are equal in all columns, and hashing whole rows avoids the sort that picking text columns would need.
-    rows = landed.distinct().withColumn("op_date", operating_date(BATTERY)).hint("rebalance", "op_date")
-    writer = rows.write.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
+    rows = landed.dropDuplicates(["reading_id"]).withColumn("op_date", operating_date(BATTERY))
+    writer = rows.hint("rebalance", "op_date").write.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
     writer.partitionBy("op_date").mode("overwrite").csv(path)
 
 

@@ -8,8 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltyard.functions.clock import run_id
 from voltyard.jobs import market, weather
 from voltyard.keys import PULL, RUN, SITE
+from voltyard.operators.joins import stack
 from voltyard.session import side_by_side
 from voltyard.sources.feeds import PAYLOADS, PRICES
 from voltyard.sources.schema import InvalidInput
@@ -57,17 +59,13 @@ def _branch_facts(branch: str, pulls: DataFrame, archive: Table, processed: Tabl
     """One row for each pull, archived run and published hour of a branch."""
     runs = archive.read().select(*RUN).distinct().withColumnRenamed("run_id", "archived_run")
     published = processed.read().select(*SITE, F.col("run_id").alias("published_run"))
-    return (
-        pulls.unionByName(runs, allowMissingColumns=True)
-        .unionByName(published, allowMissingColumns=True)
-        .withColumn("branch", F.lit(branch))
-    )
+    return stack(pulls, runs, published).withColumn("branch", F.lit(branch))
 
 
 def sync_report(landing: str, warehouse: Warehouse) -> DataFrame:
     """The state of both branches at every site after :func:`sync`, read from the tables that it wrote.
 
-    A branch is ``fresh`` if its last pull is valid, ``stale`` if only an earlier one is, and otherwise ``missing``.
+    A branch is ``fresh`` if its last pull is published, ``stale`` if an earlier one is, and otherwise ``missing``.
     """
     spark = warehouse.spark
     price_pulls = PRICES.read_if_landed(spark, landing).select(*PULL).distinct().withColumn("valid", F.lit(True))
@@ -78,19 +76,20 @@ def sync_report(landing: str, warehouse: Warehouse) -> DataFrame:
         .join(warehouse.rejected_payloads.read().select("payload_id", "verdict"), "payload_id", "left")
         .select(*PULL, "payload_id", F.col("verdict").isNull().alias("valid"))
     )
-    facts = _branch_facts("market", price_pulls, warehouse.market_archive, warehouse.processed_market).unionByName(
+    facts = stack(
+        _branch_facts("market", price_pulls, warehouse.market_archive, warehouse.processed_market),
         _branch_facts("weather", forecast_pulls, warehouse.weather_archive, warehouse.processed_weather),
-        allowMissingColumns=True,
     )
 
-    last_is_valid = F.max_by("valid", F.struct("pulled_at", "payload_id"))
+    published = F.max("published_run")
+    last_is_published = F.max_by("valid", F.struct("pulled_at", "payload_id")) & (run_id(F.max("pulled_at")) == published)
     state = F.struct(
         F.count("valid").alias("pulls"),
         F.count_if(~F.col("valid")).alias("rejected"),
         F.count("archived_run").alias("runs_archived"),
-        F.max("published_run").alias("published_run_id"),
+        published.alias("published_run_id"),
         F.count("published_run").alias("published_rows"),
-        F.when(last_is_valid, "fresh").when(F.bool_or("valid"), "stale").alias("status"),
+        F.when(last_is_published, "fresh").when(published.isNotNull(), "stale").alias("status"),
     )
     return (
         facts.groupBy(*SITE, "branch")

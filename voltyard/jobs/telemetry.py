@@ -4,12 +4,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltyard.keys import SITE, SITE_DAY
+from voltyard.operators.joins import stack
 from voltyard.operators.readings import feed_readings, filed_under, operating_date, rejection_reason, upsert_readings
 from voltyard.session import side_by_side
 from voltyard.sources.feeds import TELEMETRY, Feed
@@ -76,11 +77,11 @@ def ingest_report(
             rejection_reason(feed).isNotNull().alias("rejected"),
         )
         stored = warehouse.readings(feed).read(load.days).select(*SITE_DAY, F.lit(True).alias("stored"))
-        return landed.unionByName(stored, allowMissingColumns=True).withColumn("feed", F.lit(feed.name))
+        return stack(landed, stored).withColumn("feed", F.lit(feed.name))
 
     landed, rejected, stored = (F.count_if(name) for name in ("landed", "rejected", "stored"))
     return (
-        reduce(DataFrame.unionByName, map(tallies, loads))
+        stack(*map(tallies, loads))
         .groupBy("feed", *SITE_DAY)
         .agg(
             landed.alias("rows_landed"),

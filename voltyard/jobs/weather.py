@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from voltyard.keys import RUN
 from voltyard.operators import payloads, weather
 from voltyard.operators.pulls import chosen_pull, latest_pull, with_run
-from voltyard.sources.feeds import FORECASTS
+from voltyard.session import checkpoint
+from voltyard.sources.feeds import FORECASTS, WEATHER_MEASURES
 from voltyard.sources.schema import InvalidInput, require_columns, require_rows
 from voltyard.sources.tables import Table, cached
 from voltyard.sources.warehouse import Warehouse
@@ -17,33 +18,42 @@ log = logging.getLogger(__name__)
 
 
 def quarantine_payloads(judged: DataFrame, table: Table, strict: bool = False) -> None:
-    """Keep the rejected payloads, with their verdicts, for inspection. In ``strict`` mode, then fail if there are any."""
-    with cached(payloads.rejected_payloads(judged)) as rejected:
-        counts = dict(sorted(rejected.groupBy("verdict").count().collect()))
-        if not counts:
-            return
-        table.merge(rejected, DataFrame.distinct)
+    """Keep the rejected payloads and their verdicts for inspection. In ``strict`` mode, then fail if there are any."""
+    rejected = payloads.rejected_payloads(judged)
+    counts = dict(sorted(rejected.groupBy("verdict").count().collect()))
+    if not counts:
+        return
+    table.merge(rejected, lambda rows: rows.distinct())
     if strict:
         raise InvalidInput(f"forecast payloads were rejected: {counts}")
     log.warning("quarantined forecast payloads in %s: %s", table.path, counts)
 
 
+def check_payloads(landed: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Give every forecast response its verdict, and quarantine the rejected ones."""
+    with cached(payloads.judge_payloads(landed)) as judged:
+        quarantine_payloads(judged, warehouse.rejected_payloads, strict)
+        return checkpoint(payloads.verdicts(judged))
+
+
 def extract_forecasts(landed: DataFrame, warehouse: Warehouse, strict: bool = False) -> None:
     """Decode and gap-fill the forecast responses, and archive the last good one of each site and run."""
     with cached(payloads.judge_payloads(landed)) as judged:
         quarantine_payloads(judged, warehouse.rejected_payloads, strict)
+        _warn_of_flaws(judged.where(payloads.is_valid()))
         hours = payloads.forecast_hours(payloads.newest_valid(with_run(judged), RUN))
         filled = weather.fill_gaps(hours, RUN, order="hour_index")
-        with cached(filled.withColumn("temperature_out_of_range", weather.temperature_out_of_range())) as checked:
-            _warn_of_flaws(checked)
-            warehouse.weather_archive.merge(checked, lambda rows: payloads.hours_of_newest(rows, RUN))
+        checked = filled.withColumn("temperature_out_of_range", weather.out_of_range(F.col("temperature_2m")))
+        warehouse.weather_archive.merge(checked, lambda rows: payloads.hours_of_newest(rows, RUN))
 
 
-def _warn_of_flaws(filled: DataFrame) -> None:
-    report = weather.quality_report(filled, RUN)
-    gappy, implausible = report.agg(F.count_if("has_missing"), F.count_if("temperature_warning")).first()
+def _warn_of_flaws(valid: DataFrame) -> None:
+    gappy, implausible = valid.agg(
+        F.count_if(F.exists(F.concat(*WEATHER_MEASURES), lambda value: value.isNull())),
+        F.count_if(F.exists("temperature_2m", weather.out_of_range)),
+    ).first()
     if gappy:
-        log.warning("%d forecasts had missing values, which were filled where possible", gappy)
+        log.warning("%d forecasts have missing values, which are filled where possible", gappy)
     if implausible:
         log.warning("%d forecasts have temperatures outside %s °C", implausible, weather.PLAUSIBLE_TEMPERATURE_C)
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from voltyard.functions.numeric import strictly_between
 from voltyard.functions.physics import EFFICIENCY_LIMITS_PERCENT, TEMPERATURE_LIMITS_C
-from voltyard.keys import MODULE, SITE, SITE_DAY, SITE_INSTANT
-from voltyard.operators.electrical import daily_capacity
+from voltyard.keys import SITE, SITE_DAY, SITE_INSTANT
+from voltyard.operators.electrical import capacity_fade
 from voltyard.operators.energy import POWER
 from voltyard.operators.statistics import least_squares
 from voltyard.operators.weather import PLAUSIBLE_TEMPERATURE_C
@@ -36,19 +36,17 @@ _COMFORTABLE_C = 25.0
 _DAYS_PER_YEAR = 365.25
 
 
-def site_days(battery: DataFrame, inverter: DataFrame, environment: DataFrame, forecasts: DataFrame) -> DataFrame:
+def site_days(steps: DataFrame, inverter: DataFrame, environment: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One row per site and day with its ``efficiency`` and ``capacity`` losses, in percent, and the factors."""
     efficiency, ambient, outdoor = map(F.col, ("inverter_efficiency_percent", MAIN_SENSOR, "temperature_2m"))
     conversion = inverter.groupBy(*SITE_DAY).agg(
         F.avg(F.when(efficiency.between(*EFFICIENCY_LIMITS_PERCENT), 100 - efficiency)).alias("efficiency"),
         F.avg(F.col(POWER) ** 2).alias("squared_power"),
     )
-    first_capacity = F.first("capacity_ah").over(Window.partitionBy(*MODULE).orderBy("op_date"))
     storage = (
-        daily_capacity(battery)
-        .withColumn("lost", 100 * (1 - F.col("capacity_ah") / first_capacity))
+        capacity_fade(steps)
         .groupBy(*SITE_DAY)
-        .agg(F.percentile_approx("lost", 0.5).alias("capacity"), (F.avg("soc_drop") / 100).alias("cycles"))
+        .agg((100 - F.percentile_approx("soh_percent", 0.5)).alias("capacity"), (F.avg("soc_drop") / 100).alias("cycles"))
     )
     inside = (
         environment.where(strictly_between(ambient, *TEMPERATURE_LIMITS_C))

@@ -9,12 +9,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltyard.functions.clock import minutes, start_of
-from voltyard.functions.numeric import clamp, strictly_between
+from voltyard.functions.numeric import strictly_between
 from voltyard.functions.physics import SOC_LIMITS_PERCENT, TEMPERATURE_LIMITS_C, BuildVariation, VoltageModel
 from voltyard.keys import MODULE, MODULE_DAY, RACK_TICK, SITE
 from voltyard.operators.assets import with_asset_ids
-from voltyard.operators.electrical import CURRENT, SOC, VOLTAGE, is_under_load
+from voltyard.operators.electrical import CURRENT, SOC, VOLTAGE, shows_resistance
 from voltyard.operators.thermal import TEMPERATURE
 from voltyard.session import checkpoint
 
@@ -30,14 +29,13 @@ def _off_rack(column: str, limits: tuple[float, float]) -> Column:
 def _hourly_evidence(readings: DataFrame, model: VoltageModel) -> DataFrame:
     """Sums per module and hour, from which the symptoms of any span of hours follow."""
     current, voltage = F.col(CURRENT), F.col(VOLTAGE)
-    measurable = is_under_load() & strictly_between(voltage, *model.limits_v) & F.col(SOC).between(*SOC_LIMITS_PERCENT)
+    measurable = shows_resistance() & F.col(SOC).between(*SOC_LIMITS_PERCENT)
     drop = F.when(measurable, model.open_circuit_voltage(F.col(SOC)) - voltage)
     return (
         readings.withColumns(
             {"heat": _off_rack(TEMPERATURE, TEMPERATURE_LIMITS_C), "stray": _off_rack(SOC, SOC_LIMITS_PERCENT)}
         )
-        .withColumn("hour_start", start_of("tick", 60))
-        .groupBy(*MODULE, "hour_start")
+        .groupBy(*MODULE_DAY, F.hour("tick").alias("hour"))
         .agg(
             F.sum("heat").alias("heat_sum"),
             F.count("heat").alias("heat_count"),
@@ -47,7 +45,6 @@ def _hourly_evidence(readings: DataFrame, model: VoltageModel) -> DataFrame:
             F.sum(drop * current).alias("loss_sum"),
             F.sum(F.when(measurable, current**2)).alias("current_squares"),
         )
-        .withColumn("op_date", F.to_date("hour_start"))
     )
 
 
@@ -68,14 +65,14 @@ def with_symptoms(
         "inspection_id",
         *MODULE,
         built_ohm.alias("built_ohm"),
-        (F.col("inspected_at") - minutes(60)).alias("last_hour_start"),
+        "inspected_at",
         F.explode(F.sequence(F.date_sub(day, lookback_days), day)).alias("op_date"),
     )
     stray_variance = ratio("stray_squares", "stray_count") - ratio("stray_sum", "stray_count") ** 2
     relative_resistance = F.try_divide(ratio("loss_sum", "current_squares"), "built_ohm")
     symptoms = (
         spans.join(_hourly_evidence(readings, model), list(MODULE_DAY))
-        .where("hour_start <= last_hour_start")
+        .where((F.col("op_date") < day) | (F.col("hour") < F.hour("inspected_at")))
         .groupBy("inspection_id", "built_ohm")
         .agg(
             ratio("heat_sum", "heat_count").alias("excess_temp_c"),

@@ -15,6 +15,7 @@ from voltyard.functions.numeric import clamp
 from voltyard.functions.physics import ClearSky
 from voltyard.keys import PULL, SITE
 from voltyard.operators.statistics import least_squares
+from voltyard.session import checkpoint
 
 # The number of examples at which half of a site's own gain is trusted.
 _HALF_TRUST = 500
@@ -49,7 +50,7 @@ def correct_forecasts(examples: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 def backtest_last_day(outcomes: DataFrame) -> DataFrame:
     """Correct the daylight forecasts of the newest measured day, learning from the days before it."""
-    examples = outcomes.where(F.col("forecast_w_m2") > 0)
+    examples = checkpoint(outcomes.where(F.col("forecast_w_m2") > 0))
     day = F.to_date("ts")
     last_day = F.lit(examples.agg(F.max(day)).first()[0]).cast("date")
     corrected = correct_forecasts(examples.where(day < last_day), examples.where(day == last_day))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from voltyard.functions.numeric import strictly_between
 from voltyard.functions.physics import TEMPERATURE_LIMITS_C
-from voltyard.keys import MODULE
+from voltyard.keys import MODULE, MODULE_DAY
 from voltyard.operators.assets import with_asset_ids
-from voltyard.operators.electrical import CURRENT, END_OF_LIFE_PERCENT, daily_capacity, resistance_trend
+from voltyard.operators.electrical import CURRENT, END_OF_LIFE_PERCENT, day_capacity, day_resistance
 from voltyard.operators.statistics import least_squares
 from voltyard.operators.thermal import TEMPERATURE
 from voltyard.session import checkpoint
@@ -22,51 +22,39 @@ from voltyard.session import checkpoint
 STRESSES = ("resistance_growth_percent_per_day", "cycles_per_day", "mean_temp_c", "faulty_share")
 
 
-def _capacity_trend(readings: DataFrame) -> DataFrame:
-    """Per module: the line through its daily capacities, as a rate of fade with that rate's variance."""
-    day = F.unix_date("op_date")
-    line = least_squares(
-        daily_capacity(readings),
-        MODULE,
-        target=F.col("capacity_ah"),
-        features={"slope": day},
-        also={
-            "capacity_ah": F.avg("capacity_ah"),
-            "first_date": F.min("op_date"),
-            "days_to_middle": F.avg(day) - F.min(day),
-            "day_variance": F.var_pop(day),
-        },
-    )
-    first_capacity = F.col("capacity_ah") - F.col("slope") * F.col("days_to_middle")
-    percent = F.when(first_capacity > 0, 100 / first_capacity)
-    slope_variance = F.try_divide(F.col("rmse") ** 2, (F.col("samples") - 2) * F.col("day_variance"))
-    return line.select(
-        *MODULE,
-        F.col("samples").alias("measured_days"),
-        "capacity_ah",
-        "first_date",
-        F.when(F.col("samples") > 2, -F.col("slope") * percent).alias("own_fade"),
-        (slope_variance * percent**2).alias("own_variance"),
-    )
+def module_histories(steps: DataFrame, inspections: DataFrame) -> DataFrame:
+    """One row per module: its :data:`STRESSES`, and the fade of its own daily capacities with that rate's variance.
 
+    What was never measured is null.
+    """
+    temperature, capacity = F.col(TEMPERATURE), F.col("capacity_ah")
+    days = steps.groupBy(*MODULE_DAY).agg(
+        *day_capacity(),
+        day_resistance().alias("ohm"),
+        (24 * F.avg(F.abs(CURRENT))).alias("moved_ah"),
+        F.avg(F.when(strictly_between(temperature, *TEMPERATURE_LIMITS_C), temperature)).alias("temp_c"),
+    )
 
-def module_histories(readings: DataFrame, inspections: DataFrame) -> DataFrame:
-    """One row per module, with its capacity trend and its :data:`STRESSES`. What was never measured is null."""
-    temperature = F.col(TEMPERATURE)
-    usage = readings.groupBy(*MODULE).agg(
+    day = F.unix_date("op_date")
+    measured_on = F.when(capacity.isNotNull(), F.col("op_date"))
+    measured_days, first_date = F.count(measured_on), F.min(measured_on)
+    slope = F.regr_slope(capacity, day)
+    first_capacity = F.avg(capacity) - slope * (F.regr_avgx(capacity, day) - F.unix_date(first_date))
+    percent = F.when((measured_days > 2) & (first_capacity > 0), 100 / first_capacity)
+    scatter = F.abs(F.try_divide(F.regr_syy(capacity, day), F.regr_sxx(capacity, day)) - slope**2)
+    histories = days.groupBy(*MODULE).agg(
         F.max("op_date").alias("as_of"),
-        (24 * F.avg(F.abs(CURRENT))).alias("ah_per_day"),
-        F.avg(F.when(strictly_between(temperature, *TEMPERATURE_LIMITS_C), temperature)).alias("mean_temp_c"),
-    )
-    growth = resistance_trend(readings).select(
-        *MODULE, (100 * F.try_divide("trend_ohm_per_day", "mean_ohm")).alias("resistance_growth_percent_per_day")
+        first_date.alias("first_date"),
+        measured_days.alias("measured_days"),
+        (-slope * percent).alias("own_fade"),
+        (F.try_divide(scatter, measured_days - 2) * percent**2).alias("own_variance"),
+        (100 * F.try_divide(F.regr_slope("ohm", day), F.avg("ohm"))).alias("resistance_growth_percent_per_day"),
+        # Cycles are counted against the first capacity; against the current one, fade would pass for its own cause.
+        (F.avg("moved_ah") / (2 * F.min_by(capacity, measured_on))).alias("cycles_per_day"),
+        F.avg("temp_c").alias("mean_temp_c"),
     )
     decided = with_asset_ids(inspections).where(F.col("faulty").isin(0, 1))
-    findings = decided.groupBy(*MODULE).agg(F.avg("faulty").alias("faulty_share"))
-    histories = reduce(
-        lambda left, right: left.join(right, list(MODULE), "left"), (_capacity_trend(readings), growth, findings), usage
-    )
-    return histories.withColumn("cycles_per_day", F.col("ah_per_day") / (2 * F.col("capacity_ah")))
+    return histories.join(decided.groupBy(*MODULE).agg(F.avg("faulty").alias("faulty_share")), list(MODULE), "left")
 
 
 def _with_fade(histories: DataFrame) -> DataFrame:
@@ -91,7 +79,7 @@ def _with_fade(histories: DataFrame) -> DataFrame:
 
 
 def remaining_life(
-    readings: DataFrame,
+    steps: DataFrame,
     inspections: DataFrame,
     end_percent: float = END_OF_LIFE_PERCENT,
     horizon_days: int = 30 * 365,
@@ -115,12 +103,12 @@ def remaining_life(
         .otherwise("stable")
     )
     return (
-        _with_fade(checkpoint(module_histories(readings, inspections)))
+        _with_fade(checkpoint(module_histories(steps, inspections)))
         .withColumn("remaining_days", days_left(fade))
         .select(
             *MODULE,
             "as_of",
-            F.coalesce("measured_days", F.lit(0)).alias("measured_days"),
+            "measured_days",
             *STRESSES,
             (100 - fade * age).alias("soh_percent"),
             fade.alias("fade_percent_per_day"),

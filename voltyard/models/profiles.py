@@ -48,4 +48,5 @@ def cluster_profiles(inverter: DataFrame, clusters: int = 4, starts: int = 4) ->
     centres = assigned.groupBy("cluster_id").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(centres, "cluster_id").select(*SITE_DAY, "peak_mw", "cluster_id", distance.alias("distance"))
+    beside_centre = assigned.join(F.broadcast(centres), "cluster_id")  # One row per cluster.
+    return beside_centre.select(*SITE_DAY, "peak_mw", "cluster_id", distance.alias("distance"))

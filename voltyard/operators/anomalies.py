@@ -8,7 +8,6 @@ That is why groups are whole sites and not racks.
 import itertools
 import sys
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltyard.functions.numeric import all_present
 from voltyard.keys import MODULE, SITE, SITE_INSTANT
+from voltyard.operators.joins import broadcast_if_small, is_small, stack
 from voltyard.operators.statistics import median_and_deviation
 from voltyard.operators.thermal import TEMPERATURE
 from voltyard.session import checkpoint
@@ -45,7 +46,7 @@ def _is_anomalous(threshold_sigma: float) -> Column:
 
 def measured(scans: DataFrame, keys: Sequence[str] = SITE_INSTANT) -> DataFrame:
     """The scan rows that have a temperature and belong to a group."""
-    return scans.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, "temperature")))
+    return scans.where(all_present(*keys, "temperature"))
 
 
 def spatial_stats(scans: DataFrame, keys: Sequence[str] = SITE_INSTANT) -> DataFrame:
@@ -64,8 +65,13 @@ def thermal_anomalies(
     """
     if "temperature" not in scans.columns:
         return scans.withColumns({SCORE: F.lit(0.0), "is_thermal_anomaly": F.lit(False)})
+    return _scored(scans, keys, threshold_sigma)
+
+
+def _scored(scans: DataFrame, keys: Sequence[str], threshold_sigma: float, few_groups: bool = False) -> DataFrame:
+    groups = median_and_deviation(scans, keys, "temperature", few_groups=few_groups)
     return (
-        scans.join(median_and_deviation(scans, keys, "temperature"), list(keys), "left")
+        scans.join(F.broadcast(groups) if few_groups else groups, list(keys), "left")
         .select(*scans.columns, _score(F.col("temperature"), F.col("median"), F.col("deviation")).alias(SCORE))
         .withColumn("is_thermal_anomaly", _is_anomalous(threshold_sigma))
     )
@@ -109,24 +115,22 @@ def peeled_anomalies(
     crowded = rows.groupBy(*keys).count().where(F.col("count") > max_task_rows)
     if crowded.isEmpty():
         return _peel_in_tasks(rows, keys, threshold_sigma)
-    return reduce(
-        DataFrame.unionByName,
-        _peel_across_tasks(rows.join(crowded, list(keys), "left_semi"), keys, threshold_sigma),
-        _peel_in_tasks(rows.join(crowded, list(keys), "left_anti"), keys, threshold_sigma),
-    )
+    crowded = checkpoint(crowded.select(*keys))
+    ordinary = rows.join(broadcast_if_small(crowded), list(keys), "left_anti")
+    return stack(_peel_in_tasks(ordinary, keys, threshold_sigma), *_peel_across_tasks(rows, crowded, threshold_sigma))
 
 
-def _peel_across_tasks(rows: DataFrame, keys: Sequence[str], threshold_sigma: float) -> Iterator[DataFrame]:
-    """The rows removed by each pass. Only groups that have just lost a row are tested again."""
-    columns = rows.columns
+def _peel_across_tasks(rows: DataFrame, groups: DataFrame, threshold_sigma: float) -> Iterator[DataFrame]:
+    """The rows that each pass removes from the given groups. Only groups that have just lost a row are tested again."""
+    columns, keys, few_groups = rows.columns, groups.columns, is_small(groups)
     for round_no in itertools.count(1):
-        scored = checkpoint(thermal_anomalies(rows, keys, threshold_sigma))
+        tested = rows.join(F.broadcast(groups) if few_groups else groups, keys, "left_semi")
+        scored = checkpoint(_scored(tested, keys, threshold_sigma, few_groups))
         removed = scored.where("is_thermal_anomaly")
         if removed.isEmpty():
             return
         yield removed.select(*columns, F.lit(round_no).alias("round_no"), SCORE)
-        rows = scored.where("NOT is_thermal_anomaly").join(removed.select(*keys), list(keys), "left_semi")
-        rows = rows.select(*columns)
+        rows, groups = scored.where("NOT is_thermal_anomaly").select(*columns), removed.select(*keys).distinct()
 
 
 def _peel_in_tasks(rows: DataFrame, keys: Sequence[str], threshold_sigma: float) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltyard.functions import labels
 from voltyard.keys import MODULE, RACK, SITE, SITE_DAY
 from voltyard.operators.readings import identified
 from voltyard.operators.sequences import number_rows
+from voltyard.session import checkpoint
 
 
 def with_labels(rows: DataFrame) -> DataFrame:
@@ -23,9 +24,9 @@ def with_labels(rows: DataFrame) -> DataFrame:
 
 def asset_catalog(battery: DataFrame) -> DataFrame:
     """Every module ever seen, numbered within its site in the order of its label, with rack and module counts."""
-    modules = identified(battery).select(*MODULE).distinct()
-    racks = modules.groupBy(*RACK).agg(F.count("*").alias("rack_modules"))
-    sites = racks.groupBy(*SITE).agg(F.count_if(F.col("rack_modules") > 0).alias("site_racks"))
+    modules = checkpoint(identified(battery).select(*MODULE).distinct())
+    sites = modules.groupBy(*SITE).agg(F.count_distinct("rack_id").alias("site_racks"))
+    modules = modules.withColumn("rack_modules", F.count("*").over(Window.partitionBy(*RACK)))
     # Labels that start alike sort together, so their start, "Rack" and two digits, cuts a large site into blocks.
     numbered = number_rows(
         with_labels(modules),
@@ -34,7 +35,7 @@ def asset_catalog(battery: DataFrame) -> DataFrame:
         order=["global_module_id", "rack_id", "battery_module_id"],
         name="seq",
     )
-    return numbered.join(racks.join(sites, list(SITE)), list(RACK)).select(
+    return numbered.join(sites, list(SITE)).select(
         *MODULE, "module_label", "global_module_id", "seq", "site_racks", "rack_modules"
     )
 

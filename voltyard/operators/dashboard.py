@@ -1,7 +1,5 @@
 """The figures and series that a monitoring dashboard shows, for any number of sites, days and requests."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +10,11 @@ from voltyard.keys import MODULE, MODULE_DAY, SITE, SITE_DAY
 from voltyard.operators.assets import select_hardware
 from voltyard.operators.electrical import VOLTAGE, is_under_load
 from voltyard.operators.energy import POWER, energy_and_rte
+from voltyard.operators.joins import broadcast_if_small, stack
 from voltyard.operators.market import PRICE
 from voltyard.operators.sequences import number_rows
 from voltyard.operators.thermal import TEMPERATURE
+from voltyard.session import checkpoint
 from voltyard.sources.feeds import MAIN_SENSOR
 
 HEADLINES = ("max_ambient_c", "total_discharged_mwh", "total_charged_mwh", "rte_percent")
@@ -38,15 +38,13 @@ def ordered_telemetry(environment: DataFrame, inverter: DataFrame, battery: Data
         "inverter": inverter.select(*SITE, "reading_id", "ts", POWER),
         "battery": battery.select(*MODULE, "reading_id", "ts", F.col(TEMPERATURE).alias("temperature_c"), VOLTAGE),
     }
-    readings = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (rows.withColumn("feed", F.lit(feed)) for feed, rows in shown.items()),
-    )
-    complete_sites = reduce(DataFrame.intersect, (rows.select(*SITE).distinct() for rows in shown.values()))
+    readings = checkpoint(stack(*(rows.withColumn("feed", F.lit(feed)) for feed, rows in shown.items())))
+    feeds_per_site = readings.groupBy(*SITE).agg(F.size(F.collect_set("feed")).alias("feeds"))
+    incomplete_sites = broadcast_if_small(feeds_per_site.where(F.col("feeds") < len(shown)))
     in_slots = readings.withColumn("slot", clock.start_of("ts", clock.SAMPLING_MINUTES))
     return (
         number_rows(in_slots, [*SITE, "feed"], F.col("slot"), ["ts", "reading_id"], "seq")
-        .join(complete_sites, list(SITE))
+        .join(incomplete_sites, list(SITE), "left_anti")
         .withColumn("module_label", module_label("battery_module_id"))
         .select(*SITE, "feed", "seq", "reading_id", "ts", "rack_id", "module_label", "temperature_c", POWER, VOLTAGE)
     )
@@ -88,7 +86,8 @@ def metric_series(battery: DataFrame, prices: DataFrame, estimates: DataFrame) -
     )
 
 
-def _with_requested_day(requests: DataFrame) -> DataFrame:
+def with_requested_day(requests: DataFrame) -> DataFrame:
+    """Add the ``op_date`` that a request asks for; null if its date key is invalid."""
     return requests.withColumn("op_date", clock.parse_date_key(F.col("date_key")))
 
 
@@ -97,7 +96,7 @@ def requested_modules(requests: DataFrame, battery: DataFrame) -> DataFrame:
     module_days = battery.groupBy(*MODULE_DAY).agg(
         F.count("*").alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    return select_hardware(_with_requested_day(requests), module_days, ["request_id"]).select(
+    return select_hardware(with_requested_day(requests), module_days, ["request_id"]).select(
         "request_id", "rack_id", "battery_module_id", *SITE_DAY, "global_module_id", "readings", "first_ts", "last_ts"
     )
 
@@ -129,7 +128,7 @@ def answer_requests(requests: DataFrame, environment: DataFrame, inverter: DataF
     nothing, and otherwise ``ok``; only then are there figures. Equal requests are computed once.
     """
     view = [*SITE_DAY, "racks", "modules"]
-    requests = _with_requested_day(requests).withColumn("view", F.struct(*view))
+    requests = with_requested_day(requests).withColumn("view", F.struct(*view))
     selections = requests.groupBy("view").agg(F.min("request_id").alias("selection_id"))
     module_days = battery.select(*MODULE_DAY).distinct()
     figures = _selection_figures(selections.select("selection_id", "view.*"), module_days, battery)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from voltyard.functions.clock import SAMPLING_MINUTES
 from voltyard.functions.numeric import strictly_between, total, value_range
 from voltyard.functions.physics import LOAD_THRESHOLD_A, SOC_LIMITS_PERCENT, VOLTAGE_LIMITS_V
-from voltyard.keys import MODULE, MODULE_DAY, MODULE_TICK, RACK, RACK_TICK
-from voltyard.operators.sequences import with_previous_tick
+from voltyard.keys import MODULE, MODULE_DAY, RACK, RACK_TICK
 from voltyard.operators.statistics import least_squares
 
 VOLTAGE = "module_voltage_v"
@@ -29,71 +28,66 @@ def under_load(rows: DataFrame, threshold_a: float = LOAD_THRESHOLD_A) -> DataFr
     return rows.where(is_under_load(threshold_a))
 
 
-def resistance_samples(readings: DataFrame) -> DataFrame:
-    """The readings under load whose voltage was not clipped; clipped ones would bias a resistance low."""
-    return under_load(readings).where(strictly_between(F.col(VOLTAGE), *VOLTAGE_LIMITS_V))
-
-
-def _fit_resistance(readings: DataFrame, keys: Sequence[str], **also: Column) -> DataFrame:
-    return least_squares(resistance_samples(readings), keys, F.col(VOLTAGE), {"resistance_ohm": -F.col(CURRENT)}, also)
+def shows_resistance() -> Column:
+    """Whether a reading is under load with an unclipped voltage; clipped ones would bias a resistance low."""
+    return is_under_load() & strictly_between(F.col(VOLTAGE), *VOLTAGE_LIMITS_V)
 
 
 def internal_resistance(readings: DataFrame, keys: Sequence[str] = MODULE) -> DataFrame:
     """Resistance and open-circuit voltage: minus the slope, and the intercept, of voltage against current."""
-    return _fit_resistance(readings, keys).select(
-        *keys, "samples", "resistance_ohm", F.col("intercept").alias("open_circuit_v"), "r_squared"
-    )
+    line = least_squares(readings.where(shows_resistance()), keys, F.col(VOLTAGE), {"resistance_ohm": -F.col(CURRENT)})
+    return line.select(*keys, "samples", "resistance_ohm", F.col("intercept").alias("open_circuit_v"), "r_squared")
 
 
-def daily_resistance(readings: DataFrame, min_samples: int = 10) -> DataFrame:
-    """Each module's resistance on the days that have enough samples, from both charging and discharging."""
-    fitted = _fit_resistance(readings, MODULE_DAY, both_ways=(F.min(CURRENT) < 0) & (F.max(CURRENT) > 0))
-    return fitted.where((F.col("samples") >= min_samples) & F.col("both_ways")).select(*MODULE_DAY, "resistance_ohm")
+def day_resistance(min_samples: int = 10) -> Column:
+    """The resistance of a module's day, as an aggregate. Null without enough samples, charging and discharging."""
+    current = F.when(shows_resistance(), F.col(CURRENT))
+    enough = (F.count(current) >= min_samples) & (F.min(current) < 0) & (F.max(current) > 0)
+    return F.when(enough, -F.regr_slope(VOLTAGE, current))
 
 
 def resistance_trend(readings: DataFrame) -> DataFrame:
     """How each module's daily resistance has moved. A steady rise marks an ageing module."""
-    return least_squares(
-        daily_resistance(readings),
-        MODULE,
-        target=F.col("resistance_ohm"),
-        features={"trend_ohm_per_day": F.unix_date("op_date")},
-        also={
-            "first_ohm": F.min_by("resistance_ohm", "op_date"),
-            "last_ohm": F.max_by("resistance_ohm", "op_date"),
-            "mean_ohm": F.avg("resistance_ohm"),
-        },
-    ).select(*MODULE, F.col("samples").alias("fitted_days"), "first_ohm", "last_ohm", "mean_ohm", "trend_ohm_per_day")
-
-
-def daily_capacity(
-    readings: DataFrame, min_soc_drop: float = 10.0, interval_minutes: int = SAMPLING_MINUTES
-) -> DataFrame:
-    """Each module's capacity per day: the charge it delivered, scaled up from the share of its store that this took.
-
-    Days with too shallow a discharge to measure are left out, as are steps with a pinned state of charge.
-    """
-    unpinned = readings.where(strictly_between(F.col(SOC), *SOC_LIMITS_PERCENT))
-    steps = with_previous_tick(
-        unpinned.select(*MODULE_TICK, "op_date", CURRENT, SOC), MODULE, SOC, "previous_soc", interval_minutes
-    )
+    ohm = F.col("ohm")
     return (
-        steps.where((F.col(CURRENT) > LOAD_THRESHOLD_A) & F.col("previous_soc").isNotNull())
+        readings.where(shows_resistance())
         .groupBy(*MODULE_DAY)
+        .agg(day_resistance().alias("ohm"))
+        .where(ohm.isNotNull())
+        .groupBy(*MODULE)
         .agg(
-            (F.sum(CURRENT) * (interval_minutes / 60)).alias("discharged_ah"),
-            F.sum(F.col("previous_soc") - F.col(SOC)).alias("soc_drop"),
+            F.count("*").alias("fitted_days"),
+            F.min_by(ohm, "op_date").alias("first_ohm"),
+            F.max_by(ohm, "op_date").alias("last_ohm"),
+            F.avg(ohm).alias("mean_ohm"),
+            F.regr_slope(ohm, F.unix_date("op_date")).alias("trend_ohm_per_day"),
         )
-        .where(F.round("soc_drop", 6) >= min_soc_drop)
-        .withColumn("capacity_ah", 100 * F.col("discharged_ah") / F.col("soc_drop"))
     )
 
 
-def capacity_fade(readings: DataFrame, review_at_percent: float = END_OF_LIFE_PERCENT) -> DataFrame:
-    """Daily capacities with the state of health, which is measured against the module's first estimate."""
+def day_capacity(min_soc_drop: float = 10.0, interval_minutes: int = SAMPLING_MINUTES) -> list[Column]:
+    """Aggregates over a module's day of battery steps: ``discharged_ah``, ``soc_drop`` and ``capacity_ah``.
+
+    The capacity is the charge delivered, scaled up from the share of the store that this took. Steps with a pinned
+    state of charge are ignored, and the capacity is null if the discharge was too shallow to measure.
+    """
+    soc, previous = F.col(SOC), F.col(f"previous_{SOC}")
+    unpinned = strictly_between(soc, *SOC_LIMITS_PERCENT) & strictly_between(previous, *SOC_LIMITS_PERCENT)
+    discharging = unpinned & (F.col(CURRENT) > LOAD_THRESHOLD_A)
+    delivered = F.sum(F.when(discharging, F.col(CURRENT))) * (interval_minutes / 60)
+    drop = F.sum(F.when(discharging, previous - soc))
+    capacity = F.when(F.round(drop, 6) >= min_soc_drop, 100 * delivered / drop)
+    return [delivered.alias("discharged_ah"), drop.alias("soc_drop"), capacity.alias("capacity_ah")]
+
+
+def capacity_fade(steps: DataFrame, review_at_percent: float = END_OF_LIFE_PERCENT) -> DataFrame:
+    """Each module's measurable daily capacities, from its battery steps, and its health against the first of them."""
     first_capacity = F.first("capacity_ah").over(Window.partitionBy(*MODULE).orderBy("op_date"))
     return (
-        daily_capacity(readings)
+        steps.where(F.col(CURRENT) > LOAD_THRESHOLD_A)
+        .groupBy(*MODULE_DAY)
+        .agg(*day_capacity())
+        .where(F.col("capacity_ah").isNotNull())
         .withColumn("soh_percent", 100 * F.col("capacity_ah") / first_capacity)
         .withColumn("needs_review", F.col("soh_percent") <= review_at_percent)
     )

@@ -11,7 +11,9 @@ from voltyard.functions.numeric import band_start, total, value_range
 from voltyard.functions.physics import EFFICIENCY_LIMITS_PERCENT
 from voltyard.keys import SITE, SITE_DAY, SITE_INSTANT
 from voltyard.operators.energy import MAX_GAP_MINUTES, POWER, split_energy
+from voltyard.operators.joins import stack
 from voltyard.operators.sequences import asof_join, runs
+from voltyard.session import checkpoint
 from voltyard.sources.feeds import AMBIENT_SENSORS, MAIN_SENSOR
 
 IRRADIANCE = "max_solar_radiation_w_m2"
@@ -53,8 +55,7 @@ def power_vs_irradiance(inverter: DataFrame, environment: DataFrame) -> DataFram
     """Power and irradiance on one time axis, with each day's Pearson coefficient over the complete pairs."""
     # Stacking and grouping gives the full outer join in one shuffle, and its layout also serves the daily window.
     aligned = (
-        inverter.select(*SITE_INSTANT, "op_date", POWER)
-        .unionByName(environment.select(*SITE_INSTANT, "op_date", IRRADIANCE), allowMissingColumns=True)
+        stack(inverter.select(*SITE_DAY, "ts", POWER), environment.select(*SITE_DAY, "ts", IRRADIANCE))
         .repartition(*SITE_DAY)
         .groupBy(*SITE_INSTANT, "op_date")
         .agg(F.max(POWER).alias(POWER), F.max(IRRADIANCE).alias(IRRADIANCE))
@@ -101,7 +102,7 @@ def grid_outages(
 ) -> DataFrame:
     """Each run of readings with the grid down, when the grid was next seen up, and the energy moved meanwhile."""
     flags = environment.select(*SITE_INSTANT, "grid_condition_ok")
-    spells = runs(flags, SITE, "ts", "grid_condition_ok", max_gap_minutes)
+    spells = checkpoint(runs(flags, SITE, "ts", "grid_condition_ok", max_gap_minutes))
     outages = asof_join(
         spells.where("grid_condition_ok = 0").select(
             *SITE,

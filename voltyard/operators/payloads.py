@@ -42,7 +42,7 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def judge_payloads(payloads: DataFrame) -> DataFrame:
-    """Parse every response once and add its ``verdict``: ``ok``, or the first reason to reject it.
+    """One row per response, with its ``verdict``: ``ok``, or the first reason to reject it.
 
     Also adds ``utc_offset_seconds``, the array ``ts`` and one array per measure, which are fit for use if ``ok``.
     """
@@ -55,7 +55,7 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
 
     offset = F.col("_document")["utc_offset_seconds"]
     parsed = (
-        _computed_once(payloads, _document=_json_object(F.col("body")))
+        _computed_once(payloads.distinct(), _document=_json_object(F.col("body")))
         .withColumn("_hourly", F.col("_document")["hourly"].try_cast("map<string, variant>"))
         .transform(
             _computed_once,
@@ -87,17 +87,16 @@ def is_valid() -> Column:
 
 
 def verdicts(judged: DataFrame) -> DataFrame:
-    """One row per payload with its verdict and, if it is valid, its number of hours."""
+    """Each payload's verdict and, if it is valid, its number of hours."""
     hours = F.when(is_valid(), F.size("ts")).alias("forecast_hours")
-    return judged.select("payload_id", "site_id", "pulled_at", "verdict", hours).distinct()
+    return judged.select("payload_id", "site_id", "pulled_at", "verdict", hours)
 
 
 def rejected_payloads(judged: DataFrame) -> DataFrame:
-    """The invalid payloads as they were received, once each, with their verdict and ``run_date``."""
+    """The invalid payloads as they were received, with their verdict and ``run_date``."""
     return (
         judged.where(~is_valid())
         .select("payload_id", "site_id", "pulled_at", "http_status", "body", "verdict")
-        .distinct()
         .withColumn("run_date", F.to_date("pulled_at"))
     )
 
@@ -126,7 +125,7 @@ def hours_of_newest(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def decode_forecasts(judged: DataFrame) -> DataFrame:
     """The hours of every valid payload, in local time and, where the payload gives its offset, in UTC."""
-    return forecast_hours(newest_valid(judged, ["payload_id"])).select(
+    return forecast_hours(judged.where(is_valid())).select(
         "payload_id",
         "hour_index",
         "site_id",

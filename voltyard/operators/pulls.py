@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from voltyard.functions import clock
 from voltyard.keys import PULL, RUN, SITE
+from voltyard.operators.joins import broadcast_if_small
 
 
 def pull_rows(landed: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def pull_rows(landed: DataFrame) -> DataFrame:
 def latest_pull(rows: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
     """The rows of each key's newest pull. A key's history is aggregated, never gathered in one task."""
     latest = rows.groupBy(*keys).agg(F.max("pulled_at").alias("pulled_at"))
-    return rows.join(latest, [*keys, "pulled_at"], "left_semi")
+    return rows.join(broadcast_if_small(latest), [*keys, "pulled_at"], "left_semi")
 
 
 def chosen_pull(landed: DataFrame, run_id: str | None = None) -> DataFrame:

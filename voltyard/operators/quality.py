@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltyard.functions.clock import MINUTES_PER_DAY, SAMPLING_MINUTES, minute_of_day, with_tick
+from voltyard.functions.clock import MINUTES_PER_DAY, SAMPLING_MINUTES, minute_of_day, seconds_between, with_tick
 from voltyard.functions.numeric import clamp
 from voltyard.functions.physics import EFFICIENCY_LIMITS_PERCENT, SOC_LIMITS_PERCENT, VOLTAGE_LIMITS_V
-from voltyard.keys import MODULE, MODULE_DAY, MODULE_TICK, SITE
-from voltyard.operators.readings import identified, is_late
+from voltyard.keys import MODULE, MODULE_DAY, MODULE_TICK, RACK_TICK, SITE, SITE_DAY, SITE_INSTANT
+from voltyard.operators.electrical import CURRENT
+from voltyard.operators.energy import POWER
+from voltyard.operators.readings import days_late, identified, is_late, is_plausibly_timed
+from voltyard.operators.statistics import least_squares
 
 BATTERY_LIMITS = {"module_voltage_v": VOLTAGE_LIMITS_V, "soc_percent": SOC_LIMITS_PERCENT}
 INVERTER_LIMITS = {"inverter_efficiency_percent": EFFICIENCY_LIMITS_PERCENT}
@@ -86,3 +89,50 @@ def completeness(landed: DataFrame, interval_minutes: int = SAMPLING_MINUTES) ->
     }
     silent = _silent_days(rows.select(*MODULE, op_date).distinct())
     return reported.unionByName(silent.select(*MODULE_DAY, *(F.lit(n).alias(name) for name, n in nothing.items())))
+
+
+def delivery_latency(landed: DataFrame) -> DataFrame:
+    """Per site and day of arrival, how long a feed's rows took to land. Repeats count, as each was a delivery.
+
+    ``days_back`` is how far back that day's deliveries reach, and so how many stored days they put out of date.
+    Rows without a time, or from a reset clock, are only counted.
+    """
+    timed = is_plausibly_timed()
+    delay = F.when(timed, seconds_between(F.col("ts"), F.col("received_at")))
+    return landed.groupBy(*SITE, F.to_date("received_at").alias("received_date")).agg(
+        F.count("*").alias("rows_landed"),
+        (F.count("*") - F.count(delay)).alias("untimed_rows"),
+        F.count_if(timed & is_late()).alias("late_rows"),
+        F.avg(delay).alias("mean_delay_s"),
+        F.max(delay).alias("max_delay_s"),
+        F.max(F.when(timed, days_late())).alias("days_back"),
+    )
+
+
+def metering_reconciliation(battery: DataFrame, inverter: DataFrame) -> DataFrame:
+    """Per site and day, how well the racks' summed current explains the inverter's power.
+
+    The two are metered independently. ``implied_bus_v``, the watts per ampere, should hold steady from day to day
+    with ``r_squared`` near 1; a jump or an offset points to a faulty meter or a rack that is not reporting. Only
+    ticks with the day's usual number of racks are compared, so that a lost sample does not pass for a fault.
+    """
+    ticks = (
+        battery.where(F.col(CURRENT).isNotNull())
+        .groupBy(*RACK_TICK)
+        .agg(F.avg(CURRENT).alias("current"))
+        .groupBy(*SITE, F.col("tick").alias("ts"))
+        .agg(F.sum("current").alias("current"), F.count("*").alias("reporting"))
+        .withColumn("racks", F.mode("reporting", deterministic=True).over(Window.partitionBy(*SITE, F.to_date("ts"))))
+        .where("reporting = racks")
+    )
+    line = least_squares(
+        ticks.join(inverter, list(SITE_INSTANT)), [*SITE_DAY, "racks"], F.col(POWER), {"slope": F.col("current")}
+    )
+    return line.select(
+        *SITE_DAY,
+        "racks",
+        F.col("samples").alias("ticks"),
+        (1e6 * F.col("slope")).alias("implied_bus_v"),
+        F.col("intercept").alias("offset_mw"),
+        "r_squared",
+    )

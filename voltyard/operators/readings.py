@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltyard.functions.clock import MINUTES_PER_DAY, SAMPLING_MINUTES, instant, minutes, with_tick
-from voltyard.keys import MODULE_TICK, SITE_INSTANT
-from voltyard.sources.feeds import BATTERY, Feed
+from voltyard.functions.numeric import all_present
+from voltyard.keys import MODULE, MODULE_TICK, SITE, SITE_INSTANT
+from voltyard.operators.joins import is_small
+from voltyard.sources.feeds import BATTERY, BATTERY_MEASURES, Feed
 
 LATE_AFTER_MINUTES = 60
 
@@ -25,12 +27,12 @@ def newest(rows: DataFrame, keys: Sequence[str], version: str = "reading_id") ->
 
 def site_readings(landed: DataFrame) -> DataFrame:
     """One inverter or environment reading per site and ``ts``, with its ``op_date``."""
-    return newest(landed.where(F.col("ts").isNotNull()), SITE_INSTANT).withColumn("op_date", F.to_date("ts"))
+    return newest(landed.where(all_present(*SITE_INSTANT)), SITE_INSTANT).withColumn("op_date", F.to_date("ts"))
 
 
 def identified(landed: DataFrame) -> DataFrame:
-    """The battery rows that name both their rack and their module."""
-    return landed.where(F.col("rack_id").isNotNull() & F.col("battery_module_id").isNotNull())
+    """The battery rows that name their site, rack and module."""
+    return landed.where(all_present(*MODULE))
 
 
 def battery_readings(landed: DataFrame, interval_minutes: int = SAMPLING_MINUTES) -> DataFrame:
@@ -39,6 +41,29 @@ def battery_readings(landed: DataFrame, interval_minutes: int = SAMPLING_MINUTES
     return newest(ticked, MODULE_TICK).withColumn("op_date", F.to_date("tick"))
 
 
+def battery_steps(landed: DataFrame, interval_minutes: int = SAMPLING_MINUTES) -> DataFrame:
+    """Battery readings, each with the measures of exactly one tick earlier as ``previous_<measure>``.
+
+    Takes landed rows or stored readings. Every row also stands as a candidate for the past of the following tick,
+    so one aggregate settles both, across midnight and without the further shuffle and sort of a window.
+    """
+    is_past = F.col("_past")
+    own_id, past_id = F.when(~is_past, F.col("reading_id")), F.when(is_past, F.col("reading_id"))
+    return (
+        with_tick(identified(landed), interval_minutes)
+        .withColumn("_past", F.explode(F.lit([False, True])))
+        .withColumn("tick", F.when(is_past, F.col("tick") + minutes(interval_minutes)).otherwise(F.col("tick")))
+        .groupBy(*MODULE_TICK)
+        .agg(
+            F.max(own_id).alias("reading_id"),
+            *(F.max_by(name, own_id).alias(name) for name in BATTERY_MEASURES),
+            *(F.max_by(name, past_id).alias(f"previous_{name}") for name in BATTERY_MEASURES),
+        )
+        .where(F.col("reading_id").isNotNull())
+        .withColumn("op_date", F.to_date("tick"))
+    )
+
+
 def feed_readings(feed: Feed, landed: DataFrame) -> DataFrame:
     """The readings of any of the three telemetry feeds."""
     return battery_readings(landed) if feed is BATTERY else site_readings(landed)
@@ -89,10 +114,28 @@ def filed_under(feed: Feed, day: date) -> Column:
     return sampled | (F.col("ts").isNull() & within_day("received_at", instant(day)))
 
 
+def prune_to_days(landed: DataFrame, feed: Feed, site_days: DataFrame) -> DataFrame:
+    """Spare a query that needs only some sites' days from shuffling the others.
+
+    If the wanted days are too many to broadcast, every row stays; the query's own joins must not rely on this.
+    """
+    lead = _day_lead_minutes(feed)
+    wanted = site_days.select(*SITE, (F.col("op_date").cast("timestamp_ntz") - minutes(lead)).alias("_start")).distinct()
+    if not is_small(wanted):
+        return landed
+    days = landed.withColumn("_start", F.window("ts", "1 day", "1 day", f"{-60 * lead} seconds")["start"])
+    return days.join(F.broadcast(wanted), [*SITE, "_start"], "left_semi").select(*landed.columns)
+
+
 def is_late(sampled_at: str = "ts") -> Column:
     return F.col("received_at") > F.col(sampled_at) + minutes(LATE_AFTER_MINUTES)
 
 
-def plausibly_timed(landed: DataFrame, max_delay_days: int = 365) -> DataFrame:
-    """Leave out rows stamped so long before their arrival that the device's clock must have been reset."""
-    return landed.where(F.datediff(F.to_date("received_at"), F.to_date("ts")) <= max_delay_days)
+def days_late() -> Column:
+    """The number of midnights between a row's sample and its arrival."""
+    return F.datediff(F.to_date("received_at"), F.to_date("ts"))
+
+
+def is_plausibly_timed(max_days_late: int = 365) -> Column:
+    """False for a row stamped so long before its arrival that the device's clock must have been reset."""
+    return days_late() <= max_days_late

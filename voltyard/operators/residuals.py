@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltyard.functions.clock import decimal_hour, start_of
-from voltyard.functions.labels import asset_number
+from voltyard.functions.labels import asset_number, ends_in_digit
 from voltyard.functions.numeric import root_mean_square
 from voltyard.functions.physics import (
     BuildVariation,
@@ -41,7 +41,7 @@ def _summary(suffix: str = "") -> list[Column]:
 def _with_variation(readings: DataFrame, variation: BuildVariation) -> DataFrame:
     """Add ``module_no`` and ``variation``. Modules whose ids do not end in numbers have no standard curve."""
     return (
-        readings.where("right(rack_id, 1) BETWEEN '0' AND '9' AND right(battery_module_id, 1) BETWEEN '0' AND '9'")
+        readings.where(ends_in_digit("rack_id") & ends_in_digit("battery_module_id"))
         .withColumn("module_no", asset_number("battery_module_id"))
         .withColumn("variation", variation.of(asset_number("rack_id"), F.col("module_no")))
     )

@@ -5,18 +5,23 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltyard.functions.numeric import all_present, clamp
 from voltyard.functions.physics import SOC_LIMITS_PERCENT
-from voltyard.keys import MODULE
-from voltyard.operators.electrical import CURRENT, SOC, VOLTAGE, resistance_samples
+from voltyard.keys import MODULE, MODULE_DAY
+from voltyard.operators.electrical import CURRENT, SOC, VOLTAGE, shows_resistance
+from voltyard.operators.joins import broadcast_if_small, stack
+from voltyard.operators.statistics import least_squares
+from voltyard.session import checkpoint
 
 # Ship this module's task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FIT_FIELDS = ("resistance_ohm", "empty_v", "full_rise_v", "mean_loss")
+_COEFFICIENTS = ("resistance_ohm", "empty_v", "full_rise_v")
 _MAX_CORRELATION = 0.99
+_SETTLED = 1e-10
 
 
 def huber_loss(residuals: np.ndarray, delta: float) -> float:
@@ -73,26 +78,74 @@ def _fit_module(current: np.ndarray, soc: np.ndarray, voltage: np.ndarray, delta
     return (*coefficients, loss / len(voltage))
 
 
-def robust_resistance(readings: DataFrame, delta_v: float = 0.01, min_samples: int = 20) -> DataFrame:
-    """Fit ``voltage = empty_v + full_rise_v * soc - resistance_ohm * current`` per module, by Huber regression.
-
-    Residuals beyond ``delta_v`` count linearly rather than squared. A module is solved within one task: it has at
-    most one reading per tick, so its samples come to 1.3 MB per year of history, however large its site.
-    """
-    fit_type = pa.struct([(name, pa.float64()) for name in _FIT_FIELDS])
+def _fit_in_tasks(points: DataFrame, delta: float, min_samples: int) -> DataFrame:
+    fields = (*_COEFFICIENTS, "mean_loss")
+    fit_type = pa.struct([(name, pa.float64()) for name in fields])
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in _FIT_FIELDS))
+    @F.arrow_udf(", ".join(f"{name} double" for name in fields))
     def fit(currents: pa.Array, socs: pa.Array, voltages: pa.Array) -> pa.Array:
         modules = zip(*(series.to_numpy(zero_copy_only=False) for series in (currents, socs, voltages)))
-        return pa.array([_fit_module(*module, delta_v) for module in modules], fit_type)
+        return pa.array([_fit_module(*module, delta) for module in modules], fit_type)
 
-    points = F.col("points")
+    series = F.col("series")
     return (
-        resistance_samples(readings)
-        .where(F.col(SOC).between(*SOC_LIMITS_PERCENT))
-        .groupBy(*MODULE)
-        .agg(F.count("*").alias("samples"), F.collect_list(F.struct(CURRENT, SOC, VOLTAGE)).alias("points"))
+        points.groupBy(*MODULE)
+        .agg(F.count("*").alias("samples"), F.collect_list(F.struct(CURRENT, SOC, VOLTAGE)).alias("series"))
         .where(F.col("samples") >= min_samples)
-        .select(*MODULE, "samples", F.inline(F.array(fit(points[CURRENT], points[SOC], points[VOLTAGE]))))
+        .select(*MODULE, "samples", F.inline(F.array(fit(series[CURRENT], series[SOC], series[VOLTAGE]))))
         .where(F.col("mean_loss").isNotNull())
     )
+
+
+def _fit_across_tasks(points: DataFrame, delta: float, min_samples: int) -> DataFrame:
+    """Huber's own iteration, in distributed passes: add the least-squares fit of the clipped residuals until it is nil."""
+    voltage = F.col(VOLTAGE)
+    terms = dict(zip(_COEFFICIENTS, (-F.col(CURRENT), F.lit(1.0), F.col(SOC) / 100)))
+    slopes = {f"{name}_step": terms[name] for name in ("resistance_ohm", "full_rise_v")}
+
+    def steps(rows: DataFrame, target: Column, **also: Column) -> DataFrame:
+        return least_squares(rows, MODULE, target, slopes, also).withColumnRenamed("intercept", "empty_v_step")
+
+    points = checkpoint(points.select(*MODULE, CURRENT, SOC, VOLTAGE))
+    fits = (
+        steps(points, voltage, overlap=F.regr_r2(SOC, CURRENT))
+        .where((F.col("samples") >= min_samples) & (F.col("overlap") < _MAX_CORRELATION**2) & all_present("rmse"))
+        .select(*MODULE, *(F.col(f"{name}_step").alias(name) for name in terms))
+    )
+    residual = voltage - sum(F.col(name) * term for name, term in terms.items())
+    pull = clamp(residual, -delta, delta)
+    # Only small residuals bend the loss, so the step is stretched by their share. Below 2 it always descends.
+    stretch = F.least(F.try_divide(F.count("*"), F.count_if(pull == residual)), F.lit(1.9))
+    moved = F.greatest(*(F.abs(f"{name}_step") for name in terms)) > _SETTLED
+    while True:
+        stepped = steps(
+            points.join(broadcast_if_small(fits.select(*MODULE, *terms)), list(MODULE)),
+            pull,
+            stretch=stretch,
+            mean_loss=F.avg(pull * (residual - pull / 2)),
+            **{name: F.first(name) for name in terms},
+        )
+        fits = checkpoint(stepped.withColumns({name: F.expr(f"{name} + stretch * {name}_step") for name in terms}))
+        if fits.where(moved).isEmpty():
+            return fits.select(*MODULE, "samples", *terms, "mean_loss")
+
+
+def robust_resistance(
+    readings: DataFrame, delta_v: float = 0.01, min_samples: int = 20, max_task_days: int = 2_000
+) -> DataFrame:
+    """Fit ``voltage = empty_v + full_rise_v * soc - resistance_ohm * current`` per module, by Huber regression.
+
+    Residuals beyond ``delta_v`` count linearly rather than squared. A module has one reading per tick, so one with
+    up to ``max_task_days`` days, 7 MB by default, is solved inside a task. Longer histories get the same result
+    from repeated distributed passes.
+    """
+    points = readings.where(shows_resistance() & F.col(SOC).between(*SOC_LIMITS_PERCENT))
+    days = readings.select(*MODULE_DAY).distinct().groupBy(*MODULE).count()
+    long_lived = days.where(F.col("count") > max_task_days)
+    if long_lived.isEmpty():
+        return _fit_in_tasks(points, delta_v, min_samples)
+    long_lived = broadcast_if_small(checkpoint(long_lived))
+    return stack(
+        _fit_in_tasks(points.join(long_lived, list(MODULE), "left_anti"), delta_v, min_samples),
+        _fit_across_tasks(points.join(long_lived, list(MODULE), "left_semi"), delta_v, min_samples),
+    )

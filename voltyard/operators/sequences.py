@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltyard.functions.clock import MINUTES_PER_DAY, SAMPLING_MINUTES, minutes
+from voltyard.functions.clock import MINUTES_PER_DAY, minutes
+from voltyard.operators.joins import stack
 
 # An aggregate that can be applied again to its own results, such as ``sum``, ``min`` or ``max``.
 Mergeable = Callable[[str], Column]
@@ -25,7 +26,7 @@ def running(
 ) -> DataFrame:
     """Replace ``columns`` by their aggregate over the key's rows up to and including the current one.
 
-    Rows are taken by ``block``, then by ``order``.
+    Rows are taken by ``block``, then by ``order``. They are read twice, so checkpoint them if they are costly to make.
     """
     blocked = rows.withColumns({"_block": block, "_carried": F.lit(False)})
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -40,7 +41,7 @@ def running(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        blocked.unionByName(carried, allowMissingColumns=True)
+        stack(blocked, carried)
         .withColumns({name: aggregate(name).over(so_far) for name in columns})
         .where(~F.col("_carried"))
         .drop("_block", "_carried")
@@ -79,7 +80,7 @@ def asof_join(
     )
     day = F.unix_date(F.to_date("_time"))
     matched = running(
-        probes.unionByName(marks, allowMissingColumns=True),
+        stack(probes, marks),
         keys,
         block=-day if forward else day,
         order=[F.desc("_time") if forward else F.asc("_time"), F.asc("_probe") if inclusive else F.desc("_probe")],
@@ -89,33 +90,6 @@ def asof_join(
     return matched.where("_probe").select(*left.columns, "_match.*")
 
 
-def with_previous_tick(
-    readings: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    name: str,
-    interval_minutes: int = SAMPLING_MINUTES,
-) -> DataFrame:
-    """Add, as ``name``, the value that ``column`` had exactly one tick earlier; null if that tick is absent.
-
-    Each day is handled on its own, and the reading just before midnight is lent to the next day.
-    """
-    own_day, next_ticks_day = F.col("op_date"), F.to_date("_next_tick")
-    in_day = Window.partitionBy(*keys, "_day").orderBy("tick")
-    return (
-        readings.withColumn("_next_tick", F.col("tick") + minutes(interval_minutes))
-        .withColumn(
-            "_day",
-            F.explode(F.when(next_ticks_day == own_day, F.array(own_day)).otherwise(F.array(own_day, next_ticks_day))),
-        )
-        .withColumn(name, F.when(F.lag("_next_tick").over(in_day) == F.col("tick"), F.lag(column).over(in_day)))
-        .where("_day = op_date")
-        # Taking the date from the window's own key lets a daily aggregate follow without another shuffle.
-        .withColumn("op_date", F.col("_day"))
-        .drop("_next_tick", "_day")
-    )
-
-
 def runs(
     rows: DataFrame,
     keys: Sequence[str],

@@ -76,4 +76,4 @@ def sample_readings(landed: DataFrame, fraction: float = 0.1, seed: int = 0) ->
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction must be from 0 to 1, not {fraction}")
     draw = F.shiftrightunsigned(F.xxhash64("reading_id", F.lit(seed)), 11) / 2**53
-    return landed.where(draw < fraction).distinct()
+    return landed.where(draw < fraction).dropDuplicates(["reading_id"])

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 _NOISE = 1e-12
 
 
-def median_and_deviation(rows: DataFrame, keys: Sequence[str], column: str, accuracy: int = 10_000) -> DataFrame:
+def median_and_deviation(
+    rows: DataFrame, keys: Sequence[str], column: str, accuracy: int = 10_000, few_groups: bool = False
+) -> DataFrame:
     """Per group: the number of values (``readings``), their exact ``median`` and their sample ``deviation``.
 
     A first pass brackets the median with a mergeable sketch. A second one counts the values up to the bracket and
     keeps only those strictly inside it, a few in every ``accuracy``, among which the middle ranks are looked up.
-    Keys must not be null.
+    Rows with a null key are skipped. ``few_groups`` says that the groups were counted and may be broadcast.
     """
     value = F.col(column)
     margin = 3 / accuracy
@@ -24,8 +26,9 @@ def median_and_deviation(rows: DataFrame, keys: Sequence[str], column: str, accu
     low, high = F.col("_low"), F.col("_high")
     brackets = sketched.select(*keys, F.col("_bracket")[0].alias("_low"), F.col("_bracket")[1].alias("_high"))
     counted = (
-        rows.join(brackets, list(keys))
-        .groupBy(*keys, low, high)
+        rows.join(F.broadcast(brackets) if few_groups else brackets, list(keys))
+        # Were the grouping to rely on the join's partitioning, Spark would not split a hot key in that join.
+        .groupBy(F.struct(*keys).alias("_group"), low, high)
         .agg(
             F.count(value).alias("readings"),
             (F.stddev_samp(value) * (F.min(value) < F.max(value)).cast("double")).alias("deviation"),
@@ -41,7 +44,7 @@ def median_and_deviation(rows: DataFrame, keys: Sequence[str], column: str, accu
 
     middle = (F.col("readings") + 1) / 2
     median = (value_at(F.floor(middle)) + value_at(F.ceil(middle))) / 2
-    return counted.select(*keys, "readings", median.alias("median"), "deviation")
+    return counted.select("_group.*", "readings", median.alias("median"), "deviation")
 
 
 def least_squares(

@@ -11,6 +11,7 @@ from voltyard.keys import PULL, SITE
 from voltyard.operators.market import price_thresholds
 from voltyard.operators.sequences import asof_join
 from voltyard.operators.weather import weather_peaks
+from voltyard.session import checkpoint
 
 CONDITIONS = ("min_price", "max_price", "max_temp", "max_solar")
 
@@ -76,7 +77,8 @@ def rule_history(prices: DataFrame, estimates: DataFrame, top: int = 2, rules: S
     with the latest forecast made before the end of its hour.
     """
     pulls = _price_extremes(prices).withColumn("hour_end", start_of("pulled_at", 60) + minutes(60))
-    paired = asof_join(pulls, _weather_extremes(estimates), SITE, "hour_end", "weather_pulled_at", inclusive=False)
+    forecasts = checkpoint(_weather_extremes(estimates))
+    paired = asof_join(pulls, forecasts, SITE, "hour_end", "weather_pulled_at", inclusive=False)
     return (
         paired.where(F.col("weather_pulled_at").isNotNull())
         .withColumn("fired", fired_rules(rules))

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltyard.functions.clock import SAMPLING_MINUTES
-from voltyard.functions.numeric import strictly_between, value_range
+from voltyard.functions.numeric import all_present, strictly_between, value_range
 from voltyard.functions.physics import TEMPERATURE_LIMITS_C
-from voltyard.keys import MODULE, MODULE_DAY, MODULE_TICK, RACK, RACK_TICK, SITE, SITE_DAY
+from voltyard.keys import MODULE, MODULE_DAY, RACK, RACK_TICK, SITE, SITE_DAY
 from voltyard.operators.electrical import CURRENT, is_under_load
-from voltyard.operators.sequences import runs, with_previous_tick
+from voltyard.operators.sequences import runs
 from voltyard.operators.statistics import least_squares
 from voltyard.sources.feeds import MAIN_SENSOR
 
@@ -47,7 +47,7 @@ def temperature_delta(rows: DataFrame, keys: Sequence[str] = (*RACK, "ts")) -> D
 
     Clock jitter splits a rack over several times and hides its spread; :func:`risk_bands` is not affected by it.
     """
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*_extremes())
+    return rows.where(all_present(*keys)).groupBy(*keys).agg(*_extremes())
 
 
 def risk_bands(readings: DataFrame) -> DataFrame:
@@ -116,20 +116,17 @@ def hottest_modules(readings: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
-def thermal_model_fit(readings: DataFrame, environment: DataFrame, min_steps: int = 30) -> DataFrame:
-    """Fit ``step = heating * current² - cooling * (previous - ambient) + offset_c`` for each module.
+def thermal_model_fit(steps: DataFrame, environment: DataFrame, min_steps: int = 30) -> DataFrame:
+    """Fit ``step = heating * current² - cooling * (previous - ambient) + offset_c`` to each module's battery steps.
 
     A low ``cooling`` points to a blocked air path. Modules never seen under load are left out, since they say
     nothing about heating.
     """
-    temperature, previous = F.col(TEMPERATURE), F.col("previous_c")
-    plausible = readings.where(strictly_between(temperature, *TEMPERATURE_LIMITS_C))
+    temperature, previous = F.col(TEMPERATURE), F.col(f"previous_{TEMPERATURE}")
+    plausible = strictly_between(temperature, *TEMPERATURE_LIMITS_C) & strictly_between(previous, *TEMPERATURE_LIMITS_C)
     ambient = environment.select(*SITE, F.col("ts").alias("tick"), F.col(MAIN_SENSOR).alias("ambient_c"))
-    steps = with_previous_tick(
-        plausible.select(*MODULE_TICK, "op_date", CURRENT, TEMPERATURE), MODULE, TEMPERATURE, "previous_c"
-    ).join(ambient, [*SITE, "tick"])
     fitted = least_squares(
-        steps,
+        steps.where(plausible).join(ambient, [*SITE, "tick"]),
         MODULE,
         target=temperature - previous,
         features={"heating": F.col(CURRENT) ** 2, "cooling": F.col("ambient_c") - previous},

@@ -159,3 +159,26 @@ def signal_backtest(
             played["level"].alias("end_stored_mwh"),
         )
     )
+
+
+def spread_capture(revenue: DataFrame, settled: DataFrame, store: Store = Store()) -> DataFrame:
+    """How well each site timed its day: the margin between its mean prices against that of the best single trade.
+
+    ``revenue`` is the daily arbitrage revenue. Margins are per MWh, so sites of any size compare. Days on which a
+    site did not both buy and sell are left out, and ``capture_percent`` is null if no trade would have paid.
+    """
+    best = best_trade(settled, store).select(*SITE_DAY, F.col("margin_eur_mwh").alias("best_margin_eur_mwh"))
+    buy_price, sell_price = F.col("cost_eur") / F.col("bought_mwh"), F.col("revenue_eur") / F.col("sold_mwh")
+    margin, best_margin = store.efficiency * sell_price - buy_price, F.col("best_margin_eur_mwh")
+    return (
+        revenue.where("bought_mwh > 0 AND sold_mwh > 0")
+        .join(best, list(SITE_DAY))
+        .select(
+            *SITE_DAY,
+            buy_price.alias("mean_buy_price"),
+            sell_price.alias("mean_sell_price"),
+            margin.alias("margin_eur_mwh"),
+            best_margin,
+            F.when(best_margin > 0, 100 * margin / best_margin).alias("capture_percent"),
+        )
+    )

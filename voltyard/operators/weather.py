@@ -67,16 +67,16 @@ def fill_gaps(
     )
 
 
-def temperature_out_of_range() -> Column:
-    """Whether the forecast temperature is implausible. Such rows are flagged, never dropped."""
-    return F.coalesce(~F.col("temperature_2m").between(*PLAUSIBLE_TEMPERATURE_C), F.lit(False))
+def out_of_range(temperature: Column) -> Column:
+    """Whether a forecast temperature is implausible. Such rows are flagged, never dropped."""
+    return F.coalesce(~temperature.between(*PLAUSIBLE_TEMPERATURE_C), F.lit(False))
 
 
 def quality_report(filled: DataFrame, keys: Sequence[str] = PULL) -> DataFrame:
     """Per pull, what :func:`fill_gaps` found missing, what it could not fill, and the implausible temperatures."""
     names = ("missing_temperature", "missing_cloudcover", "missing_direct", "missing_diffuse")
     missing = [F.count_if(f"{measure}_missing") for measure in WEATHER_MEASURES]
-    implausible = F.count_if(temperature_out_of_range())
+    implausible = F.count_if(out_of_range(F.col("temperature_2m")))
     return filled.groupBy(*keys).agg(
         F.count("*").alias("forecast_hours"),
         *(count.alias(name) for name, count in zip(names, missing)),
@@ -162,7 +162,7 @@ def forecasts_with_outcome(landed: DataFrame, environment: DataFrame) -> DataFra
     measured = environment.select(*SITE_INSTANT, F.col(IRRADIANCE).alias("measured_w_m2"))
     return (
         pull_rows(ahead)
-        .withColumnRenamed("global_radiation", "forecast_w_m2")
+        .select(*PULL, "ts", "cloudcover_percent", F.col("global_radiation").alias("forecast_w_m2"))
         .join(measured.where("measured_w_m2 IS NOT NULL"), list(SITE_INSTANT))
         .withColumn("lead_hours", seconds_between(F.col("pulled_at"), F.col("ts")) / 3600)
     )

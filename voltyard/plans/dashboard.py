@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from voltyard.operators import assets, dashboard
 from voltyard.operators.pulls import chosen_pull
-from voltyard.operators.readings import feed_readings, filed_under
+from voltyard.operators.readings import battery_readings, feed_readings, filed_under, prune_to_days
 from voltyard.operators.weather import estimate_solar
 from voltyard.plans import inputs
 from voltyard.plans.energy import ENERGY_AND_RTE_SQL
@@ -34,6 +34,12 @@ def _day_readings(spark: SparkSession, landing: str, day: date) -> list[DataFram
     ]
 
 
+def _requested_battery(requests: DataFrame, landing: str) -> DataFrame:
+    """Battery readings that include those of every requested day."""
+    landed = feeds.BATTERY.read(requests.sparkSession, landing)
+    return battery_readings(prune_to_days(landed, feeds.BATTERY, dashboard.with_requested_day(requests)))
+
+
 def available_dates(spark: SparkSession, landing: str) -> DataFrame:
     """The days that can be chosen for each site, oldest first. There are none before anything has landed."""
     return dashboard.available_dates(feeds.ENVIRONMENT.read_if_landed(spark, landing))
@@ -76,7 +82,8 @@ ASSET_CATALOG_SQL = f"""
 
 def filter_hardware(spark: SparkSession, landing: str) -> DataFrame:
     """The modules that each dashboard request's selection leaves of its site's day."""
-    return dashboard.requested_modules(feeds.REQUESTS.read(spark, landing), inputs.battery(spark, landing))
+    requests = feeds.REQUESTS.read(spark, landing)
+    return dashboard.requested_modules(requests, _requested_battery(requests, landing))
 
 
 FILTER_HARDWARE_SQL = f"""
@@ -101,12 +108,9 @@ DAILY_KPIS_SQL = f"""
 
 def dashboard_report(spark: SparkSession, landing: str) -> DataFrame:
     """The answer to every dashboard request: the day's headlines and the battery figures of the chosen hardware."""
-    return dashboard.answer_requests(
-        feeds.REQUESTS.read(spark, landing),
-        inputs.environment(spark, landing),
-        inputs.inverter(spark, landing),
-        inputs.battery(spark, landing),
-    )
+    requests = feeds.REQUESTS.read(spark, landing)
+    environment, inverter = inputs.environment(spark, landing), inputs.inverter(spark, landing)
+    return dashboard.answer_requests(requests, environment, inverter, _requested_battery(requests, landing))
 
 
 DASHBOARD_REPORT_SQL = f"""

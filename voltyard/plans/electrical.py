@@ -54,7 +54,7 @@ RESISTANCE_TREND_SQL = f"""
 
 def capacity_fade(spark: SparkSession, landing: str) -> DataFrame:
     """Each module's usable capacity per day, and its state of health against the first estimate."""
-    return electrical.capacity_fade(inputs.battery(spark, landing))
+    return electrical.capacity_fade(inputs.steps(spark, landing))
 
 
 CAPACITY_FADE_SQL = f"""

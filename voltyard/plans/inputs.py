@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltyard.operators.market import settled_prices
 from voltyard.operators.pulls import chosen_pull, pull_rows
-from voltyard.operators.readings import battery_readings, site_readings
+from voltyard.operators.readings import battery_readings, battery_steps, site_readings
 from voltyard.operators.weather import estimate_solar, fill_gaps
 from voltyard.session import scratch_folder
 from voltyard.sources import feeds
@@ -21,6 +21,10 @@ def battery(spark: SparkSession, landing: str) -> DataFrame:
     return battery_readings(feeds.BATTERY.read(spark, landing))
 
 
+def steps(spark: SparkSession, landing: str) -> DataFrame:
+    return battery_steps(feeds.BATTERY.read(spark, landing))
+
+
 def inverter(spark: SparkSession, landing: str) -> DataFrame:
     return site_readings(feeds.INVERTER.read(spark, landing))
 

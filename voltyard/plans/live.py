@@ -1,13 +1,13 @@
 """Queries that run a stream over everything that has landed and return the live table it leaves."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltyard.keys import MODULE_TICK
+from voltyard.operators.joins import stack
 from voltyard.plans import inputs
 from voltyard.plans.energy import ENERGY_AND_RTE_SQL
 from voltyard.plans.ingestion import DELIVERIES_SQL
@@ -37,7 +37,7 @@ def stream_ingest_telemetry(spark: SparkSession, landing: str) -> DataFrame:
         telemetry.delivery_report(runner.warehouse.deliveries(feed).read()).select(F.lit(feed.name).alias("feed"), "*")
         for feed in TELEMETRY
     )
-    return reduce(DataFrame.union, reports)
+    return stack(*reports)
 
 
 STREAM_INGEST_TELEMETRY_SQL = f"""

@@ -88,6 +88,20 @@ BEST_ARBITRAGE_TRADE_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY site_id, op_date ORDER BY margin_eur_mwh DESC, buy_ts, sell_ts) = 1"""
 
 
+def spread_capture(spark: SparkSession, landing: str, store: Store = Store()) -> DataFrame:
+    """How much of the day's best price margin each site captured with its actual timing."""
+    return trading.spread_capture(arbitrage_revenue(spark, landing), inputs.settled(spark, landing), store)
+
+
+SPREAD_CAPTURE_SQL = f"""
+    SELECT site_id, op_date, cost_eur / bought_mwh AS mean_buy_price, revenue_eur / sold_mwh AS mean_sell_price,
+        0.9 * mean_sell_price - mean_buy_price AS margin_eur_mwh, best AS best_margin_eur_mwh,
+        if(best > 0, 100 * margin_eur_mwh / best, NULL) AS capture_percent
+    FROM ({ARBITRAGE_REVENUE_SQL})
+    JOIN (SELECT site_id, op_date, margin_eur_mwh AS best FROM ({BEST_ARBITRAGE_TRADE_SQL})) USING (site_id, op_date)
+    WHERE bought_mwh > 0 AND sold_mwh > 0"""
+
+
 def optimal_dispatch_schedule(spark: SparkSession, landing: str, store: Store = Store()) -> DataFrame:
     """The most profitable hourly schedule of each site's day, within the store's size and after losses."""
     return trading.optimal_schedule(inputs.settled(spark, landing), store)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltyard.jobs.weather import extract_forecasts, quarantine_payloads
+from voltyard.jobs.weather import check_payloads, extract_forecasts
 from voltyard.operators import payloads
 from voltyard.operators.payloads import MEASURE_MEMBERS
 from voltyard.plans import inputs
@@ -44,9 +44,7 @@ def newest_hours_sql(keys: str) -> str:
 
 def check_forecast_payloads(spark: SparkSession, landing: str, strict: bool = False) -> DataFrame:
     """The verdict on every response. Rejected ones are quarantined, and in ``strict`` mode fail the query."""
-    judged = payloads.judge_payloads(PAYLOADS.read(spark, landing))
-    quarantine_payloads(judged, inputs.scratch_warehouse(spark).rejected_payloads, strict)
-    return payloads.verdicts(judged)
+    return check_payloads(PAYLOADS.read(spark, landing), inputs.scratch_warehouse(spark), strict)
 
 
 CHECK_FORECAST_PAYLOADS_SQL = f"""

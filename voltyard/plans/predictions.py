@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltyard.models import attribution, faults, irradiance, lifetime, prices, profiles
-from voltyard.operators.readings import feed_readings, plausibly_timed
+from voltyard.operators.readings import battery_steps, is_plausibly_timed, site_readings
 from voltyard.operators.weather import forecasts_with_outcome
 from voltyard.plans import inputs
 from voltyard.sources.feeds import BATTERY, ENVIRONMENT, FORECASTS, INSPECTIONS, INVERTER, Feed
 
 
-def _trusted_readings(feed: Feed, spark: SparkSession, landing: str) -> DataFrame:
-    """Readings without those of reset clocks, which would stretch a history by decades."""
-    return feed_readings(feed, plausibly_timed(feed.read(spark, landing)))
+def _history(feed: Feed, spark: SparkSession, landing: str) -> DataFrame:
+    """Landed rows without those of reset clocks, which would stretch a history by decades."""
+    return feed.read(spark, landing).where(is_plausibly_timed())
 
 
 def day_ahead_price_forecast(spark: SparkSession, landing: str) -> DataFrame:
@@ -37,10 +37,15 @@ def dispatch_profile_clusters(spark: SparkSession, landing: str, clusters: int =
 
 def remaining_life_forecast(spark: SparkSession, landing: str) -> DataFrame:
     """When each module's capacity will have fallen to 80 percent, for planning replacements."""
-    return lifetime.remaining_life(_trusted_readings(BATTERY, spark, landing), INSPECTIONS.read(spark, landing))
+    return lifetime.remaining_life(battery_steps(_history(BATTERY, spark, landing)), INSPECTIONS.read(spark, landing))
 
 
 def weather_degradation_attribution(spark: SparkSession, landing: str) -> DataFrame:
     """Each site's loss of efficiency and capacity, split into weather, season, cycling and age."""
-    telemetry = (_trusted_readings(feed, spark, landing) for feed in (BATTERY, INVERTER, ENVIRONMENT))
-    return attribution.attribute_losses(attribution.site_days(*telemetry, FORECASTS.read(spark, landing)))
+    days = attribution.site_days(
+        battery_steps(_history(BATTERY, spark, landing)),
+        site_readings(_history(INVERTER, spark, landing)),
+        site_readings(_history(ENVIRONMENT, spark, landing)),
+        FORECASTS.read(spark, landing),
+    )
+    return attribution.attribute_losses(days)

@@ -1,10 +1,13 @@
 """Queries on the completeness and plausibility of telemetry."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltyard.operators import quality
+from voltyard.operators.joins import stack
+from voltyard.plans import inputs
 from voltyard.plans.inputs import BATTERY_ROWS_SQL, MODULE_SQL
-from voltyard.sources.feeds import BATTERY, INVERTER
+from voltyard.sources.feeds import BATTERY, INVERTER, TELEMETRY
 
 
 def clamp_measurements(spark: SparkSession, landing: str) -> DataFrame:
@@ -48,3 +51,50 @@ TELEMETRY_COMPLETENESS_SQL = f"""
     SELECT {MODULE_SQL}, op_date, coalesce(present, 0) AS ticks_present, 144 - ticks_present AS ticks_missing,
         coalesce(longest, 144) AS longest_gap_ticks, coalesce(extra, 0) AS extra_rows, coalesce(late, 0) AS late_ticks
     FROM expected LEFT JOIN reported USING ({MODULE_SQL}, op_date)"""
+
+
+def delivery_latency(spark: SparkSession, landing: str) -> DataFrame:
+    """How long each feed's rows took to land, per site and day, and so which stored days need loading again."""
+    return stack(
+        *(
+            quality.delivery_latency(feed.read(spark, landing)).select(F.lit(feed.name).alias("feed"), "*")
+            for feed in TELEMETRY
+        )
+    )
+
+
+DELIVERY_LATENCY_SQL = """
+    SELECT feed, site_id, received_at::DATE AS received_date, count(*) AS rows_landed,
+        count(*) - count(sampled_at) AS untimed_rows,
+        count(*) FILTER (received_at > sampled_at + INTERVAL 1 HOUR) AS late_rows,
+        avg(date_sub('second', sampled_at, received_at)) AS mean_delay_s,
+        max(date_sub('second', sampled_at, received_at)) AS max_delay_s,
+        max(received_at::DATE - sampled_at::DATE)::INT AS days_back
+    FROM (SELECT *, if(received_at::DATE - ts::DATE <= 365, ts, NULL) AS sampled_at
+        FROM (SELECT 'battery' AS feed, site_id, ts, received_at FROM battery_telemetry
+            UNION ALL SELECT 'inverter', site_id, ts, received_at FROM inverter_telemetry
+            UNION ALL SELECT 'environment', site_id, ts, received_at FROM environment_telemetry))
+    GROUP BY feed, site_id, received_date"""
+
+
+def metering_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
+    """The racks' current against the inverter's power, per site and day, to catch a meter that has gone wrong."""
+    return quality.metering_reconciliation(inputs.battery(spark, landing), inputs.inverter(spark, landing))
+
+
+METERING_RECONCILIATION_SQL = f"""
+    WITH ticks AS (
+        SELECT site_id, op_date, tick AS ts, sum(amps) AS i, count(amps) AS racks
+        FROM (SELECT site_id, op_date, tick, rack_id, avg(rack_total_current_a) AS amps
+            FROM {inputs.BATTERY_SQL} GROUP BY ALL)
+        GROUP BY site_id, op_date, tick HAVING racks > 0),
+    usual AS (
+        SELECT site_id, op_date, racks FROM ticks GROUP BY site_id, op_date, racks
+        QUALIFY row_number() OVER (PARTITION BY site_id, op_date ORDER BY count(*) DESC, racks) = 1)
+    SELECT site_id, op_date, racks, count(*) AS ticks,
+        if(min(i) < max(i), 1e6 * regr_slope(p, i), NULL) AS implied_bus_v,
+        if(min(i) < max(i), regr_intercept(p, i), NULL) AS offset_mw,
+        if(min(i) < max(i), if(min(p) < max(p), regr_r2(p, i), 1), NULL) AS r_squared
+    FROM ticks JOIN usual USING (site_id, op_date, racks)
+    JOIN (SELECT site_id, ts, active_power_output_mw AS p FROM {inputs.INVERTER_SQL}) USING (site_id, ts)
+    WHERE p IS NOT NULL GROUP BY ALL"""

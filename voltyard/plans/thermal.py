@@ -82,7 +82,7 @@ HOTTEST_MODULES_SQL = f"""
 
 def thermal_model_fit(spark: SparkSession, landing: str) -> DataFrame:
     """Each module's heating and cooling coefficients, which give away blocked cooling."""
-    return thermal.thermal_model_fit(inputs.battery(spark, landing), inputs.environment(spark, landing))
+    return thermal.thermal_model_fit(inputs.steps(spark, landing), inputs.environment(spark, landing))
 
 
 THERMAL_MODEL_FIT_SQL = f"""

@@ -1,7 +1,6 @@
 """Session defaults, the shared working folder, and running independent Spark jobs side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -20,7 +19,9 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Read the nanosecond times of site files, and JSON objects that repeat a member, instead of refusing them.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -38,9 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="voltyard-")
+        folder = Folder(spark, f"file:{tempfile.gettempdir()}").temporary_child("voltyard").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -48,11 +49,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).temporary_child(f"scratch-{uuid.uuid4().hex}").path
+    return Folder(spark, shared_folder(spark)).temporary_child("scratch").path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to the shared folder, where they outlive any executor."""
+    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -1,5 +1,6 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop-compatible storage."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -31,22 +32,20 @@ class Folder:
         """Leave an empty marker file in the folder."""
         self._storage.create(self.child(name)._location).close()
 
-    def temporary_child(self, name: str) -> "Folder":
-        """Create a folder that is removed when the application ends."""
-        folder = self._new_child(name)
+    def temporary_child(self, prefix: str) -> "Folder":
+        """Create a uniquely named folder that is removed when the application ends."""
+        folder = self._new_child(prefix)
         self._storage.deleteOnExit(folder._location)
         return folder
 
     @contextmanager
-    def working_child(self, name: str) -> Iterator["Folder"]:
-        """Create a folder that is removed once the block has succeeded, and left for recovery if it fails."""
-        folder = self._new_child(name)
+    def working_child(self, prefix: str) -> Iterator["Folder"]:
+        """Create a uniquely named folder that is removed if the block succeeds, and left for recovery if not."""
+        folder = self._new_child(prefix)
         yield folder
         self._storage.delete(folder._location, True)
 
-    def _new_child(self, name: str) -> "Folder":
-        folder = self.child(name)
-        if folder.exists():
-            raise FileExistsError(folder.path)
+    def _new_child(self, prefix: str) -> "Folder":
+        folder = self.child(f"{prefix}-{uuid.uuid4().hex}")
         self._storage.mkdirs(folder._location)
         return folder

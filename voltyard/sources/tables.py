@@ -1,6 +1,5 @@
 """Stored Parquet tables and the three ways of changing one, each safe to run again after a stop."""
 
-import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -118,7 +117,7 @@ class Table:
 
     def _write_through_stage(self, rows: DataFrame) -> None:
         """Swapping files is not atomic, so a complete copy of the new content is kept until the swap is over."""
-        with self._stages().working_child(uuid.uuid4().hex) as stage:
+        with self._stages().working_child("stage") as stage:
             self._copy_in(stage)._write(rows)
             stage.mark(_COMPLETE)
             self._publish(stage)

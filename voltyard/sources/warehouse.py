@@ -25,8 +25,8 @@ _PAIR = {
 class Warehouse:
     """Names, schemas and layouts of the stored tables. Nothing is created until a job writes.
 
-    Batch jobs own ``telemetry/``, ``raw/``, ``processed/`` and ``quarantine/``. Streams own ``live/`` and
-    ``checkpoints/``, so a stream and a batch job never write the same table.
+    Batch jobs own ``telemetry/``, ``raw/``, ``processed/``, ``reports/`` and ``quarantine/``. Streams own ``live/``
+    and ``checkpoints/``, so a stream and a batch job never write the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -145,6 +145,9 @@ class Warehouse:
     def rejected_readings(self, feed: Feed) -> Table:
         return self._table(f"quarantine/{feed.name}", {**feed.schema, "reason": "string"}, "op_date")
 
+    def report(self, name: str, schema: Schema) -> Table:
+        return self._table(f"reports/{name}", schema, "op_date")
+
     def deliveries(self, feed: Feed) -> Table:
         """Every landed row of a telemetry feed. Read it whole: the list of committed files is at its root."""
         return self._table(f"live/{feed.name}_deliveries", feed.schema, "op_date")

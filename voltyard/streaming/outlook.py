@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voltyard.jobs.weather import quarantine_payloads
 from voltyard.keys import PULL, RUN, SITE
 from voltyard.operators import payloads
+from voltyard.operators.joins import stack
 from voltyard.operators.market import price_signals
 from voltyard.operators.pulls import latest_pull, run_snapshots, with_run
 from voltyard.operators.strategy import current_conditions, top_recommendations
@@ -55,5 +56,5 @@ def recommendations(runner: StreamRunner) -> StreamingQuery:
         prices, forecasts = (pulls.read().where(F.col("feed") == feed.name) for feed in (PRICES, FORECASTS))
         published.overwrite(top_recommendations(current_conditions(prices, estimate_solar(fill_gaps(forecasts)))))
 
-    prices, forecasts = (runner.read(feed).withColumn("feed", F.lit(feed.name)) for feed in (PRICES, FORECASTS))
-    return runner.start(prices.unionByName(forecasts, allowMissingColumns=True), "recommendations", update)
+    both = stack(*(runner.read(feed).withColumn("feed", F.lit(feed.name)) for feed in (PRICES, FORECASTS)))
+    return runner.start(both, "recommendations", update)

@@ -1,6 +1,6 @@
 """Live tables of the site-level feeds: deliveries, daily energy, power against irradiance, and signs of life."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +8,7 @@ from voltyard.functions.clock import minutes, seconds_between, start_of
 from voltyard.keys import SITE, SITE_INSTANT
 from voltyard.operators.energy import POWER, energy_and_rte
 from voltyard.operators.environment import IRRADIANCE
+from voltyard.operators.joins import stack
 from voltyard.operators.readings import operating_date, site_readings
 from voltyard.sources.feeds import ENVIRONMENT, INVERTER, Feed
 from voltyard.streaming.runner import StreamRunner
@@ -70,16 +71,16 @@ def power_irradiance(runner: StreamRunner) -> StreamingQuery:
         days = halves.merge(batch, _newest_halves)
         pairs.replace_days(halves.read(days).dropna(subset=list(_HALVES)))
 
-    both = half(INVERTER).unionByName(half(ENVIRONMENT), allowMissingColumns=True)
-    return runner.start(_dated(both), "power_irradiance", update)
+    return runner.start(_dated(stack(half(INVERTER), half(ENVIRONMENT))), "power_irradiance", update)
+
+
+def _first_and_last_heard() -> list[Column]:
+    return [F.min("first_heard_at").alias("first_heard_at"), F.max("last_heard_at").alias("last_heard_at")]
 
 
 def _fold_heartbeats(rows: DataFrame) -> DataFrame:
-    return (
-        rows.withColumn("slot", start_of("first_heard_at", SILENT_AFTER_MINUTES))
-        .groupBy(*SITE, "heard_date", "slot")
-        .agg(F.min("first_heard_at").alias("first_heard_at"), F.max("last_heard_at").alias("last_heard_at"))
-    )
+    slot = start_of("first_heard_at", SILENT_AFTER_MINUTES)
+    return rows.withColumn("slot", slot).groupBy(*SITE, "heard_date", "slot").agg(*_first_and_last_heard())
 
 
 def heartbeats(runner: StreamRunner) -> StreamingQuery:
@@ -102,9 +103,15 @@ def silences(heartbeat_slots: DataFrame) -> DataFrame:
     """Every silence of every site. "Now", for an ongoing one, is the fleet's last arrival and not the wall clock."""
     now = heartbeat_slots.agg(F.max("last_heard_at")).scalar()
     last_heard, heard_again, until = F.col("last_heard_at"), F.col("heard_again_at"), F.col("until")
-    next_slot = F.lead("first_heard_at").over(Window.partitionBy(*SITE).orderBy("first_heard_at"))
+    days = heartbeat_slots.groupBy(*SITE, "heard_date").agg(*_first_and_last_heard())
+
+    def with_next(spans: DataFrame, *keys: str) -> DataFrame:
+        following = F.lead("first_heard_at").over(Window.partitionBy(*keys).orderBy("first_heard_at"))
+        return spans.withColumn("heard_again_at", following)
+
+    within_days = with_next(heartbeat_slots, *SITE, "heard_date").where(heard_again.isNotNull())
     return (
-        heartbeat_slots.withColumn("heard_again_at", next_slot)
+        within_days.unionByName(with_next(days, *SITE))
         .withColumn("until", F.coalesce(heard_again, now))
         .where(until > last_heard + minutes(SILENT_AFTER_MINUTES))
         .select(
