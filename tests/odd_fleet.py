@@ -1,4 +1,4 @@
-"""A small fleet in which everything that can be odd is. All of it, the broken responses too, is made up for the tests."""
+"""A small fleet in which everything that can be odd is. All of it, broken responses too, is made up for the tests."""
 
 import math
 import random
@@ -15,7 +15,7 @@ MODULES = ["battery_module_03", "battery_module_10", "battery_module_3", "bat_x"
 
 GOOD = forecast_body([10.0, 11.0])
 BROKEN_BODIES = {
-    "bad_json": [None, "", "<html>down</html>", GOOD[:-1], GOOD + " x", GOOD + GOOD, GOOD + "]", f"[{GOOD}]", "null", "7"],
+    "bad_json": [None, "", "<html>down</html>", GOOD[:-1], GOOD + " x", GOOD * 2, GOOD + "]", f"[{GOOD}]", "null", "7"],
     "empty_section": ["{}", '{"hourly": {}}', '{"hourly": [1]}', '{"hourly": null}', GOOD.replace("hourly", "Hourly")],
     "missing_array": [
         '{"hourly": {"other": 1}}',
@@ -76,27 +76,30 @@ class _OddFleet:
         )
 
     def times(self, jitters):
-        """Most ticks from an evening to the next midnight but one, around a clock change and after a reset, and none."""
+        """Most ticks of stretches around two midnights, a clock change and a clock reset, and a missing time."""
         marks = [tick(number) for number in (*range(-24, 30), *range(70, 80), *range(125, 150), *range(1150, 1155))]
-        marks += [start + timedelta(minutes=10 * n) for start in (CLOCK_CHANGE, datetime(2000, 1, 1)) for n in range(-2, 8)]
+        for start in (CLOCK_CHANGE, datetime(2000, 1, 1)):
+            marks += [start + timedelta(minutes=10 * n) for n in range(-2, 8)]
         kept = [mark for mark in marks if self.dice.random() > 0.04]
         return [mark + timedelta(seconds=self.dice.choice(jitters)) for mark in kept] + [None]
 
     def battery(self):
         modules = [(1, rack, module) for rack in [*RACKS[:3], None] for module in [*MODULES, None]]
-        modules += [(3, rack, module) for rack in RACKS[3:] for module in (MODULES[0], rack)] + [(4, RACKS[0], MODULES[0])]
+        modules += [(3, rack, module) for rack in RACKS[3:] for module in (MODULES[0], rack)]
+        modules += [(4, RACKS[0], MODULES[0])]
         for number, (site, rack, module) in enumerate(modules):
             for step, ts in enumerate(self.times([0, 0, 0, -5, -5, 5, 2, -300, 299.999999, 0.25] * 3 + [300])):
                 if number % 5 == 1 and ts and ts.date() == at().date():
                     continue
                 current = self.dice.uniform(-30, 70)
                 heat = self.dice.uniform(22, 27.5) + 40 * (number == 0 and step % 9 < 5)
+                voltage = 3.6 - 0.012 * current + self.dice.gauss(0, 0.01)
                 yield {
                     "site_id": site,
                     "ts": ts,
                     "rack_id": rack,
                     "battery_module_id": module,
-                    "module_voltage_v": self.spoilt(3.6 - 0.012 * current + self.dice.gauss(0, 0.01), 0.0, 2.5, 4.2, 5.0),
+                    "module_voltage_v": self.spoilt(voltage, 0.0, 2.5, 4.2, 5.0),
                     "rack_total_current_a": self.spoilt(current, 5.0, -5.0, 0.0),
                     "module_temperature_c": self.spoilt(round(heat * 2) / 2, -40.0, 125.0, 32.0, rate=0.05),
                     "soc_percent": self.spoilt(round(95 - step % 40 * 2.1, 2), 0.0, 100.0, -3.0, 104.0, 20.0, 47.25),
@@ -122,21 +125,24 @@ class _OddFleet:
             grid = 0
             for ts in self.times([0] * 12 + [3, 300, 590]):
                 grid = grid if self.dice.random() < 0.75 else self.dice.choice([0, 0, 1, 1, 2, None])
+                air = [self.spoilt(self.dice.uniform(-12, 30), -5.0, 30.25, rate=0.2) for _ in feeds.AMBIENT_SENSORS]
                 yield {
                     "site_id": site,
                     "ts": ts,
-                    **{name: self.spoilt(self.dice.uniform(-12, 30), -5.0, 30.25, rate=0.2) for name in feeds.AMBIENT_SENSORS},
+                    **dict(zip(feeds.AMBIENT_SENSORS, air)),
                     "max_solar_radiation_w_m2": self.spoilt(self.dice.uniform(-2, 900)),
                     "grid_condition_ok": 0 if site == 2 else grid,
                 }
 
     def scans(self):
         groups = [[], [None], [25.0], [25.1] * 7, [25.0] * 8 + [42.0], [25.0] * 9 + [42.0], [math.nan, 20.0, 30.0]]
-        groups += [[self.dice.gauss(25, 0.2) for _ in range(size)] + [27.0, 31.0, 60.0, -20.0][:size // 9] for size in range(9, 50, 4)]
+        for size in range(9, 50, 4):
+            groups.append([self.dice.gauss(25, 0.2) for _ in range(size)] + [27.0, 31.0, 60.0, -20.0][: size // 9])
         for number, temperatures in enumerate(groups):
             ts = None if number == len(groups) - 1 else at(hours=7 * number)
             for temperature in temperatures:
-                yield {"site_id": number % 2, "ts": ts, "battery_id": self.dice.choice([None, "bat_1", "bat_2"]), "temperature": temperature}
+                battery_id = self.dice.choice([None, "bat_1", "bat_2"])
+                yield {"site_id": number % 2, "ts": ts, "battery_id": battery_id, "temperature": temperature}
 
     def pulls(self, sites, hours):
         moments = [CLOCK_CHANGE + timedelta(minutes=15), at(hours=-3), at(), at(seconds=59), at(minutes=5), at(hours=1)]
@@ -159,7 +165,8 @@ class _OddFleet:
         for pull, hours in self.pulls((1, 2, 3, 8, 9, 10), 48):
             rates = {name: self.dice.choice([0, 0.1, 0.1, 0.6, 1]) for name in ranges}
             for ts in hours:
-                yield pull | {"ts": ts} | {name: self.spoilt(self.dice.uniform(*ranges[name]), rate=rates[name]) for name in ranges}
+                measures = {name: self.spoilt(self.dice.uniform(*ranges[name]), rate=rates[name]) for name in ranges}
+                yield pull | {"ts": ts} | measures
 
     def payloads(self):
         bodies = [body for broken in BROKEN_BODIES.values() for body in broken]
@@ -179,6 +186,9 @@ class _OddFleet:
                 "body": body,
             }
 
+    def selection(self, entries):
+        return self.dice.choice([None, None, [], *(self.dice.choices(entries, k=6) for _ in range(3))])
+
     def requests(self):
         keys = ["20260601"] * 6 + ["20260531", "20260602", "20260329", "20260631", "2026-06-01", "20260601 ", "", None]
         labels = ["Rack 01bat3", "Rack 01bat10", "Rack 02bat3", "Rack 02 bat3", "rack 01bat3", "bat3", "all", "", None]
@@ -186,12 +196,13 @@ class _OddFleet:
             yield {
                 "site_id": self.dice.choice([1, 1, 1, 2, 3, 3, 4, 99]),
                 "date_key": self.dice.choice(keys),
-                "racks": self.dice.choice([None, None, [], *(self.dice.choices([*RACKS, "all", None], k=6) for _ in "abc")]),
-                "modules": self.dice.choice([None, None, [], *(self.dice.choices(labels, k=6) for _ in "abc")]),
+                "racks": self.selection([*RACKS, "all", None]),
+                "modules": self.selection(labels),
             }
 
     def inspections(self):
-        advice = [None, "", "BRISK draught", "low risk", "reCHARGE\nsoon", "ARBITRAGE WARNING", "ＲＩＳＫ", "x" * 5000 + "RISK"]
+        advice = [None, "", "BRISK draught", "low risk", "reCHARGE\nsoon", "ARBITRAGE WARNING", "ＲＩＳＫ"]
+        advice.append("x" * 5000 + "RISK")
         for _ in range(60):
             yield {
                 "site_id": self.dice.choice([1, 1, 2, 99]),

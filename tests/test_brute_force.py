@@ -13,14 +13,13 @@ from hypothesis import strategies as st
 
 from tests.comparison import run_sql
 from tests.landing import at, values
+from voltyard.keys import MODULE
 from voltyard.operators import anomalies
 from voltyard.operators.cycles import close_cycles
 from voltyard.operators.robust_fit import huber_loss, huber_regression, robust_resistance
 from voltyard.operators.trading import Store
 from voltyard.plans import electrical, inputs, market
-from voltyard.sources.feeds import BATTERY, PRICES, SCANS
-
-MODULE = ("site_id", "rack_id", "battery_module_id")
+from voltyard.sources.feeds import BATTERY, BATTERY_MEASURES, PRICES, SCANS
 
 
 def grouped(sql, landing, *keys):
@@ -127,9 +126,7 @@ def test_robust_resistance_on_odd_rows(spark, odd_fleet, max_task_days):
         AND module_voltage_v > 2.5 AND module_voltage_v < 4.2"""
     expected = {}
     for module, rows in grouped(sql, odd_fleet, *MODULE).items():
-        amps, soc, volts = (
-            np.array([row[name] for row in rows]) for name in ("rack_total_current_a", "soc_percent", "module_voltage_v")
-        )
+        volts, amps, _, soc = (np.array([row[name] for row in rows]) for name in BATTERY_MEASURES)
         if len(rows) >= 20 and np.ptp(amps) and np.ptp(soc) and abs(np.corrcoef(amps, soc)[0, 1]) < 0.99:
             design = np.column_stack([-amps, np.ones(len(rows)), soc / 100])
             coefficients = reweighted_least_squares(design, volts)
@@ -146,7 +143,11 @@ def test_no_schedule_beats_the_optimal_one(spark, landing, store):
     dice = random.Random(5)
     days = [[float(dice.randrange(-60, 200)) for _ in range(hours)] for hours in (1, 2, 5, 8, 9, 9, 9)]
     days += [[40.0] * 6, [-40.0] * 6, [0.0] * 3, [1.0] * 5 + [90.0] * 5]
-    rows = [{"ts": at(days=d, hours=2 * h), "price_eur_mwh": p} for d, day in enumerate(days) for h, p in enumerate(day)]
+    rows = [
+        {"ts": at(days=day, hours=2 * place), "price_eur_mwh": price}
+        for day, prices in enumerate(days)
+        for place, price in enumerate(prices)
+    ]
     landing.add(PRICES, [*rows, *rows, {"ts": at(hours=1), "price_eur_mwh": math.nan}, {"ts": at(days=30)}])
 
     def cash(move, price):

@@ -156,7 +156,8 @@ def test_extraction_warns_quarantines_and_replaces_a_run_whole(landed, warehouse
         weather.extract_forecasts(first, warehouse)
     assert all(words in caplog.text for words in ("'empty_section': 1", "missing values", "temperatures outside"))
     archive = warehouse.weather_archive
-    assert values(archive.read(), "temperature_2m", "temperature_out_of_range") == [(20, False), (40, False), (60, True)]
+    hours = values(archive.read(), "temperature_2m", "temperature_out_of_range")
+    assert hours == [(20, False), (40, False), (60, True)]
 
     weather.extract_forecasts(landed(PAYLOADS, [{"body": forecast_body([5.0])}]), warehouse, strict=True)
     weather.extract_forecasts(first, warehouse)

@@ -62,9 +62,7 @@ def test_readings_on_the_standard_curve_give_its_constants(landing, run):
 
 def test_jitter_splits_the_exact_spread_but_not_that_of_the_tick(landing, run):
     stamped = [(at(), 25.0), (at(), 28.5), (at(), 24.0), (at(seconds=-5), 18.5)]
-    landing.add(
-        BATTERY, [{"ts": ts, "battery_module_id": f"m{n}", "module_temperature_c": c} for n, (ts, c) in enumerate(stamped)]
-    )
+    landing.add(BATTERY, [{"ts": ts, "battery_module_id": f"m{c}", "module_temperature_c": c} for ts, c in stamped])
     assert values(run("temperature_delta"), "delta_t_c") == [0.0, 4.5]
     assert values(run("thermal_risk_bands"), "op_date", "delta_t_c", "risk_band") == [(DAY, 10.0, "concern")]
 
@@ -205,7 +203,7 @@ def test_a_day_cannot_be_loaded_without_all_feeds(landing, run):
 
 
 def test_a_day_and_a_site_reach_the_parquet_scan(spark, small_fleet, capsys):
-    QUERIES["load_daily_telemetry"](spark, small_fleet).explain("formatted")
+    dashboard.site_dashboard(spark, small_fleet, 7, DAY).explain("formatted")
     assert "GreaterThanOrEqual(ts,2026-05-31T23:55)" in capsys.readouterr().out
     QUERIES["energy_and_rte"](spark, small_fleet).where(F.col("site_id") == 7).explain("formatted")
     plan = capsys.readouterr().out

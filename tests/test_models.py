@@ -1,4 +1,4 @@
-"""The learnt models: their accuracy on held-out data, that they do not peek at it, and that they find planted effects."""
+"""The learnt models must be accurate on held-out data, must not peek at it, and must find planted effects."""
 
 import math
 import random
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import run_sql
-from tests.landing import at, values
+from tests.landing import at, tick, values
 from voltyard.models import faults, irradiance, prices
 from voltyard.operators.readings import battery_readings
 from voltyard.operators.weather import forecasts_with_outcome
@@ -29,7 +29,9 @@ def test_price_forecast_ignores_the_held_out_prices(spark, odd_fleet):
     settled = inputs.settled(spark, odd_fleet)
     price = F.col("price_eur_mwh")
     changed = settled.withColumn("price_eur_mwh", F.when(F.col("op_date") == at().date(), -9 * price).otherwise(price))
-    before, after = (values(prices.backtest_last_day(rows), "site_id", "ts", "predicted_eur_mwh") for rows in (settled, changed))
+    before, after = (
+        values(prices.backtest_last_day(rows), "site_id", "ts", "predicted_eur_mwh") for rows in (settled, changed)
+    )
     assert before == after
     assert all(math.isfinite(predicted) for *_, predicted in before)
 
@@ -55,7 +57,8 @@ def test_radiation_correction_ignores_the_held_out_measurements(spark, odd_fleet
     found = irradiance.backtest_last_day(outcomes)
     held_out = F.to_date("ts") == found.first().ts.date()
     changed = outcomes.withColumn("measured_w_m2", F.when(held_out, 0.0).otherwise(F.col("measured_w_m2")))
-    assert values(irradiance.backtest_last_day(changed), "corrected_w_m2") == pytest.approx(values(found, "corrected_w_m2"))
+    after = irradiance.backtest_last_day(changed)
+    assert values(after, "corrected_w_m2") == pytest.approx(values(found, "corrected_w_m2"))
     untrained = irradiance.backtest_last_day(outcomes.where(held_out))
     assert values(untrained, "corrected_w_m2") == values(found, "forecast_w_m2")
 
@@ -73,7 +76,8 @@ def test_every_late_inspection_is_predicted_without_its_label(spark, odd_fleet):
         odd_fleet,
     )["inspection_id"].to_pylist()
     inspections, readings = INSPECTIONS.read(spark, odd_fleet), inputs.battery(spark, odd_fleet)
-    relabelled = inspections.withColumn("faulty", F.when(F.col("inspection_id").isin(late), 1).otherwise(F.col("faulty")))
+    is_late = F.col("inspection_id").isin(late)
+    relabelled = inspections.withColumn("faulty", F.when(is_late, 1).otherwise(F.col("faulty")))
     before, after = (
         dict(values(faults.backtest_latest(rows, readings), "inspection_id", "fault_probability"))
         for rows in (inspections, relabelled)
@@ -98,11 +102,13 @@ def test_symptoms_use_nothing_from_the_inspection_on(spark, odd_fleet, landing):
 @pytest.mark.parametrize("fleet", ["odd_fleet", "medium_fleet"])
 def test_profiles_lie_nearest_to_their_own_clusters_mean(spark, request, fleet):
     landing = request.getfixturevalue(fleet)
-    sql = f"SELECT site_id, op_date, hour(ts) AS h, avg(active_power_output_mw) AS mw FROM {inputs.INVERTER_SQL} GROUP BY ALL"
+    sql = f"""SELECT site_id, op_date, hour(ts) AS h, avg(active_power_output_mw) AS mw
+        FROM {inputs.INVERTER_SQL} GROUP BY ALL"""
     means = run_sql(sql, landing).to_pandas().pivot(index=["site_id", "op_date"], columns="h", values="mw").fillna(0)
     peaks = means.abs().max(axis=1)
     profiles = means.div(peaks, axis=0)[peaks > 1e-9]
-    found = predictions.dispatch_profile_clusters(spark, landing).toPandas().set_index(["site_id", "op_date"]).sort_index()
+    found = predictions.dispatch_profile_clusters(spark, landing).toPandas()
+    found = found.set_index(["site_id", "op_date"]).sort_index()
     assert list(found.index) == list(profiles.index)
     assert set(found.cluster_id) <= {0, 1, 2, 3}
     centres = profiles.groupby(found.cluster_id).mean().to_numpy()
@@ -120,7 +126,7 @@ def test_equal_profiles_share_a_cluster(spark, landing):
 def discharge(day, capacity_ah, **ids):
     """An hour's discharge at 60 A of a module with the given capacity."""
     steady = {"rack_total_current_a": 60.0, **ids}
-    return [{"ts": at(days=day, minutes=10 * n), "soc_percent": 90 - 1000 * n / capacity_ah, **steady} for n in range(7)]
+    return [steady | {"ts": tick(144 * day + n), "soc_percent": 90 - 1000 * n / capacity_ah} for n in range(7)]
 
 
 def test_remaining_life_finds_the_planted_end_of_life(spark, landing):
@@ -161,7 +167,8 @@ def test_attribution_separates_planted_heat_wear_from_age(spark, landing):
             worn += 0.02 + 0.01 * (ambient - 25)
             where = {"site_id": site, "ts": at(days=day)}
             battery += discharge(day, 200 - 2 * worn, site_id=site)
-            inverter.append(where | {"inverter_efficiency_percent": 100 - 0.05 * ambient, "active_power_output_mw": 1.0})
+            efficiency = 100 - 0.05 * ambient
+            inverter.append(where | {"inverter_efficiency_percent": efficiency, "active_power_output_mw": 1.0})
             environment.append(where | {"ambient_temp_sensor_01_c": ambient})
     for feed, rows in ((BATTERY, battery), (INVERTER, inverter), (ENVIRONMENT, environment), (FORECASTS, [])):
         landing.add(feed, rows)

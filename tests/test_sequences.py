@@ -77,7 +77,8 @@ def test_median_is_exact_however_coarse_the_sketch(spark, accuracy):
     groups = [[dice.gauss(0, 1) for _ in range(size)] for size in (*range(2, 40), 5_000, 12_001)]
     groups += [[float(dice.randrange(levels)) for _ in range(1_000)] for levels in (1, 2, 9)] + [[1.0, 2.0] * 300]
     rows = [(key, value) for key, group in enumerate(groups) for value in [*group, None]]
-    found = median_and_deviation(spark.createDataFrame(rows, "key int, x double").repartition(5), ["key"], "x", accuracy)
+    scattered = spark.createDataFrame(rows, "key int, x double").repartition(5)
+    found = median_and_deviation(scattered, ["key"], "x", accuracy)
     summaries = values(found, "readings", "median", "deviation", by=["key"])
     assert summaries == [(len(g), statistics.median(g), pytest.approx(statistics.stdev(g))) for g in groups]
 

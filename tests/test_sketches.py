@@ -6,8 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.comparison import run_sql
-from tests.landing import values
+from tests.comparison import assert_same_rows, run_sql
 from voltyard.operators import sketches as operators
 from voltyard.plans import inputs, sketches
 from voltyard.sources.feeds import BATTERY
@@ -60,11 +59,8 @@ def test_coverage_is_close_to_the_exact_counts(spark, fleet):
 def test_repeats_and_row_order_move_neither_estimates_nor_the_sample(spark, medium_fleet):
     landed = BATTERY.read(spark, medium_fleet)
     repeated = landed.union(landed).repartition(7)
-    estimates = ("op_date", "modules", "module_ticks", "week_modules")
-    assert values(operators.fleet_coverage(repeated), *estimates) == values(operators.fleet_coverage(landed), *estimates)
-    assert values(operators.sample_readings(repeated), "reading_id") == values(
-        operators.sample_readings(landed), "reading_id"
-    )
+    for operator in (operators.fleet_coverage, operators.sample_readings):
+        assert_same_rows(*(operator(rows).drop("rows_landed").toArrow() for rows in (repeated, landed)))
 
 
 @pytest.mark.parametrize("fraction", [0.1, 0.5])

@@ -82,7 +82,8 @@ def sync_report(landing: str, warehouse: Warehouse) -> DataFrame:
     )
 
     published = F.max("published_run")
-    last_is_published = F.max_by("valid", F.struct("pulled_at", "payload_id")) & (run_id(F.max("pulled_at")) == published)
+    last_is_valid = F.max_by("valid", F.struct("pulled_at", "payload_id"))
+    last_is_published = last_is_valid & (run_id(F.max("pulled_at")) == published)
     state = F.struct(
         F.count("valid").alias("pulls"),
         F.count_if(~F.col("valid")).alias("rejected"),

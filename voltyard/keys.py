@@ -5,7 +5,6 @@ RACK = (*SITE, "rack_id")
 MODULE = (*RACK, "battery_module_id")
 
 SITE_DAY = (*SITE, "op_date")
-RACK_DAY = (*RACK, "op_date")
 MODULE_DAY = (*MODULE, "op_date")
 
 SITE_INSTANT = (*SITE, "ts")

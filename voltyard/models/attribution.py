@@ -46,7 +46,10 @@ def site_days(steps: DataFrame, inverter: DataFrame, environment: DataFrame, for
     storage = (
         capacity_fade(steps)
         .groupBy(*SITE_DAY)
-        .agg((100 - F.percentile_approx("soh_percent", 0.5)).alias("capacity"), (F.avg("soc_drop") / 100).alias("cycles"))
+        .agg(
+            (100 - F.percentile_approx("soh_percent", 0.5)).alias("capacity"),
+            (F.avg("soc_drop") / 100).alias("cycles"),
+        )
     )
     inside = (
         environment.where(strictly_between(ambient, *TEMPERATURE_LIMITS_C))
@@ -106,7 +109,8 @@ def attribute_losses(days: DataFrame) -> DataFrame:
         .where(F.col("loss").isNotNull())
         .withColumns({name: centred(name) for name in ("loss", *FACTORS)})
     )
-    weights = least_squares(panel, ["metric"], F.col("loss"), {f"per_{name}": F.col(name) for name in FACTORS}, ridge=1.0)
+    factors = {f"per_{name}": F.col(name) for name in FACTORS}
+    weights = least_squares(panel, ["metric"], F.col("loss"), factors, ridge=1.0)
 
     span = F.max("age_days") - F.min("age_days")
     rises = panel.groupBy(*SITE, "metric").agg(
@@ -116,13 +120,13 @@ def attribute_losses(days: DataFrame) -> DataFrame:
         *((span * F.regr_slope(name, "age_days")).alias(name) for name in ("loss", *FACTORS)),
     )
     points = {
-        f"{cause}_points": reduce(add, (F.col(name) * F.col(f"per_{name}") for name in factors))
-        for cause, factors in CAUSES.items()
+        f"{cause}_points": reduce(add, (F.col(name) * F.col(f"per_{name}") for name in names))
+        for cause, names in CAUSES.items()
     }
     points["unexplained_points"] = F.col("loss") - reduce(add, points.values())
     outdoors = F.abs("weather_points") + F.abs("season_points")
     return (
-        rises.join(weights, "metric")
+        rises.join(F.broadcast(weights), "metric")  # One row per metric.
         .withColumns(points)
         .select(
             *SITE,

@@ -86,18 +86,21 @@ def with_symptoms(
 def predict_faults(inspected: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add ``fault_probability`` to ``candidates``, by logistic regression on the symptoms of ``inspected``.
 
-    Until both outcomes have been seen there is nothing to learn, and every candidate gets the smoothed base rate.
+    A module that reported nothing gets the smoothed base rate, as do all until both outcomes have been seen.
     """
-    labelled = inspected.where(F.col("faulty").isin(0, 1))
+    observed = F.coalesce(*SYMPTOMS).isNotNull()
+    labelled = inspected.where(F.col("faulty").isin(0, 1) & observed)
     examples, faults = labelled.agg(F.count("*"), F.count_if(F.col("faulty") == 1)).first()
+    base_rate = F.lit((faults + 1) / (examples + 2))
     if faults in (0, examples):
-        return candidates.withColumn("fault_probability", F.lit((faults + 1) / (examples + 2)))
+        return candidates.withColumn("fault_probability", base_rate)
 
-    # Being better than normal is no evidence of health, so symptoms count from zero up, as do unknown ones.
+    # Being better than normal is no evidence of health, so symptoms count from zero up.
     features = array_to_vector(F.array(*(F.greatest(name, F.lit(0.0)) for name in SYMPTOMS)))
     model = LogisticRegression(labelCol="faulty", regParam=1e-3).fit(labelled.withColumn("features", features))
+    probability = F.when(observed, vector_to_array("probability")[1]).otherwise(base_rate)
     scored = model.transform(candidates.withColumn("features", features))
-    return scored.select(*candidates.columns, vector_to_array("probability")[1].alias("fault_probability"))
+    return scored.select(*candidates.columns, probability.alias("fault_probability"))
 
 
 def backtest_latest(inspections: DataFrame, readings: DataFrame, training_share: float = 0.75) -> DataFrame:

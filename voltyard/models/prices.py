@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltyard.keys import SITE, SITE_INSTANT
+from voltyard.operators.joins import broadcast_if_small
 from voltyard.operators.market import PRICE
+from voltyard.session import checkpoint
 
 # Each effect, what it varies by, and the number of prices at which half of its median is trusted.
 _EFFECTS = (("hour_effect", ("hour",), 0), ("site_effect", SITE, 6), ("habit_effect", (*SITE, "hour"), 30))
@@ -23,11 +25,12 @@ def predict_prices(history: DataFrame, hours: DataFrame) -> DataFrame:
 
     A site or hour without history falls back on the fleet's. The prediction is null only without any history.
     """
-    overall = history.agg(_median(PRICE)).scalar()
+    overall = F.lit(history.agg(_median(PRICE)).first()[0]).cast("double")
     unexplained = history.select(*SITE, F.hour("ts").alias("hour"), (F.col(PRICE) - overall).alias("rest"))
     predicted = hours.withColumns({"hour": F.hour("ts"), "predicted_eur_mwh": overall})
     for name, keys, half_trust in _EFFECTS:
-        effect = unexplained.groupBy(*keys).agg((_median("rest") * F.count("*") / (F.count("*") + half_trust)).alias(name))
+        trust = F.count("*") / (F.count("*") + half_trust)
+        effect = broadcast_if_small(checkpoint(unexplained.groupBy(*keys).agg((trust * _median("rest")).alias(name))))
         unexplained = unexplained.join(effect, list(keys)).withColumn("rest", F.col("rest") - F.col(name))
         predicted = predicted.join(effect, list(keys), "left").withColumn(
             "predicted_eur_mwh", F.col("predicted_eur_mwh") + F.coalesce(name, F.lit(0.0))
@@ -37,6 +40,7 @@ def predict_prices(history: DataFrame, hours: DataFrame) -> DataFrame:
 
 def backtest_last_day(settled: DataFrame) -> DataFrame:
     """Predict the newest priced day from all earlier ones, beside its actual prices."""
+    settled = checkpoint(settled)
     last_day = F.lit(settled.agg(F.max("op_date")).first()[0]).cast("date")
     held_out = settled.where(F.col("op_date") == last_day).select(*SITE_INSTANT, F.col(PRICE).alias("actual_eur_mwh"))
     return predict_prices(settled.where(F.col("op_date") < last_day), held_out)

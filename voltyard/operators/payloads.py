@@ -117,7 +117,7 @@ def forecast_hours(valid: DataFrame) -> DataFrame:
 
 
 def hours_of_newest(hours: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Settle a key's stored payload against its incoming one: the newer keeps all its hours, once, and the other none."""
+    """Settle a key's stored payload against its incoming one: only the newer one's hours remain, once each."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("pulled_at"), F.desc("payload_id"))
     ranked = hours.withColumn("_rank", F.dense_rank().over(newest_first))
     return ranked.where("_rank = 1").drop("_rank").dropDuplicates([*keys, "hour_index"])

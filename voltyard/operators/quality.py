@@ -19,7 +19,7 @@ _TICKS_PER_WORD = 48
 
 
 def clamp_measurements(landed: DataFrame, limits: dict[str, tuple[float, float]]) -> DataFrame:
-    """One row per distinct reading and limited measure: its raw value, its value within the limits, and if they differ."""
+    """One row per distinct reading and limited measure: its raw value, its clamped value, and if they differ."""
     raw, clamped = F.col("raw_value"), F.col("clamped_value")
     measurements = F.array(
         *(

@@ -120,7 +120,8 @@ def prune_to_days(landed: DataFrame, feed: Feed, site_days: DataFrame) -> DataFr
     If the wanted days are too many to broadcast, every row stays; the query's own joins must not rely on this.
     """
     lead = _day_lead_minutes(feed)
-    wanted = site_days.select(*SITE, (F.col("op_date").cast("timestamp_ntz") - minutes(lead)).alias("_start")).distinct()
+    day_start = F.col("op_date").cast("timestamp_ntz") - minutes(lead)
+    wanted = site_days.select(*SITE, day_start.alias("_start")).distinct()
     if not is_small(wanted):
         return landed
     days = landed.withColumn("_start", F.window("ts", "1 day", "1 day", f"{-60 * lead} seconds")["start"])

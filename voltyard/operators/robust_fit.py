@@ -98,7 +98,7 @@ def _fit_in_tasks(points: DataFrame, delta: float, min_samples: int) -> DataFram
 
 
 def _fit_across_tasks(points: DataFrame, delta: float, min_samples: int) -> DataFrame:
-    """Huber's own iteration, in distributed passes: add the least-squares fit of the clipped residuals until it is nil."""
+    """Huber's iteration in distributed passes: add the least-squares fit of the clipped residuals until it is 0."""
     voltage = F.col(VOLTAGE)
     terms = dict(zip(_COEFFICIENTS, (-F.col(CURRENT), F.lit(1.0), F.col(SOC) / 100)))
     slopes = {f"{name}_step": terms[name] for name in ("resistance_ohm", "full_rise_v")}

@@ -65,7 +65,7 @@ def current_conditions(prices: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def top_recommendations(conditions: DataFrame, top: int = 2, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """One row for each of the first ``top`` recommendations, with ``action_no``, ``code``, ``severity`` and ``advice``."""
+    """The first ``top`` recommendations as rows, with ``action_no``, ``code``, ``severity`` and ``advice``."""
     shown = conditions.select("*", F.posexplode(F.slice(fired_rules(rules), 1, top)).alias("_place", "_fired"))
     return shown.select(*conditions.columns, (F.col("_place") + 1).alias("action_no"), "_fired.*")
 

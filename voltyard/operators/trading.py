@@ -140,7 +140,7 @@ def signal_backtest(
     days = (
         _hours_by_day(wishes, "wish")
         .withColumn("signalled", F.filter("hours", lambda hour: hour["wish"] != 0))
-        .select(*SITE_DAY, F.size("signalled").alias("signals"), F.transform(store.levels(), play_day).alias("outcomes"))
+        .withColumns({"signals": F.size("signalled"), "outcomes": F.transform(store.levels(), play_day)})
         .withColumn("closings", F.col("outcomes.level"))
     )
     played = F.col("day.outcomes")[F.col("openings")[F.col("place")]]

@@ -184,7 +184,7 @@ def forecast_accuracy(landed: DataFrame, environment: DataFrame, band_hours: int
 
 
 def site_power_balance(inverter: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per site and hour: battery power, solar power by the newest complete forecast, and what that leaves for the grid."""
+    """Per site and hour: battery power, solar power by the newest complete forecast, and the net export."""
     battery = (
         inverter.where(F.col(POWER).isNotNull())
         .withColumn("hour_start", start_of("ts", 60))

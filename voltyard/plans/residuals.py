@@ -61,7 +61,9 @@ DISPATCH_POWER_RESIDUAL_SQL = f"""
     FROM (SELECT *, {_HOUR_SQL} AS h FROM {INVERTER_SQL})"""
 
 
-def inverter_efficiency_residual(spark: SparkSession, landing: str, curve: InverterCurve = InverterCurve()) -> DataFrame:
+def inverter_efficiency_residual(
+    spark: SparkSession, landing: str, curve: InverterCurve = InverterCurve()
+) -> DataFrame:
     """Each inverter's efficiency against the standard load curve, per day."""
     return residuals.inverter_efficiency_residual(inputs.inverter(spark, landing), curve)
 
