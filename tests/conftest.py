@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

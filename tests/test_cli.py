@@ -25,6 +25,14 @@ def test_a_query_is_written_but_never_over_an_existing_folder(spark, small_fleet
         cli.main(arguments, spark)
 
 
+def test_a_day_is_passed_only_to_queries_that_take_one(spark, odd_fleet, capsys):
+    arguments = ["query", "--landing", odd_fleet, "--day", "2026-03-29", "--name"]
+    cli.main([*arguments, "load_daily_telemetry"], spark)
+    assert "2026-03-29" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no --day"):
+        cli.main([*arguments, "energy_and_rte"], spark)
+
+
 @pytest.mark.parametrize(
     ("arguments", "table"),
     [

@@ -1,6 +1,7 @@
-"""Every named query: its result against its SQL, on real and on odd input, and the shape of its plan."""
+"""Every named query: its result against its SQL, on sample and on odd input, and the shape of its plan."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,41 +9,70 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.landing import Landing
 from voltyard.plans.catalog import QUERIES, sql_of
 from voltyard.sources import feeds
+from voltyard.sources.schema import InvalidInput
 
 STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
 USING_PYTHON = {"cycle_depth_counts", "peeled_thermal_anomalies", "robust_resistance_fit"}
 
 
+def run_selected(request, spark, landing):
+    """Run the queries of the tests that use this fixture, several at a time, as each is too small to fill Spark."""
+
+    def run(name):
+        result = QUERIES[name](spark, landing)
+        return result, result.toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.fixture(scope="module")
-def empty_fleet(tmp_path_factory):
-    landing = Landing(tmp_path_factory.mktemp("empty_fleet"))
+def on_odd_fleet(request, spark, odd_fleet):
+    return run_selected(request, spark, odd_fleet)
+
+
+@pytest.fixture(scope="module")
+def on_small_fleet(request, spark, small_fleet):
+    return run_selected(request, spark, small_fleet)
+
+
+@pytest.fixture(scope="module")
+def on_empty_feeds(request, spark, tmp_path_factory):
+    landing = Landing(tmp_path_factory.mktemp("empty_feeds"))
     for feed in vars(feeds).values():
         if isinstance(feed, feeds.Feed):
             landing.add(feed, [])
-    return landing.path
+    return run_selected(request, spark, landing.path)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_fleet, name):
-    expected = run_sql(sql_of(name), odd_fleet)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_fleet).toArrow(), expected)
+def test_query_matches_its_sql_on_odd_rows(on_odd_fleet, odd_fleet, name):
+    _, rows = on_odd_fleet[name].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, run_sql(sql_of(name), odd_fleet))
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_matches_its_sql_on_the_sample(on_small_fleet, small_fleet, name):
+    _, rows = on_small_fleet[name].result()
+    assert_same_rows(rows, run_sql(sql_of(name), small_fleet))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql_and_has_a_scalable_plan(spark, small_fleet, name, capsys):
-    result = QUERIES[name](spark, small_fleet)
+def test_plan_has_no_cross_join_global_window_or_row_wise_python(on_small_fleet, name, capsys):
+    result, _ = on_small_fleet[name].result()
     result.explain()
     plan = capsys.readouterr().out
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
     assert ("ArrowEvalPython" in plan) == (name in USING_PYTHON)
 
-    rows = result.toArrow()
-    if sql_of(name):
-        assert_same_rows(rows, run_sql(sql_of(name), small_fleet))
-
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"refresh_weather_estimates"}))
-def test_query_gives_nothing_for_empty_feeds(spark, empty_fleet, name):
-    assert QUERIES[name](spark, empty_fleet).collect() == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_feeds_give_nothing(on_empty_feeds, name):
+    if name == "refresh_weather_estimates":
+        assert isinstance(on_empty_feeds[name].exception(), InvalidInput)
+    else:
+        _, rows = on_empty_feeds[name].result()
+        assert rows.num_rows == 0

@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
@@ -10,6 +11,7 @@ from tests.landing import at, values
 from voltyard.plans import inputs
 from voltyard.plans.catalog import QUERIES, sql_of
 from voltyard.sources.feeds import INVERTER, SCANS
+from voltyard.sources.schema import InvalidInput
 from voltyard.sources.tables import Table
 from voltyard.streaming import battery, telemetry
 from voltyard.streaming.runner import StreamRunner, await_all
@@ -65,6 +67,14 @@ def test_a_stream_stopped_between_its_two_tables_catches_up(landing, warehouse,
     assert values(warehouse.live_energy.read(), "samples", "total_charged_mwh") == [(1, 1.0)]
 
 
+def test_a_stream_refuses_a_wrong_folder_or_a_missing_column(landing, warehouse):
+    with pytest.raises(InvalidInput, match="no landing folder"):
+        telemetry.daily_energy(StreamRunner(f"{landing.path}/mistyped", warehouse))
+    landing.add_table(INVERTER, pa.table({"reading_id": [1], "site_id": [1]}))
+    with pytest.raises(InvalidInput, match="lacks the columns ts"):
+        telemetry.daily_energy(StreamRunner(landing.path, warehouse))
+
+
 def test_a_running_stream_takes_files_as_they_land(landing, warehouse):
     stream = telemetry.daily_energy(StreamRunner(landing.path, warehouse, every="200 milliseconds"))
     try:

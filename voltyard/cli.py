@@ -78,9 +78,11 @@ def list_queries() -> None:
 
 
 @command
-def query(spark: SparkSession, name: str, landing: str, output: str | None = None) -> None:
-    """Run a named query."""
-    _deliver(QUERIES[name](spark, landing), output)
+def query(spark: SparkSession, name: str, landing: str, day: date | None = None, output: str | None = None) -> None:
+    """Run a named query. Those that work on a single day take --day."""
+    if day and "day" not in inspect.signature(QUERIES[name]).parameters:
+        raise SystemExit(f"{name} covers all days and takes no --day")
+    _deliver(QUERIES[name](spark, landing, **({"day": day} if day else {})), output)
 
 
 @command

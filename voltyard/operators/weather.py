@@ -36,34 +36,24 @@ def fill_gaps(
     A measure without any value stays null. Adds ``<measure>_missing`` for what was null before, and
     ``filled_values``, the number of the row's measures that were filled.
     """
-    pull = Window.partitionBy(*keys)
-    place = F.col("_place")
+    in_order = Window.partitionBy(*keys).orderBy(order)
 
-    def nearest_known(measure: str, direction: Column) -> Column:
-        # Looking ahead is a running frame in reverse, because a frame up to the end would take quadratic time.
-        so_far = pull.orderBy(direction).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        known = F.when(F.col(measure).isNotNull(), F.struct(place.alias("place"), F.col(measure).alias("value")))
-        return F.last(known, ignorenulls=True).over(so_far)
+    def nearest_either_side(expression: str) -> list[Column]:
+        return [F.expr(f"{side}({expression}) IGNORE NULLS").over(in_order) for side in ("lag", "lead")]
 
     def filled(measure: str) -> Column:
-        before, after = F.col(f"_{measure}_before"), F.col(f"_{measure}_after")
-        slope = F.try_divide(after["value"] - before["value"], after["place"] - before["place"])
-        between = before["value"] + slope * (place - before["place"])
-        return F.coalesce(measure, between, before["value"], after["value"])
-
-    neighbours = {
-        f"_{measure}_{side}": nearest_known(measure, direction)
-        for side, direction in (("before", F.asc(order)), ("after", F.desc(order)))
-        for measure in measures
-    }
+        before, after = nearest_either_side(f"`{measure}`")
+        place_before, place_after = nearest_either_side(f"if(`{measure}` IS NULL, NULL, _place)")
+        between = before + (after - before) / (place_after - place_before) * (F.col("_place") - place_before)
+        return F.coalesce(measure, between, before, after)
+
     was_filled = [F.col(f"{measure}_missing") & F.col(measure).isNotNull() for measure in measures]
     return (
-        hours.withColumn("_place", F.row_number().over(pull.orderBy(order)))
-        .withColumns(neighbours)
+        hours.withColumn("_place", F.row_number().over(in_order))
         .withColumns({f"{measure}_missing": F.col(measure).isNull() for measure in measures})
         .withColumns({measure: filled(measure) for measure in measures})
         .withColumn("filled_values", _count_true(was_filled))
-        .drop("_place", *neighbours)
+        .drop("_place")
     )
 
 

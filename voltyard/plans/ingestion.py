@@ -21,11 +21,11 @@ DELIVERIES_SQL = f"""(SELECT *, coalesce(sampled_at, received_at)::DATE AS op_da
     UNION ALL SELECT 'environment', site_id, '', '', ts, reading_id, received_at FROM environment_telemetry))"""
 
 
-def ingest_telemetry(spark: SparkSession, landing: str, target_date: date | None = None) -> DataFrame:
+def ingest_telemetry(spark: SparkSession, landing: str, day: date | None = None) -> DataFrame:
     """Store the three telemetry feeds by day, and report what became of their rows."""
     warehouse = inputs.scratch_warehouse(spark)
-    loads = telemetry.ingest(landing, warehouse, target_date)
-    return telemetry.ingest_report(landing, warehouse, loads, target_date)
+    loads = telemetry.ingest(landing, warehouse, day)
+    return telemetry.ingest_report(landing, warehouse, loads, day)
 
 
 INGEST_TELEMETRY_SQL = f"""
@@ -49,12 +49,12 @@ INGEST_BATTERY_READINGS_SQL = f"""
     SELECT {MODULE_SQL}, tick, op_date, reading_id, ts, {", ".join(BATTERY_MEASURES)} FROM {BATTERY_SQL}"""
 
 
-def replace_inverter_day(spark: SparkSession, landing: str, target_date: date = inputs.DEFAULT_DAY) -> DataFrame:
+def replace_inverter_day(spark: SparkSession, landing: str, day: date = inputs.DEFAULT_DAY) -> DataFrame:
     """The inverter table as the loads at each midnight leave it, after one day is loaded again with its late rows."""
     warehouse = inputs.scratch_warehouse(spark)
     landed = INVERTER.read_checked(spark, landing)
     telemetry.load_feed(landed.where(F.to_date("received_at") == F.to_date("ts")), INVERTER, warehouse)
-    telemetry.load_feed(landed, INVERTER, warehouse, target_date)
+    telemetry.load_feed(landed, INVERTER, warehouse, day)
     return warehouse.readings(INVERTER).read().select("site_id", "ts", "op_date", "reading_id", *INVERTER_MEASURES)
 
 

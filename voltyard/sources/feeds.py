@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from voltyard.functions.numeric import nan_as_null
 from voltyard.sources.folders import Folder
-from voltyard.sources.schema import Schema, ddl, doubles, no_rows, require_columns
+from voltyard.sources.schema import InvalidInput, Schema, ddl, doubles, no_rows, require_columns
 
 AMBIENT_SENSORS = (
     "ambient_temp_sensor_01_c",
@@ -36,8 +37,8 @@ class Feed:
         return nan_as_null(spark.read.schema(ddl(self.schema)).parquet(self.path(landing)))
 
     def read_checked(self, spark: SparkSession, landing: str) -> DataFrame:
-        """Like :meth:`read`, but fail if the files lack a column, which would otherwise be read as nulls."""
-        require_columns(spark.read.parquet(self.path(landing)), self.schema, f"the {self.name} feed")
+        """Like :meth:`read`, but fail if the feed lacks a column, which would otherwise be read as nulls."""
+        self._check_columns(spark, landing)
         return self.read(spark, landing)
 
     def read_if_landed(self, spark: SparkSession, landing: str) -> DataFrame:
@@ -46,13 +47,24 @@ class Feed:
         return self.read(spark, landing) if landed else no_rows(spark, self.schema)
 
     def stream(self, spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-        """The feed as a stream that takes each landed file once."""
+        """The feed as a stream that takes each landed file once. The feed's first file may still be to come."""
+        if not Folder(spark, landing).exists():
+            raise InvalidInput(f"there is no landing folder at {landing}")
+        self._check_columns(spark, landing)
         reader = spark.readStream.schema(ddl(self.schema))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a pattern may match a single file as well.
         return nan_as_null(reader.parquet(f"{landing}/{{{self.location}}}"))
 
+    def _check_columns(self, spark: SparkSession, landing: str) -> None:
+        """Compare the declared columns with those of one landed file, if there is any."""
+        try:
+            require_columns(spark.read.parquet(self.path(landing)), self.schema, f"the {self.name} feed")
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+
 
 def _telemetry(name: str, columns: Schema) -> Feed:
     schema = {"reading_id": "bigint", "site_id": "bigint", "ts": "timestamp_ntz", **columns}
