@@ -11,14 +11,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 from tests.landing import at, values
 from voltyard.keys import MODULE
-from voltyard.operators import anomalies
+from voltyard.operators import anomalies, joins
 from voltyard.operators.cycles import close_cycles
 from voltyard.operators.robust_fit import huber_loss, huber_regression, robust_resistance
 from voltyard.operators.trading import Store
-from voltyard.plans import electrical, inputs, market
+from voltyard.plans import electrical, inputs, market, thermal
 from voltyard.sources.feeds import BATTERY, BATTERY_MEASURES, PRICES, SCANS
 
 
@@ -99,6 +99,17 @@ def test_peeling_finds_masked_outliers(spark, odd_fleet, max_task_rows):
     assert Counter((*row[:-1], round(row[-1], 6)) for row in peeled.collect()) == Counter(expected)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [1_000, 0], ids=["broadcast", "too many to broadcast"])
+def test_large_groups_get_the_same_statistics_and_scores(spark, odd_fleet, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    scans = SCANS.read(spark, odd_fleet)
+    for operator, sql in [
+        (anomalies.spatial_stats, thermal.SPATIAL_TEMPERATURE_STATS_SQL),
+        (anomalies.thermal_anomalies, thermal.THERMAL_ANOMALIES_SQL),
+    ]:
+        assert_same_rows(operator(scans, max_task_rows=5).toArrow(), run_sql(sql, odd_fleet))
+
+
 def reweighted_least_squares(design, target, delta=0.01):
     weights = np.ones(len(target))
     for _ in range(1_000):

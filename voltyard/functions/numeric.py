@@ -40,5 +40,10 @@ def value_range(value: Column | str) -> Column:
     return F.max(value) - F.min(value)
 
 
+def sample_deviation(value: Column | str) -> Column:
+    """The sample standard deviation, and exactly 0 for equal values, where merging partial results leaves noise."""
+    return F.stddev_samp(value) * F.signum(value_range(value))
+
+
 def root_mean_square(value: Column) -> Column:
     return F.sqrt(F.avg(value * value))

@@ -5,9 +5,9 @@ equal readings scores the square root of n, so a group needs ten members before
 That is why groups are whole sites and not racks.
 """
 
-import itertools
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltyard.functions.numeric import all_present
-from voltyard.keys import MODULE, SITE, SITE_INSTANT
-from voltyard.operators.joins import broadcast_if_small, is_small, stack
+from voltyard.functions.numeric import all_present, sample_deviation
+from voltyard.keys import MODULE, MODULE_TICK, SITE, SITE_INSTANT
+from voltyard.operators.joins import broadcast_if_small, groups_larger_than, route_groups, stack
 from voltyard.operators.statistics import median_and_deviation
 from voltyard.operators.thermal import TEMPERATURE
 from voltyard.session import checkpoint
@@ -28,14 +28,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 THRESHOLD_SIGMA = 3.0
 SCORE = "temperature_z_score"
 
+# Repeated scan rows count, so nothing bounds a group. Larger ones than this are never gathered in one task.
+MAX_TASK_ROWS = 100_000
+
 # Stands in for a deviation of 0, so that equal readings score 0.
 _FLAT_DEVIATION = 1e-6
 # Scores are rounded before they are compared, or a true score of exactly 3 would fall on either side by chance.
 _SCORE_DECIMALS = 9
 
 
-def _score(value: Column, median: Column, deviation: Column) -> Column:
-    return (value - median) / F.when(deviation == 0, _FLAT_DEVIATION).otherwise(deviation)
+def measured(scans: DataFrame, keys: Sequence[str] = SITE_INSTANT) -> DataFrame:
+    """The scan rows that have a temperature and belong to a group."""
+    return scans.where(all_present(*keys, "temperature"))
+
+
+def _score(median: Column, deviation: Column) -> Column:
+    return ((F.col("temperature") - median) / F.when(deviation == 0, _FLAT_DEVIATION).otherwise(deviation)).alias(SCORE)
+
+
+def _score_in_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    peers = Window.partitionBy(*keys)
+    return rows.select("*", _score(F.median("temperature").over(peers), F.stddev_samp("temperature").over(peers)))
+
+
+def _score_across_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    groups = broadcast_if_small(checkpoint(median_and_deviation(rows, keys, "temperature")))
+    return rows.join(groups, list(keys)).select(*rows.columns, _score(F.col("median"), F.col("deviation")))
 
 
 def _is_anomalous(threshold_sigma: float) -> Column:
@@ -44,20 +62,29 @@ def _is_anomalous(threshold_sigma: float) -> Column:
     return F.when(size > threshold_sigma - 1e-6, F.round(size, _SCORE_DECIMALS) > threshold_sigma).otherwise(False)
 
 
-def measured(scans: DataFrame, keys: Sequence[str] = SITE_INSTANT) -> DataFrame:
-    """The scan rows that have a temperature and belong to a group."""
-    return scans.where(all_present(*keys, "temperature"))
+def spatial_stats(
+    scans: DataFrame, keys: Sequence[str] = SITE_INSTANT, max_task_rows: int = MAX_TASK_ROWS
+) -> DataFrame:
+    """The number, exact median and sample standard deviation of the temperatures of each scan instant."""
 
+    def in_tasks(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.count("temperature").alias("readings"),
+            F.median("temperature").alias("median"),
+            sample_deviation("temperature").alias("deviation"),
+        )
 
-def spatial_stats(scans: DataFrame, keys: Sequence[str] = SITE_INSTANT) -> DataFrame:
-    """The number, exact median and sample standard deviation of the temperatures of each scan instant."""
-    return median_and_deviation(scans, keys, "temperature").withColumnsRenamed(
-        {"median": "spatial_median", "deviation": "spatial_std"}
-    )
+    grouped = scans.where(all_present(*keys))
+    across_tasks = partial(median_and_deviation, keys=keys, column="temperature")
+    stats = route_groups(grouped, groups_larger_than(grouped, keys, max_task_rows), in_tasks, across_tasks)
+    return stats.withColumnsRenamed({"median": "spatial_median", "deviation": "spatial_std"})
 
 
 def thermal_anomalies(
-    scans: DataFrame, keys: Sequence[str] = SITE_INSTANT, threshold_sigma: float = THRESHOLD_SIGMA
+    scans: DataFrame,
+    keys: Sequence[str] = SITE_INSTANT,
+    threshold_sigma: float = THRESHOLD_SIGMA,
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Add every row's score and ``is_thermal_anomaly``. A missing or lone temperature has no score.
 
@@ -65,28 +92,25 @@ def thermal_anomalies(
     """
     if "temperature" not in scans.columns:
         return scans.withColumns({SCORE: F.lit(0.0), "is_thermal_anomaly": F.lit(False)})
-    return _scored(scans, keys, threshold_sigma)
-
-
-def _scored(scans: DataFrame, keys: Sequence[str], threshold_sigma: float, few_groups: bool = False) -> DataFrame:
-    groups = median_and_deviation(scans, keys, "temperature", few_groups=few_groups)
-    return (
-        scans.join(F.broadcast(groups) if few_groups else groups, list(keys), "left")
-        .select(*scans.columns, _score(F.col("temperature"), F.col("median"), F.col("deviation")).alias(SCORE))
-        .withColumn("is_thermal_anomaly", _is_anomalous(threshold_sigma))
+    grouped, groupless = scans.where(all_present(*keys)), scans.where(~all_present(*keys))
+    scored = route_groups(
+        grouped,
+        groups_larger_than(grouped, keys, max_task_rows),
+        partial(_score_in_tasks, keys=keys),
+        partial(_score_across_tasks, keys=keys),
     )
+    return stack(scored, groupless).withColumn("is_thermal_anomaly", _is_anomalous(threshold_sigma))
 
 
 def module_anomalies(readings: DataFrame, threshold_sigma: float = THRESHOLD_SIGMA) -> DataFrame:
     """Per day, the modules whose telemetry stood out from their site's at one tick or more.
 
-    A group holds one reading per installed module, so unlike a scan instant it is bounded and fits a window.
+    A group holds one reading per installed module, so unlike a scan instant it needs no size check.
     """
-    temperature, peers = F.col(TEMPERATURE), Window.partitionBy(*SITE, "tick")
+    temperatures = readings.select(*MODULE_TICK, F.col(TEMPERATURE).alias("temperature"))
     anomalous_tick = F.when(F.col("anomalous"), F.col("tick"))
     return (
-        readings.where(temperature.isNotNull())
-        .withColumn(SCORE, _score(temperature, F.median(temperature).over(peers), F.stddev(temperature).over(peers)))
+        _score_in_tasks(temperatures.where(all_present("temperature")), [*SITE, "tick"])
         .withColumn("anomalous", _is_anomalous(threshold_sigma))
         .groupBy(*MODULE, F.to_date("tick").alias("op_date"))
         .agg(
@@ -104,33 +128,31 @@ def peeled_anomalies(
     scans: DataFrame,
     keys: Sequence[str] = SITE_INSTANT,
     threshold_sigma: float = THRESHOLD_SIGMA,
-    max_task_rows: int = 20_000,
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Remove each group's anomalies and test the rest again, until none is left: a large outlier masks lesser ones.
 
-    Returns the removed rows with ``round_no``, the pass that removed them, and their score in it. Groups of up to
-    ``max_task_rows`` are peeled inside a task. Larger ones get the same result from repeated distributed passes.
+    Returns the removed rows with ``round_no``, the pass that removed them, and their score in it.
     """
     rows = measured(scans, keys)
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > max_task_rows)
-    if crowded.isEmpty():
-        return _peel_in_tasks(rows, keys, threshold_sigma)
-    crowded = checkpoint(crowded.select(*keys))
-    ordinary = rows.join(broadcast_if_small(crowded), list(keys), "left_anti")
-    return stack(_peel_in_tasks(ordinary, keys, threshold_sigma), *_peel_across_tasks(rows, crowded, threshold_sigma))
-
-
-def _peel_across_tasks(rows: DataFrame, groups: DataFrame, threshold_sigma: float) -> Iterator[DataFrame]:
-    """The rows that each pass removes from the given groups. Only groups that have just lost a row are tested again."""
-    columns, keys, few_groups = rows.columns, groups.columns, is_small(groups)
-    for round_no in itertools.count(1):
-        tested = rows.join(F.broadcast(groups) if few_groups else groups, keys, "left_semi")
-        scored = checkpoint(_scored(tested, keys, threshold_sigma, few_groups))
-        removed = scored.where("is_thermal_anomaly")
+    return route_groups(
+        rows,
+        groups_larger_than(rows, keys, max_task_rows),
+        partial(_peel_in_tasks, keys=keys, threshold_sigma=threshold_sigma),
+        partial(_peel_across_tasks, keys=keys, threshold_sigma=threshold_sigma),
+    )
+
+
+def _peel_across_tasks(rows: DataFrame, keys: Sequence[str], threshold_sigma: float) -> DataFrame:
+    anomalous, passes = _is_anomalous(threshold_sigma), []
+    while True:
+        scored = checkpoint(_score_across_tasks(rows, keys))
+        removed = scored.where(anomalous)
+        passes.append(removed.withColumn("round_no", F.lit(len(passes) + 1)))
         if removed.isEmpty():
-            return
-        yield removed.select(*columns, F.lit(round_no).alias("round_no"), SCORE)
-        rows, groups = scored.where("NOT is_thermal_anomaly").select(*columns), removed.select(*keys).distinct()
+            return stack(*passes)
+        unsettled = broadcast_if_small(removed.select(*keys).distinct())
+        rows = scored.where(~anomalous).drop(SCORE).join(unsettled, list(keys), "left_semi")
 
 
 def _peel_in_tasks(rows: DataFrame, keys: Sequence[str], threshold_sigma: float) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Combining frames: stacking them, and broadcasting behind a size check.
+"""Stacking frames, and choosing a strategy by counting first.
 
 Spark cannot foresee how small an aggregate will be, so it shuffles the large side of a join before it finds out.
 Counting the small side first costs one narrow job and saves that shuffle, together with any skew in it.
 """
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltyard.session import checkpoint
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -25,3 +28,27 @@ def is_small(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if they are few. More are left to a shuffle join, whose hot keys Spark splits."""
     return F.broadcast(rows) if is_small(rows) else rows
+
+
+def groups_larger_than(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The keys of the groups with more than ``size`` rows."""
+    return rows.groupBy(*keys).count().where(F.col("count") > size).select(*keys)
+
+
+def route_groups(
+    rows: DataFrame,
+    large: DataFrame,
+    within_tasks: Callable[[DataFrame], DataFrame],
+    across_tasks: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compute one result in two ways: ``across_tasks`` for the groups whose keys are in ``large``.
+
+    All other groups take ``within_tasks``, the quicker way, which gathers each of them in one task.
+    """
+    if large.isEmpty():
+        return within_tasks(rows)
+    large = broadcast_if_small(checkpoint(large))
+    return stack(
+        within_tasks(rows.join(large, large.columns, "left_anti").select(*rows.columns)),
+        across_tasks(rows.join(large, large.columns, "left_semi")),
+    )

@@ -1,6 +1,7 @@
 """A resistance fit that voltage glitches and a changing state of charge do not distort."""
 
 import sys
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from voltyard.functions.numeric import all_present, clamp
 from voltyard.functions.physics import SOC_LIMITS_PERCENT
 from voltyard.keys import MODULE, MODULE_DAY
 from voltyard.operators.electrical import CURRENT, SOC, VOLTAGE, shows_resistance
-from voltyard.operators.joins import broadcast_if_small, stack
+from voltyard.operators.joins import broadcast_if_small, groups_larger_than, route_groups
 from voltyard.operators.statistics import least_squares
 from voltyard.session import checkpoint
 
@@ -139,13 +140,9 @@ def robust_resistance(
     up to ``max_task_days`` days, 7 MB by default, is solved inside a task. Longer histories get the same result
     from repeated distributed passes.
     """
-    points = readings.where(shows_resistance() & F.col(SOC).between(*SOC_LIMITS_PERCENT))
-    days = readings.select(*MODULE_DAY).distinct().groupBy(*MODULE).count()
-    long_lived = days.where(F.col("count") > max_task_days)
-    if long_lived.isEmpty():
-        return _fit_in_tasks(points, delta_v, min_samples)
-    long_lived = broadcast_if_small(checkpoint(long_lived))
-    return stack(
-        _fit_in_tasks(points.join(long_lived, list(MODULE), "left_anti"), delta_v, min_samples),
-        _fit_across_tasks(points.join(long_lived, list(MODULE), "left_semi"), delta_v, min_samples),
+    return route_groups(
+        readings.where(shows_resistance() & F.col(SOC).between(*SOC_LIMITS_PERCENT)),
+        groups_larger_than(readings.select(*MODULE_DAY).distinct(), MODULE, max_task_days),
+        partial(_fit_in_tasks, delta=delta_v, min_samples=min_samples),
+        partial(_fit_across_tasks, delta=delta_v, min_samples=min_samples),
     )

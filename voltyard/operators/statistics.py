@@ -5,18 +5,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltyard.functions.numeric import sample_deviation
+from voltyard.operators.joins import broadcast_if_small
+from voltyard.session import checkpoint
+
 # Variation below this share of a quantity's size is rounding noise.
 _NOISE = 1e-12
 
 
-def median_and_deviation(
-    rows: DataFrame, keys: Sequence[str], column: str, accuracy: int = 10_000, few_groups: bool = False
-) -> DataFrame:
+def median_and_deviation(rows: DataFrame, keys: Sequence[str], column: str, accuracy: int = 10_000) -> DataFrame:
     """Per group: the number of values (``readings``), their exact ``median`` and their sample ``deviation``.
 
     A first pass brackets the median with a mergeable sketch. A second one counts the values up to the bracket and
     keeps only those strictly inside it, a few in every ``accuracy``, among which the middle ranks are looked up.
-    Rows with a null key are skipped. ``few_groups`` says that the groups were counted and may be broadcast.
+    Rows with a null key are skipped.
     """
     value = F.col(column)
     margin = 3 / accuracy
@@ -26,12 +28,12 @@ def median_and_deviation(
     low, high = F.col("_low"), F.col("_high")
     brackets = sketched.select(*keys, F.col("_bracket")[0].alias("_low"), F.col("_bracket")[1].alias("_high"))
     counted = (
-        rows.join(F.broadcast(brackets) if few_groups else brackets, list(keys))
+        rows.join(broadcast_if_small(checkpoint(brackets)), list(keys))
         # Were the grouping to rely on the join's partitioning, Spark would not split a hot key in that join.
         .groupBy(F.struct(*keys).alias("_group"), low, high)
         .agg(
             F.count(value).alias("readings"),
-            (F.stddev_samp(value) * (F.min(value) < F.max(value)).cast("double")).alias("deviation"),
+            sample_deviation(value).alias("deviation"),
             F.count_if(value <= low).alias("_up_to_low"),
             F.sort_array(F.collect_list(F.when((value > low) & (value < high), value))).alias("_inside"),
         )
