@@ -36,6 +36,11 @@ def medium_fleet():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_fleet():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_fleet(tmp_path_factory):
     landing = Landing(tmp_path_factory.mktemp("odd_fleet"))

@@ -19,6 +19,7 @@ from voltyard.operators.cycles import close_cycles
 from voltyard.operators.robust_fit import huber_loss, huber_regression, robust_resistance
 from voltyard.operators.trading import Store
 from voltyard.plans import electrical, inputs, market, thermal
+from voltyard.plans.fragments import BATTERY_SQL, landed_sql
 from voltyard.sources.feeds import BATTERY, BATTERY_MEASURES, PRICES, SCANS
 
 
@@ -65,7 +66,7 @@ def test_counting_stretches_and_then_their_residues_equals_counting_the_whole(st
 
 def assert_rainflow_counts(spark, landing):
     expected = defaultdict(lambda: np.zeros(2))
-    sql = f"FROM {inputs.BATTERY_SQL} WHERE soc_percent BETWEEN 0 AND 100 ORDER BY tick"
+    sql = f"FROM {BATTERY_SQL} WHERE soc_percent BETWEEN 0 AND 100 ORDER BY tick"
     for module, rows in grouped(sql, landing, *MODULE).items():
         for depth, count in three_point_rainflow(math.floor(row["soc_percent"] * 10 + 0.5) for row in rows).items():
             expected[(*module, depth // 100 * 10)] += count, count * depth / 1000
@@ -86,7 +87,7 @@ def test_cycle_counts_over_a_year(spark, landing):
 @pytest.mark.parametrize("max_task_rows", [20_000, 25], ids=["within tasks", "large groups across tasks"])
 def test_peeling_finds_masked_outliers(spark, odd_fleet, max_task_rows):
     expected = []
-    sql = f"FROM {inputs.landed_sql(SCANS)} WHERE ts IS NOT NULL AND temperature IS NOT NULL"
+    sql = f"FROM {landed_sql(SCANS)} WHERE ts IS NOT NULL AND temperature IS NOT NULL"
     for rows in grouped(sql, odd_fleet, "site_id", "ts").values():
         for round_no in range(1, len(rows)):
             temperatures = [row["temperature"] for row in rows]
@@ -133,7 +134,7 @@ def test_huber_regression_ends_where_the_gradient_vanishes(noise):
 
 @pytest.mark.parametrize("max_task_days", [2_000, 6], ids=["within tasks", "long histories across tasks"])
 def test_robust_resistance_on_odd_rows(spark, odd_fleet, max_task_days):
-    sql = f"""FROM {inputs.BATTERY_SQL} WHERE abs(rack_total_current_a) > 5 AND soc_percent BETWEEN 0 AND 100
+    sql = f"""FROM {BATTERY_SQL} WHERE abs(rack_total_current_a) > 5 AND soc_percent BETWEEN 0 AND 100
         AND module_voltage_v > 2.5 AND module_voltage_v < 4.2"""
     expected = {}
     for module, rows in grouped(sql, odd_fleet, *MODULE).items():

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 
 from tests.comparison import run_sql
 from tests.landing import at, tick, values
-from voltyard.models import faults, irradiance, prices
-from voltyard.operators.readings import battery_readings
+from voltyard.keys import MODULE
+from voltyard.models import faults, irradiance, lifetime, prices
+from voltyard.operators.electrical import capacity_fade
+from voltyard.operators.readings import battery_readings, battery_steps, is_plausibly_timed
 from voltyard.operators.weather import forecasts_with_outcome
 from voltyard.plans import inputs, predictions
+from voltyard.plans.fragments import INVERTER_SQL, SETTLED_SQL
 from voltyard.sources.feeds import BATTERY, ENVIRONMENT, FORECASTS, INSPECTIONS, INVERTER, PRICES
 
 
 def test_price_forecast_beats_the_overall_median(spark, medium_fleet):
-    settled = run_sql(f"FROM {inputs.SETTLED_SQL}", medium_fleet).to_pandas()
+    settled = run_sql(f"FROM {SETTLED_SQL}", medium_fleet).to_pandas()
     held_out = settled.op_date == settled.op_date.max()
     found = predictions.day_ahead_price_forecast(spark, medium_fleet).toPandas()
     assert sorted(found.actual_eur_mwh) == sorted(settled.price_eur_mwh[held_out])
@@ -103,7 +107,7 @@ def test_symptoms_use_nothing_from_the_inspection_on(spark, odd_fleet, landing):
 def test_profiles_lie_nearest_to_their_own_clusters_mean(spark, request, fleet):
     landing = request.getfixturevalue(fleet)
     sql = f"""SELECT site_id, op_date, hour(ts) AS h, avg(active_power_output_mw) AS mw
-        FROM {inputs.INVERTER_SQL} GROUP BY ALL"""
+        FROM {INVERTER_SQL} GROUP BY ALL"""
     means = run_sql(sql, landing).to_pandas().pivot(index=["site_id", "op_date"], columns="h", values="mw").fillna(0)
     peaks = means.abs().max(axis=1)
     profiles = means.div(peaks, axis=0)[peaks > 1e-9]
@@ -146,6 +150,8 @@ def test_remaining_life_finds_the_planted_end_of_life(spark, landing):
         ],
     )
     landing.add(BATTERY, [{"ts": at(), "battery_module_id": "idle"}])
+    capacities = enumerate([200] * 26 + [150] * 4)
+    landing.add(BATTERY, [row for day, ah in capacities for row in discharge(day, ah, battery_module_id="broken")])
     landing.add(BATTERY, discharge(-9000, 500, battery_module_id="m30", received_at=at()))
     landing.add(INSPECTIONS, [])
     found = {row.battery_module_id: row for row in predictions.remaining_life_forecast(spark, landing.path).collect()}
@@ -154,8 +160,21 @@ def test_remaining_life_finds_the_planted_end_of_life(spark, landing):
         life = (found[module].end_of_life_date - at().date()).days
         assert life == pytest.approx(2000 / (degrees - 20), rel=0.1)
         assert found[module].earliest_date <= found[module].end_of_life_date
-    outlooks = [found[module].outlook for module in ("m30", "improving", "worn", "idle")]
-    assert outlooks == ["fading", "stable", "replace", "unknown"]
+    outlooks = [found[module].outlook for module in ("m30", "improving", "worn", "broken", "idle")]
+    assert outlooks == ["fading", "stable", "replace", "replace", "unknown"]
+
+
+def test_fade_learnt_from_the_first_days_predicts_the_capacity_of_the_last(spark, large_fleet):
+    steps = battery_steps(BATTERY.read(spark, large_fleet).where(is_plausibly_timed()))
+    measured = capacity_fade(steps).toPandas()
+    last_day = measured.op_date.max()
+    early = steps.where(F.col("op_date") <= last_day - timedelta(days=7))
+    forecast = lifetime.remaining_life(early, INSPECTIONS.read(spark, large_fleet).limit(0)).toPandas()
+    both = measured[measured.op_date == last_day].merge(forecast.dropna(subset="soh_percent"), on=list(MODULE))
+    days_ahead = both.as_of.map(lambda day: (last_day - day).days)
+    standing_still = both.soh_percent_y - both.soh_percent_x
+    fading = standing_still - both.fade_percent_per_day * days_ahead
+    assert fading.abs().mean() < 0.8 * standing_still.abs().mean()
 
 
 def test_attribution_separates_planted_heat_wear_from_age(spark, landing):

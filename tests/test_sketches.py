@@ -8,7 +8,8 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from voltyard.operators import sketches as operators
-from voltyard.plans import inputs, sketches
+from voltyard.plans import sketches
+from voltyard.plans.fragments import BATTERY_ROWS_SQL, MODULE_SQL, PRICE_PULLS_SQL, landed_sql
 from voltyard.sources.feeds import BATTERY
 
 
@@ -31,7 +32,7 @@ def populations(key, value, rows, landing):
 
 
 def test_temperature_quantiles_keep_their_rank_error(spark, fleet):
-    exact = populations("site_id", "module_temperature_c", inputs.landed_sql(BATTERY), fleet)
+    exact = populations("site_id", "module_temperature_c", landed_sql(BATTERY), fleet)
     found = sketches.approx_temperature_quantiles(spark, fleet).collect()
     assert {row[0]: row[1:4] for row in found} == {site: (len(t), min(t), max(t)) for site, t in exact.items()}
     for row in found:
@@ -39,7 +40,7 @@ def test_temperature_quantiles_keep_their_rank_error(spark, fleet):
 
 
 def test_price_thresholds_keep_their_rank_error(spark, fleet):
-    exact = populations("hour(ts)", "price_eur_mwh", inputs.PRICE_PULLS_SQL, fleet)
+    exact = populations("hour(ts)", "price_eur_mwh", PRICE_PULLS_SQL, fleet)
     found = sketches.approx_fleet_price_thresholds(spark, fleet).collect()
     assert {row.hour_of_day: row.samples for row in found} == {hour: len(prices) for hour, prices in exact.items()}
     for row in found:
@@ -48,7 +49,7 @@ def test_price_thresholds_keep_their_rank_error(spark, fleet):
 
 def test_coverage_is_close_to_the_exact_counts(spark, fleet):
     sql = f"""
-        WITH landed AS (SELECT op_date, tick, ({inputs.MODULE_SQL}) AS module FROM {inputs.BATTERY_ROWS_SQL})
+        WITH landed AS (SELECT op_date, tick, ({MODULE_SQL}) AS module FROM {BATTERY_ROWS_SQL})
         SELECT op_date, count(*), count(DISTINCT module), count(DISTINCT (module, tick)),
             (SELECT count(DISTINCT module) FROM landed week WHERE day.op_date - week.op_date BETWEEN 0 AND 6)
         FROM landed day GROUP BY op_date"""
@@ -65,7 +66,7 @@ def test_repeats_and_row_order_move_neither_estimates_nor_the_sample(spark, medi
 
 @pytest.mark.parametrize("fraction", [0.1, 0.5])
 def test_every_module_is_sampled_at_the_fraction(spark, fleet, fraction):
-    table = run_sql(f"SELECT DISTINCT * EXCLUDE (received_at) FROM {inputs.landed_sql(BATTERY)}", fleet)
+    table = run_sql(f"SELECT DISTINCT * EXCLUDE (received_at) FROM {landed_sql(BATTERY)}", fleet)
     readings = set(zip(*table.to_pydict().values()))
     sample = [tuple(row) for row in sketches.sample_battery_readings(spark, fleet, fraction).collect()]
     assert len(sample) == len(readings.intersection(sample))

@@ -1,5 +1,6 @@
 """Every stream must end at the batch answer when its input comes in parts, over several runs, with a batch replayed."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.landing import at, values
+from tests.landing import at, data_files, values
 from voltyard.plans import inputs
 from voltyard.plans.catalog import QUERIES, sql_of
 from voltyard.sources.feeds import INVERTER, SCANS
@@ -67,6 +68,16 @@ def test_a_stream_stopped_between_its_two_tables_catches_up(landing, warehouse,
     assert values(warehouse.live_energy.read(), "samples", "total_charged_mwh") == [(1, 1.0)]
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_taken(landing, warehouse):
+    runner = StreamRunner(landing.path, warehouse)
+    landing.add(INVERTER, [{"ts": at()}])
+    await_all(telemetry.deliveries(runner, INVERTER))
+    landing.add(INVERTER, [{"ts": at(days=-400)}])
+    os.utime(max(data_files(landing.path)), (1e9, 1e9))
+    await_all(telemetry.deliveries(runner, INVERTER))
+    assert values(warehouse.deliveries(INVERTER).read(), "ts") == [at(days=-400), at()]
+
+
 def test_a_stream_refuses_a_wrong_folder_or_a_missing_column(landing, warehouse):
     with pytest.raises(InvalidInput, match="no landing folder"):
         telemetry.daily_energy(StreamRunner(f"{landing.path}/mistyped", warehouse))

@@ -6,8 +6,6 @@ mean, gives every factor its weight, and each site's loss is then split by how i
 """
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,10 +118,10 @@ def attribute_losses(days: DataFrame) -> DataFrame:
         *((span * F.regr_slope(name, "age_days")).alias(name) for name in ("loss", *FACTORS)),
     )
     points = {
-        f"{cause}_points": reduce(add, (F.col(name) * F.col(f"per_{name}") for name in names))
+        f"{cause}_points": sum(F.col(name) * F.col(f"per_{name}") for name in names)
         for cause, names in CAUSES.items()
     }
-    points["unexplained_points"] = F.col("loss") - reduce(add, points.values())
+    points["unexplained_points"] = F.col("loss") - sum(points.values())
     outdoors = F.abs("weather_points") + F.abs("season_points")
     return (
         rises.join(F.broadcast(weights), "metric")  # One row per metric.
@@ -136,7 +134,7 @@ def attribute_losses(days: DataFrame) -> DataFrame:
             "days",
             F.col("loss").alias("loss_points"),
             *points,
-            F.try_divide(outdoors, reduce(add, map(F.abs, points))).alias("weather_share"),
+            F.try_divide(outdoors, sum(map(F.abs, points))).alias("weather_share"),
             F.col("r_squared").alias("fleet_r_squared"),
         )
     )

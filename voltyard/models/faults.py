@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from voltyard.functions.numeric import strictly_between
 from voltyard.functions.physics import SOC_LIMITS_PERCENT, TEMPERATURE_LIMITS_C, BuildVariation, VoltageModel
-from voltyard.keys import MODULE, MODULE_DAY, RACK_TICK, SITE
+from voltyard.keys import MODULE_DAY, RACK_TICK, SITE
 from voltyard.operators.assets import with_asset_ids
 from voltyard.operators.electrical import CURRENT, SOC, VOLTAGE, shows_resistance
 from voltyard.operators.thermal import TEMPERATURE
 from voltyard.session import checkpoint
 
 SYMPTOMS = ("excess_temp_c", "extra_resistance_percent", "soc_stray")
+LOOKBACK_DAYS = 2
 
 
 def _off_rack(column: str, limits: tuple[float, float]) -> Column:
@@ -48,8 +49,17 @@ def _hourly_evidence(readings: DataFrame, model: VoltageModel) -> DataFrame:
     )
 
 
+def days_before(inspections: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each inspection once for every ``op_date`` on which its symptoms are measured."""
+    day = F.to_date("inspected_at")
+    return inspections.withColumn("op_date", F.explode(F.sequence(F.date_sub(day, lookback_days), day)))
+
+
 def with_symptoms(
-    inspections: DataFrame, readings: DataFrame, lookback_days: int = 2, model: VoltageModel = VoltageModel()
+    inspections: DataFrame,
+    readings: DataFrame,
+    lookback_days: int = LOOKBACK_DAYS,
+    model: VoltageModel = VoltageModel(),
 ) -> DataFrame:
     """Add the :data:`SYMPTOMS` of each inspection's module, or nulls where it reported nothing.
 
@@ -59,20 +69,15 @@ def with_symptoms(
     def ratio(numerator: str, denominator: str) -> Column:
         return F.try_divide(F.sum(numerator), F.sum(denominator))
 
-    day = F.to_date("inspected_at")
     built_ohm = model.resistance(BuildVariation().of(F.col("rack_no"), F.col("module_no")))
-    spans = with_asset_ids(inspections).select(
-        "inspection_id",
-        *MODULE,
-        built_ohm.alias("built_ohm"),
-        "inspected_at",
-        F.explode(F.sequence(F.date_sub(day, lookback_days), day)).alias("op_date"),
+    spans = days_before(with_asset_ids(inspections), lookback_days).select(
+        "inspection_id", "inspected_at", *MODULE_DAY, built_ohm.alias("built_ohm")
     )
     stray_variance = ratio("stray_squares", "stray_count") - ratio("stray_sum", "stray_count") ** 2
     relative_resistance = F.try_divide(ratio("loss_sum", "current_squares"), "built_ohm")
     symptoms = (
         spans.join(_hourly_evidence(readings, model), list(MODULE_DAY))
-        .where((F.col("op_date") < day) | (F.col("hour") < F.hour("inspected_at")))
+        .where((F.col("op_date") < F.to_date("inspected_at")) | (F.col("hour") < F.hour("inspected_at")))
         .groupBy("inspection_id", "built_ohm")
         .agg(
             ratio("heat_sum", "heat_count").alias("excess_temp_c"),

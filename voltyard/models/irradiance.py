@@ -4,9 +4,6 @@ A fleet-wide regression learns the service's bias and how far to fall back on th
 at long lead times. Each site then adds a gain of its own, for shade or a tilted sensor, as its history grows.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +38,7 @@ def correct_forecasts(examples: DataFrame, forecasts: DataFrame) -> DataFrame:
     if not fit["samples"]:
         return forecasts.withColumn("corrected_w_m2", forecast)
 
-    fleet = reduce(add, (fit[name] * feature for name, feature in features.items()), forecast + fit["intercept"])
+    fleet = forecast + fit["intercept"] + sum(fit[name] * feature for name, feature in features.items())
     trust = F.count("*") / (F.count("*") + _HALF_TRUST)
     gains = examples.groupBy(*SITE).agg((trust * F.try_divide(F.sum(measured - fleet), F.sum(forecast))).alias("gain"))
     corrected = F.greatest(fleet + F.coalesce("gain", F.lit(0.0)) * forecast, F.lit(0.0))

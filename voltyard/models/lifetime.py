@@ -4,13 +4,10 @@ A module's own capacity trend is noisy while its history is short. So the fleet
 same resistance growth, cycling, heat and inspection record fade, and the two rates are weighed by their precision.
 """
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltyard.functions.numeric import strictly_between
+from voltyard.functions.numeric import clamp, strictly_between
 from voltyard.functions.physics import TEMPERATURE_LIMITS_C
 from voltyard.keys import MODULE, MODULE_DAY
 from voltyard.operators.assets import with_asset_ids
@@ -21,52 +18,81 @@ from voltyard.session import checkpoint
 
 STRESSES = ("resistance_growth_percent_per_day", "cycles_per_day", "mean_temp_c", "faulty_share")
 
+# A capacity level is the mean of this many measured days.
+_LEVEL_DAYS = 3
 
-def module_histories(steps: DataFrame, inspections: DataFrame) -> DataFrame:
-    """One row per module: its :data:`STRESSES`, and the fade of its own daily capacities with that rate's variance.
 
-    What was never measured is null.
-    """
-    temperature, capacity = F.col(TEMPERATURE), F.col("capacity_ah")
+def _module_days(steps: DataFrame) -> DataFrame:
+    """Each module's daily figures, marking the first and the last few days on which its capacity was measured."""
+    temperature, measured = F.col(TEMPERATURE), F.col("capacity_ah").isNotNull()
+
+    def among_first_measured(order: Column) -> Column:
+        return measured & (F.count("capacity_ah").over(Window.partitionBy(*MODULE).orderBy(order)) <= _LEVEL_DAYS)
+
     days = steps.groupBy(*MODULE_DAY).agg(
         *day_capacity(),
         day_resistance().alias("ohm"),
         (24 * F.avg(F.abs(CURRENT))).alias("moved_ah"),
         F.avg(F.when(strictly_between(temperature, *TEMPERATURE_LIMITS_C), temperature)).alias("temp_c"),
     )
+    return days.withColumns(
+        {"initial": among_first_measured(F.asc("op_date")), "recent": among_first_measured(F.desc("op_date"))}
+    )
+
+
+def module_histories(steps: DataFrame, inspections: DataFrame) -> DataFrame:
+    """One row per module: its :data:`STRESSES`, and the fade of its own daily capacities with that rate's variance.
+
+    ``retained_percent`` compares its recent capacity with its initial one. ``uncovered_days`` of its measured life
+    lie before or after the middles of those two stretches. What was never measured is null.
+    """
+    capacity, day = F.col("capacity_ah"), F.unix_date("op_date")
+
+    def mean(value: Column, stretch: str) -> Column:
+        return F.avg(F.when(F.col(stretch), value))
 
-    day = F.unix_date("op_date")
-    measured_on = F.when(capacity.isNotNull(), F.col("op_date"))
-    measured_days, first_date = F.count(measured_on), F.min(measured_on)
-    slope = F.regr_slope(capacity, day)
-    first_capacity = F.avg(capacity) - slope * (F.regr_avgx(capacity, day) - F.unix_date(first_date))
-    percent = F.when((measured_days > 2) & (first_capacity > 0), 100 / first_capacity)
+    measured_days, slope = F.count(capacity), F.regr_slope(capacity, day)
+    percent = 100 / mean(capacity, "initial")
     scatter = F.abs(F.try_divide(F.regr_syy(capacity, day), F.regr_sxx(capacity, day)) - slope**2)
-    histories = days.groupBy(*MODULE).agg(
-        F.max("op_date").alias("as_of"),
-        first_date.alias("first_date"),
-        measured_days.alias("measured_days"),
-        (-slope * percent).alias("own_fade"),
-        (F.try_divide(scatter, measured_days - 2) * percent**2).alias("own_variance"),
-        (100 * F.try_divide(F.regr_slope("ohm", day), F.avg("ohm"))).alias("resistance_growth_percent_per_day"),
-        # Cycles are counted against the first capacity; against the current one, fade would pass for its own cause.
-        (F.avg("moved_ah") / (2 * F.min_by(capacity, measured_on))).alias("cycles_per_day"),
-        F.avg("temp_c").alias("mean_temp_c"),
+    measured_day = F.when(capacity.isNotNull(), day)
+    life_days = F.max(day) - F.min(measured_day)
+    histories = (
+        _module_days(steps)
+        .groupBy(*MODULE)
+        .agg(
+            F.max("op_date").alias("as_of"),
+            measured_days.alias("measured_days"),
+            (mean(capacity, "recent") * percent).alias("retained_percent"),
+            (life_days - (mean(day, "recent") - mean(day, "initial"))).alias("uncovered_days"),
+            F.when(measured_days > 2, -slope * percent).alias("own_fade"),
+            F.when(measured_days > 2, F.try_divide(scatter, measured_days - 2) * percent**2).alias("own_variance"),
+            (100 * F.try_divide(F.regr_slope("ohm", day), F.avg("ohm"))).alias("resistance_growth_percent_per_day"),
+            # Cycles count against the very first capacity; against any later one, fade would pass for its own cause.
+            (F.avg("moved_ah") / (2 * F.min_by(capacity, measured_day))).alias("cycles_per_day"),
+            F.avg("temp_c").alias("mean_temp_c"),
+        )
     )
     decided = with_asset_ids(inspections).where(F.col("faulty").isin(0, 1))
     return histories.join(decided.groupBy(*MODULE).agg(F.avg("faulty").alias("faulty_share")), list(MODULE), "left")
 
 
 def _with_fade(histories: DataFrame) -> DataFrame:
-    """Add ``fade``, in percent of the first capacity per day, and its ``fade_error``."""
+    """Add ``fade``, in percent of the initial capacity per day, and its ``fade_error``."""
     measured = histories.where(F.col("own_fade").isNotNull())
-    typical = measured.agg(*(F.avg(name).alias(name) for name in (*STRESSES, "own_variance"))).first()
-    stresses = {name: F.coalesce(name, F.lit(typical[name] or 0.0)) for name in STRESSES}
-    fit = least_squares(measured, [], F.col("own_fade"), stresses, ridge=len(STRESSES)).first()
-    if not fit["samples"]:
+    typical = measured.agg(
+        F.percentile_approx("own_fade", [0.25, 0.75]).alias("quartiles"),
+        *(F.percentile_approx(name, 0.5).alias(name) for name in (*STRESSES, "own_variance")),
+    ).first()
+    if typical["quartiles"] is None:
         return histories.withColumns(dict.fromkeys(("fade", "fade_error"), F.lit(None).cast("double")))
 
-    fleet_fade = reduce(add, (fit[name] * stress for name, stress in stresses.items()), F.lit(fit["intercept"]))
+    # A sudden loss looks like a very fast fade. Such rates are fenced in, or a few would set the fleet's model.
+    low, high = typical["quartiles"]
+    ordinary_fade = clamp(F.col("own_fade"), low - 1.5 * (high - low), high + 1.5 * (high - low))
+    stresses = {name: F.coalesce(name, F.lit(typical[name] or 0.0)) for name in STRESSES}
+    fit = least_squares(measured, [], ordinary_fade, stresses, ridge=len(STRESSES)).first()
+
+    fleet_fade = fit["intercept"] + sum(fit[name] * stress for name, stress in stresses.items())
     # What the fleet's model leaves open is its error less the noise in the rates it was fitted to.
     fleet_variance = max(fit["rmse"] ** 2 - typical["own_variance"], fit["rmse"] ** 2 / 10)
     own_weight = F.coalesce(F.try_divide(F.lit(fleet_variance), fleet_variance + F.col("own_variance")), F.lit(0.0))
@@ -79,38 +105,35 @@ def _with_fade(histories: DataFrame) -> DataFrame:
 
 
 def remaining_life(
-    steps: DataFrame,
-    inspections: DataFrame,
-    end_percent: float = END_OF_LIFE_PERCENT,
-    horizon_days: int = 30 * 365,
+    steps: DataFrame, inspections: DataFrame, end_percent: float = END_OF_LIFE_PERCENT, horizon_days: int = 30 * 365
 ) -> DataFrame:
     """Per module, its state of health at its last reading and when, at its rate of fade, that falls to ``end_percent``.
 
     ``earliest_date`` assumes a fade two standard errors faster. ``outlook`` is ``replace`` if the end is reached,
-    ``fading`` if it lies within the horizon, ``stable`` if not, and ``unknown`` if no capacity could be measured.
+    ``fading`` if it lies within the horizon, ``stable`` if not, and ``unknown`` if too little could be measured.
     """
-    age = F.datediff("as_of", "first_date")
+    fade, health, remaining = F.col("fade"), F.col("soh_percent"), F.col("remaining_days")
 
-    def days_left(fade: Column) -> Column:
-        days = F.when(fade > 0, F.greatest((100 - end_percent) / fade - age, F.lit(0.0)))
-        return F.when(age.isNotNull() & (days <= horizon_days), F.ceil(days).cast("int"))
+    def days_left(rate: Column) -> Column:
+        days = F.when(health <= end_percent, 0.0).when(rate > 0, (health - end_percent) / rate)
+        return F.when(days <= horizon_days, F.ceil(days).cast("int"))
 
-    fade, remaining = F.col("fade"), F.col("remaining_days")
     outlook = (
-        F.when(age.isNull() | fade.isNull(), "unknown")
-        .when(remaining == 0, "replace")
+        F.when(remaining == 0, "replace")
         .when(remaining > 0, "fading")
-        .otherwise("stable")
+        .when(health.isNotNull() & fade.isNotNull(), "stable")
+        .otherwise("unknown")
     )
     return (
         _with_fade(checkpoint(module_histories(steps, inspections)))
+        .withColumn("soh_percent", F.col("retained_percent") - F.coalesce(fade, F.lit(0.0)) * F.col("uncovered_days"))
         .withColumn("remaining_days", days_left(fade))
         .select(
             *MODULE,
             "as_of",
             "measured_days",
             *STRESSES,
-            (100 - fade * age).alias("soh_percent"),
+            health,
             fade.alias("fade_percent_per_day"),
             remaining,
             F.date_add("as_of", remaining).alias("end_of_life_date"),

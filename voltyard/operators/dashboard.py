@@ -105,7 +105,7 @@ def _selection_figures(selections: DataFrame, module_days: DataFrame, battery: D
     """The battery figures of every selection that picks at least one module."""
     picked = select_hardware(selections, module_days, ["selection_id"]).select("selection_id", *MODULE_DAY)
     return (
-        battery.join(picked, list(MODULE_DAY))
+        battery.join(broadcast_if_small(checkpoint(picked)), list(MODULE_DAY))
         .groupBy("selection_id", "rack_id", "ts")
         .agg(
             F.count("*").alias("readings"),
@@ -130,7 +130,7 @@ def answer_requests(requests: DataFrame, environment: DataFrame, inverter: DataF
     view = [*SITE_DAY, "racks", "modules"]
     requests = with_requested_day(requests).withColumn("view", F.struct(*view))
     selections = requests.groupBy("view").agg(F.min("request_id").alias("selection_id"))
-    module_days = battery.select(*MODULE_DAY).distinct()
+    module_days = checkpoint(battery.select(*MODULE_DAY).distinct())
     figures = _selection_figures(selections.select("selection_id", "view.*"), module_days, battery)
     complete_days = headlines(environment, inverter).join(
         module_days.groupBy(*SITE_DAY).agg(F.count("*").alias("modules_seen")), list(SITE_DAY)

@@ -1,6 +1,8 @@
 """Exact statistics per group that never need a group's rows in one place."""
 
+import math
 from collections.abc import Mapping, Sequence
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,59 +68,65 @@ def least_squares(
     ``ridge`` shrinks the coefficients as would that many further samples in which the feature has no effect.
     The solution is then always unique, a constant feature gets 0, and the error figures include the penalty.
     """
-    also = also or {}
-    terms = [f"_term{i}" for i in range(len(features) + 1)]
-    last = len(features)
+    also, last = also or {}, len(features)
+    solved = _solve(_moments(rows, keys, [*features.values(), target], also), last, ridge)
+    slopes = [F.col(f"_slope{i}") for i in range(last)]
+    intercept = F.col(f"_mean{last}") - sum(slope * F.col(f"_mean{i}") for i, slope in enumerate(slopes))
+    left_over, variance = F.col(_cell(last, last)), F.coalesce(f"_variance{last}", F.lit(0.0))
+    unexplained = F.when(left_over <= _NOISE * variance, 0.0).otherwise(left_over)
+    return solved.select(
+        *keys,
+        "samples",
+        *(slope.alias(name) for name, slope in zip(features, slopes)),
+        intercept.alias("intercept"),
+        F.sqrt(unexplained).alias("rmse"),
+        F.when(unexplained == 0, 1.0).otherwise(1 - F.try_divide(unexplained, variance)).alias("r_squared"),
+        *also,
+    )
+
 
-    def cell(i: int, j: int) -> str:
-        return f"_cell{min(i, j)}_{max(i, j)}"
+def _cell(row: int, column: int) -> str:
+    """The column that holds an entry of the upper triangle of a group's covariance matrix."""
+    return f"_cell{row}_{column}"
 
-    moments = (
-        rows.withColumns({name: term.cast("double") for name, term in zip(terms, [*features.values(), target])})
-        .dropna(subset=terms)
+
+def _moments(rows: DataFrame, keys: Sequence[str], terms: Sequence[Column], also: Mapping[str, Column]) -> DataFrame:
+    """Per group, the terms' means, variances and covariances. The variance of a constant term is null."""
+    places = range(len(terms))
+    variances = (f"if(stddev_pop(_term{i}) > {_NOISE} * abs(avg(_term{i})), var_pop(_term{i}), NULL)" for i in places)
+    return (
+        rows.withColumns({f"_term{i}": term.cast("double") for i, term in enumerate(terms)})
+        .dropna(subset=[f"_term{i}" for i in places])
         .groupBy(*keys)
         .agg(
             F.count("*").alias("samples"),
-            *(F.expr(f"avg({term}) AS _mean{i}") for i, term in enumerate(terms)),
-            *(F.expr(f"var_pop({term}) AS _variance{i}") for i, term in enumerate(terms)),
-            *(F.expr(f"covar_pop({terms[i]}, {terms[j]}) AS {cell(i, j)}") for j in range(last + 1) for i in range(j)),
+            *(F.avg(f"_term{i}").alias(f"_mean{i}") for i in places),
+            *(F.expr(variance).alias(f"_variance{i}") for i, variance in enumerate(variances)),
+            *(F.covar_pop(f"_term{i}", f"_term{j}").alias(_cell(i, j)) for i, j in combinations(places, 2)),
             *(aggregate.alias(name) for name, aggregate in also.items()),
         )
-        .withColumns(
-            {
-                f"_variance{i}": F.expr(f"if(sqrt(_variance{i}) > {_NOISE} * abs(_mean{i}), _variance{i}, NULL)")
-                for i in range(last + 1)
-            }
-        )
     )
 
-    # Gaussian elimination on the covariance matrix, one projection per pivot. A constant term has a null
-    # variance, and a feature that the earlier ones explain gets a null pivot, which nulls every result.
-    diagonal = {cell(i, i): F.col(f"_variance{i}") for i in range(last)}
+
+def _solve(moments: DataFrame, last: int, ridge: float) -> DataFrame:
+    """Gaussian elimination on each group's covariance matrix, whose ``last`` row is the target's.
+
+    Adds the slopes, and leaves the target's unexplained variance in the last cell. A feature that is constant, or
+    that the earlier ones explain, gets a null pivot, which nulls every result.
+    """
+    diagonal = {_cell(i, i): F.col(f"_variance{i}") for i in range(last)}
     if ridge:
         inflation = 1 + F.try_divide(F.lit(ridge), "samples")
-        diagonal = {name: F.coalesce(value * inflation, F.lit(float("inf"))) for name, value in diagonal.items()}
-    solved = moments.withColumns({**diagonal, cell(last, last): F.coalesce(f"_variance{last}", F.lit(0.0))})
+        diagonal = {name: F.coalesce(value * inflation, F.lit(math.inf)) for name, value in diagonal.items()}
+    matrix = moments.withColumns({**diagonal, _cell(last, last): F.coalesce(f"_variance{last}", F.lit(0.0))})
     for p in range(last):
-        pivot = f"if({cell(p, p)} <= {_NOISE} * _variance{p}, NULL, {cell(p, p)})"
+        pivot = f"if({_cell(p, p)} <= {_NOISE} * _variance{p}, NULL, {_cell(p, p)})"
         reduced = {
-            cell(i, j): F.expr(f"{cell(i, j)} - {cell(p, i)} * {cell(p, j)} / {pivot}")
-            for i in range(p + 1, last + 1)
-            for j in range(i, last + 1)
+            _cell(i, j): F.expr(f"{_cell(i, j)} - {_cell(p, i)} * {_cell(p, j)} / {pivot}")
+            for i, j in combinations_with_replacement(range(p + 1, last + 1), 2)
         }
-        solved = solved.withColumns({cell(p, p): F.expr(pivot), **reduced})
+        matrix = matrix.withColumns({_cell(p, p): F.expr(pivot), **reduced})
     for p in reversed(range(last)):
-        later = "".join(f" - {cell(p, j)} * _slope{j}" for j in range(p + 1, last))
-        solved = solved.withColumn(f"_slope{p}", F.expr(f"({cell(p, last)}{later}) / {cell(p, p)}"))
-
-    left_over, variance = F.col(cell(last, last)), F.coalesce(f"_variance{last}", F.lit(0.0))
-    unexplained = F.when(left_over <= _NOISE * variance, 0.0).otherwise(left_over)
-    return solved.select(
-        *keys,
-        "samples",
-        *(F.col(f"_slope{i}").alias(name) for i, name in enumerate(features)),
-        F.expr(f"_mean{last}" + "".join(f" - _slope{i} * _mean{i}" for i in range(last))).alias("intercept"),
-        F.sqrt(unexplained).alias("rmse"),
-        F.when(unexplained == 0, 1.0).otherwise(1 - F.try_divide(unexplained, variance)).alias("r_squared"),
-        *also,
-    )
+        later = "".join(f" - {_cell(p, j)} * _slope{j}" for j in range(p + 1, last))
+        matrix = matrix.withColumn(f"_slope{p}", F.expr(f"({_cell(p, last)}{later}) / {_cell(p, p)}"))
+    return matrix

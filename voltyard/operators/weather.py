@@ -1,8 +1,6 @@
 """Weather forecasts: filling their gaps, estimating solar power from them, and checking them against measurements."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +22,7 @@ SOLAR_KW_PER_W_M2 = 0.1
 
 
 def _count_true(conditions: Sequence[Column]) -> Column:
-    return reduce(add, (condition.cast("int") for condition in conditions))
+    return sum(condition.cast("int") for condition in conditions)
 
 
 def fill_gaps(
@@ -70,7 +68,7 @@ def quality_report(filled: DataFrame, keys: Sequence[str] = PULL) -> DataFrame:
     return filled.groupBy(*keys).agg(
         F.count("*").alias("forecast_hours"),
         *(count.alias(name) for name, count in zip(names, missing)),
-        (reduce(add, missing) > 0).alias("has_missing"),
+        (sum(missing) > 0).alias("has_missing"),
         _count_true([F.count(measure) == 0 for measure in WEATHER_MEASURES]).alias("unfillable_measures"),
         implausible.alias("out_of_range_hours"),
         (implausible > 0).alias("temperature_warning"),

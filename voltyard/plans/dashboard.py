@@ -12,7 +12,16 @@ from voltyard.operators.readings import battery_readings, feed_readings, filed_u
 from voltyard.operators.weather import estimate_solar
 from voltyard.plans import inputs
 from voltyard.plans.energy import ENERGY_AND_RTE_SQL
-from voltyard.plans.inputs import BATTERY_SQL, ENVIRONMENT_SQL, INVERTER_SQL, MODULE_SQL, latest_pull_sql
+from voltyard.plans.fragments import (
+    BATTERY_SQL,
+    ENVIRONMENT_SQL,
+    FORECAST_PULLS_SQL,
+    INVERTER_SQL,
+    MODULE_SQL,
+    PRICE_PULLS_SQL,
+    latest_pull_sql,
+    solar_sql,
+)
 from voltyard.sources import feeds
 
 _SHORT_LABEL_SQL = "replace(battery_module_id, 'battery_module_0', 'bat')"
@@ -160,10 +169,10 @@ METRIC_SERIES_SQL = f"""
     SELECT {MODULE_SQL}, unnest(['module_voltage_v', 'module_temperature_c']) AS metric, ts,
         unnest([module_voltage_v, module_temperature_c]) AS metric_value
     FROM {BATTERY_SQL}
-    UNION ALL SELECT site_id, '', '', 'price_eur_mwh', ts, price_eur_mwh FROM {latest_pull_sql(inputs.PRICE_PULLS_SQL)}
+    UNION ALL SELECT site_id, '', '', 'price_eur_mwh', ts, price_eur_mwh FROM {latest_pull_sql(PRICE_PULLS_SQL)}
     UNION ALL SELECT site_id, '', '', unnest(['temperature_2m', 'estimated_power_kw']), ts,
         unnest([temperature_2m, estimated_power_kw])
-    FROM {inputs.solar_sql(latest_pull_sql(inputs.FORECAST_PULLS_SQL))}"""
+    FROM {solar_sql(latest_pull_sql(FORECAST_PULLS_SQL))}"""
 
 
 def inspection_advice_severity(spark: SparkSession, landing: str) -> DataFrame:

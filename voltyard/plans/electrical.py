@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltyard.operators import cycles, electrical, robust_fit
 from voltyard.plans import inputs
-from voltyard.plans.inputs import BATTERY_SQL, MODULE_SQL, landed_sql
+from voltyard.plans.fragments import BATTERY_SQL, MODULE_SQL, landed_sql
 from voltyard.sources.feeds import BATTERY
 
 _FIT_POINTS_SQL = f"""(SELECT *, module_voltage_v AS v, rack_total_current_a AS i FROM {BATTERY_SQL}

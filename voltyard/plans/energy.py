@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltyard.functions.clock import SAMPLING_MINUTES
 from voltyard.operators import energy
 from voltyard.plans import inputs
-from voltyard.plans.inputs import INVERTER_SQL, rte_sql, runs_sql
+from voltyard.plans.fragments import INVERTER_SQL, rte_sql, runs_sql
 
 
 def energy_and_rte(spark: SparkSession, landing: str, interval_minutes: float = SAMPLING_MINUTES) -> DataFrame:

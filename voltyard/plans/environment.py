@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltyard.operators import environment
 from voltyard.plans import inputs
-from voltyard.plans.inputs import ENVIRONMENT_SQL, INVERTER_SQL, landed_sql, runs_sql
+from voltyard.plans.fragments import ENVIRONMENT_SQL, INVERTER_SQL, landed_sql, runs_sql
 from voltyard.sources.feeds import AMBIENT_SENSORS, ENVIRONMENT
 
 SENSOR_ROWS_SQL = f"""unnest(['S_01', 'S_02', 'S_03', 'S_04_HIGH_ANOMALY', 'S_05_LOW_ANOMALY']) AS sensor,

@@ -9,7 +9,7 @@ from voltyard.jobs import export, telemetry
 from voltyard.keys import MODULE_TICK
 from voltyard.operators.readings import is_late
 from voltyard.plans import inputs
-from voltyard.plans.inputs import BATTERY_SQL, MODULE_SQL, TICK_SQL, landed_sql, site_readings_sql
+from voltyard.plans.fragments import BATTERY_SQL, MODULE_SQL, TICK_SQL, landed_sql, site_readings_sql
 from voltyard.session import scratch_folder
 from voltyard.sources.feeds import AMBIENT_SENSORS, BATTERY, BATTERY_MEASURES, ENVIRONMENT, INVERTER, INVERTER_MEASURES
 

@@ -1,4 +1,4 @@
-"""The cleaned inputs that many queries start from, and the SQL fragments that state them."""
+"""The cleaned inputs that many queries start from."""
 
 from datetime import date
 
@@ -10,7 +10,6 @@ from voltyard.operators.readings import battery_readings, battery_steps, site_re
 from voltyard.operators.weather import estimate_solar, fill_gaps
 from voltyard.session import scratch_folder
 from voltyard.sources import feeds
-from voltyard.sources.feeds import WEATHER_MEASURES, Feed
 from voltyard.sources.warehouse import Warehouse
 
 # The day that single-day queries work on unless they are given one.
@@ -55,88 +54,3 @@ def latest_estimates(spark: SparkSession, landing: str) -> DataFrame:
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark))
-
-
-def landed_sql(feed: Feed) -> str:
-    """A feed's rows with NaN as null."""
-    cleaned = [
-        f"if(isnan({name}), NULL, {name}) AS {name}" if kind == "double" else name for name, kind in feed.schema.items()
-    ]
-    return f"(SELECT {', '.join(cleaned)} FROM {feed.location.removesuffix('.parquet')})"
-
-
-def newest_sql(rows: str, keys: str = "site_id, ts") -> str:
-    return f"""(FROM {rows} WHERE ts IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY reading_id DESC) = 1)"""
-
-
-def site_readings_sql(rows: str) -> str:
-    return f"(SELECT *, ts::DATE AS op_date FROM {newest_sql(rows)})"
-
-
-def latest_pull_sql(rows: str, keys: str = "site_id") -> str:
-    return f"(FROM {rows} QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY {keys}))"
-
-
-def filled_sql(rows: str, keys: str = "site_id, pulled_at", order: str = "ts") -> str:
-    """Forecast rows with their gaps filled. Each measure's value before filling is kept as ``raw_<measure>``."""
-    neighbours = ", ".join(
-        f"""{name} AS raw_{name},
-        arg_max({name}, place) OVER behind AS {name}_a, max(place) FILTER ({name} NOT NULL) OVER behind AS {name}_i,
-        arg_min({name}, place) OVER ahead AS {name}_b, min(place) FILTER ({name} NOT NULL) OVER ahead AS {name}_j"""
-        for name in WEATHER_MEASURES
-    )
-    values = ", ".join(
-        f"""coalesce({name}, {name}_a + ({name}_b - {name}_a) / ({name}_j - {name}_i) * (place - {name}_i),
-            {name}_a, {name}_b) AS {name}"""
-        for name in WEATHER_MEASURES
-    )
-    return f"""(SELECT * REPLACE ({values}) FROM (
-        SELECT *, {neighbours}
-        FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS place FROM {rows})
-        WINDOW behind AS (PARTITION BY {keys} ORDER BY place), ahead AS (PARTITION BY {keys} ORDER BY place DESC)))"""
-
-
-def solar_sql(rows: str) -> str:
-    return f"""(SELECT *, direct_radiation_w_m2 + diffuse_radiation_w_m2 AS global_radiation,
-        global_radiation * 0.1 * (1 - cloudcover_percent / 100) AS estimated_power_kw FROM {rows})"""
-
-
-def signals_sql(rows: str, keys: str = "site_id, pulled_at") -> str:
-    """Prices with their signal, decided by counting cheaper and dearer hours instead of interpolating quantiles."""
-    return f"""(SELECT *, CASE
-            WHEN price_eur_mwh IS NULL THEN 'HOLD'
-            WHEN 5 * (rank() OVER (pull ORDER BY price_eur_mwh) - 1) < count(price_eur_mwh) OVER pull THEN 'CHARGE'
-            WHEN 5 * (rank() OVER (pull ORDER BY -price_eur_mwh) - 1) < count(price_eur_mwh) OVER pull THEN 'DISCHARGE'
-            ELSE 'HOLD' END AS recommendation
-        FROM {rows} WINDOW pull AS (PARTITION BY {keys}))"""
-
-
-def runs_sql(rows: str, keys: str, time: str, state: str, gap_minutes: int) -> str:
-    """Rows with ``run_no``, which changes whenever the state does or the gap is exceeded."""
-    return f"""(SELECT *, sum(opens::INT) OVER (PARTITION BY {keys} ORDER BY {time}) AS run_no FROM (
-        SELECT *, NOT coalesce({state} = lag({state}) OVER history
-            AND {time} <= lag({time}) OVER history + INTERVAL {gap_minutes} MINUTE, false) AS opens
-        FROM {rows} WINDOW history AS (PARTITION BY {keys} ORDER BY {time})))"""
-
-
-def rte_sql(discharged: str, charged: str) -> str:
-    return f"CASE WHEN {charged} > 0 THEN 100 * {discharged} / {charged} ELSE 0 END"
-
-
-MODULE_SQL = "site_id, rack_id, battery_module_id"
-TICK_SQL = "time_bucket(INTERVAL 10 MINUTE, ts + INTERVAL 5 MINUTE)"
-RUN_ID_SQL = "strftime(pulled_at, '%Y%m%d_%H%M')"
-
-BATTERY_ROWS_SQL = f"""(SELECT *, {TICK_SQL} AS tick, tick::DATE AS op_date FROM {landed_sql(feeds.BATTERY)}
-    WHERE ts IS NOT NULL AND rack_id IS NOT NULL AND battery_module_id IS NOT NULL)"""
-BATTERY_SQL = newest_sql(BATTERY_ROWS_SQL, f"{MODULE_SQL}, tick")
-ENVIRONMENT_SQL = site_readings_sql(landed_sql(feeds.ENVIRONMENT))
-INVERTER_SQL = f"""(SELECT *, greatest(-active_power_output_mw, 0) / 6 AS charged,
-    greatest(active_power_output_mw, 0) / 6 AS discharged FROM {site_readings_sql(landed_sql(feeds.INVERTER))})"""
-
-PRICE_PULLS_SQL = f"(SELECT DISTINCT *, {RUN_ID_SQL} AS run_id FROM {landed_sql(feeds.PRICES)})"
-FORECAST_PULLS_SQL = f"(SELECT DISTINCT *, {RUN_ID_SQL} AS run_id FROM {landed_sql(feeds.FORECASTS)})"
-ESTIMATES_SQL = solar_sql(filled_sql(FORECAST_PULLS_SQL))
-SETTLED_SQL = f"""(SELECT site_id, ts, ts::DATE AS op_date, arg_max(price_eur_mwh, pulled_at) AS price_eur_mwh
-    FROM {PRICE_PULLS_SQL} WHERE price_eur_mwh IS NOT NULL GROUP BY ALL)"""

@@ -10,8 +10,18 @@ from voltyard.keys import MODULE_TICK
 from voltyard.operators.joins import stack
 from voltyard.plans import inputs
 from voltyard.plans.energy import ENERGY_AND_RTE_SQL
+from voltyard.plans.fragments import (
+    BATTERY_SQL,
+    ENVIRONMENT_SQL,
+    INVERTER_SQL,
+    MODULE_SQL,
+    TICK_SQL,
+    filled_sql,
+    landed_sql,
+    signals_sql,
+    solar_sql,
+)
 from voltyard.plans.ingestion import DELIVERIES_SQL
-from voltyard.plans.inputs import MODULE_SQL, TICK_SQL, filled_sql, landed_sql, signals_sql, solar_sql
 from voltyard.plans.payloads import newest_hours_sql
 from voltyard.plans.refresh import ARCHIVE_MARKET_PULLS_SQL
 from voltyard.plans.strategy import TOP_RECOMMENDATIONS_SQL
@@ -63,7 +73,7 @@ def stream_power_irradiance(spark: SparkSession, landing: str) -> DataFrame:
 STREAM_POWER_IRRADIANCE_SQL = f"""
     SELECT site_id, ts, i.reading_id AS inverter_reading_id, e.reading_id AS environment_reading_id,
         active_power_output_mw, max_solar_radiation_w_m2, grid_condition_ok
-    FROM {inputs.INVERTER_SQL} i JOIN {inputs.ENVIRONMENT_SQL} e USING (site_id, ts)"""
+    FROM {INVERTER_SQL} i JOIN {ENVIRONMENT_SQL} e USING (site_id, ts)"""
 
 
 def stream_site_silences(spark: SparkSession, landing: str) -> DataFrame:
@@ -98,7 +108,7 @@ def stream_module_status(spark: SparkSession, landing: str) -> DataFrame:
 
 
 STREAM_MODULE_STATUS_SQL = f"""
-    SELECT {MODULE_SQL}, tick, reading_id, ts, {", ".join(BATTERY_MEASURES)} FROM {inputs.BATTERY_SQL}
+    SELECT {MODULE_SQL}, tick, reading_id, ts, {", ".join(BATTERY_MEASURES)} FROM {BATTERY_SQL}
     QUALIFY tick = max(tick) OVER (PARTITION BY {MODULE_SQL})"""
 
 

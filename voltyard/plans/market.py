@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltyard.operators import market, trading
 from voltyard.operators.trading import Store
 from voltyard.plans import inputs
-from voltyard.plans.inputs import INVERTER_SQL, PRICE_PULLS_SQL, SETTLED_SQL, signals_sql
+from voltyard.plans.fragments import INVERTER_SQL, PRICE_PULLS_SQL, SETTLED_SQL, signals_sql
 from voltyard.sources.feeds import PRICES
 
 

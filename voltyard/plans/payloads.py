@@ -6,7 +6,7 @@ from voltyard.jobs.weather import check_payloads, extract_forecasts
 from voltyard.operators import payloads
 from voltyard.operators.payloads import MEASURE_MEMBERS
 from voltyard.plans import inputs
-from voltyard.plans.inputs import RUN_ID_SQL, filled_sql
+from voltyard.plans.fragments import RUN_ID_SQL, filled_sql
 from voltyard.plans.weather import MEASURES_SQL
 from voltyard.sources.feeds import PAYLOADS, WEATHER_MEASURES
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltyard.models import attribution, faults, irradiance, lifetime, prices, profiles
-from voltyard.operators.readings import battery_steps, is_plausibly_timed, site_readings
+from voltyard.operators.readings import (
+    battery_readings,
+    battery_steps,
+    is_plausibly_timed,
+    prune_to_days,
+    site_readings,
+)
 from voltyard.operators.weather import forecasts_with_outcome
 from voltyard.plans import inputs
 from voltyard.sources.feeds import BATTERY, ENVIRONMENT, FORECASTS, INSPECTIONS, INVERTER, Feed
@@ -27,7 +33,9 @@ def irradiance_forecast_correction(spark: SparkSession, landing: str) -> DataFra
 
 def module_fault_prediction(spark: SparkSession, landing: str) -> DataFrame:
     """For the latest inspections, the probability of a fault as judged from the module's telemetry beforehand."""
-    return faults.backtest_latest(INSPECTIONS.read(spark, landing), inputs.battery(spark, landing))
+    inspections = INSPECTIONS.read(spark, landing)
+    landed = prune_to_days(BATTERY.read(spark, landing), BATTERY, faults.days_before(inspections))
+    return faults.backtest_latest(inspections, battery_readings(landed))
 
 
 def dispatch_profile_clusters(spark: SparkSession, landing: str, clusters: int = 4) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voltyard.operators import quality
 from voltyard.operators.joins import stack
 from voltyard.plans import inputs
-from voltyard.plans.inputs import BATTERY_ROWS_SQL, MODULE_SQL
+from voltyard.plans.fragments import BATTERY_ROWS_SQL, BATTERY_SQL, INVERTER_SQL, MODULE_SQL
 from voltyard.sources.feeds import BATTERY, INVERTER, TELEMETRY
 
 
@@ -86,7 +86,7 @@ METERING_RECONCILIATION_SQL = f"""
     WITH ticks AS (
         SELECT site_id, op_date, tick AS ts, sum(amps) AS i, count(amps) AS racks
         FROM (SELECT site_id, op_date, tick, rack_id, avg(rack_total_current_a) AS amps
-            FROM {inputs.BATTERY_SQL} GROUP BY ALL)
+            FROM {BATTERY_SQL} GROUP BY ALL)
         GROUP BY site_id, op_date, tick HAVING racks > 0),
     usual AS (
         SELECT site_id, op_date, racks FROM ticks GROUP BY site_id, op_date, racks
@@ -96,5 +96,5 @@ METERING_RECONCILIATION_SQL = f"""
         if(min(i) < max(i), regr_intercept(p, i), NULL) AS offset_mw,
         if(min(i) < max(i), if(min(p) < max(p), regr_r2(p, i), 1), NULL) AS r_squared
     FROM ticks JOIN usual USING (site_id, op_date, racks)
-    JOIN (SELECT site_id, ts, active_power_output_mw AS p FROM {inputs.INVERTER_SQL}) USING (site_id, ts)
+    JOIN (SELECT site_id, ts, active_power_output_mw AS p FROM {INVERTER_SQL}) USING (site_id, ts)
     WHERE p IS NOT NULL GROUP BY ALL"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voltyard.jobs import market, sync, weather
 from voltyard.operators.weather import best_forecast
 from voltyard.plans import inputs
-from voltyard.plans.inputs import FORECAST_PULLS_SQL, PRICE_PULLS_SQL, latest_pull_sql, signals_sql
+from voltyard.plans.fragments import ESTIMATES_SQL, FORECAST_PULLS_SQL, PRICE_PULLS_SQL, latest_pull_sql, signals_sql
 from voltyard.plans.payloads import JUDGED_SQL
 from voltyard.plans.weather import MEASURES_SQL
 from voltyard.sources.feeds import FORECASTS, PRICES, WEATHER_MEASURES
@@ -44,7 +44,7 @@ def refresh_weather_estimates(spark: SparkSession, landing: str, run_id: str | N
 
 REFRESH_WEATHER_ESTIMATES_SQL = f"""
     SELECT site_id, ts, run_id, {MEASURES_SQL}, global_radiation, estimated_power_kw
-    FROM {latest_pull_sql(inputs.ESTIMATES_SQL)}"""
+    FROM {latest_pull_sql(ESTIMATES_SQL)}"""
 
 
 def merge_latest_forecast(spark: SparkSession, landing: str) -> DataFrame:

@@ -13,7 +13,7 @@ from voltyard.functions.physics import (
 from voltyard.operators import residuals
 from voltyard.plans import inputs
 from voltyard.plans.environment import SENSOR_ROWS_SQL
-from voltyard.plans.inputs import BATTERY_SQL, ENVIRONMENT_SQL, INVERTER_SQL, MODULE_SQL
+from voltyard.plans.fragments import BATTERY_SQL, ENVIRONMENT_SQL, INVERTER_SQL, MODULE_SQL
 
 _HOUR_SQL = "hour(ts) + minute(ts) / 60 + second(ts) / 3600"
 _CURRENT_SQL = "(-80 * exp(-pow((h - 12.5) / 2.5, 2)) + 115 * exp(-pow((h - 19.5) / 1.8, 2)))"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltyard.operators import strategy
 from voltyard.operators.weather import estimate_solar
 from voltyard.plans import inputs
-from voltyard.plans.inputs import ESTIMATES_SQL, PRICE_PULLS_SQL, latest_pull_sql
+from voltyard.plans.fragments import ESTIMATES_SQL, PRICE_PULLS_SQL, latest_pull_sql
 
 _PRICE_EXTREMES_SQL = f"""(SELECT site_id, pulled_at, min(price_eur_mwh) AS min_price, max(price_eur_mwh) AS max_price
     FROM {PRICE_PULLS_SQL} GROUP BY ALL)"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltyard.operators import anomalies, thermal
 from voltyard.plans import inputs
-from voltyard.plans.inputs import BATTERY_SQL, MODULE_SQL, landed_sql, runs_sql
+from voltyard.plans.fragments import BATTERY_SQL, ENVIRONMENT_SQL, MODULE_SQL, landed_sql, runs_sql
 from voltyard.sources.feeds import BATTERY, SCANS
 
 EXTREMES_SQL = """max(module_temperature_c) AS max_temp_c, min(module_temperature_c) AS min_temp_c,
@@ -93,7 +93,7 @@ THERMAL_MODEL_FIT_SQL = f"""
         FROM plausible
         JOIN (SELECT {MODULE_SQL}, tick + INTERVAL 10 MINUTE AS tick, module_temperature_c AS previous FROM plausible)
             USING ({MODULE_SQL}, tick)
-        JOIN (SELECT site_id, ts AS tick, ambient_temp_sensor_01_c AS ambient FROM {inputs.ENVIRONMENT_SQL})
+        JOIN (SELECT site_id, ts AS tick, ambient_temp_sensor_01_c AS ambient FROM {ENVIRONMENT_SQL})
             USING (site_id, tick)
         WHERE a IS NOT NULL AND b IS NOT NULL),
     planes AS (

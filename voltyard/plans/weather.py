@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltyard.operators import weather
 from voltyard.plans import inputs
-from voltyard.plans.inputs import ESTIMATES_SQL, FORECAST_PULLS_SQL, latest_pull_sql, solar_sql
+from voltyard.plans.fragments import (
+    ENVIRONMENT_SQL,
+    ESTIMATES_SQL,
+    FORECAST_PULLS_SQL,
+    INVERTER_SQL,
+    latest_pull_sql,
+    solar_sql,
+)
 from voltyard.sources.feeds import FORECASTS, WEATHER_MEASURES
 
 MEASURES_SQL = ", ".join(WEATHER_MEASURES)
@@ -72,7 +79,7 @@ FORECAST_ACCURACY_SQL = f"""
     SELECT site_id, (floor(epoch(ts - pulled_at) / 21600) * 6)::INT AS lead_from_h, count(*) AS pairs,
         avg(miss) AS bias_w_m2, avg(abs(miss)) AS mae_w_m2, sqrt(avg(miss * miss)) AS rmse_w_m2
     FROM (SELECT *, global_radiation - max_solar_radiation_w_m2 AS miss
-        FROM {solar_sql(FORECAST_PULLS_SQL)} JOIN {inputs.ENVIRONMENT_SQL} USING (site_id, ts))
+        FROM {solar_sql(FORECAST_PULLS_SQL)} JOIN {ENVIRONMENT_SQL} USING (site_id, ts))
     WHERE ts > pulled_at AND miss IS NOT NULL GROUP BY ALL"""
 
 
@@ -84,6 +91,6 @@ def site_power_balance(spark: SparkSession, landing: str) -> DataFrame:
 SITE_POWER_BALANCE_SQL = f"""
     SELECT *, pv_kw + battery_kw AS net_export_kw
     FROM (SELECT site_id, date_trunc('hour', ts) AS hour_start, 1000 * avg(active_power_output_mw) AS battery_kw
-        FROM {inputs.INVERTER_SQL} WHERE active_power_output_mw IS NOT NULL GROUP BY ALL)
+        FROM {INVERTER_SQL} WHERE active_power_output_mw IS NOT NULL GROUP BY ALL)
     LEFT JOIN (SELECT site_id, ts AS hour_start, arg_max(estimated_power_kw, pulled_at) AS pv_kw
         FROM {solar_sql(FORECAST_PULLS_SQL)} GROUP BY ALL) USING (site_id, hour_start)"""

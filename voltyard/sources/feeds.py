@@ -51,7 +51,8 @@ class Feed:
         if not Folder(spark, landing).exists():
             raise InvalidInput(f"there is no landing folder at {landing}")
         self._check_columns(spark, landing)
-        reader = spark.readStream.schema(ddl(self.schema))
+        # By default Spark would skip a file that lands with a modification time a week behind the newest.
+        reader = spark.readStream.schema(ddl(self.schema)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a pattern may match a single file as well.

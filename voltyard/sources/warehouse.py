@@ -33,7 +33,10 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+        # One price snapshot per site and run.
         self.market_archive = self._table("raw/market", _PRICE_SNAPSHOT, "run_date", (*RUN, "ts"))
+
+        # One decoded, gap-filled forecast response per site and run.
         self.weather_archive = self._table(
             "raw/weather",
             {**_PAYLOAD_HOUR, "run_id": "string", **doubles(*WEATHER_MEASURES), "temperature_out_of_range": "boolean"},
@@ -44,6 +47,8 @@ class Warehouse:
         self.rejected_payloads = self._table("quarantine/payloads", rejected_payload, "run_date")
 
         signal = {**_PRICE_SNAPSHOT, "recommendation": "string"}
+
+        # Each site's current signals and solar estimate, replaced whole by every refresh.
         self.processed_market = self._table("processed/market", signal, None, SITE_INSTANT)
         self.processed_weather = self._table(
             "processed/weather",
@@ -51,6 +56,8 @@ class Warehouse:
             None,
             SITE_INSTANT,
         )
+
+        # The newest known value of each measure per site and hour, with the pulls that it came from.
         self.best_forecast = self._table(
             "processed/best_forecast",
             {
@@ -63,6 +70,7 @@ class Warehouse:
             SITE_INSTANT,
         )
 
+        # The winning power reading of every sample, and the daily figures summed from them.
         self.live_power = self._table(
             "live/power", {**_SITE_INSTANT, "reading_id": "bigint", "active_power_output_mw": "double"}, "op_date"
         )
@@ -75,6 +83,8 @@ class Warehouse:
             },
             "op_date",
         )
+
+        # Every rack's temperature extremes per tick.
         self.live_spreads = self._table(
             "live/rack_spreads",
             {
@@ -87,6 +97,8 @@ class Warehouse:
             "op_date",
             RACK_TICK,
         )
+
+        # The newest reading of every module.
         self.live_modules = self._table(
             "live/module_status",
             {
@@ -100,11 +112,17 @@ class Warehouse:
             None,
             MODULE,
         )
+
+        # Instants at which either the inverter or the environment has reported, and those at which both have.
         self.live_halves = self._table("live/pair_halves", _PAIR, "op_date", SITE_INSTANT)
         self.live_pairs = self._table("live/power_irradiance", _PAIR, "op_date", SITE_INSTANT)
+
+        # The first and last arrival of each site's inverter rows in every half hour.
         self.live_heartbeats = self._table(
             "live/heartbeats", {"site_id": "bigint", "first_heard_at": _TIME, "last_heard_at": _TIME}, "heard_date"
         )
+
+        # All scan rows by the batch that brought them, and the alerts that they support.
         self.live_scans = Table(
             spark,
             f"{self.root}/live/scans",
@@ -114,11 +132,17 @@ class Warehouse:
         self.live_alerts = self._table(
             "live/thermal_alerts", {**feeds.SCANS.schema, "temperature_z_score": "double"}, "op_date"
         )
+
+        # The signals of every run.
         self.live_signals = self._table("live/market_signals", signal, "run_date", (*RUN, "ts"))
+
+        # The processed weather as the stream keeps it: the estimate from each site's newest valid response.
         self.live_weather = self._table(
             "live/weather", {**_PAYLOAD_HOUR, **_SOLAR_ESTIMATE}, None, (*SITE, "hour_index")
         )
         self.live_rejected_payloads = self._table("live/rejected_payloads", rejected_payload, "run_date")
+
+        # Each site's newest price pull and forecast pull, and the recommendations drawn from them.
         self.live_pulls = self._table(
             "live/latest_pulls", {"feed": "string", **feeds.PRICES.schema, **feeds.FORECASTS.schema}, None
         )
