@@ -51,7 +51,8 @@ def test_ingest_quarantines_reports_and_replaces_only_its_target_day(landing, wa
     assert values(table.read(), "ts") == [at(), at(hours=1), at(days=1)]
     assert values(quarantine.read(), "reason") == ["missing_rack_id", "missing_ts"]
     assert files_of_day(table, NEXT_DAY) == untouched != set()
-    report = telemetry.ingest_report(landing.path, warehouse, loads, DAY).where("feed = 'battery'")
+    landing.add(BATTERY, [{"ts": at(hours=2)}])
+    report = telemetry.ingest_report(loads).where("feed = 'battery'")
     assert [tuple(row) for row in report.collect()] == [("battery", 1, DAY, 5, 2, 1, 2)]
 
 

@@ -109,11 +109,10 @@ def ingest(
     spark: SparkSession, landing: str, warehouse: str, day: date | None = None, output: str | None = None
 ) -> None:
     """Store the three telemetry feeds by day, or replace one day, and report what became of the rows."""
-    tables = Warehouse(spark, warehouse)
-    loads = telemetry.ingest(landing, tables, day)
+    loads = telemetry.ingest(landing, Warehouse(spark, warehouse), day)
     for load in loads:
         print(f"{load.path}: {load.rows} rows")
-    _deliver(telemetry.ingest_report(landing, tables, loads, day), output)
+    _deliver(telemetry.ingest_report(loads), output)
 
 
 @command

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltyard.keys import SITE, SITE_DAY
+from voltyard.keys import SITE_DAY
 from voltyard.operators.joins import stack
 from voltyard.operators.readings import feed_readings, filed_under, operating_date, rejection_reason, upsert_readings
 from voltyard.session import side_by_side
@@ -23,16 +23,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """What a load left behind: the table's ``path``, the ``days`` it replaced and the ``rows`` they now hold."""
+    """What a load left behind: the table's ``path`` and the number of ``rows`` in the days that it replaced.
+
+    ``filed`` is its input, with each row's day and reason for rejection, and ``stored`` is those days read back.
+    """
 
     feed: Feed
     path: str
-    days: list[date]
     rows: int
-
-
-def _of_day(landed: DataFrame, feed: Feed, target_date: date | None) -> DataFrame:
-    return landed if target_date is None else landed.where(filed_under(feed, target_date))
+    filed: DataFrame
+    stored: DataFrame
 
 
 def load_feed(landed: DataFrame, feed: Feed, warehouse: Warehouse, target_date: date | None = None) -> Load:
@@ -41,7 +41,8 @@ def load_feed(landed: DataFrame, feed: Feed, warehouse: Warehouse, target_date:
     Rows that cannot become readings are quarantined with the reason. The files of other days are not touched, and
     neither is a target date for which nothing has landed.
     """
-    landed = _of_day(landed, feed, target_date)
+    if target_date:
+        landed = landed.where(filed_under(feed, target_date))
     filed = landed.withColumns({"op_date": operating_date(feed), "reason": rejection_reason(feed)})
     days = days_in(filed)
     table = warehouse.readings(feed)
@@ -50,8 +51,9 @@ def load_feed(landed: DataFrame, feed: Feed, warehouse: Warehouse, target_date:
         partial(table.replace_days, feed_readings(feed, landed).withColumn("merge_action", F.lit("kept")), days),
         partial(warehouse.rejected_readings(feed).replace_days, filed.where("reason IS NOT NULL"), days),
     )
-    load = Load(feed, table.path, days, table.read(days).count())
-    log.info("stored %d %s readings of %d days in %s", load.rows, feed.name, len(days), load.path)
+    stored = table.read(days)
+    load = Load(feed, table.path, stored.count(), filed, stored)
+    log.info("stored %d %s readings of %d day(s) in %s", load.rows, feed.name, len(days), load.path)
     return load
 
 
@@ -63,23 +65,16 @@ def ingest(landing: str, warehouse: Warehouse, target_date: date | None = None)
     )
 
 
-def ingest_report(
-    landing: str, warehouse: Warehouse, loads: Sequence[Load], target_date: date | None = None
-) -> DataFrame:
+def ingest_report(loads: Sequence[Load]) -> DataFrame:
     """Account for every landed row, per feed, site and day: rejected, dropped as a repeat or superseded, or stored."""
 
     def tallies(load: Load) -> DataFrame:
-        feed = load.feed
-        landed = _of_day(feed.read(warehouse.spark, landing), feed, target_date).select(
-            *SITE,
-            operating_date(feed).alias("op_date"),
-            F.lit(True).alias("landed"),
-            rejection_reason(feed).isNotNull().alias("rejected"),
-        )
-        stored = warehouse.readings(feed).read(load.days).select(*SITE_DAY, F.lit(True).alias("stored"))
-        return stack(landed, stored).withColumn("feed", F.lit(feed.name))
+        return stack(
+            load.filed.select(*SITE_DAY, "reason", F.lit(True).alias("landed")),
+            load.stored.select(*SITE_DAY, F.lit(True).alias("stored")),
+        ).withColumn("feed", F.lit(load.feed.name))
 
-    landed, rejected, stored = (F.count_if(name) for name in ("landed", "rejected", "stored"))
+    landed, rejected, stored = F.count("landed"), F.count("reason"), F.count("stored")
     return (
         stack(*map(tallies, loads))
         .groupBy("feed", *SITE_DAY)

@@ -23,9 +23,7 @@ DELIVERIES_SQL = f"""(SELECT *, coalesce(sampled_at, received_at)::DATE AS op_da
 
 def ingest_telemetry(spark: SparkSession, landing: str, day: date | None = None) -> DataFrame:
     """Store the three telemetry feeds by day, and report what became of their rows."""
-    warehouse = inputs.scratch_warehouse(spark)
-    loads = telemetry.ingest(landing, warehouse, day)
-    return telemetry.ingest_report(landing, warehouse, loads, day)
+    return telemetry.ingest_report(telemetry.ingest(landing, inputs.scratch_warehouse(spark), day))
 
 
 INGEST_TELEMETRY_SQL = f"""

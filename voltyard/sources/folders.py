@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._location))
 
+    def any_child(self) -> "Folder | None":
+        entries = self._storage.listStatus(self._location)
+        return self.child(entries[0].getPath().getName()) if len(entries) else None
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file in the folder."""
         self._storage.create(self.child(name)._location).close()

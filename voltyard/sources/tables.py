@@ -77,15 +77,13 @@ class Table:
         ``rows`` must not be derived from this table; use :meth:`merge` for that.
         """
         self._recover()
-        stored = set(days).intersection(self.days())
-        if not stored:
-            self._write(rows)
-            return
-        with cached(rows):
-            self._write(rows)
-            emptied = stored.difference(days_in(rows, self.partition_by[0]))
-        for day in emptied:
-            no_rows(self.spark, self.schema).drop(*self.partition_by).write.parquet(self._day_path(day), "overwrite")
+        # File names are unique to a write, so a day that still has one of its old files got no new rows.
+        old_files = {day: Folder(self.spark, self._day_path(day)).any_child() for day in self.days() if day in days}
+        self._write(rows)
+        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+        for day, old_file in old_files.items():
+            if old_file and old_file.exists():
+                nothing.write.parquet(self._day_path(day), "overwrite")
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[date] | None:
         """Upsert: store ``combine`` of the updates together with the stored rows of the days that they touch.
