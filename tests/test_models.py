@@ -34,7 +34,8 @@ def test_price_forecast_ignores_the_held_out_prices(spark, odd_fleet):
     price = F.col("price_eur_mwh")
     changed = settled.withColumn("price_eur_mwh", F.when(F.col("op_date") == at().date(), -9 * price).otherwise(price))
     before, after = (
-        values(prices.backtest_last_day(rows), "site_id", "ts", "predicted_eur_mwh") for rows in (settled, changed)
+        values(prices.backtest_last_day(rows), "site_id", "ts", "predicted_eur_mwh")
+        for rows in (settled, changed.repartition(5))
     )
     assert before == after
     assert all(math.isfinite(predicted) for *_, predicted in before)

@@ -7,6 +7,7 @@ hour. All three are medians, so spikes, negative prices and flat days in the his
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltyard.functions.numeric import clamp
 from voltyard.keys import SITE, SITE_INSTANT
 from voltyard.operators.joins import broadcast_if_small
 from voltyard.operators.market import PRICE
@@ -14,10 +15,12 @@ from voltyard.session import checkpoint
 
 # Each effect, what it varies by, and the number of prices at which half of its median is trusted.
 _EFFECTS = (("hour_effect", ("hour",), 0), ("site_effect", SITE, 6), ("habit_effect", (*SITE, "hour"), 30))
+_GRID_LIMIT_EUR = 10_000.0
 
 
 def _median(value: str) -> Column:
-    return F.percentile_approx(value, 0.5, 1_000)
+    """The median to a tenth of a euro. On a finite grid its state is bounded, and row order cannot move it."""
+    return F.median(F.rint(10 * clamp(F.col(value), -_GRID_LIMIT_EUR, _GRID_LIMIT_EUR))) / 10
 
 
 def predict_prices(history: DataFrame, hours: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from voltyard.operators.joins import is_small
 from voltyard.sources.feeds import BATTERY, BATTERY_MEASURES, Feed
 
 LATE_AFTER_MINUTES = 60
+MERGE_ACTIONS = ("kept", "inserted", "updated")
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: str = "reading_id") -> DataFrame:
@@ -78,10 +79,12 @@ def upsert_readings(candidates: DataFrame, feed: Feed) -> DataFrame:
     keys = (*(MODULE_TICK if feed is BATTERY else SITE_INSTANT), "op_date")
     values = [name for name in candidates.columns if name not in (*keys, "merge_action")]
     stored_id = F.max(F.when(F.col("merge_action").isNotNull(), F.col("reading_id")))
+    # Aggregating the text itself would force a sort.
+    stored_action = F.coalesce(*(F.when(F.bool_or(F.col("merge_action") == name), name) for name in MERGE_ACTIONS))
     action = (
         F.when(stored_id.isNull(), "inserted")
         .when(F.max("reading_id") > stored_id, "updated")
-        .otherwise(F.max("merge_action"))
+        .otherwise(stored_action)
     )
     return candidates.groupBy(*keys).agg(
         *(F.max_by(name, "reading_id").alias(name) for name in values), action.alias("merge_action")
