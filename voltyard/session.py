@@ -58,6 +58,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as compressed Parquet: for large frames, and those of which steps read a few columns."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session deals a shuffle, which its owner has chosen to suit the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once. All of them finish before the first failure, if any, is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
