@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +36,13 @@ class Folder:
         """Leave an empty marker file in the folder."""
         self._storage.create(self.child(name)._location).close()
 
+    def write(self, name: str, content: bytes) -> str:
+        """Create a file in the folder and return its full URI."""
+        location = self._storage.makeQualified(self.child(name)._location)
+        with closing(self._storage.create(location)) as stream:
+            stream.write(content)
+        return location.toString()
+
     def temporary_child(self, prefix: str) -> "Folder":
         """Create a uniquely named folder that is removed when the application ends."""
         folder = self._new_child(prefix)
