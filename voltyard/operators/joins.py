@@ -7,7 +7,7 @@ Counting the small side first costs one narrow job and saves that shuffle, toget
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltyard.session import checkpoint
@@ -30,6 +30,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def summary_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The aggregates per key, for joining back to rows among which a key may be hot.
+
+    Spark splits a hot key only if both sides of the join are shuffled for it. Grouping by a struct of the keys keeps
+    it from reusing the aggregate's partitioning instead.
+    """
+    return rows.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates).select("_keys.*", "*").drop("_keys")
+
+
 def groups_larger_than(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """The keys of the groups with more than ``size`` rows."""
     return rows.groupBy(*keys).count().where(F.col("count") > size).select(*keys)
