@@ -51,7 +51,7 @@ class Booster:
     trees: int = 60
     depth: int = 4
     rate: float = 0.2
-    bins: int = 64
+    bins: int = 256
     shrinkage: float = 1.0
     min_leaf_rows: int = 3
     min_gain: float = 1.0

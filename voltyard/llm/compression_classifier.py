@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltyard.llm.text import per_text
@@ -17,93 +17,123 @@ from voltyard.llm.training import labelled_sample
 from voltyard.session import materialize
 
 # Texts are compressed in passages. In one piece, a long text would serve as its own dictionary and hide the difference.
-PASSAGE_BYTES = 1024
-DICTIONARY_BYTES = 64 * 1024
+PASSAGE_BYTES = 512
+DICTIONARY_BYTES = 32 * 1024
+# Dictionaries are built once of words and once of phrases, and the pair that tells the labels apart better is kept.
+SEGMENT_BYTES = (16, 256)
 LEVEL = 3
+# A few bytes prove little, so every text is judged as if it had this much typical text besides its own.
+PRIOR_BYTES = 128
 ACCEPT_FROM = 0.3
 
+# Fewer passages than this cannot be condensed, and are their own dictionary.
+_MIN_PASSAGES = 16
+_JUDGEMENT = "saved long, size long, advantage double, score double"
+
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, and the points of the rising curve that leads from an advantage to a score."""
+    """The two dictionaries, the ``typical`` advantage, and the rising curve from an advantage to a score."""
 
     good: bytes
     bad: bytes
+    typical: float = 0.0
     advantages: tuple[float, ...] = (0.0,)
     scores: tuple[float, ...] = (0.5,)
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_passages: int = 4_000
+        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_passages: int = 8_000
     ) -> "CompressionClassifier":
         """Learn from ``labels`` (``doc_id``, ``quality``) of at most ``max_rows`` documents that are not held out.
 
         Half of them give the dictionaries, each from at most ``max_passages`` passages; the other half calibrates.
-        Without text of both kinds nothing can be told apart, and every text scores the share of good labels.
+        Without text of both kinds nothing can be told apart, and texts score the share of good labels, or else 0.5.
         """
-        sample = materialize(labelled_sample(docs, labels, max_rows))
+        sample = materialize(labelled_sample(docs, labels, max_rows).where("text != ''"))
         calibrates = F.pmod(F.hash("doc_id"), F.lit(2)) == 0
-        good, bad = (
-            _dictionary(sample.where(~calibrates & (F.col("quality") == quality)), max_passages) for quality in (1, 0)
-        )
-        model = cls(good, bad) if good and bad else cls(b"", b"")
-        seen = model.score(sample.where(calibrates)).select("advantage", "quality").toArrow()
-        if not seen.num_rows:
-            return model
-        advantages, scores = isotonic_curve(seen["advantage"].to_numpy(), seen["quality"].to_numpy())
-        # The end points keep texts in order beyond those that were seen.
-        advantages, scores = (advantages[0] - 1, *advantages, advantages[-1] + 1), (0.0, *scores, 1.0)
-        return replace(model, advantages=advantages, scores=scores)
+        good, bad = (_passages(sample.where(~calibrates).where(f"quality = {label}"), max_passages) for label in (1, 0))
+        candidates = (cls(*_dictionaries(good, bad, segment)) for segment in SEGMENT_BYTES)
+        return min((model._calibrated(sample.where(calibrates)) for model in candidates), key=lambda fit: fit[1])[0]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``advantage`` and ``score``, the probability that the whole ``text`` is good.
 
-        A null or empty text has the advantage 0. Every row is scored on its own, so repeated rows stay repeated.
+        A null or empty text scores 0. Every row is scored on its own, so repeated rows stay repeated.
         """
-        judged = docs.withColumn("score", per_text(self._judge, "advantage double, score double"))
+        judged = docs.withColumn("score", self._judgement())
         return judged.withColumns({"advantage": F.col("score.advantage"), "score": F.col("score.score")})
 
     def keep_good(self, docs: DataFrame, threshold: float = ACCEPT_FROM) -> DataFrame:
         """The rows, unchanged, that score ``threshold`` or more."""
-        return docs.where(per_text(self._judge, "advantage double, score double")["score"] >= threshold)
+        return docs.where(self._judgement()["score"] >= threshold)
+
+    def _calibrated(self, sample: DataFrame) -> tuple["CompressionClassifier", float]:
+        """These dictionaries with the curve that fits the labelled sample, and its mean squared error there."""
+        seen = sample.select("quality", self._judgement().alias("judged")).select("quality", "judged.*").toArrow()
+        if not seen.num_rows:
+            return self, 0.0
+        saved, size, labels = (seen[name].to_numpy() for name in ("saved", "size", "quality"))
+        model = replace(self, typical=float(np.median(saved / size)))
+        observed = model._advantage(saved, size)
+        advantages, scores = isotonic_curve(observed, labels)
+        # The end points keep texts in order beyond those that were seen.
+        advantages, scores = (advantages[0] - 1, *advantages, advantages[-1] + 1), (0.0, *scores, 1.0)
+        error = np.sort((np.interp(observed, advantages, scores) - labels) ** 2).mean()
+        return replace(model, advantages=advantages, scores=scores), error
+
+    def _advantage(self, saved: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return (saved + self.typical * PRIOR_BYTES) / (size + PRIOR_BYTES)
+
+    def _judgement(self) -> Column:
+        return per_text(self._judge, _JUDGEMENT)
 
     def _judge(self, texts: pa.Array) -> pa.Array:
         with_good, with_bad = _compressor(self.good).compress, _compressor(self.bad).compress
-        advantage = np.zeros(len(texts))
+        saved, size = np.zeros((2, len(texts)), np.int64)
         for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
             passages = (text[start : start + PASSAGE_BYTES] for start in range(0, len(text), PASSAGE_BYTES))
-            saved = sum(len(with_bad(passage)) - len(with_good(passage)) for passage in passages)
-            advantage[row] = saved / max(len(text), 1)
-        score = np.interp(advantage, self.advantages, self.scores)
-        return pa.StructArray.from_arrays([advantage, score], ["advantage", "score"])
+            saved[row] = sum(len(with_bad(passage)) - len(with_good(passage)) for passage in passages)
+            size[row] = len(text)
+        advantage = self._advantage(saved, size)
+        score = np.interp(advantage, self.advantages, self.scores) * (size > 0)
+        return pa.StructArray.from_arrays([saved, size, advantage, score], ["saved", "size", "advantage", "score"])
 
 
 def isotonic_curve(values: np.ndarray, labels: np.ndarray) -> tuple[list[float], list[float]]:
-    """The best rising fit of 0/1 labels, by pooling adjacent violators: each pool's mean value and its share of ones.
+    """The best rising fit of 0/1 labels, by pooling adjacent violators: where each pool begins and ends, and its share.
 
-    Shares are kept away from 0 and 1 by half a row of the sample, since no sample proves certainty.
+    A ramp with the weight of one row is blended in, so the curve also rises within a pool and never claims certainty.
     """
     distinct, places = np.unique(values, return_inverse=True)
-    rows = np.bincount(places)
-    pools: list[np.ndarray] = []
-    for pool in np.column_stack([rows, np.bincount(places, labels), distinct * rows]):
-        while pools and pools[-1][1] * pool[0] >= pool[1] * pools[-1][0]:
-            pool = pool + pools.pop()
-        pools.append(pool)
-    rows, ones, sums = np.transpose(pools)
-    return (sums / rows).tolist(), ((ones / rows * len(values) + 0.5) / (len(values) + 1)).tolist()
-
-
-def _dictionary(sample: DataFrame, max_passages: int) -> bytes:
-    """A dictionary from passages of the sample. Each text gives its first before any gives its second, and so on."""
+    pools: list[tuple[float, float, float, float]] = []
+    for last, rows, ones in zip(distinct.tolist(), np.bincount(places).tolist(), np.bincount(places, labels).tolist()):
+        first = last
+        while pools and pools[-1][3] * rows >= ones * pools[-1][2]:
+            first, _, more_rows, more_ones = pools.pop()
+            rows, ones = rows + more_rows, ones + more_ones
+        pools.append((first, last, rows, ones))
+    shares = {end: ones / rows for first, last, rows, ones in pools for end in (first, last)}
+    ramp = np.linspace(0, 1, len(shares) + 2)[1:-1]
+    return list(shares), ((np.array(list(shares.values())) * len(values) + ramp) / (len(values) + 1)).tolist()
+
+
+def _passages(sample: DataFrame, max_passages: int) -> list[bytes]:
+    """Passages of the sample's texts. Each text gives its first before any gives its second, and so on."""
     content = F.col("text").cast("binary")
     starts = F.explode(F.sequence(F.lit(1), F.length(content), F.lit(PASSAGE_BYTES))).alias("start")
-    cut = sample.where("text != ''").select("doc_id", "text", starts)
+    cut = sample.select("doc_id", "text", starts)
     cut = cut.select("start", "doc_id", F.substring(content, F.col("start"), PASSAGE_BYTES).alias("passage"))
-    passages = [bytes(row.passage) for row in cut.orderBy("start", F.xxhash64("doc_id")).take(max_passages)]
-    if sum(map(len, passages)) <= DICTIONARY_BYTES:
-        return b"".join(passages)
-    return zstandard.train_dictionary(DICTIONARY_BYTES, passages, k=256, d=8, level=LEVEL).as_bytes()
+    return [bytes(row.passage) for row in cut.orderBy("start", F.xxhash64("doc_id")).take(max_passages)]
+
+
+def _dictionaries(good: list[bytes], bad: list[bytes], segment: int) -> list[bytes]:
+    """Two dictionaries of one size, since a larger one would win by its size alone."""
+    available = min(sum(map(len, passages)) for passages in (good, bad))
+    if available < _MIN_PASSAGES * PASSAGE_BYTES:
+        return [b"".join(passages)[:available] for passages in (good, bad)]
+    size = min(DICTIONARY_BYTES, available // 2)
+    return [zstandard.train_dictionary(size, own, k=segment, d=6, level=LEVEL).as_bytes() for own in (good, bad)]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
