@@ -5,15 +5,21 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltyard.llm.chat import ChatFormat, read_back
 from voltyard.llm.compression_classifier import ACCEPT_FROM, CompressionClassifier
+from voltyard.llm.embedding_dedup import EmbeddingDedup
 from voltyard.llm.encoding import tokenizer_file
 from voltyard.llm.jaccard_join import JaccardJoin
+from voltyard.llm.language_id import LanguageIdentifier, TextModel
 from voltyard.llm.mixing import Mix, SizedCorpus
 from voltyard.llm.packing import pack
 from voltyard.llm.quality_rules import VERDICT, QualityRules
+from voltyard.llm.style_tree import extract_main_text
+from voltyard.llm.token_counts import UnigramModel, count_tokens
 from voltyard.llm.training import held_out
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (1, 2, 3)
 
@@ -45,6 +51,48 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations into training windows, and read each one back from them."""
+    return read_back(ChatFormat(tokenizer_file(TRAINING_TOKENIZER)).windows(conversations))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's group of near duplicates within its label."""
+    return EmbeddingDedup().groups(read_table(spark, folder, "embeddings"))
+
+
+EMBEDDING_GROUPS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0),
+links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other_id FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id <> b.vec_id
+      AND CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) >= 0.93 END),
+reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION SELECT other_id, origin FROM reached JOIN links USING (vec_id) WHERE origin < other_id)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, min(origin) = vec_id AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of unigram tokens in each document."""
+    model = UnigramModel.from_sentencepiece(tokenizer_file(COUNTING_TOKENIZER))
+    return count_tokens(read_table(spark, folder, "documents"), model).select("doc_id", "n_tokens", "n_pre_tokens")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page (by ``page_id``) and document (by ``doc_id``), learnt from those not held out."""
+    docs = read_table(spark, folder, "documents")
+    identifier = LanguageIdentifier(TextModel.fit(docs.where(~held_out())))
+    pages = identifier.page_evidence(read_table(spark, folder, "pages"))
+    found = identifier.fuse(identifier.document_evidence(docs).unionByName(pages, allowMissingColumns=True))
+    return found.select("doc_id", "page_id", "lang", "confidence", "text_lang", "declared", "host")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be good, by how well it compresses with good and with bad text."""
     scored = trained_classifier(spark, folder).score(read_table(spark, folder, "documents"))
@@ -74,6 +122,11 @@ SELECT *, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed FRO
 """
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without its site's template."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each part of each document lies in the training sequences."""
     return packing_manifest(read_table(spark, folder, "documents"))
