@@ -13,7 +13,7 @@ from voltyard.llm import voronoi
 from voltyard.llm.arrays import offsets_of
 from voltyard.llm.jaccard_join import JaccardJoin
 from voltyard.llm.queries import near_duplicate_groups, read_table
-from voltyard.llm.voronoi import Sets, join_region, split
+from voltyard.llm.voronoi import Region, Sets, spanning_links, split
 from voltyard.operators import joins
 
 
@@ -65,14 +65,13 @@ def test_recursive_splitting_loses_no_link_of_a_host(monkeypatch, similarity, se
     sets = [set(range(start, start + dice.randint(12, 20))) for start in dice.choices(range(90), k=150)]
     hosts = np.array([dice.random() < 0.7 for _ in sets])
 
-    def found(hosts, spanning):
-        links = np.concatenate(list(join_region(flat(sets), np.arange(len(sets)), hosts, similarity, spanning)))
-        return set(map(tuple, np.sort(links).tolist()))
+    def found(join, hosts):
+        return set(map(tuple, np.sort(join(flat(sets), [Region(np.arange(len(sets)), hosts)], similarity)).tolist()))
 
     expected = all_links(sets, similarity)
-    assert found(hosts, spanning=False) == {(i, j) for i, j in expected if hosts[i] or hosts[j]}
-    enough = found(np.ones_like(hosts), spanning=True)
-    assert enough <= expected
+    assert found(voronoi.all_links, hosts) == {(i, j) for i, j in expected if hosts[i] or hosts[j]}
+    enough = found(spanning_links, np.ones_like(hosts))
+    assert len(enough) < len(sets)
     assert components_of(range(150), enough) == components_of(range(150), expected)
 
 
@@ -87,10 +86,12 @@ def test_a_split_parts_distant_sets_and_copies_only_those_near_a_border():
     assert [cell.members[cell.hosts].tolist() for cell in cells] == [[2, 4], [3], [5]]
 
 
-def test_a_crowd_of_near_copies_takes_a_linear_number_of_links():
-    sets = [{*range(50), 1000 + number} for number in range(2000)]
-    links = np.concatenate(list(join_region(flat(sets), np.arange(2000), np.ones(2000, bool), Fraction(3, 4), True)))
-    assert len(links) < voronoi.PIVOTS * 2000
+def test_a_crowd_of_near_copies_takes_one_split_and_one_link_each(monkeypatch):
+    splits = []
+    monkeypatch.setattr(voronoi, "split", lambda *arguments: splits.append(1) or split(*arguments))
+    sets = flat([{*range(50), 1000 + number} for number in range(2000)])
+    assert len(spanning_links(sets, [Region(np.arange(2000), np.ones(2000, bool))], Fraction(3, 4))) == 1999
+    assert len(splits) == 1
 
 
 @pytest.mark.parametrize("task_bytes", [2 << 20, 40_000], ids=["within tasks", "split across tasks, then tiles"])
@@ -112,8 +113,8 @@ def test_pairs_are_all_links_at_another_width_and_similarity(spark, texts):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long_text = " ".join(made_up_words(random.Random(4), 60_000))
-    rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (None, "a b"), (7, None), (8, ""), (9, "c"), (9, "a b")]
-    rows += [(1, long_text), (2, long_text + " more")]
+    rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (None, "a b"), (None, "a b"), (7, None), (8, "")]
+    rows += [(9, "c"), (9, "a b"), (1, long_text), (2, long_text + " more")]
     docs = with_clashing(frame(spark, "doc_id long, text string", rows), "row", "count", "node")
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns

@@ -19,7 +19,7 @@ from voltyard.llm.components import connected_components
 from voltyard.llm.families import families, tally_shingles
 from voltyard.llm.tasks import Batches, map_batches, map_groups
 from voltyard.llm.text import shingle_sets, whole_text
-from voltyard.llm.voronoi import NO_CELL, PIVOTS, Sets, join_region, split
+from voltyard.llm.voronoi import NO_CELL, PIVOTS, Connections, Region, Sets, all_links, spanning_links, split
 from voltyard.operators.joins import broadcast_if_small, stack
 from voltyard.session import materialize
 
@@ -105,7 +105,7 @@ class JaccardJoin:
                 finishing.append(_tiles(members))
                 break
             finishing.append(_tiles(members.where("blocks = 1")))
-            outcome = materialize(self._split_in_blocks(members.where("blocks > 1")))
+            outcome = materialize(self._split_in_blocks(members.where("blocks > 1"), spanning))
             links.append(outcome.where("other_id IS NOT NULL").select("doc_id", "other_id"))
             members = outcome.where("other_id IS NULL").drop("other_id")
         tiles = stack(*finishing).repartition("region").sortWithinPartitions("region")
@@ -131,7 +131,7 @@ class JaccardJoin:
             "region", by_rim.alias("by_rim"), blocks(weight).alias("blocks"), blocks(hosts).alias("host_blocks")
         )
 
-    def _split_in_blocks(self, members: DataFrame) -> DataFrame:
+    def _split_in_blocks(self, members: DataFrame, spanning: bool) -> DataFrame:
         """Split large regions. Each block of a region gets a copy of the same pivots, so all agree on the cells.
 
         The result holds the members of the cells, and the pivots' links as the rows that have an ``other_id``.
@@ -144,16 +144,21 @@ class JaccardJoin:
             .select("region", _each("blocks").alias("block"), "seat", "pivot.*")
         )
         dealt = members.select("region", _one_of("blocks").alias("block"), "draw", "doc_id", "text", "weight", "host")
-        outcome = map_groups(stack(pivots, dealt), ["region", "block"], self._split_block, SPLIT)
+        split_block = partial(self._split_block, spanning=spanning)
+        outcome = map_groups(stack(pivots, dealt), ["region", "block"], split_block, SPLIT)
         return outcome.withColumn("region", F.xxhash64("region", "cell")).drop("cell")
 
-    def _split_block(self, block: pa.Table) -> pa.Table:
+    def _split_block(self, block: pa.Table, spanning: bool) -> pa.Table:
         block = block.sort_by("seat")
         seats = block.num_rows - block["seat"].null_count
         draws = block["draw"].to_numpy()
         block = block.filter((np.arange(len(draws)) < seats) | ~np.isin(draws, draws[:seats]))
         sets = Sets(*shingle_sets(block["text"].combine_chunks(), self.width))
         links, cells = split(sets, block["host"].to_numpy(), np.arange(seats), self._threshold)
+        if spanning:
+            connections = Connections(block.num_rows)
+            connections.add(links)
+            links = connections.forest()
         ends = block["doc_id"].to_numpy()[links]
         parts = [pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})]
         for cell in cells or [NO_CELL]:
@@ -163,16 +168,13 @@ class JaccardJoin:
         return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
     def _finish(self, batches: Batches, spanning: bool) -> Batches:
-        similarity = self._threshold
+        join, similarity = spanning_links if spanning else all_links, self._threshold
         for rows in _whole_regions(batches):
-            sets = Sets(*shingle_sets(rows["text"], self.width))
             doc_ids, hosts = rows["doc_id"].to_numpy(), rows["host"].to_numpy(zero_copy_only=False)
-            draws, offsets = scramble(doc_ids.view(np.uint64)), run_offsets(rows["region"].to_numpy())
-            found = [np.empty((0, 2), np.int64)]
-            for start, end in zip(offsets[:-1], offsets[1:]):
-                members = start + np.argsort(draws[start:end])
-                found.extend(join_region(sets, members, hosts[members], similarity, spanning))
-            ends = doc_ids[np.concatenate(found)]
+            region = rows["region"].to_numpy()
+            shuffled = np.split(np.lexsort((scramble(doc_ids.view(np.uint64)), region)), run_offsets(region)[1:-1])
+            regions = [Region(members, hosts[members]) for members in shuffled]
+            ends = doc_ids[join(Sets(*shingle_sets(rows["text"], self.width)), regions, similarity)]
             yield pa.record_batch({"doc_id": ends[:, 0], "other_id": ends[:, 1]})
 
 

@@ -4,7 +4,6 @@ The Jaccard distance ``1 - intersection / union`` obeys the triangle inequality.
 ``reach``. A region has *hosts* and *guests*, and is responsible for every link that has a host at one end.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -33,6 +32,13 @@ class Sets(NamedTuple):
         return Sets(self.values[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
 
 
+class Region(NamedTuple):
+    """The row numbers of some sets, and which of them are hosts."""
+
+    members: np.ndarray
+    hosts: np.ndarray
+
+
 class Cell(NamedTuple):
     """A region that a split has made. ``core`` marks the members that are linked with the cell's pivot."""
 
@@ -97,21 +103,61 @@ def _spread_out(distance: np.ndarray, radius: float) -> np.ndarray:
     return np.array(centres)
 
 
-def join_region(
-    sets: Sets, members: np.ndarray, hosts: np.ndarray, similarity: Fraction, spanning: bool
-) -> Iterator[np.ndarray]:
-    """All links of a region's hosts, as pairs of row numbers in ``sets``, by splitting it until no host is left.
+class Connections:
+    """Which of some numbered members the links so far have connected."""
+
+    def __init__(self, members: int):
+        self._parents = np.arange(members)
+
+    def roots(self, members: np.ndarray) -> np.ndarray:
+        """For each member, the first one that it is connected with."""
+        roots = self._parents[members]
+        while (roots != (above := self._parents[roots])).any():
+            self._parents[members] = roots = above
+        return roots
 
-    With ``spanning``, links within a core are left out: its members are already connected through their pivot. All
-    other links have an end on the rim, so the rim takes over as the hosts whenever it is the smaller of the two.
+    def add(self, links: np.ndarray) -> None:
+        while len(links):
+            links = np.sort(self.roots(links))
+            links = links[links[:, 0] < links[:, 1]]
+            np.minimum.at(self._parents, links[:, 1], links[:, 0])
+
+    def forest(self) -> np.ndarray:
+        """Pairs that connect the same members as all links do: at most one for each member."""
+        members = np.flatnonzero(self._parents != np.arange(len(self._parents)))
+        return np.column_stack([members, self.roots(members)])
+
+
+def all_links(sets: Sets, regions: list[Region], similarity: Fraction) -> np.ndarray:
+    """Every link of the regions' hosts, as pairs of row numbers in ``sets``, by splitting until no host is left."""
+    found, waiting = [np.empty((0, 2), int)], list(regions)
+    while waiting:
+        links, cells = _split_region(sets, waiting.pop(), similarity)
+        found.append(links)
+        waiting += cells
+    return np.concatenate(found)
+
+
+def spanning_links(sets: Sets, regions: list[Region], similarity: Fraction) -> np.ndarray:
+    """Pairs that connect what ``all_links`` would, without the comparisons that could add nothing.
+
+    Links within a cell's largest connected group are not needed. All others have an end outside that group, so the
+    members outside it take over as the hosts whenever they are fewer.
     """
-    regions = [(members, hosts)]
-    while regions:
-        members, hosts = regions.pop()
-        if not hosts.any() or len(members) < 2:
-            continue
-        links, cells = split(sets.take(members), hosts, np.flatnonzero(hosts)[:PIVOTS], similarity)
-        yield members[links]
-        for cell in cells:
-            rim = ~cell.core
-            regions.append((members[cell.members], rim if spanning and rim.sum() < cell.hosts.sum() else cell.hosts))
+    connections, waiting = Connections(len(sets.sizes)), list(regions)
+    while waiting:
+        links, cells = _split_region(sets, waiting.pop(), similarity)
+        connections.add(links)
+        for members, hosts in cells:
+            roots = connections.roots(members)
+            apart = roots != np.bincount(roots).argmax()
+            waiting.append(Region(members, apart if apart.sum() < hosts.sum() else hosts))
+    return connections.forest()
+
+
+def _split_region(sets: Sets, region: Region, similarity: Fraction) -> tuple[np.ndarray, list[Region]]:
+    members, hosts = region
+    if not hosts.any():
+        return np.empty((0, 2), int), []
+    links, cells = split(sets.take(members), hosts, np.flatnonzero(hosts)[:PIVOTS], similarity)
+    return members[links], [Region(members[cell.members], cell.hosts) for cell in cells if len(cell.members) > 1]
