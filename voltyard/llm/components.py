@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltyard.operators.joins import summary_to_join
 from voltyard.session import materialize
 
 
@@ -26,7 +27,7 @@ def _downwards(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return summary_to_join(edges, ["high"], F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from voltyard.llm.arrays import (
 from voltyard.llm.components import connected_components
 from voltyard.llm.tasks import Batches, map_batches, map_groups
 from voltyard.llm.text import shingle_sets
+from voltyard.operators.joins import summary_to_join
 from voltyard.session import materialize, shuffle_partitions
 
 BATCH_BYTES = 8 << 20
@@ -84,7 +85,7 @@ def families(docs: DataFrame, sizes: DataFrame, common: np.ndarray, width: int,
         .where(F.col("in_head") & F.col("circle").isNotNull())
         .select("doc_id", "circle")
     )
-    leaders = heads.groupBy("circle").agg(F.min("doc_id").alias("leader"))
+    leaders = summary_to_join(heads, ["circle"], F.min("doc_id").alias("leader"))
     related = connected_components(heads.join(leaders, "circle").select("doc_id", "leader")).toDF("doc_id", "family")
     return related.union(related.select("family", "family").distinct())
 
