@@ -34,7 +34,7 @@ from voltyard.llm.components import connected_components
 from voltyard.llm.tasks import Batches, map_batches, map_groups
 from voltyard.llm.text import shingle_sets
 from voltyard.operators.joins import summary_to_join
-from voltyard.session import materialize, shuffle_partitions
+from voltyard.session import materialize
 
 BATCH_BYTES = 8 << 20
 SHINGLES_PER_BUCKET = 2_000_000
@@ -69,9 +69,8 @@ def families(docs: DataFrame, sizes: DataFrame, common: np.ndarray, width: int,
     post = partial(
         _post, common=spark.sparkContext.broadcast(common), buckets=buckets, width=width, similarity=similarity
     )
-    posted = map_batches(docs, post, f"bucket long, prints binary, holders binary, {SHARES}")
-    posted = posted.repartition(max(buckets, shuffle_partitions(spark)), "bucket")
-    shares = map_groups(posted, ["bucket"], _count_bucket, SHARES)
+    posted = map_batches(docs, post, f"bucket int, prints binary, holders binary, {SHARES}")
+    shares = map_groups(posted.repartitionById(buckets, "bucket"), ["bucket"], _count_bucket, SHARES)
     shares = shares.groupBy("doc_id", "frequency", "circle").agg(F.sum("shingles").alias("shingles"))
     document = Window.partitionBy("doc_id")
     from_the_end = document.orderBy(F.desc("frequency"), F.desc("circle"))
@@ -126,7 +125,7 @@ def _post(batches: Batches, common: Broadcast, buckets: int, width: int, similar
 def _posted(bucket: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     parcel = dict.fromkeys(("prints", "holders"), pa.nulls(len(bucket), pa.binary()))
     share = dict.fromkeys(SHARE_COLUMNS, pa.nulls(len(bucket), pa.int64()))
-    return pa.record_batch({"bucket": bucket.astype(np.int64), **parcel, **share, **columns})
+    return pa.record_batch({"bucket": bucket.astype(np.int32), **parcel, **share, **columns})
 
 
 def _parcels(shingles: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch:
