@@ -40,7 +40,7 @@ def test_shingle_sets_overlap_as_the_shingles_do(texts, width):
     expected = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in sequences]
     found = rows_of(*shingle_sets(pa.array(texts), width))
     assert list(map(len, found)) == list(map(len, expected))
-    assert [len({*one} & {*other}) for one in found for other in found] == [len(a & b) for a in expected for b in expected]
+    assert [len({*a} & {*b}) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
 
 
 def test_slices_cover_all_texts_and_cut_none():

@@ -22,7 +22,8 @@ TEMPLATES = {
         <section id=comments><article><p>{other} {other} {other}</article></section></main><aside>{other}</aside>""",
     "classes.test": """<div id=topNav>{other}</div><div class=cookie_notice>We use cookies</div>
         <div class="page has-sidebar"><div class=post-{number}><h1>{title}</h1>{body}</div>
-        <div class=sidebar><p>Short and new: {number}</div></div><form><label>Name</label><button>Send</button></form>""",
+        <div class=sidebar><p>Short and new: {number}</div></div>
+        <form><label>Name</label><button>Send</button></form>""",
     "nameless.test": """<div class=a><p>Welcome to the one site that tells you all there is to know, every day.</div>
         <div class=b><h1>{title}</h1><div class=c>Printed on day {number}. All rights are reserved.</div>{body}</div>
         <div class=d><ul><li><a href=x>{other}</a><li><a href=y>{other}</a></ul></div><div class=e>{other}</div>""",
@@ -75,11 +76,12 @@ def test_a_block_is_template_only_where_its_own_site_repeats_it(spark):
     def html(story):
         return f"<article><p>{story}</p><div class=x>Read on</div></article>"
 
-    rows = [(number, "http://many.test", html(word)) for number, word in enumerate(["First story", "Second", "Third one"])]
+    stories = ["First story", "Second", "Third one"]
+    rows = [(number, "http://many.test", html(story)) for number, story in enumerate(stories)]
     rows += [(3, "http://once.test", html("Alone")), (4, None, html("No address")), (5, None, html("None either"))]
     rows += [(6, "http://copies.test", html("The same on every page"))] * 3
     assert values(extract_main_text(frame(spark, PAGES, rows)), "text", by=["page_id"]) == [
-        *("First story", "Second", "Third one"),
+        *stories,
         *(f"{story}\nRead on" for story in ["Alone", "No address", "None either"] + ["The same on every page"] * 3),
     ]
 

@@ -22,7 +22,8 @@ DOCUMENTS = "doc_id long, text string, source string"
 def identifier(spark):
     dice = random.Random(7)
     rows = [(lang, prose(dice, 300, own)) for lang, own in SYLLABLES.items() for _ in range(5)]
-    return LanguageIdentifier(TextModel.fit(frame(spark, "lang string, text string", [*rows, (None, "x"), ("de", None)])))
+    rows += [(None, "x"), ("de", None)]
+    return LanguageIdentifier(TextModel.fit(frame(spark, "lang string, text string", rows)))
 
 
 def page(text, declared=None):
@@ -94,7 +95,8 @@ def test_odd_documents_each_get_a_language_from_their_whole_text(spark, identifi
 def test_empty_tables(spark):
     untrained = LanguageIdentifier(TextModel.fit(frame(spark, "lang string, text string", [])))
     assert untrained.fuse(untrained.page_evidence(frame(spark, PAGES, []))).collect() == []
-    assert values(untrained.fuse(untrained.document_evidence(frame(spark, DOCUMENTS, [(1, "a", "b")]))), "lang") == ["und"]
+    evidence = untrained.document_evidence(frame(spark, DOCUMENTS, [(1, "a", "b")]))
+    assert values(untrained.fuse(evidence), "lang") == ["und"]
 
 
 def test_parts_of_an_address(spark):

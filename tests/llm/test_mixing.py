@@ -24,7 +24,8 @@ def rows():
     dice = random.Random(22)
     sources = ["hot"] * 90 + ["mid"] * 25 + ["tiny", "unwanted"] + [None] * 20
     sizes = [3000] + [dice.randrange(1, 80) for _ in sources[1:]]
-    texts = [" " + "".join(f"w{n}.{at}é{dice.choice([' ', '\n', ' \x0b'])}" for at in range(size)) for n, size in enumerate(sizes)]
+    gaps = [" ", "\n", " \x0b"]
+    texts = [" " + "".join(f"w{n}.{at}é{dice.choice(gaps)}" for at in range(size)) for n, size in enumerate(sizes)]
     return [*zip(range(len(texts)), sources, texts), (900, "blank", None), (901, "hot", ""), (None, "mid", "no id")]
 
 

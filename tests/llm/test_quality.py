@@ -111,7 +111,8 @@ def test_statistics_equal_those_counted_one_by_one(texts):
 
 
 def test_verdicts_on_the_sample_corpus(spark, medium_corpus):
-    found = queries.quality_verdicts(spark, medium_corpus).join(queries.read_table(spark, medium_corpus, "labels"), "doc_id")
+    labels = queries.read_table(spark, medium_corpus, "labels")
+    found = queries.quality_verdicts(spark, medium_corpus).join(labels, "doc_id")
     unseen = found.where(held_out() & ~F.col("base_failed")).toPandas()
     assert 0 < unseen.quality.mean() < 1
     assert (unseen.kept == unseen.quality).mean() >= 0.98

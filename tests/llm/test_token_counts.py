@@ -52,7 +52,8 @@ def test_shared_scores_give_each_word_its_own_best_cut(pieces, words, byte_fallb
 
 
 def test_each_prefix_is_one_node():
-    assert list(Trie(["tent", "ten", "tea", "to", "ten"]).branches()) == [(0, "tea"), (2, "ten"), (3, "tent"), (1, "to")]
+    trie = Trie(["tent", "ten", "tea", "to", "ten"])
+    assert list(trie.branches()) == [(0, "tea"), (2, "ten"), (3, "tent"), (1, "to")]
 
 
 def test_the_likeliest_cut_wins_over_the_shortest():

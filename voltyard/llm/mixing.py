@@ -219,7 +219,7 @@ class Mix:
         Where the last epoch takes only some of a document's blocks, ``text`` holds just those words, each with the
         white space after it. All other columns are unchanged.
         """
-        spans = F.sort_array(F.collect_list(F.struct("start", "length")))
+        spans = F.sort_array(F.collect_list(F.struct("start", "length").cast("struct<start: int, length: int>")))
         takes = self._pieces().groupBy("source_no", "position", "print", "size", "epoch")
         takes = takes.agg(F.when(F.sum("length") < F.col("size"), spans).alias("spans")).select("print", "spans")
         docs = self._corpus.docs
@@ -231,7 +231,7 @@ class Mix:
         words = F.when(cut, F.regexp_extract_all("row.text", F.lit(r"\S+\s*"), 0))
         # The generator keeps Spark from finding the words anew for each span.
         rows = rows.select("row", "spans", F.explode(F.array(words)).alias("words"))
-        kept = F.transform("spans", lambda span: F.slice("words", (span.start + 1).cast("int"), span.length.cast("int")))
+        kept = F.transform("spans", lambda span: F.slice("words", span.start + 1, span.length))
         text = F.when(cut, F.array_join(F.flatten(kept), "")).otherwise(F.col("row.text"))
         return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -254,7 +254,8 @@ class Mix:
         totals = rows.groupBy("source_no", "range").agg(F.sum("size").alias("size"))
         starts = totals.select("source_no", "range", words_before("source_no", by=["range"]).alias("before"))
         position = F.col("before") + words_before("source_no", "range", by=["order", "print"])
-        return rows.join(starts, ["source_no", "range"]).withColumn("position", position).drop("order", "range", "before")
+        placed = rows.join(starts, ["source_no", "range"]).withColumn("position", position)
+        return placed.drop("order", "range", "before")
 
     def _pieces(self) -> DataFrame:
         width = self._schedule.block_words
