@@ -74,7 +74,7 @@ class JaccardJoin:
             once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
             least = once.agg(F.min_by(F.struct("*"), whole_text()).alias("row")).select("row.*")
             kept = kept.join(repeated, "doc_id", "left_anti").unionByName(least)
-        return kept.to(docs.schema)
+        return kept.select(*(f"`{name}`" for name in docs.columns))
 
     @property
     def _threshold(self) -> Fraction:
