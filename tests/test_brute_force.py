@@ -109,6 +109,8 @@ def test_large_groups_get_the_same_statistics_and_scores(spark, odd_fleet, monke
         (anomalies.thermal_anomalies, thermal.THERMAL_ANOMALIES_SQL),
     ]:
         assert_same_rows(operator(scans, max_task_rows=5).toArrow(), run_sql(sql, odd_fleet))
+    modules = anomalies.module_anomalies(inputs.battery(spark, odd_fleet), max_task_rows=10)
+    assert_same_rows(modules.toArrow(), run_sql(thermal.MODULE_THERMAL_ANOMALIES_SQL, odd_fleet))
 
 
 def reweighted_least_squares(design, target, delta=0.01):

@@ -42,6 +42,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("long")
 
 
+def to_utc(local: str, offset_seconds: str) -> Column:
+    """A local time in UTC; null if its offset is unknown or leads beyond all times."""
+    return F.try_subtract(local, F.col(offset_seconds).try_cast("interval second"))
+
+
 def minute_of_day(ts: Column | str) -> Column:
     return F.hour(ts) * 60 + F.minute(ts)
 

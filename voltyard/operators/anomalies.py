@@ -20,7 +20,7 @@ from voltyard.keys import MODULE, MODULE_TICK, SITE, SITE_INSTANT
 from voltyard.operators.joins import broadcast_if_small, groups_larger_than, route_groups, stack
 from voltyard.operators.statistics import median_and_deviation
 from voltyard.operators.thermal import TEMPERATURE
-from voltyard.session import checkpoint
+from voltyard.session import checkpoint, materialize
 
 # Ship this module's task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 THRESHOLD_SIGMA = 3.0
 SCORE = "temperature_z_score"
 
-# Repeated scan rows count, so nothing bounds a group. Larger ones than this are never gathered in one task.
+# Sites grow and repeated scan rows count, so nothing bounds a group. Larger ones are never gathered in one task.
 MAX_TASK_ROWS = 100_000
 
 # Stands in for a deviation of 0, so that equal readings score 0.
@@ -56,6 +56,11 @@ def _score_across_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(groups, list(keys)).select(*rows.columns, _score(F.col("median"), F.col("deviation")))
 
 
+def _scored(rows: DataFrame, keys: Sequence[str], max_task_rows: int) -> DataFrame:
+    large = groups_larger_than(rows, keys, max_task_rows)
+    return route_groups(rows, large, partial(_score_in_tasks, keys=keys), partial(_score_across_tasks, keys=keys))
+
+
 def _is_anomalous(threshold_sigma: float) -> Column:
     size = F.abs(SCORE)
     # Decimal rounding is slow, so scores far below the threshold skip it.
@@ -93,24 +98,18 @@ def thermal_anomalies(
     if "temperature" not in scans.columns:
         return scans.withColumns({SCORE: F.lit(0.0), "is_thermal_anomaly": F.lit(False)})
     grouped, groupless = scans.where(all_present(*keys)), scans.where(~all_present(*keys))
-    scored = route_groups(
-        grouped,
-        groups_larger_than(grouped, keys, max_task_rows),
-        partial(_score_in_tasks, keys=keys),
-        partial(_score_across_tasks, keys=keys),
-    )
+    scored = _scored(grouped, keys, max_task_rows)
     return stack(scored, groupless).withColumn("is_thermal_anomaly", _is_anomalous(threshold_sigma))
 
 
-def module_anomalies(readings: DataFrame, threshold_sigma: float = THRESHOLD_SIGMA) -> DataFrame:
-    """Per day, the modules whose telemetry stood out from their site's at one tick or more.
-
-    A group holds one reading per installed module, so unlike a scan instant it needs no size check.
-    """
+def module_anomalies(
+    readings: DataFrame, threshold_sigma: float = THRESHOLD_SIGMA, max_task_rows: int = MAX_TASK_ROWS
+) -> DataFrame:
+    """Per day, the modules whose telemetry stood out from their site's at one tick or more."""
     temperatures = readings.select(*MODULE_TICK, F.col(TEMPERATURE).alias("temperature"))
     anomalous_tick = F.when(F.col("anomalous"), F.col("tick"))
     return (
-        _score_in_tasks(temperatures.where(all_present("temperature")), [*SITE, "tick"])
+        _scored(materialize(temperatures.where(all_present("temperature"))), [*SITE, "tick"], max_task_rows)
         .withColumn("anomalous", _is_anomalous(threshold_sigma))
         .groupBy(*MODULE, F.to_date("tick").alias("op_date"))
         .agg(

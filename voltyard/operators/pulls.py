@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from voltyard.functions import clock
 from voltyard.keys import PULL, RUN, SITE
-from voltyard.operators.joins import broadcast_if_small
+from voltyard.operators.joins import broadcast_if_small, stack
+from voltyard.session import checkpoint
 
 
 def pull_rows(landed: DataFrame) -> DataFrame:
@@ -18,10 +19,22 @@ def pull_rows(landed: DataFrame) -> DataFrame:
 
 def latest_pull(rows: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
     """The rows of each key's newest pull. A key's history is aggregated, never gathered in one task."""
-    latest = rows.groupBy(*keys).agg(F.max("pulled_at").alias("pulled_at"))
+    latest = checkpoint(rows.groupBy(*keys).agg(F.max("pulled_at").alias("pulled_at")))
     return rows.join(broadcast_if_small(latest), [*keys, "pulled_at"], "left_semi")
 
 
+def newer_pull(published: DataFrame, offered: DataFrame) -> DataFrame:
+    """Of two frames with one pull per site, the rows of each site's later run; within one run, of the offered one."""
+    both = stack(published.withColumn("_offered", F.lit(False)), offered.withColumn("_offered", F.lit(True)))
+    rank = F.rank().over(Window.partitionBy(*SITE).orderBy(F.desc("run_id"), F.desc("_offered")))
+    return both.withColumn("_rank", rank).where("_rank = 1").drop("_rank", "_offered")
+
+
+def in_utc(archived: DataFrame) -> DataFrame:
+    """Archived hours with ``ts`` in UTC and no longer as written; null where their source gave no offset."""
+    return archived.withColumn("ts", clock.to_utc("ts", "utc_offset_seconds"))
+
+
 def chosen_pull(landed: DataFrame, run_id: str | None = None) -> DataFrame:
     """One row per hour of each site's newest pull, or of its last pull in the given run."""
     if run_id is not None:

@@ -15,7 +15,7 @@ from voltyard.keys import MODULE, MODULE_DAY
 from voltyard.operators.electrical import CURRENT, SOC, VOLTAGE, shows_resistance
 from voltyard.operators.joins import broadcast_if_small, groups_larger_than, route_groups
 from voltyard.operators.statistics import least_squares
-from voltyard.session import checkpoint
+from voltyard.session import checkpoint, materialize
 
 # Ship this module's task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -107,7 +107,6 @@ def _fit_across_tasks(points: DataFrame, delta: float, min_samples: int) -> Data
     def steps(rows: DataFrame, target: Column, **also: Column) -> DataFrame:
         return least_squares(rows, MODULE, target, slopes, also).withColumnRenamed("intercept", "empty_v_step")
 
-    points = checkpoint(points.select(*MODULE, CURRENT, SOC, VOLTAGE))
     fits = (
         steps(points, voltage, overlap=F.regr_r2(SOC, CURRENT))
         .where((F.col("samples") >= min_samples) & (F.col("overlap") < _MAX_CORRELATION**2) & all_present("rmse"))
@@ -140,9 +139,11 @@ def robust_resistance(
     up to ``max_task_days`` days, 7 MB by default, is solved inside a task. Longer histories get the same result
     from repeated distributed passes.
     """
+    usable = readings.where(shows_resistance() & F.col(SOC).between(*SOC_LIMITS_PERCENT))
+    points = materialize(usable.select(*MODULE_DAY, CURRENT, SOC, VOLTAGE))
     return route_groups(
-        readings.where(shows_resistance() & F.col(SOC).between(*SOC_LIMITS_PERCENT)),
-        groups_larger_than(readings.select(*MODULE_DAY).distinct(), MODULE, max_task_days),
+        points,
+        groups_larger_than(points.select(*MODULE_DAY).distinct(), MODULE, max_task_days),
         partial(_fit_in_tasks, delta=delta_v, min_samples=min_samples),
         partial(_fit_across_tasks, delta=delta_v, min_samples=min_samples),
     )

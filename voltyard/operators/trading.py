@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltyard.keys import SITE, SITE_DAY
 from voltyard.operators.market import PRICE, SIGNAL_QUANTILES, price_signals
+from voltyard.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ def signal_backtest(
     """Each site's daily result of following the price signals with one store that is never reset.
 
     A day depends on the past only through its opening level. So every day is played in parallel from each possible
-    level, and only the closing levels, a few numbers per day, are chained along the site's history.
+    level, and so is every month from its days. Only the months' closing levels are chained along the site's history.
     """
 
     def outcome(level: Column, charged: Column, discharged: Column, profit: Column) -> Column:
@@ -130,8 +131,15 @@ def signal_backtest(
     def play_day(opening: Column) -> Column:
         return F.aggregate("signalled", outcome(opening, F.lit(0), F.lit(0), F.lit(0.0)), play_hour)
 
-    def chain_day(openings: Column, closings: Column) -> Column:
-        return F.concat(openings, F.array(closings[F.element_at(openings, -1)]))
+    def chain(levels: Column, closings: Column) -> Column:
+        return F.concat(levels, F.array(closings[F.element_at(levels, -1)]))
+
+    def levels_from(opening: Column, periods: str) -> Column:
+        """The level before each of some periods, which are given by their closing levels, and after the last."""
+        return F.aggregate(periods, F.array(opening), chain)
+
+    def close_month(opening: Column) -> Column:
+        return F.element_at(levels_from(opening, "days.closings"), -1)
 
     signal = F.col("recommendation")
     wishes = price_signals(settled, SITE_DAY, quantiles).withColumn(
@@ -143,11 +151,21 @@ def signal_backtest(
         .withColumns({"signals": F.size("signalled"), "outcomes": F.transform(store.levels(), play_day)})
         .withColumn("closings", F.col("outcomes.level"))
     )
+    months = checkpoint(
+        days.groupBy(*SITE, F.trunc("op_date", "month").alias("month"))
+        .agg(F.sort_array(F.collect_list(F.struct("op_date", "signals", "outcomes", "closings"))).alias("days"))
+        .withColumn("closings", F.transform(store.levels(), close_month))
+    )
+    month_openings = (
+        months.groupBy(*SITE)
+        .agg(F.sort_array(F.collect_list(F.struct("month", "closings"))).alias("months"))
+        .withColumns({"month": F.col("months.month"), "opening": levels_from(F.lit(0), "months.closings")})
+        .select(*SITE, F.inline(F.arrays_zip("month", "opening")))
+    )
     played = F.col("day.outcomes")[F.col("openings")[F.col("place")]]
     return (
-        days.groupBy(*SITE)
-        .agg(F.sort_array(F.collect_list(F.struct("op_date", "signals", "outcomes", "closings"))).alias("days"))
-        .withColumn("openings", F.aggregate("days.closings", F.array(F.lit(0)), chain_day))
+        months.join(month_openings, [*SITE, "month"])
+        .withColumn("openings", levels_from(F.col("opening"), "days.closings"))
         .select(*SITE, "openings", F.posexplode("days").alias("place", "day"))
         .select(
             *SITE,
