@@ -169,6 +169,17 @@ def test_every_kind_of_broken_payload_gets_its_verdict(landing, run):
     assert values(run("check_forecast_payloads"), "verdict", by=["payload_id"]) == [verdict for verdict, _, _ in cases]
 
 
+@pytest.mark.parametrize("duplicates_allowed", ["false", "true"])
+def test_repeated_members_and_a_wide_offset_do_not_depend_on_the_session(spark, landing, duplicates_allowed):
+    good = forecast_body([1.0], other="here")
+    bodies = [good.replace('"here"', '{"a":1,"a":2},"other":3'), '{"meta":{"a":1,"a":2},"meta":0,' + good[1:]]
+    landing.add(PAYLOADS, [{"body": body} for body in (*bodies, good.replace("7200", str(2**32)))])
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", duplicates_allowed)
+    decoded = QUERIES["decode_forecast"](session, landing.path)
+    assert values(decoded, "ts_utc", by=["payload_id"]) == [at(hours=-2), at(hours=-2), at(seconds=-(2**32))]
+
+
 def test_one_site_and_day_is_answered_with_its_selection(spark, landing):
     landing.add(ENVIRONMENT, [{"ts": at(), "ambient_temp_sensor_01_c": 21.0, "ambient_temp_sensor_02_c": 99.0}])
     landing.add(INVERTER, series("active_power_output_mw", [-6.0, 3.0]))

@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltyard.functions.clock import to_utc
+
 # The required measure arrays of a response's "hourly" object, and the columns they become.
 MEASURE_MEMBERS = {
     "temperature_2m": "temperature_2m",
@@ -18,22 +20,27 @@ OK = "ok"
 
 _TIME_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 _NUMERIC_ARRAY_TYPE = r"\AARRAY<(VOID|BIGINT|DOUBLE|DECIMAL)"
+# Only these members are built, and all others skipped, so it does not matter what they hold or whether names repeat.
+_WANTED_MEMBERS = f"""utc_offset_seconds variant,
+    hourly struct<{", ".join(f"{name}: variant" for name in ("time", *MEASURE_MEMBERS))}>"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _json_object(body: Column) -> Column:
-    """The members of ``body`` as a map of variants, or null unless it is exactly one JSON object.
+def _is_json_object(body: Column) -> Column:
+    """Whether ``body`` is exactly one JSON object.
 
     The parser stops after the first value and would overlook text behind it. So the body is parsed as the first
     element of an array, whose second, a hash that the body cannot forge, is found only if the body ends cleanly.
     """
     seal = F.xxhash64(body).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
+    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = F.array(F.from_json(sealed, "array<struct<seal: string>>", _STRICT_JSON))
+    return F.exists(parsed, lambda both: F.get(both, 0).isNotNull() & F.get(both, 1)["seal"].eqNullSafe(seal))
 
-    def members(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "map<string, variant>"))
 
-    return F.transform(F.array(sealed), members)[0]
+def _hourly_members(body: Column) -> Column:
+    """How many members of any name the body's hourly object has."""
+    return F.size(F.from_json(body, "hourly map<string, string>", _STRICT_JSON)["hourly"])
 
 
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -48,28 +55,25 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
     """
 
     def member(name: str) -> Column:
-        return F.col("_hourly")[name]
+        return F.col("_document.hourly")[name]
 
     def real_time(text: Column) -> Column:
         return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
-    offset = F.col("_document")["utc_offset_seconds"]
-    parsed = (
-        _computed_once(payloads.distinct(), _document=_json_object(F.col("body")))
-        .withColumn("_hourly", F.col("_document")["hourly"].try_cast("map<string, variant>"))
-        .transform(
-            _computed_once,
-            utc_offset_seconds=F.when(F.schema_of_variant(offset) == "BIGINT", offset.try_cast("int")),
-            ts=F.transform(member("time").try_cast("array<string>"), real_time),
-            **{column: member(name).try_cast("array<double>") for name, column in MEASURE_MEMBERS.items()},
-        )
+    body, offset = F.col("body"), F.col("_document.utc_offset_seconds")
+    document = F.when(_is_json_object(body), F.from_json(body, _WANTED_MEMBERS, _STRICT_JSON))
+    parsed = _computed_once(
+        _computed_once(payloads.distinct(), _document=document),
+        utc_offset_seconds=F.when(F.schema_of_variant(offset) == "BIGINT", offset.try_cast("bigint")),
+        ts=F.transform(member("time").try_cast("array<string>"), real_time),
+        **{column: member(name).try_cast("array<double>") for name, column in MEASURE_MEMBERS.items()},
     )
 
     times, measures = F.col("ts"), [F.col(column) for column in MEASURE_MEMBERS.values()]
     faults = {
         "http_error": F.col("http_status").isNull() | (F.col("http_status") >= 400),
         "bad_json": F.col("_document").isNull(),
-        "empty_section": F.col("_hourly").isNull() | (F.size("_hourly") == 0),
+        "empty_section": F.col("_document.hourly").isNull() | times.isNull() & (_hourly_members(body) == 0),
         "missing_array": reduce(or_, (array.isNull() for array in (times, *measures))),
         "unequal_lengths": reduce(or_, (F.size(array) != F.size(times) for array in measures)),
         "no_rows": F.size(times) == 0,
@@ -79,7 +83,7 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
         ),
     }
     verdict = F.coalesce(*(F.when(found, fault) for fault, found in faults.items()), F.lit(OK))
-    return parsed.withColumn("verdict", verdict).drop("_document", "_hourly")
+    return parsed.withColumn("verdict", verdict).drop("_document")
 
 
 def is_valid() -> Column:
@@ -131,6 +135,6 @@ def decode_forecasts(judged: DataFrame) -> DataFrame:
         "site_id",
         "pulled_at",
         F.col("ts").alias("ts_local"),
-        (F.col("ts") - F.col("utc_offset_seconds").cast("interval second")).alias("ts_utc"),
+        to_utc("ts", "utc_offset_seconds").alias("ts_utc"),
         *MEASURE_MEMBERS.values(),
     )

@@ -19,9 +19,8 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Read the nanosecond times of site files, and JSON objects that repeat a member, instead of refusing them.
+    # Read the nanosecond times of site files instead of refusing them.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
