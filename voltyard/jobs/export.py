@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltyard.operators.readings import operating_date
 from voltyard.sources.feeds import BATTERY
+from voltyard.sources.folders import Folder
 from voltyard.sources.schema import ddl
 
 # Spark's defaults would trim ids and cut times to milliseconds. Null is an empty field and empty text is "".
@@ -17,10 +18,18 @@ _CSV_OPTIONS = {
 
 
 def export_battery_csv(landed: DataFrame, path: str) -> None:
-    """Write every distinct reading into its day's folder, replacing the earlier files of the days exported."""
+    """Write every distinct reading into its day's folder, in place of an earlier export.
+
+    A day that only the earlier export had is left with a file without rows. Anything else under ``path`` stays.
+    """
+    export = Folder(landed.sparkSession, path)
+    old_files = {name: export.child(name).any_child() for name in export.names() if name.startswith("op_date=")}
     rows = landed.dropDuplicates(["reading_id"]).withColumn("op_date", operating_date(BATTERY))
     writer = rows.hint("rebalance", "op_date").write.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
     writer.partitionBy("op_date").mode("overwrite").csv(path)
+    for name, old_file in old_files.items():
+        if old_file and old_file.exists():
+            landed.limit(0).write.options(**_CSV_OPTIONS).csv(export.child(name).path, "overwrite")
 
 
 def read_battery_csv(spark: SparkSession, path: str) -> DataFrame:

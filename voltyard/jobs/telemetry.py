@@ -9,30 +9,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltyard.keys import SITE_DAY
+from voltyard.keys import SITE, SITE_DAY
 from voltyard.operators.joins import stack
 from voltyard.operators.readings import feed_readings, filed_under, operating_date, rejection_reason, upsert_readings
-from voltyard.session import side_by_side
+from voltyard.operators.sequences import number_rows
+from voltyard.session import checkpoint, side_by_side
 from voltyard.sources.feeds import TELEMETRY, Feed
 from voltyard.sources.site_files import read_site_files
-from voltyard.sources.tables import days_in
 from voltyard.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Readings from site files are numbered from here on, far above the numbers that the feeds give.
+FIRST_IMPORTED_ID = 2**62
+
 
 @dataclass(frozen=True)
 class Load:
     """What a load left behind: the table's ``path`` and the number of ``rows`` in the days that it replaced.
 
-    ``filed`` is its input, with each row's day and reason for rejection, and ``stored`` is those days read back.
+    ``tallies`` has, per site and day, the rows that ``landed``, were ``rejected`` and were read back as ``stored``.
     """
 
     feed: Feed
     path: str
     rows: int
-    filed: DataFrame
-    stored: DataFrame
+    tallies: DataFrame
 
 
 def load_feed(landed: DataFrame, feed: Feed, warehouse: Warehouse, target_date: date | None = None) -> Load:
@@ -44,15 +46,18 @@ def load_feed(landed: DataFrame, feed: Feed, warehouse: Warehouse, target_date:
     if target_date:
         landed = landed.where(filed_under(feed, target_date))
     filed = landed.withColumns({"op_date": operating_date(feed), "reason": rejection_reason(feed)})
-    days = days_in(filed)
+    counts = F.count("*").alias("landed"), F.count("reason").alias("rejected")
+    arrived = checkpoint(filed.groupBy(*SITE_DAY).agg(*counts))
+    days, rejects = arrived.agg(F.collect_set("op_date"), F.sum("rejected")).first()
+    rejected = filed.where("reason IS NOT NULL") if rejects else filed.limit(0)
     table = warehouse.readings(feed)
     side_by_side(
         warehouse.spark,
         partial(table.replace_days, feed_readings(feed, landed).withColumn("merge_action", F.lit("kept")), days),
-        partial(warehouse.rejected_readings(feed).replace_days, filed.where("reason IS NOT NULL"), days),
+        partial(warehouse.rejected_readings(feed).replace_days, rejected, days),
     )
-    stored = table.read(days)
-    load = Load(feed, table.path, stored.count(), filed, stored)
+    stored = checkpoint(table.read(days).groupBy(*SITE_DAY).agg(F.count("*").alias("stored")))
+    load = Load(feed, table.path, stored.agg(F.sum("stored")).first()[0] or 0, stack(arrived, stored))
     log.info("stored %d %s readings of %d day(s) in %s", load.rows, feed.name, len(days), load.path)
     return load
 
@@ -67,16 +72,9 @@ def ingest(landing: str, warehouse: Warehouse, target_date: date | None = None)
 
 def ingest_report(loads: Sequence[Load]) -> DataFrame:
     """Account for every landed row, per feed, site and day: rejected, dropped as a repeat or superseded, or stored."""
-
-    def tallies(load: Load) -> DataFrame:
-        return stack(
-            load.filed.select(*SITE_DAY, "reason", F.lit(True).alias("landed")),
-            load.stored.select(*SITE_DAY, F.lit(True).alias("stored")),
-        ).withColumn("feed", F.lit(load.feed.name))
-
-    landed, rejected, stored = F.count("landed"), F.count("reason"), F.count("stored")
+    landed, rejected, stored = (F.coalesce(F.sum(name), F.lit(0)) for name in ("landed", "rejected", "stored"))
     return (
-        stack(*map(tallies, loads))
+        stack(*(load.tallies.withColumn("feed", F.lit(load.feed.name)) for load in loads))
         .groupBy("feed", *SITE_DAY)
         .agg(
             landed.alias("rows_landed"),
@@ -93,6 +91,15 @@ def merge_readings(landed: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
 
 
 def land_site_files(spark: SparkSession, folder: str, site_id: int, landing: str) -> None:
-    """Add a single site's own daily files to the fleet's landing folder. Landing them again only adds repeats."""
+    """Add a single site's own daily files to the fleet's landing folder, one site at a time.
+
+    Rows are numbered on from the last import, older files first. So the rows of a corrected file supersede those that
+    it had before, and a file that has not changed adds nothing.
+    """
     for feed, rows in [(feed, read_site_files(spark, folder, feed, site_id)) for feed in TELEMETRY]:
-        rows.write.mode("append").parquet(feed.path(landing))
+        imported = feed.read_if_landed(spark, landing).where(F.col("reading_id") >= FIRST_IMPORTED_ID)
+        last_id = imported.agg(F.max("reading_id")).first()[0] or FIRST_IMPORTED_ID
+        new = checkpoint(rows.subtract(imported.where(F.col("site_id") == site_id).select(*rows.columns)))
+        numbered = number_rows(new, SITE, F.struct("received_at", F.to_date("ts")), rows.columns, "reading_id")
+        numbered = numbered.withColumn("reading_id", F.col("reading_id") + last_id).select(*feed.schema)
+        numbered.write.mode("append").parquet(feed.path(landing))

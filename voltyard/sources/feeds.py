@@ -1,13 +1,25 @@
 """The raw feeds, as they land: one Parquet file or folder of files per feed inside a landing folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltyard.functions.numeric import nan_as_null
 from voltyard.sources.folders import Folder
-from voltyard.sources.schema import InvalidInput, Schema, ddl, doubles, no_rows, require_columns
+from voltyard.sources.schema import (
+    InvalidInput,
+    Schema,
+    ddl,
+    doubles,
+    lacking_columns,
+    lacks_a_column,
+    no_rows,
+    require_columns,
+    with_stand_ins,
+)
 
 AMBIENT_SENSORS = (
     "ambient_temp_sensor_01_c",
@@ -37,9 +49,21 @@ class Feed:
         return nan_as_null(spark.read.schema(ddl(self.schema)).parquet(self.path(landing)))
 
     def read_checked(self, spark: SparkSession, landing: str) -> DataFrame:
-        """Like :meth:`read`, but fail if the feed lacks a column, which would otherwise be read as nulls."""
-        self._check_columns(spark, landing)
-        return self.read(spark, landing)
+        """Like :meth:`read`, but fail if any file lacks a column, which would otherwise be read as nulls."""
+        self._check_first_file(spark, landing)
+        return self.read_files(spark, [self.path(landing)])
+
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the feed's files, once the executors have found every column in each of them."""
+        rows = spark.read.schema(with_stand_ins(self.schema)).parquet(*paths)
+        if complaint := rows.where(lacks_a_column(self.schema)).select(self._complaint()).first():
+            raise InvalidInput(complaint[0])
+        return nan_as_null(self._plain(rows))
+
+    def files(self, spark: SparkSession, landing: str) -> DataFrame:
+        """The ``path``, ``length`` and time ``modified`` of each landed file, without opening any."""
+        listed = spark.read.format("binaryFile").load(self.path(landing))
+        return listed.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
 
     def read_if_landed(self, spark: SparkSession, landing: str) -> DataFrame:
         """Like :meth:`read`, but give no rows if nothing has landed yet."""
@@ -47,18 +71,31 @@ class Feed:
         return self.read(spark, landing) if landed else no_rows(spark, self.schema)
 
     def stream(self, spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-        """The feed as a stream that takes each landed file once. The feed's first file may still be to come."""
+        """The feed as a stream that takes each landed file once. The feed's first file may still be to come.
+
+        A file that lacks a column fails its batch, which is taken up again once the file is mended.
+        """
         if not Folder(spark, landing).exists():
             raise InvalidInput(f"there is no landing folder at {landing}")
-        self._check_columns(spark, landing)
+        self._check_first_file(spark, landing)
         # By default Spark would skip a file that lands with a modification time a week behind the newest.
-        reader = spark.readStream.schema(ddl(self.schema)).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(with_stand_ins(self.schema)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a pattern may match a single file as well.
-        return nan_as_null(reader.parquet(f"{landing}/{{{self.location}}}"))
+        rows = reader.parquet(f"{landing}/{{{self.location}}}")
+        complete = F.when(lacks_a_column(self.schema), F.raise_error(self._complaint())).otherwise(True)
+        return nan_as_null(self._plain(rows.where(complete)))
+
+    def _complaint(self) -> Column:
+        message = f"the {self.name} feed lacks the columns %s in %s"
+        return F.format_string(message, lacking_columns(self.schema), F.input_file_name())
+
+    def _plain(self, rows: DataFrame) -> DataFrame:
+        """The same rows without the stand-ins in their schema, which must not be written along with them."""
+        return rows.select(*(F.col(name).alias(name, metadata={}) for name in self.schema))
 
-    def _check_columns(self, spark: SparkSession, landing: str) -> None:
+    def _check_first_file(self, spark: SparkSession, landing: str) -> None:
         """Compare the declared columns with those of one landed file, if there is any."""
         try:
             require_columns(spark.read.parquet(self.path(landing)), self.schema, f"the {self.name} feed")
@@ -124,3 +161,30 @@ INSPECTIONS = Feed(
         "advice": "string",
     },
 )
+INSTALLATIONS = Feed(
+    "installations",
+    "module_installations.parquet",
+    {
+        "unit_id": "bigint",
+        "site_id": "bigint",
+        "rack_id": "string",
+        "battery_module_id": "string",
+        "installed_at": "timestamp_ntz",
+        "rated_capacity_ah": "double",
+    },
+)
+
+# The daily logs that the sites' controllers kept in the years before the telemetry.
+_LOG_RECORD = {"record_id": "bigint", "site_id": "bigint", "ts": "timestamp_ntz"}
+MODULE_LOG = Feed(
+    "module log",
+    "module_history.parquet",
+    {
+        **_LOG_RECORD,
+        "unit_id": "bigint",
+        **doubles("capacity_ah", "resistance_ohm", "discharged_ah", "mean_temperature_c"),
+    },
+)
+SITE_LOG = Feed(
+    "site log", "site_history.parquet", _LOG_RECORD | doubles("charged_mwh", "discharged_mwh", "outdoor_temperature_c")
+)

@@ -2,11 +2,25 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 # Column names, in order, with their Spark SQL types.
 Schema = Mapping[str, str]
 
+# For each type, a value at its far end that no feed uses. It stands in for a column that a file lacks.
+_STAND_INS = {
+    "int": "-2147483021",
+    "bigint": "-9223372036854775021L",
+    "float": "-3.4028021E38F",
+    "double": "-1.797693134862021E308D",
+    "string": "'\U0010ffff absent'",
+    "array<string>": "array('\U0010ffff absent')",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999021'",
+    "timestamp": "TIMESTAMP_LTZ '9999-12-30 23:59:59.999021Z'",
+}
+
 
 class InvalidInput(ValueError):
     """The input of a job is unfit for use."""
@@ -20,6 +34,27 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+def with_stand_ins(schema: Schema) -> StructType:
+    """A schema under which Spark reads a column that a file lacks as a stand-in, and not as nulls."""
+    fields = StructType.fromDDL(ddl(schema))
+    defaults = ({"EXISTS_DEFAULT": _STAND_INS[kind]} if kind in _STAND_INS else {} for kind in schema.values())
+    return StructType([StructField(field.name, field.dataType, True, own) for field, own in zip(fields, defaults)])
+
+
+def lacks_a_column(schema: Schema) -> Column:
+    """Whether a row read :func:`with_stand_ins` has one. A complete file's footer is enough to rule that out."""
+    return F.expr(" OR ".join(_stand_in_tests(schema).values()))
+
+
+def lacking_columns(schema: Schema) -> Column:
+    """The names of the columns in which such a row has a stand-in, as one text."""
+    return F.concat_ws(", ", *(F.when(F.expr(test), name) for name, test in _stand_in_tests(schema).items()))
+
+
+def _stand_in_tests(schema: Schema) -> dict[str, str]:
+    return {name: f"`{name}` <=> {_STAND_INS[kind]}" for name, kind in schema.items() if kind in _STAND_INS}
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())).limit(0)
