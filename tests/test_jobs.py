@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,17 @@ def test_ingest_writes_nothing_if_a_feed_lacks_a_column(landing, warehouse):
     assert not Path(warehouse.root).exists()
 
 
+@pytest.mark.parametrize("column", ["active_power_output_mw", "ts", "site_id"])
+def test_ingest_writes_nothing_if_any_one_file_lacks_a_column(landing, warehouse, column):
+    for feed in TELEMETRY:
+        landing.add(feed, [{"ts": at(), "active_power_output_mw": 6.0}])
+    landing.add_table(INVERTER, pq.read_table(INVERTER.path(landing.path)).drop_columns(column))
+    landing.add(INVERTER, [{"ts": at()}])
+    with pytest.raises(InvalidInput, match=f"inverter feed lacks the columns {column} in .*part-"):
+        telemetry.ingest(landing.path, warehouse)
+    assert not Path(warehouse.root).exists()
+
+
 def test_a_load_that_fails_leaves_the_stored_day_whole(landed, warehouse):
     rows = landed(INVERTER, [{"ts": at(), "active_power_output_mw": 1.0}])
     telemetry.load_feed(rows, INVERTER, warehouse)
@@ -187,7 +199,7 @@ def test_a_failing_branch_is_retried_twice_and_does_not_stop_the_other(landing,
     def flaky(*arguments):
         if failures:
             raise failures.pop()
-        archive_pulls(*arguments)
+        return archive_pulls(*arguments)
 
     monkeypatch.setattr(market, "archive_pulls", flaky)
     with pytest.raises(OSError, match="storage is down"):
@@ -201,6 +213,56 @@ def test_a_failing_branch_is_retried_twice_and_does_not_stop_the_other(landing,
     assert report == [("market", 1, 1, "fresh"), ("weather", 2, 2, "stale")]
 
 
+def test_a_sync_touches_only_the_days_of_new_pulls(landing, warehouse):
+    def land(site, day):
+        pull = {"site_id": site, "pulled_at": at(days=day), "ts": at(days=day)}
+        landing.add(PRICES, [pull | {"price_eur_mwh": 5.0}])
+        landing.add(PAYLOADS, [pull | {"body": forecast_body([1.0], pull["ts"])}])
+
+    for site, day in ((1, 0), (1, 2), (2, 0), (3, 0)):
+        land(site, day)
+    sync.sync(landing.path, warehouse)
+    files = data_files(warehouse.root)
+    sync.sync(landing.path, warehouse)
+    assert data_files(warehouse.root) == files
+
+    land(1, 1)
+    land(2, 1)
+    sync.sync(landing.path, warehouse)
+    for archive in (warehouse.market_archive, warehouse.weather_archive):
+        assert data_files(archive.path) - files == files_of_day(archive, NEXT_DAY) != set()
+    for published in (warehouse.processed_market, warehouse.processed_weather):
+        assert values(published.read(), "site_id", "pulled_at") == [(1, at(days=2)), (2, at(days=1)), (3, at())]
+
+
+def test_a_sync_stopped_before_publishing_takes_its_files_again(landing, warehouse, monkeypatch):
+    landing.add(PAYLOADS, [])
+    landing.add(PRICES, [{"ts": at()}])
+    sync.sync(landing.path, warehouse)
+    landing.add(PRICES, [{"ts": at(hours=1)}])
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(market, "publish_archived_signals", lambda *_: 1 / 0)
+        sync.sync(landing.path, warehouse, retries=0)
+    sync.sync(landing.path, warehouse)
+    assert values(warehouse.processed_market.read(), "ts") == [at(), at(hours=1)]
+
+
+def test_both_publishers_of_the_weather_use_utc(landed, warehouse):
+    weather.publish_estimates(landed(FORECASTS, [{"site_id": 1, "ts": at(hours=-2)}]), warehouse)
+    bodies = {2: forecast_body([1.0], start=at()), 3: forecast_body([1.0]).replace("7200", "null")}
+    weather.extract_forecasts(landed(PAYLOADS, [{"site_id": site, "body": bodies[site]} for site in bodies]), warehouse)
+    weather.publish_archived_estimates(warehouse)
+    assert values(warehouse.processed_weather.read(), "ts", by=["site_id"]) == [at(hours=-2), at(hours=-2), None]
+    assert values(warehouse.weather_archive.read(), "ts") == [at(), at()]
+
+
+def test_a_day_that_a_new_export_lacks_is_not_read_back(spark, landed, tmp_path):
+    path = str(tmp_path / "export")
+    export.export_battery_csv(landed(BATTERY, [{"ts": at()}, {"ts": at(days=1)}]), path)
+    export.export_battery_csv(landed(BATTERY, [{"ts": at(hours=1)}]), path)
+    assert values(export.read_battery_csv(spark, path), "ts") == [at(hours=1)]
+
+
 def test_exporting_again_replaces_the_days_files(spark, landed, tmp_path):
     path = str(tmp_path / "export")
     export.export_battery_csv(landed(BATTERY, [{"ts": at(), "rack_id": "old"}]), path)

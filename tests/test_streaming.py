@@ -2,19 +2,21 @@
 
 import os
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.landing import at, data_files, values
 from voltyard.plans import inputs
 from voltyard.plans.catalog import QUERIES, sql_of
-from voltyard.sources.feeds import INVERTER, SCANS
+from voltyard.sources.feeds import BATTERY, ENVIRONMENT, INVERTER, PRICES, SCANS
 from voltyard.sources.schema import InvalidInput
 from voltyard.sources.tables import Table
-from voltyard.streaming import battery, telemetry
+from voltyard.streaming import battery, outlook, telemetry
 from voltyard.streaming.runner import StreamRunner, await_all
 
 
@@ -47,10 +49,10 @@ def test_late_readings_withdraw_the_last_alert_of_a_day(landing, warehouse):
     runner = StreamRunner(landing.path, warehouse)
     landing.add(SCANS, [{"ts": at(), "temperature": degrees} for degrees in [25.0] * 12 + [42.0]])
     await_all(battery.thermal_alerts(runner))
-    assert values(warehouse.live_alerts.read(), "temperature") == [42.0]
+    assert values(battery.standing_alerts(warehouse), "temperature") == [42.0]
     landing.add(SCANS, [{"ts": at(), "temperature": 42.0}] * 8)
     await_all(battery.thermal_alerts(runner))
-    assert warehouse.live_alerts.read().collect() == []
+    assert battery.standing_alerts(warehouse).collect() == []
 
 
 def test_a_stream_stopped_between_its_two_tables_catches_up(landing, warehouse, monkeypatch):
@@ -58,16 +60,66 @@ def test_a_stream_stopped_between_its_two_tables_catches_up(landing, warehouse,
     landing.add(INVERTER, [{"ts": at(), "reading_id": 2, "active_power_output_mw": -6.0}])
     landing.add(INVERTER, [{"ts": at(), "reading_id": 1, "active_power_output_mw": -60.0}])
 
-    def stop(*_):
-        raise OSError("stopped")
+    def stop_before_the_second(table, rows, append=Table.append):
+        if warehouse.live_energy.entries.exists() or warehouse.live_power.entries.exists():
+            raise OSError("stopped")
+        append(table, rows)
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
-        patched.setattr(Table, "replace_days", stop)
+        patched.setattr(Table, "append", stop_before_the_second)
         await_all(telemetry.daily_energy(runner))
     await_all(telemetry.daily_energy(runner))
     assert values(warehouse.live_energy.read(), "samples", "total_charged_mwh") == [(1, 1.0)]
 
 
+@pytest.mark.parametrize(
+    ("stream", "feed"),
+    [
+        (telemetry.daily_energy, INVERTER),
+        (telemetry.power_irradiance, INVERTER),
+        (telemetry.heartbeats, INVERTER),
+        (battery.rack_spreads, BATTERY),
+        (battery.thermal_alerts, SCANS),
+        (outlook.market_signals, PRICES),
+    ],
+)
+def test_one_late_row_rewrites_no_file_and_adds_only_its_own_keys(landing, warehouse, stream, feed):
+    def row(site, hour):
+        return {"site_id": site, "ts": at(hours=hour), "pulled_at": at(hours=hour)} | dict.fromkeys(
+            ("temperature", "module_temperature_c", "price_eur_mwh"), 20.0
+        )
+
+    for own in (feed, ENVIRONMENT):
+        landing.add(own, [row(site, hour) for site in range(20) for hour in range(24)])
+    await_all(stream(StreamRunner(landing.path, warehouse)))
+    before = data_files(warehouse.root)
+    landing.add(feed, [row(3, 5)])
+    await_all(stream(StreamRunner(landing.path, warehouse)))
+    assert before < data_files(warehouse.root)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(warehouse.root) - before) <= 2
+
+
+def test_a_day_with_many_appends_is_rewritten_in_settled_form(landing, warehouse):
+    for name in ("live_power", "live_energy"):
+        setattr(warehouse, name, replace(getattr(warehouse, name), max_appends=2))
+    for power in (6.0, 12.0, 18.0):
+        landing.add(INVERTER, [{"ts": at(), "active_power_output_mw": power}])
+    await_all(telemetry.daily_energy(StreamRunner(landing.path, warehouse, files_per_batch=1)))
+    assert values(warehouse.live_power.entries.read(), "active_power_output_mw") == [18.0]
+    assert values(warehouse.live_energy.entries.read(), "samples", "total_discharged_mwh") == [(1, 3.0)]
+
+
+def test_a_later_file_without_a_column_stops_the_stream_before_it_writes(landing, warehouse):
+    runner = StreamRunner(landing.path, warehouse)
+    landing.add(INVERTER, [{"ts": at(), "active_power_output_mw": 6.0}])
+    await_all(telemetry.daily_energy(runner))
+    before = data_files(warehouse.root)
+    landing.add_table(INVERTER, pq.read_table(INVERTER.path(landing.path)).drop_columns("reactive_power_mvar"))
+    with pytest.raises(Exception, match="lacks the columns reactive_power_mvar"):
+        await_all(telemetry.daily_energy(runner))
+    assert data_files(warehouse.root) == before
+
+
 def test_a_file_that_lands_with_an_old_modification_time_is_taken(landing, warehouse):
     runner = StreamRunner(landing.path, warehouse)
     landing.add(INVERTER, [{"ts": at()}])

@@ -1,22 +1,33 @@
 """Archiving price pulls and publishing their signals."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltyard.operators.market import price_signals
-from voltyard.operators.pulls import chosen_pull, run_snapshots, with_run
+from voltyard.operators.pulls import chosen_pull, in_utc, latest_pull, newer_pull, run_snapshots, with_run
 from voltyard.sources.feeds import PRICES
 from voltyard.sources.warehouse import Warehouse
 
 
-def archive_pulls(landed: DataFrame, warehouse: Warehouse) -> None:
-    """Keep every pull as a raw snapshot under its site and run id. A later pull in the same minute replaces it."""
-    warehouse.market_archive.merge(with_run(landed), lambda rows: run_snapshots(rows.select(*PRICES.schema)))
+def archive_pulls(landed: DataFrame, warehouse: Warehouse) -> list[date]:
+    """Keep every pull as a raw snapshot under its site and run id, and return the days that they belong to.
 
+    A later pull in the same minute replaces the snapshot.
+    """
+    pulls = with_run(landed).withColumn("utc_offset_seconds", F.lit(0).cast("long"))
+    return warehouse.market_archive.merge(pulls, run_snapshots)
 
-def publish_signals(snapshots: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
-    """Replace the processed market table by the signals of each site's newest pull, or of the given run.
 
-    ``snapshots`` are landed or archived pulls.
-    """
+def publish_signals(snapshots: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
+    """Replace the processed market table by the signals of each site's newest landed pull, or of the given run."""
     pulls = chosen_pull(snapshots.select(*PRICES.schema), run_id)
     warehouse.processed_market.overwrite(with_run(price_signals(pulls)))
+
+
+def publish_archived_signals(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
+    """Publish each site's newest snapshot of the archive's given days, or of all, unless a later run is published."""
+    signals = in_utc(price_signals(latest_pull(warehouse.market_archive.read(days))))
+    warehouse.processed_market.overwrite(newer_pull(warehouse.processed_market.read(), signals))

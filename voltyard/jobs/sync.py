@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from voltyard.functions.clock import run_id
 from voltyard.jobs import market, weather
 from voltyard.keys import PULL, RUN, SITE
 from voltyard.operators.joins import stack
-from voltyard.session import side_by_side
-from voltyard.sources.feeds import PAYLOADS, PRICES
+from voltyard.session import Result, checkpoint, side_by_side
+from voltyard.sources.feeds import PAYLOADS, PRICES, Feed
 from voltyard.sources.schema import InvalidInput
 from voltyard.sources.tables import Table
 from voltyard.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 BRANCHES = ("market", "weather")
 
 
-def with_retries(name: str, step: Callable[[], None], retries: int, delay_seconds: float) -> None:
+def with_retries(name: str, step: Callable[[], Result], retries: int, delay_seconds: float) -> Result:
     """Run a step, and up to ``retries`` times again if it fails. Invalid input fails at once, as it will not heal."""
     for retries_left in reversed(range(retries + 1)):
         try:
@@ -37,22 +38,39 @@ def with_retries(name: str, step: Callable[[], None], retries: int, delay_second
 
 
 def sync(landing: str, warehouse: Warehouse, retries: int = 2, delay_seconds: float = 5.0) -> None:
-    """Run both branches. If one fails, the other still runs to its end before the failure is raised."""
+    """Run both branches on the files that have landed or changed since the last run.
+
+    Only the archive days of their pulls are rewritten, and only these are searched for something newer than what is
+    published. Files count as taken once that is done, so a stopped run is repeated. If one branch fails, the other
+    still runs to its end before the failure is raised.
+    """
     spark = warehouse.spark
-    market_steps = {
-        "archiving prices": lambda: market.archive_pulls(PRICES.read_checked(spark, landing), warehouse),
-        "publishing signals": lambda: market.publish_signals(warehouse.market_archive.read(), warehouse),
-    }
-    weather_steps = {
-        "archiving forecasts": lambda: weather.extract_forecasts(PAYLOADS.read_checked(spark, landing), warehouse),
-        "publishing estimates": lambda: weather.publish_archived_estimates(warehouse),
-    }
-
-    def run_branch(steps: dict[str, Callable[[], None]]) -> None:
-        for name, step in steps.items():
-            with_retries(name, step, retries, delay_seconds)
-
-    side_by_side(spark, partial(run_branch, market_steps), partial(run_branch, weather_steps))
+
+    def run_branch(feed: Feed, archive: Callable[..., list[date]], publish: Callable[..., None], table: Table) -> None:
+        def attempt(action: str, step: Callable[[], Result]) -> Result:
+            return with_retries(f"{action} {feed.name}", step, retries, delay_seconds)
+
+        taken = warehouse.taken_files(feed)
+        files = attempt("listing", lambda: checkpoint(feed.files(spark, landing).subtract(taken.read())))
+        # Spark itself keeps the names of all files that it reads in this process.
+        paths = [row.path for row in files.select("path").collect()]
+        days = attempt("archiving", lambda: archive(feed.read_files(spark, paths), warehouse)) if paths else []
+        if days or not table.exists():
+            attempt("publishing", partial(publish, warehouse, days if table.exists() else None))
+        if paths:
+            attempt("recording", partial(taken.merge, files, lambda rows: rows.distinct()))
+
+    side_by_side(
+        spark,
+        partial(run_branch, PRICES, market.archive_pulls, market.publish_archived_signals, warehouse.processed_market),
+        partial(
+            run_branch,
+            PAYLOADS,
+            weather.extract_forecasts,
+            weather.publish_archived_estimates,
+            warehouse.processed_weather,
+        ),
+    )
 
 
 def _branch_facts(branch: str, pulls: DataFrame, archive: Table, processed: Table) -> DataFrame:

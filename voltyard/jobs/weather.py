@@ -1,13 +1,15 @@
 """Checking and archiving forecasts and publishing their solar estimates."""
 
 import logging
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltyard.keys import RUN
 from voltyard.operators import payloads, weather
-from voltyard.operators.pulls import chosen_pull, latest_pull, with_run
+from voltyard.operators.pulls import chosen_pull, in_utc, latest_pull, newer_pull, with_run
 from voltyard.session import checkpoint
 from voltyard.sources.feeds import FORECASTS, WEATHER_MEASURES
 from voltyard.sources.schema import InvalidInput, require_columns, require_rows
@@ -36,15 +38,15 @@ def check_payloads(landed: DataFrame, warehouse: Warehouse, strict: bool = False
         return checkpoint(payloads.verdicts(judged))
 
 
-def extract_forecasts(landed: DataFrame, warehouse: Warehouse, strict: bool = False) -> None:
-    """Decode and gap-fill the forecast responses, and archive the last good one of each site and run."""
+def extract_forecasts(landed: DataFrame, warehouse: Warehouse, strict: bool = False) -> list[date]:
+    """Decode and gap-fill the responses, archive the last good one of each site and run, and return their days."""
     with cached(payloads.judge_payloads(landed)) as judged:
         quarantine_payloads(judged, warehouse.rejected_payloads, strict)
         _warn_of_flaws(judged.where(payloads.is_valid()))
         hours = payloads.forecast_hours(payloads.newest_valid(with_run(judged), RUN))
         filled = weather.fill_gaps(hours, RUN, order="hour_index")
         checked = filled.withColumn("temperature_out_of_range", weather.out_of_range(F.col("temperature_2m")))
-        warehouse.weather_archive.merge(checked, lambda rows: payloads.hours_of_newest(rows, RUN))
+        return warehouse.weather_archive.merge(checked, lambda rows: payloads.hours_of_newest(rows, RUN))
 
 
 def _warn_of_flaws(valid: DataFrame) -> None:
@@ -69,9 +71,11 @@ def publish_estimates(snapshots: DataFrame, warehouse: Warehouse, run_id: str |
     warehouse.processed_weather.overwrite(with_run(weather.estimate_solar(weather.fill_gaps(pulls))))
 
 
-def publish_archived_estimates(warehouse: Warehouse) -> None:
-    """Replace the processed weather table by the solar estimate of each site's newest archived response."""
-    warehouse.processed_weather.overwrite(weather.estimate_solar(latest_pull(warehouse.weather_archive.read())))
+def publish_archived_estimates(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
+    """Publish each site's newest forecast of the archive's given days, or of all, unless a later run is published."""
+    filled = weather.fill_gaps(latest_pull(warehouse.weather_archive.read(days)), RUN, order="hour_index")
+    estimates = in_utc(weather.estimate_solar(filled))
+    warehouse.processed_weather.overwrite(newer_pull(warehouse.processed_weather.read(), estimates))
 
 
 def merge_forecasts(landed: DataFrame, warehouse: Warehouse) -> None:

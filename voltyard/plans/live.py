@@ -114,7 +114,7 @@ STREAM_MODULE_STATUS_SQL = f"""
 
 def stream_thermal_alerts(spark: SparkSession, landing: str) -> DataFrame:
     """The standing hot spot alerts, raised as scans arrive and revised when late ones change the picture."""
-    return _caught_up(battery.thermal_alerts, spark, landing).live_alerts.read().drop("op_date")
+    return battery.standing_alerts(_caught_up(battery.thermal_alerts, spark, landing))
 
 
 STREAM_THERMAL_ALERTS_SQL = f"""

@@ -1,5 +1,6 @@
-"""Stored Parquet tables and the three ways of changing one, each safe to run again after a stop."""
+"""Stored Parquet tables and the ways of changing one, each safe to run again after a stop."""
 
+import re
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -12,6 +13,8 @@ from voltyard.sources.schema import Schema, ddl, no_rows
 
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
+# Spark names all files of one write after the same random id.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 def days_in(rows: DataFrame, column: str = "op_date") -> list[date]:
@@ -85,6 +88,21 @@ class Table:
             if old_file and old_file.exists():
                 nothing.write.parquet(self._day_path(day), "overwrite")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files. A run that is stopped may leave some of them behind."""
+        self._recover()
+        self._write(rows, "append")
+
+    def writes_in(self, day: date) -> int:
+        """From how many writes the files of a day come."""
+        names = Folder(self.spark, self._day_path(day)).names()
+        return len({found[1] for name in names if (found := _WRITE_ID.match(name))})
+
+    def rewrite_days(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some days by ``change`` of their rows, which must keep a row for each of them."""
+        self._recover()
+        self._write_through_stage(change(self.read(days)))
+
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[date] | None:
         """Upsert: store ``combine`` of the updates together with the stored rows of the days that they touch.
 
@@ -104,14 +122,14 @@ class Table:
     def _day_path(self, day: date) -> str:
         return f"{self.path}/{self.partition_by[0]}={day}"
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         # Rebalancing gathers small days into few files and splits a large day over many tasks.
         arranged = rows.select(*self.schema).hint("rebalance", *self.partition_by)
-        self._write_arranged(arranged)
+        self._write_arranged(arranged, mode)
 
-    def _write_arranged(self, rows: DataFrame) -> None:
+    def _write_arranged(self, rows: DataFrame, mode: str = "overwrite") -> None:
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(self.partition_by))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, list(self.partition_by))
 
     def _write_through_stage(self, rows: DataFrame) -> None:
         """Swapping files is not atomic, so a complete copy of the new content is kept until the swap is over."""

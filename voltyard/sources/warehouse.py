@@ -1,10 +1,15 @@
 """The tables that the jobs and streams keep under one root folder."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
-from voltyard.keys import MODULE, RACK_TICK, RUN, SITE, SITE_INSTANT
+from voltyard.keys import MODULE, RACK_TICK, RUN, SITE, SITE_DAY, SITE_INSTANT
+from voltyard.operators import settling
+from voltyard.operators.readings import newest, site_readings
 from voltyard.sources import feeds
 from voltyard.sources.feeds import BATTERY_MEASURES, WEATHER_MEASURES, Feed
+from voltyard.sources.journals import Journal
 from voltyard.sources.schema import Schema, doubles
 from voltyard.sources.tables import Table
 
@@ -33,22 +38,19 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-        # One price snapshot per site and run.
-        self.market_archive = self._table("raw/market", _PRICE_SNAPSHOT, "run_date", (*RUN, "ts"))
-
-        # One decoded, gap-filled forecast response per site and run.
+        # One price snapshot and one forecast per site and run. Times are as written, with their offset from UTC.
+        offset = {"utc_offset_seconds": "bigint"}
+        self.market_archive = self._table("raw/market", _PRICE_SNAPSHOT | offset, "run_date", (*RUN, "ts"))
+        forecast = {"run_id": "string", **doubles(*WEATHER_MEASURES), "temperature_out_of_range": "boolean"}
         self.weather_archive = self._table(
-            "raw/weather",
-            {**_PAYLOAD_HOUR, "run_id": "string", **doubles(*WEATHER_MEASURES), "temperature_out_of_range": "boolean"},
-            "run_date",
-            (*RUN, "hour_index"),
+            "raw/weather", _PAYLOAD_HOUR | forecast | offset, "run_date", (*RUN, "hour_index")
         )
         rejected_payload = {**feeds.PAYLOADS.schema, "verdict": "string"}
         self.rejected_payloads = self._table("quarantine/payloads", rejected_payload, "run_date")
 
         signal = {**_PRICE_SNAPSHOT, "recommendation": "string"}
 
-        # Each site's current signals and solar estimate, replaced whole by every refresh.
+        # Each site's current signals and solar estimate. Times are in UTC, whichever job has published them.
         self.processed_market = self._table("processed/market", signal, None, SITE_INSTANT)
         self.processed_weather = self._table(
             "processed/weather",
@@ -71,31 +73,28 @@ class Warehouse:
         )
 
         # The winning power reading of every sample, and the daily figures summed from them.
-        self.live_power = self._table(
-            "live/power", {**_SITE_INSTANT, "reading_id": "bigint", "active_power_output_mw": "double"}, "op_date"
-        )
-        self.live_energy = self._table(
-            "live/daily_energy",
-            {
-                "site_id": "bigint",
-                "samples": "bigint",
-                **doubles("total_discharged_mwh", "total_charged_mwh", "rte_percent"),
-            },
-            "op_date",
+        power = {**_SITE_INSTANT, "reading_id": "bigint", "active_power_output_mw": "double"}
+        self.live_power = Journal(self._table("live/power", power, "op_date"), site_readings)
+        figures = {
+            "site_id": "bigint",
+            "samples": "bigint",
+            **doubles("total_discharged_mwh", "total_charged_mwh", "rte_percent"),
+            "batch_id": "bigint",
+        }
+        self.live_energy = Journal(
+            self._table("live/daily_energy", figures, "op_date"), partial(newest, keys=SITE_DAY, version="batch_id")
         )
 
         # Every rack's temperature extremes per tick.
-        self.live_spreads = self._table(
-            "live/rack_spreads",
-            {
-                "site_id": "bigint",
-                "rack_id": "string",
-                "tick": _TIME,
-                **doubles("max_temp_c", "min_temp_c", "delta_t_c"),
-                "risk_band": "string",
-            },
-            "op_date",
-            RACK_TICK,
+        spread = {
+            "site_id": "bigint",
+            "rack_id": "string",
+            "tick": _TIME,
+            **doubles("max_temp_c", "min_temp_c", "delta_t_c"),
+            "risk_band": "string",
+        }
+        self.live_spreads = Journal(
+            self._table("live/rack_spreads", spread, "op_date", RACK_TICK), settling.widest_spreads
         )
 
         # The newest reading of every module.
@@ -114,13 +113,14 @@ class Warehouse:
         )
 
         # Instants at which either the inverter or the environment has reported, and those at which both have.
-        self.live_halves = self._table("live/pair_halves", _PAIR, "op_date", SITE_INSTANT)
-        self.live_pairs = self._table("live/power_irradiance", _PAIR, "op_date", SITE_INSTANT)
+        self.live_halves, self.live_pairs = (
+            Journal(self._table(f"live/{name}", _PAIR, "op_date", ("ts", *SITE)), settling.newest_halves)
+            for name in ("pair_halves", "power_irradiance")
+        )
 
         # The first and last arrival of each site's inverter rows in every half hour.
-        self.live_heartbeats = self._table(
-            "live/heartbeats", {"site_id": "bigint", "first_heard_at": _TIME, "last_heard_at": _TIME}, "heard_date"
-        )
+        heard = {"site_id": "bigint", "first_heard_at": _TIME, "last_heard_at": _TIME}
+        self.live_heartbeats = Journal(self._table("live/heartbeats", heard, "heard_date"), settling.heartbeat_slots)
 
         # All scan rows by the batch that brought them, and the alerts that they support.
         self.live_scans = Table(
@@ -128,13 +128,18 @@ class Warehouse:
             f"{self.root}/live/scans",
             {**feeds.SCANS.schema, "op_date": "date", "batch_id": "bigint"},
             partition_by=("op_date", "batch_id"),
+            sort_by=("ts", *SITE),
         )
-        self.live_alerts = self._table(
-            "live/thermal_alerts", {**feeds.SCANS.schema, "temperature_z_score": "double"}, "op_date"
+        alert = {**feeds.SCANS.schema, "temperature_z_score": "double", "copies": "bigint", "batch_id": "bigint"}
+        self.live_alerts = Journal(
+            self._table("live/thermal_alerts", alert, "op_date"), partial(settling.of_last_batch, keys=SITE_INSTANT)
         )
 
         # The signals of every run.
-        self.live_signals = self._table("live/market_signals", signal, "run_date", (*RUN, "ts"))
+        self.live_signals = Journal(
+            self._table("live/market_signals", {**signal, "batch_id": "bigint"}, "run_date", ("run_id", *SITE_INSTANT)),
+            partial(settling.of_last_batch, keys=RUN),
+        )
 
         # The processed weather as the stream keeps it: the estimate from each site's newest valid response.
         self.live_weather = self._table(
@@ -176,6 +181,11 @@ class Warehouse:
         """Every landed row of a telemetry feed. Read it whole: the list of committed files is at its root."""
         return self._table(f"live/{feed.name}_deliveries", feed.schema, "op_date")
 
+    def taken_files(self, feed: Feed) -> Table:
+        """The landed files of a feed that the hourly refresh has dealt with."""
+        file = {"path": "string", "length": "bigint", "modified": "bigint"}
+        return self._table(f"raw/taken_{feed.name}", file, None, ("path",))
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream records its progress. It belongs with the stream's tables: keep or drop them together."""
         return f"{self.root}/checkpoints/{stream}"

@@ -1,5 +1,5 @@
 """Streams that keep the warehouse's live tables current as files land.
 
-Corrections can arrive days late, so no watermark drops rows and no state is kept in executors. Each batch is
-merged into stored tables in a way that gives the same result for any order, batching or replay of the input.
+Corrections can arrive days late, so no watermark drops rows and no state is kept in executors. Each batch appends
+what it changes to stored tables, which settle to the same rows for any order, batching or replay of the input.
 """

@@ -1,28 +1,25 @@
 """Live tables of the batteries: rack temperature spreads, the module board and hot spot alerts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltyard.functions.clock import with_tick
-from voltyard.keys import MODULE, RACK_TICK
-from voltyard.operators.anomalies import THRESHOLD_SIGMA, measured, thermal_anomalies
+from voltyard.keys import MODULE, RACK_TICK, SITE_INSTANT
+from voltyard.operators.anomalies import SCORE, THRESHOLD_SIGMA, measured, thermal_anomalies
+from voltyard.operators.joins import stack
 from voltyard.operators.readings import identified
-from voltyard.operators.thermal import TEMPERATURE, risk_band
+from voltyard.operators.thermal import TEMPERATURE
+from voltyard.session import checkpoint
 from voltyard.sources.feeds import BATTERY, BATTERY_MEASURES, SCANS
-from voltyard.sources.tables import days_in
+from voltyard.sources.journals import rows_touched_by
+from voltyard.sources.warehouse import Warehouse
 from voltyard.streaming.runner import StreamRunner
 
 
-def _widest_spreads(rows: DataFrame) -> DataFrame:
-    spread = F.col("max_temp_c") - F.col("min_temp_c")
-    return (
-        rows.groupBy(*RACK_TICK, "op_date")
-        .agg(F.max("max_temp_c").alias("max_temp_c"), F.min("min_temp_c").alias("min_temp_c"))
-        .withColumns({"delta_t_c": spread, "risk_band": risk_band(spread)})
-    )
-
-
 def rack_spreads(runner: StreamRunner) -> StreamingQuery:
     """Keep each rack's temperature spread per tick current. Every delivery counts, so a spread only ever widens."""
     temperature = F.col(TEMPERATURE)
@@ -31,7 +28,7 @@ def rack_spreads(runner: StreamRunner) -> StreamingQuery:
         *RACK_TICK, F.to_date("tick").alias("op_date"), temperature.alias("max_temp_c"), temperature.alias("min_temp_c")
     )
     table = runner.warehouse.live_spreads
-    return runner.start(extremes, "rack_spreads", lambda batch: table.merge(batch, _widest_spreads))
+    return runner.start(extremes, "rack_spreads", lambda batch: table.append(table.settle(batch)))
 
 
 def _newest_per_module(rows: DataFrame) -> DataFrame:
@@ -50,15 +47,25 @@ def thermal_alerts(runner: StreamRunner, threshold_sigma: float = THRESHOLD_SIGM
     """Keep the standing hot spot alerts, withdrawing those that late readings show to be unfounded.
 
     Repeated scan rows count, so a replayed batch cannot be told from new rows by its content. Each batch is
-    therefore stored under its own number, where a replay overwrites it.
+    therefore stored under its own number, where a replay overwrites it. Only the instants that it touches are scored.
     """
     scans, alerts = runner.warehouse.live_scans, runner.warehouse.live_alerts
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch)
-        scans.replace_days(batch.withColumn("batch_id", F.lit(batch_id)))
-        scored = thermal_anomalies(scans.read(days), threshold_sigma=threshold_sigma)
-        alerts.replace_days(scored.where("is_thermal_anomaly"), days)
+    def update(batch: DataFrame, batch_id: Column) -> None:
+        scans.replace_days(batch.withColumn("batch_id", batch_id))
+        scored = thermal_anomalies(rows_touched_by(batch, scans, SITE_INSTANT), threshold_sigma=threshold_sigma)
+        raised = scored.where("is_thermal_anomaly").groupBy(*SCANS.schema, SCORE, "op_date")
+        # An entry without copies supersedes an instant's earlier alerts even if it has none now.
+        revised = rows_touched_by(batch, alerts.entries, SITE_INSTANT).select(*SITE_INSTANT, "op_date").distinct()
+        entries = stack(raised.agg(F.count("*").alias("copies")), revised)
+        alerts.append(checkpoint(entries.withColumn("batch_id", batch_id)))
 
     rows = measured(runner.read(SCANS)).withColumn("op_date", F.to_date("ts"))
-    return runner.writer(rows, "thermal_alerts").foreachBatch(update).start()
+    return runner.start_numbered(rows, "thermal_alerts", update)
+
+
+def standing_alerts(warehouse: Warehouse, days: Collection[date] | None = None) -> DataFrame:
+    """The scan rows that :func:`thermal_alerts` holds to be anomalous, repeats included, with their scores."""
+    # A replayed batch may have computed a score that differs in its last bits.
+    alerts = warehouse.live_alerts.read(days).where("copies > 0").dropDuplicates(list(SCANS.schema))
+    return alerts.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*SCANS.schema, SCORE)

@@ -1,6 +1,6 @@
 """Live tables of the outlook: price signals, solar estimates and operating recommendations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,25 +8,26 @@ from voltyard.jobs.weather import quarantine_payloads
 from voltyard.keys import PULL, RUN, SITE
 from voltyard.operators import payloads
 from voltyard.operators.joins import stack
-from voltyard.operators.market import price_signals
-from voltyard.operators.pulls import latest_pull, run_snapshots, with_run
+from voltyard.operators.pulls import latest_pull, with_run
+from voltyard.operators.settling import signals_of_runs
 from voltyard.operators.strategy import current_conditions, top_recommendations
 from voltyard.operators.weather import estimate_solar, fill_gaps
+from voltyard.session import checkpoint
 from voltyard.sources.feeds import FORECASTS, PAYLOADS, PRICES
+from voltyard.sources.journals import rows_touched_by
 from voltyard.sources.tables import cached
 from voltyard.streaming.runner import StreamRunner
 
 
-def _signals_of_runs(rows: DataFrame) -> DataFrame:
-    return price_signals(run_snapshots(rows.select(*PRICES.schema)), RUN)
+def market_signals(runner: StreamRunner) -> StreamingQuery:
+    """Keep the signals of every run. When more of a pull arrives, the thresholds and signals of its run are revised."""
+    signals = runner.warehouse.live_signals
 
+    def update(batch: DataFrame, batch_id: Column) -> None:
+        touched = stack(batch, rows_touched_by(batch, signals.entries, RUN))
+        signals.append(checkpoint(signals_of_runs(touched).withColumn("batch_id", batch_id)))
 
-def market_signals(runner: StreamRunner) -> StreamingQuery:
-    """Keep the signals of every run. When more of a pull arrives, its thresholds and signals are revised."""
-    table = runner.warehouse.live_signals
-    return runner.start(
-        runner.read(PRICES), "market_signals", lambda batch: table.merge(with_run(batch), _signals_of_runs)
-    )
+    return runner.start_numbered(with_run(runner.read(PRICES)), "market_signals", update)
 
 
 def weather_estimates(runner: StreamRunner) -> StreamingQuery:

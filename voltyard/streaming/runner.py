@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltyard.sources.feeds import Feed
@@ -33,7 +34,12 @@ class StreamRunner:
 
     def start(self, rows: DataFrame, name: str, update: Callable[[DataFrame], None]) -> StreamingQuery:
         """Call ``update`` with every batch. After a stop the last batch comes again, which must change nothing."""
-        return self.writer(rows, name).foreachBatch(lambda batch, _: update(batch)).start()
+        return self.start_numbered(rows, name, lambda batch, _: update(batch))
+
+    def start_numbered(self, rows: DataFrame, name: str, update: Callable[[DataFrame, Column], None]) -> StreamingQuery:
+        """Like :meth:`start`, but also pass the batch's number, which rises and is the same in a replay."""
+        writer = self.writer(rows, name)
+        return writer.foreachBatch(lambda batch, number: update(batch, F.lit(number).cast("long"))).start()
 
 
 def await_all(*streams: StreamingQuery) -> None:

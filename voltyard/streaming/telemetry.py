@@ -4,20 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltyard.functions.clock import minutes, seconds_between, start_of
+from voltyard.functions.clock import minutes, seconds_between
 from voltyard.keys import SITE, SITE_INSTANT
-from voltyard.operators.energy import POWER, energy_and_rte
-from voltyard.operators.environment import IRRADIANCE
+from voltyard.operators import settling
+from voltyard.operators.energy import energy_and_rte
 from voltyard.operators.joins import stack
-from voltyard.operators.readings import operating_date, site_readings
+from voltyard.operators.readings import operating_date
+from voltyard.operators.settling import HALVES, SILENT_AFTER_MINUTES
+from voltyard.session import checkpoint
 from voltyard.sources.feeds import ENVIRONMENT, INVERTER, Feed
+from voltyard.sources.journals import rows_touched_by
 from voltyard.streaming.runner import StreamRunner
 
-SILENT_AFTER_MINUTES = 30
-
-# The two halves of a pair: each one's reading id, and the values that come with it.
-_HALVES = {"inverter_reading_id": (POWER,), "environment_reading_id": (IRRADIANCE, "grid_condition_ok")}
-
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("ts").isNotNull()).withColumn("op_date", F.to_date("ts"))
@@ -42,21 +40,18 @@ def delivery_report(stored: DataFrame) -> DataFrame:
 def daily_energy(runner: StreamRunner) -> StreamingQuery:
     """Keep each site's daily energy figures current.
 
-    A correction must replace the reading it supersedes, so the readings are kept and touched days are summed again.
+    A correction must replace the reading it supersedes, so the readings are kept, and the days of just those sites
+    that a batch touches are summed again.
     """
     power, figures = runner.warehouse.live_power, runner.warehouse.live_energy
 
-    def update(batch: DataFrame) -> None:
-        days = power.merge(batch, site_readings)
-        figures.replace_days(energy_and_rte(power.read(days)))
-
-    return runner.start(_dated(runner.read(INVERTER)).select(*power.schema), "daily_energy", update)
-
+    def update(batch: DataFrame, batch_id: Column) -> None:
+        arrived = checkpoint(power.settle(batch))
+        touched = power.settle(stack(arrived, rows_touched_by(arrived, power.entries, SITE)))
+        figures.append(checkpoint(energy_and_rte(touched).withColumn("batch_id", batch_id)))
+        power.append(arrived)
 
-def _newest_halves(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SITE_INSTANT, "op_date").agg(
-        *(F.max_by(name, half).alias(name) for half, values in _HALVES.items() for name in (half, *values))
-    )
+    return runner.start_numbered(_dated(runner.read(INVERTER)).select(*power.entries.schema), "daily_energy", update)
 
 
 def power_irradiance(runner: StreamRunner) -> StreamingQuery:
@@ -65,24 +60,17 @@ def power_irradiance(runner: StreamRunner) -> StreamingQuery:
 
     def half(feed: Feed) -> DataFrame:
         reading_id = f"{feed.name}_reading_id"
-        return runner.read(feed).select(*SITE_INSTANT, F.col("reading_id").alias(reading_id), *_HALVES[reading_id])
+        return runner.read(feed).select(*SITE_INSTANT, F.col("reading_id").alias(reading_id), *HALVES[reading_id])
 
     def update(batch: DataFrame) -> None:
-        days = halves.merge(batch, _newest_halves)
-        pairs.replace_days(halves.read(days).dropna(subset=list(_HALVES)))
+        arrived = checkpoint(halves.settle(batch))
+        touched = halves.settle(stack(arrived, rows_touched_by(arrived, halves.entries, SITE_INSTANT)))
+        pairs.append(checkpoint(touched.dropna(subset=list(HALVES))))
+        halves.append(arrived)
 
     return runner.start(_dated(stack(half(INVERTER), half(ENVIRONMENT))), "power_irradiance", update)
 
 
-def _first_and_last_heard() -> list[Column]:
-    return [F.min("first_heard_at").alias("first_heard_at"), F.max("last_heard_at").alias("last_heard_at")]
-
-
-def _fold_heartbeats(rows: DataFrame) -> DataFrame:
-    slot = start_of("first_heard_at", SILENT_AFTER_MINUTES)
-    return rows.withColumn("slot", slot).groupBy(*SITE, "heard_date", "slot").agg(*_first_and_last_heard())
-
-
 def heartbeats(runner: StreamRunner) -> StreamingQuery:
     """Record when each site's inverter was heard from.
 
@@ -96,14 +84,14 @@ def heartbeats(runner: StreamRunner) -> StreamingQuery:
         F.to_date("received_at").alias("heard_date"),
     )
     table = runner.warehouse.live_heartbeats
-    return runner.start(beats, "heartbeats", lambda batch: table.merge(batch, _fold_heartbeats))
+    return runner.start(beats, "heartbeats", lambda batch: table.append(table.settle(batch)))
 
 
 def silences(heartbeat_slots: DataFrame) -> DataFrame:
     """Every silence of every site. "Now", for an ongoing one, is the fleet's last arrival and not the wall clock."""
     now = heartbeat_slots.agg(F.max("last_heard_at")).scalar()
     last_heard, heard_again, until = F.col("last_heard_at"), F.col("heard_again_at"), F.col("until")
-    days = heartbeat_slots.groupBy(*SITE, "heard_date").agg(*_first_and_last_heard())
+    days = heartbeat_slots.groupBy(*SITE, "heard_date").agg(*settling.first_and_last_heard())
 
     def with_next(spans: DataFrame, *keys: str) -> DataFrame:
         following = F.lead("first_heard_at").over(Window.partitionBy(*keys).orderBy("first_heard_at"))
