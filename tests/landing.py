@@ -70,8 +70,9 @@ class Landing:
         pq.write_table(table, folder / f"part-{next(self._numbers):08}.parquet")
 
     def _defaults(self, row: dict) -> dict:
+        ids = ("reading_id", "payload_id", "request_id", "inspection_id", "record_id")
         return {
-            **dict.fromkeys(("reading_id", "payload_id", "request_id", "inspection_id"), next(self._numbers)),
+            **dict.fromkeys(ids, next(self._numbers)),
             "site_id": 1,
             "rack_id": "rack_01",
             "battery_module_id": "battery_module_01",

@@ -15,7 +15,10 @@ MODULES = ["battery_module_03", "battery_module_10", "battery_module_3", "bat_x"
 
 GOOD = forecast_body([10.0, 11.0])
 BROKEN_BODIES = {
-    "bad_json": [None, "", "<html>down</html>", GOOD[:-1], GOOD + " x", GOOD * 2, GOOD + "]", f"[{GOOD}]", "null", "7"],
+    "bad_json": [
+        *(None, "", "<html>down</html>", GOOD[:-1], GOOD + " x", GOOD * 2, GOOD + "]", f"[{GOOD}]", "null", "7", '""'),
+        *(f"{GOOD},{GOOD}", GOOD.replace('"', "'"), GOOD.replace("10.0,", "10.0,,"), GOOD.replace("7200", "tru")),
+    ],
     "empty_section": ["{}", '{"hourly": {}}', '{"hourly": [1]}', '{"hourly": null}', GOOD.replace("hourly", "Hourly")],
     "missing_array": [
         '{"hourly": {"other": 1}}',
@@ -45,6 +48,9 @@ def land_odd_fleet(landing: Landing, seed: int = 7) -> None:
         (feeds.PAYLOADS, fleet.repeated(fleet.payloads())),
         (feeds.REQUESTS, list(fleet.requests())),
         (feeds.INSPECTIONS, list(fleet.inspections())),
+        (feeds.INSTALLATIONS, list(fleet.installations())),
+        (feeds.MODULE_LOG, fleet.filed(fleet.module_log())),
+        (feeds.SITE_LOG, fleet.filed(fleet.site_log())),
     ]:
         for part in range(3):
             landing.add(feed, rows[part::3])
@@ -212,3 +218,49 @@ class _OddFleet:
                 "faulty": self.dice.choice([0, 0, 1, None, 2]),
                 "advice": self.dice.choice(advice),
             }
+
+    def filed(self, records):
+        """Records with ids, some days filed again with another record's values."""
+        rows = list(records)
+        for row in self.dice.choices(rows, k=len(rows) // 10):
+            where = {name: row[name] for name in ("site_id", "ts", "unit_id") if name in row}
+            rows.append(self.dice.choice(rows) | where)
+        return self.repeated(row | {"record_id": number} for number, row in enumerate(rows))
+
+    def log_days(self, share):
+        return [day for day in range(-200, 0) if self.dice.random() < share and not -95 < day < -55]
+
+    def installations(self):
+        for unit in range(16):
+            yield {
+                "unit_id": unit,
+                "site_id": unit % 2,
+                "rack_id": self.dice.choice(["rack_02", "rack_02 "]),
+                "installed_at": at(days=self.dice.choice([-900, -400, -100])),
+                "rated_capacity_ah": [0.0, -1.0, math.nan][unit] if unit < 3 else 200.0,
+            }
+
+    def module_log(self):
+        for unit in (*range(14), 99):
+            fade = self.dice.choice([0, 0.05, 0.2, 0.3, 0.4])
+            for day in [*self.log_days(self.dice.choice([0.2, 0.5])), None]:
+                yield {
+                    "site_id": unit % 2,
+                    "ts": day and at(days=day),
+                    "unit_id": unit,
+                    "capacity_ah": self.spoilt(200 - fade * (200 + (day or 0)), 0.0, -1.0, 900.0),
+                    "resistance_ohm": self.spoilt(0.01),
+                    "discharged_ah": self.spoilt(self.dice.uniform(0, 300), rate=1 if unit == 5 else 0.1),
+                    "mean_temperature_c": self.spoilt(self.dice.uniform(15, 35), 25.0),
+                }
+
+    def site_log(self):
+        for site in (0, 1, 7):
+            for day in [*self.log_days(0.8), None]:
+                yield {
+                    "site_id": site,
+                    "ts": day and at(days=day),
+                    "charged_mwh": self.spoilt(10.0, 0.0),
+                    "discharged_mwh": self.spoilt(self.dice.uniform(8, 9.5), 0.0),
+                    "outdoor_temperature_c": self.spoilt(self.dice.uniform(-5, 30)),
+                }

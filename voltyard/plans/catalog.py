@@ -21,6 +21,7 @@ from voltyard.plans import (
     sketches,
     strategy,
     thermal,
+    upkeep,
     weather,
 )
 
@@ -38,6 +39,7 @@ SUBJECTS = (
     weather,
     market,
     strategy,
+    upkeep,
     sketches,
     predictions,
     live,
