@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -13,12 +13,14 @@ from tests.landing import at, tick, values
 from voltyard.keys import MODULE
 from voltyard.models import faults, irradiance, lifetime, prices
 from voltyard.operators.electrical import capacity_fade
-from voltyard.operators.readings import battery_readings, battery_steps, is_plausibly_timed
+from voltyard.operators.readings import battery_readings, battery_steps, blank_reset_clocks
 from voltyard.operators.weather import forecasts_with_outcome
 from voltyard.plans import inputs, predictions
 from voltyard.plans.fragments import INVERTER_SQL, SETTLED_SQL
 from voltyard.sources.feeds import BATTERY, ENVIRONMENT, FORECASTS, INSPECTIONS, INVERTER, PRICES
 
+DAYS_SINCE_2000 = (at() - datetime(2000, 1, 1)).days
+
 
 def test_price_forecast_beats_the_overall_median(spark, medium_fleet):
     settled = run_sql(f"FROM {SETTLED_SQL}", medium_fleet).to_pandas()
@@ -41,6 +43,15 @@ def test_price_forecast_ignores_the_held_out_prices(spark, odd_fleet):
     assert all(math.isfinite(predicted) for *_, predicted in before)
 
 
+def test_shifting_all_prices_shifts_the_predictions_equally(spark, odd_fleet):
+    settled = inputs.settled(spark, odd_fleet)
+    before, after = (
+        np.array(values(prices.backtest_last_day(rows), "predicted_eur_mwh", by=["site_id", "ts"]))
+        for rows in (settled, settled.withColumn("price_eur_mwh", F.col("price_eur_mwh") + 30_000.03))
+    )
+    assert after - before == pytest.approx(30_000.03, abs=1e-6)
+
+
 def test_a_new_site_gets_the_fleets_price_and_no_history_gives_none(spark, landing):
     landing.add(PRICES, [{"site_id": 2, "ts": at(hours=5), "price_eur_mwh": 90.0}])
     assert values(predictions.day_ahead_price_forecast(spark, landing.path), "predicted_eur_mwh") == [None]
@@ -153,7 +164,7 @@ def test_remaining_life_finds_the_planted_end_of_life(spark, landing):
     landing.add(BATTERY, [{"ts": at(), "battery_module_id": "idle"}])
     capacities = enumerate([200] * 26 + [150] * 4)
     landing.add(BATTERY, [row for day, ah in capacities for row in discharge(day, ah, battery_module_id="broken")])
-    landing.add(BATTERY, discharge(-9000, 500, battery_module_id="m30", received_at=at()))
+    landing.add(BATTERY, discharge(-DAYS_SINCE_2000, 500, battery_module_id="m30", received_at=at()))
     landing.add(INSPECTIONS, [])
     found = {row.battery_module_id: row for row in predictions.remaining_life_forecast(spark, landing.path).collect()}
 
@@ -165,8 +176,23 @@ def test_remaining_life_finds_the_planted_end_of_life(spark, landing):
     assert outlooks == ["fading", "stable", "replace", "replace", "unknown"]
 
 
+def test_a_backfilled_history_equals_the_live_one_and_a_slow_fade_gets_its_days(spark, landing):
+    for module, daily_loss_ah in {"live": 0.07, "backfilled": 0.07, "slow": 0.002}.items():
+        arrival = {"received_at": at()} if module == "backfilled" else {}
+        days = (discharge(day - 730, 200 - daily_loss_ah * day, battery_module_id=module) for day in range(730))
+        landing.add(BATTERY, [row | arrival for rows in days for row in rows])
+    landing.add(BATTERY, discharge(-DAYS_SINCE_2000, 500, battery_module_id="backfilled", received_at=at()))
+    landing.add(INSPECTIONS, [])
+    found = predictions.remaining_life_forecast(spark, landing.path)
+    backfilled, live, slow = values(found, "measured_days", "soh_percent", "remaining_days", "outlook", by=MODULE)
+    assert backfilled == pytest.approx(live)
+    # The initial capacity is the mean of the first three days, 199.93 Ah.
+    assert live == pytest.approx((730, 100 - 100 * 0.07 * 729 / 199.93, 0, "replace"))
+    assert slow[2:] == (pytest.approx(20_000 - 729, abs=2), "fading")
+
+
 def test_fade_learnt_from_the_first_days_predicts_the_capacity_of_the_last(spark, large_fleet):
-    steps = battery_steps(BATTERY.read(spark, large_fleet).where(is_plausibly_timed()))
+    steps = battery_steps(blank_reset_clocks(BATTERY.read(spark, large_fleet)))
     measured = capacity_fade(steps).toPandas()
     last_day = measured.op_date.max()
     early = steps.where(F.col("op_date") <= last_day - timedelta(days=7))
@@ -194,12 +220,40 @@ def test_attribution_separates_planted_heat_wear_from_age(spark, landing):
         landing.add(feed, rows)
     found = predictions.weather_degradation_attribution(spark, landing.path).toPandas().set_index(["metric", "site_id"])
 
-    causes = found[["weather_points", "season_points", "cycling_points", "age_points", "unexplained_points"]]
+    causes = found[["weather_points", "cycling_points", "calendar_points", "unexplained_points"]]
     assert causes.sum(axis=1).to_numpy() == pytest.approx(found.loss_points.to_numpy())
     mild, hot = found.loc["capacity", 0], found.loc["capacity", 7]
     assert (mild.weather_points, mild.loss_points) == pytest.approx((0, 0.48), abs=0.01)
     assert hot.weather_points == pytest.approx(hot.loss_points - 0.48, rel=0.1)
-    assert found.loc["efficiency", 7].weather_share > 0.85
+    assert found.loc["efficiency", 7].min_weather_share > 0.85
+    assert found[["season_points", "age_points", "weather_share"]].isna().all(axis=None)
+
+
+@pytest.mark.parametrize("days", [300, 365, 366])
+def test_a_planted_season_is_found_whatever_the_length_of_the_history(spark, landing, days):
+    rows = [{"site_id": site, "ts": at(days=day)} for site in range(3) for day in range(days)]
+    for row in rows:
+        row["inverter_efficiency_percent"] = 98 + math.sin(2 * math.pi * (row["ts"] - at()).days / 365.25)
+    for feed, landed in ((INVERTER, rows), (BATTERY, []), (ENVIRONMENT, []), (FORECASTS, [])):
+        landing.add(feed, landed)
+    found = predictions.weather_degradation_attribution(spark, landing.path).first()
+    assert found.season_points == pytest.approx(found.loss_points, rel=0.02)
+    assert found.weather_share > 0.98
+
+
+def test_attribution_separates_planted_cycling_wear_from_age(spark, landing):
+    battery = []
+    for site in range(6):
+        worn = 0.0
+        for day in range(30):
+            worn += 0.02 + 0.05 * (site + 1)
+            hour = discharge(day, 200 - 2 * worn, site_id=site)
+            battery += [row | {"ts": row["ts"] + timedelta(hours=2 * n)} for n in range(site + 1) for row in hour]
+    for feed, rows in ((BATTERY, battery), (INVERTER, []), (ENVIRONMENT, []), (FORECASTS, [])):
+        landing.add(feed, rows)
+    found = predictions.weather_degradation_attribution(spark, landing.path).sort("site_id").toPandas()
+    assert list(found.cycling_points) == pytest.approx([29 * 0.05 * (site + 1) for site in range(6)], rel=0.1)
+    assert (found.weather_points == 0).all()
 
 
 @pytest.mark.parametrize("query", [predictions.remaining_life_forecast, predictions.weather_degradation_attribution])

@@ -32,6 +32,8 @@ FACTORS = tuple(factor for factors in CAUSES.values() for factor in factors)
 # Container air above this wears the cells.
 _COMFORTABLE_C = 25.0
 _DAYS_PER_YEAR = 365.25
+# Beyond this share of its variance explained by the season, age cannot be told from it: a variance inflation of 10.
+_MAX_OVERLAP = 0.9
 
 
 def site_days(steps: DataFrame, inverter: DataFrame, environment: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -71,8 +73,6 @@ def site_days(steps: DataFrame, inverter: DataFrame, environment: DataFrame, for
     to_date = site.orderBy("op_date")
     observed = ("ambient_c", "outdoor_c", "heat", "squared_power", "cycles")
     age = F.datediff("op_date", F.min("op_date").over(site))
-    # In less than a year the season looks just like age, so it is given no share.
-    seasonal = (F.datediff(F.max("op_date").over(site), F.min("op_date").over(site)) >= 365).cast("double")
     year_angle = 2 * math.pi * F.dayofyear("op_date") / _DAYS_PER_YEAR
     return days.withColumns({name: F.coalesce(name, F.avg(name).over(site), F.lit(0.0)) for name in observed}).select(
         *SITE_DAY,
@@ -83,8 +83,8 @@ def site_days(steps: DataFrame, inverter: DataFrame, environment: DataFrame, for
         "squared_power",
         F.sum("heat").over(to_date).alias("heat_so_far"),
         F.sum("cycles").over(to_date).alias("cycles_so_far"),
-        (seasonal * F.sin(year_angle)).alias("season_sine"),
-        (seasonal * F.cos(year_angle)).alias("season_cosine"),
+        F.sin(year_angle).alias("season_sine"),
+        F.cos(year_angle).alias("season_cosine"),
         age.cast("double").alias("age_days"),
     )
 
@@ -95,6 +95,11 @@ def attribute_losses(days: DataFrame) -> DataFrame:
     ``loss_points`` is the rise of the loss's trend line from the first day to the last. It is the sum of the four
     causes' points and ``unexplained_points``; negative points are gains. ``weather_share`` is the part of all
     these movements, in either direction, that is due to weather and season.
+
+    Over a small part of the year the season moves just as age does; ``season_age_overlap`` is how much of the one the
+    other explains. Where it is too high, only their sum, ``calendar_points``, is known. The two causes and
+    ``weather_share`` are then null, and the share lies between ``min_weather_share`` and ``max_weather_share``, which
+    give that sum to age and to season.
     """
     series = Window.partitionBy(*SITE, "metric")
 
@@ -109,6 +114,8 @@ def attribute_losses(days: DataFrame) -> DataFrame:
     )
     factors = {f"per_{name}": F.col(name) for name in FACTORS}
     weights = least_squares(panel, ["metric"], F.col("loss"), factors, ridge=1.0)
+    overlap = least_squares(panel, ["metric"], F.col("age_days"), {name: F.col(name) for name in CAUSES["season"]})
+    overlap = overlap.select("metric", F.coalesce("r_squared", F.lit(1.0)).alias("season_age_overlap"))
 
     span = F.max("age_days") - F.min("age_days")
     rises = panel.groupBy(*SITE, "metric").agg(
@@ -122,9 +129,17 @@ def attribute_losses(days: DataFrame) -> DataFrame:
         for cause, names in CAUSES.items()
     }
     points["unexplained_points"] = F.col("loss") - sum(points.values())
-    outdoors = F.abs("weather_points") + F.abs("season_points")
+    points["calendar_points"] = points["season_points"] + points["age_points"]
+    for name in ("season_points", "age_points"):
+        points[name] = F.when(F.col("season_age_overlap") <= _MAX_OVERLAP, points[name])
+
+    def share(season: Column, age: Column) -> Column:
+        outdoors = F.abs("weather_points") + F.abs(season)
+        return F.try_divide(outdoors, outdoors + F.abs(age) + F.abs("cycling_points") + F.abs("unexplained_points"))
+
+    known, calendar, none = share(F.col("season_points"), F.col("age_points")), F.col("calendar_points"), F.lit(0.0)
     return (
-        rises.join(F.broadcast(weights), "metric")  # One row per metric.
+        rises.join(F.broadcast(weights.join(overlap, "metric")), "metric")  # One row per metric.
         .withColumns(points)
         .select(
             *SITE,
@@ -134,7 +149,10 @@ def attribute_losses(days: DataFrame) -> DataFrame:
             "days",
             F.col("loss").alias("loss_points"),
             *points,
-            F.try_divide(outdoors, sum(map(F.abs, points))).alias("weather_share"),
+            known.alias("weather_share"),
+            F.coalesce(known, share(none, calendar)).alias("min_weather_share"),
+            F.coalesce(known, share(calendar, none)).alias("max_weather_share"),
+            "season_age_overlap",
             F.col("r_squared").alias("fleet_r_squared"),
         )
     )

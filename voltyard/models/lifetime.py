@@ -4,6 +4,8 @@ A module's own capacity trend is noisy while its history is short. So the fleet
 same resistance growth, cycling, heat and inspection record fade, and the two rates are weighed by their precision.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,19 +106,20 @@ def _with_fade(histories: DataFrame) -> DataFrame:
     )
 
 
-def remaining_life(
-    steps: DataFrame, inspections: DataFrame, end_percent: float = END_OF_LIFE_PERCENT, horizon_days: int = 30 * 365
-) -> DataFrame:
+def remaining_life(steps: DataFrame, inspections: DataFrame, end_percent: float = END_OF_LIFE_PERCENT) -> DataFrame:
     """Per module, its state of health at its last reading and when, at its rate of fade, that falls to ``end_percent``.
 
     ``earliest_date`` assumes a fade two standard errors faster. ``outlook`` is ``replace`` if the end is reached,
-    ``fading`` if it lies within the horizon, ``stable`` if not, and ``unknown`` if too little could be measured.
+    ``fading`` at any positive fade, ``stable`` at none, and ``unknown`` if too little could be measured. However slow
+    the fade, ``remaining_days`` is given; only a date that the calendar cannot write is null.
     """
     fade, health, remaining = F.col("fade"), F.col("soh_percent"), F.col("remaining_days")
 
     def days_left(rate: Column) -> Column:
-        days = F.when(health <= end_percent, 0.0).when(rate > 0, (health - end_percent) / rate)
-        return F.when(days <= horizon_days, F.ceil(days).cast("int"))
+        return F.ceil(F.when(health <= end_percent, 0.0).when(rate > 0, (health - end_percent) / rate))
+
+    def date_after(days: Column) -> Column:
+        return F.when(days <= F.datediff(F.lit(date.max), "as_of"), F.date_add("as_of", days.try_cast("int")))
 
     outlook = (
         F.when(remaining == 0, "replace")
@@ -136,8 +139,8 @@ def remaining_life(
             health,
             fade.alias("fade_percent_per_day"),
             remaining,
-            F.date_add("as_of", remaining).alias("end_of_life_date"),
-            F.date_add("as_of", days_left(fade + 2 * F.col("fade_error"))).alias("earliest_date"),
+            date_after(remaining).alias("end_of_life_date"),
+            date_after(days_left(fade + 2 * F.col("fade_error"))).alias("earliest_date"),
             outlook.alias("outlook"),
         )
     )

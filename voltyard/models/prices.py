@@ -1,26 +1,20 @@
 """Predicting a day's hourly prices before they are published.
 
 A price is modelled as the fleet's shape of the day, plus the site's own level, plus the site's own habit at that
-hour. All three are medians, so spikes, negative prices and flat days in the history do not drag them.
+hour. All three are exact medians, so spikes, negative prices and flat days in the history do not drag them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltyard.functions.numeric import clamp
 from voltyard.keys import SITE, SITE_INSTANT
 from voltyard.operators.joins import broadcast_if_small
 from voltyard.operators.market import PRICE
+from voltyard.operators.statistics import median_and_deviation
 from voltyard.session import checkpoint
 
 # Each effect, what it varies by, and the number of prices at which half of its median is trusted.
 _EFFECTS = (("hour_effect", ("hour",), 0), ("site_effect", SITE, 6), ("habit_effect", (*SITE, "hour"), 30))
-_GRID_LIMIT_EUR = 10_000.0
-
-
-def _median(value: str) -> Column:
-    """The median to a tenth of a euro. On a finite grid its state is bounded, and row order cannot move it."""
-    return F.median(F.rint(10 * clamp(F.col(value), -_GRID_LIMIT_EUR, _GRID_LIMIT_EUR))) / 10
 
 
 def predict_prices(history: DataFrame, hours: DataFrame) -> DataFrame:
@@ -28,12 +22,14 @@ def predict_prices(history: DataFrame, hours: DataFrame) -> DataFrame:
 
     A site or hour without history falls back on the fleet's. The prediction is null only without any history.
     """
-    overall = F.lit(history.agg(_median(PRICE)).first()[0]).cast("double")
+    fleet = median_and_deviation(history.withColumn("fleet", F.lit(True)), ["fleet"], PRICE).first()
+    overall = F.lit(fleet and fleet["median"]).cast("double")
     unexplained = history.select(*SITE, F.hour("ts").alias("hour"), (F.col(PRICE) - overall).alias("rest"))
     predicted = hours.withColumns({"hour": F.hour("ts"), "predicted_eur_mwh": overall})
     for name, keys, half_trust in _EFFECTS:
-        trust = F.count("*") / (F.count("*") + half_trust)
-        effect = broadcast_if_small(checkpoint(unexplained.groupBy(*keys).agg((trust * _median("rest")).alias(name))))
+        trusted = F.col("median") * F.col("readings") / (F.col("readings") + half_trust)
+        medians = median_and_deviation(unexplained, keys, "rest")
+        effect = broadcast_if_small(checkpoint(medians.select(*keys, trusted.alias(name))))
         unexplained = unexplained.join(effect, list(keys)).withColumn("rest", F.col("rest") - F.col(name))
         predicted = predicted.join(effect, list(keys), "left").withColumn(
             "predicted_eur_mwh", F.col("predicted_eur_mwh") + F.coalesce(name, F.lit(0.0))

@@ -13,6 +13,8 @@ from voltyard.session import checkpoint, side_by_side
 
 _HOURS = range(24)
 _IDLE_MW = 1e-9
+# Every step of k-means lowers its cost, so it ends by itself: when no centre moves by more than rounding noise.
+_UNTIL_SETTLED = {"maxIter": 2**31 - 1, "tol": 1e-9}
 
 
 def daily_profiles(inverter: DataFrame) -> DataFrame:
@@ -38,9 +40,8 @@ def cluster_profiles(inverter: DataFrame, clusters: int = 4, starts: int = 4) ->
         return profiles.select(*SITE_DAY, "peak_mw", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     # The block solver fails when there are fewer distinct profiles than clusters.
-    attempts = (
-        KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_id") for seed in range(starts)
-    )
+    settings = {"k": clusters, "solver": "row", "predictionCol": "cluster_id", **_UNTIL_SETTLED}
+    attempts = (KMeans(seed=seed, **settings) for seed in range(starts))
     models = side_by_side(inverter.sparkSession, *(partial(attempt.fit, profiles) for attempt in attempts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 

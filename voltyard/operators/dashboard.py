@@ -1,6 +1,9 @@
 """The figures and series that a monitoring dashboard shows, for any number of sites, days and requests."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltyard.functions import clock
@@ -8,9 +11,9 @@ from voltyard.functions.labels import display_text, module_label
 from voltyard.functions.numeric import value_range
 from voltyard.keys import MODULE, MODULE_DAY, SITE, SITE_DAY
 from voltyard.operators.assets import select_hardware
-from voltyard.operators.electrical import VOLTAGE, is_under_load
+from voltyard.operators.electrical import CURRENT, VOLTAGE, is_under_load
 from voltyard.operators.energy import POWER, energy_and_rte
-from voltyard.operators.joins import broadcast_if_small, stack
+from voltyard.operators.joins import broadcast_if_small, stack, summary_to_join
 from voltyard.operators.market import PRICE
 from voltyard.operators.sequences import number_rows
 from voltyard.operators.thermal import TEMPERATURE
@@ -18,6 +21,9 @@ from voltyard.session import checkpoint
 from voltyard.sources.feeds import MAIN_SENSOR
 
 HEADLINES = ("max_ambient_c", "total_discharged_mwh", "total_charged_mwh", "rte_percent")
+HEADLINE_PANEL = ("max_ambient_c", "total_charged_mwh", "total_discharged_mwh", "rte_percent")
+# The figures that depend on the selected hardware, and how those of its parts combine.
+BATTERY_FIGURES = {"battery_readings": F.sum, "under_load_readings": F.sum, "max_delta_t_c": F.max}
 
 
 def available_dates(environment: DataFrame) -> DataFrame:
@@ -60,10 +66,7 @@ def daily_kpis(environment: DataFrame, inverter: DataFrame) -> DataFrame:
     """The headline panel, as numbers and as display texts."""
     return headlines(environment, inverter).select(
         *SITE_DAY,
-        "max_ambient_c",
-        "total_charged_mwh",
-        "total_discharged_mwh",
-        "rte_percent",
+        *HEADLINE_PANEL,
         display_text("max_ambient_c", 1, "°C").alias("ambient_text"),
         display_text("rte_percent", 1, "%").alias("rte_text"),
         display_text("total_charged_mwh", 2, "MWh").alias("charged_text"),
@@ -101,53 +104,104 @@ def requested_modules(requests: DataFrame, battery: DataFrame) -> DataFrame:
     )
 
 
-def _selection_figures(selections: DataFrame, module_days: DataFrame, battery: DataFrame) -> DataFrame:
-    """The battery figures of every selection that picks at least one module."""
-    picked = select_hardware(selections, module_days, ["selection_id"]).select("selection_id", *MODULE_DAY)
+def single_request(
+    spark: SparkSession,
+    site_id: int,
+    day: date,
+    racks: Sequence[str] | None = None,
+    modules: Sequence[str] | None = None,
+) -> DataFrame:
+    """A table of one request. A list that is ``None`` selects everything."""
+    lists = {"racks": racks, "modules": modules}
+    return spark.range(1).select(
+        F.col("id").alias("request_id"),
+        F.lit(site_id).cast("long").alias("site_id"),
+        F.lit(f"{day:%Y%m%d}").alias("date_key"),
+        *(F.lit(None if ids is None else list(ids)).cast("array<string>").alias(name) for name, ids in lists.items()),
+    )
+
+
+def _module_days(battery: DataFrame, *values: Column | str) -> DataFrame:
+    """One row per module and day, with its ``readings``, one per tick at most, so that selections pick whole rows."""
+    return checkpoint(battery.groupBy(*MODULE_DAY).agg(F.collect_list(F.struct(*values)).alias("readings")))
+
+
+def selected_points(requests: DataFrame, battery: DataFrame) -> DataFrame:
+    """For every request, the readings that its selection leaves, each with the spread among them in its rack."""
+    module_days = _module_days(battery, "reading_id", "ts", VOLTAGE, CURRENT, TEMPERATURE)
+    picked = select_hardware(with_requested_day(requests), module_days, ["request_id"])
+    peers = Window.partitionBy("request_id", "rack_id", "ts")
+    return picked.select("request_id", *MODULE, "global_module_id", F.inline("readings")).select(
+        *("request_id", "reading_id", *MODULE, "global_module_id", "ts", VOLTAGE, CURRENT, TEMPERATURE),
+        is_under_load().eqNullSafe(True).alias("under_load"),
+        (F.max(TEMPERATURE).over(peers) - F.min(TEMPERATURE).over(peers)).alias("delta_t_c"),
+    )
+
+
+def _combined_figures() -> list[Column]:
+    """The battery figures of several racks or instants together."""
+    return [aggregate(name).alias(name) for name, aggregate in BATTERY_FIGURES.items()]
+
+
+def _battery_figures(module_days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The battery figures of the modules that share the keys."""
+    instant = list(dict.fromkeys([*keys, "rack_id", "ts"]))
     return (
-        battery.join(broadcast_if_small(checkpoint(picked)), list(MODULE_DAY))
-        .groupBy("selection_id", "rack_id", "ts")
+        module_days.select("*", F.inline("readings"))
+        .groupBy(*instant)
         .agg(
-            F.count("*").alias("readings"),
-            F.count_if(is_under_load()).alias("loaded"),
-            value_range(TEMPERATURE).alias("delta_t_c"),
-        )
-        .groupBy("selection_id")
-        .agg(
-            F.sum("readings").alias("battery_readings"),
-            F.sum("loaded").alias("under_load_readings"),
-            F.max("delta_t_c").alias("max_delta_t_c"),
+            F.count("*").alias("battery_readings"),
+            F.count_if("loaded").alias("under_load_readings"),
+            value_range(TEMPERATURE).alias("max_delta_t_c"),
         )
+        .groupBy(*keys)
+        .agg(*_combined_figures())
     )
 
 
+def _figures_by_racks(requests: DataFrame, module_days: DataFrame) -> DataFrame:
+    """Answer requests without a module list from one row per rack and day, and one per site and day for all racks."""
+    racks = _battery_figures(module_days, [*SITE_DAY, "rack_id"])
+    all_racks = F.struct(F.lit(True).alias("all"), F.lit("").alias("rack_id"))
+
+    def one_rack(rack_id: Column) -> Column:
+        return F.struct(F.lit(False).alias("all"), rack_id.alias("rack_id"))
+
+    parts = racks.withColumn("part", F.explode(F.array(all_racks, one_rack(F.col("rack_id")))))
+    parts = summary_to_join(parts, [*SITE_DAY, "part"], *_combined_figures())
+    wanted = F.coalesce(F.transform(F.array_distinct("racks"), one_rack), F.array(all_racks))
+    asked = requests.select("request_id", *SITE_DAY, F.explode(wanted).alias("part"))
+    return asked.join(parts, [*SITE_DAY, "part"]).groupBy("request_id").agg(*_combined_figures())
+
+
+def _figures_by_modules(requests: DataFrame, module_days: DataFrame) -> DataFrame:
+    """Answer requests with a module list from the readings of those modules. Equal requests are computed once."""
+    requests = requests.withColumn("view", F.struct(*SITE_DAY, "racks", "modules"))
+    selections = summary_to_join(requests, ["view"], F.min("request_id").alias("selection_id"))
+    picked = select_hardware(selections.select("selection_id", "view.*"), module_days, ["selection_id"])
+    figures = _battery_figures(picked, ["selection_id"])
+    return requests.join(selections, "view").join(figures, "selection_id").select("request_id", *BATTERY_FIGURES)
+
+
 def answer_requests(requests: DataFrame, environment: DataFrame, inverter: DataFrame, battery: DataFrame) -> DataFrame:
     """Answer every request with its site's headlines and the battery figures of the hardware it selects.
 
     ``status`` is ``no_data`` if the date is invalid or a feed lacks the day, ``no_assets`` if the selection leaves
-    nothing, and otherwise ``ok``; only then are there figures. Equal requests are computed once.
+    nothing, and otherwise ``ok``; only then are there figures. Each of the three feeds is read once.
     """
-    view = [*SITE_DAY, "racks", "modules"]
-    requests = with_requested_day(requests).withColumn("view", F.struct(*view))
-    selections = requests.groupBy("view").agg(F.min("request_id").alias("selection_id"))
-    module_days = checkpoint(battery.select(*MODULE_DAY).distinct())
-    figures = _selection_figures(selections.select("selection_id", "view.*"), module_days, battery)
-    complete_days = headlines(environment, inverter).join(
-        module_days.groupBy(*SITE_DAY).agg(F.count("*").alias("modules_seen")), list(SITE_DAY)
+    requests, lists_modules = with_requested_day(requests), F.col("modules").isNotNull()
+    module_days = _module_days(battery, "ts", TEMPERATURE, is_under_load().alias("loaded"))
+    figures = stack(
+        _figures_by_racks(requests.where(~lists_modules), module_days),
+        _figures_by_modules(requests.where(lists_modules), module_days),
     )
+    site_days = stack(headlines(environment, inverter), module_days.select(*SITE_DAY, F.lit(True).alias("has_battery")))
+    site_days = summary_to_join(site_days, SITE_DAY, *(F.max(name).alias(name) for name in (*HEADLINES, "has_battery")))
     status = (
-        F.when(F.col("modules_seen").isNull(), "no_data")
+        F.when(F.col("has_battery").isNull() | F.col("rte_percent").isNull(), "no_data")
         .when(F.col("battery_readings").isNull(), "no_assets")
         .otherwise("ok")
     )
-    shown = (*HEADLINES, "battery_readings", "under_load_readings", "max_delta_t_c")
-    return (
-        requests.join(selections.join(figures, "selection_id"), "view", "left")
-        .join(complete_days, list(SITE_DAY), "left")
-        .select(
-            "request_id",
-            *SITE,
-            status.alias("status"),
-            *(F.when(status == "ok", F.col(name)).alias(name) for name in shown),
-        )
-    )
+    shown = (F.when(status == "ok", F.col(name)).alias(name) for name in (*HEADLINES, *BATTERY_FIGURES))
+    answered = requests.join(site_days, list(SITE_DAY), "left").join(figures, "request_id", "left")
+    return answered.select("request_id", *SITE, status.alias("status"), *shown)

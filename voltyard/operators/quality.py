@@ -9,8 +9,9 @@ from voltyard.functions.physics import EFFICIENCY_LIMITS_PERCENT, SOC_LIMITS_PER
 from voltyard.keys import MODULE, MODULE_DAY, MODULE_TICK, RACK_TICK, SITE, SITE_DAY, SITE_INSTANT
 from voltyard.operators.electrical import CURRENT
 from voltyard.operators.energy import POWER
-from voltyard.operators.readings import days_late, identified, is_late, is_plausibly_timed
+from voltyard.operators.readings import blank_reset_clocks, days_late, identified, is_late
 from voltyard.operators.statistics import least_squares
+from voltyard.session import checkpoint
 
 BATTERY_LIMITS = {"module_voltage_v": VOLTAGE_LIMITS_V, "soc_percent": SOC_LIMITS_PERCENT}
 INVERTER_LIMITS = {"inverter_efficiency_percent": EFFICIENCY_LIMITS_PERCENT}
@@ -55,11 +56,12 @@ def _longest_gap(slot: Column, slots: int) -> Column:
 
 def _silent_days(module_days: DataFrame) -> DataFrame:
     """The days between a module's first and last on which its site reported and it did not."""
-    following = F.lead("op_date").over(Window.partitionBy(*MODULE).orderBy("op_date"))
-    absences = module_days.withColumn("back_on", following).where(F.datediff("back_on", "op_date") > 1)
-    calendars = module_days.groupBy(*SITE).agg(F.collect_set("op_date").alias("site_days"))
-    missed = F.filter("site_days", lambda day: (day > F.col("op_date")) & (day < F.col("back_on")))
-    return absences.join(calendars, list(SITE)).select(*MODULE, F.explode(missed).alias("op_date"))
+    calendar = Window.partitionBy(*SITE).orderBy("op_date")
+    site_days = module_days.select(*SITE_DAY).distinct().withColumn("day_no", F.row_number().over(calendar))
+    following = F.lead("day_no").over(Window.partitionBy(*MODULE).orderBy("day_no"))
+    absences = module_days.join(site_days, list(SITE_DAY)).withColumn("back_on", following)
+    missed = F.explode(F.sequence(F.col("day_no") + 1, F.col("back_on") - 1)).alias("day_no")
+    return absences.where("back_on > day_no + 1").select(*MODULE, missed).join(site_days, [*SITE, "day_no"])
 
 
 def completeness(landed: DataFrame, interval_minutes: int = SAMPLING_MINUTES) -> DataFrame:
@@ -67,7 +69,7 @@ def completeness(landed: DataFrame, interval_minutes: int = SAMPLING_MINUTES) ->
     expected = MINUTES_PER_DAY // interval_minutes
     rows = with_tick(identified(landed), interval_minutes)
     op_date = F.to_date("tick").alias("op_date")
-    reported = (
+    reported = checkpoint(
         rows.groupBy(*MODULE_TICK)
         .agg(F.count("*").alias("deliveries"), F.min("received_at").alias("received_at"))
         .withColumn("slot", (minute_of_day("tick") / interval_minutes).cast("int"))
@@ -87,7 +89,7 @@ def completeness(landed: DataFrame, interval_minutes: int = SAMPLING_MINUTES) ->
         "extra_rows": 0,
         "late_ticks": 0,
     }
-    silent = _silent_days(rows.select(*MODULE, op_date).distinct())
+    silent = _silent_days(reported.select(*MODULE_DAY))
     return reported.unionByName(silent.select(*MODULE_DAY, *(F.lit(n).alias(name) for name, n in nothing.items())))
 
 
@@ -97,15 +99,15 @@ def delivery_latency(landed: DataFrame) -> DataFrame:
     ``days_back`` is how far back that day's deliveries reach, and so how many stored days they put out of date.
     Rows without a time, or from a reset clock, are only counted.
     """
-    timed = is_plausibly_timed()
-    delay = F.when(timed, seconds_between(F.col("ts"), F.col("received_at")))
-    return landed.groupBy(*SITE, F.to_date("received_at").alias("received_date")).agg(
+    delay = seconds_between(F.col("ts"), F.col("received_at"))
+    timed = blank_reset_clocks(landed)
+    return timed.groupBy(*SITE, F.to_date("received_at").alias("received_date")).agg(
         F.count("*").alias("rows_landed"),
         (F.count("*") - F.count(delay)).alias("untimed_rows"),
-        F.count_if(timed & is_late()).alias("late_rows"),
+        F.count_if(is_late()).alias("late_rows"),
         F.avg(delay).alias("mean_delay_s"),
         F.max(delay).alias("max_delay_s"),
-        F.max(F.when(timed, days_late())).alias("days_back"),
+        F.max(days_late()).alias("days_back"),
     )
 
 

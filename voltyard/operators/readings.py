@@ -1,19 +1,22 @@
 """From landed telemetry rows to readings: one row per sample, whatever was repeated, resent or corrected."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltyard.functions.clock import MINUTES_PER_DAY, SAMPLING_MINUTES, instant, minutes, with_tick
 from voltyard.functions.numeric import all_present
-from voltyard.keys import MODULE, MODULE_TICK, SITE, SITE_INSTANT
-from voltyard.operators.joins import is_small
+from voltyard.keys import MODULE, MODULE_TICK, SITE, SITE_DAY, SITE_INSTANT
+from voltyard.operators.joins import broadcast_if_small, is_small
+from voltyard.session import checkpoint
 from voltyard.sources.feeds import BATTERY, BATTERY_MEASURES, Feed
 
 LATE_AFTER_MINUTES = 60
 MERGE_ACTIONS = ("kept", "inserted", "updated")
+# The years with whose first moment device clocks start again after losing power.
+RESET_YEARS = (1970, 1980, 2000)
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: str = "reading_id") -> DataFrame:
@@ -117,18 +120,23 @@ def filed_under(feed: Feed, day: date) -> Column:
     return sampled | (F.col("ts").isNull() & within_day("received_at", instant(day)))
 
 
-def prune_to_days(landed: DataFrame, feed: Feed, site_days: DataFrame) -> DataFrame:
-    """Spare a query that needs only some sites' days from shuffling the others.
+def day_pruner(site_days: DataFrame) -> Callable[[DataFrame, Feed], DataFrame]:
+    """A filter for landed feeds that spares a query which needs only some sites' days from shuffling the others.
 
-    If the wanted days are too many to broadcast, every row stays; the query's own joins must not rely on this.
+    If the wanted days are too many to broadcast, every row stays; the query's own joins must not rely on the filter.
     """
-    lead = _day_lead_minutes(feed)
-    day_start = F.col("op_date").cast("timestamp_ntz") - minutes(lead)
-    wanted = site_days.select(*SITE, day_start.alias("_start")).distinct()
-    if not is_small(wanted):
-        return landed
-    days = landed.withColumn("_start", F.window("ts", "1 day", "1 day", f"{-60 * lead} seconds")["start"])
-    return days.join(F.broadcast(wanted), [*SITE, "_start"], "left_semi").select(*landed.columns)
+    wanted = checkpoint(site_days.select(*SITE_DAY).distinct())
+    few = is_small(wanted)
+
+    def prune(landed: DataFrame, feed: Feed) -> DataFrame:
+        if not few:
+            return landed
+        lead = _day_lead_minutes(feed)
+        starts = wanted.select(*SITE, (F.col("op_date").cast("timestamp_ntz") - minutes(lead)).alias("_start"))
+        days = landed.withColumn("_start", F.window("ts", "1 day", "1 day", f"{-60 * lead} seconds")["start"])
+        return days.join(F.broadcast(starts), [*SITE, "_start"], "left_semi").select(*landed.columns)
+
+    return prune
 
 
 def is_late(sampled_at: str = "ts") -> Column:
@@ -140,6 +148,17 @@ def days_late() -> Column:
     return F.datediff(F.to_date("received_at"), F.to_date("ts"))
 
 
-def is_plausibly_timed(max_days_late: int = 365) -> Column:
-    """False for a row stamped so long before its arrival that the device's clock must have been reset."""
-    return days_late() <= max_days_late
+def blank_reset_clocks(landed: DataFrame) -> DataFrame:
+    """The landed rows, with a null ``ts`` where the device's clock had been reset.
+
+    Such a clock counts up from one of the :data:`RESET_YEARS`, so its stamps fill a run of years that begins there and
+    is cut off from the site's later samples and arrivals. How late a row has landed plays no part.
+    """
+    year = F.explode(F.array(F.year("ts"), F.year("received_at"))).alias("_year")
+    years = landed.select(*SITE, year).dropna().distinct()
+    years = years.withColumn("run", F.col("_year") - F.row_number().over(Window.partitionBy(*SITE).orderBy("_year")))
+    run = Window.partitionBy(*SITE, "run")
+    reset = F.min("_year").over(run).isin(*RESET_YEARS) & (F.col("run") < F.max("run").over(Window.partitionBy(*SITE)))
+    resets = checkpoint(years.select(*SITE, "_year", reset.alias("_reset")).where("_reset"))
+    marked = landed.withColumn("_year", F.year("ts")).join(broadcast_if_small(resets), [*SITE, "_year"], "left")
+    return marked.withColumn("ts", F.when(F.col("_reset").isNull(), F.col("ts"))).select(*landed.columns)

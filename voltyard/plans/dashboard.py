@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltyard import serving
+from voltyard.jobs import market, telemetry, weather
 from voltyard.operators import assets, dashboard
 from voltyard.operators.pulls import chosen_pull
-from voltyard.operators.readings import battery_readings, feed_readings, filed_under, prune_to_days
+from voltyard.operators.readings import day_pruner, feed_readings, filed_under
 from voltyard.operators.weather import estimate_solar
 from voltyard.plans import inputs
 from voltyard.plans.energy import ENERGY_AND_RTE_SQL
@@ -22,6 +25,9 @@ from voltyard.plans.fragments import (
     latest_pull_sql,
     solar_sql,
 )
+from voltyard.plans.refresh import REFRESH_MARKET_SIGNALS_SQL, REFRESH_WEATHER_ESTIMATES_SQL
+from voltyard.plans.strategy import TOP_RECOMMENDATIONS_SQL
+from voltyard.session import side_by_side
 from voltyard.sources import feeds
 
 _SHORT_LABEL_SQL = "replace(battery_module_id, 'battery_module_0', 'bat')"
@@ -43,10 +49,10 @@ def _day_readings(spark: SparkSession, landing: str, day: date) -> list[DataFram
     ]
 
 
-def _requested_battery(requests: DataFrame, landing: str) -> DataFrame:
-    """Battery readings that include those of every requested day."""
-    landed = feeds.BATTERY.read(requests.sparkSession, landing)
-    return battery_readings(prune_to_days(landed, feeds.BATTERY, dashboard.with_requested_day(requests)))
+def _requested_readings(requests: DataFrame, landing: str, *wanted: feeds.Feed) -> list[DataFrame]:
+    """For each feed, readings that include those of every requested site and day."""
+    prune = day_pruner(dashboard.with_requested_day(requests))
+    return [feed_readings(feed, prune(feed.read(requests.sparkSession, landing), feed)) for feed in wanted]
 
 
 def available_dates(spark: SparkSession, landing: str) -> DataFrame:
@@ -92,7 +98,7 @@ ASSET_CATALOG_SQL = f"""
 def filter_hardware(spark: SparkSession, landing: str) -> DataFrame:
     """The modules that each dashboard request's selection leaves of its site's day."""
     requests = feeds.REQUESTS.read(spark, landing)
-    return dashboard.requested_modules(requests, _requested_battery(requests, landing))
+    return dashboard.requested_modules(requests, *_requested_readings(requests, landing, feeds.BATTERY))
 
 
 FILTER_HARDWARE_SQL = f"""
@@ -118,8 +124,7 @@ DAILY_KPIS_SQL = f"""
 def dashboard_report(spark: SparkSession, landing: str) -> DataFrame:
     """The answer to every dashboard request: the day's headlines and the battery figures of the chosen hardware."""
     requests = feeds.REQUESTS.read(spark, landing)
-    environment, inverter = inputs.environment(spark, landing), inputs.inverter(spark, landing)
-    return dashboard.answer_requests(requests, environment, inverter, _requested_battery(requests, landing))
+    return dashboard.answer_requests(requests, *_requested_readings(requests, landing, *feeds.TELEMETRY))
 
 
 DASHBOARD_REPORT_SQL = f"""
@@ -148,17 +153,55 @@ def site_dashboard(
     modules: Sequence[str] | None = None,
 ) -> DataFrame:
     """The dashboard figures of a single site, day and selection, reading only that site's day."""
-    lists = {"racks": racks, "modules": modules}
-    request = spark.range(1).select(
-        F.col("id").alias("request_id"),
-        F.lit(site_id).cast("long").alias("site_id"),
-        F.lit(f"{day:%Y%m%d}").alias("date_key"),
-        *(F.lit(None if ids is None else list(ids)).cast("array<string>").alias(name) for name, ids in lists.items()),
-    )
+    request = dashboard.single_request(spark, site_id, day, racks, modules)
     readings = (rows.where(F.col("site_id") == site_id) for rows in _day_readings(spark, landing, day))
     return dashboard.answer_requests(request, *readings)
 
 
+def serve_stored_dashboard(spark: SparkSession, landing: str) -> DataFrame:
+    """Store the feeds and publish the outlook, then serve every request's whole page from those tables alone."""
+    warehouse, forecasts = inputs.scratch_warehouse(spark), feeds.FORECASTS.read_checked(spark, landing)
+    steps = [
+        partial(telemetry.ingest, landing, warehouse),
+        partial(market.publish_signals, feeds.PRICES.read_checked(spark, landing), warehouse),
+    ]
+    if not forecasts.isEmpty():
+        steps.append(partial(weather.publish_estimates, forecasts, warehouse))
+    side_by_side(spark, *steps)
+    return serving.pages(warehouse, feeds.REQUESTS.read(spark, landing))
+
+
+SERVE_STORED_DASHBOARD_SQL = f"""
+    WITH panels AS (
+        SELECT *, 'ok' AS status
+        FROM (SELECT site_id, run_id AS market_run_id, count(*) FILTER (recommendation = 'CHARGE') AS charge_hours,
+                count(*) FILTER (recommendation = 'DISCHARGE') AS discharge_hours
+            FROM ({REFRESH_MARKET_SIGNALS_SQL}) GROUP BY ALL)
+        FULL JOIN (SELECT site_id, run_id AS weather_run_id, max(temperature_2m) AS max_temp,
+                max(global_radiation) AS max_solar, max(estimated_power_kw) AS max_power_kw
+            FROM ({REFRESH_WEATHER_ESTIMATES_SQL}) GROUP BY ALL) USING (site_id)
+        LEFT JOIN (SELECT site_id, max(code) FILTER (action_no = 1) AS first_action,
+                max(code) FILTER (action_no = 2) AS second_action
+            FROM {TOP_RECOMMENDATIONS_SQL} GROUP BY ALL) USING (site_id))
+    SELECT request_id, site_id, status, max_ambient_c, total_charged_mwh, total_discharged_mwh, rte_percent,
+        battery_readings, under_load_readings, max_delta_t_c, panels.* EXCLUDE (site_id, status)
+    FROM ({DASHBOARD_REPORT_SQL}) LEFT JOIN panels USING (site_id, status)"""
+
+
+def selection_chart_series(spark: SparkSession, landing: str) -> DataFrame:
+    """The points of the battery charts for each request's day and hardware, drawn from the stored battery table."""
+    warehouse = inputs.scratch_warehouse(spark)
+    telemetry.load_feed(feeds.BATTERY.read_checked(spark, landing), feeds.BATTERY, warehouse)
+    return serving.chart_points(warehouse, feeds.REQUESTS.read(spark, landing))
+
+
+SELECTION_CHART_SERIES_SQL = f"""
+    SELECT request_id, reading_id, {MODULE_SQL}, global_module_id, ts, module_voltage_v, rack_total_current_a,
+        module_temperature_c, coalesce(abs(rack_total_current_a) > 5, false) AS under_load,
+        max(module_temperature_c) OVER peers - min(module_temperature_c) OVER peers AS delta_t_c
+    FROM {_PASSING_SQL} WINDOW peers AS (PARTITION BY request_id, rack_id, ts)"""
+
+
 def metric_series(spark: SparkSession, landing: str) -> DataFrame:
     """The series behind the line charts: module voltage and temperature, price, forecast temperature, solar power."""
     estimates = estimate_solar(chosen_pull(feeds.FORECASTS.read(spark, landing)))

@@ -6,8 +6,8 @@ from voltyard.models import attribution, faults, irradiance, lifetime, prices, p
 from voltyard.operators.readings import (
     battery_readings,
     battery_steps,
-    is_plausibly_timed,
-    prune_to_days,
+    blank_reset_clocks,
+    day_pruner,
     site_readings,
 )
 from voltyard.operators.weather import forecasts_with_outcome
@@ -16,8 +16,8 @@ from voltyard.sources.feeds import BATTERY, ENVIRONMENT, FORECASTS, INSPECTIONS,
 
 
 def _history(feed: Feed, spark: SparkSession, landing: str) -> DataFrame:
-    """Landed rows without those of reset clocks, which would stretch a history by decades."""
-    return feed.read(spark, landing).where(is_plausibly_timed())
+    """Landed rows without the times of reset clocks, which would stretch a history by decades."""
+    return blank_reset_clocks(feed.read(spark, landing))
 
 
 def day_ahead_price_forecast(spark: SparkSession, landing: str) -> DataFrame:
@@ -34,7 +34,7 @@ def irradiance_forecast_correction(spark: SparkSession, landing: str) -> DataFra
 def module_fault_prediction(spark: SparkSession, landing: str) -> DataFrame:
     """For the latest inspections, the probability of a fault as judged from the module's telemetry beforehand."""
     inspections = INSPECTIONS.read(spark, landing)
-    landed = prune_to_days(BATTERY.read(spark, landing), BATTERY, faults.days_before(inspections))
+    landed = day_pruner(faults.days_before(inspections))(BATTERY.read(spark, landing), BATTERY)
     return faults.backtest_latest(inspections, battery_readings(landed))
 
 

@@ -64,16 +64,27 @@ def delivery_latency(spark: SparkSession, landing: str) -> DataFrame:
 
 
 DELIVERY_LATENCY_SQL = """
+    WITH RECURSIVE landed AS (
+        SELECT 'battery' AS feed, site_id, ts, received_at FROM battery_telemetry
+        UNION ALL SELECT 'inverter', site_id, ts, received_at FROM inverter_telemetry
+        UNION ALL SELECT 'environment', site_id, ts, received_at FROM environment_telemetry),
+    years AS (SELECT DISTINCT feed, site_id, unnest([year(ts), year(received_at)]) AS y FROM landed),
+    from_epoch AS (
+        SELECT *, y AS epoch FROM years ANTI JOIN (SELECT feed, site_id, y + 1 AS y FROM years) USING (feed, site_id, y)
+        WHERE y IN (1970, 1980, 2000)
+        UNION SELECT feed, site_id, years.y, epoch FROM from_epoch JOIN years USING (feed, site_id)
+        WHERE years.y = from_epoch.y + 1),
+    resets AS (
+        FROM from_epoch JOIN (SELECT feed, site_id, max(y) AS last_year FROM years GROUP BY ALL) USING (feed, site_id)
+        QUALIFY max(y) OVER (PARTITION BY feed, site_id, epoch) < last_year)
     SELECT feed, site_id, received_at::DATE AS received_date, count(*) AS rows_landed,
         count(*) - count(sampled_at) AS untimed_rows,
         count(*) FILTER (received_at > sampled_at + INTERVAL 1 HOUR) AS late_rows,
         avg(date_sub('second', sampled_at, received_at)) AS mean_delay_s,
         max(date_sub('second', sampled_at, received_at)) AS max_delay_s,
         max(received_at::DATE - sampled_at::DATE)::INT AS days_back
-    FROM (SELECT *, if(received_at::DATE - ts::DATE <= 365, ts, NULL) AS sampled_at
-        FROM (SELECT 'battery' AS feed, site_id, ts, received_at FROM battery_telemetry
-            UNION ALL SELECT 'inverter', site_id, ts, received_at FROM inverter_telemetry
-            UNION ALL SELECT 'environment', site_id, ts, received_at FROM environment_telemetry))
+    FROM (SELECT *, if(epoch IS NULL, ts, NULL) AS sampled_at
+        FROM (SELECT *, year(ts) AS y FROM landed) LEFT JOIN resets USING (feed, site_id, y))
     GROUP BY feed, site_id, received_date"""
 
 
