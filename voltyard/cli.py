@@ -9,7 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltyard.jobs import export, market, reports, sync, telemetry, weather
+from voltyard import serving
+from voltyard.jobs import export, market, reports, snapshots, sync, telemetry, weather
+from voltyard.operators.dashboard import single_request
 from voltyard.plans.catalog import QUERIES
 from voltyard.plans.dashboard import site_dashboard
 from voltyard.session import build_session
@@ -41,6 +43,10 @@ OPTIONS = {
     "warehouse": {"help": "root folder of the stored tables"},
     "output": {"help": "folder to write the result to"},
     "source": {"help": "folder with a site's own daily files"},
+    "sites": {"help": "a site's folder or a pattern for several; a folder's name ends in its site's id"},
+    "requests": {"help": "Parquet file or folder of dashboard requests"},
+    "market_zone": {"help": "time zone of the times in price files (default: %(default)s)"},
+    "weather_zone": {"help": "time zone of the times in forecast files (default: %(default)s)"},
     "name": {"choices": QUERIES, "metavar": "QUERY", "help": "see the list-queries command"},
     "streams": {"nargs": "+", "choices": STREAMS},
     "feed": {"choices": TELEMETRY_FEEDS},
@@ -88,14 +94,60 @@ def query(spark: SparkSession, name: str, landing: str, day: date | None = None,
 @command
 def dashboard(
     spark: SparkSession,
-    landing: str,
     site: int,
     day: date,
+    warehouse: str | None = None,
+    landing: str | None = None,
     racks: list[str] | None = None,
     modules: list[str] | None = None,
 ) -> None:
-    """Show the dashboard figures of one site, day and selection of hardware."""
-    site_dashboard(spark, landing, site, day, racks, modules).drop("request_id").show(truncate=False, vertical=True)
+    """Show the page of one site, day and selection from a warehouse, or just its figures from a landing folder."""
+    if bool(warehouse) == bool(landing):
+        raise SystemExit("give either --warehouse or --landing")
+    if warehouse:
+        page = serving.pages(Warehouse(spark, warehouse), single_request(spark, site, day, racks, modules))
+    else:
+        page = site_dashboard(spark, landing, site, day, racks, modules)
+    page.drop("request_id").show(truncate=False, vertical=True)
+
+
+@command
+def serve(spark: SparkSession, warehouse: str, requests: str, output: str | None = None) -> None:
+    """Answer a table of dashboard requests from the stored tables."""
+    _deliver(serving.pages(Warehouse(spark, warehouse), feeds.REQUESTS.read_files(spark, [requests])), output)
+
+
+@command
+def charts(
+    spark: SparkSession,
+    warehouse: str,
+    site: int,
+    day: date,
+    racks: list[str] | None = None,
+    modules: list[str] | None = None,
+    output: str | None = None,
+) -> None:
+    """Give the readings, temperature spreads and under-load points of one site, day and selection."""
+    for name, points in serving.site_charts(Warehouse(spark, warehouse), site, day, racks, modules)._asdict().items():
+        _deliver(points.sort("ts"), output and f"{output}/{name}")
+
+
+@command
+def outlook(spark: SparkSession, warehouse: str, site: int) -> None:
+    """Show a site's weather panel and recommendations, from the published prices and forecast."""
+    for panel in (serving.weather_panels, serving.recommendations):
+        panel(Warehouse(spark, warehouse)).where(f"site_id = {site:d}").show(truncate=False, vertical=True)
+
+
+@command
+def import_snapshots(
+    spark: SparkSession, sites: str, warehouse: str, market_zone: str = "UTC", weather_zone: str = "Europe/Warsaw"
+) -> None:
+    """Archive the price and forecast files that sites keep themselves, and publish those that are the newest."""
+    tables = Warehouse(spark, warehouse)
+    snapshots.import_snapshots(sites, tables, market_zone, weather_zone)
+    market.publish_archived_signals(tables)
+    weather.publish_archived_estimates(tables)
 
 
 @command
@@ -195,7 +247,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name != "spark":
                 flag = f"--{parameter.name.replace('_', '-')}"
-                options.add_argument(flag, required=parameter.default is parameter.empty, **OPTIONS[parameter.name])
+                absent = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                options.add_argument(flag, **absent, **OPTIONS[parameter.name])
     return parser
 
 
