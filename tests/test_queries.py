@@ -1,12 +1,14 @@
-"""Every named query: its result against its SQL, on sample and on odd input, and the shape of its plan."""
+"""Every named query: its result against its SQL, on sample and on odd input, and the shape of all its plans."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.landing import Landing
+from tests.plan_record import LABEL, recorded_plans
 from voltyard.plans.catalog import QUERIES, sql_of
 from voltyard.sources import feeds
 from voltyard.sources.schema import InvalidInput
@@ -19,12 +21,12 @@ def run_selected(request, spark, landing):
     """Run the queries of the tests that use this fixture, several at a time, as each is too small to fill Spark."""
 
     def run(name):
-        result = QUERIES[name](spark, landing)
-        return result, result.toArrow()
+        spark.sparkContext.setLocalProperty(LABEL, name)
+        return QUERIES[name](spark, landing).toArrow()
 
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in names}
+        return {name: pool.submit(run, name) for name in dict.fromkeys(names)}
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +35,17 @@ def on_odd_fleet(request, spark, odd_fleet):
 
 
 @pytest.fixture(scope="module")
-def on_small_fleet(request, spark, small_fleet):
-    return run_selected(request, spark, small_fleet)
+def plans_by_query():
+    return defaultdict(str)
+
+
+@pytest.fixture(scope="module")
+def on_small_fleet(request, spark, small_fleet, plans_by_query):
+    with recorded_plans() as plans:
+        results = run_selected(request, spark, small_fleet)
+    for name, plan in plans:
+        plans_by_query[name] += plan
+    return results
 
 
 @pytest.fixture(scope="module")
@@ -48,25 +59,39 @@ def on_empty_feeds(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql_on_odd_rows(on_odd_fleet, odd_fleet, name):
-    _, rows = on_odd_fleet[name].result()
+    rows = on_odd_fleet[name].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, run_sql(sql_of(name), odd_fleet))
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql_on_the_sample(on_small_fleet, small_fleet, name):
-    _, rows = on_small_fleet[name].result()
+    rows = on_small_fleet[name].result()
     assert_same_rows(rows, run_sql(sql_of(name), small_fleet))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_plan_has_no_cross_join_global_window_or_row_wise_python(on_small_fleet, name, capsys):
-    result, _ = on_small_fleet[name].result()
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
-    assert ("ArrowEvalPython" in plan) == (name in USING_PYTHON)
+def test_no_plan_has_a_cross_join_global_window_or_row_wise_python(on_small_fleet, plans_by_query, name):
+    plans = plans_by_query[name]
+    assert plans and None not in plans_by_query
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plans)
+    assert ("ArrowEvalPython" in plans) == (name in USING_PYTHON)
+
+
+@pytest.mark.parametrize(
+    ("name", "feed", "scans"),
+    [
+        ("dashboard_report", feeds.BATTERY, 1),
+        ("telemetry_completeness", feeds.BATTERY, 1),
+        ("module_thermal_anomalies", feeds.BATTERY, 1),
+        ("robust_resistance_fit", feeds.BATTERY, 1),
+        ("signal_backtest", feeds.PRICES, 1),
+        ("strategy_recommendations", feeds.PRICES, 2),
+    ],
+)
+def test_a_large_feed_is_not_scanned_more_often_than_needed(on_small_fleet, plans_by_query, name, feed, scans):
+    assert len(re.findall(rf"^Location: .*/{feed.location}", plans_by_query[name], re.MULTILINE)) == scans
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -74,5 +99,5 @@ def test_empty_feeds_give_nothing(on_empty_feeds, name):
     if name == "refresh_weather_estimates":
         assert isinstance(on_empty_feeds[name].exception(), InvalidInput)
     else:
-        _, rows = on_empty_feeds[name].result()
+        rows = on_empty_feeds[name].result()
         assert rows.num_rows == 0
