@@ -31,6 +31,10 @@ TEMPLATES = {
         <td class=middle><h1>{title}</h1>{body}<td class=right>Always the same words on the right</table>""",
     "split.test": """<div class=top><h1>{title}</h1></div><div class=text>{body}</div>
         <div class=end>Printed on day {number}</div><div hidden>{other}</div>""",
+    "bare.test": """<div>{other}</div><div><h1>{title}</h1>{body}<p><a href=/next>Next: {other}</a></div>
+        <div><div><p>{other}<p>{other}</div><div><p>{other} {other}</div></div><div>Made by us</div>""",
+    "cells.test": """<table><tr><td>{other}<tr><td><a href=/>Start</a> | <a href=/a>About</a>
+        <td><h1>{title}</h1>{body}<td>{other}</table>""",
 }
 
 
@@ -86,6 +90,22 @@ def test_a_block_is_template_only_where_its_own_site_repeats_it(spark):
     ]
 
 
+def test_an_article_in_several_containers_is_whole_and_fixtures_within_it_go(spark):
+    dice, rows, expected = random.Random(23), [], []
+    templates = [
+        "<div class=post><h1>{}</h1><div class=lead>{}</div><div class=text><p>{}<p>{}</div></div><div class=z>Hi",
+        "<div class=post><p class=first>{}<p class=lead>{}<p class=long>{}<p class=last>{}</div><div class=z>Hi</div>",
+        "<div><a href=/>Home</a></div><div><div>{}</div><div>{}</div><div>{}</div><div>{}</div></div>",
+        "<p>Welcome, stranger<h1>{}</h1><p>{}<p>Please tell your friends about us.<p>{}<p>{}<p>Goodbye",
+    ]
+    for site, template in enumerate(templates):
+        for _ in range(12):
+            lines = [prose(dice, words) for words in (5, 20, 300, 10)]
+            rows.append((len(rows), f"https://site{site}.test", template.format(*lines)))
+            expected.append("\n".join(lines))
+    assert values(extract_main_text(frame(spark, PAGES, rows)), "text", by=["page_id"]) == expected
+
+
 def test_odd_pages(spark):
     long_text = prose(random.Random(18), 200_000)
     htmls = {None: "", "": "", "<nav>Only a menu</nav>": "", "plain 😀": "plain 😀", f"<p>{long_text}": long_text}

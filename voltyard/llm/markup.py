@@ -14,7 +14,8 @@ INLINE = frozenset(
     picture q rp rt ruby s samp select small source span strike strong sub sup svg time tt u var wbr""".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = frozenset("blockquote caption dd dl dt li ol p pre table tbody td tfoot th thead tr ul".split())
+PROSE = frozenset("blockquote caption dd dt li p pre tbody tfoot thead".split())
+LISTS_AND_TABLES = frozenset("dl ol table td th tr ul".split())
 FRAME = frozenset("html head body".split())
 # An element that may lack its end tag, and the start tags that then end it.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "option": {"option"}}
@@ -32,7 +33,8 @@ NOISE_WORDS = frozenset(
     toolbar topbar widget""".split()
 )
 
-NOISE, PLAIN, MAIN = -1, 0, 1
+# What the markup says of an element: not the article, nothing, the article, or a list or table that may be part of it.
+NOISE, PLAIN, MAIN, LISTING = range(4)
 # Elements nested deeper than this are read as if they stood side by side, as browsers do. Their text is kept.
 MAX_DEPTH = 256
 
@@ -50,7 +52,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass
 class Container:
-    """An element that structures the page. Plain paragraphs, lists and headings belong to the one around them."""
+    """An element that structures the page. Plain paragraphs, list items and headings belong to the one around them."""
 
     parent: int
     name: str
@@ -196,7 +198,9 @@ def _name_and_hint(tag: str, classes: str, identifier: str, role: str, hidden: b
     words = {word.lower().rstrip("0123456789") for label in labels for word in _NAME_WORD.findall(label)}
     if hidden or tag in NOISE_ELEMENTS or role.lower() in NOISE_ROLES or words & NOISE_WORDS:
         return name, NOISE
-    return name, MAIN if tag in ("article", "main") or role.lower() in ("article", "main") else PLAIN
+    if tag in ("article", "main") or role.lower() in ("article", "main"):
+        return name, MAIN
+    return name, LISTING if name in LISTS_AND_TABLES else PLAIN
 
 
 def _declared_language(tag: str, source: str) -> str | None:

@@ -8,72 +8,52 @@ Entropy cannot tell comments or rotating adverts from an article, and knows noth
 markup gives each node a prior, which the site's evidence can lower but not raise.
 """
 
-import re
-from collections import Counter
-from dataclasses import dataclass
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from pyspark.sql.pandas.types import from_arrow_type
 
 from voltyard.llm.addresses import host_of
-from voltyard.llm.markup import MAIN, NOISE, PLAIN, Page
+from voltyard.llm.page_tree import FIGURES, PAGE_TREE, SHAPE, page_trees
+from voltyard.llm.pruning import Layout, Node
 from voltyard.llm.tasks import map_values
 from voltyard.llm.text import per_text
-from voltyard.operators.joins import MAX_BROADCAST_ROWS
+from voltyard.operators.joins import MAX_BROADCAST_ROWS, summary_to_join
 from voltyard.session import materialize
 
 # The more styles a node has, the more its presentation counts: by 1 - ATTENUATION ** styles.
 ATTENUATION = 0.9
 # The prior weighs as much as this many further pages.
 PRIOR_PAGES = 0.5
-# Without an article element, the main branch grows until it holds this share of the page's important text.
-MAIN_SHARE = 0.6
+# A block on this share of a node's pages, and on this many, is a *fixture*: template, even within an important node.
+FIXTURE_SHARE, FIXTURE_PAGES = 0.9, 10
 
-_NODE = {"path": "long", "parent": "long", "hint": "long", "titled": "boolean"}
-_NODE_FIGURES = {"style": "long", "chars": "long", "link_chars": "long"}
-_BLOCK = {"path": "long", "feature": "long", "chars": "long", "is_title": "boolean", "text": "string"}
-_ARROW = {"long": pa.int64(), "boolean": pa.bool_(), "string": pa.string()}
-_PARSED = {"nodes": _NODE | _NODE_FIGURES, "blocks": _BLOCK}
-_ROOT = 0
-_DIGITS = re.compile(r"[0-9]+")
+_NODE = ["site", "path"]
+_VERDICT = pa.struct({"paths": pa.list_(pa.int64()), "fixtures": pa.list_(pa.int64()), "title": pa.int64()})
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, the main ``text`` of its whole ``html``, and ``n_chars``.
 
     The text is the blocks of the page's main branch, one per line, without those of nodes whose importance is below
-    ``threshold``. A null ``html``, or one that is all template, gives an empty text. Pages without a host are judged by
+    ``threshold``. A null ``html``, or one that is all menus, gives an empty text. Pages without a host are judged by
     their markup alone. Repeated rows stay repeated, and copies of a page do not make its article a template.
     Only ``page_id``, ``url`` and ``html`` are read. Each page is parsed once, and no task gathers a host's pages.
     """
-    schema = ", ".join(f"{name} array<struct<{_ddl(fields)}>>" for name, fields in _PARSED.items())
-    parsed = pages.select("page_id", "url", per_text(_parse, schema, "html").alias("page"))
+    parsed = pages.select("page_id", "url", per_text(page_trees, from_arrow_type(PAGE_TREE), "html").alias("page"))
     host = host_of("url")
     site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page"))
     parsed = parsed.select("page_id", "url", site.alias("site"), "page.*")
     # Pages with the same nodes share a layout, which is pruned once for all of them.
-    shape = F.transform("nodes", lambda node: node.dropFields(*_NODE_FIGURES))
-    parsed = materialize(parsed.withColumn("layout", F.xxhash64("site", shape)))
-
-    layouts = parsed.select("layout", "site", F.posexplode(shape).alias("place", "node")).distinct()
-    tree = materialize(site_style_tree(parsed))
-    layouts = layouts.select("layout", "site", "place", "node.*").join(tree, ["site", "path"])
-    nodes = F.sort_array(F.collect_list(F.struct("place", *_NODE, "presentation", "content", "chars")))
-    layouts = layouts.groupBy("layout").agg(nodes.alias("nodes"))
-
-    def prune(trees: pa.Array) -> pa.Array:
-        kept = [_prune([_Node(**node) for node in own], threshold) for own in trees.to_pylist()]
-        return pa.array(kept, pa.struct({"paths": pa.list_(pa.int64()), "title": pa.int64()}))
-
-    kept = map_values(F.col("nodes"), prune, "paths array<long>, title long")
-    verdicts = materialize(layouts.select("layout", kept.alias("kept")))
-    if (verdicts.agg(F.sum(F.size("kept.paths") + 1)).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+    parsed = materialize(parsed.withColumn("layout", F.xxhash64("site", _shape())))
+
+    verdicts = materialize(_pruned_layouts(parsed, materialize(site_style_tree(parsed)), threshold))
+    if (verdicts.agg(F.sum(F.size("paths") + F.size("fixtures") + 1)).first()[0] or 0) <= MAX_BROADCAST_ROWS:
         verdicts = F.broadcast(verdicts)
 
     def stays(block: Column) -> Column:
-        return F.array_contains("kept.paths", block.path) | block.is_title & (block.path == F.col("kept.title"))
+        in_article = F.array_contains("paths", block.path) & ~F.array_contains("fixtures", block.feature)
+        return in_article | block.is_title & (block.path == F.col("title"))
 
     text = F.array_join(F.filter("blocks", stays)["text"], "\n")
     texts = parsed.join(verdicts, "layout").select("page_id", "url", text.alias("text"))
@@ -81,157 +61,58 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 
 
 def site_style_tree(parsed: DataFrame) -> DataFrame:
-    """Per ``site`` and node (``path``): the importance of its ``presentation`` and ``content``, and its mean length.
+    """Per ``site`` and node (``path``): the importance of its ``presentation`` and ``content``, and its usual text.
 
     Entropies are to the base of the node's number of pages, so they run from 0 to 1. Presentation is important if the
     entropy of its styles is high. Content is important if that of each block is low: a block on ``n`` pages has log n.
     """
-    node = ["site", "path"]
-    uses = parsed.select("site", F.inline("nodes"))
-    styles = uses.groupBy(*node, "style").agg(
-        F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars")
-    )
-    merged = styles.groupBy(*node).agg(
-        *(F.sum(name).alias(name) for name in ("pages", "chars", "link_chars")),
-        F.count("*").alias("styles"),
-        F.sum(F.col("pages") * F.log("pages")).alias("sameness"),
-    )
-    blocks = F.arrays_zip(*(F.col(f"blocks.{name}").alias(name) for name in ("path", "feature", "chars")))
-    features = parsed.select("site", F.inline(F.array_distinct(blocks))).groupBy(*node, "feature")
-    features = features.agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
-    spreads = features.groupBy(*node).agg((F.sum(F.col("chars") * F.log("pages")) / F.sum("chars")).alias("spread"))
+    pages, uses = F.col("pages"), F.col("uses")
+    sums = [F.sum(name).alias(name) for name in ("blocks", "chars", "link_chars")]
+    styles = parsed.select("site", F.inline("nodes")).groupBy(*_NODE, "style").agg(F.count("*").alias("uses"), *sums)
+    sameness = F.sum(uses * F.log(uses)) / F.sum(uses)
+    counts = [F.sum(uses).alias("pages"), F.count("*").alias("styles"), sameness.alias("sameness")]
+    nodes = summary_to_join(styles, _NODE, *counts, *sums)
 
-    pages = F.col("pages")
+    blocks = F.arrays_zip(*(F.col(f"blocks.{name}").alias(name) for name in ("path", "feature", "chars")))
+    features = parsed.select("site", F.inline(F.array_distinct(blocks))).groupBy(*_NODE, "feature")
+    repeated = features.agg(F.count("*").alias("uses"), F.sum("chars").alias("length")).where(uses > 1)
+    is_fixture = (uses >= FIXTURE_PAGES) & (uses >= FIXTURE_SHARE * pages)
+    repetition = summary_to_join(
+        repeated.join(nodes, _NODE),
+        _NODE,
+        F.sum(F.col("length") / F.col("chars") * F.log(F.least(uses, pages))).alias("spread"),
+        F.collect_list(F.when(is_fixture, F.col("feature"))).alias("fixtures"),
+    )
 
     def entropy(nats: Column) -> Column:
-        return F.least(F.coalesce(F.try_divide(nats, F.log(pages)), F.lit(0.0)), F.lit(1.0))
+        return F.coalesce(F.try_divide(nats, F.log(pages)), F.lit(0.0))
 
-    presentation = entropy(F.log(pages) - F.col("sameness") / pages) * (1 - F.pow(F.lit(ATTENUATION), "styles"))
+    presentation = entropy(F.log(pages) - F.col("sameness")) * (1 - F.pow(F.lit(ATTENUATION), "styles"))
     variety = 1 - entropy(F.col("spread")) * (pages - 1) / (pages - 1 + PRIOR_PAGES)
-    unlinked = 1 - F.col("link_chars") / F.greatest("chars", F.lit(1))
+    unlinked = F.col("chars") - F.col("link_chars")
     # Rounding makes the figures independent of the order in which their terms were added.
-    return merged.join(spreads, node, "left").select(
-        *node,
+    return nodes.join(repetition, _NODE, "left").select(
+        *_NODE,
         F.round(presentation, 9).alias("presentation"),
-        F.round(variety * unlinked, 9).alias("content"),
-        ((F.col("chars") - F.col("link_chars")) / pages).alias("chars"),
+        F.round(variety * unlinked / F.greatest("chars", F.lit(1)), 9).alias("content"),
+        (F.col("blocks") / pages).alias("blocks"),
+        (unlinked / pages).alias("chars"),
+        "fixtures",
     )
 
 
-@dataclass
-class _Node:
-    """A node of the style tree within one layout. The last three figures are those of its whole branch."""
-
-    place: int
-    path: int
-    parent: int | None
-    hint: int
-    titled: bool
-    presentation: float
-    content: float
-    chars: float
-    total: float = 0.0
-    important: float = 0.0
-    importance: float = 0.0
-
-    @property
-    def weight(self) -> float:
-        """Its own important text. The floor lets the longest text win where all pages of a site are copies."""
-        return self.chars * max(self.content, 0.05)
-
-
-def _prune(nodes: list[_Node], threshold: float) -> dict:
-    """The nodes of a layout whose blocks stay, and one whose title stays as well. Parents come before children."""
-    tree: dict[int, _Node] = {}
-    for node in nodes:
-        if node.hint != NOISE and (node.parent is None or node.parent in tree):
-            tree[node.path] = node
-
-    def lineage(node: _Node) -> list[_Node]:
-        line = [node]
-        while line[-1].parent is not None:
-            line.append(tree[line[-1].parent])
-        return line
-
-    for node in reversed(tree.values()):
-        node.total += node.chars
-        node.important += node.weight
-        content = node.important / node.total if node.total else 0.0
-        node.importance = content + (1 - content) * node.presentation * (content > threshold / 2)
-        if node.parent is not None:
-            tree[node.parent].total += node.total
-            tree[node.parent].important += node.important
-
-    with_text = [node for node in tree.values() if node.chars]
-    if not with_text:
-        return {"paths": [], "title": None}
-    marked = [node for node in with_text if any(outer.hint == MAIN for outer in lineage(node))]
-    heart = max(marked or with_text, key=lambda node: node.weight)
-    above = lineage(heart)
-    enough = MAIN_SHARE * sum(node.weight for node in with_text if node.importance >= threshold)
-    main = next(node for node in above if (node.hint == MAIN if marked else node.important >= enough))
-
-    # Where even the heart is below the threshold, the site's pages are copies, and entropy tells nothing apart.
-    bar = threshold if heart.importance >= threshold else 0.0
-    kept = [node for node in tree.values() if main in lineage(node) and (node in above or node.importance >= bar)]
-    titles = [node for node in tree.values() if node.titled and node.place < main.place and node.content >= threshold]
-    lacks_title = titles and not any(node.titled for node in kept)
-    return {"paths": [node.path for node in kept if node.total], "title": titles[-1].path if lacks_title else None}
-
-
-def _ddl(fields: dict[str, str]) -> str:
-    return ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-
-
-def _hash(text: str, seed: int = 0) -> int:
-    return xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
-
-
-def _parse(htmls: pa.Array) -> pa.Array:
-    fields = {name: {field: _ARROW[kind] for field, kind in own.items()} for name, own in _PARSED.items()}
-    kind = pa.struct({name: pa.list_(pa.struct(own)) for name, own in fields.items()})
-    return pa.array([_nodes_and_blocks(Page(html)) for html in htmls.to_pylist()], kind)
-
-
-def _nodes_and_blocks(page: Page) -> tuple[list[tuple], list[tuple]]:
-    """A page's containers merged by their path, and its blocks. Numbers, as in dates, do not make a block new."""
-    paths, styles, firsts, titled = [], {}, {}, set()
-    for container, hint in zip(page.containers, _hints(page)):
-        parent = paths[container.parent] if paths else None
-        path = _hash(f"{hint}{container.name}", parent) if paths else _ROOT
-        paths.append(path)
-        firsts.setdefault(path, (parent, hint))
-        styles.setdefault(path, []).extend(container.children)
-        if container.has_title:
-            titled.add(path)
-    blocks, chars, link_chars = [], Counter(), Counter()
-    for container, text, linked, is_title in page.blocks:
-        path = paths[container]
-        chars[path] += len(text)
-        link_chars[path] += 0 if is_title else linked
-        blocks.append((path, _hash(_DIGITS.sub("", text)) >> 16, len(text), is_title, text))
-    nodes = [
-        (path, parent, hint, path in titled, _hash("<".join(styles[path])), chars[path], link_chars[path])
-        for path, (parent, hint) in firsts.items()
-    ]
-    return nodes, blocks
-
-
-def _hints(page: Page) -> list[int]:
-    """What the markup says of each container.
-
-    A mark of noise is void on a wrapper of the page, such as a form or a ``has-sidebar`` around everything: one that
-    holds most of the text, and the title or the ``main`` element.
-    """
-    chars = [0] * len(page.containers)
-    leads = [container.has_title or container.name.partition(" ")[0] == "main" for container in page.containers]
-    for block in page.blocks:
-        chars[block.container] += 0 if block.is_title else len(block.text) - block.link_chars
-    for number in range(len(chars) - 1, 0, -1):
-        parent = page.containers[number].parent
-        chars[parent] += chars[number]
-        leads[parent] |= leads[number]
-    return [
-        PLAIN if container.hint == NOISE and lead and 2 * own > chars[0] else container.hint
-        for container, lead, own in zip(page.containers, leads, chars)
-    ]
+def _shape() -> Column:
+    return F.transform("nodes", lambda node: node.dropFields(*FIGURES))
+
+
+def _pruned_layouts(parsed: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
+    def prune(layouts: pa.Array) -> pa.Array:
+        trees = ([Node(**node) for node in nodes.as_py()] for nodes in layouts)
+        return pa.array([Layout(nodes, threshold).verdict() for nodes in trees], _VERDICT)
+
+    used = parsed.select("layout", "site", F.posexplode(_shape()).alias("place", "node")).distinct()
+    used = used.select("layout", "site", "place", "node.*").join(tree, _NODE)
+    nodes = F.sort_array(F.collect_list(F.struct("place", *SHAPE, *tree.drop(*_NODE).columns)))
+    layouts = used.groupBy("layout").agg(nodes.alias("nodes"))
+    verdict = map_values(F.col("nodes"), prune, from_arrow_type(_VERDICT))
+    return layouts.select("layout", verdict.alias("verdict")).select("layout", "verdict.*")

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from voltyard.session import scratch_folder
 from voltyard.sources.folders import Folder
@@ -33,7 +34,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table]
     return rows.groupBy(*keys).applyInArrow(lambda group: kernel(group), schema)
 
 
-def map_values(values: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_values(values: Column, kernel: Callable[[pa.Array], pa.Array], result_type: DataType | str) -> Column:
     """The column that ``kernel`` computes from batches of ``values``."""
     _send_package(SparkSession.active())
 

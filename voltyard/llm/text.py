@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from voltyard.llm.arrays import GOLDEN, offsets_of, ranges, row_numbers, row_sums, scramble, slices
 from voltyard.llm.tasks import map_values
@@ -17,7 +18,7 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text") -> Column:
+def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: DataType | str, column: str = "text") -> Column:
     """The column that ``kernel`` computes from the texts, which it is handed a few megabytes at a time."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
