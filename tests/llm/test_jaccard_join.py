@@ -7,12 +7,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.landing import values
 from tests.llm.corpus import ODD_TEXTS, components_of, documents, frame, made_up_words, with_clashing
 from voltyard.llm import voronoi
 from voltyard.llm.arrays import offsets_of
 from voltyard.llm.jaccard_join import JaccardJoin
-from voltyard.llm.queries import near_duplicate_groups, read_table
+from voltyard.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from voltyard.llm.voronoi import Region, Sets, spanning_links, split
 from voltyard.operators import joins
 
@@ -125,8 +126,7 @@ def test_an_empty_table_has_no_groups(spark):
     assert JaccardJoin().groups(documents(spark, [])).collect() == []
 
 
-def test_groups_of_the_sample_corpus(spark, small_corpus):
-    sets = list(map(shingles, values(read_table(spark, small_corpus, "documents"), "text", by=["doc_id"])))
-    expected = components_of(range(len(sets)), all_links(sets))
-    assert len(set(expected.values())) < len(sets)
-    assert dict(values(near_duplicate_groups(spark, small_corpus), "doc_id", "component_id")) == expected
+def test_groups_of_the_sample_corpus_agree_with_the_sql(spark, medium_corpus):
+    found = near_duplicate_groups(spark, medium_corpus).toArrow()
+    assert len(found["component_id"].unique()) < found.num_rows
+    assert_same_rows(found, run_sql(NEAR_DUPLICATE_GROUPS_SQL, medium_corpus))

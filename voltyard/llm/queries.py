@@ -1,6 +1,7 @@
 """The named queries: each operator with its production settings over the tables of a corpus folder."""
 
 from itertools import cycle
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,11 @@ def standard_mix(docs: DataFrame) -> Mix:
     return Mix(corpus, dict(zip(corpus.sizes, cycle(SOURCE_WEIGHTS))))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The pieces of 4096-token sequences, each with a checksum in place of its ids."""
-    pieces = pack(docs, tokenizer_file(TRAINING_TOKENIZER), END_OF_DOCUMENT)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of 4096-token sequences, each with its ``ids`` and their checksum."""
+    pieces = pack(docs, tokenizer_file(TRAINING_TOKENIZER), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    place = ("sequence_id", "offset", "doc_position")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", *place, "ids")
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -127,9 +129,14 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(read_table(spark, folder, "pages"))
 
 
+def chat_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations as training windows, with their loss masks."""
+    return ChatFormat(tokenizer_file(TRAINING_TOKENIZER)).windows(read_table(spark, folder, "conversations"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each part of each document lies in the training sequences."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    return training_pieces(read_table(spark, folder, "documents")).drop("ids")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,3 +147,35 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of exact and near copies."""
     return JaccardJoin().groups(read_table(spark, folder, "documents"))
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (own ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+          FROM (SELECT doc_id, {_WORDS_SQL} AS words
+                FROM (SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents)))
+    WINDOW own AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 4, 1)),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b USING (shingle) WHERE a.doc_id <> b.doc_id
+    GROUP BY ALL HAVING 100 * count(*) >= 75 * (min(a.n_shingles + b.n_shingles) - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other_id, origin FROM reached JOIN links USING (doc_id) WHERE origin < other_id)
+SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+QUERIES = (
+    embedding_groups,
+    token_counts,
+    languages,
+    quality_scores,
+    quality_verdicts,
+    main_texts,
+    chat_windows,
+    packed_pieces,
+    source_mix,
+    near_duplicate_groups,
+)
