@@ -4,12 +4,14 @@ Each stage takes a session, the documents that the stage before it kept, and the
 from the labelled documents of the whole folder, since the bad examples are gone from a later stage's own input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltyard.llm.jaccard_join import JaccardJoin
-from voltyard.llm.queries import packing_manifest, read_table, standard_mix, trained_classifier, trained_rules
-from voltyard.session import materialize
+from voltyard.llm.queries import read_table, standard_mix, trained_classifier, trained_rules, training_pieces
+from voltyard.session import build_session, materialize
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into sequences of 4096 tokens, and return the pieces."""
-    return packing_manifest(docs)
+    """Pack every row, repeats included, into sequences of 4096 tokens, and return the pieces with their ids."""
+    return training_pieces(docs)
 
 
 STAGES = [
@@ -56,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--corpus", required=True, help="folder that holds the documents and their labels")
+    parser.add_argument("--output", required=True, help="new folder to write the pieces of the sequences to")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
