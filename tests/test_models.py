@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,13 +11,24 @@ from pyspark.sql import functions as F
 from tests.comparison import run_sql
 from tests.landing import at, tick, values
 from voltyard.keys import MODULE
-from voltyard.models import faults, irradiance, lifetime, prices
+from voltyard.models import ageing, faults, irradiance, lifetime, prices
 from voltyard.operators.electrical import capacity_fade
 from voltyard.operators.readings import battery_readings, battery_steps, blank_reset_clocks
+from voltyard.operators.upkeep import unit_months
 from voltyard.operators.weather import forecasts_with_outcome
 from voltyard.plans import inputs, predictions
 from voltyard.plans.fragments import INVERTER_SQL, SETTLED_SQL
-from voltyard.sources.feeds import BATTERY, ENVIRONMENT, FORECASTS, INSPECTIONS, INVERTER, PRICES
+from voltyard.sources.feeds import (
+    BATTERY,
+    ENVIRONMENT,
+    FORECASTS,
+    INSPECTIONS,
+    INSTALLATIONS,
+    INVERTER,
+    MODULE_LOG,
+    PRICES,
+    SITE_LOG,
+)
 
 DAYS_SINCE_2000 = (at() - datetime(2000, 1, 1)).days
 
@@ -256,7 +267,58 @@ def test_attribution_separates_planted_cycling_wear_from_age(spark, landing):
     assert (found.weather_points == 0).all()
 
 
-@pytest.mark.parametrize("query", [predictions.remaining_life_forecast, predictions.weather_degradation_attribution])
+def test_ends_of_life_predicted_a_year_ahead_come_true(spark, large_fleet):
+    months = unit_months(MODULE_LOG.read(spark, large_fleet), INSTALLATIONS.read(spark, large_fleet))
+    cut = F.lit(date(2025, 6, 1))
+    known_then = months.where(F.col("month_start") < cut).withColumn("replaced_at", F.lit(None))
+    worn_out = months.where("soh_percent <= 80").groupBy("unit_id").agg(F.min("month_start").alias("worn_in"))
+    both = ageing.replacement_forecast(known_then).join(worn_out.where(F.col("worn_in") >= cut), "unit_id")
+    errors = values(both.select(F.abs(F.datediff("end_of_life_date", "worn_in")).alias("days")), "days")
+    assert len(errors) > 50
+    assert np.median([math.inf if days is None else days for days in errors]) < 45
+
+
+def test_a_sudden_loss_lowers_a_units_health_but_not_its_rate_of_fade(spark, landing):
+    healths = {1: [100 - month - 6 * (month > 4) for month in range(9)], 2: [90] * 3, 3: [100], 4: [79], 5: [70]}
+    for unit, by_month in healths.items():
+        slot = {"unit_id": unit, "rack_id": str(min(unit, 4)), "rated_capacity_ah": 100.0}
+        landing.add(INSTALLATIONS, [slot | {"installed_at": at(days=-400 - unit)}])
+        days = ((at().replace(month=n, day=day), ah) for n, ah in enumerate(by_month, 1) for day in range(1, 6))
+        landing.add(MODULE_LOG, [{"unit_id": unit, "ts": ts, "capacity_ah": ah} for ts, ah in days])
+    found = predictions.unit_replacement_forecast(spark, landing.path)
+    assert values(found, "unit_id", "soh_percent", "fade_points_per_year", "remaining_days", "outlook") == [
+        (1, 86, 12, 183, "fading"),
+        (2, 90, 0, None, "stable"),
+        (3, 100, None, None, "unknown"),
+        (4, 79, None, 0, "replace"),
+    ]
+
+
+def test_planted_causes_of_lost_efficiency_are_told_apart(spark, landing):
+    dice, rows = random.Random(9), []
+    for site, days in ((1, 1100), (2, 40)):
+        for day in range(days):
+            wave = math.sin(2 * math.pi * day / 365.25)
+            outdoor = 14 + 10 * wave + dice.gauss(0, 5)
+            rte = 92 - 0.1 * max(10 - outdoor, 0) - 0.3 * max(outdoor - 25, 0) + 0.5 * wave - 0.8 * day / 365.25
+            figures = {"charged_mwh": 100.0, "discharged_mwh": rte * (day % 9 > 0), "outdoor_temperature_c": outdoor}
+            rows.append({"site_id": site, "ts": at(days=day), **figures})
+    landing.add(SITE_LOG, rows)
+    causes = ("points_per_cold_degree", "points_per_hot_degree", "season_points", "age_points_per_year")
+    long_log, short_log = values(predictions.efficiency_loss_causes(spark, landing.path), *causes, by=["site_id"])
+    assert long_log == pytest.approx((0.1, 0.3, 1.0, 0.8), rel=0.02)
+    assert short_log[2:] == (None, None)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        predictions.remaining_life_forecast,
+        predictions.weather_degradation_attribution,
+        predictions.unit_replacement_forecast,
+        predictions.efficiency_loss_causes,
+    ],
+)
 def test_odd_rows_give_finite_figures(spark, odd_fleet, query):
     rows = query(spark, odd_fleet).collect()
     assert rows

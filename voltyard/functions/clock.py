@@ -1,5 +1,6 @@
 """Arithmetic on zoneless timestamps. Nothing here depends on the session's time zone."""
 
+import math
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 SAMPLING_MINUTES = 10
 MINUTES_PER_DAY = 24 * 60
+DAYS_PER_YEAR = 365.25
 
 
 def minutes(amount: float) -> Column:
@@ -56,6 +58,17 @@ def decimal_hour(ts: Column | str) -> Column:
     return F.hour(ts) + F.minute(ts) / 60 + F.second(ts) / 3600
 
 
+def season_terms(day: str = "op_date") -> dict[str, Column]:
+    """Two yearly waves, whose weighted sum can peak on any day of the year."""
+    angle = 2 * math.pi * F.dayofyear(day) / DAYS_PER_YEAR
+    return {"season_sine": F.sin(angle), "season_cosine": F.cos(angle)}
+
+
+def date_after(start: str, days: Column) -> Column:
+    """The date so many days later; null if the calendar cannot write it."""
+    return F.when(days <= F.datediff(F.lit(date.max), start), F.date_add(start, days.try_cast("int")))
+
+
 def date_key(day: Column | str) -> Column:
     """A date as ``yyyyMMdd``."""
     return F.date_format(day, "yyyyMMdd")

@@ -5,11 +5,10 @@ fleet they grow at different rates. So one regression over all sites' days, each
 mean, gives every factor its weight, and each site's loss is then split by how its own factors moved.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltyard.functions.clock import season_terms
 from voltyard.functions.numeric import strictly_between
 from voltyard.functions.physics import EFFICIENCY_LIMITS_PERCENT, TEMPERATURE_LIMITS_C
 from voltyard.keys import SITE, SITE_DAY, SITE_INSTANT
@@ -31,9 +30,8 @@ FACTORS = tuple(factor for factors in CAUSES.values() for factor in factors)
 
 # Container air above this wears the cells.
 _COMFORTABLE_C = 25.0
-_DAYS_PER_YEAR = 365.25
 # Beyond this share of its variance explained by the season, age cannot be told from it: a variance inflation of 10.
-_MAX_OVERLAP = 0.9
+MAX_SEASON_OVERLAP = 0.9
 
 
 def site_days(steps: DataFrame, inverter: DataFrame, environment: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -73,7 +71,6 @@ def site_days(steps: DataFrame, inverter: DataFrame, environment: DataFrame, for
     to_date = site.orderBy("op_date")
     observed = ("ambient_c", "outdoor_c", "heat", "squared_power", "cycles")
     age = F.datediff("op_date", F.min("op_date").over(site))
-    year_angle = 2 * math.pi * F.dayofyear("op_date") / _DAYS_PER_YEAR
     return days.withColumns({name: F.coalesce(name, F.avg(name).over(site), F.lit(0.0)) for name in observed}).select(
         *SITE_DAY,
         "efficiency",
@@ -83,8 +80,7 @@ def site_days(steps: DataFrame, inverter: DataFrame, environment: DataFrame, for
         "squared_power",
         F.sum("heat").over(to_date).alias("heat_so_far"),
         F.sum("cycles").over(to_date).alias("cycles_so_far"),
-        F.sin(year_angle).alias("season_sine"),
-        F.cos(year_angle).alias("season_cosine"),
+        *(wave.alias(name) for name, wave in season_terms().items()),
         age.cast("double").alias("age_days"),
     )
 
@@ -131,7 +127,7 @@ def attribute_losses(days: DataFrame) -> DataFrame:
     points["unexplained_points"] = F.col("loss") - sum(points.values())
     points["calendar_points"] = points["season_points"] + points["age_points"]
     for name in ("season_points", "age_points"):
-        points[name] = F.when(F.col("season_age_overlap") <= _MAX_OVERLAP, points[name])
+        points[name] = F.when(F.col("season_age_overlap") <= MAX_SEASON_OVERLAP, points[name])
 
     def share(season: Column, age: Column) -> Column:
         outdoors = F.abs("weather_points") + F.abs(season)

@@ -4,11 +4,10 @@ A module's own capacity trend is noisy while its history is short. So the fleet
 same resistance growth, cycling, heat and inspection record fade, and the two rates are weighed by their precision.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltyard.functions.clock import date_after
 from voltyard.functions.numeric import clamp, strictly_between
 from voltyard.functions.physics import TEMPERATURE_LIMITS_C
 from voltyard.keys import MODULE, MODULE_DAY
@@ -118,9 +117,6 @@ def remaining_life(steps: DataFrame, inspections: DataFrame, end_percent: float
     def days_left(rate: Column) -> Column:
         return F.ceil(F.when(health <= end_percent, 0.0).when(rate > 0, (health - end_percent) / rate))
 
-    def date_after(days: Column) -> Column:
-        return F.when(days <= F.datediff(F.lit(date.max), "as_of"), F.date_add("as_of", days.try_cast("int")))
-
     outlook = (
         F.when(remaining == 0, "replace")
         .when(remaining > 0, "fading")
@@ -139,8 +135,8 @@ def remaining_life(steps: DataFrame, inspections: DataFrame, end_percent: float
             health,
             fade.alias("fade_percent_per_day"),
             remaining,
-            date_after(remaining).alias("end_of_life_date"),
-            date_after(days_left(fade + 2 * F.col("fade_error"))).alias("earliest_date"),
+            date_after("as_of", remaining).alias("end_of_life_date"),
+            date_after("as_of", days_left(fade + 2 * F.col("fade_error"))).alias("earliest_date"),
             outlook.alias("outlook"),
         )
     )

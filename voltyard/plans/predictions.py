@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltyard.models import attribution, faults, irradiance, lifetime, prices, profiles
+from voltyard.models import ageing, attribution, faults, irradiance, lifetime, prices, profiles
 from voltyard.operators.readings import (
     battery_readings,
     battery_steps,
@@ -10,9 +10,20 @@ from voltyard.operators.readings import (
     day_pruner,
     site_readings,
 )
+from voltyard.operators.upkeep import unit_months
 from voltyard.operators.weather import forecasts_with_outcome
 from voltyard.plans import inputs
-from voltyard.sources.feeds import BATTERY, ENVIRONMENT, FORECASTS, INSPECTIONS, INVERTER, Feed
+from voltyard.sources.feeds import (
+    BATTERY,
+    ENVIRONMENT,
+    FORECASTS,
+    INSPECTIONS,
+    INSTALLATIONS,
+    INVERTER,
+    MODULE_LOG,
+    SITE_LOG,
+    Feed,
+)
 
 
 def _history(feed: Feed, spark: SparkSession, landing: str) -> DataFrame:
@@ -57,3 +68,13 @@ def weather_degradation_attribution(spark: SparkSession, landing: str) -> DataFr
         FORECASTS.read(spark, landing),
     )
     return attribution.attribute_losses(days)
+
+
+def unit_replacement_forecast(spark: SparkSession, landing: str) -> DataFrame:
+    """When each unit in service will be down to 80 percent of its rated capacity, from its years of daily records."""
+    return ageing.replacement_forecast(unit_months(MODULE_LOG.read(spark, landing), INSTALLATIONS.read(spark, landing)))
+
+
+def efficiency_loss_causes(spark: SparkSession, landing: str) -> DataFrame:
+    """What cold, heat, the season and age cost each site in round-trip efficiency, from its years of daily records."""
+    return ageing.efficiency_losses(SITE_LOG.read(spark, landing))
