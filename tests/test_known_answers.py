@@ -8,6 +8,7 @@ from pytest import approx
 
 from tests.landing import DAY, at, forecast_body, tick, values
 from tests.odd_fleet import BROKEN_BODIES
+from tests.plan_record import recorded_plans
 from voltyard.operators import anomalies, assets, energy, market, weather
 from voltyard.plans import dashboard, inputs
 from voltyard.plans.catalog import QUERIES
@@ -214,8 +215,9 @@ def test_a_day_cannot_be_loaded_without_all_feeds(landing, run):
 
 
 def test_a_day_and_a_site_reach_the_parquet_scan(spark, small_fleet, capsys):
-    dashboard.site_dashboard(spark, small_fleet, 7, DAY).explain("formatted")
-    assert "GreaterThanOrEqual(ts,2026-05-31T23:55)" in capsys.readouterr().out
+    with recorded_plans() as plans:
+        dashboard.site_dashboard(spark, small_fleet, 7, DAY)
+    assert any("GreaterThanOrEqual(ts,2026-05-31T23:55)" in plan for _, plan in plans)
     QUERIES["energy_and_rte"](spark, small_fleet).where(F.col("site_id") == 7).explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(site_id,7)" in plan

@@ -82,6 +82,7 @@ def test_no_plan_has_a_cross_join_global_window_or_row_wise_python(on_small_flee
 @pytest.mark.parametrize(
     ("name", "feed", "scans"),
     [
+        ("ingest_telemetry", feeds.BATTERY, 2),
         ("dashboard_report", feeds.BATTERY, 1),
         ("telemetry_completeness", feeds.BATTERY, 1),
         ("module_thermal_anomalies", feeds.BATTERY, 1),

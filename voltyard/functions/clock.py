@@ -53,6 +53,12 @@ def minute_of_day(ts: Column | str) -> Column:
     return F.hour(ts) * 60 + F.minute(ts)
 
 
+def with_day_and_minute(rows: DataFrame) -> DataFrame:
+    """The rows that have a ``ts``, with its ``op_date`` and the minute of that day, ``op_minute``."""
+    dated = {"op_date": F.to_date("ts"), "op_minute": minute_of_day("ts")}
+    return rows.where(F.col("ts").isNotNull()).withColumns(dated)
+
+
 def decimal_hour(ts: Column | str) -> Column:
     """The time of day in hours, to the whole second: 13:30:00 is 13.5."""
     return F.hour(ts) + F.minute(ts) / 60 + F.second(ts) / 3600

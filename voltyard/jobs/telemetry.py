@@ -15,6 +15,7 @@ from voltyard.operators.readings import feed_readings, filed_under, operating_da
 from voltyard.operators.sequences import number_rows
 from voltyard.session import checkpoint, side_by_side
 from voltyard.sources.feeds import TELEMETRY, Feed
+from voltyard.sources.schema import InvalidInput
 from voltyard.sources.site_files import read_site_files
 from voltyard.sources.warehouse import Warehouse
 
@@ -37,37 +38,55 @@ class Load:
     tallies: DataFrame
 
 
+class _Delivery:
+    """A feed's landed rows, after one pass that has checked their files, counted them and set the rejects aside."""
+
+    def __init__(self, landed: DataFrame, feed: Feed, target_date: date | None):
+        if target_date:
+            landed = landed.where(filed_under(feed, target_date) | F.col("complaint").isNotNull())
+        self._landed, self._feed = landed.drop("complaint"), feed
+        filed = landed.withColumns({"op_date": operating_date(feed), "reason": rejection_reason(feed)})
+        reject = F.when(F.col("reason").isNotNull(), F.struct(*feed.schema)).alias("reject")
+        self._tally = checkpoint(filed.groupBy(*SITE_DAY, "complaint", "reason", reject).count())
+        self._days, complaint = self._tally.agg(F.collect_set("op_date"), F.min("complaint")).first()
+        if complaint:
+            raise InvalidInput(complaint)
+
+    def store(self, warehouse: Warehouse) -> Load:
+        feed, days, table = self._feed, self._days, warehouse.readings(self._feed)
+        readings = feed_readings(feed, self._landed).withColumn("merge_action", F.lit("kept"))
+        rejects = self._tally.where("reason IS NOT NULL")
+        rejects = rejects.select("reject.*", "op_date", "reason", F.explode(F.sequence(F.lit(1), "count")))
+        side_by_side(
+            warehouse.spark,
+            partial(table.replace_days, readings, days),
+            partial(warehouse.rejected_readings(feed).replace_days, rejects, days),
+        )
+        stored = checkpoint(table.read(days).groupBy(*SITE_DAY).agg(F.count("*").alias("stored")))
+        arrived = self._tally.selectExpr(*SITE_DAY, "count AS landed", "if(reason IS NULL, 0, count) AS rejected")
+        load = Load(feed, table.path, stored.agg(F.sum("stored")).first()[0] or 0, stack(arrived, stored))
+        log.info("stored %d %s readings of %d day(s) in %s", load.rows, feed.name, len(days), load.path)
+        return load
+
+
 def load_feed(landed: DataFrame, feed: Feed, warehouse: Warehouse, target_date: date | None = None) -> Load:
     """Store the readings of every day met in ``landed``, or of ``target_date`` only, replacing those days whole.
 
     Rows that cannot become readings are quarantined with the reason. The files of other days are not touched, and
     neither is a target date for which nothing has landed.
     """
-    if target_date:
-        landed = landed.where(filed_under(feed, target_date))
-    filed = landed.withColumns({"op_date": operating_date(feed), "reason": rejection_reason(feed)})
-    counts = F.count("*").alias("landed"), F.count("reason").alias("rejected")
-    arrived = checkpoint(filed.groupBy(*SITE_DAY).agg(*counts))
-    days, rejects = arrived.agg(F.collect_set("op_date"), F.sum("rejected")).first()
-    rejected = filed.where("reason IS NOT NULL") if rejects else filed.limit(0)
-    table = warehouse.readings(feed)
-    side_by_side(
-        warehouse.spark,
-        partial(table.replace_days, feed_readings(feed, landed).withColumn("merge_action", F.lit("kept")), days),
-        partial(warehouse.rejected_readings(feed).replace_days, rejected, days),
-    )
-    stored = checkpoint(table.read(days).groupBy(*SITE_DAY).agg(F.count("*").alias("stored")))
-    load = Load(feed, table.path, stored.agg(F.sum("stored")).first()[0] or 0, stack(arrived, stored))
-    log.info("stored %d %s readings of %d day(s) in %s", load.rows, feed.name, len(days), load.path)
-    return load
+    return _Delivery(landed.withColumn("complaint", F.lit(None).cast("string")), feed, target_date).store(warehouse)
 
 
 def ingest(landing: str, warehouse: Warehouse, target_date: date | None = None) -> list[Load]:
-    """Load all three feeds. Nothing is written unless each of them can be read and has all its columns."""
-    landed = [(feed, feed.read_checked(warehouse.spark, landing)) for feed in TELEMETRY]
-    return side_by_side(
-        warehouse.spark, *(partial(load_feed, rows, feed, warehouse, target_date) for feed, rows in landed)
-    )
+    """Load all three feeds as :func:`load_feed` does. Nothing is written unless every file has all its columns."""
+    spark = warehouse.spark
+
+    def receive(feed: Feed) -> _Delivery:
+        return _Delivery(feed.read_with_complaints(spark, landing), feed, target_date)
+
+    deliveries = side_by_side(spark, *(partial(receive, feed) for feed in TELEMETRY))
+    return side_by_side(spark, *(partial(delivery.store, warehouse) for delivery in deliveries))
 
 
 def ingest_report(loads: Sequence[Load]) -> DataFrame:

@@ -8,6 +8,8 @@ SITE_DAY = (*SITE, "op_date")
 MODULE_DAY = (*MODULE, "op_date")
 
 SITE_INSTANT = (*SITE, "ts")
+# An instant with the minute of its day, by which stored files can be skipped.
+STORED_INSTANT = (*SITE_INSTANT, "op_minute")
 RACK_TICK = (*RACK, "tick")
 MODULE_TICK = (*MODULE, "tick")
 

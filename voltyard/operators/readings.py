@@ -111,7 +111,7 @@ def operating_date(feed: Feed) -> Column:
 
 
 def filed_under(feed: Feed, day: date) -> Column:
-    """Whether :func:`operating_date` is ``day``, stated as ranges on stored columns so that Parquet can skip data."""
+    """Whether :func:`operating_date` is ``day``, stated as ranges on stored columns, which go to the scan."""
 
     def within_day(column: str, start: Column) -> Column:
         return (F.col(column) >= start) & (F.col(column) < start + minutes(MINUTES_PER_DAY))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltyard.functions.clock import start_of
-from voltyard.keys import RACK_TICK, RUN, SITE, SITE_INSTANT
+from voltyard.keys import RACK_TICK, RUN, SITE, STORED_INSTANT
 from voltyard.operators.energy import POWER
 from voltyard.operators.environment import IRRADIANCE
 from voltyard.operators.joins import summary_to_join
@@ -26,7 +26,7 @@ HALVES = {"inverter_reading_id": (POWER,), "environment_reading_id": (IRRADIANCE
 
 def newest_halves(rows: DataFrame) -> DataFrame:
     """Per instant, the newest inverter reading beside the newest environment reading; either may be absent."""
-    return rows.groupBy(*SITE_INSTANT, "op_date").agg(
+    return rows.groupBy(*STORED_INSTANT, "op_date").agg(
         *(F.max_by(name, half).alias(name) for half, values in HALVES.items() for name in (half, *values))
     )
 

@@ -67,7 +67,7 @@ STREAM_DAILY_ENERGY_SQL = ENERGY_AND_RTE_SQL
 
 def stream_power_irradiance(spark: SparkSession, landing: str) -> DataFrame:
     """Inverter and environment readings of the same instant, paired as the two feeds arrive."""
-    return _caught_up(telemetry.power_irradiance, spark, landing).live_pairs.read().drop("op_date")
+    return _caught_up(telemetry.power_irradiance, spark, landing).live_pairs.read().drop("op_date", "op_minute")
 
 
 STREAM_POWER_IRRADIANCE_SQL = f"""

@@ -4,22 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltyard.functions.numeric import nan_as_null
 from voltyard.sources.folders import Folder
-from voltyard.sources.schema import (
-    InvalidInput,
-    Schema,
-    ddl,
-    doubles,
-    lacking_columns,
-    lacks_a_column,
-    no_rows,
-    require_columns,
-    with_stand_ins,
-)
+from voltyard.sources.schema import InvalidInput, Schema, ddl, doubles, no_rows, require_columns
+from voltyard.sources.stand_ins import complaint, require_in_every_file, with_stand_ins
 
 AMBIENT_SENSORS = (
     "ambient_temp_sensor_01_c",
@@ -55,10 +46,13 @@ class Feed:
 
     def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """The rows of some of the feed's files, once the executors have found every column in each of them."""
-        rows = spark.read.schema(with_stand_ins(self.schema)).parquet(*paths)
-        if complaint := rows.where(lacks_a_column(self.schema)).select(self._complaint()).first():
-            raise InvalidInput(complaint[0])
-        return nan_as_null(self._plain(rows))
+        require_in_every_file(spark, paths, self.schema, f"the {self.name} feed")
+        return nan_as_null(spark.read.schema(ddl(self.schema)).parquet(*paths))
+
+    def read_with_complaints(self, spark: SparkSession, landing: str) -> DataFrame:
+        """The rows, with a ``complaint`` if their file lacks a column: for a job that checks in a pass of its own."""
+        self._check_first_file(spark, landing)
+        return self._complaining(spark.read.schema(with_stand_ins(self.schema)).parquet(self.path(landing)))
 
     def files(self, spark: SparkSession, landing: str) -> DataFrame:
         """The ``path``, ``length`` and time ``modified`` of each landed file, without opening any."""
@@ -83,17 +77,13 @@ class Feed:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, whereas a pattern may match a single file as well.
-        rows = reader.parquet(f"{landing}/{{{self.location}}}")
-        complete = F.when(lacks_a_column(self.schema), F.raise_error(self._complaint())).otherwise(True)
-        return nan_as_null(self._plain(rows.where(complete)))
-
-    def _complaint(self) -> Column:
-        message = f"the {self.name} feed lacks the columns %s in %s"
-        return F.format_string(message, lacking_columns(self.schema), F.input_file_name())
+        rows = self._complaining(reader.parquet(f"{landing}/{{{self.location}}}"))
+        return rows.where(F.assert_true(F.isnull("complaint"), F.col("complaint")).isNull()).drop("complaint")
 
-    def _plain(self, rows: DataFrame) -> DataFrame:
-        """The same rows without the stand-ins in their schema, which must not be written along with them."""
-        return rows.select(*(F.col(name).alias(name, metadata={}) for name in self.schema))
+    def _complaining(self, rows: DataFrame) -> DataFrame:
+        # The stand-ins are taken out of the schema, or they would be written along with it.
+        columns = (F.col(name).alias(name, metadata={}) for name in self.schema)
+        return nan_as_null(rows.select(*columns, complaint(self.schema, f"the {self.name} feed").alias("complaint")))
 
     def _check_first_file(self, spark: SparkSession, landing: str) -> None:
         """Compare the declared columns with those of one landed file, if there is any."""

@@ -44,7 +44,8 @@ class Journal:
 class KeyFilter:
     """Picks from daily tables the rows that have the ``day`` and the ``keys`` of a row of ``wanted``.
 
-    Only the wanted days are listed, and the range of each key lets Parquet skip what lies outside it.
+    Only the wanted days are listed, and the range of each key lets Parquet skip what lies outside it. Spark skips
+    nothing by a zoneless time, so a table that is searched by instant also stores its ``op_minute`` as a key.
     """
 
     def __init__(self, wanted: DataFrame, day: str, keys: Sequence[str]):

@@ -20,6 +20,7 @@ _SOLAR_ESTIMATE = doubles(*WEATHER_MEASURES, "global_radiation", "estimated_powe
 _PAYLOAD_HOUR = {**_SITE_INSTANT, "hour_index": "int", "payload_id": "bigint", "pulled_at": _TIME}
 _PAIR = {
     **_SITE_INSTANT,
+    "op_minute": "int",
     "inverter_reading_id": "bigint",
     "environment_reading_id": "bigint",
     **doubles("active_power_output_mw", "max_solar_radiation_w_m2"),
@@ -126,7 +127,7 @@ class Warehouse:
         self.live_scans = Table(
             spark,
             f"{self.root}/live/scans",
-            {**feeds.SCANS.schema, "op_date": "date", "batch_id": "bigint"},
+            {**feeds.SCANS.schema, "op_minute": "int", "op_date": "date", "batch_id": "bigint"},
             partition_by=("op_date", "batch_id"),
             sort_by=("ts", *SITE),
         )

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltyard.functions.clock import with_tick
-from voltyard.keys import MODULE, RACK_TICK, SITE_INSTANT
+from voltyard.functions.clock import with_day_and_minute, with_tick
+from voltyard.keys import MODULE, RACK_TICK, SITE_INSTANT, STORED_INSTANT
 from voltyard.operators.anomalies import SCORE, THRESHOLD_SIGMA, measured, thermal_anomalies
 from voltyard.operators.joins import stack
 from voltyard.operators.readings import identified
@@ -53,14 +53,14 @@ def thermal_alerts(runner: StreamRunner, threshold_sigma: float = THRESHOLD_SIGM
 
     def update(batch: DataFrame, batch_id: Column) -> None:
         scans.replace_days(batch.withColumn("batch_id", batch_id))
-        scored = thermal_anomalies(rows_touched_by(batch, scans, SITE_INSTANT), threshold_sigma=threshold_sigma)
+        scored = thermal_anomalies(rows_touched_by(batch, scans, STORED_INSTANT), threshold_sigma=threshold_sigma)
         raised = scored.where("is_thermal_anomaly").groupBy(*SCANS.schema, SCORE, "op_date")
         # An entry without copies supersedes an instant's earlier alerts even if it has none now.
         revised = rows_touched_by(batch, alerts.entries, SITE_INSTANT).select(*SITE_INSTANT, "op_date").distinct()
         entries = stack(raised.agg(F.count("*").alias("copies")), revised)
         alerts.append(checkpoint(entries.withColumn("batch_id", batch_id)))
 
-    rows = measured(runner.read(SCANS)).withColumn("op_date", F.to_date("ts"))
+    rows = with_day_and_minute(measured(runner.read(SCANS)))
     return runner.start_numbered(rows, "thermal_alerts", update)
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltyard.functions.clock import minutes, seconds_between
-from voltyard.keys import SITE, SITE_INSTANT
+from voltyard.functions.clock import minutes, seconds_between, with_day_and_minute
+from voltyard.keys import SITE, SITE_INSTANT, STORED_INSTANT
 from voltyard.operators import settling
 from voltyard.operators.energy import energy_and_rte
 from voltyard.operators.joins import stack
@@ -17,10 +17,6 @@ from voltyard.sources.journals import rows_touched_by
 from voltyard.streaming.runner import StreamRunner
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("ts").isNotNull()).withColumn("op_date", F.to_date("ts"))
-
-
 def deliveries(runner: StreamRunner, feed: Feed) -> StreamingQuery:
     """Append every landed row of a feed to its daily table. The sink's own log makes each file count once."""
     rows = runner.read(feed).withColumn("op_date", operating_date(feed))
@@ -51,7 +47,8 @@ def daily_energy(runner: StreamRunner) -> StreamingQuery:
         figures.append(checkpoint(energy_and_rte(touched).withColumn("batch_id", batch_id)))
         power.append(arrived)
 
-    return runner.start_numbered(_dated(runner.read(INVERTER)).select(*power.entries.schema), "daily_energy", update)
+    readings = with_day_and_minute(runner.read(INVERTER)).select(*power.entries.schema)
+    return runner.start_numbered(readings, "daily_energy", update)
 
 
 def power_irradiance(runner: StreamRunner) -> StreamingQuery:
@@ -64,11 +61,11 @@ def power_irradiance(runner: StreamRunner) -> StreamingQuery:
 
     def update(batch: DataFrame) -> None:
         arrived = checkpoint(halves.settle(batch))
-        touched = halves.settle(stack(arrived, rows_touched_by(arrived, halves.entries, SITE_INSTANT)))
+        touched = halves.settle(stack(arrived, rows_touched_by(arrived, halves.entries, STORED_INSTANT)))
         pairs.append(checkpoint(touched.dropna(subset=list(HALVES))))
         halves.append(arrived)
 
-    return runner.start(_dated(stack(half(INVERTER), half(ENVIRONMENT))), "power_irradiance", update)
+    return runner.start(with_day_and_minute(stack(half(INVERTER), half(ENVIRONMENT))), "power_irradiance", update)
 
 
 def heartbeats(runner: StreamRunner) -> StreamingQuery:
