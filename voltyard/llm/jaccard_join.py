@@ -27,6 +27,8 @@ LINKS = "doc_id long, other_id long"
 SPLIT = "region long, cell long, doc_id long, text string, weight long, host boolean, core boolean, other_id long"
 # What a row weighs besides its text, so that a task does not take countless tiny texts.
 ROW_BYTES = 4096
+# Tiles copy a region once for each block of its hosts. Up to this many, that is cheaper than the windows of a split.
+MAX_TILE_ROWS = 4
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,8 @@ class JaccardJoin:
     same ``doc_id`` are one document, which has the links of all its texts. Only ``doc_id`` and ``text`` are read.
     Shingles are compared by 64-bit hashes.
 
-    A task takes ``task_bytes`` of a region. What is still larger after ``max_depth`` splits by many tasks is cut into
-    tiles, which are finished in the same way. These two settings change the plan and never the result.
+    A task takes ``task_bytes`` of a region. Once few hosts are left, or after ``max_depth`` splits by many tasks, a
+    larger region is cut into tiles, which tasks split to the end. These settings change the plan and never the result.
     """
 
     width: int = 5
@@ -96,16 +98,16 @@ class JaccardJoin:
                 F.lit(False).alias("core"),
             )
         )
-        links, finishing = [], []
+        links, finishing, worth_splitting = [], [], F.col("host_blocks") > MAX_TILE_ROWS
         for depth in range(self.max_depth + 1):
             regions = materialize(self._measure(members, spanning))
             host = F.when(F.col("by_rim"), ~F.col("core")).otherwise(F.col("host"))
             members = members.join(broadcast_if_small(regions), "region").withColumn("host", host)
-            if depth == self.max_depth or regions.where("blocks > 1").isEmpty():
+            if depth == self.max_depth or regions.where(worth_splitting).isEmpty():
                 finishing.append(_tiles(members))
                 break
-            finishing.append(_tiles(members.where("blocks = 1")))
-            outcome = materialize(self._split_in_blocks(members.where("blocks > 1"), spanning))
+            finishing.append(_tiles(members.where(~worth_splitting)))
+            outcome = materialize(self._split_in_blocks(members.where(worth_splitting), spanning))
             links.append(outcome.where("other_id IS NOT NULL").select("doc_id", "other_id"))
             members = outcome.where("other_id IS NULL").drop("other_id")
         tiles = stack(*finishing).repartition("region").sortWithinPartitions("region")
@@ -134,7 +136,9 @@ class JaccardJoin:
     def _split_in_blocks(self, members: DataFrame, spanning: bool) -> DataFrame:
         """Split large regions. Each block of a region gets a copy of the same pivots, so all agree on the cells.
 
-        The result holds the members of the cells, and the pivots' links as the rows that have an ``other_id``.
+        The result holds the members of the cells, and the pivots' links as the rows that have an ``other_id``. With
+        ``spanning``, a cell's ``core`` is its members that are known to be connected with its pivot. Links within the
+        core are not needed, so the rest, the *rim*, takes over as the hosts if it is smaller.
         """
         members = members.withColumn("draw", _draw())
         pivots = (
@@ -155,16 +159,20 @@ class JaccardJoin:
         block = block.filter((np.arange(len(draws)) < seats) | ~np.isin(draws, draws[:seats]))
         sets = Sets(*shingle_sets(block["text"].combine_chunks(), self.width))
         links, cells = split(sets, block["host"].to_numpy(), np.arange(seats), self._threshold)
+        cells = cells or [NO_CELL]
+        cores = [np.zeros_like(cell.hosts) for cell in cells]
         if spanning:
             connections = Connections(block.num_rows)
             connections.add(links)
-            links = connections.forest()
+            links, roots = connections.forest(), connections.roots(np.arange(block.num_rows))
+            # The outer cell has no pivot of its own, and takes the first one's group as its core.
+            cores = [roots[cell.members] == roots[max(cell.number, 0)] for cell in cells]
         ends = block["doc_id"].to_numpy()[links]
         parts = [pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})]
-        for cell in cells or [NO_CELL]:
+        for cell, core in zip(cells, cores):
             carried = {name: block[name].take(cell.members) for name in ("region", "doc_id", "text", "weight")}
             number = np.full(len(cell.members), cell.number)
-            parts.append(pa.table({**carried, "host": cell.hosts, "core": cell.core, "cell": number}))
+            parts.append(pa.table({**carried, "host": cell.hosts, "core": core, "cell": number}))
         return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
     def _finish(self, batches: Batches, spanning: bool) -> Batches:

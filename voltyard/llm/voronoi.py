@@ -40,15 +40,14 @@ class Region(NamedTuple):
 
 
 class Cell(NamedTuple):
-    """A region that a split has made. ``core`` marks the members that are linked with the cell's pivot."""
+    """A region that a split has made. ``number`` is that of its pivot, or -1 for what lies outside all cells."""
 
     number: int
     members: np.ndarray
     hosts: np.ndarray
-    core: np.ndarray
 
 
-NO_CELL = Cell(-1, np.empty(0, int), np.empty(0, bool), np.empty(0, bool))
+NO_CELL = Cell(-1, np.empty(0, int), np.empty(0, bool))
 
 
 def overlaps(sets: Sets, pivots: Sets) -> np.ndarray:
@@ -85,12 +84,12 @@ def split(sets: Sets, hosts: np.ndarray, pivots: np.ndarray, similarity: Fractio
     # A partner of a set within the radius of a centre is within radius + reach of that centre, and at most twice the
     # reach further from it than from its own. A partner of a set outside all cells is beyond radius - reach of all.
     window = np.minimum(radius + reach, nearest + 2 * reach) + SLACK
-    parts = [(int(at), distance[:, at] <= window, (home == at) & ~outside, linked[:, at]) for at in centres]
-    parts.append((-1, nearest > radius - reach - SLACK, outside, np.zeros_like(hosts)))
+    parts = [(int(at), distance[:, at] <= window, (home == at) & ~outside) for at in centres]
+    parts.append((-1, nearest > radius - reach - SLACK, outside))
     cells = []
-    for number, near, at_home, core in parts:
+    for number, near, at_home in parts:
         members = np.flatnonzero(near & remaining)
-        cells.append(Cell(number, members, (hosts & at_home)[members], core[members]))
+        cells.append(Cell(number, members, (hosts & at_home)[members]))
     return links, cells
 
 
