@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltyard.operators.joins import summary_to_join
+from voltyard.operators import joins
 from voltyard.session import materialize
 
 
@@ -14,11 +14,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node without a row is the smallest of its component. Each round takes minima by aggregation and joins them back,
     so a node may have any number of neighbours, and the number of rounds grows only with the logarithm of the size.
     """
-    edges = _downwards(links)
+    edges = materialize(_downwards(links))
     while True:
-        edges = materialize(_small_star(_large_star(edges)).hint("rebalance"))
-        if _only_stars(edges):
+        upper_ends, unsettled = _census(edges)
+        if not unsettled:
             return edges.toDF("node", "component")
+        # The large-star step changes no upper end, so their number bounds the minima of both steps.
+        few = upper_ends <= joins.MAX_BROADCAST_ROWS
+        edges = materialize(_small_star(_large_star(edges, few), few))
 
 
 def _downwards(links: DataFrame) -> DataFrame:
@@ -26,24 +29,25 @@ def _downwards(links: DataFrame) -> DataFrame:
     return ends.select(F.greatest(*ends.columns).alias("high"), F.least(*ends.columns).alias("low")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return summary_to_join(edges, ["high"], F.min("low").alias("lowest"))
+def _lowest_neighbours(edges: DataFrame, few: bool) -> DataFrame:
+    lowest = F.min("low").alias("lowest")
+    return F.broadcast(edges.groupBy("high").agg(lowest)) if few else joins.summary_to_join(edges, ["high"], lowest)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, few: bool) -> DataFrame:
     """Each node hands its larger neighbours on to its smallest one."""
-    onward = _lowest_neighbours(edges).toDF("low", "lowest")
-    return edges.join(onward, "low", "left").select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    onward = _lowest_neighbours(edges, few).toDF("low", "lowest")
+    return edges.join(onward, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, few: bool) -> DataFrame:
     """Each node keeps only its smallest neighbour, and hands the other smaller ones on to it."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _downwards(edges.join(_lowest_neighbours(edges), "high").select(moved, "lowest"))
+    return _downwards(edges.join(_lowest_neighbours(edges, few), "high").select(moved, "lowest"))
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
+def _census(edges: DataFrame) -> tuple[int, int]:
+    """How many nodes have a smaller neighbour, and how many of them have any other. In the end none has."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return degrees.where("is_high = 1 AND degree > 1").count() == 0
+    return degrees.where("is_high = 1").agg(F.count("*"), F.count_if(F.col("degree") > 1)).first()
