@@ -51,14 +51,16 @@ SHARE_COLUMNS = ("doc_id", "frequency", "circle", "shingles")
 def tally_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """The ``doc_id`` and ``n_shingles`` of every row, and the most often repeated shingles from rare to common.
 
-    The list has a fixed greatest length. It keeps hot shingles out of the shuffle in which all others are counted.
+    A shingle is listed if it has one in ``MAX_COMMON_SHINGLES`` of all repeats, so no more than that many are. The list
+    keeps hot shingles out of the shuffle in which all others are counted.
     """
     schema = "doc_id array<long>, n_shingles array<long>, shingle array<long>, repeats array<long>"
     tallies = materialize(map_batches(docs, partial(_tally, width=width), schema))
     repeated = tallies.select(F.inline(F.arrays_zip("shingle", "repeats")))
     totals = repeated.groupBy("shingle").agg(F.sum("repeats").alias("repeats"))
-    common = totals.orderBy(F.desc("repeats"), "shingle").limit(MAX_COMMON_SHINGLES).select("shingle").toArrow()
-    return tallies.select(F.inline(F.arrays_zip("doc_id", "n_shingles"))), common["shingle"].to_numpy()[::-1].copy()
+    common = totals.where(F.col("repeats") >= repeated.agg(F.sum("repeats") / MAX_COMMON_SHINGLES).scalar()).toArrow()
+    in_order = common.sort_by([("repeats", "ascending"), ("shingle", "ascending")])["shingle"].to_numpy()
+    return tallies.select(F.inline(F.arrays_zip("doc_id", "n_shingles"))), in_order
 
 
 def families(docs: DataFrame, sizes: DataFrame, common: np.ndarray, width: int, similarity: Fraction) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from voltyard.llm.arrays import run_offsets, scramble, text_batches
 from voltyard.llm.components import connected_components
+from voltyard.llm.connections import Connections
 from voltyard.llm.families import families, tally_shingles
 from voltyard.llm.tasks import Batches, map_batches, map_groups
 from voltyard.llm.text import shingle_sets, whole_text
-from voltyard.llm.voronoi import NO_CELL, PIVOTS, Connections, Region, Sets, all_links, spanning_links, split
+from voltyard.llm.voronoi import NO_CELL, PIVOTS, Region, Sets, all_links, spanning_links, split
 from voltyard.operators.joins import broadcast_if_small, stack
 from voltyard.session import materialize
 
