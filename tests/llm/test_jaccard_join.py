@@ -14,7 +14,7 @@ from voltyard.llm import voronoi
 from voltyard.llm.arrays import offsets_of
 from voltyard.llm.jaccard_join import JaccardJoin
 from voltyard.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
-from voltyard.llm.voronoi import Region, Sets, spanning_links, split
+from voltyard.llm.voronoi import Region, Sets, compare, spanning_links, split
 from voltyard.operators import joins
 
 
@@ -79,14 +79,22 @@ def test_recursive_splitting_loses_no_link_of_a_host(monkeypatch, similarity, se
 def test_a_split_parts_distant_sets_and_copies_only_those_near_a_border():
     left, right = set(range(100)), set(range(60, 160))
     sets = [left, right, left - {0}, right - {60}, set(range(28, 128)), set(range(500, 600))]
-    links, cells = split(flat(sets), np.ones(6, bool), np.arange(2), Fraction(9, 10))
+    links, distance = compare(flat(sets), np.arange(2), Fraction(9, 10))
     assert links.tolist() == [[2, 0], [3, 1]]
+    cells = split(distance, np.ones(6, bool), np.arange(2), Fraction(9, 10), spanning=False)
     assert [cell.members.tolist() for cell in cells] == [[2], [3], [4, 5]]
-    _, cells = split(flat(sets), np.ones(6, bool), np.arange(2), Fraction(3, 4))
+    cells = split(distance, np.ones(6, bool), np.arange(2), Fraction(3, 4), spanning=False)
     assert [cell.members.tolist() for cell in cells] == [[2, 4], [3, 4], [4, 5]]
     assert [cell.members[cell.hosts].tolist() for cell in cells] == [[2, 4], [3], [5]]
 
 
+def test_a_part_without_hosts_passes_on_its_guests_but_not_the_copies_of_a_pivot():
+    pivot, threshold = np.arange(1), Fraction(3, 4)
+    _, distance = compare(flat([range(100), range(100), range(5, 105)]), pivot, threshold)
+    cell, _ = split(distance, np.array([True, False, False]), pivot, threshold, spanning=True)
+    assert (cell.members.tolist(), cell.hosts.tolist()) == ([2], [False])
+
+
 def test_a_crowd_of_near_copies_takes_one_split_and_one_link_each(monkeypatch):
     splits = []
     monkeypatch.setattr(voronoi, "split", lambda *arguments: splits.append(1) or split(*arguments))

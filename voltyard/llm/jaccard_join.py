@@ -20,7 +20,7 @@ from voltyard.llm.connections import Connections
 from voltyard.llm.families import families, tally_shingles
 from voltyard.llm.tasks import Batches, map_batches, map_groups
 from voltyard.llm.text import shingle_sets, whole_text
-from voltyard.llm.voronoi import NO_CELL, PIVOTS, Region, Sets, all_links, spanning_links, split
+from voltyard.llm.voronoi import PIVOTS, Region, Sets, all_links, compare, spanning_links, split
 from voltyard.operators.joins import broadcast_if_small, stack
 from voltyard.session import materialize
 
@@ -159,8 +159,8 @@ class JaccardJoin:
         draws = block["draw"].to_numpy()
         block = block.filter((np.arange(len(draws)) < seats) | ~np.isin(draws, draws[:seats]))
         sets = Sets(*shingle_sets(block["text"].combine_chunks(), self.width))
-        links, cells = split(sets, block["host"].to_numpy(), np.arange(seats), self._threshold)
-        cells = cells or [NO_CELL]
+        links, distance = compare(sets, np.arange(seats), self._threshold)
+        cells = split(distance, block["host"].to_numpy(), np.arange(seats), self._threshold, spanning)
         cores = [np.zeros_like(cell.hosts) for cell in cells]
         if spanning:
             connections = Connections(block.num_rows)

@@ -48,9 +48,6 @@ class Cell(NamedTuple):
     hosts: np.ndarray
 
 
-NO_CELL = Cell(-1, np.empty(0, int), np.empty(0, bool))
-
-
 def overlaps(sets: Sets, pivots: Sets) -> np.ndarray:
     """The size of the intersection of each set (rows) with each pivot (columns)."""
     codes, distinct = pd.factorize(np.concatenate([pivots.values, sets.values]))
@@ -60,24 +57,25 @@ def overlaps(sets: Sets, pivots: Sets) -> np.ndarray:
     return np.column_stack([np.add.reduceat(row[codes], sets.offsets[:-1], dtype=np.int64) for row in held])
 
 
-def split(sets: Sets, hosts: np.ndarray, pivots: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, list[Cell]]:
-    """The links of the pivots as rows of (member, pivot), and cells that hold all other links of the region's hosts.
-
-    ``pivots`` are the row numbers of some hosts. They are compared with every member, so they need no cell.
-    """
+def compare(sets: Sets, pivots: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The links of the pivots, which are row numbers, as rows of (member, pivot); and every member's distances."""
     common = overlaps(sets, sets.take(pivots))
     union = sets.sizes[:, None] + sets.sizes[pivots] - common
-    linked = common * similarity.denominator >= union * similarity.numerator
-    member, pivot = np.nonzero(linked)
-    links = np.column_stack([member, pivots[pivot]])[member != pivots[pivot]]
+    member, pivot = np.nonzero(common * similarity.denominator >= union * similarity.numerator)
+    return np.column_stack([member, pivots[pivot]])[member != pivots[pivot]], 1 - common / union
 
-    remaining = np.ones(len(hosts), bool)
-    remaining[pivots] = False
-    hosts = hosts & remaining
-    if not hosts.any():
-        return links, []
 
-    distance, reach = 1 - common / union, float(1 - similarity)
+def split(
+    distance: np.ndarray, hosts: np.ndarray, pivots: np.ndarray, similarity: Fraction, spanning: bool
+) -> list[Cell]:
+    """Cells that hold all links of a region's hosts but those of the pivots, which have met every member already.
+
+    Where a member goes depends only on its own distances, so a region can be split in any number of parts. With
+    ``spanning``, the copies of a pivot leave with it, as they have no other links than it has.
+    """
+    remaining = distance.min(axis=1) > 0 if spanning else np.ones(len(hosts), bool)
+    remaining[pivots] = False
+    reach = float(1 - similarity)
     radius = 2 * reach
     centres = _spread_out(distance[pivots], radius)
     nearest, home = distance[:, centres].min(axis=1), centres[distance[:, centres].argmin(axis=1)]
@@ -91,7 +89,7 @@ def split(sets: Sets, hosts: np.ndarray, pivots: np.ndarray, similarity: Fractio
     for number, near, at_home in parts:
         members = np.flatnonzero(near & remaining)
         cells.append(Cell(number, members, (hosts & at_home)[members]))
-    return links, cells
+    return cells
 
 
 def _spread_out(distance: np.ndarray, radius: float) -> np.ndarray:
@@ -107,7 +105,7 @@ def all_links(sets: Sets, regions: list[Region], similarity: Fraction) -> np.nda
     """Every link of the regions' hosts, as pairs of row numbers in ``sets``, by splitting until no host is left."""
     found, waiting = [np.empty((0, 2), int)], list(regions)
     while waiting:
-        links, cells = _split_region(sets, waiting.pop(), similarity)
+        links, cells = _split_region(sets, waiting.pop(), similarity, spanning=False)
         found.append(links)
         waiting += cells
     return np.concatenate(found)
@@ -121,7 +119,7 @@ def spanning_links(sets: Sets, regions: list[Region], similarity: Fraction) -> n
     """
     connections, waiting = Connections(len(sets.sizes)), list(regions)
     while waiting:
-        links, cells = _split_region(sets, waiting.pop(), similarity)
+        links, cells = _split_region(sets, waiting.pop(), similarity, spanning=True)
         connections.add(links)
         for members, hosts in cells:
             roots = connections.roots(members)
@@ -130,9 +128,11 @@ def spanning_links(sets: Sets, regions: list[Region], similarity: Fraction) -> n
     return connections.forest()
 
 
-def _split_region(sets: Sets, region: Region, similarity: Fraction) -> tuple[np.ndarray, list[Region]]:
+def _split_region(sets: Sets, region: Region, similarity: Fraction, spanning: bool) -> tuple[np.ndarray, list[Region]]:
     members, hosts = region
     if not hosts.any():
         return np.empty((0, 2), int), []
-    links, cells = split(sets.take(members), hosts, np.flatnonzero(hosts)[:PIVOTS], similarity)
+    pivots = np.flatnonzero(hosts)[:PIVOTS]
+    links, distance = compare(sets.take(members), pivots, similarity)
+    cells = split(distance, hosts, pivots, similarity, spanning) if hosts.sum() > len(pivots) else []
     return members[links], [Region(members[cell.members], cell.hosts) for cell in cells if len(cell.members) > 1]
