@@ -54,6 +54,7 @@ def blocks(html):
         ("a<!-- never closed", ["a"]),
         ("<div>" * 5000 + "deep" + "</span>" * 5000, ["deep"]),
         ("<a " * 50_000, []),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
     ids=lambda value: str(value)[:30],
 )
@@ -109,6 +110,7 @@ def test_an_article_in_several_containers_is_whole_and_fixtures_within_it_go(spa
 def test_odd_pages(spark):
     long_text = prose(random.Random(18), 200_000)
     htmls = {None: "", "": "", "<nav>Only a menu</nav>": "", "plain 😀": "plain 😀", f"<p>{long_text}": long_text}
+    htmls["<div><a href=/>Home</div><a name=top><p>Never closed"] = "Never closed"
     rows = [(number or None, f"not an address {number}", html) for number, html in enumerate(htmls)]
     found = values(extract_main_text(frame(spark, PAGES, rows)), "url", "text", "n_chars")
     assert found == [(url, htmls[html], len(htmls[html])) for _, url, html in rows]

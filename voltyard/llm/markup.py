@@ -47,6 +47,7 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in UNSEEN}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*(?![^\W_A-Z])|[A-Z]+(?![a-z])")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -87,7 +88,7 @@ class Page:
         self.language: str | None = None
         self._open = [_Element("", 0, False)]
         self._parts: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._link_holder = 0, None
         self._muted: list[str] = []
         self._read(html)
 
@@ -116,13 +117,15 @@ class Page:
 
     def _text(self, text: str) -> None:
         if not self._muted:
-            self._parts.append(unescape(text))
-            self._link_chars += len(text) if self._in_link else 0
+            self._parts.append(unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)))
+            # A link that is never closed ends with the element that holds it.
+            if self._link_holder and any(element is self._link_holder for element in self._open):
+                self._link_chars += len(text)
 
     def _inline(self, tag: str, attributes: str, closing: bool) -> None:
         """Inline elements do not end a block. The text of one that is marked as noise is left out of it."""
         if tag == "a":
-            self._in_link = not closing
+            self._link_holder = self._open[-1] if not closing and "href" in attributes.lower() else None
         if closing:
             if tag in self._muted[-1:]:
                 self._muted.pop()
