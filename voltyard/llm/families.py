@@ -5,24 +5,28 @@ Their shingles can. Order all shingles from rare to common; two documents that a
 within the first ``size - ceil(similarity * size) + 1`` of each, their *heads* (Chaudhuri et al. 2006). Documents that
 are connected through shared heads form a family. Most documents have only shingles of their own there, and no family.
 
-Nothing here makes pairs, and nothing decides on a link: a wrong count or a clash of hashes only enlarges a family.
+Nothing here makes pairs, and nothing decides on a link: two shingles that are taken for one only enlarge a family.
 """
 
+from collections.abc import Callable, Iterable
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltyard.llm.arrays import (
+    GOLDEN,
     binary_rows,
     list_rows,
     offsets_of,
+    ranges,
     row_numbers,
     row_sums,
     run_offsets,
@@ -40,12 +44,13 @@ BATCH_BYTES = 8 << 20
 SHINGLES_PER_BUCKET = 2_000_000
 COMMON_FROM_REPEATS = 4
 MAX_COMMON_SHINGLES = 1_000_000
-# Added to the rank of a common shingle to put it after every counted one.
-AFTER_COUNTED = 1 << 48
 
-# A document has ``shingles`` shingles that ``frequency`` documents hold; ``circle`` stands for that set of documents.
-SHARES = "doc_id long, frequency long, circle long, shingles long"
-SHARE_COLUMNS = ("doc_id", "frequency", "circle", "shingles")
+# Documents learn about their shingles in *shares*, the columns of an array with four rows: a ``doc_id`` has, of those
+# that ``frequency`` documents hold, the set of which is named ``circle``, so many ``shingles``.
+# Three kinds of frequency are no counts: that of all of a document's shingles together, that of the first common one,
+# which comes after every counted one, and that of all the common ones beyond a document's head.
+WHOLE, FIRST_COMMON = 0, 1 << 48
+BEYOND_HEAD = FIRST_COMMON + MAX_COMMON_SHINGLES
 
 
 def tally_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
@@ -71,26 +76,19 @@ def families(docs: DataFrame, sizes: DataFrame, common: np.ndarray, width: int,
     post = partial(
         _post, common=spark.sparkContext.broadcast(common), buckets=buckets, width=width, similarity=similarity
     )
-    posted = map_batches(docs, post, f"bucket int, prints binary, holders binary, {SHARES}")
-    shares = map_groups(posted.repartitionById(buckets, "bucket"), ["bucket"], _count_bucket, SHARES)
-    shares = shares.groupBy("doc_id", "frequency", "circle").agg(F.sum("shingles").alias("shingles"))
-    document = Window.partitionBy("doc_id")
-    from_the_end = document.orderBy(F.desc("frequency"), F.desc("circle"))
-    in_head = (
-        F.sum("shingles").over(from_the_end) * similarity.denominator
-        >= F.min("n_shingles").over(document) * similarity.numerator
-    )
-    heads = materialize(
-        shares.unionByName(sizes.where(F.col("doc_id").isNotNull()), allowMissingColumns=True)
-        .withColumn("in_head", in_head)
-        .where(F.col("in_head") & F.col("circle").isNotNull())
-        .select("doc_id", "circle")
-    )
+    posted = map_batches(docs, post, "bucket int, prints binary, holders binary, shares binary")
+    shares = _per_bucket(posted, buckets, partial(_count, buckets=buckets), "bucket int, shares binary")
+    heads = _per_bucket(shares, buckets, partial(_heads, similarity=similarity), "doc_id long, circle long")
+    heads = materialize(heads)
     leaders = summary_to_join(heads, ["circle"], F.min("doc_id").alias("leader"))
     related = connected_components(heads.join(leaders, "circle").select("doc_id", "leader")).toDF("doc_id", "family")
     return related.union(related.select("family", "family").distinct())
 
 
+def _per_bucket(parcels: DataFrame, buckets: int, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return map_groups(parcels.repartitionById(buckets, "bucket"), ["bucket"], kernel, schema)
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     parts = [shingle_sets(texts[part], width) for part in slices(texts)]
     sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
@@ -113,72 +111,95 @@ def _tally(batches: Batches, width: int) -> Batches:
 
 
 def _post(batches: Batches, common: Broadcast, buckets: int, width: int, similarity: Fraction) -> Batches:
-    """Send each shingle to the bucket that counts it; common ones need no count and go on as finished shares."""
+    """Send each shingle to the bucket that counts it. Common ones need no count, and go on as finished shares."""
     ranks = pd.Index(common.value)
     for batch in text_batches(batches, BATCH_BYTES):
         shingles, offsets = _shingles(batch["text"], width)
-        doc_ids, rows = batch["doc_id"].to_numpy(), row_numbers(offsets)
+        doc_ids, rows, sizes = batch["doc_id"].to_numpy(), row_numbers(offsets), np.diff(offsets)
         rank = ranks.get_indexer(shingles.view(np.int64))
         listed = rank >= 0
-        yield _parcels(shingles[~listed], doc_ids[rows[~listed]], buckets)
-        yield _common_shares(rank[listed], rows[listed], doc_ids, np.diff(offsets), buckets, similarity)
-
-
-def _posted(bucket: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    parcel = dict.fromkeys(("prints", "holders"), pa.nulls(len(bucket), pa.binary()))
-    share = dict.fromkeys(SHARE_COLUMNS, pa.nulls(len(bucket), pa.int64()))
-    return pa.record_batch({"bucket": bucket.astype(np.int32), **parcel, **share, **columns})
-
-
-def _parcels(shingles: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket, with 32 bits of each of its shingles and the compressed steps between their holders' ids."""
-    bucket = ((shingles >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket, holders = bucket[order], holders[order]
-    offsets = run_offsets(bucket)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    steps = [compress(np.diff(holders[start:end], prepend=0)) for start, end in zip(offsets[:-1], offsets[1:])]
-    prints = binary_rows(shingles.astype(np.uint32)[order], offsets)
-    return _posted(bucket[offsets[:-1]], prints=prints, holders=pa.array(steps, pa.binary()))
+        wholes = np.stack(np.broadcast_arrays(doc_ids, WHOLE, 0, sizes))
+        shares = np.hstack([wholes, _common_shares(rank[listed], rows[listed], doc_ids, sizes, similarity)])
+        counted = _shingle_parcels(shingles[~listed], doc_ids[rows[~listed]], buckets)
+        yield from pa.concat_tables([counted, _share_parcels(shares, buckets)], promote_options="default").to_batches()
 
 
 def _common_shares(
-    rank: np.ndarray, rows: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray, buckets: int, similarity: Fraction
-) -> pa.RecordBatch:
-    """A share for each common shingle in a document's head, and one without a circle for all those after it."""
+    rank: np.ndarray, rows: np.ndarray, doc_ids: np.ndarray, sizes: np.ndarray, similarity: Fraction
+) -> np.ndarray:
+    """A share for each common shingle in a document's head, and one for all those beyond it."""
     order = np.lexsort((-rank, rows))
-    rank, rows = rank[order], rows[order]
+    frequency, rows = FIRST_COMMON + rank[order], rows[order]
     from_the_end = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-    in_head = from_the_end * similarity.denominator >= sizes[rows] * similarity.numerator
-    rank[~in_head] = MAX_COMMON_SHINGLES
-    offsets = run_offsets(rows, rank)
+    frequency[~_in_head(from_the_end, sizes[rows], similarity)] = BEYOND_HEAD
+    offsets = run_offsets(rows, frequency)
     first = offsets[:-1]
-    holders = doc_ids[rows[first]]
-    return _posted(
-        scramble(holders.view(np.uint64)) % np.uint64(buckets),
-        doc_id=holders,
-        frequency=AFTER_COUNTED + rank[first],
-        circle=pa.array(rank[first], mask=~in_head[first]),
-        shingles=np.diff(offsets),
-    )
-
+    return np.stack([doc_ids[rows[first]], frequency[first], frequency[first], np.diff(offsets)])
 
-def _count_bucket(posted: pa.Table) -> pa.Table:
-    """The shares of all shingles of a bucket that more than one document holds."""
-    finished = posted.filter(posted["prints"].is_null()).select(SHARE_COLUMNS)
-    if finished.num_rows == posted.num_rows:
-        return finished
-    prints = np.frombuffer(b"".join(posted["prints"].drop_null().to_pylist()), np.uint32)
-    expand = zstandard.ZstdDecompressor().decompress
-    steps = posted["holders"].drop_null().to_pylist()
-    holders = np.concatenate([np.frombuffer(expand(parcel), np.int64).cumsum() for parcel in steps])
 
+def _count(parcels: pa.Table, buckets: int) -> pa.Table:
+    """Count a bucket's shingles, and send a share of each one that several documents hold to all of them."""
+    prints = np.frombuffer(b"".join(parcels["prints"].drop_null().to_pylist()), np.uint32)
+    holders = np.concatenate([np.empty(0, np.int64), *map(np.cumsum, _unpacked(parcels["holders"]))])
     placed = prints.astype(np.uint64) << 32 | np.arange(len(prints), dtype=np.uint64)
     placed.sort()
     frequency = np.diff(run_offsets(placed >> 32))
     holders = holders[placed[np.repeat(frequency > 1, frequency)].astype(np.uint32)]
     frequency = frequency[frequency > 1]
-    circle = row_sums(scramble(holders.view(np.uint64)), offsets_of(frequency)).view(np.int64)
-    shared = pa.table([holders, np.repeat(frequency, frequency), np.repeat(circle, frequency)], SHARE_COLUMNS[:3])
-    counted = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
-    return pa.concat_tables([counted.rename_columns({"count_all": "shingles"}).select(SHARE_COLUMNS), finished])
+    offsets = offsets_of(frequency)
+    circles = row_sums(scramble(holders.view(np.uint64) + GOLDEN), offsets).view(np.int64)
+    # Shingles of one circle have the same holders, so the first stands for all.
+    circles, first, shingles = np.unique(circles, return_index=True, return_counts=True)
+    each = np.repeat([frequency[first], circles, shingles], frequency[first], axis=1)
+    counted = _share_parcels(np.vstack([holders[ranges(offsets[first], frequency[first])], each]), buckets)
+    return pa.concat_tables([counted, parcels.select(counted.column_names).drop_null()])
+
+
+def _heads(parcels: pa.Table, similarity: Fraction) -> pa.Table:
+    """The circles in the heads of a bucket's documents. Counting from the end spares knowing their own shingles."""
+    shares = np.hstack([packed.reshape(4, -1) for packed in _unpacked(parcels["shares"])])
+    doc_id, frequency, circle, shingles = shares[:, np.lexsort((shares[2], -shares[1], shares[0]))]
+    offsets = run_offsets(doc_id)
+    rows, running = row_numbers(offsets), offsets_of(shingles)
+    # Several texts under one id take the smallest size, which can only lengthen their heads.
+    sizes = np.minimum.reduceat(np.where(frequency == WHOLE, shingles, running[-1]), offsets[:-1])
+    in_head = _in_head(running[1:] - running[offsets[rows]], sizes[rows], similarity)
+    in_head &= (frequency != WHOLE) & (frequency != BEYOND_HEAD)
+    first = run_offsets(doc_id[in_head], circle[in_head])[:-1]
+    return pa.table({"doc_id": doc_id[in_head][first], "circle": circle[in_head][first]})
+
+
+def _in_head(from_the_end: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
+    return from_the_end * similarity.denominator >= sizes * similarity.numerator
+
+
+def _shingle_parcels(shingles: np.ndarray, holders: np.ndarray, buckets: int) -> pa.Table:
+    """One row per bucket, with 32 bits of each of its shingles and the steps between their holders' ids."""
+    bucket, order, offsets = _deal(shingles, buckets)
+    steps = (np.diff(holders[order[start:end]], prepend=0) for start, end in pairwise(offsets))
+    prints = binary_rows(shingles.astype(np.uint32)[order], offsets)
+    return pa.table({"bucket": bucket, "prints": prints, "holders": _packed(steps)})
+
+
+def _share_parcels(shares: np.ndarray, buckets: int) -> pa.Table:
+    """One row per bucket, with the shares of its documents."""
+    bucket, order, offsets = _deal(scramble(shares[0].view(np.uint64)), buckets)
+    return pa.table({"bucket": bucket, "shares": _packed(shares[:, order[a:b]] for a, b in pairwise(offsets))})
+
+
+def _deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that get something, the order of the hashes by bucket, and where each bucket's part of it begins."""
+    bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    offsets = run_offsets(bucket[order])
+    return bucket[order[offsets[:-1]]].astype(np.int32), order, offsets
+
+
+def _packed(arrays: Iterable[np.ndarray]) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(numbers.tobytes()) for numbers in arrays], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    expand = zstandard.ZstdDecompressor().decompress
+    return [np.frombuffer(expand(packed), np.int64) for packed in column.drop_null().to_pylist()]
