@@ -111,6 +111,7 @@ def test_odd_pages(spark):
     long_text = prose(random.Random(18), 200_000)
     htmls = {None: "", "": "", "<nav>Only a menu</nav>": "", "plain 😀": "plain 😀", f"<p>{long_text}": long_text}
     htmls["<div><a href=/>Home</div><a name=top><p>Never closed"] = "Never closed"
+    htmls["<p>For more, see<p><a href=x>this</a><p>and judge.<p><a href=y>Up</a>"] = "For more, see\nthis\nand judge."
     rows = [(number or None, f"not an address {number}", html) for number, html in enumerate(htmls)]
     found = values(extract_main_text(frame(spark, PAGES, rows)), "url", "text", "n_chars")
     assert found == [(url, htmls[html], len(htmls[html])) for _, url, html in rows]

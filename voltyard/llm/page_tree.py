@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from voltyard.llm.markup import LISTS_AND_TABLES, NOISE, PLAIN, Container, Page
+from voltyard.llm.markup import LISTS_AND_TABLES, NOISE, PLAIN, Block, Container, Page
 
 # What every page of a layout has in common at a node, and what is each page's own.
 SHAPE = {"path": pa.int64(), "parent": pa.int64(), "hint": pa.int64(), "titled": pa.bool_()}
@@ -17,7 +17,7 @@ PAGE_TREE = pa.struct({"nodes": pa.list_(pa.struct(SHAPE | FIGURES)), "blocks":
 # Without a class or an id, these elements are told apart by their place among their like, up to the given number.
 PLACED = LISTS_AND_TABLES | {"center", "div"}
 MAX_PLACES = 8
-# A block with this share of its text in links is a menu of its own, whatever holds it.
+# A block with this share of its text in links counts as all links.
 MENU_SHARE = 0.8
 
 _DIGITS = re.compile(r"[0-9]+")
@@ -53,17 +53,25 @@ def _nodes_and_blocks(page: Page) -> tuple[list[dict], list[tuple]]:
         node["titled"] |= container.has_title
         own.append(node)
     blocks = []
-    for container, text, link_chars, is_title in page.blocks:
-        node, link_chars = own[container], 0 if is_title else link_chars
-        if link_chars >= MENU_SHARE * len(text):
-            node = node_at(node["path"], "a", PLAIN)
+    for (container, text, link_chars, is_title), in_menu in zip(page.blocks, _menus(page.blocks)):
+        node = node_at(own[container]["path"], "a", PLAIN) if in_menu else own[container]
         node["blocks"] += 1
         node["chars"] += len(text)
-        node["link_chars"] += link_chars
+        node["link_chars"] += 0 if is_title else link_chars
         blocks.append((node["path"], _feature(text, node["path"]), len(text), is_title, text))
     return list(nodes.values()), blocks
 
 
+def _menus(blocks: list[Block]) -> list[bool]:
+    """Which blocks are menus, whatever holds them: those that are all links, unless alone between two paragraphs."""
+    linked = [not block.is_title and block.link_chars >= MENU_SHARE * len(block.text) for block in blocks]
+    holders = [None, *(None if is_link else block.container for block, is_link in zip(blocks, linked)), None]
+    return [
+        is_link and not before == block.container == after
+        for block, is_link, before, after in zip(blocks, linked, holders, holders[2:])
+    ]
+
+
 def _names(containers: list[Container]) -> list[str]:
     alike, seen, names = Counter((own.parent, own.name) for own in containers), Counter(), []
     for container in containers:
