@@ -22,17 +22,17 @@ def predict_prices(history: DataFrame, hours: DataFrame) -> DataFrame:
 
     A site or hour without history falls back on the fleet's. The prediction is null only without any history.
     """
-    fleet = median_and_deviation(history.withColumn("fleet", F.lit(True)), ["fleet"], PRICE).first()
-    overall = F.lit(fleet and fleet["median"]).cast("double")
-    unexplained = history.select(*SITE, F.hour("ts").alias("hour"), (F.col(PRICE) - overall).alias("rest"))
-    predicted = hours.withColumns({"hour": F.hour("ts"), "predicted_eur_mwh": overall})
+    unexplained = history.select(*SITE, F.hour("ts").alias("hour"), F.col(PRICE).alias("rest"))
+    predicted = hours.withColumns({"hour": F.hour("ts"), "predicted_eur_mwh": F.lit(0.0)})
     for name, keys, half_trust in _EFFECTS:
-        trusted = F.col("median") * F.col("readings") / (F.col("readings") + half_trust)
-        medians = median_and_deviation(unexplained, keys, "rest")
-        effect = broadcast_if_small(checkpoint(medians.select(*keys, trusted.alias(name))))
+        trusted = F.col("median") * (F.col("readings") / (F.col("readings") + half_trust))
+        effect = checkpoint(median_and_deviation(unexplained, keys, "rest").select(*keys, trusted.alias(name)))
+        # An hour that was never priced is taken for a middling one; a site or habit that is unknown adds nothing.
+        unknown = effect.agg(F.median(name)).scalar() if keys == ("hour",) else F.lit(0.0)
+        effect = broadcast_if_small(effect)
         unexplained = unexplained.join(effect, list(keys)).withColumn("rest", F.col("rest") - F.col(name))
         predicted = predicted.join(effect, list(keys), "left").withColumn(
-            "predicted_eur_mwh", F.col("predicted_eur_mwh") + F.coalesce(name, F.lit(0.0))
+            "predicted_eur_mwh", F.col("predicted_eur_mwh") + F.coalesce(name, unknown)
         )
     return predicted.select(*hours.columns, "predicted_eur_mwh")
 
