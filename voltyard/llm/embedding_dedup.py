@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from voltyard.llm.arrays import list_rows
 from voltyard.llm.components import connected_components
+from voltyard.llm.connections import Connections
 from voltyard.llm.offsets import LOCAL_OFFSETS, with_global_offsets, with_local_offsets
 from voltyard.llm.tasks import map_batches, map_groups, map_values
 from voltyard.operators.joins import broadcast_if_small, stack, summary_to_join
@@ -54,7 +55,7 @@ class EmbeddingDedup:
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """Per row: ``vec_id``, ``n_links`` to other vectors, ``component_id`` (its smallest id) and ``kept``."""
         copies, vectors = _distinct_vectors(embeddings)
-        pairs = materialize(self._pairs(vectors))
+        pairs = materialize(self._pairs(vectors, thin_crowds=True))
         components = connected_components(pairs.select("vec_id", "other_id")).toDF("vec_id", "component_id")
         vectors = vectors.join(components, "vec_id", "left")
         vectors = vectors.withColumn("component_id", F.coalesce("component_id", "vec_id"))
@@ -62,10 +63,11 @@ class EmbeddingDedup:
         ends = pairs.select("vec_id", "other_copies").union(pairs.select("other_id", "copies"))
         counts = ends.groupBy("vec_id").agg(F.sum("other_copies").alias("partners"))
         sizes = components.groupBy("component_id").count()
-        crowds = sizes.where(F.col("count") >= self.window // 4).select("component_id")
+        crowds = sizes.where(F.col("count") + 1 >= self._crowd_size).select("component_id")
         if not crowds.isEmpty():
             exact = self._count_in_crowds(vectors.join(broadcast_if_small(crowds), "component_id"))
-            counts = counts.unionByName(exact).groupBy("vec_id").agg(F.max("partners").alias("partners"))
+            counts = counts.withColumnRenamed("partners", "in_pairs").join(exact, "vec_id", "left")
+            counts = counts.select("vec_id", F.coalesce("partners", "in_pairs").alias("partners"))
 
         n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
         found = vectors.join(counts, "vec_id", "left")
@@ -81,7 +83,8 @@ class EmbeddingDedup:
 
     def pairs(self, embeddings: DataFrame) -> DataFrame:
         """The pairs that the passes find: ``vec_id`` < ``other_id``, and ``cosine``. Of copies, the first stands in."""
-        return self._pairs(_distinct_vectors(embeddings)[1]).select("vec_id", "other_id", "cosine")
+        _, vectors = _distinct_vectors(embeddings)
+        return self._pairs(vectors, thin_crowds=False).select("vec_id", "other_id", "cosine")
 
     def passes(self, vectors: int) -> int:
         """How many passes so many vectors of one label need."""
@@ -89,7 +92,11 @@ class EmbeddingDedup:
         meet = agree_on_a_bit ** math.ceil(math.log2(max(vectors / self.window, 1)))
         return 1 if meet == 1 else math.ceil(math.log1p(-self.recall) / math.log1p(-meet))
 
-    def _pairs(self, vectors: DataFrame) -> DataFrame:
+    @property
+    def _crowd_size(self) -> int:
+        return self.window // 4 + 2
+
+    def _pairs(self, vectors: DataFrame, thin_crowds: bool) -> DataFrame:
         passes = range(self.passes(vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0))
         ranks = self._ranks(vectors, len(passes))
         block_rows = self.window * WINDOWS_PER_BLOCK
@@ -97,12 +104,12 @@ class EmbeddingDedup:
         # The first window of a block is also the end of the block before it.
         blocks = F.when(F.col("position") % block_rows < self.window, F.array(block, block - 1))
         schema = "vec_id long, other_id long, cosine double, copies long, other_copies long"
-        found = []
+        compare, found = partial(self._compare, thin_crowds=thin_crowds), []
         for first in passes[::PASSES_PER_SHUFFLE]:
             places = ranks.where(F.col("pass_no").between(first, first + PASSES_PER_SHUFFLE - 1))
             rows = vectors.join(places.select("vec_id", "pass_no", "position"), "vec_id")
             rows = rows.select("*", F.posexplode(blocks.otherwise(F.array(block))).alias("borrowed", "block"))
-            found.append(materialize(map_groups(rows, ["block", "pass_no", "space"], self._compare, schema)))
+            found.append(materialize(map_groups(rows, ["block", "pass_no", "space"], compare, schema)))
         united = stack(*found).groupBy("vec_id", "other_id", "copies", "other_copies")
         return united.agg(F.max("cosine").alias("cosine"))
 
@@ -126,8 +133,11 @@ class EmbeddingDedup:
                 signatures[lengths == length, number] = np.packbits(units @ directions > 0).view(">i8")
         return list_rows(signatures.ravel(), np.arange(len(embeddings) + 1) * passes)
 
-    def _compare(self, block: pa.Table) -> pa.Table:
-        """The verified pairs of each of a block's own vectors with the window that follows it."""
+    def _compare(self, block: pa.Table, thin_crowds: bool) -> pa.Table:
+        """The verified pairs of each of a block's own vectors with the window that follows it.
+
+        With ``thin_crowds``, a crowd gives only one pair per member, enough to hold it together until it is counted.
+        """
         block = block.sort_by("position")
         units = _unit_rows(block["embedding"].combine_chunks())
         own = units[: block.num_rows - pc.sum(block["borrowed"]).as_py()]
@@ -138,11 +148,22 @@ class EmbeddingDedup:
             close = close[(close[:, 0] < close[:, 1]) & (close[:, 1] <= close[:, 0] + self.window)]
             ends.append(start + close)
             cosines.append(products[close[:, 0], close[:, 1]])
-        ends, ids, copies = np.concatenate(ends), block["vec_id"].to_numpy(), block["copies"].to_numpy()
+        ends, cosines = np.concatenate(ends), np.concatenate(cosines)
+        if thin_crowds:
+            ends = self._thinned(ends, block.num_rows)
+            cosines = pa.nulls(len(ends), pa.float64())
+        ids, copies = block["vec_id"].to_numpy(), block["copies"].to_numpy()
         one, other = np.take_along_axis(ends, ids[ends].argsort(axis=1), axis=1).T
-        columns = [ids[one], ids[other], np.concatenate(cosines), copies[one], copies[other]]
+        columns = [ids[one], ids[other], cosines, copies[one], copies[other]]
         return pa.table(columns, ["vec_id", "other_id", "cosine", "copies", "other_copies"])
 
+    def _thinned(self, ends: np.ndarray, members: int) -> np.ndarray:
+        connections = Connections(members)
+        connections.add(ends)
+        roots, forest = connections.roots(np.arange(members)), connections.forest()
+        crowded = np.bincount(roots)[roots] >= self._crowd_size
+        return np.concatenate([ends[~crowded[ends[:, 0]]], forest[crowded[forest[:, 0]]]])
+
     def _count_in_crowds(self, members: DataFrame) -> DataFrame:
         """The exact number of ``partners`` of each member of a crowd, without making its pairs.
 
