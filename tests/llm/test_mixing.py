@@ -99,6 +99,14 @@ def test_the_mix_does_not_depend_on_order_or_partitioning(spark, rows):
     assert Counter(mix_of(frame(other, DOCUMENTS, rows[::-1], partitions=5)).pieces().collect()) == first
 
 
+def test_texts_are_shuffled_only_once(spark, rows, capsys):
+    unbroadcast = spark.newSession()
+    unbroadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    mix_of(frame(unbroadcast, DOCUMENTS, rows)).documents().explain()
+    # One for the texts and one for what is taken of them.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(print") == 2
+
+
 def test_repeated_rows_each_count(spark):
     mix = standard_mix(frame(spark, DOCUMENTS, [(1, "a", "x y"), (1, "a", "x y"), (1, "a", "z"), (1, "a", None)]))
     assert values(mix.report(), "size", "source_size", "taken") == [(0, 5, 0), (1, 5, 1), (2, 5, 2), (2, 5, 2)]

@@ -270,4 +270,4 @@ class Mix:
 def _fingerprint() -> Column:
     """What tells rows apart: the id, and a hash of the source and the text for rows that share one."""
     content = F.xxhash64(F.isnull("source"), "source", F.isnull("text"), "text")
-    return F.struct(F.col("doc_id").alias("id"), content.alias("content"))
+    return F.concat_ws(" ", "doc_id", content)
