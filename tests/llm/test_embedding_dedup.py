@@ -45,6 +45,31 @@ def test_narrow_windows_find_every_link_and_count_crowds_exactly(spark, vectors)
     assert sorted(found.collect()) == [(n, links[n].sum(), root, root == n) for n, root in component.items()]
 
 
+def assert_groups_of_all_pairs(spark, dedup, *labels):
+    rows, expected = [], []
+    for label, vectors in enumerate(labels):
+        vectors, first = np.array(vectors, np.float32), len(rows)
+        links = linked(vectors)
+        rows += [(first + number, vector, label) for number, vector in enumerate(vectors)]
+        component = components_of(range(len(vectors)), np.argwhere(links).tolist())
+        expected += [(first + n, links[n].sum(), first + root, root == n) for n, root in component.items()]
+    assert sorted(dedup.groups(frame(spark, SCHEMA, rows)).collect()) == expected
+
+
+def test_stars_much_larger_than_the_window_are_found_whole(spark):
+    dice = np.random.default_rng(6)
+    original = dice.standard_normal(64)
+    hubs = [original, at_cosine(dice, original, 0.931)]
+    rays = [at_cosine(dice, hub, cosine) for hub in hubs for cosine in dice.uniform(0.931, 0.94, 600)]
+    stars = dice.permutation([*hubs, original, *rays, *rays[::7], *dice.standard_normal((500, 64))])
+    assert_groups_of_all_pairs(spark, EmbeddingDedup(window=16), stars, rays[:5])
+
+
+def test_a_crowd_without_a_mean_direction_is_found_whole(spark):
+    half = np.array([(math.cos(angle), math.sin(angle)) for angle in np.arange(0, math.pi, 0.1)])
+    assert_groups_of_all_pairs(spark, EmbeddingDedup(window=16), [*half, *-half])
+
+
 def test_pairs_are_verified_and_bounded_by_the_windows(spark, vectors):
     dedup = EmbeddingDedup(window=2, recall=0.3)
     pairs = dedup.pairs(frame(spark, SCHEMA, [(number, vector, 7) for number, vector in enumerate(vectors)])).toPandas()

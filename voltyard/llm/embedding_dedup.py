@@ -6,13 +6,14 @@ Each vector is compared with a window of its neighbours in that order, and the p
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltyard.llm.arrays import list_rows
@@ -29,6 +30,8 @@ PASSES_PER_SHUFFLE = 3
 WINDOWS_PER_BLOCK = 8
 # A pair whose cosine is the threshold must not be lost to the rounding of its last bits.
 ROUNDING = 1e-15
+# An angle that is taken from a cosine near 1 is far less precise than that cosine.
+ANGLE_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,8 @@ class EmbeddingDedup:
 
     Cosines are taken in double precision, and no link lies below the threshold. There are as many passes as it takes
     to find a pair right at the threshold with the probability ``recall``, if the other vectors are evenly spread;
-    closer pairs are found more surely. In a *crowd*, a component too large for the window, links are counted exactly.
+    closer pairs are found more surely. A *crowd*, a component too large for the window, is compared with every vector
+    that could reach it, so all links of its members are found and counted.
 
     A vector links with nothing if its id or label is null, or if it is null, empty, zero or has a null or non-finite
     component. Rows with the same id are one vector, the least of their usable ones. Other columns are not read.
@@ -57,20 +61,22 @@ class EmbeddingDedup:
         copies, vectors = _distinct_vectors(embeddings)
         pairs = materialize(self._pairs(vectors, thin_crowds=True))
         components = connected_components(pairs.select("vec_id", "other_id")).toDF("vec_id", "component_id")
-        vectors = vectors.join(components, "vec_id", "left")
-        vectors = vectors.withColumn("component_id", F.coalesce("component_id", "vec_id"))
-
-        ends = pairs.select("vec_id", "other_copies").union(pairs.select("other_id", "copies"))
-        counts = ends.groupBy("vec_id").agg(F.sum("other_copies").alias("partners"))
-        sizes = components.groupBy("component_id").count()
-        crowds = sizes.where(F.col("count") + 1 >= self._crowd_size).select("component_id")
-        if not crowds.isEmpty():
-            exact = self._count_in_crowds(vectors.join(broadcast_if_small(crowds), "component_id"))
-            counts = counts.withColumnRenamed("partners", "in_pairs").join(exact, "vec_id", "left")
-            counts = counts.select("vec_id", F.coalesce("partners", "in_pairs").alias("partners"))
-
+        crowded = materialize(self._crowd_members(components))
+        links, counts = [], []
+        if not crowded.isEmpty():
+            crowded = broadcast_if_small(crowded)
+            exact = materialize(self._count_with_crowds(vectors.join(crowded, "vec_id", "left")))
+            links.append(exact.where("guest").select("vec_id", F.col("crowd_id").alias("component_id")))
+            counts.append(exact.select("vec_id", "partners"))
+            pairs = pairs.join(crowded, "vec_id", "left_anti")
+        if links and not stack(*links).isEmpty():
+            components = connected_components(stack(components, *links)).toDF("vec_id", "component_id")
+
+        ends = pairs.select("vec_id", F.col("other_copies").alias("partners")).union(pairs.select("other_id", "copies"))
+        partners = stack(ends, *counts).groupBy("vec_id").agg(F.sum("partners").alias("partners"))
         n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
-        found = vectors.join(counts, "vec_id", "left")
+        found = vectors.join(components, "vec_id", "left").join(partners, "vec_id", "left")
+        found = found.withColumn("component_id", F.coalesce("component_id", "vec_id"))
         found = materialize(found.select(F.col("vec_id").alias("first_id"), n_links.alias("n_links"), "component_id"))
         rows = embeddings.select(F.col("vec_id").cast("long")).join(copies.join(found, "first_id"), "vec_id", "left")
         component = F.coalesce("component_id", "vec_id")
@@ -164,48 +170,82 @@ class EmbeddingDedup:
         crowded = np.bincount(roots)[roots] >= self._crowd_size
         return np.concatenate([ends[~crowded[ends[:, 0]]], forest[crowded[forest[:, 0]]]])
 
-    def _count_in_crowds(self, members: DataFrame) -> DataFrame:
-        """The exact number of ``partners`` of each member of a crowd, without making its pairs.
+    def _crowd_members(self, components: DataFrame) -> DataFrame:
+        """``vec_id`` and ``crowd_id`` of each vector in a crowd."""
+        sizes = components.groupBy("component_id").count()
+        crowds = sizes.where(F.col("count") + 1 >= self._crowd_size).select("component_id")
+        others = components.join(broadcast_if_small(crowds), "component_id").select("vec_id", "component_id")
+        return others.union(crowds.select("component_id", "component_id")).toDF("vec_id", "crowd_id")
+
+    def _count_with_crowds(self, vectors: DataFrame) -> DataFrame:
+        """Rows that add up to each vector's ``partners`` by links with an end in a crowd, without making those pairs.
 
         Vectors within half the threshold's angle of the crowd's mean are all linked with each other, so for this
-        *core* a sum is enough. The others are compared with everyone in tiles, which give back only counts.
+        *core* a sum is enough. The other members and the crowd's guests are compared with all members in tiles, which
+        give back only counts. A row of a ``guest`` shows that it is linked with the crowd ``crowd_id``.
         """
-        values = members.select("component_id", F.posexplode("embedding").alias("axis", "value"))
-        means = values.groupBy("component_id", "axis").agg(F.avg("value").alias("value"))
+        members = vectors.where("crowd_id IS NOT NULL")
+        values = members.select("space", "crowd_id", F.posexplode("embedding").alias("axis", "value"))
+        means = values.groupBy("space", "crowd_id", "axis").agg(F.avg("value").alias("value"))
         centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
-        centres = summary_to_join(means, ["component_id"], centre.alias("centre"))
-        norms = F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre"))
-        core_from = math.sqrt((1 + self.threshold) / 2) + 1e-9
-        core = F.try_divide(_dot("embedding", "centre"), norms).between(core_from, 2).eqNullSafe(True)
-        members = materialize(members.join(centres, "component_id").withColumn("core", core).drop("centre"))
-
-        tile_rows = self.window * WINDOWS_PER_BLOCK
-        sizes = summary_to_join(
-            members,
-            ["component_id"],
-            F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
-            F.ceil(F.count("*") / tile_rows).alias("columns"),
-            F.ceil(F.count_if(~F.col("core")) / tile_rows).alias("rows"),
-        )
-        members = members.join(sizes, "component_id")
-        in_core = members.where("core").select("vec_id", (F.col("core_copies") - F.col("copies")).alias("partners"))
-
-        def dealt(own: str, every: str) -> dict[str, Column]:
-            return {own: F.pmod(F.xxhash64("vec_id"), own), every: F.explode(F.sequence(F.lit(0), F.col(every) - 1))}
-
-        rim = members.where("NOT core").withColumns({**dealt("rows", "columns"), "as_rim": F.lit(True)})
-        everyone = members.where("rows > 0").withColumns({**dealt("columns", "rows"), "as_rim": F.lit(False)})
-        tile = ["component_id", "rows", "columns"]
-        in_tiles = map_groups(rim.unionByName(everyone), tile, self._count_in_tile, "vec_id long, partners long")
-        return in_core.unionByName(in_tiles).groupBy("vec_id").agg(F.sum("partners").alias("partners"))
+        centres = materialize(means.groupBy("space", "crowd_id").agg(centre.alias("centre")))
+        angle = map_values(F.struct("embedding", "centre"), _angles, "double")
+        core = F.col("angle") <= math.acos(self.threshold) / 2 - ANGLE_ROUNDING
+        members = members.join(centres, ["space", "crowd_id"]).withColumn("angle", angle).drop("space", "centre")
+        members = materialize(members.withColumns({"core": core, "guest": F.lit(False)}))
+
+        core = members.where("core")
+        in_core = core.join(summary_to_join(core, ["crowd_id"], F.sum("copies").alias("core_copies")), "crowd_id")
+        in_core = in_core.selectExpr("vec_id", "crowd_id", "guest", "core_copies - copies AS partners")
+        crowds = centres.join(members.groupBy("crowd_id").agg(F.max("angle").alias("radius")), "crowd_id")
+        guests = self._guests(vectors, crowds).withColumns({"core": F.lit(False), "guest": F.lit(True)})
+        members = members.drop("angle")
+        rim = stack(members.where("NOT core"), guests)
+        schema = "vec_id long, crowd_id long, guest boolean, partners long"
+        return stack(in_core, self._in_tiles(rim, members, "crowd_id", self._count_in_tile, schema))
+
+    def _guests(self, vectors: DataFrame, crowds: DataFrame) -> DataFrame:
+        """The vectors outside the crowd ``crowd_id`` that are near enough to link with one of its members.
+
+        By the triangle inequality, such a vector lies within the crowd's ``radius`` plus the threshold's angle of its
+        ``centre``. Of two crowds only the later visits the earlier, so that no link is counted twice.
+        """
+        centres = crowds.withColumnRenamed("centre", "embedding")
+        near = self._in_tiles(vectors.drop("copies"), centres, "space", self._near, "vec_id long, crowd_id long")
+        return vectors.drop("space", "crowd_id").join(materialize(near), "vec_id")
+
+    def _in_tiles(
+        self, rows: DataFrame, columns: DataFrame, key: str, kernel: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Run ``kernel`` on bounded tiles, in which each row (``as_row``) meets each column with its ``key`` once."""
+        both = stack(rows.withColumn("as_row", F.lit(True)), columns.withColumn("as_row", F.lit(False)))
+        sides, tile_rows = {"row": F.col("as_row"), "column": ~F.col("as_row")}, self.window * WINDOWS_PER_BLOCK
+        parts = (F.ceil(F.count_if(on_side) / tile_rows).alias(side) for side, on_side in sides.items())
+        both = both.join(summary_to_join(both, [key], *parts).where(F.least(*sides) > 0), key)
+        for side, on_side in sides.items():
+            own, every = F.array(F.pmod(F.xxhash64("vec_id", "crowd_id"), side)), F.sequence(F.lit(0), F.col(side) - 1)
+            both = both.withColumn(side, F.explode(F.when(on_side, own).otherwise(every)))
+        return map_groups(both, [key, *sides], kernel, schema)
+
+    def _near(self, tile: pa.Table) -> pa.Table:
+        as_row, units = tile["as_row"].to_numpy(), _unit_rows(tile["embedding"].combine_chunks())
+        vectors, crowds = tile.filter(as_row), tile.filter(~as_row)
+        reach = crowds["radius"].to_numpy() + math.acos(self.threshold) + ANGLE_ROUNDING
+        guest, host = np.nonzero((units[as_row] @ units[~as_row].T >= np.cos(reach)) | (reach >= math.pi))
+        near = pa.table({"vec_id": vectors["vec_id"].take(guest), "crowd_id": crowds["crowd_id"].take(host)})
+        return near.filter(pc.greater(vectors["crowd_id"].take(guest), near["crowd_id"]).fill_null(True))
 
     def _count_in_tile(self, tile: pa.Table) -> pa.Table:
-        ids, copies, core, rim = (tile[name].to_numpy() for name in ("vec_id", "copies", "core", "as_rim"))
+        names = ("vec_id", "copies", "core", "guest", "as_row")
+        ids, copies, core, guest, rim = (tile[name].to_numpy() for name in names)
         units = _unit_rows(tile["embedding"].combine_chunks())
         linked = (units[rim] @ units[~rim].T >= self.threshold - ROUNDING) & (ids[rim, None] != ids[~rim])
         partners = np.empty(len(ids), np.int64)
-        partners[rim], partners[~rim] = linked @ copies[~rim], copies[rim] @ linked * core[~rim]
-        return pa.table({"vec_id": ids, "partners": partners})
+        partners[rim] = linked @ copies[~rim]
+        # A member outside the core counts its fellow members where it is a row itself.
+        partners[~rim] = copies[rim] @ (linked & (guest[rim, None] | core[~rim]))
+        counted = tile.select(["vec_id", "crowd_id", "guest"]).append_column("partners", pa.array(partners))
+        return counted.filter(partners > 0)
 
 
 def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -225,9 +265,14 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies, materialize(vectors.select("vec_id", "vector.*", "copies"))
 
 
-def _dot(one: str, other: str) -> Column:
-    products = F.zip_with(one, other, lambda left, right: left.cast("double") * right)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def _angles(pairs: pa.Array) -> pa.Array:
+    """The angle between the two vectors of each struct. A zero vector is as far from any other as can be."""
+    ones, others = pairs.flatten()
+    lengths, cosines = pc.list_value_length(ones).to_numpy(), np.empty(len(pairs))
+    for length in np.unique(lengths):
+        chosen = lengths == length
+        cosines[chosen] = (_unit_rows(ones.filter(chosen)) * _unit_rows(others.filter(chosen))).sum(axis=1)
+    return pa.array(np.arccos(np.nan_to_num(cosines, nan=-1).clip(-1, 1)))
 
 
 def _unit_rows(embeddings: pa.Array) -> np.ndarray:
