@@ -70,6 +70,21 @@ def test_a_crowd_without_a_mean_direction_is_found_whole(spark):
     assert_groups_of_all_pairs(spark, EmbeddingDedup(window=16), [*half, *-half])
 
 
+@pytest.mark.parametrize("spread_evenly", [0, 3000])
+def test_pairs_are_found_among_vectors_that_share_a_direction(spark, spread_evenly):
+    dice = np.random.default_rng(7)
+    direction = dice.standard_normal(256)
+    alike = [at_cosine(dice, direction, math.sqrt(0.88)) for _ in range(1200)]
+    for vector in alike[:150]:
+        along = vector @ direction / (direction @ direction) * direction
+        aside = at_cosine(dice, vector - along, 0.45)
+        aside -= aside @ direction / (direction @ direction) * direction
+        alike.append(along + math.sqrt(0.12) * aside / np.linalg.norm(aside))
+    assert linked(np.array(alike)).sum() == 2 * 150
+    vectors = dice.permutation([*alike, *alike[:10], *dice.standard_normal((spread_evenly, 256))])
+    assert_groups_of_all_pairs(spark, EmbeddingDedup(window=16), vectors, alike[:5])
+
+
 def test_pairs_are_verified_and_bounded_by_the_windows(spark, vectors):
     dedup = EmbeddingDedup(window=2, recall=0.3)
     pairs = dedup.pairs(frame(spark, SCHEMA, [(number, vector, 7) for number, vector in enumerate(vectors)])).toPandas()

@@ -3,6 +3,8 @@
 In each pass a vector's *signature* is the signs of its products with 64 random directions, written one after the
 other. Vectors at a small angle mostly agree on the first of them, so sorting by signature brings them close together.
 Each vector is compared with a window of its neighbours in that order, and the pairs of all passes are united.
+Vectors that share a direction also share the beginnings of their signatures, so a *run* of equal beginnings may be far
+longer than a window. Such runs are measured and compared whole.
 """
 
 import math
@@ -28,18 +30,22 @@ SIGNATURE_BITS = 64
 # A shuffle holds the vectors once for each of its passes.
 PASSES_PER_SHUFFLE = 3
 WINDOWS_PER_BLOCK = 8
+# A long run is shuffled once for each of its parts, so these are larger than blocks.
+WINDOWS_PER_PART = 32
 # A pair whose cosine is the threshold must not be lost to the rounding of its last bits.
 ROUNDING = 1e-15
 # An angle that is taken from a cosine near 1 is far less precise than that cosine.
 ANGLE_ROUNDING = 1e-6
 
+_RUN = ["space", "pass_no", "prefix"]
+
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
     """Links vectors (``vec_id``, ``embedding``, ``label``) of equal label and length at a cosine of ``threshold``.
 
     Cosines are taken in double precision, and no link lies below the threshold. There are as many passes as it takes
-    to find a pair right at the threshold with the probability ``recall``, if the other vectors are evenly spread;
+    for a pair right at the threshold to share a run with the probability ``recall``, however the other vectors lie;
     closer pairs are found more surely. A *crowd*, a component too large for the window, is compared with every vector
     that could reach it, so all links of its members are found and counted.
 
@@ -59,16 +65,23 @@ class EmbeddingDedup:
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """Per row: ``vec_id``, ``n_links`` to other vectors, ``component_id`` (its smallest id) and ``kept``."""
         copies, vectors = _distinct_vectors(embeddings)
-        pairs = materialize(self._pairs(vectors, thin_crowds=True))
+        largest = _largest_space(vectors)
+        ranks = self._ranks(vectors, largest)
+        pairs = materialize(self._pairs(vectors, ranks, largest, thin_crowds=True))
         components = connected_components(pairs.select("vec_id", "other_id")).toDF("vec_id", "component_id")
         crowded = materialize(self._crowd_members(components))
-        links, counts = [], []
+        loose, links, counts = vectors, [], []
         if not crowded.isEmpty():
             crowded = broadcast_if_small(crowded)
             exact = materialize(self._count_with_crowds(vectors.join(crowded, "vec_id", "left")))
             links.append(exact.where("guest").select("vec_id", F.col("crowd_id").alias("component_id")))
             counts.append(exact.select("vec_id", "partners"))
-            pairs = pairs.join(crowded, "vec_id", "left_anti")
+            pairs, loose = (rows.join(crowded, "vec_id", "left_anti") for rows in (pairs, vectors))
+        runs = materialize(ranks.groupBy(*_RUN).count().where(F.col("count") > self.window + 1))
+        if not runs.isEmpty():
+            more = materialize(self._pairs_in_runs(loose, ranks, runs).join(pairs, ["vec_id", "other_id"], "left_anti"))
+            links.append(more.select("other_id", "vec_id").toDF("vec_id", "component_id"))
+            pairs = stack(pairs, more)
         if links and not stack(*links).isEmpty():
             components = connected_components(stack(components, *links)).toDF("vec_id", "component_id")
 
@@ -88,23 +101,31 @@ class EmbeddingDedup:
         )
 
     def pairs(self, embeddings: DataFrame) -> DataFrame:
-        """The pairs that the passes find: ``vec_id`` < ``other_id``, and ``cosine``. Of copies, the first stands in."""
+        """The pairs that share a window: ``vec_id`` < ``other_id``, and ``cosine``. Of copies, the first stands in.
+
+        Their number is bounded, so they lack some links of crowds and long runs. ``groups`` counts those too.
+        """
         _, vectors = _distinct_vectors(embeddings)
-        return self._pairs(vectors, thin_crowds=False).select("vec_id", "other_id", "cosine")
+        largest = _largest_space(vectors)
+        pairs = self._pairs(vectors, self._ranks(vectors, largest), largest, thin_crowds=False)
+        return pairs.select("vec_id", "other_id", "cosine")
 
     def passes(self, vectors: int) -> int:
         """How many passes so many vectors of one label need."""
         agree_on_a_bit = 1 - math.acos(self.threshold) / math.pi
-        meet = agree_on_a_bit ** math.ceil(math.log2(max(vectors / self.window, 1)))
+        meet = agree_on_a_bit ** self._prefix_bits(vectors)
         return 1 if meet == 1 else math.ceil(math.log1p(-self.recall) / math.log1p(-meet))
 
     @property
     def _crowd_size(self) -> int:
         return self.window // 4 + 2
 
-    def _pairs(self, vectors: DataFrame, thin_crowds: bool) -> DataFrame:
-        passes = range(self.passes(vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0))
-        ranks = self._ranks(vectors, len(passes))
+    def _prefix_bits(self, vectors: int) -> int:
+        """How many leading bits the signatures of a run share: evenly spread vectors then fill at most a window."""
+        return math.ceil(math.log2(max(vectors / self.window, 1)))
+
+    def _pairs(self, vectors: DataFrame, ranks: DataFrame, largest: int, thin_crowds: bool) -> DataFrame:
+        passes = range(self.passes(largest))
         block_rows = self.window * WINDOWS_PER_BLOCK
         block = F.expr(f"position DIV {block_rows:d}")
         # The first window of a block is also the end of the block before it.
@@ -119,14 +140,16 @@ class EmbeddingDedup:
         united = stack(*found).groupBy("vec_id", "other_id", "copies", "other_copies")
         return united.agg(F.max("cosine").alias("cosine"))
 
-    def _ranks(self, vectors: DataFrame, passes: int) -> DataFrame:
-        """The ``position`` of each vector in each pass. Only signatures are sorted, and ids part the equal ones."""
-        signatures = map_values(F.col("embedding"), partial(self._sign, passes=passes), "array<long>")
+    def _ranks(self, vectors: DataFrame, largest: int) -> DataFrame:
+        """Each vector's ``position`` and ``prefix`` in each pass. Only signatures are sorted; ids part equal ones."""
+        signatures = map_values(F.col("embedding"), partial(self._sign, passes=self.passes(largest)), "array<long>")
         keys = vectors.select("space", "vec_id", signatures.alias("signatures"))
         keys = keys.select("space", "vec_id", F.posexplode("signatures").alias("pass_no", "signature"))
-        order = ["pass_no", "space", "signature", "vec_id"]
-        ordered = keys.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr("vec_id", "pass_no", "1 one")
-        schema = f"vec_id long, pass_no int, one int, {LOCAL_OFFSETS}"
+        order, bits = ["pass_no", "space", "signature", "vec_id"], self._prefix_bits(largest)
+        prefix = F.shiftright("signature", SIGNATURE_BITS - bits) if bits else F.lit(0).cast("long")
+        ordered = keys.repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered = ordered.withColumn("prefix", prefix).selectExpr("vec_id", *_RUN, "1 one")
+        schema = f"vec_id long, space string, pass_no int, prefix long, one int, {LOCAL_OFFSETS}"
         return with_global_offsets(map_batches(ordered, partial(with_local_offsets, size="one"), schema), "one")
 
     def _sign(self, embeddings: pa.Array, passes: int) -> pa.Array:
@@ -170,6 +193,42 @@ class EmbeddingDedup:
         crowded = np.bincount(roots)[roots] >= self._crowd_size
         return np.concatenate([ends[~crowded[ends[:, 0]]], forest[crowded[forest[:, 0]]]])
 
+    def _pairs_in_runs(self, loose: DataFrame, ranks: DataFrame, runs: DataFrame) -> DataFrame:
+        """All links of ``loose`` vectors, those outside crowds, that share one of the long ``runs``.
+
+        Where the runs of a space hold more pairs than the space itself, it is compared once as a whole instead.
+        Each run is dealt into bounded parts, and every two parts make a tile.
+        """
+        size = F.col("count").cast("double")
+        work = runs.groupBy("space").agg(F.sum(size * size).alias("work"))
+        whole = loose.groupBy("space").count().join(work, "space").where(F.col("work") >= size * size)
+        whole = broadcast_if_small(materialize(whole.drop("work")))
+        places = ranks.select("vec_id", *_RUN).join(runs.join(whole, "space", "left_anti"), _RUN)
+        rows = stack(loose.join(places.drop("space"), "vec_id"), loose.join(whole, "space"))
+
+        parts = F.ceil(size / (self.window * WINDOWS_PER_PART))
+        rows = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
+        rows = rows.withColumn("facing", F.explode(F.sequence(F.lit(0), parts - 1)))
+        rows = rows.withColumns({"row": F.least("part", "facing"), "column": F.greatest("part", "facing")})
+        schema = "vec_id long, other_id long, copies long, other_copies long"
+        return map_groups(rows, [*_RUN, "row", "column"], self._pairs_in_tile, schema).distinct()
+
+    def _pairs_in_tile(self, tile: pa.Table) -> pa.Table:
+        """The links between two parts of a run, or within one that faces itself."""
+        tile = tile.sort_by("part")
+        ids, copies, part, facing = (tile[name].to_numpy() for name in ("vec_id", "copies", "part", "facing"))
+        units = _unit_rows(tile["embedding"].combine_chunks())
+        own, ends = units[part <= facing], [np.empty((0, 2), int)]
+        for start in range(0, len(own), self.window):
+            first = start if part[0] == facing[0] else len(own)
+            close = own[start : start + self.window] @ units[first:].T >= self.threshold - ROUNDING
+            ends.append(np.argwhere(close) + (start, first))
+        ends = np.concatenate(ends)
+        ends = ends[ends[:, 0] < ends[:, 1]]
+        one, other = np.take_along_axis(ends, ids[ends].argsort(axis=1), axis=1).T
+        columns = [ids[one], ids[other], copies[one], copies[other]]
+        return pa.table(columns, ["vec_id", "other_id", "copies", "other_copies"])
+
     def _crowd_members(self, components: DataFrame) -> DataFrame:
         """``vec_id`` and ``crowd_id`` of each vector in a crowd."""
         sizes = components.groupBy("component_id").count()
@@ -265,6 +324,10 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies, materialize(vectors.select("vec_id", "vector.*", "copies"))
 
 
+def _largest_space(vectors: DataFrame) -> int:
+    return vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+
+
 def _angles(pairs: pa.Array) -> pa.Array:
     """The angle between the two vectors of each struct. A zero vector is as far from any other as can be."""
     ones, others = pairs.flatten()
