@@ -16,7 +16,7 @@ from tests.landing import values
 from tests.llm.corpus import ODD_TEXTS, documents, frame, junk, made_up_words, prose, with_clashing, words_of
 from voltyard.llm import queries
 from voltyard.llm.boosting import Booster
-from voltyard.llm.compression_classifier import CompressionClassifier, isotonic_curve
+from voltyard.llm.compression_classifier import PASSAGE_BYTES, CompressionClassifier, isotonic_curve
 from voltyard.llm.quality_rules import REPORTED, QualityRules, text_statistics
 from voltyard.llm.training import held_out, labelled_sample
 
@@ -64,6 +64,15 @@ def test_the_classifier_depends_on_neither_held_out_labels_nor_row_order(labelle
     assert CompressionClassifier.fit(docs.repartition(5), flipped) == classifier
 
 
+def test_a_bounded_number_of_passages_comes_from_all_parts_of_the_texts(spark):
+    # Made up for the test: each passage repeats one letter, which tells its place in the text.
+    texts = ["".join(letter * PASSAGE_BYTES for letter in letters) for letters in ("abc", "xyz")] * 100
+    labels = frame(spark, LABELS, [(number, number % 2) for number in range(200)])
+    model = CompressionClassifier.fit(documents(spark, texts), labels, max_passages=15)
+    assert len(model.good) == len(model.bad) == 15 * PASSAGE_BYTES
+    assert (set(model.bad), set(model.good)) == (set(b"abc"), set(b"xyz"))
+
+
 def test_the_classifier_scores_whole_and_odd_texts(spark, classifier):
     dice = random.Random(12)
     texts = [prose(dice, 500) + junk(dice, 40_000), junk(dice, 500) + prose(dice, 40_000), *ODD_TEXTS, "x"]

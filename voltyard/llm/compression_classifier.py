@@ -119,12 +119,13 @@ def isotonic_curve(values: np.ndarray, labels: np.ndarray) -> tuple[list[float],
 
 
 def _passages(sample: DataFrame, max_passages: int) -> list[bytes]:
-    """Passages of the sample's texts. Each text gives its first before any gives its second, and so on."""
+    """Passages from anywhere in the sample's texts, picked by a hash. Each text gives one before any gives two."""
     content = F.col("text").cast("binary")
-    starts = F.explode(F.sequence(F.lit(1), F.length(content), F.lit(PASSAGE_BYTES))).alias("start")
-    cut = sample.select("doc_id", "text", starts)
-    cut = cut.select("start", "doc_id", F.substring(content, F.col("start"), PASSAGE_BYTES).alias("passage"))
-    return [bytes(row.passage) for row in cut.orderBy("start", F.xxhash64("doc_id")).take(max_passages)]
+    starts = F.sequence(F.lit(1), F.length(content), F.lit(PASSAGE_BYTES))
+    draws = F.transform(starts, lambda start: F.struct(F.xxhash64("doc_id", start).alias("draw"), start.alias("start")))
+    cut = sample.select("doc_id", "text", F.posexplode(F.sort_array(draws)["start"]).alias("turn", "start"))
+    cut = cut.select("turn", "doc_id", F.substring(content, F.col("start"), PASSAGE_BYTES).alias("passage"))
+    return [bytes(row.passage) for row in cut.orderBy("turn", F.xxhash64("doc_id")).take(max_passages)]
 
 
 def _dictionaries(good: list[bytes], bad: list[bytes], segment: int) -> list[bytes]:
