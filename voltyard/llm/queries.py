@@ -14,15 +14,21 @@ from voltyard.llm.jaccard_join import JaccardJoin
 from voltyard.llm.language_id import LanguageIdentifier, TextModel
 from voltyard.llm.mixing import Mix, SizedCorpus
 from voltyard.llm.packing import pack
+from voltyard.llm.prefix_trie import PrefixTrie, end_digests
 from voltyard.llm.quality_rules import VERDICT, QualityRules
+from voltyard.llm.sharding import assign_shards
 from voltyard.llm.style_tree import extract_main_text
 from voltyard.llm.token_counts import UnigramModel, count_tokens
 from voltyard.llm.training import held_out
+from voltyard.llm.whitening import Whitening, identity_error, quantize
+from voltyard.session import materialize
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (1, 2, 3)
+WHITENED_COMPONENTS = 8
+SHARDS = 16
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORDS_SQL = f"regexp_extract_all(coalesce(text, ''), '{_WORD}')"
@@ -58,6 +64,33 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     return read_back(ChatFormat(tokenizer_file(TRAINING_TOKENIZER)).windows(conversations))
 
 
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node by its smallest member and depth, with its figures and a digest of the conversations that end there."""
+    nodes = trie.nodes.join(end_digests(trie.ends), "node", "left")
+    ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", ends)
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """A row for each integer ``embedding`` and leading component, with the figures that show the fit to be right.
+
+    ``deviation`` outgrows a long at some millions of vectors and is then null; ``wide_deviation`` still has it.
+    """
+    fit = Whitening.fit(vectors, WHITENED_COMPONENTS)
+    whitened = materialize(fit.apply(vectors).select("vec_id", "deviation", "whitened"))
+    shares = F.lit(fit.explained.tolist()).cast("array<double>")
+    return whitened.select("*", F.posexplode(shares).alias("place", "explained")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.scatter.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("whitened")[F.col("place")].alias("whitened"),
+        "explained",
+        F.lit(identity_error(whitened, len(fit.variances))).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )
+
+
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's group of near duplicates within its label."""
     return EmbeddingDedup().groups(read_table(spark, folder, "embeddings"))
@@ -167,6 +200,69 @@ reached AS (
 SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The openings that conversations share, and the words that keeping each of them once would save."""
+    return trie_report(PrefixTrie(read_table(spark, folder, "conversations")))
+
+
+# The end of a WITH statement that has ``steps``: a row of depth 0 for each conversation, and one for each of its turns.
+# Each node is counted with its smallest member, so a subtree's total is that of the later steps of its members.
+TRIE_OF_STEPS_SQL = f"""
+paths AS (
+    SELECT conv_id, depth, len({_WORDS_SQL}) AS words, depth = max(depth) OVER own AS is_last,
+           sha256(string_agg(sha256(role) || sha256(text), '') OVER (own ORDER BY depth)) AS node
+    FROM steps WINDOW own AS (PARTITION BY conv_id)),
+shared AS (
+    SELECT *, min(conv_id) OVER alike AS first_id, count(*) OVER alike AS n_convs,
+           bool_and(is_last) OVER alike AS is_leaf, (conv_id IS NOT DISTINCT FROM first_id)::INT AS counts
+    FROM paths WINDOW alike AS (PARTITION BY node)),
+below AS (
+    SELECT *, lead(first_id) OVER upwards AS parent_conv_id, lag(counts, 1, 0) OVER upwards AS children,
+           sum(counts * is_leaf::INT) OVER upwards AS leaves, sum(counts * (n_convs - 1) * words) OVER upwards AS saved
+    FROM shared WINDOW upwards AS (PARTITION BY conv_id ORDER BY depth DESC))
+SELECT first_id AS conv_id, depth, parent_conv_id, n_convs, sum(children)::BIGINT AS n_children,
+       sum(leaves)::BIGINT AS n_leaves, sum(saved)::BIGINT AS saved_tokens,
+       sha256(coalesce(string_agg(below.conv_id, ',' ORDER BY below.conv_id) FILTER (is_last), '')) AS ends_sha256
+FROM below GROUP BY node, first_id, depth, parent_conv_id, n_convs
+"""
+
+CONVERSATION_TRIE_SQL = f"""
+WITH steps AS (
+    SELECT conv_id, role, text, row_number() OVER (
+        PARTITION BY conv_id ORDER BY turn NULLS FIRST, sha256(strlen(role) || ':' || role || text)) AS depth
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+    UNION ALL SELECT DISTINCT conv_id, '', '', 0 FROM conversations),
+{TRIE_OF_STEPS_SQL}"""
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's whitened coordinates along the eight leading components."""
+    return whitening_report(quantize(read_table(spark, folder, "embeddings")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 16 shards that have equally many rows and the corpus's mixture of sources."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    size, checksum = (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    placed = assign_shards(read_table(spark, folder, "documents").select("doc_id", "source", size, checksum), SHARDS)
+    # The shards are balanced by rows. They are cut anew for another number, so a row has no fixed shard among more.
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
+
+
+SHARD_PLACES_SQL = f"""
+WITH drawn AS (
+    SELECT doc_id, source, strlen(coalesce(text, '')) + 1 AS size, md5('0:' || doc_id) AS draw FROM documents),
+spaced AS (
+    SELECT *, (row_number() OVER (own ORDER BY draw) - 0.5::DOUBLE) / count(*) OVER own AS fraction
+    FROM drawn WINDOW own AS (PARTITION BY source)),
+cut AS (
+    SELECT *, ((row_number() OVER (ORDER BY fraction, draw) - 1) * {SHARDS} // count(*) OVER ())::INT AS shard
+    FROM spaced)
+SELECT doc_id, size, shard, row_number() OVER (PARTITION BY shard ORDER BY fraction, draw) - 1 AS slot FROM cut
+"""
+
 QUERIES = (
     embedding_groups,
     token_counts,
@@ -178,4 +274,7 @@ QUERIES = (
     packed_pieces,
     source_mix,
     near_duplicate_groups,
+    conversation_trie,
+    whitened_embeddings,
+    document_shards,
 )
