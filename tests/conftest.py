@@ -2,8 +2,9 @@ import os
 
 import pytest
 
-from tests.landing import Landing
+from tests.landing import Landing, values
 from tests.odd_fleet import land_odd_fleet
+from voltyard.plans.catalog import QUERIES
 from voltyard.session import build_session
 from voltyard.sources.warehouse import Warehouse
 
@@ -59,3 +60,14 @@ def landing(tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def answer(spark, landing):
+    """A query's rows in order, without the site."""
+
+    def run(name, *columns):
+        result = QUERIES[name](spark, landing.path)
+        return values(result, *(columns or result.drop("site_id").columns))
+
+    return run

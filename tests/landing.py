@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -52,6 +53,32 @@ def data_files(path) -> set[Path]:
     return set(Path(path).rglob("part-*"))
 
 
+def spoil_rows(*files: Path, column: str | None = None) -> None:
+    """Overwrite the values of Parquet files, or of one column, with nonsense. Only their footers stay readable."""
+    for file in files:
+        content, group = bytearray(file.read_bytes()), pq.read_metadata(file).row_group(0)
+        for chunk in map(group.column, range(group.num_columns)):
+            if column in (None, chunk.path_in_schema):
+                start, size = chunk.dictionary_page_offset or chunk.data_page_offset, chunk.total_compressed_size
+                content[start : start + size] = b"\xff" * size
+        file.write_bytes(content)
+
+
+def land_part(source, target, part):
+    """Copy one file of each feed from one landing folder to another."""
+    for feed in Path(source).iterdir():
+        Path(target, feed.name).mkdir(exist_ok=True)
+        shutil.copy(sorted(feed.iterdir())[part], Path(target, feed.name))
+
+
+def forget_last_commit(warehouse):
+    """Leave the checkpoints as after a stop between writing a batch and recording it."""
+    for commits in Path(warehouse.root).glob("checkpoints/*/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 class Landing:
     """A landing folder. Each ``add`` lands one more file, and fills in the ids and times that its rows leave out."""
 
@@ -60,14 +87,16 @@ class Landing:
         self.path = str(folder)
         self._numbers = itertools.count(1)
 
-    def add(self, feed, rows) -> None:
+    def add(self, feed, rows) -> Path:
         schema = pa.schema([(name, _TYPES[kind]) for name, kind in feed.schema.items()])
-        self.add_table(feed, pa.Table.from_pylist([self._defaults(row) | row for row in rows], schema))
+        return self.add_table(feed, pa.Table.from_pylist([self._defaults(row) | row for row in rows], schema))
 
-    def add_table(self, feed, table: pa.Table) -> None:
+    def add_table(self, feed, table: pa.Table) -> Path:
         folder = Path(feed.path(self.path))
         folder.mkdir(exist_ok=True)
-        pq.write_table(table, folder / f"part-{next(self._numbers):08}.parquet")
+        file = folder / f"part-{next(self._numbers):08}.parquet"
+        pq.write_table(table, file)
+        return file
 
     def _defaults(self, row: dict) -> dict:
         ids = ("reading_id", "payload_id", "request_id", "inspection_id", "record_id")
