@@ -3,11 +3,9 @@
 import math
 from datetime import date, timedelta
 
-import pytest
 from pytest import approx
 
-from tests.landing import DAY, at, tick, values
-from voltyard.plans.catalog import QUERIES
+from tests.landing import DAY, at, tick
 from voltyard.sources.feeds import (
     BATTERY,
     ENVIRONMENT,
@@ -17,22 +15,12 @@ from voltyard.sources.feeds import (
     INVERTER,
     MODULE_LOG,
     PRICES,
+    SITE_LOG,
 )
 
 NEXT_DAY = DAY + timedelta(days=1)
 
 
-@pytest.fixture
-def answer(spark, landing):
-    """A query's rows in order, without the site."""
-
-    def run(name, *columns):
-        result = QUERIES[name](spark, landing.path)
-        return values(result, *(columns or result.drop("site_id").columns))
-
-    return run
-
-
 def hour(number):
     return at(hours=number)
 
@@ -242,3 +230,25 @@ def test_a_repair_waits_for_the_first_mild_day_after_the_pull_and_the_finding(la
         (1, 3, at(days=3), 1, "too_hot", None, None),
         (1, 4, at(days=4), 1, "no_forecast", None, None),
     ]
+
+
+def test_a_sites_health_carries_over_unmeasured_months_and_recovers_with_a_replacement(landing, answer):
+    def on(month, day=1):
+        return at().replace(month=month, day=day)
+
+    slots = [("a", on(1), 100.0), ("b", on(1), 300.0), ("a", on(4), 100.0), ("a", on(4), 100.0), ("c", on(2, 28), 0.0)]
+    names = ("unit_id", "rack_id", "installed_at", "rated_capacity_ah")
+    landing.add(INSTALLATIONS, [dict(zip(names, (unit, *slot))) for unit, slot in enumerate(slots, 1)])
+    # Unit, month, capacity and the days on which it was estimated. Unit 3 gave way to unit 4 at once.
+    months = [(1, 1, 80.0, 5), (2, 1, 300.0, 5), (2, 2, 30.0, 4), (3, 4, 10.0, 5), (4, 5, 100.0, 5), (2, 5, 288.0, 5)]
+    records = [(unit, on(month, day + 1), capacity) for unit, month, capacity, days in months for day in range(days)]
+    landing.add(MODULE_LOG, [dict(zip(("unit_id", "ts", "capacity_ah"), record)) for record in records])
+    energies = [(on(1), 99.0, 99.0), (on(1), 4.0, None), (on(1, 31), 4.0, 10.0), (on(7), math.nan, 1.0), (None, 5, 5)]
+    landing.add(SITE_LOG, [dict(zip(("ts", "charged_mwh", "discharged_mwh"), record)) for record in energies])
+    assert answer("site_health_history") == [
+        (date(2026, 1, 1), 2, 0, 2, 1, 95.0, 8.0, 10.0, 125.0),
+        (date(2026, 2, 1), 3, 0, 2, 1, 95.0, 0.0, 0.0, 0.0),
+        (date(2026, 4, 1), 3, 2, 1, 0, 100.0, 0.0, 0.0, 0.0),
+        (date(2026, 5, 1), 3, 0, 2, 0, 97.0, 0.0, 0.0, 0.0),
+        (date(2026, 7, 1), 3, 0, 2, 0, 97.0, 0.0, 1.0, 0.0),
+    ]

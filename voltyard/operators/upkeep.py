@@ -13,7 +13,7 @@ from voltyard.operators.readings import newest
 # A day with a higher mean temperature counts as warm.
 WARM_ABOVE_C = 25.0
 # Figures are rounded before they meet a limit, or one that is exactly at it would fall on either side by chance.
-_DECIMALS = 6
+DECIMALS = 6
 
 _NUMBERED_MODULE = (*SITE, "rack_no", "module_no")
 
@@ -30,35 +30,49 @@ def with_replacement(installations: DataFrame) -> DataFrame:
     return installations.join(moments.withColumn("replaced_at", following), moments.columns)
 
 
-def unit_months(log: DataFrame, installations: DataFrame, min_estimates: int = 5) -> DataFrame:
-    """Each installed unit's health month by month, with the ``full_cycles`` and ``warm_days`` that it had seen by then.
+def logged_months(log: DataFrame, min_estimates: int = 5) -> DataFrame:
+    """Each unit's records summed up by calendar month, with the ``sites`` that have filed them.
 
-    ``soh_percent`` rests on the median of the month's positive capacities, so failed and wild estimates do not move it;
-    it is null with fewer than ``min_estimates``. ``drop_points`` is its fall since the preceding calendar month.
+    ``capacity_ah`` is the median of the month's positive capacities, so failed and wild estimates do not move it; it is
+    null with fewer than ``min_estimates``.
     """
-    capacity, rated = F.when(F.col("capacity_ah") > 0, F.col("capacity_ah")), F.col("rated_capacity_ah")
-    months = (
+    capacity = F.when(F.col("capacity_ah") > 0, F.col("capacity_ah"))
+    return (
         log_days(log, ["unit_id"])
         .groupBy("unit_id", F.trunc("op_date", "month").alias("month_start"))
         .agg(
             F.when(F.count(capacity) >= min_estimates, F.median(capacity)).alias("capacity_ah"),
             total("discharged_ah").alias("discharged_ah"),
             F.count_if(F.col("mean_temperature_c") > WARM_ABOVE_C).alias("warm_days"),
+            F.collect_set("site_id").alias("sites"),
         )
     )
+
+
+def with_health(months: DataFrame, installations: DataFrame) -> DataFrame:
+    """The :func:`logged_months` of installed units with a rated capacity, and their share of it as ``soh_percent``."""
+    rated = F.col("rated_capacity_ah")
+    rated_months = months.join(installations.where(rated > 0), "unit_id")
+    return rated_months.withColumn("soh_percent", 100 * F.col("capacity_ah") / rated)
+
+
+def unit_months(log: DataFrame, installations: DataFrame, min_estimates: int = 5) -> DataFrame:
+    """Each installed unit's health month by month, with the ``full_cycles`` and ``warm_days`` that it had seen by then.
+
+    ``drop_points`` is the fall of ``soh_percent`` since the preceding calendar month.
+    """
     so_far, health = Window.partitionBy("unit_id").orderBy("month_start"), F.col("soh_percent")
     follows_on = F.lag("month_start").over(so_far) == F.add_months("month_start", -1)
     return (
-        months.join(with_replacement(installations).where(rated > 0), "unit_id")
-        .withColumn("soh_percent", 100 * F.col("capacity_ah") / rated)
+        with_health(logged_months(log, min_estimates), with_replacement(installations))
         .select(
             "unit_id",
             *MODULE,
             "installed_at",
             "month_start",
             health,
-            F.when(follows_on, F.round(F.lag(health).over(so_far) - health, _DECIMALS)).alias("drop_points"),
-            (F.sum("discharged_ah").over(so_far) / rated).alias("full_cycles"),
+            F.when(follows_on, F.round(F.lag(health).over(so_far) - health, DECIMALS)).alias("drop_points"),
+            (F.sum("discharged_ah").over(so_far) / F.col("rated_capacity_ah")).alias("full_cycles"),
             F.sum("warm_days").over(so_far).alias("warm_days"),
             "replaced_at",
         )
@@ -97,7 +111,7 @@ def plan_repairs(faults: DataFrame, forecast: DataFrame, max_temp_c: float = 30.
     outlook = (
         coming.where(all_present("temperature_2m"))
         .groupBy(*SITE, "day")
-        .agg(F.round(F.max("temperature_2m"), _DECIMALS).alias("max_temp"))
+        .agg(F.round(F.max("temperature_2m"), DECIMALS).alias("max_temp"))
         .transform(summary_to_join, SITE, F.collect_list(F.struct("day", "max_temp")).alias("days"))
     )
     candidates = F.filter("days", lambda entry: entry["day"] >= F.to_date("open_since"))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltyard.operators import upkeep
+from voltyard.operators import health, upkeep
 from voltyard.plans import inputs
-from voltyard.plans.fragments import ESTIMATES_SQL, MODULE_SQL, landed_sql, latest_pull_sql
-from voltyard.sources.feeds import INSPECTIONS, INSTALLATIONS, MODULE_LOG
+from voltyard.plans.fragments import ESTIMATES_SQL, MODULE_SQL, landed_sql, latest_pull_sql, rte_sql
+from voltyard.sources.feeds import INSPECTIONS, INSTALLATIONS, MODULE_LOG, SITE_LOG
 
 
 def warranty_claim_candidates(spark: SparkSession, landing: str) -> DataFrame:
@@ -13,15 +13,17 @@ def warranty_claim_candidates(spark: SparkSession, landing: str) -> DataFrame:
     return upkeep.warranty_candidates(MODULE_LOG.read(spark, landing), INSTALLATIONS.read(spark, landing))
 
 
-WARRANTY_CLAIM_CANDIDATES_SQL = f"""
-    WITH records AS (
+_UNIT_HEALTH_SQL = f"""records AS (
         SELECT *, date_trunc('month', ts)::DATE AS month_start FROM {landed_sql(MODULE_LOG)} WHERE ts IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY unit_id, ts::DATE ORDER BY record_id DESC) = 1),
     units AS (FROM {landed_sql(INSTALLATIONS)}),
     health AS (
         SELECT unit_id, month_start, 100 * median(capacity_ah) / min(rated_capacity_ah) AS soh_percent
         FROM records JOIN units USING (unit_id) WHERE capacity_ah > 0 AND rated_capacity_ah > 0
-        GROUP BY ALL HAVING count(*) >= 5),
+        GROUP BY ALL HAVING count(*) >= 5)"""
+
+WARRANTY_CLAIM_CANDIDATES_SQL = f"""
+    WITH {_UNIT_HEALTH_SQL},
     steep AS (
         SELECT own.*, round(before.soh_percent - own.soh_percent, 6) AS drop_points FROM health own JOIN health before
             ON before.unit_id = own.unit_id AND before.month_start + INTERVAL 1 MONTH = own.month_start
@@ -35,6 +37,33 @@ WARRANTY_CLAIM_CANDIDATES_SQL = f"""
             FROM records r WHERE r.unit_id = steep.unit_id AND r.month_start <= steep.month_start)"""
 
 
+def site_health_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Each site's state of health month by month across module replacements, beside its energy and efficiency."""
+    return health.site_health(*(feed.read(spark, landing) for feed in (MODULE_LOG, INSTALLATIONS, SITE_LOG)))
+
+
+SITE_HEALTH_HISTORY_SQL = f"""
+    WITH {_UNIT_HEALTH_SQL},
+    site_days AS (
+        SELECT *, date_trunc('month', ts)::DATE AS month_start FROM {landed_sql(SITE_LOG)} WHERE ts IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY site_id, ts::DATE ORDER BY record_id DESC) = 1),
+    months AS (
+        SELECT site_id, month_start, coalesce(sum(charged_mwh), 0) AS charged_mwh,
+            coalesce(sum(discharged_mwh), 0) AS discharged_mwh
+        FROM (FROM site_days UNION ALL BY NAME FROM records) GROUP BY ALL),
+    serving AS (
+        SELECT months.*, unit_id, rated_capacity_ah,
+            least(count(*) OVER slot - 1, count(*) FILTER (installed_at >= month_start) OVER slot) AS replacements
+        FROM months LEFT JOIN units ON units.site_id = months.site_id AND installed_at < month_start + INTERVAL 1 MONTH
+        WINDOW slot AS (PARTITION BY months.site_id, month_start, rack_id, battery_module_id)
+        QUALIFY row_number() OVER (slot ORDER BY installed_at DESC, unit_id DESC) = 1)
+    SELECT site_id, serving.month_start, count(serving.unit_id) AS units, sum(replacements)::BIGINT AS replacements,
+        count(soh_percent) AS measured_units, count(*) FILTER (round(soh_percent, 6) <= 80) AS worn_units,
+        sum(soh_percent * rated_capacity_ah) / sum(rated_capacity_ah) FILTER (soh_percent NOT NULL) AS soh_percent,
+        charged_mwh, discharged_mwh, {rte_sql("discharged_mwh", "charged_mwh")} AS rte_percent
+    FROM serving ASOF LEFT JOIN health USING (unit_id, month_start) GROUP BY ALL"""
+
+
 def maintenance_day_plan(spark: SparkSession, landing: str) -> DataFrame:
     """Every module with an open fault, and the next forecast day without extreme heat on which to repair it."""
     faults = upkeep.open_faults(INSPECTIONS.read(spark, landing))
