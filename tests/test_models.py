@@ -268,11 +268,12 @@ def test_attribution_separates_planted_cycling_wear_from_age(spark, landing):
 
 
 def test_ends_of_life_predicted_a_year_ahead_come_true(spark, large_fleet):
-    months = unit_months(MODULE_LOG.read(spark, large_fleet), INSTALLATIONS.read(spark, large_fleet))
+    installations = INSTALLATIONS.read(spark, large_fleet)
+    months = unit_months(MODULE_LOG.read(spark, large_fleet), installations)
     cut = F.lit(date(2025, 6, 1))
-    known_then = months.where(F.col("month_start") < cut).withColumn("replaced_at", F.lit(None))
+    known_then = months.where(F.col("month_start") < cut), installations.where(F.to_date("installed_at") < cut)
     worn_out = months.where("soh_percent <= 80").groupBy("unit_id").agg(F.min("month_start").alias("worn_in"))
-    both = ageing.replacement_forecast(known_then).join(worn_out.where(F.col("worn_in") >= cut), "unit_id")
+    both = ageing.replacement_forecast(*known_then).join(worn_out.where(F.col("worn_in") >= cut), "unit_id")
     errors = values(both.select(F.abs(F.datediff("end_of_life_date", "worn_in")).alias("days")), "days")
     assert len(errors) > 50
     assert np.median([math.inf if days is None else days for days in errors]) < 45
@@ -285,12 +286,15 @@ def test_a_sudden_loss_lowers_a_units_health_but_not_its_rate_of_fade(spark, lan
         landing.add(INSTALLATIONS, [slot | {"installed_at": at(days=-400 - unit)}])
         days = ((at().replace(month=n, day=day), ah) for n, ah in enumerate(by_month, 1) for day in range(1, 6))
         landing.add(MODULE_LOG, [{"unit_id": unit, "ts": ts, "capacity_ah": ah} for ts, ah in days])
+    unmeasured = {"installed_at": at(), "rack_id": "new", "rated_capacity_ah": 100.0}
+    landing.add(INSTALLATIONS, [unmeasured | {"unit_id": unit} for unit in (6, 7)])
     found = predictions.unit_replacement_forecast(spark, landing.path)
     assert values(found, "unit_id", "soh_percent", "fade_points_per_year", "remaining_days", "outlook") == [
         (1, 86, 12, 183, "fading"),
         (2, 90, 0, None, "stable"),
         (3, 100, None, None, "unknown"),
         (4, 79, None, 0, "replace"),
+        (7, None, None, None, "unknown"),
     ]
 
 
@@ -310,6 +314,53 @@ def test_planted_causes_of_lost_efficiency_are_told_apart(spark, landing):
     assert short_log[2:] == (None, None)
 
 
+def test_every_site_shows_its_efficiency_however_low_and_wild_days_do_not_tilt_the_fit(spark, landing):
+    efficiencies = {
+        1: lambda day: 44.0,
+        2: lambda day: 88.0 if day < 900 else 44.0,
+        3: lambda day: 90 - day / 365.25 + 500 * (day > 1000 and day % 20 == 0),
+        4: lambda day: 104.0,
+        5: lambda day: 0.0,
+    }
+    usual = {"charged_mwh": 100.0, "outdoor_temperature_c": 15.0}
+    for site, rte in efficiencies.items():
+        days = ({"site_id": site, "ts": at(days=day), "discharged_mwh": rte(day)} for day in range(1100))
+        landing.add(SITE_LOG, [usual | day for day in days])
+    low, halved, wild, high, idle = predictions.efficiency_loss_causes(spark, landing.path).sort("site_id").collect()
+    assert [(own.days, own.mean_rte_percent) for own in (low, halved, high)] == [(1100, 44), (1100, 80), (1100, 104)]
+    assert halved.age_points_per_year > 1 and halved.unexplained_points > 3
+    assert wild.age_points_per_year == pytest.approx(1, abs=0.05)
+    assert (idle.days, idle.mean_rte_percent, idle.weather_points) == (0, None, None)
+
+
+def test_years_of_logs_tell_weather_from_age_across_a_replacement(spark, landing):
+    dice, site_days, unit_days, units = random.Random(10), [], [], []
+    for site in range(5):
+        for day in range(1096):
+            ts, unit = at(days=day - 1096), 2 * site + (day >= 549)
+            if day in (0, 549):
+                units.append({"unit_id": unit, "site_id": site, "installed_at": ts, "rated_capacity_ah": 100.0})
+                capacity = 100.0
+            # Every day costs 0.005 points of capacity, and as much again for each degree above 25.
+            capacity -= 0.005 * (1 + site)
+            record, outdoor = {"site_id": site, "ts": ts}, dice.gauss(15, 5) + site * day / 1095
+            unit_days.append(record | {"unit_id": unit, "capacity_ah": capacity, "mean_temperature_c": 25.0 + site})
+            energies = {"charged_mwh": 100.0, "discharged_mwh": 95 - 0.2 * outdoor - day / 365}
+            site_days.append(record | energies | {"outdoor_temperature_c": outdoor})
+    for feed, rows in ((SITE_LOG, site_days), (MODULE_LOG, unit_days), (INSTALLATIONS, units)):
+        landing.add(feed, rows)
+    for feed in (BATTERY, INVERTER, ENVIRONMENT, FORECASTS):
+        landing.add(feed, [])
+    found = predictions.weather_degradation_attribution(spark, landing.path).toPandas()
+    found = found.set_index(["metric", "site_id"]).sort_index()
+    assert set(found.source) == {"logs"} and found.season_points.abs().max() < 0.1
+    assert list(found.loc["efficiency"].age_points) == pytest.approx([3] * 5, rel=0.02)
+    assert found.loc["efficiency"].unexplained_points.abs().max() < 0.02
+    assert list(found.loc["capacity"].age_points) == pytest.approx([5.475] * 5, rel=0.06)
+    heat_wear = [5.475 * site for site in range(5)]
+    assert list(found.loc["capacity"].weather_points) == pytest.approx(heat_wear, rel=0.06, abs=0.01)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -7,37 +7,39 @@ from voltyard.functions.clock import DAYS_PER_YEAR, date_after, season_terms
 from voltyard.keys import MODULE, SITE
 from voltyard.models.attribution import MAX_SEASON_OVERLAP
 from voltyard.operators.electrical import END_OF_LIFE_PERCENT
+from voltyard.operators.health import with_service
+from voltyard.operators.robust_fit import with_outliers_pulled_in
 from voltyard.operators.statistics import least_squares
 from voltyard.operators.upkeep import WARM_ABOVE_C, log_days
 from voltyard.session import checkpoint
 
 # Below this outdoor temperature a site spends energy on heating its cells.
 COLD_BELOW_C = 10.0
-# A day's energy out per energy in, in percent, outside of which the store has mostly just been filled or emptied.
-PLAUSIBLE_RTE_PERCENT = (50.0, 100.0)
 
 
 def replacement_forecast(
-    months: DataFrame, end_percent: float = END_OF_LIFE_PERCENT, recent_months: int = 6
+    months: DataFrame, installations: DataFrame, end_percent: float = END_OF_LIFE_PERCENT, recent_months: int = 6
 ) -> DataFrame:
     """For every unit in service, when its health will reach ``end_percent`` at its recent rate of fade.
 
     ``months`` is the units' monthly health. Fade speeds up with age, so the rate is taken from the last
     ``recent_months`` drops; it is the mean of their middle half, so that a sudden loss does not pass for a trend.
     ``outlook`` is ``replace`` if the end is reached, ``fading`` at a positive rate, ``stable`` at none, and ``unknown``
-    before a second month has been measured. ``as_of`` is the middle of the last measured month.
+    until two months in a row have been measured. ``as_of`` is the middle of the last measured month, if there is one.
     """
     drops = F.collect_list(F.when(F.col("drop_points").isNotNull(), F.struct("month_start", "drop_points")))
     recent = F.sort_array(F.slice(F.sort_array(drops, asc=False), 1, recent_months)["drop_points"])
-    units = (
-        months.where(F.col("replaced_at").isNull() & F.col("soh_percent").isNotNull())
-        .groupBy("unit_id", *MODULE, "installed_at")
+    measured = (
+        months.where(F.col("soh_percent").isNotNull())
+        .groupBy("unit_id")
         .agg(
             F.date_add(F.max("month_start"), 14).alias("as_of"),
             *(F.max_by(name, "month_start").alias(name) for name in ("soh_percent", "full_cycles", "warm_days")),
             recent.alias("drops"),
         )
     )
+    in_service = with_service(installations).where("until IS NULL").select("unit_id", *MODULE, "installed_at")
+    units = in_service.join(measured, "unit_id", "left")
     quarter = F.floor(F.size("drops") / 4).cast("int")
     middle = F.slice("drops", quarter + 1, F.size("drops") - 2 * quarter)
     yearly = 12 * F.try_divide(F.aggregate(middle, F.lit(0.0), lambda total, drop: total + drop), F.size(middle))
@@ -48,12 +50,17 @@ def replacement_forecast(
     return units.withColumn("fade_points_per_year", yearly).drop("drops").withColumns(forecast)
 
 
-def efficiency_losses(site_log: DataFrame) -> DataFrame:
+def efficiency_losses(site_log: DataFrame, delta_points: float = 5.0) -> DataFrame:
     """Per site, how many points of round-trip efficiency cold, heat, the season and age cost it.
 
     The four are fitted together, so a hot summer is not taken for wear. ``weather_points`` is the loss to cold and heat
     on an average day, ``season_points`` the swing between the best and the worst time of year beyond that, and
     ``age_points_per_year`` the lasting loss. The last two are null where the log is too short to tell them apart.
+
+    Every site of the log has a row, and all its ``days`` with both a charge and a discharge count, at whatever
+    efficiency; the fit needs their temperature as well. It is a Huber regression: a day that lies more than
+    ``delta_points`` off, as when the store was mostly filled or emptied, pulls no harder than one that far off.
+    ``unexplained_points`` is what the average day has lost beyond the fit, as by a fault.
     """
     rte, outdoor = 100 * F.try_divide("discharged_mwh", "charged_mwh"), F.col("outdoor_temperature_c")
     terms = {
@@ -62,21 +69,24 @@ def efficiency_losses(site_log: DataFrame) -> DataFrame:
         **season_terms(),
         "years": F.unix_date("op_date") / DAYS_PER_YEAR,
     }
-    days = log_days(site_log, SITE).where(rte.between(*PLAUSIBLE_RTE_PERCENT) & outdoor.isNotNull())
-    days = checkpoint(days.select(*SITE, rte.alias("rte"), *(term.alias(name) for name, term in terms.items())))
-    means = {f"mean_{name}": F.avg(name) for name in ("rte", "cold", "heat")}
+    cycled = (F.col("charged_mwh") > 0) & (F.col("discharged_mwh") > 0)
+    columns = F.when(cycled, rte).alias("rte"), *(term.alias(name) for name, term in terms.items())
+    logged = checkpoint(log_days(site_log, SITE).select(*SITE, outdoor, *columns))
+    sites = logged.groupBy(*SITE).agg(F.count("rte").alias("days"), F.avg("rte").alias("mean_rte_percent"))
+    days = checkpoint(with_outliers_pulled_in(logged.dropna(), SITE, "rte", list(terms), delta_points))
+    means = {f"mean_{name}": F.avg(name) for name in ("rte", "pulled_in", "cold", "heat")}
     losses = {f"per_{name}": F.col(name) for name in terms}
-    fits = least_squares(days, SITE, 100 - F.col("rte"), losses, means, ridge=1.0)
+    fits = least_squares(days, SITE, 100 - F.col("pulled_in"), losses, means, ridge=1.0)
     overlaps = least_squares(days, SITE, F.col("years"), {name: F.col(name) for name in season_terms()})
     separable = F.col("overlap") <= MAX_SEASON_OVERLAP
-    return fits.join(overlaps.select(*SITE, F.col("r_squared").alias("overlap")), list(SITE)).select(
-        *SITE,
-        F.col("samples").alias("days"),
-        F.col("mean_rte").alias("mean_rte_percent"),
+    fits = fits.join(overlaps.select(*SITE, F.col("r_squared").alias("overlap")), list(SITE))
+    return sites.join(fits, list(SITE), "left").select(
+        *sites.columns,
         F.when(F.col("mean_cold") > 0, F.col("per_cold")).alias("points_per_cold_degree"),
         F.when(F.col("mean_heat") > 0, F.col("per_heat")).alias("points_per_hot_degree"),
         F.expr("per_cold * mean_cold + per_heat * mean_heat").alias("weather_points"),
         F.when(separable, 2 * F.hypot("per_season_sine", "per_season_cosine")).alias("season_points"),
         F.when(separable, F.col("per_years")).alias("age_points_per_year"),
+        F.expr("mean_pulled_in - mean_rte").alias("unexplained_points"),
         "r_squared",
     )

@@ -3,6 +3,9 @@
 Within one site, wear from heat, from cycles and from time all grow together and cannot be told apart. Across the
 fleet they grow at different rates. So one regression over all sites' days, each taken relative to its own site's
 mean, gives every factor its weight, and each site's loss is then split by how its own factors moved.
+
+The days come from two sources. Telemetry shows the last weeks closely. The daily logs are coarser, but they span
+years, and only over years can the season be told from age.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +18,7 @@ from voltyard.keys import SITE, SITE_DAY, SITE_INSTANT
 from voltyard.operators.electrical import capacity_fade
 from voltyard.operators.energy import POWER
 from voltyard.operators.statistics import least_squares
+from voltyard.operators.upkeep import log_days, unit_months
 from voltyard.operators.weather import PLAUSIBLE_TEMPERATURE_C
 from voltyard.session import checkpoint
 from voltyard.sources.feeds import MAIN_SENSOR
@@ -52,7 +56,7 @@ def site_days(steps: DataFrame, inverter: DataFrame, environment: DataFrame, for
     inside = (
         environment.where(strictly_between(ambient, *TEMPERATURE_LIMITS_C))
         .groupBy(*SITE_DAY)
-        .agg(F.avg(ambient).alias("ambient_c"), F.avg(F.greatest(ambient - _COMFORTABLE_C, F.lit(0.0))).alias("heat"))
+        .agg(F.avg(ambient).alias("ambient_c"), F.avg(_heat(ambient)).alias("heat"))
     )
     outside = (
         forecasts.where(strictly_between(outdoor, *PLAUSIBLE_TEMPERATURE_C))
@@ -61,12 +65,49 @@ def site_days(steps: DataFrame, inverter: DataFrame, environment: DataFrame, for
         .groupBy(*SITE, F.to_date("ts").alias("op_date"))
         .agg(F.avg("outdoor_c").alias("outdoor_c"))
     )
-    days = (
-        conversion.join(storage, list(SITE_DAY), "full")
-        .join(inside, list(SITE_DAY), "left")
-        .join(outside, list(SITE_DAY), "left")
+    return _with_factors(conversion, storage, inside, outside)
+
+
+def logged_site_days(site_log: DataFrame, module_log: DataFrame, installations: DataFrame) -> DataFrame:
+    """Like :func:`site_days`, from the daily logs. The efficiency is that of the round trip.
+
+    A day's departure from its site's efficiency is weighed by the energy charged, so a nearly idle day cannot swing it.
+    The loss of capacity adds up the units' mean fade from month to month, so replacing worn units does not undo it.
+    """
+    charged, discharged, site = F.col("charged_mwh"), F.col("discharged_mwh"), Window.partitionBy(*SITE)
+    records = checkpoint(log_days(site_log, SITE))
+    usual_charge, usual_ratio = F.avg(charged).over(site), F.sum(discharged).over(site) / F.sum(charged).over(site)
+    conversion = records.where((charged > 0) & (discharged > 0)).select(
+        *SITE_DAY,
+        (100 * (1 - usual_ratio - (discharged - usual_ratio * charged) / usual_charge)).alias("efficiency"),
+        ((charged / usual_charge) ** 2).alias("squared_power"),
     )
 
+    fade = unit_months(module_log, installations).where("soh_percent IS NOT NULL").groupBy(*SITE, "month_start")
+    fade = fade.agg(F.zeroifnull(F.avg("drop_points")).alias("capacity"))
+    fade = fade.withColumn("capacity", F.sum("capacity").over(site.orderBy("month_start")))
+    warmth = F.col("mean_temperature_c")
+    rated = installations.where("rated_capacity_ah > 0").select("unit_id", "rated_capacity_ah")
+    unit_days = log_days(module_log, ["unit_id"]).join(rated, "unit_id", "left").groupBy(*SITE_DAY)
+    storage = unit_days.agg(
+        F.avg(F.col("discharged_ah") / F.col("rated_capacity_ah")).alias("cycles"),
+        F.avg(warmth).alias("ambient_c"),
+        F.avg(F.when(warmth.isNotNull(), _heat(warmth))).alias("heat"),
+    )
+    storage = storage.withColumn("month_start", F.trunc("op_date", "month")).join(fade, [*SITE, "month_start"], "left")
+    outside = records.select(*SITE_DAY, F.col("outdoor_temperature_c").alias("outdoor_c"))
+    return _with_factors(conversion, storage, outside)
+
+
+def _heat(temperature: Column) -> Column:
+    return F.greatest(temperature - _COMFORTABLE_C, F.lit(0.0))
+
+
+def _with_factors(conversion: DataFrame, storage: DataFrame, *surroundings: DataFrame) -> DataFrame:
+    """The days that have either loss. What was not observed on a day is taken to have been as usual at its site."""
+    days = conversion.join(storage, list(SITE_DAY), "full")
+    for observations in surroundings:
+        days = days.join(observations, list(SITE_DAY), "left")
     site = Window.partitionBy(*SITE)
     to_date = site.orderBy("op_date")
     observed = ("ambient_c", "outdoor_c", "heat", "squared_power", "cycles")

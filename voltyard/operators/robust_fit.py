@@ -1,6 +1,7 @@
-"""A resistance fit that voltage glitches and a changing state of charge do not distort."""
+"""Huber regression, and with it a resistance fit that glitches and a changing state of charge do not distort."""
 
 import sys
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -71,6 +72,36 @@ def huber_regression(design: np.ndarray, target: np.ndarray, delta: float) -> tu
             return np.linalg.solve(scale, position), loss
 
 
+def _pulled_in(rows: np.ndarray, delta: float) -> np.ndarray:
+    """The first column, moved to within ``delta`` of its Huber fit on the others, which may depend on each other."""
+    target, features = rows[:, 0], rows[:, 1:] - rows[:, 1:].mean(axis=0)
+    axes, lengths, _ = np.linalg.svd(np.column_stack([np.ones_like(target), features]), full_matrices=False)
+    design = axes[:, lengths > _SETTLED * lengths[0]]
+    fitted = design @ huber_regression(design, target, delta)[0]
+    return fitted + np.clip(target - fitted, -delta, delta)
+
+
+def with_outliers_pulled_in(
+    rows: DataFrame, keys: Sequence[str], target: str, features: Sequence[str], delta: float
+) -> DataFrame:
+    """The keys, the target and the features, with ``pulled_in``: the target, at most ``delta`` from its key's fit.
+
+    Least squares on that column is Huber regression on the target. A key's rows are fitted inside one task, so they
+    must be few by their nature, as a site's days are. None of the columns may be null.
+    """
+
+    @F.arrow_udf("array<double>")
+    def pull_in(groups: pa.Array) -> pa.Array:
+        matrices = (group.values.flatten().to_numpy().reshape(len(group), -1) for group in groups)
+        return pa.array([_pulled_in(matrix, delta) for matrix in matrices], pa.list_(pa.float64()))
+
+    names = [target, *features]
+    groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.array(*names))).alias("values"))
+    pulled = groups.withColumn("pulled_in", pull_in("values"))
+    pulled = pulled.select(*keys, F.inline(F.arrays_zip("values", "pulled_in")))
+    return pulled.select(*keys, *(F.col("values")[place].alias(name) for place, name in enumerate(names)), "pulled_in")
+
+
 def _fit_module(current: np.ndarray, soc: np.ndarray, voltage: np.ndarray, delta: float) -> tuple | None:
     """The module's fit, or nothing if its current and charge cannot be told apart."""
     if np.ptp(current) == 0 or np.ptp(soc) == 0 or abs(np.corrcoef(current, soc)[0, 1]) >= _MAX_CORRELATION:

@@ -1,8 +1,10 @@
 """Queries that learn from the fleet's history. Those that predict do so for a held-out period, beside the truth."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltyard.models import ageing, attribution, faults, irradiance, lifetime, prices, profiles
+from voltyard.operators.joins import stack
 from voltyard.operators.readings import (
     battery_readings,
     battery_steps,
@@ -13,6 +15,7 @@ from voltyard.operators.readings import (
 from voltyard.operators.upkeep import unit_months
 from voltyard.operators.weather import forecasts_with_outcome
 from voltyard.plans import inputs
+from voltyard.session import side_by_side
 from voltyard.sources.feeds import (
     BATTERY,
     ENVIRONMENT,
@@ -60,19 +63,32 @@ def remaining_life_forecast(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def weather_degradation_attribution(spark: SparkSession, landing: str) -> DataFrame:
-    """Each site's loss of efficiency and capacity, split into weather, season, cycling and age."""
-    days = attribution.site_days(
-        battery_steps(_history(BATTERY, spark, landing)),
-        site_readings(_history(INVERTER, spark, landing)),
-        site_readings(_history(ENVIRONMENT, spark, landing)),
-        FORECASTS.read(spark, landing),
-    )
-    return attribution.attribute_losses(days)
+    """Each site's loss of efficiency and capacity, split into weather, season, cycling and age.
+
+    Each loss is split twice, by ``source``: over the weeks of its ``telemetry`` and over the years of its ``logs``.
+    """
+
+    def of_telemetry() -> DataFrame:
+        days = attribution.site_days(
+            battery_steps(_history(BATTERY, spark, landing)),
+            site_readings(_history(INVERTER, spark, landing)),
+            site_readings(_history(ENVIRONMENT, spark, landing)),
+            FORECASTS.read(spark, landing),
+        )
+        return attribution.attribute_losses(days).select(F.lit("telemetry").alias("source"), "*")
+
+    def of_logs() -> DataFrame:
+        logs = (feed.read_if_landed(spark, landing) for feed in (SITE_LOG, MODULE_LOG, INSTALLATIONS))
+        days = attribution.logged_site_days(*logs)
+        return attribution.attribute_losses(days).select(F.lit("logs").alias("source"), "*")
+
+    return stack(*side_by_side(spark, of_telemetry, of_logs))
 
 
 def unit_replacement_forecast(spark: SparkSession, landing: str) -> DataFrame:
     """When each unit in service will be down to 80 percent of its rated capacity, from its years of daily records."""
-    return ageing.replacement_forecast(unit_months(MODULE_LOG.read(spark, landing), INSTALLATIONS.read(spark, landing)))
+    installations = INSTALLATIONS.read(spark, landing)
+    return ageing.replacement_forecast(unit_months(MODULE_LOG.read(spark, landing), installations), installations)
 
 
 def efficiency_loss_causes(spark: SparkSession, landing: str) -> DataFrame:
