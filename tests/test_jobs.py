@@ -14,6 +14,7 @@ from tests.landing import DAY, at, data_files, forecast_body, values
 from voltyard.jobs import export, market, reports, sync, telemetry, weather
 from voltyard.operators.weather import best_forecast
 from voltyard.plans.catalog import sql_of
+from voltyard.sources import tables
 from voltyard.sources.feeds import BATTERY, ENVIRONMENT, FORECASTS, INVERTER, PAYLOADS, PRICES, TELEMETRY
 from voltyard.sources.schema import InvalidInput
 from voltyard.sources.tables import Table
@@ -143,6 +144,37 @@ def test_a_later_pull_in_the_same_minute_replaces_only_its_own_snapshot(landed,
     assert archived == [(1, "20260601_0015", None), (2, "20260601_0015", 5.0), (2, "20260601_0015", 5.0)]
 
 
+@pytest.mark.parametrize(
+    ("feed", "archive", "table"),
+    [(PRICES, market.archive_pulls, "market_archive"), (PAYLOADS, weather.extract_forecasts, "weather_archive")],
+)
+def test_a_new_pull_rewrites_nothing_and_a_retry_only_its_hour(landed, warehouse, feed, archive, table):
+    def pulls(*made):
+        rest = {"ts": at(), "body": forecast_body([1.0])}
+        return landed(feed, [{"site_id": site, "pulled_at": pulled_at} | rest for site, pulled_at in made])
+
+    table = getattr(warehouse, table)
+    archive(pulls(*((site, at(hours=hour)) for site in range(20) for hour in (0, 8, 16))), warehouse)
+    files = data_files(table.path)
+    assert archive(pulls((3, at(hours=8, minutes=5)), (99, at(hours=8)), (3, at(hours=9))), warehouse) == [DAY]
+    assert files < data_files(table.path)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(table.path) - files) == 3
+
+    files = data_files(table.path)
+    archive(pulls((3, at(hours=16, seconds=30)), (4, at(hours=8, minutes=5))), warehouse)
+    assert {file.parent.name for file in files - data_files(table.path)} == {"run_hour=16"}
+    assert table.read().count() == 64
+    assert values(table.read().where("site_id = 3 AND run_hour = 16"), "pulled_at") == [at(hours=16, seconds=30)]
+
+
+def test_a_half_added_pull_is_completed_and_many_additions_are_gathered(landed, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDS", 2)
+    for site, hours in ((1, 1), (1, 3), (2, 1), (3, 1)):
+        market.archive_pulls(landed(PRICES, [{"site_id": site, "ts": at(hours=n)} for n in range(hours)]), warehouse)
+    assert values(warehouse.market_archive.read(), "site_id") == [1, 1, 1, 2, 3]
+    assert len(data_files(warehouse.market_archive.path)) == 1
+
+
 def test_publishing_replaces_the_whole_table_with_the_chosen_run(landed, warehouse):
     assert warehouse.processed_market.read().collect() == []
     pulls = landed(PRICES, [{"site_id": s, "ts": at(), "pulled_at": at(hours=h)} for s, h in ((1, 1), (1, 2), (2, 3))])

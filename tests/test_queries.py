@@ -14,7 +14,7 @@ from voltyard.sources import feeds
 from voltyard.sources.schema import InvalidInput
 
 STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
-USING_PYTHON = {"cycle_depth_counts", "peeled_thermal_anomalies", "robust_resistance_fit"}
+USING_PYTHON = {"cycle_depth_counts", "peeled_thermal_anomalies", "robust_resistance_fit", "efficiency_loss_causes"}
 
 
 def run_selected(request, spark, landing):
@@ -83,6 +83,9 @@ def test_no_plan_has_a_cross_join_global_window_or_row_wise_python(on_small_flee
     ("name", "feed", "scans"),
     [
         ("ingest_telemetry", feeds.BATTERY, 2),
+        ("load_daily_telemetry", feeds.BATTERY, 1),
+        ("refresh_market_signals", feeds.PRICES, 2),
+        ("refresh_weather_estimates", feeds.FORECASTS, 2),
         ("dashboard_report", feeds.BATTERY, 1),
         ("telemetry_completeness", feeds.BATTERY, 1),
         ("module_thermal_anomalies", feeds.BATTERY, 1),

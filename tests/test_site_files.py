@@ -1,21 +1,16 @@
-"""Importing the files that sites keep themselves: daily telemetry, and price and forecast snapshots."""
+"""Importing the price and forecast snapshots that sites keep themselves."""
 
 import math
-import os
 from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
-from tests.landing import at, data_files, tick, values
+from tests.landing import at, values
 from voltyard import cli, serving
 from voltyard.jobs.snapshots import archived_snapshots, import_snapshots
-from voltyard.jobs.telemetry import land_site_files
-from voltyard.plans.energy import energy_and_rte
-from voltyard.sources.feeds import INVERTER, TELEMETRY
 from voltyard.sources.schema import InvalidInput
-from voltyard.sources.site_files import DAILY_FILES
 from voltyard.sources.snapshot_files import MARKET, WEATHER
 
 
@@ -25,37 +20,10 @@ def write(path, times, columns):
     return path
 
 
-def write_day(site, feed, value, day="20260601", without=None):
-    own = {name: "x" if kind == "string" else value for name, kind in list(feed.schema.items())[3:-1]}
-    own.pop(without, None)
-    return write(site / DAILY_FILES[feed.name].replace("*", day), [tick(number) for number in range(144)], own)
-
-
 def write_snapshot(site, kind, stamp, times, value):
     return write(site / f"{kind.prefix}{stamp}.parquet", times, dict.fromkeys(kind.measures, value))
 
 
-def test_a_corrected_daily_file_supersedes_the_one_before(spark, landing, tmp_path):
-    for feed in TELEMETRY:
-        os.utime(write_day(tmp_path, feed, 1.0), (1e9, 1e9))
-    land_site_files(spark, str(tmp_path), 7, landing.path)
-    write_day(tmp_path, INVERTER, 2.0)
-    for site in (7, 7, 8):
-        land_site_files(spark, str(tmp_path), site, landing.path)
-    assert values(energy_and_rte(spark, landing.path), "total_discharged_mwh") == pytest.approx([48, 48])
-    ids = values(INVERTER.read(spark, landing.path), "reading_id")
-    assert len(ids) == len(set(ids)) == 3 * 144
-
-
-def test_nothing_lands_if_any_daily_file_lacks_a_column(spark, landing, tmp_path):
-    for feed in TELEMETRY:
-        write_day(tmp_path, feed, 1.0)
-    write_day(tmp_path, INVERTER, 1.0, "20260602", without="reactive_power_mvar")
-    with pytest.raises(InvalidInput, match="lacks the columns reactive_power_mvar"):
-        land_site_files(spark, str(tmp_path), 7, landing.path)
-    assert not data_files(landing.path)
-
-
 def test_forecast_times_take_the_offset_from_before_a_clock_change(tmp_path, warehouse):
     skipped, repeated = datetime(2026, 3, 29, 2, 30), datetime(2026, 10, 25, 2, 30)
     write_snapshot(tmp_path / "site_7", WEATHER, "20260329_0215", [skipped, repeated, repeated], 5)

@@ -1,16 +1,15 @@
 """Every stream must end at the batch answer when its input comes in parts, over several runs, with a batch replayed."""
 
 import os
-import shutil
 from dataclasses import replace
-from pathlib import Path
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.landing import at, data_files, values
+from tests.landing import at, data_files, forget_last_commit, land_part, spoil_rows, values
 from voltyard.plans import inputs
 from voltyard.plans.catalog import QUERIES, sql_of
 from voltyard.sources.feeds import BATTERY, ENVIRONMENT, INVERTER, PRICES, SCANS
@@ -20,20 +19,6 @@ from voltyard.streaming import battery, outlook, telemetry
 from voltyard.streaming.runner import StreamRunner, await_all
 
 
-def land_part(source, target, part):
-    for feed in Path(source).iterdir():
-        Path(target, feed.name).mkdir(exist_ok=True)
-        shutil.copy(sorted(feed.iterdir())[part], Path(target, feed.name))
-
-
-def forget_last_commit(warehouse):
-    """Leave the checkpoints as after a stop between writing a batch and recording it."""
-    for commits in Path(warehouse.root).glob("checkpoints/*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
 def test_stream_resumes_without_losing_or_doubling(spark, odd_fleet, landing, warehouse, monkeypatch, name):
     monkeypatch.setattr(inputs, "scratch_warehouse", lambda _: warehouse)
@@ -55,23 +40,38 @@ def test_late_readings_withdraw_the_last_alert_of_a_day(landing, warehouse):
     assert battery.standing_alerts(warehouse).collect() == []
 
 
-def test_a_stream_stopped_between_its_two_tables_catches_up(landing, warehouse, monkeypatch):
+def test_a_stream_stopped_between_its_table_and_its_state_catches_up(landing, warehouse, monkeypatch):
     runner = StreamRunner(landing.path, warehouse, files_per_batch=1)
     landing.add(INVERTER, [{"ts": at(), "reading_id": 2, "active_power_output_mw": -6.0}])
     landing.add(INVERTER, [{"ts": at(), "reading_id": 1, "active_power_output_mw": -60.0}])
 
-    def stop_before_the_second(table, rows, append=Table.append):
-        if warehouse.live_energy.entries.exists() or warehouse.live_power.entries.exists():
-            raise OSError("stopped")
+    def stop_after_writing(table, rows, append=Table.append):
         append(table, rows)
+        raise OSError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
-        patched.setattr(Table, "append", stop_before_the_second)
+        patched.setattr(Table, "append", stop_after_writing)
         await_all(telemetry.daily_energy(runner))
     await_all(telemetry.daily_energy(runner))
     assert values(warehouse.live_energy.read(), "samples", "total_charged_mwh") == [(1, 1.0)]
 
 
+def test_a_correction_of_any_age_is_applied_from_the_state_without_reading_stored_rows(landing, warehouse):
+    def land(*readings):
+        names = ("reading_id", "ts", "active_power_output_mw")
+        file = landing.add(INVERTER, [dict(zip(names, reading)) for reading in readings])
+        await_all(telemetry.daily_energy(StreamRunner(landing.path, warehouse)))
+        return file
+
+    landed = land((5, at(), -6.0), (6, at(hours=1), -6.0), (7, at(hours=2), 3.0)), land((8, at(days=900), 1.0))
+    stored = data_files(warehouse.live_energy.entries.path)
+    spoil_rows(*landed, *stored)
+    land((4, at(), -60.0), (9, at(hours=1), None), (7, at(hours=2), 3.0))
+    (added,) = data_files(warehouse.live_energy.entries.path) - stored
+    (revised,) = pq.ParquetFile(added).read().to_pylist()
+    assert [revised[name] for name in ("samples", "total_charged_mwh", "rte_percent")] == [3, 1.0, 50.0]
+
+
 @pytest.mark.parametrize(
     ("stream", "feed"),
     [
@@ -99,13 +99,19 @@ def test_one_late_row_rewrites_no_file_and_adds_only_its_own_keys(landing, wareh
     assert sum(pq.read_metadata(path).num_rows for path in data_files(warehouse.root) - before) <= 2
 
 
+@pytest.mark.parametrize("stream", [telemetry.daily_energy, partial(telemetry.deliveries, feed=INVERTER)])
+def test_a_small_batch_adds_one_file_a_day_however_many_tasks_it_has(landing, warehouse, stream):
+    for site in range(12):
+        landing.add(INVERTER, [{"site_id": site, "ts": at(days=day)} for day in range(2)])
+    await_all(stream(StreamRunner(landing.path, warehouse)))
+    assert len(data_files(warehouse.root)) == 2
+
+
 def test_a_day_with_many_appends_is_rewritten_in_settled_form(landing, warehouse):
-    for name in ("live_power", "live_energy"):
-        setattr(warehouse, name, replace(getattr(warehouse, name), max_appends=2))
+    warehouse.live_energy = replace(warehouse.live_energy, max_appends=2)
     for power in (6.0, 12.0, 18.0):
         landing.add(INVERTER, [{"ts": at(), "active_power_output_mw": power}])
     await_all(telemetry.daily_energy(StreamRunner(landing.path, warehouse, files_per_batch=1)))
-    assert values(warehouse.live_power.entries.read(), "active_power_output_mw") == [18.0]
     assert values(warehouse.live_energy.entries.read(), "samples", "total_discharged_mwh") == [(1, 3.0)]
 
 

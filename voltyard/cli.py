@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from voltyard import serving
-from voltyard.jobs import export, market, reports, snapshots, sync, telemetry, weather
+from voltyard.jobs import export, market, reports, site_days, snapshots, sync, telemetry, weather
+from voltyard.jobs.landing import audit_files, index_days
 from voltyard.operators.dashboard import single_request
 from voltyard.plans.catalog import QUERIES
 from voltyard.plans.dashboard import site_dashboard
@@ -42,7 +43,7 @@ OPTIONS = {
     "landing": {"help": "folder in which the raw feeds land"},
     "warehouse": {"help": "root folder of the stored tables"},
     "output": {"help": "folder to write the result to"},
-    "source": {"help": "folder with a site's own daily files"},
+    "source": {"help": "a site's folder; without --site, also a pattern for several whose names end in their ids"},
     "sites": {"help": "a site's folder or a pattern for several; a folder's name ends in its site's id"},
     "requests": {"help": "Parquet file or folder of dashboard requests"},
     "market_zone": {"help": "time zone of the times in price files (default: %(default)s)"},
@@ -52,6 +53,10 @@ OPTIONS = {
     "feed": {"choices": TELEMETRY_FEEDS},
     "site": {"type": int},
     "day": {"type": date.fromisoformat, "help": "yyyy-MM-dd or yyyyMMdd"},
+    "first_open_day": {"type": date.fromisoformat, "help": "this day and later ones are left as they are"},
+    "keep": {"type": int, "help": "how many versions of each table readers may still use (default: %(default)s)"},
+    "table": {"choices": ("market", "weather"), "help": "one of the two published tables"},
+    "version": {"type": int, "help": "counted from 0; by default the one before the current"},
     "racks": {"nargs": "*", "help": "rack ids, such as rack_01; all by default"},
     "modules": {"nargs": "*", "help": "module labels, such as 'Rack 01bat3'; all by default"},
     "run_id": {"help": "yyyyMMdd_HHmm of the pull to publish; each site's latest by default"},
@@ -151,9 +156,34 @@ def import_snapshots(
 
 
 @command
-def land_site_files(spark: SparkSession, source: str, site: int, landing: str) -> None:
-    """Add a single site's own daily telemetry files to the landing folder."""
-    telemetry.land_site_files(spark, source, site, landing)
+def import_telemetry(spark: SparkSession, sites: str, warehouse: str, day: date | None = None) -> None:
+    """Store the daily telemetry files that sites keep themselves. A corrected file replaces its site's day."""
+    for done in site_days.import_site_telemetry(sites, Warehouse(spark, warehouse), day):
+        print(f"{done.path}: {done.rows} rows, {done.files} new or changed files")
+
+
+@command
+def land_site_files(
+    spark: SparkSession, source: str, landing: str, site: int | None = None, day: date | None = None
+) -> None:
+    """Add sites' own daily telemetry files to a landing folder. A corrected file replaces its site's day."""
+    site_days.land_site_files(spark, source, site, landing, day)
+
+
+@command
+def check_files(spark: SparkSession, landing: str, output: str | None = None) -> None:
+    """Describe every landed file by its footer, the unfit ones first. Fails if there are any."""
+    files = audit_files(spark, landing)
+    _deliver(files.sort(files.fault.isNull(), "feed", "path"), output)
+    if unfit := files.where("fault IS NOT NULL").count():
+        raise SystemExit(f"{unfit} landed files are unfit")
+
+
+@command
+def index_landing(spark: SparkSession, landing: str) -> None:
+    """Record which days the new telemetry files hold, so that loading one day skips all the others."""
+    for feed, files in zip(feeds.TELEMETRY, index_days(spark, landing)):
+        print(f"{feed.name}: {files} new or changed files")
 
 
 @command
@@ -174,6 +204,29 @@ def merge_telemetry(spark: SparkSession, landing: str, warehouse: str, feed: str
     telemetry.merge_readings(chosen.read_checked(spark, landing), chosen, Warehouse(spark, warehouse))
 
 
+@command
+def compact(spark: SparkSession, warehouse: str, first_open_day: date) -> None:
+    """Compact the closed days of the streamed telemetry tables. The streams may keep running."""
+    for feed in feeds.TELEMETRY:
+        for day in telemetry.compact_deliveries(feed, Warehouse(spark, warehouse), first_open_day):
+            print("{} {}: {} files and {} rows, now {} and {}".format(feed.name, *day))
+
+
+@command
+def list_superseded(spark: SparkSession, warehouse: str, keep: int = 2) -> None:
+    """Print the folders of old versions and of compacted batches, which you may remove."""
+    for folder in Warehouse(spark, warehouse).superseded_folders(keep):
+        print(folder)
+
+
+@command
+def restore(spark: SparkSession, warehouse: str, table: str, version: int | None = None) -> None:
+    """Publish an earlier version of the processed market or weather table again."""
+    tables = Warehouse(spark, warehouse)
+    published = tables.processed_market if table == "market" else tables.processed_weather
+    published.restore(published.versions() - 2 if version is None else version)
+
+
 @command
 def daily_reports(spark: SparkSession, warehouse: str, day: date | None = None) -> None:
     """Compute the daily reports from the stored readings, for one day or for all."""
@@ -196,7 +249,7 @@ def archive_prices(spark: SparkSession, landing: str, warehouse: str) -> None:
 @command
 def refresh_market(spark: SparkSession, landing: str, warehouse: str, run_id: str | None = None) -> None:
     """Publish charge, hold and discharge signals."""
-    market.publish_signals(feeds.PRICES.read_checked(spark, landing), Warehouse(spark, warehouse), run_id)
+    market.refresh_signals(landing, Warehouse(spark, warehouse), run_id)
 
 
 @command
@@ -208,7 +261,7 @@ def extract_forecasts(spark: SparkSession, landing: str, warehouse: str, strict:
 @command
 def refresh_weather(spark: SparkSession, landing: str, warehouse: str, run_id: str | None = None) -> None:
     """Publish solar estimates."""
-    weather.publish_estimates(feeds.FORECASTS.read_checked(spark, landing), Warehouse(spark, warehouse), run_id)
+    weather.refresh_estimates(landing, Warehouse(spark, warehouse), run_id)
 
 
 @command

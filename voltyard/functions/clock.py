@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SAMPLING_MINUTES = 10
 MINUTES_PER_DAY = 24 * 60
 DAYS_PER_YEAR = 365.25
+EPOCH, MICROSECOND = datetime(1970, 1, 1), timedelta(microseconds=1)
 
 
 def minutes(amount: float) -> Column:
@@ -21,6 +22,12 @@ def instant(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def from_epoch(microseconds: Column) -> Column:
+    """The zoneless time so long after the start of 1970; null beyond the years 1 to 9999."""
+    first, last = ((moment - EPOCH) // MICROSECOND for moment in (datetime.min, datetime.max))
+    return instant(EPOCH) + F.lit(MICROSECOND) * F.when(microseconds.between(first, last), microseconds)
+
+
 def start_of(ts: Column | str, period_minutes: int) -> Column:
     """``ts`` cut down to a whole period.
 
@@ -29,13 +36,13 @@ def start_of(ts: Column | str, period_minutes: int) -> Column:
     return F.window(ts, f"{period_minutes} minutes")["start"]
 
 
-def with_tick(rows: DataFrame, interval_minutes: int = SAMPLING_MINUTES) -> DataFrame:
+def with_tick(rows: DataFrame, interval_minutes: int = SAMPLING_MINUTES, ts: Column | str = "ts") -> DataFrame:
     """Add ``tick``, the sampling mark nearest to ``ts`` (halves up), and drop rows without a time.
 
     Device clocks jitter around the mark, so cutting times down instead would split every tick in two.
     """
     period = f"{interval_minutes} minutes"
-    centred = F.window("ts", period, period, f"{interval_minutes * 30} seconds")
+    centred = F.window(ts, period, period, f"{interval_minutes * 30} seconds")
     return rows.withColumn("tick", centred["start"] + minutes(interval_minutes / 2))
 
 

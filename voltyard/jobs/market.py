@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltyard.keys import RUN
 from voltyard.operators.market import price_signals
-from voltyard.operators.pulls import chosen_pull, in_utc, latest_pull, newer_pull, run_snapshots, with_run
+from voltyard.operators.pulls import chosen_pull, in_utc, landed_pull, latest_pull, newer_pull, run_snapshots, with_run
 from voltyard.sources.feeds import PRICES
 from voltyard.sources.warehouse import Warehouse
 
@@ -15,15 +16,23 @@ from voltyard.sources.warehouse import Warehouse
 def archive_pulls(landed: DataFrame, warehouse: Warehouse) -> list[date]:
     """Keep every pull as a raw snapshot under its site and run id, and return the days that they belong to.
 
-    A later pull in the same minute replaces the snapshot.
+    A new run only adds a file. A later pull in the same minute replaces the snapshot, which rewrites its hour.
     """
     pulls = with_run(landed).withColumn("utc_offset_seconds", F.lit(0).cast("long"))
-    return warehouse.market_archive.merge(pulls, run_snapshots)
+    return warehouse.market_archive.merge(pulls, run_snapshots, RUN)
 
 
 def publish_signals(snapshots: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> None:
     """Replace the processed market table by the signals of each site's newest landed pull, or of the given run."""
-    pulls = chosen_pull(snapshots.select(*PRICES.schema), run_id)
+    _publish(chosen_pull(snapshots.select(*PRICES.schema), run_id), warehouse)
+
+
+def refresh_signals(landing: str, warehouse: Warehouse, run_id: str | None = None) -> None:
+    """Like :func:`publish_signals`, from just those landed files that can hold the pulls."""
+    _publish(landed_pull(PRICES.landed(warehouse.spark, landing), run_id), warehouse)
+
+
+def _publish(pulls: DataFrame, warehouse: Warehouse) -> None:
     warehouse.processed_market.overwrite(with_run(price_signals(pulls)))
 
 

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from voltyard.functions.clock import seconds_between, to_utc
 from voltyard.functions.numeric import nan_as_null
 from voltyard.keys import PULL, RUN
-from voltyard.operators.joins import broadcast_if_small, stack
+from voltyard.operators.joins import stack
 from voltyard.operators.pulls import with_run
 from voltyard.operators.weather import out_of_range
 from voltyard.session import side_by_side
-from voltyard.sources.schema import no_rows
 from voltyard.sources.snapshot_files import MARKET, WEATHER, read_snapshots
-from voltyard.sources.tables import Table, days_in
+from voltyard.sources.tables import Table
 from voltyard.sources.warehouse import Warehouse
 
 
@@ -53,15 +52,4 @@ def _hours(snapshots: DataFrame, zone: str) -> DataFrame:
 
 
 def _replace_runs(archive: Table, hours: DataFrame) -> None:
-    runs = broadcast_if_small(hours.select(*RUN).distinct())
-
-    def in_place_of_stored(rows: DataFrame) -> DataFrame:
-        others = rows.where(F.col("is_hour").isNull()).join(runs, list(RUN), "left_anti")
-        return stack(others, rows.where("is_hour"))
-
-    days = archive.merge(hours.withColumn("is_hour", F.col("hour_index").isNotNull()), in_place_of_stored)
-    # A day of which nothing is left has not been written at all, and so still holds the snapshots that are now empty.
-    emptied = hours.where(F.col("hour_index").isNull()).select(*RUN)
-    if not emptied.isEmpty():
-        stale_days = days_in(archive.read(days).join(emptied, list(RUN), "left_semi"), "run_date")
-        archive.replace_days(no_rows(archive.spark, archive.schema), stale_days)
+    archive.replace_groups(hours.where("hour_index IS NOT NULL"), hours.select(*archive.partition_by, *RUN))

@@ -15,8 +15,10 @@ from voltyard.keys import PULL, RUN, SITE
 from voltyard.operators.joins import stack
 from voltyard.session import Result, checkpoint, side_by_side
 from voltyard.sources.feeds import PAYLOADS, PRICES, Feed
+from voltyard.sources.footers import literal_path
 from voltyard.sources.schema import InvalidInput
 from voltyard.sources.tables import Table
+from voltyard.sources.versions import VersionedTable
 from voltyard.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,20 +42,22 @@ def with_retries(name: str, step: Callable[[], Result], retries: int, delay_seco
 def sync(landing: str, warehouse: Warehouse, retries: int = 2, delay_seconds: float = 5.0) -> None:
     """Run both branches on the files that have landed or changed since the last run.
 
-    Only the archive days of their pulls are rewritten, and only these are searched for something newer than what is
+    Their pulls are added to the archives, and only those days are searched for something newer than what is
     published. Files count as taken once that is done, so a stopped run is repeated. If one branch fails, the other
     still runs to its end before the failure is raised.
     """
     spark = warehouse.spark
 
-    def run_branch(feed: Feed, archive: Callable[..., list[date]], publish: Callable[..., None], table: Table) -> None:
+    def run_branch(
+        feed: Feed, archive: Callable[..., list[date]], publish: Callable[..., None], table: VersionedTable
+    ) -> None:
         def attempt(action: str, step: Callable[[], Result]) -> Result:
             return with_retries(f"{action} {feed.name}", step, retries, delay_seconds)
 
         taken = warehouse.taken_files(feed)
-        files = attempt("listing", lambda: checkpoint(feed.files(spark, landing).subtract(taken.read())))
+        files = attempt("listing", lambda: checkpoint(feed.files(spark, landing).drop("uri").subtract(taken.read())))
         # Spark itself keeps the names of all files that it reads in this process.
-        paths = [row.path for row in files.select("path").collect()]
+        paths = [literal_path(row.path) for row in files.select("path").collect()]
         days = attempt("archiving", lambda: archive(feed.read_files(spark, paths), warehouse)) if paths else []
         if days or not table.exists():
             attempt("publishing", partial(publish, warehouse, days if table.exists() else None))
@@ -73,7 +77,7 @@ def sync(landing: str, warehouse: Warehouse, retries: int = 2, delay_seconds: fl
     )
 
 
-def _branch_facts(branch: str, pulls: DataFrame, archive: Table, processed: Table) -> DataFrame:
+def _branch_facts(branch: str, pulls: DataFrame, archive: Table, processed: VersionedTable) -> DataFrame:
     """One row for each pull, archived run and published hour of a branch."""
     runs = archive.read().select(*RUN).distinct().withColumnRenamed("run_id", "archived_run")
     published = processed.read().select(*SITE, F.col("run_id").alias("published_run"))

@@ -1,29 +1,37 @@
 """Storing landed telemetry as daily tables of readings."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltyard.keys import SITE, SITE_DAY
+from voltyard.jobs.site_days import import_log
+from voltyard.keys import SITE_DAY
 from voltyard.operators.joins import stack
-from voltyard.operators.readings import feed_readings, filed_under, operating_date, rejection_reason, upsert_readings
-from voltyard.operators.sequences import number_rows
+from voltyard.operators.readings import (
+    feed_readings,
+    filed_readings,
+    filed_under,
+    may_hold_day,
+    operating_date,
+    rejected_rows,
+    required_columns,
+    settle_deliveries,
+    upsert_readings,
+)
 from voltyard.session import checkpoint, side_by_side
-from voltyard.sources.feeds import TELEMETRY, Feed
-from voltyard.sources.schema import InvalidInput
-from voltyard.sources.site_files import read_site_files
+from voltyard.sources.deliveries import CompactedDay
+from voltyard.sources.feeds import TELEMETRY, Feed, Landed
+from voltyard.sources.footers import has_nulls
+from voltyard.sources.tables import Table, Written, days_in
 from voltyard.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Readings from site files are numbered from here on, far above the numbers that the feeds give.
-FIRST_IMPORTED_ID = 2**62
-
 
 @dataclass(frozen=True)
 class Load:
@@ -38,69 +46,40 @@ class Load:
     tallies: DataFrame
 
 
-class _Delivery:
-    """A feed's landed rows, after one pass that has checked their files, counted them and set the rejects aside."""
-
-    def __init__(self, landed: DataFrame, feed: Feed, target_date: date | None):
-        if target_date:
-            landed = landed.where(filed_under(feed, target_date) | F.col("complaint").isNotNull())
-        self._landed, self._feed = landed.drop("complaint"), feed
-        filed = landed.withColumns({"op_date": operating_date(feed), "reason": rejection_reason(feed)})
-        reject = F.when(F.col("reason").isNotNull(), F.struct(*feed.schema)).alias("reject")
-        self._tally = checkpoint(filed.groupBy(*SITE_DAY, "complaint", "reason", reject).count())
-        self._days, complaint = self._tally.agg(F.collect_set("op_date"), F.min("complaint")).first()
-        if complaint:
-            raise InvalidInput(complaint)
-
-    def store(self, warehouse: Warehouse) -> Load:
-        feed, days, table = self._feed, self._days, warehouse.readings(self._feed)
-        readings = feed_readings(feed, self._landed).withColumn("merge_action", F.lit("kept"))
-        rejects = self._tally.where("reason IS NOT NULL")
-        rejects = rejects.select("reject.*", "op_date", "reason", F.explode(F.sequence(F.lit(1), "count")))
-        side_by_side(
-            warehouse.spark,
-            partial(table.replace_days, readings, days),
-            partial(warehouse.rejected_readings(feed).replace_days, rejects, days),
-        )
-        stored = checkpoint(table.read(days).groupBy(*SITE_DAY).agg(F.count("*").alias("stored")))
-        arrived = self._tally.selectExpr(*SITE_DAY, "count AS landed", "if(reason IS NULL, 0, count) AS rejected")
-        load = Load(feed, table.path, stored.agg(F.sum("stored")).first()[0] or 0, stack(arrived, stored))
-        log.info("stored %d %s readings of %d day(s) in %s", load.rows, feed.name, len(days), load.path)
-        return load
-
-
 def load_feed(landed: DataFrame, feed: Feed, warehouse: Warehouse, target_date: date | None = None) -> Load:
     """Store the readings of every day met in ``landed``, or of ``target_date`` only, replacing those days whole.
 
     Rows that cannot become readings are quarantined with the reason. The files of other days are not touched, and
-    neither is a target date for which nothing has landed.
+    neither is a target date for which nothing has landed. Readings imported from sites' own files count as landed.
     """
-    return _Delivery(landed.withColumn("complaint", F.lit(None).cast("string")), feed, target_date).store(warehouse)
+    return _load(landed, landed, feed, warehouse, target_date)
 
 
 def ingest(landing: str, warehouse: Warehouse, target_date: date | None = None) -> list[Load]:
-    """Load all three feeds as :func:`load_feed` does. Nothing is written unless every file has all its columns."""
-    spark = warehouse.spark
+    """Load all three feeds as :func:`load_feed` does. Nothing is written unless every file has all its columns.
 
-    def receive(feed: Feed) -> _Delivery:
-        return _Delivery(feed.read_with_complaints(spark, landing), feed, target_date)
+    Rows are read only from the files that can hold the target date, and rejects only from those that have nulls.
+    """
+    spark, days = warehouse.spark, target_date and [target_date]
+
+    def load(feed: Feed, landed: Landed) -> Load:
+        wanted = may_hold_day(feed, target_date) if target_date else F.lit(True)
+        suspects = landed.read(wanted & has_nulls(*required_columns(feed)), days)
+        return _load(landed.read(wanted, days), suspects, feed, warehouse, target_date, landed.site_file_days(days))
 
-    deliveries = side_by_side(spark, *(partial(receive, feed) for feed in TELEMETRY))
-    return side_by_side(spark, *(partial(delivery.store, warehouse) for delivery in deliveries))
+    checked = side_by_side(spark, *(partial(feed.landed, spark, landing) for feed in TELEMETRY))
+    return side_by_side(spark, *(partial(load, feed, landed) for feed, landed in zip(TELEMETRY, checked)))
 
 
 def ingest_report(loads: Sequence[Load]) -> DataFrame:
     """Account for every landed row, per feed, site and day: rejected, dropped as a repeat or superseded, or stored."""
-    landed, rejected, stored = (F.coalesce(F.sum(name), F.lit(0)) for name in ("landed", "rejected", "stored"))
-    return (
-        stack(*(load.tallies.withColumn("feed", F.lit(load.feed.name)) for load in loads))
-        .groupBy("feed", *SITE_DAY)
-        .agg(
-            landed.alias("rows_landed"),
-            rejected.alias("rows_rejected"),
-            (landed - rejected - stored).alias("rows_dropped"),
-            stored.alias("rows_stored"),
-        )
+    return stack(*(load.tallies.withColumn("feed", F.lit(load.feed.name)) for load in loads)).selectExpr(
+        "feed",
+        *SITE_DAY,
+        "landed AS rows_landed",
+        "rejected AS rows_rejected",
+        "landed - rejected - stored AS rows_dropped",
+        "stored AS rows_stored",
     )
 
 
@@ -109,16 +88,57 @@ def merge_readings(landed: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     warehouse.readings(feed).merge(feed_readings(feed, landed), partial(upsert_readings, feed=feed))
 
 
-def land_site_files(spark: SparkSession, folder: str, site_id: int, landing: str) -> None:
-    """Add a single site's own daily files to the fleet's landing folder, one site at a time.
+def compact_deliveries(feed: Feed, warehouse: Warehouse, first_open_day: date) -> list[CompactedDay]:
+    """Rid the streamed days before ``first_open_day`` of repeated and superseded rows, and gather them in few files.
 
-    Rows are numbered on from the last import, older files first. So the rows of a corrected file supersede those that
-    it had before, and a file that has not changed adds nothing.
+    The stream may be running meanwhile. A day is compacted again only after late rows have reached it.
     """
-    for feed, rows in [(feed, read_site_files(spark, folder, feed, site_id)) for feed in TELEMETRY]:
-        imported = feed.read_if_landed(spark, landing).where(F.col("reading_id") >= FIRST_IMPORTED_ID)
-        last_id = imported.agg(F.max("reading_id")).first()[0] or FIRST_IMPORTED_ID
-        new = checkpoint(rows.subtract(imported.where(F.col("site_id") == site_id).select(*rows.columns)))
-        numbered = number_rows(new, SITE, F.struct("received_at", F.to_date("ts")), rows.columns, "reading_id")
-        numbered = numbered.withColumn("reading_id", F.col("reading_id") + last_id).select(*feed.schema)
-        numbered.write.mode("append").parquet(feed.path(landing))
+    compacted = warehouse.deliveries(feed).compact(first_open_day, partial(settle_deliveries, feed=feed))
+    for day in compacted:
+        log.info("compacted %s of %s from %d files and %d rows to %d and %d", feed.name, *day)
+    return compacted
+
+
+def _load(
+    landed: DataFrame,
+    suspects: DataFrame,
+    feed: Feed,
+    warehouse: Warehouse,
+    target_date: date | None,
+    known_days: Collection[date] = (),
+) -> Load:
+    """``suspects`` include all rejects of ``landed``. The ``known_days`` are replaced even if they have no row."""
+    spark, table, quarantine = warehouse.spark, warehouse.readings(feed), warehouse.rejected_readings(feed)
+
+    def filed(rows: DataFrame) -> DataFrame:
+        wanted = rows.where(filed_under(feed, target_date)) if target_date else rows
+        return wanted.withColumn("op_date", operating_date(feed))
+
+    stored, rejected = side_by_side(
+        spark,
+        partial(_store_readings, filed(landed), feed, table),
+        partial(quarantine.replace_days, rejected_rows(filed(suspects), feed)),
+    )
+    days = {*stored.days, *rejected.days, *known_days}
+    table.clear_days(days - set(stored.days))
+    quarantine.clear_days(days - set(rejected.days))
+    log.info("stored %d %s readings of %d day(s) in %s", stored.rows, feed.name, len(days), table.path)
+
+    counts = stack(
+        table.read_folders(stored.folders).selectExpr(*SITE_DAY, "deliveries landed", "0 rejected", "1 stored"),
+        quarantine.read_folders(rejected.folders).selectExpr(*SITE_DAY, "1L landed", "1 rejected", "0 stored"),
+    )
+    tallies = counts.groupBy(*SITE_DAY).agg(*(F.sum(name).alias(name) for name in ("landed", "rejected", "stored")))
+    return Load(feed, table.path, stored.rows, checkpoint(tallies))
+
+
+def _store_readings(filed: DataFrame, feed: Feed, table: Table) -> Written:
+    if not import_log(table).exists():
+        return table.replace_days(filed_readings(filed, feed).withColumn("merge_action", F.lit("kept")))
+
+    def with_imported(stored: DataFrame) -> DataFrame:
+        imported = stored.where("merge_action = 'imported'").select(*filed.columns, F.lit(True).alias("is_imported"))
+        action = F.when(F.col("is_imported"), "imported").otherwise("kept")
+        return filed_readings(stack(filed, imported), feed).withColumn("merge_action", action)
+
+    return table.rewrite_days(days_in(filed), with_imported)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltyard.keys import RUN
 from voltyard.operators import payloads, weather
-from voltyard.operators.pulls import chosen_pull, in_utc, latest_pull, newer_pull, with_run
+from voltyard.operators.pulls import chosen_pull, in_utc, landed_pull, latest_pull, newer_pull, with_run
 from voltyard.session import checkpoint
 from voltyard.sources.feeds import FORECASTS, WEATHER_MEASURES
 from voltyard.sources.schema import InvalidInput, require_columns, require_rows
@@ -46,7 +46,7 @@ def extract_forecasts(landed: DataFrame, warehouse: Warehouse, strict: bool = Fa
         hours = payloads.forecast_hours(payloads.newest_valid(with_run(judged), RUN))
         filled = weather.fill_gaps(hours, RUN, order="hour_index")
         checked = filled.withColumn("temperature_out_of_range", weather.out_of_range(F.col("temperature_2m")))
-        return warehouse.weather_archive.merge(checked, lambda rows: payloads.hours_of_newest(rows, RUN))
+        return warehouse.weather_archive.merge(checked, lambda rows: payloads.hours_of_newest(rows, RUN), RUN)
 
 
 def _warn_of_flaws(valid: DataFrame) -> None:
@@ -68,6 +68,18 @@ def publish_estimates(snapshots: DataFrame, warehouse: Warehouse, run_id: str |
     require_columns(snapshots, FORECASTS.schema, "the raw forecast")
     pulls = chosen_pull(snapshots.select(*FORECASTS.schema), run_id)
     require_rows(pulls if run_id else snapshots, "the raw forecast")
+    _publish(pulls, warehouse)
+
+
+def refresh_estimates(landing: str, warehouse: Warehouse, run_id: str | None = None) -> None:
+    """Like :func:`publish_estimates`, from just those landed files that can hold the pulls."""
+    landed = FORECASTS.landed(warehouse.spark, landing)
+    pulls = landed_pull(landed, run_id)
+    require_rows(pulls if run_id else landed.files.footers.where("footer.rows > 0"), "the raw forecast")
+    _publish(pulls, warehouse)
+
+
+def _publish(pulls: DataFrame, warehouse: Warehouse) -> None:
     warehouse.processed_weather.overwrite(with_run(weather.estimate_solar(weather.fill_gaps(pulls))))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltyard.functions.clock import SAMPLING_MINUTES
-from voltyard.functions.numeric import strictly_between, total
+from voltyard.functions.numeric import all_present, strictly_between, total
 from voltyard.functions.physics import InverterCurve
-from voltyard.keys import SITE, SITE_DAY
+from voltyard.keys import SITE, SITE_DAY, SITE_INSTANT
 from voltyard.operators.sequences import runs
 from voltyard.operators.statistics import least_squares
 
@@ -57,6 +57,39 @@ def energy_and_rte(
     )
 
 
+def power_deliveries(landed: DataFrame) -> DataFrame:
+    """Per site and day, the set of its ``deliveries``: one per sample, and one more for each correction.
+
+    As the state of a stream, the set is the same for any order, batching and repetition of the rows.
+    """
+    timed = landed.where(all_present(*SITE_INSTANT)).withColumn("op_date", F.to_date("ts"))
+    return timed.groupBy(*SITE_DAY).agg(F.collect_set(F.struct("ts", "reading_id", POWER)).alias("deliveries"))
+
+
+def energy_of_deliveries(days: DataFrame, interval_minutes: float = SAMPLING_MINUTES) -> DataFrame:
+    """The figures of :func:`energy_and_rte` from each row of :func:`power_deliveries` alone, without a shuffle."""
+    ordered = F.col("ordered")
+
+    def is_last_of_sample(delivery: Column, place: Column) -> Column:
+        return ~F.get(ordered, place + 1)["ts"].eqNullSafe(delivery["ts"])
+
+    def energy(sign: int) -> Column:
+        zero, hours = F.lit(0.0), interval_minutes / 60
+        return F.aggregate("powers", zero, lambda so_far, power: so_far + F.greatest(sign * power, zero) * hours)
+
+    return (
+        days.select(*SITE_DAY, F.sort_array("deliveries").alias("ordered"))
+        .select(*SITE_DAY, F.filter(ordered, is_last_of_sample)[POWER].alias("powers"))
+        .select(
+            *SITE_DAY,
+            F.size("powers").cast("long").alias("samples"),
+            energy(1).alias("total_discharged_mwh"),
+            energy(-1).alias("total_charged_mwh"),
+        )
+        .withColumn("rte_percent", round_trip_efficiency(F.col("total_discharged_mwh"), F.col("total_charged_mwh")))
+    )
+
+
 def state_of_energy(
     readings: DataFrame, keys: Sequence[str] = SITE_DAY, interval_minutes: float = SAMPLING_MINUTES
 ) -> DataFrame:

@@ -25,9 +25,13 @@ def is_small(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if they are few. More are left to a shuffle join, whose hot keys Spark splits."""
-    return F.broadcast(rows) if is_small(rows) else rows
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if they are few. More are left to a shuffle join, whose hot keys Spark splits.
+
+    They are counted unless their ``count`` is known.
+    """
+    few = is_small(rows) if count is None else count <= MAX_BROADCAST_ROWS
+    return F.broadcast(rows) if few else rows
 
 
 def summary_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Choosing among the successive, overlapping pulls of a price or forecast service."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from voltyard.functions import clock
 from voltyard.keys import PULL, RUN, SITE
 from voltyard.operators.joins import broadcast_if_small, stack
-from voltyard.session import checkpoint
+from voltyard.session import checkpoint, observed
+from voltyard.sources.feeds import Landed
+from voltyard.sources.footers import covers
+
+RUN_LENGTH = timedelta(minutes=1)
 
 
 def pull_rows(landed: DataFrame) -> DataFrame:
@@ -39,14 +43,25 @@ def chosen_pull(landed: DataFrame, run_id: str | None = None) -> DataFrame:
     """One row per hour of each site's newest pull, or of its last pull in the given run."""
     if run_id is not None:
         start = clock.run_start(run_id)
-        end = start + timedelta(minutes=1)
+        end = start + RUN_LENGTH
         landed = landed.where((F.col("pulled_at") >= clock.instant(start)) & (F.col("pulled_at") < clock.instant(end)))
     return pull_rows(latest_pull(landed))
 
 
+def landed_pull(landed: Landed, run_id: str | None = None) -> DataFrame:
+    """Like :func:`chosen_pull`, but whole rows are read only from the files that can hold the chosen pulls."""
+    if run_id is not None:
+        return chosen_pull(landed.read(covers("pulled_at", [clock.run_start(run_id)], RUN_LENGTH)), run_id)
+    latest = landed.read().groupBy(*SITE).agg(F.max("pulled_at").alias("pulled_at"))
+    latest, (sites, days) = observed(latest, checkpoint, F.count("*"), F.collect_set(F.to_date("pulled_at")))
+    recent = landed.read(covers("pulled_at", (datetime.combine(day, time()) for day in days), timedelta(1)))
+    return pull_rows(recent.join(broadcast_if_small(latest, sites), list(PULL), "left_semi"))
+
+
 def with_run(rows: DataFrame) -> DataFrame:
-    """Add the minute stamp ``run_id`` and the ``run_date`` under which a pull is stored."""
-    return rows.withColumns({"run_id": clock.run_id("pulled_at"), "run_date": F.to_date("pulled_at")})
+    """Add the minute stamp ``run_id``, and the ``run_date`` and ``run_hour`` under which a pull is stored."""
+    folder = {"run_date": F.to_date("pulled_at"), "run_hour": F.hour("pulled_at")}
+    return rows.withColumns({"run_id": clock.run_id("pulled_at"), **folder})
 
 
 def run_snapshots(landed: DataFrame) -> DataFrame:

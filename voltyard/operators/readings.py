@@ -1,7 +1,7 @@
 """From landed telemetry rows to readings: one row per sample, whatever was repeated, resent or corrected."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,21 +12,25 @@ from voltyard.keys import MODULE, MODULE_TICK, SITE, SITE_DAY, SITE_INSTANT
 from voltyard.operators.joins import broadcast_if_small, is_small
 from voltyard.session import checkpoint
 from voltyard.sources.feeds import BATTERY, BATTERY_MEASURES, Feed
+from voltyard.sources.footers import covers, has_nulls
 
 LATE_AFTER_MINUTES = 60
-MERGE_ACTIONS = ("kept", "inserted", "updated")
+MERGE_ACTIONS = ("kept", "inserted", "updated", "imported")
+# Readings from sites' own files are numbered from here on, far above the numbers that the feeds give.
+FIRST_IMPORTED_ID = 2**62
 # The years with whose first moment device clocks start again after losing power.
 RESET_YEARS = (1970, 1980, 2000)
 
 
-def newest(rows: DataFrame, keys: Sequence[str], version: str = "reading_id") -> DataFrame:
+def newest(rows: DataFrame, keys: Sequence[str], version: str = "reading_id", *also: Column) -> DataFrame:
     """The row with the greatest ``version`` per key, nulls and all. Rows equal in version must be copies.
 
     Unlike a ranking window, an aggregate collapses copies before the shuffle, and with one ``max_by`` per
-    fixed-width column it needs no sort and reads only the columns that are used afterwards.
+    fixed-width column it needs no sort and reads only the columns that are used afterwards. Further aggregates over
+    all of a key's rows may be given as ``also``.
     """
     values = [F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values)
+    return rows.groupBy(*keys).agg(*values, *also)
 
 
 def site_readings(landed: DataFrame) -> DataFrame:
@@ -73,13 +77,37 @@ def feed_readings(feed: Feed, landed: DataFrame) -> DataFrame:
     return battery_readings(landed) if feed is BATTERY else site_readings(landed)
 
 
+def sample_keys(feed: Feed) -> tuple[str, ...]:
+    """What identifies a sample among the rows filed under their days."""
+    return (*(MODULE_TICK if feed is BATTERY else SITE_INSTANT), "op_date")
+
+
+def filed_readings(filed: DataFrame, feed: Feed) -> DataFrame:
+    """The readings of rows that have their ``op_date``, each with how many rows were sent for it: ``deliveries``."""
+    usable = filed.where(all_present(*required_columns(feed)))
+    samples = with_tick(usable) if feed is BATTERY else usable
+    return newest(samples, sample_keys(feed), "reading_id", F.count("*").alias("deliveries"))
+
+
+def rejected_rows(filed: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that cannot become readings, with the ``reason``."""
+    return filed.where(~all_present(*required_columns(feed))).withColumn("reason", rejection_reason(feed))
+
+
+def settle_deliveries(filed: DataFrame, feed: Feed) -> DataFrame:
+    """Each sample's reading, and one copy of every row that is of no sample. The rows keep all their values."""
+    rows = filed.withColumn("_reject", F.when(~all_present(*required_columns(feed)), F.col("reading_id")))
+    samples = with_tick(rows, ts=F.coalesce("ts", "received_at")) if feed is BATTERY else rows
+    return newest(samples, [*sample_keys(feed), "_reject"]).select(*filed.columns)
+
+
 def upsert_readings(candidates: DataFrame, feed: Feed) -> DataFrame:
     """Settle stored readings against incoming ones, which have no ``merge_action`` yet.
 
     An incoming reading is ``inserted`` if its sample is new, and ``updated`` if it supersedes the stored one.
     Otherwise the stored row stays as it is, so merging a batch a second time changes nothing.
     """
-    keys = (*(MODULE_TICK if feed is BATTERY else SITE_INSTANT), "op_date")
+    keys = sample_keys(feed)
     values = [name for name in candidates.columns if name not in (*keys, "merge_action")]
     stored_id = F.max(F.when(F.col("merge_action").isNotNull(), F.col("reading_id")))
     # Aggregating the text itself would force a sort.
@@ -94,10 +122,14 @@ def upsert_readings(candidates: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def required_columns(feed: Feed) -> tuple[str, ...]:
+    """What a landed row must have to become a reading."""
+    return ("ts", *(MODULE if feed is BATTERY else SITE))
+
+
 def rejection_reason(feed: Feed) -> Column:
     """Why a landed row cannot become a reading, or null if it can."""
-    required = ("ts", "rack_id", "battery_module_id") if feed is BATTERY else ("ts",)
-    return F.coalesce(*(F.when(F.col(name).isNull(), f"missing_{name}") for name in required))
+    return F.coalesce(*(F.when(F.col(name).isNull(), f"missing_{name}") for name in required_columns(feed)))
 
 
 def _day_lead_minutes(feed: Feed) -> float:
@@ -120,6 +152,17 @@ def filed_under(feed: Feed, day: date) -> Column:
     return sampled | (F.col("ts").isNull() & within_day("received_at", instant(day)))
 
 
+def may_hold_samples(feed: Feed, day: date) -> Column:
+    """Whether a file's footer allows for a sample of ``day``."""
+    return covers("ts", [datetime.combine(day, time()) - timedelta(minutes=_day_lead_minutes(feed))], timedelta(1))
+
+
+def may_hold_day(feed: Feed, day: date) -> Column:
+    """Whether a file's footer allows for a row that is :func:`filed_under` ``day``."""
+    untimed = has_nulls("ts") & covers("received_at", [datetime.combine(day, time())], timedelta(1))
+    return may_hold_samples(feed, day) | untimed
+
+
 def day_pruner(site_days: DataFrame) -> Callable[[DataFrame, Feed], DataFrame]:
     """A filter for landed feeds that spares a query which needs only some sites' days from shuffling the others.
 

@@ -11,7 +11,7 @@ from voltyard import serving
 from voltyard.jobs import market, telemetry, weather
 from voltyard.operators import assets, dashboard
 from voltyard.operators.pulls import chosen_pull
-from voltyard.operators.readings import day_pruner, feed_readings, filed_under
+from voltyard.operators.readings import day_pruner, feed_readings, filed_under, may_hold_samples
 from voltyard.operators.weather import estimate_solar
 from voltyard.plans import inputs
 from voltyard.plans.energy import ENERGY_AND_RTE_SQL
@@ -43,10 +43,16 @@ _PASSING_SQL = f"""(
 
 
 def _day_readings(spark: SparkSession, landing: str, day: date) -> list[DataFrame]:
-    """One day's environment, inverter and battery readings. Fails if a feed cannot be read."""
-    return [
-        feed_readings(feed, feed.read_checked(spark, landing).where(filed_under(feed, day))) for feed in feeds.TELEMETRY
-    ]
+    """One day's environment, inverter and battery readings, from the files whose footers allow for some.
+
+    Fails if a feed cannot be read, or if any of its files lacks a column.
+    """
+
+    def readings(feed: feeds.Feed) -> DataFrame:
+        candidates = feed.landed(spark, landing).read(may_hold_samples(feed, day), [day])
+        return feed_readings(feed, candidates.where(filed_under(feed, day)))
+
+    return side_by_side(spark, *(partial(readings, feed) for feed in feeds.TELEMETRY))
 
 
 def _requested_readings(requests: DataFrame, landing: str, *wanted: feeds.Feed) -> list[DataFrame]:
@@ -160,14 +166,10 @@ def site_dashboard(
 
 def serve_stored_dashboard(spark: SparkSession, landing: str) -> DataFrame:
     """Store the feeds and publish the outlook, then serve every request's whole page from those tables alone."""
-    warehouse, forecasts = inputs.scratch_warehouse(spark), feeds.FORECASTS.read_checked(spark, landing)
-    steps = [
-        partial(telemetry.ingest, landing, warehouse),
-        partial(market.publish_signals, feeds.PRICES.read_checked(spark, landing), warehouse),
-    ]
-    if not forecasts.isEmpty():
-        steps.append(partial(weather.publish_estimates, forecasts, warehouse))
-    side_by_side(spark, *steps)
+    warehouse, jobs = inputs.scratch_warehouse(spark), [telemetry.ingest, market.refresh_signals]
+    if not feeds.FORECASTS.read_checked(spark, landing).isEmpty():
+        jobs.append(weather.refresh_estimates)
+    side_by_side(spark, *(partial(job, landing, warehouse) for job in jobs))
     return serving.pages(warehouse, feeds.REQUESTS.read(spark, landing))
 
 

@@ -16,9 +16,9 @@ from voltyard.sources.feeds import AMBIENT_SENSORS, BATTERY, BATTERY_MEASURES, E
 _ENVIRONMENT_MEASURES = (*AMBIENT_SENSORS, "max_solar_radiation_w_m2", "grid_condition_ok")
 
 DELIVERIES_SQL = f"""(SELECT *, coalesce(sampled_at, received_at)::DATE AS op_date FROM (
-    SELECT 'battery' AS feed, {MODULE_SQL}, {TICK_SQL} AS sampled_at, reading_id, received_at FROM battery_telemetry
-    UNION ALL SELECT 'inverter', site_id, '', '', ts, reading_id, received_at FROM inverter_telemetry
-    UNION ALL SELECT 'environment', site_id, '', '', ts, reading_id, received_at FROM environment_telemetry))"""
+    SELECT 'battery' AS feed, {MODULE_SQL}, {TICK_SQL} AS sampled_at, ts, reading_id, received_at FROM battery_telemetry
+    UNION ALL SELECT 'inverter', site_id, '', '', ts, ts, reading_id, received_at FROM inverter_telemetry
+    UNION ALL SELECT 'environment', site_id, '', '', ts, ts, reading_id, received_at FROM environment_telemetry))"""
 
 
 def ingest_telemetry(spark: SparkSession, landing: str, day: date | None = None) -> DataFrame:

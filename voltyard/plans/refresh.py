@@ -26,7 +26,7 @@ ARCHIVE_MARKET_PULLS_SQL = f"""
 def refresh_market_signals(spark: SparkSession, landing: str, run_id: str | None = None) -> DataFrame:
     """The processed market table: charge, hold and discharge signals from each site's newest pull."""
     warehouse = inputs.scratch_warehouse(spark)
-    market.publish_signals(PRICES.read_checked(spark, landing), warehouse, run_id)
+    market.refresh_signals(landing, warehouse, run_id)
     return warehouse.processed_market.read().select("site_id", "ts", "run_id", "price_eur_mwh", "recommendation")
 
 
@@ -37,7 +37,7 @@ REFRESH_MARKET_SIGNALS_SQL = f"""
 def refresh_weather_estimates(spark: SparkSession, landing: str, run_id: str | None = None) -> DataFrame:
     """The processed weather table: the gap-filled solar estimate from each site's newest forecast."""
     warehouse = inputs.scratch_warehouse(spark)
-    weather.publish_estimates(FORECASTS.read_checked(spark, landing), warehouse, run_id)
+    weather.refresh_estimates(landing, warehouse, run_id)
     published = warehouse.processed_weather.read()
     return published.select("site_id", "ts", "run_id", *WEATHER_MEASURES, "global_radiation", "estimated_power_kw")
 

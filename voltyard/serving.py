@@ -1,6 +1,7 @@
 """Answering a dashboard from the warehouse alone: the stored days that it asks for, and the published outlook.
 
 Nothing here reads a landed feed or writes a table. A table that is absent has no rows, which empties its panels.
+A page is drawn from one version of each published table, whatever is published meanwhile.
 """
 
 from collections.abc import Sequence
@@ -66,23 +67,25 @@ def weather_panels(warehouse: Warehouse) -> DataFrame:
 
 def recommendations(warehouse: Warehouse, top: int = 2) -> DataFrame:
     """The most pressing recommendations for each site that has both published prices and a published forecast."""
-    conditions = strategy.current_conditions(warehouse.processed_market.read(), warehouse.processed_weather.read())
-    return strategy.top_recommendations(conditions, top)
+    return _recommendations(warehouse.processed_market.read(), warehouse.processed_weather.read(), top)
 
 
 def outlook_panels(warehouse: Warehouse) -> DataFrame:
     """One row per site with something published: its price signals, its weather peaks and its first two actions."""
+    signals, estimates = warehouse.processed_market.read(), warehouse.processed_weather.read()
     signal = F.col("recommendation")
-    market = (
-        warehouse.processed_market.read()
-        .groupBy(*SITE, F.col("run_id").alias("market_run_id"))
-        .agg(*(F.count_if(signal == name.upper()).alias(f"{name}_hours") for name in ("charge", "discharge")))
-    )
-    peaks = weather.weather_peaks(warehouse.processed_weather.read(), RUN).withColumnRenamed("run_id", "weather_run_id")
+    hours = (F.count_if(signal == name.upper()).alias(f"{name}_hours") for name in ("charge", "discharge"))
+    market = signals.groupBy(*SITE, F.col("run_id").alias("market_run_id")).agg(*hours)
+    peaks = weather.weather_peaks(estimates, RUN).withColumnRenamed("run_id", "weather_run_id")
     first, second = (F.max(F.when(F.col("action_no") == number, F.col("code"))) for number in (1, 2))
-    actions = recommendations(warehouse).groupBy(*SITE).agg(first.alias("first_action"), second.alias("second_action"))
+    advice = _recommendations(signals, estimates, top=2)
+    actions = advice.groupBy(*SITE).agg(first.alias("first_action"), second.alias("second_action"))
     return market.join(peaks, list(SITE), "full").join(actions, list(SITE), "full")
 
 
+def _recommendations(signals: DataFrame, estimates: DataFrame, top: int) -> DataFrame:
+    return strategy.top_recommendations(strategy.current_conditions(signals, estimates), top)
+
+
 def _requested_days(requests: DataFrame) -> KeyFilter:
     return KeyFilter(dashboard.with_requested_day(requests), "op_date", SITE)

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from voltyard.sources.folders import Folder
 
@@ -19,6 +19,11 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep their state for good, so it belongs on disk, and a batch should store only what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Read the nanosecond times of site files instead of refusing them.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
@@ -65,6 +70,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def observed(rows: DataFrame, action: Callable[[DataFrame], Result], *aggregates: Column) -> tuple[Result, list]:
+    """Run ``action`` on the rows, and take aggregates of them in passing, which costs no job and no second reading."""
+    observation = Observation()
+    result = action(rows.observe(observation, *(own.alias(str(place)) for place, own in enumerate(aggregates))))
+    # Where Spark finds that there are no rows, it drops the observing step along with them.
+    if not observation._jo.getRow().length():
+        return result, list(rows.limit(0).agg(*aggregates).first())
+    return result, list(observation.get.values())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session deals a shuffle, which its owner has chosen to suit the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

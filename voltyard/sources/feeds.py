@@ -1,16 +1,21 @@
 """The raw feeds, as they land: one Parquet file or folder of files per feed inside a landing folder."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltyard.functions.numeric import nan_as_null
+from voltyard.keys import SITE_INSTANT
 from voltyard.sources.folders import Folder
+from voltyard.sources.footers import FILE_STATE, CheckedFiles, listed_files
 from voltyard.sources.schema import InvalidInput, Schema, ddl, doubles, no_rows, require_columns
-from voltyard.sources.stand_ins import complaint, require_in_every_file, with_stand_ins
+from voltyard.sources.stand_ins import complaint, with_stand_ins
+from voltyard.sources.tables import Table
+from voltyard.sources.versions import VersionedTable
 
 AMBIENT_SENSORS = (
     "ambient_temp_sensor_01_c",
@@ -22,6 +27,7 @@ AMBIENT_SENSORS = (
 MAIN_SENSOR = AMBIENT_SENSORS[0]
 BATTERY_MEASURES = ("module_voltage_v", "rack_total_current_a", "module_temperature_c", "soc_percent")
 INVERTER_MEASURES = ("inverter_efficiency_percent", "active_power_output_mw", "reactive_power_mvar")
+MAIN_MEASURES = {"environment": MAIN_SENSOR, "inverter": "active_power_output_mw", "battery": "module_voltage_v"}
 WEATHER_MEASURES = ("temperature_2m", "cloudcover_percent", "direct_radiation_w_m2", "diffuse_radiation_w_m2")
 
 
@@ -36,32 +42,39 @@ class Feed:
     def path(self, landing: str) -> str:
         return f"{landing}/{self.location}"
 
+    def site_days(self, spark: SparkSession, landing: str) -> Table:
+        """Where a landing folder keeps the rows of sites' own daily files. All reading but a stream's includes them."""
+        schema = {**self.schema, "op_date": "date"}
+        return Table(spark, f"{landing}/site_days/{self.name}", schema, ("op_date",), SITE_INSTANT)
+
+    def day_index(self, spark: SparkSession, landing: str) -> VersionedTable:
+        """Where a landing folder keeps the ``days`` under which the rows of each file are filed, once it is indexed."""
+        schema = {**FILE_STATE, "days": "array<date>"}
+        return VersionedTable(spark, f"{landing}/day_index/{self.name}", schema, ("path",))
+
     def read(self, spark: SparkSession, landing: str) -> DataFrame:
-        return nan_as_null(spark.read.schema(ddl(self.schema)).parquet(self.path(landing)))
+        own = spark.read.schema(ddl(self.schema)).parquet(*self._own_paths(spark, landing))
+        return _with_site_days(own, self.site_days(spark, landing))
+
+    def landed(self, spark: SparkSession, landing: str) -> "Landed":
+        """Check the footer of every file. Fails if one lacks a column, which would otherwise be read as nulls."""
+        return Landed(spark, landing, self, self._checked(spark, self._own_paths(spark, landing)))
 
     def read_checked(self, spark: SparkSession, landing: str) -> DataFrame:
-        """Like :meth:`read`, but fail if any file lacks a column, which would otherwise be read as nulls."""
-        self._check_first_file(spark, landing)
-        return self.read_files(spark, [self.path(landing)])
+        """Like :meth:`read`, after the check of :meth:`landed`."""
+        return self.landed(spark, landing).read()
 
     def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """The rows of some of the feed's files, once the executors have found every column in each of them."""
-        require_in_every_file(spark, paths, self.schema, f"the {self.name} feed")
-        return nan_as_null(spark.read.schema(ddl(self.schema)).parquet(*paths))
-
-    def read_with_complaints(self, spark: SparkSession, landing: str) -> DataFrame:
-        """The rows, with a ``complaint`` if their file lacks a column: for a job that checks in a pass of its own."""
-        self._check_first_file(spark, landing)
-        return self._complaining(spark.read.schema(with_stand_ins(self.schema)).parquet(self.path(landing)))
+        """The rows of some of the feed's files, once every column has been found in each of them."""
+        return nan_as_null(self._checked(spark, paths).read())
 
     def files(self, spark: SparkSession, landing: str) -> DataFrame:
-        """The ``path``, ``length`` and time ``modified`` of each landed file, without opening any."""
-        listed = spark.read.format("binaryFile").load(self.path(landing))
-        return listed.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+        """The ``path``, ``length``, time ``modified`` and ``uri`` of each landed file, without opening any."""
+        return listed_files(spark, self.path(landing))
 
     def read_if_landed(self, spark: SparkSession, landing: str) -> DataFrame:
         """Like :meth:`read`, but give no rows if nothing has landed yet."""
-        landed = Folder(spark, self.path(landing)).exists()
+        landed = Folder(spark, self.path(landing)).exists() or self.site_days(spark, landing).exists()
         return self.read(spark, landing) if landed else no_rows(spark, self.schema)
 
     def stream(self, spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,6 +93,14 @@ class Feed:
         rows = self._complaining(reader.parquet(f"{landing}/{{{self.location}}}"))
         return rows.where(F.assert_true(F.isnull("complaint"), F.col("complaint")).isNull()).drop("complaint")
 
+    def _own_paths(self, spark: SparkSession, landing: str) -> list[str]:
+        """A feed may come from sites' files alone. Otherwise its own location must exist."""
+        alone = self.site_days(spark, landing).exists() and not Folder(spark, self.path(landing)).exists()
+        return [] if alone else [self.path(landing)]
+
+    def _checked(self, spark: SparkSession, paths: Sequence[str]) -> CheckedFiles:
+        return CheckedFiles(spark, paths, self.schema, f"the {self.name} feed")
+
     def _complaining(self, rows: DataFrame) -> DataFrame:
         # The stand-ins are taken out of the schema, or they would be written along with it.
         columns = (F.col(name).alias(name, metadata={}) for name in self.schema)
@@ -94,6 +115,34 @@ class Feed:
                 raise
 
 
+@dataclass(frozen=True)
+class Landed:
+    """All that has landed of a feed: its own checked files, and the days that came from sites' files."""
+
+    spark: SparkSession
+    landing: str
+    feed: Feed
+    files: CheckedFiles
+
+    def read(self, wanted: Column | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of the files whose footers meet ``wanted``, by default of all.
+
+        If only some ``days`` are needed, files that are known to have nothing of them are skipped as well.
+        """
+        index, ruled_out = self.feed.day_index(self.spark, self.landing), None
+        if days and index.exists():
+            unchanged = index.read().join(self.feed.files(self.spark, self.landing), list(FILE_STATE), "left_semi")
+            ruled_out = unchanged.where(~F.arrays_overlap("days", F.lit(list(days)))).select("path")
+        return _with_site_days(self.files.read(wanted, ruled_out), self.feed.site_days(self.spark, self.landing), days)
+
+    def site_file_days(self, among: Collection[date] | None = None) -> list[date]:
+        return [day for day in self.feed.site_days(self.spark, self.landing).days() if among is None or day in among]
+
+
+def _with_site_days(own: DataFrame, site_days: Table, days: Collection[date] | None = None) -> DataFrame:
+    return nan_as_null(own.unionByName(site_days.read(days).drop("op_date")) if site_days.exists() else own)
+
+
 def _telemetry(name: str, columns: Schema) -> Feed:
     schema = {"reading_id": "bigint", "site_id": "bigint", "ts": "timestamp_ntz", **columns}
     return Feed(name, f"{name}_telemetry.parquet", {**schema, "received_at": "timestamp_ntz"})
@@ -178,3 +227,5 @@ MODULE_LOG = Feed(
 SITE_LOG = Feed(
     "site log", "site_history.parquet", _LOG_RECORD | doubles("charged_mwh", "discharged_mwh", "outdoor_temperature_c")
 )
+
+FEEDS = (*TELEMETRY, SCANS, PRICES, FORECASTS, PAYLOADS, REQUESTS, INSPECTIONS, INSTALLATIONS, MODULE_LOG, SITE_LOG)

@@ -3,8 +3,15 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def few_input_files(rows: DataFrame, limit: int) -> list[str] | None:
+    """The paths of the files behind a frame, as a listing writes them; None if there are more than ``limit``."""
+    files = rows._jdf.inputFiles()
+    return [unquote(uri).replace(":///", ":/", 1) for uri in files] if len(files) <= limit else None
 
 
 class Folder:
@@ -13,7 +20,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._storage = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":
@@ -43,6 +50,20 @@ class Folder:
             stream.write(content)
         return location.toString()
 
+    def publish(self, name: str, content: bytes) -> None:
+        """Create a file that appears whole or not at all, and never in place of another."""
+        draft, final = f".{name}-{uuid.uuid4().hex}", self.child(name)
+        self.write(draft, content)
+        if final.exists() or not self._storage.rename(self.child(draft)._location, final._location):
+            raise FileExistsError(f"another writer has published {final.path}")
+
+    def tail(self, count: int | None = None) -> bytes:
+        """The last bytes of the file at this location, by default all of them."""
+        length = self._storage.getFileStatus(self._location).getLen()
+        with closing(self._storage.open(self._location)) as stream:
+            stream.seek(0 if count is None else max(length - count, 0))
+            return bytes(stream.readAllBytes())
+
     def temporary_child(self, prefix: str) -> "Folder":
         """Create a uniquely named folder that is removed when the application ends."""
         folder = self._new_child(prefix)

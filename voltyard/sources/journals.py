@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltyard.operators.joins import MAX_BROADCAST_ROWS
 from voltyard.session import checkpoint
-from voltyard.sources.tables import Table, days_in
+from voltyard.sources.tables import MAX_APPENDS, Table
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class Journal:
 
     entries: Table
     settle: Callable[[DataFrame], DataFrame]
-    max_appends: int = 36
+    max_appends: int = MAX_APPENDS
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, of all days or of some."""
@@ -31,15 +31,10 @@ class Journal:
 
     def append(self, rows: DataFrame) -> None:
         """Add entries. No stored file is touched, unless their day is due to be rewritten."""
-        days = days_in(rows, self._day) if self.entries.exists() else []
-        self.entries.append(rows)
+        days = self.entries.append(rows).days
         if due := [day for day in days if self.entries.writes_in(day) > self.max_appends]:
             self.entries.rewrite_days(due, self.settle)
 
-    @property
-    def _day(self) -> str:
-        return self.entries.partition_by[0]
-
 
 class KeyFilter:
     """Picks from daily tables the rows that have the ``day`` and the ``keys`` of a row of ``wanted``.

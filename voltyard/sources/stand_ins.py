@@ -1,27 +1,23 @@
-"""Finding the one file among many that lacks a column.
+"""Finding a file that lacks a column in a stream, whose files Spark chooses and opens by itself.
 
 Spark reads such a column as nulls, which cannot be told from missing values. Given a default for the column, it reads
-that instead, so a default that no real row has shows which files lack it, in the tasks and on any kind of storage.
+that instead, so a default that no real row has shows which files lack it, in the very pass that takes their rows.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from voltyard.sources.schema import InvalidInput, Schema, ddl
+from voltyard.sources.schema import Schema, ddl
 
 # For each type, a value at its far end that no feed uses.
 _STAND_INS = {
     "int": "-2147483021",
     "bigint": "-9223372036854775021L",
-    "float": "-3.4028021E38F",
     "double": "-1.797693134862021E308D",
     "string": "'\U0010ffff absent'",
     "array<string>": "array('\U0010ffff absent')",
     "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999021'",
-    "timestamp": "TIMESTAMP_LTZ '9999-12-30 23:59:59.999021Z'",
 }
 
 
@@ -34,24 +30,7 @@ def with_stand_ins(schema: Schema) -> StructType:
 
 def complaint(schema: Schema, what: str) -> Column:
     """For a row read :func:`with_stand_ins`, which columns its file lacks; null if none."""
-    tests = _tests(schema)
+    tests = {name: f"`{name}` <=> {_STAND_INS[kind]}" for name, kind in schema.items() if kind in _STAND_INS}
     lacking = F.concat_ws(", ", *(F.when(F.expr(test), name) for name, test in tests.items()))
     message = F.format_string("%s lacks the columns %s in %s", F.lit(what), lacking, "_metadata.file_path")
     return F.when(F.expr(" OR ".join(tests.values())), message)
-
-
-def require_in_every_file(spark: SparkSession, paths: Sequence[str], schema: Schema, what: str) -> None:
-    """Fail if any file lacks a column. Footers rule out the stand-ins of all but times, so only those are read."""
-    times = {name: kind for name, kind in schema.items() if kind.startswith("timestamp")}
-    others = {name: kind for name, kind in schema.items() if name not in times}
-    rows = spark.read.schema(with_stand_ins(schema)).parquet(*paths)
-    in_times, in_others = (
-        rows.where(" OR ".join(["false", *_tests(part).values()])).select(complaint(part or schema, what).alias("text"))
-        for part in (times, others)
-    )
-    if found := in_times.union(in_others).agg(F.min("text")).first()[0]:
-        raise InvalidInput(found)
-
-
-def _tests(schema: Schema) -> dict[str, str]:
-    return {name: f"`{name}` <=> {_STAND_INS[kind]}" for name, kind in schema.items() if kind in _STAND_INS}

@@ -1,16 +1,24 @@
-"""Stored Parquet tables and the ways of changing one, each safe to run again after a stop."""
+"""Stored daily Parquet tables and the ways of changing one, each safe to run again after a stop."""
 
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from voltyard.operators.joins import broadcast_if_small, stack
+from voltyard.session import checkpoint, observed
 from voltyard.sources.folders import Folder
 from voltyard.sources.schema import Schema, ddl, no_rows
 
+# A folder that this many writes have added files to is rewritten by the next.
+MAX_APPENDS = 36
+
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 # Spark names all files of one write after the same random id.
@@ -32,18 +40,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class Written(NamedTuple):
+    """The ``folders`` of a table that a write has filled and their ``rows``, as counted while writing."""
+
+    folders: set[str]
+    rows: int
+
+    @property
+    def days(self) -> list[date]:
+        return _days_of(self.folders)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with one writer at a time.
 
-    ``partition_by`` is empty or starts with a date column, the table's day. Files are sorted by ``sort_by``,
-    so that Parquet statistics let readers skip to a site.
+    ``partition_by`` starts with a date column, the table's day, and each set of its values has a *folder*. Files are
+    sorted by ``sort_by``, so that Parquet statistics let readers skip to a site.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
-    partition_by: tuple[str, ...] = ()
+    partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ("site_id",)
 
     def exists(self) -> bool:
@@ -51,92 +70,138 @@ class Table:
 
     def days(self) -> list[date]:
         """The days that have a folder in the table, oldest first."""
-        prefix = f"{self.partition_by[0]}="
         names = Folder(self.spark, self.path).names()
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return _days_of(name for name in names if name.startswith(f"{self.partition_by[0]}="))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or some days without listing the files of the others. An absent table has no rows."""
         if days is None:
-            paths = [self.path] if self.exists() else []
-        else:
-            paths = [self._day_path(day) for day in self.days() if day in days]
-        if not paths:
+            return self.read_folders([""] if self.exists() else [])
+        return self.read_folders([self._day_folder(day) for day in self.days() if day in days])
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows of existing folders, given by their paths within the table."""
+        if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders))).select(*self.schema)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace an unpartitioned table. The earlier content stays until the new one is fully computed."""
-        self._recover()
-        if self.exists():
-            self._write_through_stage(rows)
-        else:
-            self._write(rows)
+    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> Written:
+        """Replace the folders found in ``rows``, and empty those of ``days`` that it lacks. Others are untouched.
 
-    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
-        """Replace the days found in ``rows``, and empty those of ``days`` that it lacks. Others are untouched.
-
-        ``rows`` must not be derived from this table; use :meth:`merge` for that.
+        ``rows`` must not be derived from this table; use :meth:`rewrite_days` or :meth:`merge` for that.
         """
         self._recover()
-        # File names are unique to a write, so a day that still has one of its old files got no new rows.
-        old_files = {day: Folder(self.spark, self._day_path(day)).any_child() for day in self.days() if day in days}
-        self._write(rows)
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        for day, old_file in old_files.items():
-            if old_file and old_file.exists():
-                nothing.write.parquet(self._day_path(day), "overwrite")
-
-    def append(self, rows: DataFrame) -> None:
+        written = self._write(rows)
+        self.clear_days(set(days) - set(written.days))
+        return written
+
+    def clear_days(self, days: Iterable[date]) -> None:
+        """Leave some days without rows."""
+        self._clear(map(self._day_folder, days))
+
+    def append(self, rows: DataFrame) -> Written:
         """Add rows in new files. A run that is stopped may leave some of them behind."""
         self._recover()
-        self._write(rows, "append")
+        return self._write(rows, "append")
 
     def writes_in(self, day: date) -> int:
         """From how many writes the files of a day come."""
-        names = Folder(self.spark, self._day_path(day)).names()
-        return len({found[1] for name in names if (found := _WRITE_ID.match(name))})
+        return self._writes_in(self._day_folder(day))
 
-    def rewrite_days(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some days by ``change`` of their rows, which must keep a row for each of them."""
+    def rewrite_days(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> Written:
+        """Replace some days by ``change`` of their rows. A day of which it keeps no row stays as it is."""
         self._recover()
-        self._write_through_stage(change(self.read(days)))
+        return self._write_through_stage(change(self.read(days)))
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[date] | None:
-        """Upsert: store ``combine`` of the updates together with the stored rows of the days that they touch.
+    def merge(
+        self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ()
+    ) -> list[date]:
+        """Upsert: store ``combine`` of the updates together with the stored rows that they meet, and return their days.
 
-        Columns that only one side has are null on the other. ``combine`` must keep a row for every day, and must
-        give the same result when it meets updates that were merged before. Returns the days touched, if the table
-        has days.
+        Columns that only one side has are null on the other. ``combine`` must give the same result when it meets
+        updates that were merged before. If it treats rows of different ``keys`` apart, name them: a folder that has
+        none of the updates' keys yet then only gets a new file.
         """
         self._recover()
         if not self.exists():
-            self._write(combine(self.read().unionByName(updates, allowMissingColumns=True)))
-            return self.days() if self.partition_by else None
-        days = days_in(updates, self.partition_by[0]) if self.partition_by else None
-        if days != []:
-            self._write_through_stage(combine(self.read(days).unionByName(updates, allowMissingColumns=True)))
-        return days
+            return self._write(combine(stack(self.read(), updates))).days
+        groups = self._distinct(updates.select(*self.partition_by, *keys))
+        return self._upsert(updates, groups, lambda stored, new: combine(stack(stored, new)))
 
-    def _day_path(self, day: date) -> str:
-        return f"{self.path}/{self.partition_by[0]}={day}"
+    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> list[date]:
+        """Put ``rows`` in place of the stored rows of some groups, such as sites' days, and return the groups' days.
 
-    def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        ``groups`` has their keys and ``partition_by``. A group that ``rows`` lacks is withdrawn. Only the folders that
+        hold one of the groups already are rewritten.
+        """
+        self._recover()
+        groups = self._distinct(groups)
+        return self._upsert(rows, groups, lambda stored, new: stack(stored.join(groups, groups.columns, "anti"), new))
+
+    def _upsert(
+        self, rows: DataFrame, groups: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> list[date]:
+        """Should adding files be stopped halfway, the next run finds their groups stored and rewrites those folders."""
+        touched = self._folders_in(groups)
+        writes = {folder: self._writes_in(folder) for folder in touched if self._folder(folder).exists()}
+        stale = self._folders_in(self.read_folders(writes).join(groups, groups.columns, "left_semi"))
+        stale |= {folder for folder in writes if writes[folder] >= MAX_APPENDS}
+
+        def rows_of(folders: set[str]) -> DataFrame:
+            parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by)
+            return rows if folders == touched else rows.where(F.concat_ws("/", *parts).isin(sorted(folders)))
+
+        if stale:
+            written = self._write_through_stage(combine(self.read_folders(stale), rows_of(stale)))
+            self._clear(stale - written.folders)
+        if fresh := touched - stale:
+            self._write(combine(self.read_folders([]), rows_of(fresh)), "append")
+        return _days_of(touched)
+
+    @staticmethod
+    def _distinct(groups: DataFrame) -> DataFrame:
+        distinct, (count,) = observed(groups.distinct(), checkpoint, F.count("*"))
+        return broadcast_if_small(distinct, count)
+
+    def _folder(self, folder: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{folder}")
+
+    def _day_folder(self, day: date) -> str:
+        return f"{self.partition_by[0]}={day}"
+
+    def _folders_in(self, rows: DataFrame) -> set[str]:
+        return self._folders_of(rows.select(*self.partition_by).distinct().collect())
+
+    def _folders_of(self, partitions: Iterable[Row]) -> set[str]:
+        return {"/".join(f"{name}={own[name]}" for name in self.partition_by) for own in partitions if None not in own}
+
+    def _writes_in(self, folder: str) -> int:
+        return len({found[1] for name in self._folder(folder).names() if (found := _WRITE_ID.match(name))})
+
+    def _clear(self, folders: Iterable[str]) -> None:
+        for folder in filter(Folder.exists, map(self._folder, folders)):
+            no_rows(self.spark, self.schema).drop(*self.partition_by).write.parquet(folder.path, "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str = "overwrite") -> Written:
         # Rebalancing gathers small days into few files and splits a large day over many tasks.
         arranged = rows.select(*self.schema).hint("rebalance", *self.partition_by)
-        self._write_arranged(arranged, mode)
+        # Counted by the tasks that write, of which Spark takes each one's figures once even if it is run again.
+        figures = F.collect_set(F.struct(*self.partition_by)), F.count("*")
+        _, (partitions, count) = observed(arranged, partial(self._write_arranged, mode=mode), *figures)
+        return Written(self._folders_of(partitions), count)
 
     def _write_arranged(self, rows: DataFrame, mode: str = "overwrite") -> None:
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, list(self.partition_by))
 
-    def _write_through_stage(self, rows: DataFrame) -> None:
+    def _write_through_stage(self, rows: DataFrame) -> Written:
         """Swapping files is not atomic, so a complete copy of the new content is kept until the swap is over."""
         with self._stages().working_child("stage") as stage:
-            self._copy_in(stage)._write(rows)
+            written = self._copy_in(stage)._write(rows)
             stage.mark(_COMPLETE)
             self._publish(stage)
+        return written
 
     def _publish(self, stage: Folder) -> None:
         self._write_arranged(self._copy_in(stage).read())
@@ -155,3 +220,7 @@ class Table:
 
     def _copy_in(self, stage: Folder) -> "Table":
         return replace(self, path=f"{stage.path}/rows")
+
+
+def _days_of(folders: Iterable[str]) -> list[date]:
+    return sorted({date.fromisoformat(folder.partition("/")[0].partition("=")[2]) for folder in folders})

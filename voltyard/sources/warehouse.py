@@ -6,12 +6,15 @@ from pyspark.sql import SparkSession
 
 from voltyard.keys import MODULE, RACK_TICK, RUN, SITE, SITE_DAY, SITE_INSTANT
 from voltyard.operators import settling
-from voltyard.operators.readings import newest, site_readings
+from voltyard.operators.readings import newest
 from voltyard.sources import feeds
+from voltyard.sources.deliveries import DeliveryTable
 from voltyard.sources.feeds import BATTERY_MEASURES, WEATHER_MEASURES, Feed
+from voltyard.sources.footers import FILE_STATE
 from voltyard.sources.journals import Journal
 from voltyard.sources.schema import Schema, doubles
 from voltyard.sources.tables import Table
+from voltyard.sources.versions import VersionedTable
 
 _TIME = "timestamp_ntz"
 _SITE_INSTANT = {"site_id": "bigint", "ts": _TIME}
@@ -32,33 +35,29 @@ class Warehouse:
     """Names, schemas and layouts of the stored tables. Nothing is created until a job writes.
 
     Batch jobs own ``telemetry/``, ``raw/``, ``processed/``, ``reports/`` and ``quarantine/``. Streams own ``live/``
-    and ``checkpoints/``, so a stream and a batch job never write the same table.
+    and ``checkpoints/``, so a stream and a batch job never write the same table. The live tables that hold each site's
+    current state are dealt into ``site_buckets``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, site_buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        by_site = partial(self._versioned, buckets=site_buckets)
 
         # One price snapshot and one forecast per site and run. Times are as written, with their offset from UTC.
         offset = {"utc_offset_seconds": "bigint"}
-        self.market_archive = self._table("raw/market", _PRICE_SNAPSHOT | offset, "run_date", (*RUN, "ts"))
+        self.market_archive = self._archive("raw/market", _PRICE_SNAPSHOT | offset, "ts")
         forecast = {"run_id": "string", **doubles(*WEATHER_MEASURES), "temperature_out_of_range": "boolean"}
-        self.weather_archive = self._table(
-            "raw/weather", _PAYLOAD_HOUR | forecast | offset, "run_date", (*RUN, "hour_index")
-        )
+        self.weather_archive = self._archive("raw/weather", _PAYLOAD_HOUR | forecast | offset, "hour_index")
         rejected_payload = {**feeds.PAYLOADS.schema, "verdict": "string"}
         self.rejected_payloads = self._table("quarantine/payloads", rejected_payload, "run_date")
 
         signal = {**_PRICE_SNAPSHOT, "recommendation": "string"}
 
         # Each site's current signals and solar estimate. Times are in UTC, whichever job has published them.
-        self.processed_market = self._table("processed/market", signal, None, SITE_INSTANT)
-        self.processed_weather = self._table(
-            "processed/weather",
-            {**_SITE_INSTANT, "pulled_at": _TIME, "run_id": "string", **_SOLAR_ESTIMATE},
-            None,
-            SITE_INSTANT,
-        )
+        self.processed_market = self._versioned("processed/market", signal, SITE_INSTANT)
+        estimate = {**_SITE_INSTANT, "pulled_at": _TIME, "run_id": "string", **_SOLAR_ESTIMATE}
+        self.processed_weather = self._versioned("processed/weather", estimate, SITE_INSTANT)
 
         # The newest known value of each measure per site and hour, with the pulls that it came from.
         self.best_forecast = self._table(
@@ -73,9 +72,7 @@ class Warehouse:
             SITE_INSTANT,
         )
 
-        # The winning power reading of every sample, and the daily figures summed from them.
-        power = {**_SITE_INSTANT, "reading_id": "bigint", "active_power_output_mw": "double"}
-        self.live_power = Journal(self._table("live/power", power, "op_date"), site_readings)
+        # Each site's daily energy figures, by the batch that last revised them.
         figures = {
             "site_id": "bigint",
             "samples": "bigint",
@@ -99,7 +96,7 @@ class Warehouse:
         )
 
         # The newest reading of every module.
-        self.live_modules = self._table(
+        self.live_modules = by_site(
             "live/module_status",
             {
                 **_SITE_INSTANT,
@@ -109,7 +106,6 @@ class Warehouse:
                 "reading_id": "bigint",
                 **doubles(*BATTERY_MEASURES),
             },
-            None,
             MODULE,
         )
 
@@ -143,16 +139,13 @@ class Warehouse:
         )
 
         # The processed weather as the stream keeps it: the estimate from each site's newest valid response.
-        self.live_weather = self._table(
-            "live/weather", {**_PAYLOAD_HOUR, **_SOLAR_ESTIMATE}, None, (*SITE, "hour_index")
-        )
+        self.live_weather = by_site("live/weather", {**_PAYLOAD_HOUR, **_SOLAR_ESTIMATE}, (*SITE, "hour_index"))
         self.live_rejected_payloads = self._table("live/rejected_payloads", rejected_payload, "run_date")
 
         # Each site's newest price pull and forecast pull, and the recommendations drawn from them.
-        self.live_pulls = self._table(
-            "live/latest_pulls", {"feed": "string", **feeds.PRICES.schema, **feeds.FORECASTS.schema}, None
-        )
-        self.live_recommendations = self._table(
+        pull = {"feed": "string", **feeds.PRICES.schema, **feeds.FORECASTS.schema}
+        self.live_pulls = by_site("live/latest_pulls", pull)
+        self.live_recommendations = by_site(
             "live/recommendations",
             {
                 "site_id": "bigint",
@@ -163,13 +156,15 @@ class Warehouse:
                 "market_pulled_at": _TIME,
                 "weather_pulled_at": _TIME,
             },
-            None,
         )
 
     def readings(self, feed: Feed) -> Table:
-        """One reading per sample of a telemetry feed, in the form that the operators take."""
+        """One reading per sample of a telemetry feed, in the form that the operators take.
+
+        ``deliveries`` is how many rows for its sample the load that stored it has met; it is null after an upsert.
+        """
         tick = {"tick": _TIME} if feed is feeds.BATTERY else {}
-        schema = {**feed.schema, **tick, "merge_action": "string"}
+        schema = {**feed.schema, **tick, "deliveries": "bigint", "merge_action": "string"}
         return self._table(f"telemetry/{feed.name}", schema, "op_date", SITE_INSTANT)
 
     def rejected_readings(self, feed: Feed) -> Table:
@@ -178,19 +173,33 @@ class Warehouse:
     def report(self, name: str, schema: Schema) -> Table:
         return self._table(f"reports/{name}", schema, "op_date")
 
-    def deliveries(self, feed: Feed) -> Table:
-        """Every landed row of a telemetry feed. Read it whole: the list of committed files is at its root."""
-        return self._table(f"live/{feed.name}_deliveries", feed.schema, "op_date")
+    def deliveries(self, feed: Feed) -> DeliveryTable:
+        """Every streamed row of a telemetry feed, less the repeated and superseded ones of compacted days."""
+        return DeliveryTable(self.spark, f"{self.root}/live/{feed.name}_deliveries", {**feed.schema, "op_date": "date"})
 
-    def taken_files(self, feed: Feed) -> Table:
+    def taken_files(self, feed: Feed) -> VersionedTable:
         """The landed files of a feed that the hourly refresh has dealt with."""
-        file = {"path": "string", "length": "bigint", "modified": "bigint"}
-        return self._table(f"raw/taken_{feed.name}", file, None, ("path",))
+        return self._versioned(f"raw/taken_{feed.name}", FILE_STATE, ("path",))
+
+    def superseded_folders(self, keep: int = 2) -> list[str]:
+        """What compactions have replaced, and the rows of all but the last ``keep`` versions of each table."""
+        versioned = [table for table in vars(self).values() if isinstance(table, VersionedTable)]
+        versioned += map(self.taken_files, (feeds.PRICES, feeds.PAYLOADS))
+        replaced = [folder for feed in feeds.TELEMETRY for folder in self.deliveries(feed).superseded()]
+        return replaced + [folder for table in versioned for folder in table.superseded(keep)]
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream records its progress. It belongs with the stream's tables: keep or drop them together."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def _table(self, name: str, schema: Schema, day: str | None, sort_by: tuple[str, ...] = SITE) -> Table:
-        partition = {day: "date"} if day else {}
-        return Table(self.spark, f"{self.root}/{name}", {**schema, **partition}, tuple(partition), sort_by)
+    def _table(self, name: str, schema: Schema, day: str, sort_by: tuple[str, ...] = SITE) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", {**schema, day: "date"}, (day,), sort_by)
+
+    def _archive(self, name: str, schema: Schema, order: str) -> Table:
+        folders = {"run_date": "date", "run_hour": "int"}
+        return Table(self.spark, f"{self.root}/{name}", {**schema, **folders}, tuple(folders), (*RUN, order))
+
+    def _versioned(
+        self, name: str, schema: Schema, sort_by: tuple[str, ...] = SITE, buckets: int = 1
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, sort_by, buckets)

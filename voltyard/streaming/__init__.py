@@ -1,5 +1,6 @@
 """Streams that keep the warehouse's live tables current as files land.
 
-Corrections can arrive days late, so no watermark drops rows and no state is kept in executors. Each batch appends
-what it changes to stored tables, which settle to the same rows for any order, batching or replay of the input.
+Corrections can arrive days late, so no watermark drops rows. What a stream must remember is kept in Spark's state
+store or in stored tables. Each batch writes only what it changes, and the tables hold the same rows for any order,
+batching or replay of the input.
 """

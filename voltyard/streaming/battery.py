@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from voltyard.session import checkpoint
 from voltyard.sources.feeds import BATTERY, BATTERY_MEASURES, SCANS
 from voltyard.sources.journals import rows_touched_by
 from voltyard.sources.warehouse import Warehouse
-from voltyard.streaming.runner import StreamRunner
+from voltyard.streaming.runner import StreamRunner, of_batch
 
 
 def rack_spreads(runner: StreamRunner) -> StreamingQuery:
@@ -51,14 +51,14 @@ def thermal_alerts(runner: StreamRunner, threshold_sigma: float = THRESHOLD_SIGM
     """
     scans, alerts = runner.warehouse.live_scans, runner.warehouse.live_alerts
 
-    def update(batch: DataFrame, batch_id: Column) -> None:
-        scans.replace_days(batch.withColumn("batch_id", batch_id))
+    def update(batch: DataFrame, number: int) -> None:
+        scans.replace_days(of_batch(batch, number))
         scored = thermal_anomalies(rows_touched_by(batch, scans, STORED_INSTANT), threshold_sigma=threshold_sigma)
         raised = scored.where("is_thermal_anomaly").groupBy(*SCANS.schema, SCORE, "op_date")
         # An entry without copies supersedes an instant's earlier alerts even if it has none now.
         revised = rows_touched_by(batch, alerts.entries, SITE_INSTANT).select(*SITE_INSTANT, "op_date").distinct()
         entries = stack(raised.agg(F.count("*").alias("copies")), revised)
-        alerts.append(checkpoint(entries.withColumn("batch_id", batch_id)))
+        alerts.append(checkpoint(of_batch(entries, number)))
 
     rows = with_day_and_minute(measured(runner.read(SCANS)))
     return runner.start_numbered(rows, "thermal_alerts", update)

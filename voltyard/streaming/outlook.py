@@ -1,6 +1,6 @@
 """Live tables of the outlook: price signals, solar estimates and operating recommendations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,22 +16,25 @@ from voltyard.session import checkpoint
 from voltyard.sources.feeds import FORECASTS, PAYLOADS, PRICES
 from voltyard.sources.journals import rows_touched_by
 from voltyard.sources.tables import cached
-from voltyard.streaming.runner import StreamRunner
+from voltyard.streaming.runner import StreamRunner, of_batch
 
 
 def market_signals(runner: StreamRunner) -> StreamingQuery:
     """Keep the signals of every run. When more of a pull arrives, the thresholds and signals of its run are revised."""
     signals = runner.warehouse.live_signals
 
-    def update(batch: DataFrame, batch_id: Column) -> None:
+    def update(batch: DataFrame, number: int) -> None:
         touched = stack(batch, rows_touched_by(batch, signals.entries, RUN))
-        signals.append(checkpoint(signals_of_runs(touched).withColumn("batch_id", batch_id)))
+        signals.append(checkpoint(of_batch(signals_of_runs(touched), number)))
 
     return runner.start_numbered(with_run(runner.read(PRICES)), "market_signals", update)
 
 
 def weather_estimates(runner: StreamRunner) -> StreamingQuery:
-    """Keep the solar estimate of each site's newest valid response, and quarantine the invalid ones."""
+    """Keep the solar estimate of each site's newest valid response, and quarantine the invalid ones.
+
+    A batch rewrites only the buckets of the sites that it has a valid response for.
+    """
     warehouse = runner.warehouse
 
     def update(batch: DataFrame) -> None:
@@ -49,13 +52,17 @@ def _latest_pull_per_feed(rows: DataFrame) -> DataFrame:
 
 
 def recommendations(runner: StreamRunner) -> StreamingQuery:
-    """Keep each site's top recommendations. Its newest two pulls are kept too, since they may come in parts."""
+    """Keep each site's top recommendations. Its newest two pulls are kept too, since they may come in parts.
+
+    Both tables are dealt into the same buckets, so a batch reads and rewrites only those of its own sites.
+    """
     pulls, published = runner.warehouse.live_pulls, runner.warehouse.live_recommendations
 
     def update(batch: DataFrame) -> None:
-        pulls.merge(batch, _latest_pull_per_feed)
-        prices, forecasts = (pulls.read().where(F.col("feed") == feed.name) for feed in (PRICES, FORECASTS))
-        published.overwrite(top_recommendations(current_conditions(prices, estimate_solar(fill_gaps(forecasts)))))
+        buckets = pulls.merge(batch, _latest_pull_per_feed)
+        prices, forecasts = (pulls.read(buckets).where(F.col("feed") == feed.name) for feed in (PRICES, FORECASTS))
+        conditions = current_conditions(prices, estimate_solar(fill_gaps(forecasts)))
+        published.overwrite(top_recommendations(conditions), buckets)
 
     both = stack(*(runner.read(feed).withColumn("feed", F.lit(feed.name)) for feed in (PRICES, FORECASTS)))
     return runner.start(both, "recommendations", update)

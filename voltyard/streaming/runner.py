@@ -3,9 +3,9 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from voltyard.sources.feeds import Feed
 from voltyard.sources.warehouse import Warehouse
@@ -27,19 +27,22 @@ class StreamRunner:
     def read(self, feed: Feed) -> DataFrame:
         return feed.stream(self.warehouse.spark, self.landing, self.files_per_batch)
 
-    def writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """A writer that records its progress under ``name``."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return rows.writeStream.option("checkpointLocation", self.warehouse.checkpoint(name)).trigger(**trigger)
-
     def start(self, rows: DataFrame, name: str, update: Callable[[DataFrame], None]) -> StreamingQuery:
         """Call ``update`` with every batch. After a stop the last batch comes again, which must change nothing."""
         return self.start_numbered(rows, name, lambda batch, _: update(batch))
 
-    def start_numbered(self, rows: DataFrame, name: str, update: Callable[[DataFrame, Column], None]) -> StreamingQuery:
-        """Like :meth:`start`, but also pass the batch's number, which rises and is the same in a replay."""
-        writer = self.writer(rows, name)
-        return writer.foreachBatch(lambda batch, number: update(batch, F.lit(number).cast("long"))).start()
+    def start_numbered(self, rows: DataFrame, name: str, update: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Like :meth:`start`, but also pass the batch's number, which counts from 0 and is the same in a replay.
+
+        Progress is recorded under ``name``. If ``rows`` is an aggregate, a batch holds the keys that have changed.
+        """
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = rows.writeStream.option("checkpointLocation", self.warehouse.checkpoint(name)).trigger(**trigger)
+        return writer.outputMode("update").foreachBatch(update).start()
+
+
+def of_batch(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(number).cast("long"))
 
 
 def await_all(*streams: StreamingQuery) -> None:

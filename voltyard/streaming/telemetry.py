@@ -1,27 +1,28 @@
 """Live tables of the site-level feeds: deliveries, daily energy, power against irradiance, and signs of life."""
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltyard.functions.clock import minutes, seconds_between, with_day_and_minute
 from voltyard.keys import SITE, SITE_INSTANT, STORED_INSTANT
 from voltyard.operators import settling
-from voltyard.operators.energy import energy_and_rte
+from voltyard.operators.energy import energy_of_deliveries, power_deliveries
 from voltyard.operators.joins import stack
 from voltyard.operators.readings import operating_date
 from voltyard.operators.settling import HALVES, SILENT_AFTER_MINUTES
 from voltyard.session import checkpoint
 from voltyard.sources.feeds import ENVIRONMENT, INVERTER, Feed
 from voltyard.sources.journals import rows_touched_by
-from voltyard.streaming.runner import StreamRunner
+from voltyard.streaming.runner import StreamRunner, of_batch
 
 
 def deliveries(runner: StreamRunner, feed: Feed) -> StreamingQuery:
-    """Append every landed row of a feed to its daily table. The sink's own log makes each file count once."""
+    """Append every landed row of a feed to its daily table, each file once."""
     rows = runner.read(feed).withColumn("op_date", operating_date(feed))
-    writer = runner.writer(rows, f"{feed.name}_deliveries").format("parquet").partitionBy("op_date")
-    return writer.start(runner.warehouse.deliveries(feed).path)
+    return runner.start_numbered(rows, f"{feed.name}_deliveries", runner.warehouse.deliveries(feed).append_batch)
 
 
 def delivery_report(stored: DataFrame) -> DataFrame:
@@ -33,22 +34,24 @@ def delivery_report(stored: DataFrame) -> DataFrame:
     )
 
 
+def stored_copies(stored: DataFrame, first_open_day: date) -> DataFrame:
+    """Each reading of a delivery table: whether its day is ``closed``, and how many ``copies`` of it are stored."""
+    closed = (F.col("op_date") < first_open_day).alias("closed")
+    return stored.groupBy("reading_id", *SITE_INSTANT, "op_date", closed).agg(F.count("*").alias("copies"))
+
+
 def daily_energy(runner: StreamRunner) -> StreamingQuery:
     """Keep each site's daily energy figures current.
 
-    A correction must replace the reading it supersedes, so the readings are kept, and the days of just those sites
-    that a batch touches are summed again.
+    A correction must replace the reading it supersedes, however late it comes. So each site's day keeps its powers in
+    Spark's state store, which no watermark clears. A batch revises just the days that it touches, and reads no table.
     """
-    power, figures = runner.warehouse.live_power, runner.warehouse.live_energy
 
-    def update(batch: DataFrame, batch_id: Column) -> None:
-        arrived = checkpoint(power.settle(batch))
-        touched = power.settle(stack(arrived, rows_touched_by(arrived, power.entries, SITE)))
-        figures.append(checkpoint(energy_and_rte(touched).withColumn("batch_id", batch_id)))
-        power.append(arrived)
+    def update(days: DataFrame, number: int) -> None:
+        # Spark does not rebalance the output of a stream with state. A day has only one row per site.
+        runner.warehouse.live_energy.append(of_batch(energy_of_deliveries(days), number).repartition("op_date"))
 
-    readings = with_day_and_minute(runner.read(INVERTER)).select(*power.entries.schema)
-    return runner.start_numbered(readings, "daily_energy", update)
+    return runner.start_numbered(power_deliveries(runner.read(INVERTER)), "daily_energy", update)
 
 
 def power_irradiance(runner: StreamRunner) -> StreamingQuery:
