@@ -1,7 +1,9 @@
 """Main text extraction on made-up sites whose articles are known."""
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
 from html import escape, unescape
 
 import pytest
@@ -10,8 +12,9 @@ from tests.landing import values
 from tests.llm.corpus import frame, prose, with_clashing
 from voltyard.llm import style_tree
 from voltyard.llm.markup import Page
+from voltyard.llm.page_tree import page_tree
 from voltyard.llm.queries import main_texts, read_table
-from voltyard.llm.style_tree import extract_main_text
+from voltyard.llm.style_tree import extract_main_text, parse_pages, site_style_tree
 
 PAGES = "page_id long, url string, html string"
 
@@ -50,6 +53,7 @@ def blocks(html):
         ('a<script>x="</p><p>"</SCRIPT >b<style>p{}</style><title>t</title><!-- <p>c -->', ["ab"]),
         ('<p title="a>b" x=\'<\'>1 < 2 <3 > 0</p>', ["1 < 2 <3 > 0"]),
         ("a<svg><path/><text>b</text></svg>c<span class=ad>d<span>e</span>f</span>g", ["acg"]),
+        ("<pre>a <span class=comment># b</span><button>Copy</button></pre><code><b class=ad>c</b>", ["a # b", "c"]),
         ("</div></p>a<div", ["a"]),
         ("a<!-- never closed", ["a"]),
         ("<div>" * 5000 + "deep" + "</span>" * 5000, ["deep"]),
@@ -91,13 +95,13 @@ def test_a_block_is_template_only_where_its_own_site_repeats_it(spark):
     ]
 
 
-def test_an_article_in_several_containers_is_whole_and_fixtures_within_it_go(spark):
+def test_an_article_in_several_containers_is_whole_and_fixtures_at_its_edges_go(spark):
     dice, rows, expected = random.Random(23), [], []
     templates = [
         "<div class=post><h1>{}</h1><div class=lead>{}</div><div class=text><p>{}<p>{}</div></div><div class=z>Hi",
         "<div class=post><p class=first>{}<p class=lead>{}<p class=long>{}<p class=last>{}</div><div class=z>Hi</div>",
         "<div><a href=/>Home</a></div><div><div>{}</div><div>{}</div><div>{}</div><div>{}</div></div>",
-        "<p>Welcome, stranger<h1>{}</h1><p>{}<p>Please tell your friends about us.<p>{}<p>{}<p>Goodbye",
+        "<p>Welcome, stranger<h1>{}</h1><p>{}<p>{}<p>{}<p>Please tell your friends about us.<p>Goodbye",
     ]
     for site, template in enumerate(templates):
         for _ in range(12):
@@ -107,11 +111,85 @@ def test_an_article_in_several_containers_is_whole_and_fixtures_within_it_go(spa
     assert values(extract_main_text(frame(spark, PAGES, rows)), "text", by=["page_id"]) == expected
 
 
+# Pages and their articles. {0} is a title, {1} to {3} are paragraphs, {4} to {6} long comments, and {n} is a number.
+WHOLE = "{0}\n{1}\n{2}\n{3}"
+ARTICLES = {
+    "<article><h1>{0}</h1><h2>Ingredients</h2><p>{1}<div class=q><h2>Method</h2></div><p>{2}</article>": (
+        "{0}\nIngredients\n{1}\nMethod\n{2}"
+    ),
+    "<div class=z><h2>Summary</h2><p>{1}<p>Stir well.<p class=k>Then wait.<p>{2}</div>": (
+        "Summary\n{1}\nStir well.\nThen wait.\n{2}"
+    ),
+    "<h1>{0}</h1><p>{1}<p>The closing price was {n} euros.": "{0}\n{1}\nThe closing price was {n} euros.",
+    '<article class="post tag-cookies"><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article>': WHOLE,
+    '<h1>{0}</h1><div class="entry-content has-share-buttons"><p>{1}<p>{2}<p>{3}</div><div class=ad>{4}': WHOLE,
+    "<article><h1>{0}</h1><div class=social-wrap><p>{1}<p>{2}<p>{3}<div class=social>Like us</div></div>": WHOLE,
+    "<article><h1>{0}</h1><p>{1}<p>{2}<section id=related-work><p>{3}</section><section id=share>Pass it on": WHOLE,
+    '<article><h1>{0}</h1><p>{1}<pre><code><span class="token comment">{2}</span></code></pre><p>{3}': WHOLE,
+    "<h1>{0}</h1><p>{1}<ul><li><a href=a>One</a><li><a href=b>Two</a></ul><p>{2}<ul><li><a href=c>Home</a>": (
+        "{0}\n{1}\nOne\nTwo\n{2}"
+    ),
+    "<div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=kommentare><p>{4}<p>{5}<p>{6}</div>": WHOLE,
+    "<main><div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=k>{4}</div><div class=k>{5}</div>": WHOLE,
+    "<div class=b><h1>{0}</h1><p>{1}</div><div class=comments><p>{4}{4}{4}<p>{5}{5}{5}<p>{6}{6}{6}": "{0}\n{1}",
+    "<div class=sidebar><article><p>{4}<p>{5}</article></div><div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}": WHOLE,
+}
+
+
+@pytest.mark.parametrize("pages_per_host", [2, 9, 10, 60])
+def test_names_and_repetition_cost_no_article_its_text_whatever_the_number_of_pages(spark, pages_per_host):
+    dice, rows, expected = random.Random(24), [], []
+    for site, (html, article) in enumerate(ARTICLES.items()):
+        for number in range(100, 100 + pages_per_host):
+            texts = [prose(dice, words) for words in (4, 30, 30, 30, 120, 120, 120)]
+            rows.append((len(rows), f"https://site{site}.test", html.format(*texts, n=number)))
+            expected.append(article.format(*texts, n=number))
+    assert values(extract_main_text(frame(spark, PAGES, rows)), "text", by=["page_id"]) == expected
+
+
+def test_many_copies_of_a_page_count_once_even_if_their_adverts_differ(spark):
+    dice = random.Random(25)
+    articles = [[prose(dice, words) for words in (3, size, size)] for size in (10, 300, 300, 300, 300, 300)]
+    articles += [articles[0]] * 60
+    html = "<div class=ad>{}</div><div class=b><h1>{}</h1><p>{}<p>{}</div>"
+    rows = [(n, "https://one.test", html.format(prose(dice, 5), *lines)) for n, lines in enumerate(articles)]
+    found = values(extract_main_text(frame(spark, PAGES, rows)), "text", by=["page_id"])
+    assert found == list(map("\n".join, articles))
+
+
+def test_importances_equal_those_of_a_style_tree_built_in_plain_python(spark):
+    dice = random.Random(26)
+    stock = [prose(dice, 6) for _ in range(4)]
+    htmls = []
+    for _ in range(25):
+        body = "".join(f"<p>{prose(dice, 9)}" for _ in range(dice.randint(1, 4))) + f"<p>{dice.choice(stock)}"
+        htmls.append(TEMPLATES["bare.test"].format(title=prose(dice, 3), body=body, other=dice.choice(stock)))
+    styles, texts, counts = defaultdict(Counter), defaultdict(Counter), defaultdict(Counter)
+    for nodes, page_blocks, _ in (page_tree(Page(html)) for html in htmls):
+        for node in nodes:
+            styles[node["path"]][node["style"]] += 1
+            counts[node["path"]].update(chars=node["chars"], links=node["link_chars"])
+        for path, text in {(block[0], block[-1]) for block in page_blocks}:
+            texts[path][text] += 1
+
+    rows = [(number, "https://one.test", html) for number, html in enumerate(htmls + htmls[:5])]
+    tree = site_style_tree(parse_pages(frame(spark, PAGES, rows))).collect()
+    assert {node.path for node in tree} == set(styles)
+    for node in tree:
+        pages, chars = styles[node.path].total(), max(counts[node.path]["chars"], 1)
+        entropy = -sum(uses / pages * math.log(uses / pages, pages) for uses in styles[node.path].values())
+        spread = sum(len(text) * uses / chars * math.log(uses, pages) for text, uses in texts[node.path].items())
+        unlinked = (counts[node.path]["chars"] - counts[node.path]["links"]) / chars
+        assert node.presentation == pytest.approx(entropy * (1 - 0.9 ** len(styles[node.path])), abs=1e-8)
+        assert node.content == pytest.approx((1 - spread * (pages - 1) / (pages - 0.5)) * unlinked, abs=1e-8)
+
+
 def test_odd_pages(spark):
     long_text = prose(random.Random(18), 200_000)
     htmls = {None: "", "": "", "<nav>Only a menu</nav>": "", "plain 😀": "plain 😀", f"<p>{long_text}": long_text}
     htmls["<div><a href=/>Home</div><a name=top><p>Never closed"] = "Never closed"
     htmls["<p>For more, see<p><a href=x>this</a><p>and judge.<p><a href=y>Up</a>"] = "For more, see\nthis\nand judge."
+    htmls["<article class=a>The first of a tie</article><article class=b>The other of a tie"] = "The first of a tie"
     rows = [(number or None, f"not an address {number}", html) for number, html in enumerate(htmls)]
     found = values(extract_main_text(frame(spark, PAGES, rows)), "url", "text", "n_chars")
     assert found == [(url, htmls[html], len(htmls[html])) for _, url, html in rows]

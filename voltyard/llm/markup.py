@@ -27,14 +27,20 @@ NOISE_ELEMENTS = frozenset(
 )
 NOISE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 NOISE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies
+    copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+# Words by which they mark the article, and those that begin a name which only describes it, as ``has-sidebar`` does.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+DESCRIBING_WORDS = frozenset("category has no tag topic with without".split())
 
-# What the markup says of an element: not the article, nothing, the article, or a list or table that may be part of it.
-NOISE, PLAIN, MAIN, LISTING = range(4)
+# What the markup says of an element: not the article, nothing, the article, or a list, table or paragraph within it.
+NOISE, PLAIN, MAIN, LISTING, PARAGRAPH = range(5)
+# An element's *prior* is the weight of its text: none if it is surely noise, little if it is named so, and half if the
+# name may as well be about the article. A site's evidence can outweigh all but the first.
+SURELY, NAMED, DOUBTFUL = 0.0, 0.1, 0.5
 # Elements nested deeper than this are read as if they stood side by side, as browsers do. Their text is kept.
 MAX_DEPTH = 256
 
@@ -58,21 +64,24 @@ class Container:
     parent: int
     name: str
     hint: int
+    prior: float = 1.0
     children: list[str] = field(default_factory=list)
     has_title: bool = False
 
 
 class Block(NamedTuple):
+    """``heading`` is the level of the heading that the block is in: 1 for a title, and 0 for none."""
+
     container: int
     text: str
     link_chars: int
-    is_title: bool
+    heading: int
 
 
 class _Element(NamedTuple):
     tag: str
     container: int
-    in_title: bool
+    heading: int
 
 
 class Page:
@@ -86,7 +95,8 @@ class Page:
         self.containers = [Container(-1, "", PLAIN)]
         self.blocks: list[Block] = []
         self.language: str | None = None
-        self._open = [_Element("", 0, False)]
+        self._open = [_Element("", 0, 0)]
+        self._in_code = False
         self._parts: list[str] = []
         self._link_chars, self._link_holder = 0, None
         self._muted: list[str] = []
@@ -126,13 +136,22 @@ class Page:
         """Inline elements do not end a block. The text of one that is marked as noise is left out of it."""
         if tag == "a":
             self._link_holder = self._open[-1] if not closing and "href" in attributes.lower() else None
+        if tag == "code":
+            self._in_code = not closing
         if closing:
             if tag in self._muted[-1:]:
                 self._muted.pop()
         elif tag not in VOID and not attributes.endswith("/"):
-            if tag in self._muted[-1:] or _describe(tag, attributes)[1] == NOISE:
+            if tag in self._muted[-1:] or self._describe(tag, attributes)[1] == NOISE:
                 self._muted.append(tag)
 
+    def _describe(self, tag: str, attributes: str) -> tuple[str, int, float]:
+        """Within program code, names such as ``comment`` say how to colour the text, and not that it is noise."""
+        described = _describe(tag, attributes)
+        if described[1] == NOISE and (self._in_code or any(element.tag == "pre" for element in self._open)):
+            return _describe(tag, "")
+        return described
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in FRAME or tag == "meta":
             self.language = self.language or _declared_language(tag, attributes)
@@ -144,15 +163,15 @@ class Page:
             return
         while self._open[-1].tag == "p" or tag in ENDED_BY.get(self._open[-1].tag, ()) or len(self._open) > MAX_DEPTH:
             self._open.pop()
-        _, container, in_title = self._open[-1]
-        name, hint = _describe(tag, attributes)
+        _, container, heading = self._open[-1]
+        name, hint, prior = self._describe(tag, attributes)
         if tag == "header" and any(self.containers[outer.container].hint == MAIN for outer in self._open):
-            hint = _describe("div", attributes)[1]
+            _, hint, prior = _describe("div", attributes)
         self.containers[container].children.append(name)
-        if hint != PLAIN or not (tag in HEADINGS or tag in PROSE and name == tag):
-            self.containers.append(Container(container, name, hint))
+        if prior < 1 or hint == MAIN or not (tag in HEADINGS or tag in PROSE and name == tag):
+            self.containers.append(Container(container, name, hint, prior))
             container = len(self.containers) - 1
-        self._open.append(_Element(tag, container, in_title or tag == "h1"))
+        self._open.append(_Element(tag, container, heading or (int(tag[1]) if tag in HEADINGS else 0)))
 
     def _close(self, tag: str) -> None:
         if tag in FRAME or self._within_drawing() and all(element.tag != tag for element in self._open):
@@ -169,12 +188,13 @@ class Page:
 
     def _end_block(self) -> None:
         self._muted.clear()
+        self._in_code = False
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            _, container, in_title = self._open[-1]
-            self.blocks.append(Block(container, text, min(self._link_chars, len(text)), in_title))
-            self.containers[container].has_title |= in_title
+            _, container, heading = self._open[-1]
+            self.blocks.append(Block(container, text, min(self._link_chars, len(text)), heading))
+            self.containers[container].has_title |= heading == 1
         self._parts.clear()
         self._link_chars = 0
 
@@ -183,8 +203,8 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
-def _describe(tag: str, source: str) -> tuple[str, int]:
-    """An element's name in the style tree, and what its markup says about it."""
+def _describe(tag: str, source: str) -> tuple[str, int, float]:
+    """An element's name in the style tree, and the hint and the prior that its markup gives it."""
     if not source:
         return _name_and_hint(tag, "", "", "", False)
     attributes = _attributes(source)
@@ -193,17 +213,36 @@ def _describe(tag: str, source: str) -> tuple[str, int]:
 
 
 @lru_cache(maxsize=10_000)
-def _name_and_hint(tag: str, classes: str, identifier: str, role: str, hidden: bool) -> tuple[str, int]:
+def _name_and_hint(tag: str, classes: str, identifier: str, role: str, hidden: bool) -> tuple[str, int, float]:
     # The id of a heading or a phrase is an anchor made of its own words, and says nothing about the layout.
-    labels = sorted(classes.split()) + ([] if tag in HEADINGS or tag in INLINE else identifier.split())
+    anchors = [] if tag in HEADINGS or tag in INLINE else identifier.split()
+    labels = sorted(classes.split()) + anchors
     # Numbers are left out of the name, so that post-17 and post-18 are the same part of a site.
     name = " ".join([tag, *(re.sub(r"\d+", "", label) for label in labels)])
-    words = {word.lower().rstrip("0123456789") for label in labels for word in _NAME_WORD.findall(label)}
-    if hidden or tag in NOISE_ELEMENTS or role.lower() in NOISE_ROLES or words & NOISE_WORDS:
-        return name, NOISE
+    if hidden or tag in NOISE_ELEMENTS or role.lower() in NOISE_ROLES:
+        return name, NOISE, SURELY
+    prior = _prior(labels, anchors if tag == "section" else [])
+    if prior < DOUBTFUL:
+        return name, NOISE, prior
     if tag in ("article", "main") or role.lower() in ("article", "main"):
-        return name, MAIN
-    return name, LISTING if name in LISTS_AND_TABLES else PLAIN
+        return name, MAIN, prior
+    return name, LISTING if name in LISTS_AND_TABLES else PARAGRAPH if tag in PROSE else PLAIN, prior
+
+
+def _prior(labels: list[str], subjects: list[str]) -> float:
+    """The least weight that any label gives an element. ``subjects`` are the labels that may name what it is about."""
+    parts = {label: [word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(label)] for label in labels}
+    marks = [label for label in labels if not (NOISE_WORDS | COMMENT_WORDS).isdisjoint(parts[label])]
+    called_article = any(ARTICLE_WORDS.intersection(parts[label]) for label in labels if label not in marks)
+
+    def weight(label: str) -> float:
+        if parts[label][0] in DESCRIBING_WORDS:
+            return DOUBTFUL
+        if COMMENT_WORDS.intersection(parts[label]):
+            return SURELY
+        return DOUBTFUL if called_article or label in subjects else NAMED
+
+    return min(map(weight, marks), default=1.0)
 
 
 def _declared_language(tag: str, source: str) -> str | None:

@@ -6,70 +6,80 @@ from collections import Counter
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from voltyard.llm.markup import LISTS_AND_TABLES, NOISE, PLAIN, Block, Container, Page
+from voltyard.llm.markup import LISTS_AND_TABLES, NOISE, PARAGRAPH, PLAIN, Container, Page
 
 # What every page of a layout has in common at a node, and what is each page's own.
-SHAPE = {"path": pa.int64(), "parent": pa.int64(), "hint": pa.int64(), "titled": pa.bool_()}
-FIGURES = dict.fromkeys(("style", "blocks", "chars", "link_chars"), pa.int64())
-BLOCK = {**dict.fromkeys(("path", "feature", "chars"), pa.int64()), "is_title": pa.bool_(), "text": pa.string()}
-PAGE_TREE = pa.struct({"nodes": pa.list_(pa.struct(SHAPE | FIGURES)), "blocks": pa.list_(pa.struct(BLOCK))})
+SHAPE = {"path": pa.int64(), "parent": pa.int64(), "hint": pa.int64(), "prior": pa.float64(), "titled": pa.bool_()}
+COUNTS = ("containers", "blocks", "headings", "chars", "link_chars")
+FIGURES = dict.fromkeys(("style", *COUNTS), pa.int64())
+BLOCK = {
+    **dict.fromkeys(("path", "feature", "chars"), pa.int64()),
+    **dict.fromkeys(("is_title", "is_heading"), pa.bool_()),
+    "text": pa.string(),
+}
+# Pages have the same ``wording`` if they differ only in numbers and in what their markup calls noise.
+PAGE_TREE = pa.struct(
+    {"nodes": pa.list_(pa.struct(SHAPE | FIGURES)), "blocks": pa.list_(pa.struct(BLOCK)), "wording": pa.int64()}
+)
 
 # Without a class or an id, these elements are told apart by their place among their like, up to the given number.
 PLACED = LISTS_AND_TABLES | {"center", "div"}
 MAX_PLACES = 8
 # A block with this share of its text in links counts as all links.
 MENU_SHARE = 0.8
+# The lowest bits of a block's feature tell apart blocks that differ only in a few digits, as in a date.
+DIGIT_BITS = 15
 
 _DIGITS = re.compile(r"[0-9]+")
 
 
 def page_trees(htmls: pa.Array) -> pa.Array:
-    return pa.array([_nodes_and_blocks(Page(html)) for html in htmls.to_pylist()], PAGE_TREE)
+    return pa.array([page_tree(Page(html)) for html in htmls.to_pylist()], PAGE_TREE)
 
 
-def _hash(text: str, seed: int = 0) -> int:
-    return xxh3_64_intdigest(text.encode(), seed) >> 1
-
-
-def _feature(text: str, path: int) -> int:
-    """48 bits that stand for a block at a node. A few digits among words, as in a date, do not make it another."""
-    words = _DIGITS.sub("", text)
-    return _hash(words if 2 * len(words) > len(text) else text, path) >> 15
-
-
-def _nodes_and_blocks(page: Page) -> tuple[list[dict], list[tuple]]:
-    """Containers with the same path are one node."""
+def page_tree(page: Page) -> tuple[list[dict], list[tuple], int]:
+    """Containers with the same path are one node. Blocks that are all links form a node of their own within theirs."""
     nodes: dict[int, dict] = {}
 
-    def node_at(parent: int | None, name: str, hint: int) -> dict:
-        path = _hash(f"{hint} {name}", parent or 0)
-        blank = {"path": path, "parent": parent, "hint": hint, "titled": False, **dict.fromkeys(FIGURES, 0)}
-        return nodes.setdefault(path, blank)
+    def node_at(parent: int | None, name: str, hint: int, prior: float) -> dict:
+        path = _hash(f"{hint} {prior} {name}", parent or 0)
+        if path not in nodes:
+            nodes[path] = {"path": path, "parent": parent, "hint": hint, "prior": prior, "titled": False}
+            nodes[path] |= dict.fromkeys(FIGURES, 0)
+        return nodes[path]
 
-    own: list[dict] = []
-    for container, name, hint in zip(page.containers, _names(page.containers), _hints(page)):
-        node = node_at(own[container.parent]["path"] if own else None, name, hint)
+    own, noisy = [], []
+    for container, name, mark in zip(page.containers, _names(page.containers), _marks(page)):
+        node = node_at(own[container.parent]["path"] if own else None, name, *mark)
         node["style"] = _hash("<".join(container.children), node["style"])
         node["titled"] |= container.has_title
+        node["containers"] += 1
+        noisy.append(node["hint"] == NOISE or bool(own) and noisy[container.parent])
         own.append(node)
-    blocks = []
-    for (container, text, link_chars, is_title), in_menu in zip(page.blocks, _menus(page.blocks)):
-        node = node_at(own[container]["path"], "a", PLAIN) if in_menu else own[container]
+    blocks, wording = [], 0
+    for container, text, link_chars, heading in page.blocks:
+        node, is_title = own[container], heading == 1
+        if not is_title and link_chars >= MENU_SHARE * len(text):
+            node = node_at(node["path"], "a", PARAGRAPH, 1.0)
         node["blocks"] += 1
+        node["headings"] += heading > 0
         node["chars"] += len(text)
         node["link_chars"] += 0 if is_title else link_chars
-        blocks.append((node["path"], _feature(text, node["path"]), len(text), is_title, text))
-    return list(nodes.values()), blocks
+        feature = _feature(text, node["path"])
+        blocks.append((node["path"], feature, len(text), is_title, heading > 1, text))
+        wording += 0 if noisy[container] else feature >> DIGIT_BITS
+    return list(nodes.values()), blocks, wording % 2**63
 
 
-def _menus(blocks: list[Block]) -> list[bool]:
-    """Which blocks are menus, whatever holds them: those that are all links, unless alone between two paragraphs."""
-    linked = [not block.is_title and block.link_chars >= MENU_SHARE * len(block.text) for block in blocks]
-    holders = [None, *(None if is_link else block.container for block, is_link in zip(blocks, linked)), None]
-    return [
-        is_link and not before == block.container == after
-        for block, is_link, before, after in zip(blocks, linked, holders, holders[2:])
-    ]
+def _hash(text: str, seed: int = 0) -> int:
+    return xxh3_64_intdigest(text.encode(), seed) >> 1
+
+
+def _feature(text: str, path: int) -> int:
+    words = _DIGITS.sub("", text)
+    if len(words) == len(text) or 2 * len(words) <= len(text):
+        return _hash(text, path) >> DIGIT_BITS << DIGIT_BITS
+    return _hash(words, path) >> DIGIT_BITS << DIGIT_BITS | _hash(text) % 2**DIGIT_BITS
 
 
 def _names(containers: list[Container]) -> list[str]:
@@ -82,21 +92,21 @@ def _names(containers: list[Container]) -> list[str]:
     return names
 
 
-def _hints(page: Page) -> list[int]:
-    """What the markup says of each container.
+def _marks(page: Page) -> list[tuple[int, float]]:
+    """The hint and the prior of each container.
 
-    A mark of noise is void on a wrapper of the page, such as a form or a ``has-sidebar`` around everything: one that
-    holds most of the text, and the title or the ``main`` element.
+    A mark of noise is void on a wrapper of the page, such as a form around everything: one that holds most of the
+    text, and the title or the ``main`` element.
     """
     chars = [0] * len(page.containers)
     leads = [container.has_title or container.name.partition(" ")[0] == "main" for container in page.containers]
     for block in page.blocks:
-        chars[block.container] += 0 if block.is_title else len(block.text) - block.link_chars
+        chars[block.container] += 0 if block.heading == 1 else len(block.text) - block.link_chars
     for number in range(len(chars) - 1, 0, -1):
         parent = page.containers[number].parent
         chars[parent] += chars[number]
         leads[parent] |= leads[number]
     return [
-        PLAIN if container.hint == NOISE and lead and 2 * own > chars[0] else container.hint
+        (PLAIN, 1.0) if container.hint == NOISE and lead and 2 * own > chars[0] else (container.hint, container.prior)
         for container, lead, own in zip(page.containers, leads, chars)
     ]

@@ -2,100 +2,169 @@
 
 from dataclasses import dataclass
 
-from voltyard.llm.markup import LISTING, MAIN, NOISE
+from voltyard.llm.markup import DOUBTFUL, LISTING, MAIN, PARAGRAPH
 
 # Without an article element or a title to go by, the main branch grows until it has this share of the important text.
 MAIN_SHARE = 0.6
-# Even text that never varies weighs this much, so the longest wins where all pages of a site are copies.
+# Even text that never varies weighs this much, so the longest wins where all pages of a site are nearly the same.
 MIN_WEIGHT = 0.05
+# With this much important text, a title's branch is more than a heading and a lead; with this much, a whole article.
+BODY_CHARS, ARTICLE_CHARS = 300, 500
+# A mean per page above this is "several".
+SEVERAL = 1.5
 
 
 @dataclass(eq=False)
 class Node:
-    """A node with its site's figures; ``blocks`` and ``chars`` are means per page. The last three are its branch's."""
+    """A node with its site's figures, of which the counts are means per page. The last three are its branch's."""
 
     place: int
     path: int
     parent: int | None
     hint: int
+    prior: float
     titled: bool
     presentation: float
     content: float
+    containers: float
     blocks: float
+    headings: float
     chars: float
     fixtures: list[int] | None
+    trust: float = 1.0
     total: float = 0.0
     important: float = 0.0
     importance: float = 0.0
 
     @property
     def weight(self) -> float:
-        """How much important text it has of its own."""
-        return self.chars * max(self.content, MIN_WEIGHT)
+        """How much important text it has of its own, as far as the markup lets that count."""
+        return self.chars * max(self.content, MIN_WEIGHT) * self.trust
 
 
 class Layout:
-    """The nodes of a layout, parents first, without the branches that the markup calls noise.
+    """The nodes of a layout, parents first.
 
     A branch's composite importance is that of its content, averaged by length, and raised by the diversity of its
-    presentation. A branch that is nearly all template gains nothing from how it is arranged.
+    presentation. A branch that is nearly all template gains nothing from how it is arranged. All of it is weighed by
+    the node's *trust*, the least prior on the way down to it.
     """
 
     def __init__(self, nodes: list[Node], threshold: float):
         self._threshold = threshold
-        self._nodes: dict[int, Node] = {}
-        for node in nodes:
-            if node.hint != NOISE and (node.parent is None or node.parent in self._nodes):
-                self._nodes[node.path] = node
-        for node in reversed(self._nodes.values()):
-            node.total += node.chars
-            node.important += node.weight
-            content = node.important / node.total if node.total else 0.0
-            node.importance = content + (1 - content) * node.presentation * (content > threshold / 2)
-            if node.parent is not None:
-                self._nodes[node.parent].total += node.total
-                self._nodes[node.parent].important += node.important
-        self._with_text = [node for node in self._nodes.values() if node.chars]
+        self._nodes = {node.path: node for node in nodes}
+        self._weigh()
 
     def verdict(self) -> dict:
-        """The ``paths`` whose blocks stay, the ``fixtures`` that go even so, and a path whose ``title`` stays too."""
-        if not self._with_text:
-            return {"paths": [], "fixtures": [], "title": None}
-        heart, main = self._main_branch()
-        kept = [node for node in self._with_text if main in self._lineage(node)]
-        # Where even the heart does not vary, the site's pages are copies, and entropy tells nothing apart.
+        """Which blocks make the article.
+
+        Those of ``paths`` do, except for the ``fixtures`` at its edges, and so does the ``title`` of one more path.
+        Blocks of ``asides`` stay only between its paragraphs, and the headings of ``others`` only right before one.
+        """
+        verdict = {"paths": [], "fixtures": [], "title": None, "asides": [], "others": []}
+        self._cut_comments()
+        if not (heart := self._heart()):
+            return verdict
+        main = self._main_branch(heart)
+        within = [node for node in self._trusted if main in self._lineage(node)]
+        # Where even the heart hardly varies, the site's pages are near copies, and entropy tells nothing apart.
         if heart.content < self._threshold:
-            return {"paths": [node.path for node in kept], "fixtures": [], "title": None}
+            return verdict | {"paths": [node.path for node in within]}
 
-        title = None if any(node.titled for node in kept) else self._title_before(main)
+        title = None if any(node.titled for node in within) else self._title_before(main)
         if title and main.hint != MAIN:
-            kept += [node for node in self._with_text if title.place <= node.place < main.place]
-        kept = [node for node in kept if node is heart or node.hint == LISTING or node.importance >= self._threshold]
+            within += [node for node in self._trusted if title.place <= node.place < main.place]
+        kept = {node.path: node for node in within if node is heart or node.hint == LISTING or self._matters(node)}
+        cut = [node for node in within if node.path not in kept and node.trust == 1]
+        paragraphs = (node for node in kept.values() if node.hint != LISTING)
         return {
-            "paths": [node.path for node in kept],
-            "fixtures": [feature for node in kept for feature in node.fixtures or ()],
+            "paths": list(kept),
+            "fixtures": [feature for node in paragraphs for feature in node.fixtures or ()],
             "title": title and title.path,
+            "asides": [node.path for node in cut if node.hint == PARAGRAPH and self._matters(self._holder(node))],
+            "others": [node.path for node in cut],
         }
 
-    def _main_branch(self) -> tuple[Node, Node]:
-        """The *heart*, the node with most important text, and the top of the branch around it that is the article."""
-        marked = [node for node in self._with_text if any(outer.hint == MAIN for outer in self._lineage(node))]
-        heart = max(marked or self._with_text, key=lambda node: node.weight * (2 if node.titled else 1))
+    def _weigh(self) -> None:
+        for node in self._nodes.values():
+            node.trust = node.prior if node.parent is None else min(node.prior, self._nodes[node.parent].trust)
+            node.total, node.important = node.chars * node.trust, node.weight
+        for node in reversed(self._nodes.values()):
+            content = node.important / node.total if node.total else 0.0
+            raised = (1 - content) * node.presentation * (content > self._threshold / 2)
+            node.importance = (content + raised) * node.trust
+            if node.parent is not None:
+                self._nodes[node.parent].total += node.total
+                self._nodes[node.parent].important += node.important
+        self._trusted = [node for node in self._nodes.values() if node.blocks and node.trust >= DOUBTFUL]
+
+    def _cut_comments(self) -> None:
+        """Comments vary as much as an article does, and are known only by their place: after the branch of its title.
+
+        Once that branch has a body, they are any later row of like containers without headings. Once it is a whole
+        article, they are all that follows, unless the markup includes it in the article.
+        """
+        titles = (node for node in self._trusted if node.titled and node.content >= self._threshold)
+        around = [] if (title := next(titles, None)) is None else self._lineage(title)
+        if not (lead := next((node for node in around if self._has_body(node)), None)):
+            return
+        is_whole = lead.important >= ARTICLE_CHARS and not any(map(self._is_marked, self._trusted))
+        for node in self._nodes.values():
+            if node.place > lead.place and lead not in self._lineage(node):
+                is_row = node.containers > SEVERAL and node.hint not in (LISTING, PARAGRAPH)
+                if is_whole or is_row and not any(inner.headings for inner in self._branch(node)):
+                    node.prior = 0.0
+        self._weigh()
+
+    def _heart(self) -> Node | None:
+        """The node with most important text. If that is so in spite of its names, they are overruled."""
+        suspects = (node for node in self._nodes.values() if node.trust < DOUBTFUL and node.blocks > SEVERAL)
+        candidates = [node for node in (*self._trusted, *suspects) if node.weight]
+        marked = list(filter(self._is_marked, candidates))
+        heart = max(marked or candidates, key=self._claim, default=None)
+        if heart and heart.trust < 1:
+            for node in self._lineage(heart):
+                node.prior = 1.0
+            self._weigh()
+        return heart
+
+    @staticmethod
+    def _claim(node: Node) -> float:
+        return node.weight * (2 if node.titled and node.blocks > SEVERAL else 1)
+
+    def _main_branch(self, heart: Node) -> Node:
+        """The top of the branch around the heart that is the article."""
         above = self._lineage(heart)
-        if marked:
-            return heart, next(node for node in above if node.hint == MAIN)
+        if self._is_marked(heart):
+            return next(node for node in above if node.hint == MAIN)
         # A single paragraph is a part of the article, not the whole; a title with its paragraphs is the whole.
-        several_blocks = heart.blocks > 1.5
+        several_blocks = heart.blocks > SEVERAL
         if several_blocks and heart.titled:
-            return heart, heart
-        enough = MAIN_SHARE * sum(node.weight for node in self._with_text if node.importance >= self._threshold)
+            return heart
+        enough = MAIN_SHARE * sum(node.weight for node in self._trusted if self._matters(node))
         candidates = above if several_blocks else above[1:]
-        return heart, next((node for node in candidates if node.important >= enough), above[-1])
+        return next((node for node in candidates if node.important >= enough), above[-1])
 
     def _title_before(self, main: Node) -> Node | None:
-        titles = (node for node in reversed(self._with_text) if node.titled and node.place < main.place)
+        titles = (node for node in reversed(self._trusted) if node.titled and node.place < main.place)
         return next((node for node in titles if node.content >= self._threshold), None)
 
+    def _matters(self, node: Node) -> bool:
+        return node.importance >= self._threshold
+
+    def _is_marked(self, node: Node) -> bool:
+        return any(outer.hint == MAIN and outer.trust >= DOUBTFUL for outer in self._lineage(node))
+
+    def _has_body(self, top: Node) -> bool:
+        return top.important >= BODY_CHARS and sum(node.blocks - node.headings for node in self._branch(top)) > SEVERAL
+
+    def _holder(self, node: Node) -> Node:
+        """The container in whose flow of text a paragraph or a list stands."""
+        return next(outer for outer in self._lineage(node) if outer.hint not in (LISTING, PARAGRAPH))
+
+    def _branch(self, top: Node) -> list[Node]:
+        return [node for node in self._trusted if node.place >= top.place and top in self._lineage(node)]
+
     def _lineage(self, node: Node) -> list[Node]:
         line = [node]
         while line[-1].parent is not None:

@@ -5,7 +5,7 @@ What a site repeats is its template, so a node is important if its *presentation
 *content* (its blocks of text) vary from page to page. Both are measured by entropy over all pages of the host.
 
 Entropy cannot tell comments or rotating adverts from an article, and knows nothing about a host's only page. So the
-markup gives each node a prior, which the site's evidence can lower but not raise.
+markup gives each node a prior. The site's evidence can lower any prior, and overrule one that rests only on a name.
 """
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from voltyard.llm.addresses import host_of
-from voltyard.llm.page_tree import FIGURES, PAGE_TREE, SHAPE, page_trees
+from voltyard.llm.page_tree import COUNTS, DIGIT_BITS, FIGURES, PAGE_TREE, SHAPE, page_trees
 from voltyard.llm.pruning import Layout, Node
 from voltyard.llm.tasks import map_values
 from voltyard.llm.text import per_text
@@ -25,58 +25,87 @@ from voltyard.session import materialize
 ATTENUATION = 0.9
 # The prior weighs as much as this many further pages.
 PRIOR_PAGES = 0.5
-# A block on this share of a node's pages, and on this many, is a *fixture*: template, even within an important node.
-FIXTURE_SHARE, FIXTURE_PAGES = 0.9, 10
+# A block on this share of a node's pages is a *fixture*: template, even within an important node. The longer it is, the
+# more pages must show it: each further one vouches for this many characters.
+FIXTURE_SHARE, CHARS_PER_PAGE = 0.9, 20
 
 _NODE = ["site", "path"]
-_VERDICT = pa.struct({"paths": pa.list_(pa.int64()), "fixtures": pa.list_(pa.int64()), "title": pa.int64()})
+_LISTS = ("paths", "fixtures", "asides", "others")
+_VERDICT = pa.struct({**dict.fromkeys(_LISTS, pa.list_(pa.int64())), "title": pa.int64()})
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, the main ``text`` of its whole ``html``, and ``n_chars``.
 
     The text is the blocks of the page's main branch, one per line, without those of nodes whose importance is below
-    ``threshold``. A null ``html``, or one that is all menus, gives an empty text. Pages without a host are judged by
-    their markup alone. Repeated rows stay repeated, and copies of a page do not make its article a template.
-    Only ``page_id``, ``url`` and ``html`` are read. Each page is parsed once, and no task gathers a host's pages.
-    """
-    parsed = pages.select("page_id", "url", per_text(page_trees, from_arrow_type(PAGE_TREE), "html").alias("page"))
-    host = host_of("url")
-    site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page"))
-    parsed = parsed.select("page_id", "url", site.alias("site"), "page.*")
-    # Pages with the same nodes share a layout, which is pruned once for all of them.
-    parsed = materialize(parsed.withColumn("layout", F.xxhash64("site", _shape())))
+    ``threshold``. Headings, paragraphs and lists that stand among the article's own always stay, however often the
+    site repeats them. Of two branches that tie, the earlier is the main one.
 
+    A null ``html``, or one that is all menus, gives an empty text; one of any length is read whole. Pages without a
+    host are judged by their markup alone. Repeated rows stay repeated, and copies of a page count once for their site.
+    An empty table gives no rows. Only ``page_id``, ``url`` and ``html`` are read. Each page is parsed once, and no
+    task gathers a host's pages.
+    """
+    parsed = parse_pages(pages)
     verdicts = materialize(_pruned_layouts(parsed, materialize(site_style_tree(parsed)), threshold))
-    if (verdicts.agg(F.sum(F.size("paths") + F.size("fixtures") + 1)).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+    if (verdicts.agg(F.sum(sum(map(F.size, _LISTS)) + 1)).first()[0] or 0) <= MAX_BROADCAST_ROWS:
         verdicts = F.broadcast(verdicts)
 
-    def stays(block: Column) -> Column:
+    def is_own(block: Column) -> Column:
         in_article = F.array_contains("paths", block.path) & ~F.array_contains("fixtures", block.feature)
-        return in_article | block.is_title & (block.path == F.col("title"))
-
+        return in_article | block.is_title & block.path.eqNullSafe(F.col("title"))
+
+    def stays(block: Column, place: Column) -> Column:
+        in_paths, before_last = F.array_contains("paths", block.path), place < F.col("last")
+        fixture = in_paths & (place >= F.col("first")) & before_last
+        aside = F.array_contains("asides", block.path) & (place >= F.col("first_paragraph")) & before_last
+        heading = block.is_heading & (in_paths | F.array_contains("others", block.path)) & F.get("own", place + 1)
+        return F.get("own", place) | fixture | aside | heading
+
+    # The generators keep Spark from working these out anew for each block.
+    judged = parsed.join(verdicts, "layout").withColumn("own", F.explode(F.array(F.transform("blocks", is_own))))
+    paragraphs = F.zip_with("own", "blocks.is_title", lambda own, is_title: own & ~is_title)
+    edges = F.struct(
+        F.nullifzero(F.array_position("own", True)).alias("first"),
+        F.nullifzero(F.array_position(paragraphs, True)).alias("first_paragraph"),
+        (F.size("own") - F.array_position(F.reverse("own"), True)).alias("last"),
+    )
     text = F.array_join(F.filter("blocks", stays)["text"], "\n")
-    texts = parsed.join(verdicts, "layout").select("page_id", "url", text.alias("text"))
+    texts = judged.select("*", F.inline(F.array(edges))).select("page_id", "url", text.alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Each page's ``site``, ``nodes`` and ``blocks``. Pages with the same nodes share a ``layout``, pruned once."""
+    parsed = pages.select("page_id", "url", per_text(page_trees, from_arrow_type(PAGE_TREE), "html").alias("page"))
+    host = host_of("url")
+    site = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page"))
+    parsed = parsed.select("page_id", "url", site.alias("site"), "page.*")
+    return materialize(parsed.withColumn("layout", F.xxhash64("site", _shape())))
+
+
 def site_style_tree(parsed: DataFrame) -> DataFrame:
     """Per ``site`` and node (``path``): the importance of its ``presentation`` and ``content``, and its usual text.
 
     Entropies are to the base of the node's number of pages, so they run from 0 to 1. Presentation is important if the
     entropy of its styles is high. Content is important if that of each block is low: a block on ``n`` pages has log n.
+    Of pages with one layout and wording, only one counts.
     """
     pages, uses = F.col("pages"), F.col("uses")
-    sums = [F.sum(name).alias(name) for name in ("blocks", "chars", "link_chars")]
-    styles = parsed.select("site", F.inline("nodes")).groupBy(*_NODE, "style").agg(F.count("*").alias("uses"), *sums)
+    blocks = F.arrays_zip(*(F.col(f"blocks.{name}").alias(name) for name in ("path", "feature", "chars")))
+    outline = F.struct("nodes", F.array_distinct(blocks).alias("blocks"))
+    distinct = parsed.groupBy("site", "layout", "wording").agg(F.min(outline).alias("page")).select("site", "page.*")
+
+    sums = [F.sum(name).alias(name) for name in COUNTS]
+    styles = distinct.select("site", F.inline("nodes")).groupBy(*_NODE, "style").agg(F.count("*").alias("uses"), *sums)
     sameness = F.sum(uses * F.log(uses)) / F.sum(uses)
     counts = [F.sum(uses).alias("pages"), F.count("*").alias("styles"), sameness.alias("sameness")]
     nodes = summary_to_join(styles, _NODE, *counts, *sums)
 
-    blocks = F.arrays_zip(*(F.col(f"blocks.{name}").alias(name) for name in ("path", "feature", "chars")))
-    features = parsed.select("site", F.inline(F.array_distinct(blocks))).groupBy(*_NODE, "feature")
-    repeated = features.agg(F.count("*").alias("uses"), F.sum("chars").alias("length")).where(uses > 1)
-    is_fixture = (uses >= FIXTURE_PAGES) & (uses >= FIXTURE_SHARE * pages)
+    features = distinct.select("site", F.inline("blocks")).groupBy(*_NODE, F.shiftright("feature", DIGIT_BITS))
+    unchanging = F.when(F.min("feature") == F.max("feature"), F.min("feature")).alias("feature")
+    repeated = features.agg(F.count("*").alias("uses"), F.sum("chars").alias("length"), unchanging).where(uses > 1)
+    is_fixture = (uses >= FIXTURE_SHARE * pages) & (F.col("length") / uses <= CHARS_PER_PAGE * (uses - 1))
     repetition = summary_to_join(
         repeated.join(nodes, _NODE),
         _NODE,
@@ -95,7 +124,7 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
         *_NODE,
         F.round(presentation, 9).alias("presentation"),
         F.round(variety * unlinked / F.greatest("chars", F.lit(1)), 9).alias("content"),
-        (F.col("blocks") / pages).alias("blocks"),
+        *((F.col(name) / pages).alias(name) for name in ("containers", "blocks", "headings")),
         (unlinked / pages).alias("chars"),
         "fixtures",
     )
