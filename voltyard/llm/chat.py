@@ -23,8 +23,11 @@ from pyspark.sql.types import StructType
 
 from voltyard.llm.arrays import text_batches
 from voltyard.llm.encoding import TextEncoder
+from voltyard.llm.ranking import with_rank
 from voltyard.llm.tasks import Batches, map_batches
 from voltyard.llm.text import per_text, whole_text
+from voltyard.operators.joins import groups_larger_than, route_groups
+from voltyard.session import materialize
 
 # The template: OPEN, the role, a line break, the text, CLOSE.
 OPEN, CLOSE = "<turn>", "</turn>\n"
@@ -35,7 +38,6 @@ WINDOWS = """conv_id long, segment long, window_no long, text string, n_context_
 DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
              formatted_chars long, n_windows long"""
 ROWS_PER_BATCH = 256
-LAST_SEGMENT = 2**62
 
 _TURN = re.compile(f"{OPEN}(.*?)\n(.*?){CLOSE}", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)")
@@ -71,8 +73,8 @@ class ChatFormat:
     """Windows of at most ``budget`` tokens that repeat the system turn and up to ``history`` earlier turns.
 
     Turns are never cut. History gives way to a new turn; one that does not fit beside the system turn gets a window of
-    its own, marked ``over_budget``. A window also ends after every ``segment_turns`` turn numbers, which lets several
-    tasks share a very long conversation.
+    its own, marked ``over_budget``. A window also ends after every ``segment_turns`` turns, which lets several tasks
+    share a very long conversation. Turn numbers only give the order: their values change no window.
     """
 
     tokenizer: Path | str
@@ -92,29 +94,35 @@ class ChatFormat:
 
         A null role or text is empty. Turns are ordered by number with null last, then by role and text; repeated rows
         are repeated turns. Rows without ``conv_id`` are one conversation. The system turn is the first of that role.
+        An empty table has no windows.
         """
         encoder = conversations.sparkSession.sparkContext.broadcast(TextEncoder(self.tokenizer))
-        turn, span = F.col("turn").cast("long"), self.segment_turns
-        role = F.replace(escape(whole_text("role")), F.lit("\n"), F.lit("\\n"))
-        segment = F.coalesce(F.expr(f"turn DIV {span:d}") - (turn % span < 0).cast("long"), F.lit(LAST_SEGMENT))
-        turns = conversations.select(
-            F.col("conv_id").cast("long"), segment.alias("segment"), turn, whole_text("role"), whole_text()
-        ).toDF("conv_id", "segment", "turn", "role", "text")
-
-        rows = turns.withColumns({"is_new": F.lit(True), "is_opening": F.lit(False)})
-        rows = rows.unionByName(self._context(turns).withColumn("is_new", F.lit(False)))
+        conv_id = F.col("conv_id").cast("long").alias("conv_id")
+        texts = (whole_text(name).alias(name) for name in ("role", "text"))
+        turns = conversations.select(F.struct(conv_id).alias("key"), conv_id, F.col("turn").cast("long"), *texts)
+        long = groups_larger_than(turns, ["key"], self.segment_turns)
+        rows = route_groups(turns, long, lambda short: _as_new(short, F.lit(0).cast("long")), self._in_segments)
+
+        role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\n"))
         rendered = F.concat(F.lit(OPEN), role, F.lit("\n"), escape(F.col("text")), F.lit(CLOSE))
         tokens = per_text(lambda texts: pa.array(np.diff(encoder.value.encode(texts)[1])), "long", "rendered")
         rows = rows.withColumn("rendered", rendered).withColumn("tokens", tokens).drop("rendered")
 
-        order = ["is_new", F.desc("is_opening"), "turn", "role", "text"]
+        order = ["is_new", F.desc("is_opening"), F.asc_nulls_last("turn"), "role", "text"]
         so_far = Window.partitionBy("conv_id", "segment").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         rows = rows.withColumn("tokens_through", F.sum("tokens").over(so_far)).withColumn("text", rendered)
         rows = rows.sortWithinPartitions("conv_id", "segment", "tokens_through").select(*_Turn._fields)
         return _map_rows(rows, self._cut_segments, WINDOWS)
 
+    def _in_segments(self, turns: DataFrame) -> DataFrame:
+        """The turns of long conversations, numbered anew by their rank, in segments that each have their context."""
+        told_apart = turns.withColumns({"unnumbered": F.isnull("turn"), "copy": F.monotonically_increasing_id()})
+        ranked = with_rank(materialize(told_apart), ["conv_id"], ["unnumbered", "turn", "role", "text", "copy"])
+        new = _as_new(ranked.withColumn("turn", F.col("rank")), F.expr(f"turn DIV {self.segment_turns:d}"))
+        return new.unionByName(self._context(new.drop("is_new")).withColumn("is_new", F.lit(False)))
+
     def _context(self, turns: DataFrame) -> DataFrame:
-        """What a segment repeats of earlier ones: the system turn, and the turns numbered just before its own."""
+        """What a segment repeats of earlier ones: the system turn, and the turns just before its own."""
         place = F.struct("segment", "turn", "role", "text")
         openings = turns.where(F.col("role") == SYSTEM).groupBy("conv_id").agg(F.min(place).alias("opening"))
         segments = turns.select(F.col("conv_id").alias("of"), "segment").distinct()
@@ -169,6 +177,11 @@ def read_back(windows: DataFrame) -> DataFrame:
     return _map_rows(ordered.select("conv_id", "text", "n_context_turns", "loss_spans"), _digests, DIGESTS)
 
 
+def _as_new(turns: DataFrame, segment: Column) -> DataFrame:
+    flags = F.lit(True).alias("is_new"), F.lit(False).alias("is_opening")
+    return turns.select("conv_id", segment.alias("segment"), "turn", "role", "text", *flags)
+
+
 def _loss_spans(context: list[_Turn], new: list[_Turn]) -> list[tuple[int, int]]:
     spans, place = [], sum(len(turn.text) for turn in context)
     for turn in new:
