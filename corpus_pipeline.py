@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. The two filters learn
 from the labelled documents of the whole folder, since the bad examples are gone from a later stage's own input.
+
+All stages read texts whole, however long, and give no rows for an empty table. All but the last pass further columns
+on unchanged, whatever their names.
 """
 
 import argparse
@@ -15,12 +18,18 @@ from voltyard.session import build_session, materialize
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects. A null text is scored as an empty one."""
+    """Drop the documents that the compression classifier rejects, among them all null and empty texts.
+
+    Each row is judged on its own, so repeated rows stay or go together. A score right at the threshold passes.
+    """
     return trained_classifier(spark, sf_dir).keep_good(docs)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rules or the learnt rules reject, among them all null and empty texts."""
+    """Drop the documents that the base rules or the learnt rules reject, among them all null and empty texts.
+
+    Each row is judged on its own, so repeated rows stay or go together. A score right at the threshold passes.
+    """
     return trained_rules(spark, sf_dir).keep_good(docs)
 
 
@@ -32,14 +41,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights. A document comes once for each time it is taken, under its own id.
 
-    One that is taken in part has only that part as its text, and one without words is not taken.
+    One that is taken in part has only that part as its text, and one without words is not taken. ``n_chars`` is
+    set to the length of what is taken. Repeated rows each count, and null is a source like any other. The rows come in
+    the order of the mix's shards, which keeps the repeats of a document apart when they are packed.
     """
     mixed = standard_mix(docs).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into sequences of 4096 tokens, and return the pieces with their ids."""
+    """Pack every row, repeats included, into sequences of 4096 tokens, and return the pieces with their ids.
+
+    A null or empty text is just its end token, and a row without an id is packed like any other.
+    """
     return training_pieces(docs)
 
 

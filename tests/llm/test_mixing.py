@@ -1,7 +1,8 @@
 """A mix must meet its targets, repeat evenly, and come out the same every time."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,7 @@ def test_the_mix_does_not_depend_on_order_or_partitioning(spark, rows):
     assert Counter(mix_of(frame(other, DOCUMENTS, rows[::-1], partitions=5)).pieces().collect()) == first
 
 
-def test_texts_are_shuffled_only_once(spark, rows, capsys):
+def test_texts_meet_their_takes_in_one_shuffle(spark, rows, capsys):
     unbroadcast = spark.newSession()
     unbroadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     mix_of(frame(unbroadcast, DOCUMENTS, rows)).documents().explain()
@@ -107,6 +108,37 @@ def test_texts_are_shuffled_only_once(spark, rows, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning(print") == 2
 
 
+def test_every_slot_holds_the_block_that_cutting_its_sources_words_by_hand_gives(spark, rows):
+    mix = mix_of(frame(spark, DOCUMENTS, rows))
+    words, streams = {doc_id: words_of(text) for doc_id, _, text in rows}, defaultdict(list)
+    for row in mix._layout.sort("position").collect():
+        streams[row.source_no] += words[row.doc_id]
+    slots = mix.slots().collect()
+    expected = {(own.shard, own.slot): sorted(streams[own.source_no][64 * own.block :][: own.words]) for own in slots}
+    found = defaultdict(list)
+    for piece in mix.pieces().collect():
+        found[piece.shard, piece.slot] += words[piece.doc_id][piece.start :][: piece.length]
+    assert {slot: sorted(own) for slot, own in found.items()} == expected
+
+
+def test_repeats_are_neighbours_no_more_often_than_by_chance_and_reruns_agree(spark):
+    rows = [(number, "a", "some words " * 10) for number in range(400)]
+    first, second = (
+        [row.doc_id for row in Mix(corpus, {"a": 1}, 3 * 8000, block_words=64, shard_blocks=4).documents().collect()]
+        for corpus in (SizedCorpus(frame(spark, DOCUMENTS, own)) for own in (rows, rows[::-1]))
+    )
+    assert first == second and len(first) == 1200
+    # In a random order, two of the 1199 pairs of neighbours would be repeats.
+    assert sum(one == other for one, other in pairwise(first)) <= 2
+
+
+def test_a_very_long_text_is_taken_whole_and_too_many_sources_are_refused(spark):
+    docs = frame(spark, DOCUMENTS, [(1, "a", "word " * 300_000)])
+    assert values(standard_mix(docs).documents(), "text") == ["word " * 300_000]
+    with pytest.raises(ValueError, match="max_sources"):
+        SizedCorpus(docs, max_sources=0)
+
+
 def test_repeated_rows_each_count(spark):
     mix = standard_mix(frame(spark, DOCUMENTS, [(1, "a", "x y"), (1, "a", "x y"), (1, "a", "z"), (1, "a", None)]))
     assert values(mix.report(), "size", "source_size", "taken") == [(0, 5, 0), (1, 5, 1), (2, 5, 2), (2, 5, 2)]

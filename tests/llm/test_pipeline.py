@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_corpus):
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (filtered[-1], mixed))
     assert after == pytest.approx(before, abs=10)
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == copies
+    packed = [piece.doc_id for piece in sorted(pieces, key=lambda piece: piece.doc_position) if piece.start == 0]
+    assert sum(one == other for one, other in pairwise(packed)) <= 2 < len(packed) - len(copies)
+
+
+def test_a_very_long_document_passes_every_stage_whole(spark, medium_corpus):
+    good = read_table(spark, medium_corpus, "labels").where("quality = 1")
+    texts = read_table(spark, medium_corpus, "documents").join(good, "doc_id").sort("doc_id").select("text").collect()
+    text = "\n".join(dict.fromkeys(line for row in texts for line in row.text.splitlines()))
+    *_, mixed, pieces = through_stages(spark, frame(spark, DOCUMENTS, [(1, text, "en", "web", 0)]), medium_corpus)
+    assert len(text) > 200_000 and [row.text for row in mixed] == [text]
+    assert sum(piece.length for piece in pieces) == pieces[0].doc_tokens > 10 * 4096
 
 
 def test_an_empty_table_passes_every_stage(spark, small_corpus):

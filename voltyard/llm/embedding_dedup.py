@@ -51,6 +51,7 @@ class EmbeddingDedup:
 
     A vector links with nothing if its id or label is null, or if it is null, empty, zero or has a null or non-finite
     component. Rows with the same id are one vector, the least of their usable ones. Other columns are not read.
+    An empty table gives no rows.
     """
 
     threshold: float = 0.93

@@ -19,7 +19,6 @@ from voltyard.llm.tasks import Batches, map_batches
 from voltyard.llm.text import TextBytes, per_text
 from voltyard.session import materialize, shuffle_partitions
 
-MAX_SOURCES = 100_000
 FEISTEL_ROUNDS = 6
 # The shards of a cycle are drawn by one task, and together hold every source's exact share.
 SHARDS_PER_CYCLE = 16
@@ -145,18 +144,19 @@ class SizedCorpus:
     """Documents (``doc_id``, ``source``, ``text``) whose words have been counted; ``sizes`` has them by source.
 
     Null is a source like any other, and comes last in ``sizes``; the others are in order of their code points. A null
-    text has no words. Every row counts, also a repeated one. Weights are given source by source, so the sources are
-    collected; more than ``MAX_SOURCES`` are refused.
+    text has no words, and a long one is counted whole. Every row counts, also a repeated one; an empty table has no
+    sources, and its mix no rows. Weights are given source by source, so the sources are collected; more than
+    ``max_sources`` are refused.
     """
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame, max_sources: int = 100_000):
         self.docs = docs
         size = per_text(lambda texts: pa.array(np.diff(TextBytes(texts).words().offsets)), "long")
         self.rows = materialize(docs.select("doc_id", "source", _fingerprint().alias("print"), size.alias("size")))
         totals = self.rows.groupBy("source").agg(F.sum("size"))
-        self.sizes: dict[Source, int] = dict(totals.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1))
-        if len(self.sizes) > MAX_SOURCES:
-            raise ValueError(f"cannot mix more than {MAX_SOURCES} sources; group them first")
+        self.sizes: dict[Source, int] = dict(totals.orderBy(F.asc_nulls_last("source")).take(max_sources + 1))
+        if len(self.sizes) > max_sources:
+            raise ValueError(f"there are more than {max_sources} sources; group them first, or raise max_sources")
 
 
 class Mix:
@@ -217,16 +217,23 @@ class Mix:
         """The mix as rows like those of the corpus: one for each epoch in which words of a document are taken.
 
         Where the last epoch takes only some of a document's blocks, ``text`` holds just those words, each with the
-        white space after it. All other columns are unchanged.
+        white space after it. All other columns are unchanged. The rows come in the order of the shards, each at the
+        slot of its first word, so that the repeats of a document lie apart.
         """
         spans = F.sort_array(F.collect_list(F.struct("start", "length").cast("struct<start: int, length: int>")))
         takes = self._pieces().groupBy("source_no", "position", "print", "size", "epoch")
-        takes = takes.agg(F.when(F.sum("length") < F.col("size"), spans).alias("spans")).select("print", "spans")
+        slot = F.min_by(F.col("shard") * self._schedule.shard_blocks + F.col("slot"), "start").alias("slot")
+        takes = takes.agg(slot, F.when(F.sum("length") < F.col("size"), spans).alias("spans"))
+        takes = takes.select("print", "slot", "position", "spans")
         docs = self._corpus.docs
         rows = docs.select(_fingerprint().alias("print"), F.struct("*").alias("row"))
         # Equal rows each have their own takes, so one of them is enough to supply the text.
         first = F.row_number().over(Window.partitionBy("print").orderBy("print"))
         rows = rows.withColumn("copy", first).where("copy = 1").join(takes, "print")
+        # Slots are equally full, so equal ranges of them make an even sort without a sample.
+        tasks, slots = shuffle_partitions(self._spark), max(int(self._schedule.slots.sum()), 1)
+        rows = rows.repartitionById(tasks, F.expr(f"CAST(slot * {tasks:d} DIV {slots:d} AS int)"))
+        rows = rows.sortWithinPartitions("slot", "position")
         cut = F.col("spans").isNotNull()
         words = F.when(cut, F.regexp_extract_all("row.text", F.lit(r"\S+\s*"), 0))
         # The generator keeps Spark from finding the words anew for each span.

@@ -26,6 +26,7 @@ def pack(docs: DataFrame, tokenizer: Path | str, end_id: int, sequence_length: i
     A document is its text's ids followed by ``end_id``, so a null or empty text is one token. Every row is packed,
     also a repeated one or one without an id; ``doc_position`` tells them apart. Documents keep the order in which
     ``docs`` is partitioned. Texts are encoded once and nothing is shuffled. Only ``doc_id`` and ``text`` are read.
+    A text of any length is packed whole, over as many sequences as it needs. An empty table has no pieces.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")

@@ -82,7 +82,7 @@ class QualityRules:
 
     A text fails the base rules with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of its
     words in three-word windows that occur twice or more. A null text counts as empty, so it fails. Every row is
-    judged on its own, so repeated rows stay repeated.
+    judged on its own, so repeated rows stay repeated, and an empty table gives no rows.
     """
 
     forest: Forest

@@ -123,7 +123,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
     A space is put before the text. A *pre-token* is a word with the spaces before it, or one other white space
     character, and no piece spans two. Each worker puts the pre-tokens that it has not yet seen into a trie and
-    remembers their counts, so nothing is shuffled. Every row is counted on its own.
+    remembers their counts, so nothing is shuffled. Every row is counted on its own; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     counts = per_text(lambda texts: shared.value.count(texts), "n_tokens long, n_pre_tokens long")
