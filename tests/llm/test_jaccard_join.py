@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import assert_same_rows, run_sql
 from tests.landing import values
 from tests.llm.corpus import ODD_TEXTS, components_of, documents, frame, made_up_words, with_clashing
-from voltyard.llm import voronoi
+from voltyard.llm import families, voronoi
 from voltyard.llm.arrays import offsets_of
 from voltyard.llm.jaccard_join import JaccardJoin
 from voltyard.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
@@ -138,3 +138,20 @@ def test_groups_of_the_sample_corpus_agree_with_the_sql(spark, medium_corpus):
     found = near_duplicate_groups(spark, medium_corpus).toArrow()
     assert len(found["component_id"].unique()) < found.num_rows
     assert_same_rows(found, run_sql(NEAR_DUPLICATE_GROUPS_SQL, medium_corpus))
+
+
+def test_parcels_that_are_relayed_twice_give_the_same_groups(spark, texts, monkeypatch):
+    sets = list(map(shingles, texts))
+    monkeypatch.setattr(families, "FAN_OUT", 3)
+    monkeypatch.setattr(families, "SHINGLES_PER_BUCKET", sum(map(len, sets)) // 22)
+    found = JaccardJoin().groups(documents(spark, texts, partitions=5)).select("doc_id", "component_id")
+    assert dict(found.collect()) == components_of(range(len(texts)), all_links(sets))
+
+
+@pytest.mark.parametrize("buckets", [40, 800_000, 20_000_000])
+def test_a_batch_fills_a_bounded_number_of_parcels_however_many_the_buckets(buckets):
+    hashes = np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
+    bucket, reach = families._bucket_of(hashes, buckets), families._reaches(buckets)[0]
+    parcels = families._shingle_parcels(hashes, np.arange(len(hashes)), bucket, buckets, reach)
+    prints, holders = families._shingles_in(parcels)
+    assert len(parcels) <= families.FAN_OUT and (prints[holders.argsort()] == hashes.astype(np.uint32)).all()

@@ -6,9 +6,13 @@ within the first ``size - ceil(similarity * size) + 1`` of each, their *heads* (
 are connected through shared heads form a family. Most documents have only shingles of their own there, and no family.
 
 Nothing here makes pairs, and nothing decides on a link: two shingles that are taken for one only enlarge a family.
+
+Shingles are counted in buckets, whose number grows with the corpus, and travel in *parcels*. No task fills more than
+``FAN_OUT`` parcels at a time. Where the buckets are more, a parcel is for a whole range of them, and goes to one bucket
+of that range, which deals it out further.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -17,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +46,7 @@ from voltyard.session import materialize
 
 BATCH_BYTES = 8 << 20
 SHINGLES_PER_BUCKET = 2_000_000
+FAN_OUT = 1024
 COMMON_FROM_REPEATS = 4
 MAX_COMMON_SHINGLES = 1_000_000
 
@@ -52,6 +57,8 @@ MAX_COMMON_SHINGLES = 1_000_000
 WHOLE, FIRST_COMMON = 0, 1 << 48
 BEYOND_HEAD = FIRST_COMMON + MAX_COMMON_SHINGLES
 
+_PARCELS = "bucket int, prints binary, holders binary, onward binary, shares binary"
+
 
 def tally_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """The ``doc_id`` and ``n_shingles`` of every row, and the most often repeated shingles from rare to common.
@@ -73,11 +80,10 @@ def families(docs: DataFrame, sizes: DataFrame, common: np.ndarray, width: int,
     spark = docs.sparkSession
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(-(-total // SHINGLES_PER_BUCKET), spark.sparkContext.defaultParallelism)
-    post = partial(
-        _post, common=spark.sparkContext.broadcast(common), buckets=buckets, width=width, similarity=similarity
-    )
-    posted = map_batches(docs, post, "bucket int, prints binary, holders binary, shares binary")
-    shares = _per_bucket(posted, buckets, partial(_count, buckets=buckets), "bucket int, shares binary")
+    first_leg = {"buckets": buckets, "reach": _reaches(buckets)[0]}
+    post = partial(_post, common=spark.sparkContext.broadcast(common), width=width, similarity=similarity, **first_leg)
+    posted = map_batches(docs, post, _PARCELS)
+    shares = _per_bucket(posted, buckets, partial(_count, **first_leg), _PARCELS)
     heads = _per_bucket(shares, buckets, partial(_heads, similarity=similarity), "doc_id long, circle long")
     heads = materialize(heads)
     leaders = summary_to_join(heads, ["circle"], F.min("doc_id").alias("leader"))
@@ -86,9 +92,27 @@ def families(docs: DataFrame, sizes: DataFrame, common: np.ndarray, width: int,
 
 
 def _per_bucket(parcels: DataFrame, buckets: int, kernel: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    for reach in _reaches(buckets)[1:]:
+        relay = partial(_relay, buckets=buckets, reach=reach)
+        parcels = map_groups(parcels.repartitionById(buckets, "bucket"), ["bucket"], relay, _PARCELS)
     return map_groups(parcels.repartitionById(buckets, "bucket"), ["bucket"], kernel, schema)
 
 
+def _reaches(buckets: int) -> list[int]:
+    """For how many buckets a parcel is on each leg of its way. On the last, it is for one."""
+    reaches = [1]
+    while reaches[0] * FAN_OUT < buckets:
+        reaches.insert(0, reaches[0] * FAN_OUT)
+    return reaches
+
+
+def _relay(parcels: pa.Table, buckets: int, reach: int) -> pa.Table:
+    """Deal the parcels for a range of buckets out into parcels for its parts, of ``reach`` buckets each."""
+    onward = _numbers_in(parcels["onward"], np.int32) + parcels["bucket"][0].as_py()
+    shingles = _shingle_parcels(*_shingles_in(parcels), onward, buckets, reach)
+    return _all_of(shingles, _share_parcels(_shares_in(parcels), buckets, reach))
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     parts = [shingle_sets(texts[part], width) for part in slices(texts)]
     sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
@@ -110,7 +134,7 @@ def _tally(batches: Batches, width: int) -> Batches:
         yield pa.record_batch({name: list_rows(values, [0, len(values)]) for name, values in columns.items()})
 
 
-def _post(batches: Batches, common: Broadcast, buckets: int, width: int, similarity: Fraction) -> Batches:
+def _post(batches: Batches, common: Broadcast, buckets: int, reach: int, width: int, similarity: Fraction) -> Batches:
     """Send each shingle to the bucket that counts it. Common ones need no count, and go on as finished shares."""
     ranks = pd.Index(common.value)
     for batch in text_batches(batches, BATCH_BYTES):
@@ -120,8 +144,9 @@ def _post(batches: Batches, common: Broadcast, buckets: int, width: int, similar
         listed = rank >= 0
         wholes = np.stack(np.broadcast_arrays(doc_ids, WHOLE, 0, sizes))
         shares = np.hstack([wholes, _common_shares(rank[listed], rows[listed], doc_ids, sizes, similarity)])
-        counted = _shingle_parcels(shingles[~listed], doc_ids[rows[~listed]], buckets)
-        yield from pa.concat_tables([counted, _share_parcels(shares, buckets)], promote_options="default").to_batches()
+        shingles = shingles[~listed]
+        counted = _shingle_parcels(shingles, doc_ids[rows[~listed]], _bucket_of(shingles, buckets), buckets, reach)
+        yield from _all_of(counted, _share_parcels(shares, buckets, reach)).to_batches()
 
 
 def _common_shares(
@@ -137,10 +162,9 @@ def _common_shares(
     return np.stack([doc_ids[rows[first]], frequency[first], frequency[first], np.diff(offsets)])
 
 
-def _count(parcels: pa.Table, buckets: int) -> pa.Table:
+def _count(parcels: pa.Table, buckets: int, reach: int) -> pa.Table:
     """Count a bucket's shingles, and send a share of each one that several documents hold to all of them."""
-    prints = np.frombuffer(b"".join(parcels["prints"].drop_null().to_pylist()), np.uint32)
-    holders = np.concatenate([np.empty(0, np.int64), *map(np.cumsum, _unpacked(parcels["holders"]))])
+    prints, holders = _shingles_in(parcels)
     placed = prints.astype(np.uint64) << 32 | np.arange(len(prints), dtype=np.uint64)
     placed.sort()
     frequency = np.diff(run_offsets(placed >> 32))
@@ -151,13 +175,13 @@ def _count(parcels: pa.Table, buckets: int) -> pa.Table:
     # Shingles of one circle have the same holders, so the first stands for all.
     circles, first, shingles = np.unique(circles, return_index=True, return_counts=True)
     each = np.repeat([frequency[first], circles, shingles], frequency[first], axis=1)
-    counted = _share_parcels(np.vstack([holders[ranges(offsets[first], frequency[first])], each]), buckets)
-    return pa.concat_tables([counted, parcels.select(counted.column_names).drop_null()])
+    counted = np.vstack([holders[ranges(offsets[first], frequency[first])], each])
+    return _all_of(_share_parcels(np.hstack([counted, _shares_in(parcels)]), buckets, reach))
 
 
 def _heads(parcels: pa.Table, similarity: Fraction) -> pa.Table:
     """The circles in the heads of a bucket's documents. Counting from the end spares knowing their own shingles."""
-    shares = np.hstack([packed.reshape(4, -1) for packed in _unpacked(parcels["shares"])])
+    shares = _shares_in(parcels)
     doc_id, frequency, circle, shingles = shares[:, np.lexsort((shares[2], -shares[1], shares[0]))]
     offsets = run_offsets(doc_id)
     rows, running = row_numbers(offsets), offsets_of(shingles)
@@ -173,31 +197,63 @@ def _in_head(from_the_end: np.ndarray, sizes: np.ndarray, similarity: Fraction)
     return from_the_end * similarity.denominator >= sizes * similarity.numerator
 
 
-def _shingle_parcels(shingles: np.ndarray, holders: np.ndarray, buckets: int) -> pa.Table:
-    """One row per bucket, with 32 bits of each of its shingles and the steps between their holders' ids."""
-    bucket, order, offsets = _deal(shingles, buckets)
-    steps = (np.diff(holders[order[start:end]], prepend=0) for start, end in pairwise(offsets))
-    prints = binary_rows(shingles.astype(np.uint32)[order], offsets)
-    return pa.table({"bucket": bucket, "prints": prints, "holders": _packed(steps)})
+def _shingle_parcels(
+    shingles: np.ndarray, holders: np.ndarray, bucket: np.ndarray, buckets: int, reach: int
+) -> pa.Table:
+    """Parcels with 32 bits of each shingle, the steps between their holders' ids, and how far each has yet to go."""
+    addresses, order, offsets = _deal(bucket, buckets, reach)
+    steps = np.diff(holders[order], prepend=0)
+    steps[offsets[:-1]] = holders[order[offsets[:-1]]]
+    columns = {"prints": binary_rows(shingles.astype(np.uint32)[order], offsets), "holders": _packed(steps, offsets)}
+    if reach > 1:
+        columns["onward"] = binary_rows(bucket[order] - np.repeat(addresses, np.diff(offsets)), offsets)
+    return pa.table({"bucket": addresses, **columns})
+
+
+def _shingles_in(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    holders = np.concatenate([np.empty(0, np.int64), *map(np.cumsum, _unpacked(parcels["holders"]))])
+    return _numbers_in(parcels["prints"], np.uint32), holders
+
+
+def _share_parcels(shares: np.ndarray, buckets: int, reach: int) -> pa.Table:
+    """Parcels that take each share to the bucket of its document."""
+    addresses, order, offsets = _deal(_bucket_of(scramble(shares[0].view(np.uint64)), buckets), buckets, reach)
+    return pa.table({"bucket": addresses, "shares": _packed(shares[:, order], offsets)})
+
+
+def _shares_in(parcels: pa.Table) -> np.ndarray:
+    return np.hstack([np.empty((4, 0), np.int64), *(own.reshape(4, -1) for own in _unpacked(parcels["shares"]))])
+
 
+def _all_of(*parcels: pa.Table) -> pa.Table:
+    contents = dict.fromkeys(("prints", "holders", "onward", "shares"), pa.binary())
+    none = pa.schema({"bucket": pa.int32(), **contents}).empty_table()
+    return pa.concat_tables([none, *parcels], promote_options="default")
 
-def _share_parcels(shares: np.ndarray, buckets: int) -> pa.Table:
-    """One row per bucket, with the shares of its documents."""
-    bucket, order, offsets = _deal(scramble(shares[0].view(np.uint64)), buckets)
-    return pa.table({"bucket": bucket, "shares": _packed(shares[:, order[a:b]] for a, b in pairwise(offsets))})
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
+
+
+def _deal(bucket: np.ndarray, buckets: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each parcel goes, the order of the items by parcel, and where each parcel's part of that order begins.
+
+    Which bucket of its range a parcel goes to follows from the task's number, so all of them share the dealing out.
+    """
+    parcel = (bucket // reach).astype(np.min_scalar_type(buckets // reach))
+    order = np.argsort(parcel, kind="stable")
+    offsets = run_offsets(parcel[order])
+    first, task = parcel[order[offsets[:-1]]].astype(np.int32) * reach, TaskContext.get()
+    return first + (task.partitionId() if task else 0) % np.minimum(reach, buckets - first), order, offsets
 
 
-def _deal(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets that get something, the order of the hashes by bucket, and where each bucket's part of it begins."""
-    bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    offsets = run_offsets(bucket[order])
-    return bucket[order[offsets[:-1]]].astype(np.int32), order, offsets
+def _numbers_in(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
 
 
-def _packed(arrays: Iterable[np.ndarray]) -> pa.Array:
+def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(numbers.tobytes()) for numbers in arrays], pa.binary())
+    return pa.array([compress(numbers[..., start:end].tobytes()) for start, end in pairwise(offsets)], pa.binary())
 
 
 def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:

@@ -39,7 +39,7 @@ class JaccardJoin:
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text of fewer than ``width`` words
     is one shingle. A text that is null or has no words, and a row without ``doc_id``, link with nothing. Rows with the
     same ``doc_id`` are one document, which has the links of all its texts. Only ``doc_id`` and ``text`` are read.
-    Shingles are compared by 64-bit hashes.
+    Texts of any length are shingled whole, and shingles are compared by 64-bit hashes. An empty table gives no rows.
 
     A task takes ``task_bytes`` of a region. Once few hosts are left, or after ``max_depth`` splits by many tasks, a
     larger region is cut into tiles, which tasks split to the end. These settings change the plan and never the result.
