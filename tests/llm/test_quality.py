@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -64,6 +65,29 @@ def test_the_classifier_depends_on_neither_held_out_labels_nor_row_order(labelle
     assert CompressionClassifier.fit(docs.repartition(5), flipped) == classifier
 
 
+def test_scores_equal_those_from_compressing_each_passage_by_hand(spark, classifier):
+    def size(text, dictionary):
+        packer = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        return sum(len(packer.compress(text[start : start + 512])) for start in range(0, len(text), 512))
+
+    dice = random.Random(12)
+    texts = [prose(dice, 3), prose(dice, 900), junk(dice, 200), prose(dice, 80) + junk(dice, 80)]
+    for row in classifier.score(documents(spark, texts)).collect():
+        text = row.text.encode()
+        saved = size(text, classifier.bad) - size(text, classifier.good)
+        advantage = (saved + 128 * classifier.typical) / (len(text) + 128)
+        expected = advantage, np.interp(advantage, classifier.advantages, classifier.scores)
+        assert (row.advantage, row.score) == pytest.approx(expected)
+
+
+def test_the_larger_class_is_still_trained_where_the_other_has_little_text(labelled):
+    docs, labels = labelled
+    model = CompressionClassifier.fit(docs, labels.where("quality = 1 OR doc_id < 30"))
+    trained = [zstandard.ZstdCompressionDict(own).dict_id() > 0 for own in (model.good, model.bad)]
+    assert trained == [True, False] and len(model.good) == pytest.approx(len(model.bad), rel=0.05)
+    assert values(model.keep_good(docs), "doc_id") == [number for number in range(300) if number % 3]
+
+
 def test_a_bounded_number_of_passages_comes_from_all_parts_of_the_texts(spark):
     # Made up for the test: each passage repeats one letter, which tells its place in the text.
     texts = ["".join(letter * PASSAGE_BYTES for letter in letters) for letters in ("abc", "xyz")] * 100

@@ -28,6 +28,8 @@ ACCEPT_FROM = 0.3
 
 # Fewer passages than this cannot be condensed, and are their own dictionary.
 _MIN_PASSAGES = 16
+# In a smaller trained dictionary, the entropy tables would leave little room for text.
+_MIN_TRAINED_BYTES = 1024
 _JUDGEMENT = "saved long, size long, advantage double, score double"
 
 
@@ -59,7 +61,8 @@ class CompressionClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``advantage`` and ``score``, the probability that the whole ``text`` is good.
 
-        A null or empty text scores 0. Every row is scored on its own, so repeated rows stay repeated.
+        A null or empty text scores 0. Every row is scored on its own, so repeated rows stay repeated, and an empty
+        table gives no rows.
         """
         judged = docs.withColumn("score", self._judgement())
         return judged.withColumns({"advantage": F.col("score.advantage"), "score": F.col("score.score")})
@@ -129,12 +132,19 @@ def _passages(sample: DataFrame, max_passages: int) -> list[bytes]:
 
 
 def _dictionaries(good: list[bytes], bad: list[bytes], segment: int) -> list[bytes]:
-    """Two dictionaries of one size, since a larger one would win by its size alone."""
-    available = min(sum(map(len, passages)) for passages in (good, bad))
-    if available < _MIN_PASSAGES * PASSAGE_BYTES:
-        return [b"".join(passages)[:available] for passages in (good, bad)]
-    size = min(DICTIONARY_BYTES, available // 2)
-    return [zstandard.train_dictionary(size, own, k=segment, d=6, level=LEVEL).as_bytes() for own in (good, bad)]
+    """Two dictionaries of one size, since a larger one would win by its size alone.
+
+    A class with too little text to choose from has that text itself as its dictionary. The other is still trained.
+    """
+    available, enough = min(sum(map(len, passages)) for passages in (good, bad)), _MIN_PASSAGES * PASSAGE_BYTES
+    size = available if available < enough else min(DICTIONARY_BYTES, available // 2)
+
+    def dictionary(passages: list[bytes]) -> bytes:
+        if sum(map(len, passages)) < enough or size < _MIN_TRAINED_BYTES:
+            return b"".join(passages)[:size]
+        return zstandard.train_dictionary(size, passages, k=min(segment, size), d=6, level=LEVEL).as_bytes()
+
+    return [dictionary(good), dictionary(bad)]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
