@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,36 @@ def test_the_prior_is_smoothed_level_by_level_without_the_rows_own_vote(spark, i
     assert values(found, "lang", "confidence") == [("fr", pytest.approx(prior)), ("fr", 1.0)]
 
 
+def test_posteriors_equal_those_worked_out_row_by_row(spark, identifier):
+    dice = random.Random(11)
+    hosts = ["a.one.de", "b.one.de", "a.two.de", "a.one.fr"]
+    rows = [(n, dice.choice(hosts), dice.choice([None, "de", "fr", "xx"]), dice.uniform(-3, 3)) for n in range(60)]
+    rows = [(n, host, declared, [min(lead, 0.0), min(-lead, 0.0)]) for n, host, declared, lead in rows]
+    votes = np.exp([row[3] for row in rows])
+    votes /= votes.sum(axis=1, keepdims=True)
+    schema = "page_id long, host string, declared string, likelihoods array<double>"
+    for found in identifier.fuse(frame(spark, schema, rows)).collect():
+        others = [row for row in rows if row[0] != found.page_id]
+        prior = (votes.sum(axis=0) + 1) / (len(rows) + 2)
+        for ending in (found.host[-2:], found.host[2:], found.host):
+            seen = votes[[n for n, host, _, _ in others if host.endswith(ending)]].sum(axis=0)
+            prior = (seen + 5 * prior) / (seen.sum() + 5)
+        if found.declared:
+            alike = votes[[n for n, _, declared, _ in others if declared == found.declared]].sum(axis=0)
+            declaring = votes[[n for n, _, declared, _ in others if declared]].sum(axis=0)
+            prior *= (alike + 5 * np.where(np.array(["de", "fr"]) == found.declared, 0.8, 0.1)) / (declaring + 5)
+        joint = prior * votes[found.page_id]
+        assert found.lang == ["de", "fr"][joint.argmax()]
+        assert found.confidence == pytest.approx(joint.max() / joint.sum())
+
+
+def test_a_tie_goes_to_the_first_language_and_too_many_are_refused(spark, identifier):
+    evidence = identifier.document_evidence(frame(spark, DOCUMENTS, [(1, "2026", "web")] * 2))
+    assert values(identifier.fuse(evidence), "lang", "confidence") == [("de", 0.5)] * 2
+    with pytest.raises(ValueError, match="max_languages"):
+        TextModel.fit(frame(spark, "lang string, text string", [("de", "a"), ("fr", "b")]), max_languages=1)
+
+
 def test_odd_documents_each_get_a_language_from_their_whole_text(spark, identifier):
     dice = random.Random(10)
     mostly_french = prose(dice, 5_000, SYLLABLES["de"]) + prose(dice, 50_000, SYLLABLES["fr"])

@@ -26,7 +26,6 @@ from voltyard.session import materialize
 UNDETERMINED = "und"
 FEATURE_BITS = 15
 GRAM = 3
-MAX_LANGUAGES = 500
 LEVELS = ("suffix", "domain", "host")
 # The multiplier of Knuth's 32-bit multiplicative hash.
 _SPREAD = np.uint32(2654435761)
@@ -40,15 +39,15 @@ class TextModel:
     log_probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> "TextModel":
+    def fit(cls, docs: DataFrame, max_languages: int = 500) -> "TextModel":
         """Count the trigrams of every ``text`` that has a ``lang``. Without any, the only language is ``und``.
 
-        The model has a fixed size per language; more than ``MAX_LANGUAGES`` are refused.
+        The model has a fixed size per language; more than ``max_languages`` are refused.
         """
         labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-        languages = tuple(sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"cannot tell more than {MAX_LANGUAGES} languages apart")
+        languages = tuple(sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1)))
+        if len(languages) > max_languages:
+            raise ValueError(f"there are more than {max_languages} languages; check the labels, or raise max_languages")
         languages = languages or (UNDETERMINED,)
         numbers, cells = {name: number for number, name in enumerate(languages)}, len(languages) << FEATURE_BITS
 
@@ -86,7 +85,8 @@ class LanguageIdentifier:
     """Gathers the evidence on pages or plain documents, and fuses it.
 
     Each level of the prior counts the level above it as ``strength`` pages. Until the corpus says otherwise, a
-    declared language is taken to be right with the probability ``trust``.
+    declared language is taken to be right with the probability ``trust``. Evidence is taken from the named columns
+    alone, so others may have any name. An empty table gives no rows.
     """
 
     model: TextModel
