@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from voltyard.functions.clock import from_epoch
 from voltyard.operators.joins import stack
 from voltyard.operators.readings import operating_date
-from voltyard.session import checkpoint, side_by_side
+from voltyard.session import checkpoint, observed, side_by_side
 from voltyard.sources.feeds import FEEDS, TELEMETRY, Feed
 from voltyard.sources.folders import Folder
-from voltyard.sources.footers import FILE_STATE, footers_under, lacking, literal_path, mistyped
+from voltyard.sources.footers import FILE_STATE, footers_under, lacking, mistyped
 from voltyard.sources.schema import InvalidInput
 
 
@@ -49,14 +49,14 @@ def index_days(spark: SparkSession, landing: str) -> list[int]:
         if not Folder(spark, feed.path(landing)).exists():
             return 0
         table = feed.day_index(spark, landing)
-        files = checkpoint(feed.files(spark, landing).join(table.read(), list(FILE_STATE), "left"))
-        new = files.where("days IS NULL").drop("days")
-        # Spark itself keeps the names of all files that it reads in this process.
-        if paths := [literal_path(row.path) for row in new.select("path").collect()]:
-            rows = feed.read_files(spark, paths)
+        listed = feed.files(spark, landing).join(table.read(), list(FILE_STATE), "left")
+        files, (unknown,) = observed(listed, checkpoint, F.count_if(F.isnull("days")))
+        if unknown:
+            known, new = files.where("days IS NOT NULL"), files.where("days IS NULL").drop("days")
+            rows = feed.landed(spark, landing).files.read(F.lit(True), ruled_out=known.select("path"))
             days = rows.select(F.col("_metadata.file_path").alias("uri"), operating_date(feed).alias("day")).distinct()
             found = new.join(days, "uri", "left").groupBy(*FILE_STATE).agg(F.collect_list("day").alias("days"))
-            table.overwrite(stack(files.where("days IS NOT NULL"), found))
-        return len(paths)
+            table.overwrite(stack(known, found))
+        return unknown
 
     return side_by_side(spark, *(partial(index, feed) for feed in TELEMETRY))
