@@ -74,20 +74,23 @@ def trie_report(trie: PrefixTrie) -> DataFrame:
 def whitening_report(vectors: DataFrame) -> DataFrame:
     """A row for each integer ``embedding`` and leading component, with the figures that show the fit to be right.
 
-    ``deviation`` outgrows a long at some millions of vectors and is then null; ``wide_deviation`` still has it.
+    ``deviation`` outgrows a long at some millions of vectors and is then null; ``wide_deviation`` has it instead.
     """
+    vectors = materialize(vectors.select("vec_id", "embedding"))
     fit = Whitening.fit(vectors, WHITENED_COMPONENTS)
-    whitened = materialize(fit.apply(vectors).select("vec_id", "deviation", "whitened"))
+    as_long = F.col("deviation").try_cast("long")
+    deviations = as_long.alias("deviation"), F.when(as_long.isNull(), F.col("deviation")).alias("wide_deviation")
+    whitened = materialize(fit.apply(vectors).select("vec_id", *deviations, "whitened"))
     shares = F.lit(fit.explained.tolist()).cast("array<double>")
     return whitened.select("*", F.posexplode(shares).alias("place", "explained")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(fit.scatter.count).cast("long").alias("n"),
-        F.col("deviation").try_cast("long").alias("deviation"),
+        "deviation",
         F.col("whitened")[F.col("place")].alias("whitened"),
         "explained",
         F.lit(identity_error(whitened, len(fit.variances))).alias("identity_error"),
-        F.col("deviation").alias("wide_deviation"),
+        "wide_deviation",
     )
 
 

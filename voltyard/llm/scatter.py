@@ -12,9 +12,10 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltyard.llm.arrays import offsets_of, row_counts
 from voltyard.llm.tasks import Batches, map_batches
 
 WORD_BITS = 64
@@ -34,15 +35,15 @@ class Scatter:
     centred: np.ndarray
 
 
-def is_complete(vector: Column, dimensions: int | None = None) -> Column:
-    """Whether a vector has entries, none of them null, and as many as ``dimensions`` if that is given."""
-    size = F.size(F.array_compact(vector))
-    return F.coalesce((size > 0) & (size == F.size(vector)) & (dimensions is None or size == dimensions), F.lit(False))
+def complete_lengths(vectors: pa.Array) -> np.ndarray:
+    """The length of each vector; 0 for one that is null or holds a null."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    return lengths * (row_counts(vectors.flatten().is_null().to_numpy(zero_copy_only=False), offsets_of(lengths)) == 0)
 
 
-def as_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """The vectors that are not null, one per row."""
-    return vectors.flatten().to_numpy().reshape(len(vectors) - vectors.null_count, dimensions)
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """Complete vectors of one length, one per row."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def scatter_of(rows: DataFrame, column: str) -> Scatter:
@@ -56,8 +57,7 @@ def scatter_of(rows: DataFrame, column: str) -> Scatter:
     products = np.zeros((len(lows) + 1, len(lows) + 1), object)
     if len(lows):
         kernel = partial(_task_products, lows=lows, bits=max(span.bit_length(), 1))
-        fitting = vectors.where(is_complete(F.col("vector"), len(lows)))
-        parts = map_batches(fitting, kernel, "limb long, i long, j long, value long")
+        parts = map_batches(vectors, kernel, "limb long, i long, j long, value long")
         totals = parts.groupBy("limb", "i", "j").agg(F.sum(F.col("value").cast("decimal(38, 0)"))).toArrow()
         for batch in totals.to_batches(BLOCK_ROWS):
             for limb, i, j, value in zip(*batch.to_pydict().values()):
@@ -89,20 +89,30 @@ def add_products(limbs: np.ndarray, planes: np.ndarray) -> None:
 
 def _ranges(vectors: DataFrame) -> tuple[np.ndarray, int]:
     """The least entry of each dimension, and the widest distance to a greatest."""
-    entries = vectors.where(is_complete(F.col("vector"))).select(F.size("vector").alias("size"), F.posexplode("vector"))
-    ends = F.struct("pos", F.min("col").alias("low"), F.max("col").alias("high"))
-    dimensions = entries.groupBy("size", "pos").agg(F.count("*").alias("count"), ends.alias("ends"))
+    parts = map_batches(vectors, _batch_ranges, "size long, count long, axis long, low long, high long")
+    ends = F.struct("axis", F.min("low").alias("low"), F.max("high").alias("high"))
+    dimensions = parts.groupBy("size", "axis").agg(F.sum("count").alias("count"), ends.alias("ends"))
     sizes = dimensions.groupBy("size", "count").agg(F.sort_array(F.collect_list("ends")).alias("ends"))
     commonest = sizes.orderBy(F.desc("count"), F.desc("size")).first()
     found = commonest.ends if commonest else []
     return np.array([own.low for own in found], np.int64), max((own.high - own.low for own in found), default=0)
 
 
+def _batch_ranges(batches: Batches) -> Batches:
+    for batch in batches:
+        lengths = complete_lengths(batch["vector"])
+        for size in np.unique(lengths[lengths > 0]).tolist():
+            matrix = as_matrix(batch["vector"].filter(lengths == size))
+            columns = np.broadcast_arrays(size, len(matrix), np.arange(size), matrix.min(axis=0), matrix.max(axis=0))
+            yield pa.record_batch(list(map(np.ascontiguousarray, columns)), ["size", "count", "axis", "low", "high"])
+
+
 def _task_products(batches: Batches, lows: np.ndarray, bits: int) -> Batches:
     limbs = np.zeros((2 * (bits - 1) // LIMB_BITS + 1, len(lows) + 1, len(lows) + 1), np.int64)
     for batch in batches:
-        for start in range(0, len(batch), BLOCK_ROWS):
-            shifted = (as_matrix(batch["vector"][start : start + BLOCK_ROWS], len(lows)) - lows).view(np.uint64)
+        vectors = batch["vector"].filter(complete_lengths(batch["vector"]) == len(lows))
+        for start in range(0, len(vectors), BLOCK_ROWS):
+            shifted = (as_matrix(vectors[start : start + BLOCK_ROWS]) - lows).view(np.uint64)
             add_products(limbs, bit_planes(np.insert(shifted, 0, 1, axis=1), bits))
     for limb, products in enumerate(limbs):
         i, j = np.nonzero(np.triu(products))

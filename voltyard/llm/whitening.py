@@ -5,7 +5,6 @@ only once, just before its eigenvectors are found.
 """
 
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from voltyard.llm.arrays import list_rows
-from voltyard.llm.scatter import Scatter, as_matrix, is_complete, scatter_of
-from voltyard.llm.tasks import map_values
+from voltyard.llm.scatter import Scatter, as_matrix, complete_lengths, scatter_of
+from voltyard.llm.tasks import Batches, map_batches, map_values
 
 MAX_MAGNITUDE = 2.0**62
 DECIMAL_DIGITS = 38
@@ -28,10 +27,9 @@ def quantize(rows: DataFrame, scale: int = 1024, column: str = "embedding") -> D
 
     A row is left out if its vector is null, or has an entry that is null, not finite or too large for 62 bits.
     """
-    scaled = F.transform(column, lambda entry: entry.cast("double") * scale)
     # NaN compares as larger than any number.
-    usable = rows.where(F.forall(scaled, lambda entry: F.abs(entry) < MAX_MAGNITUDE))
-    return usable.withColumn(column, F.transform(scaled, lambda entry: F.floor(entry)))
+    usable = rows.where(F.forall(column, lambda entry: F.abs(entry.cast("double")) < MAX_MAGNITUDE / scale))
+    return usable.withColumn(column, F.transform(column, lambda entry: F.floor(entry.cast("double") * scale)))
 
 
 @dataclass(frozen=True)
@@ -80,8 +78,7 @@ class Whitening:
         count, sums = self.scatter.count, self.scatter.sums
         scales = np.divide(1, np.sqrt(self.variances), out=np.zeros_like(self.variances), where=self.variances > 0)
         projection = _Projection(count, sums // max(count, 1), sums % max(count, 1), self.axes * scales)
-        vector = F.col(column).cast("array<long>")
-        result = map_values(F.when(is_complete(vector, len(sums)), vector), projection, from_arrow_type(_RESULT))
+        result = map_values(F.col(column).cast("array<long>"), projection, from_arrow_type(_RESULT))
         both = rows.select(F.struct("*").alias("row"), result.alias("result"))
         row = F.col("row")
         for name in _RESULT.names:
@@ -91,9 +88,27 @@ class Whitening:
 
 def identity_error(whitened: DataFrame, components: int) -> float:
     """The largest absolute entry of the measured covariance of the ``whitened`` vectors, less the identity."""
-    pairs = list(combinations_with_replacement(range(components), 2))
-    errors = (F.abs(F.covar_pop(F.col("whitened")[i], F.col("whitened")[j]) - int(i == j)) for i, j in pairs)
-    return whitened.agg(F.array_max(F.array(F.lit(0.0), *errors))).first()[0]
+    if not components:
+        return 0.0
+    vectors = whitened.select("whitened").dropna()
+    about_zero = _moments(vectors, np.zeros(components))
+    about_mean = _moments(vectors, about_zero[0, 1:] / about_zero[0, 0])
+    return float(np.abs(about_mean[1:, 1:] / about_mean[0, 0] - np.eye(components)).max())
+
+
+def _moments(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
+    """The summed cross-products of the vectors' distances from ``centre``, with a 1 put before each."""
+    size = len(centre) + 1
+
+    def of_task(batches: Batches) -> Batches:
+        products = np.zeros((size, size))
+        for batch in batches:
+            rows = np.insert(as_matrix(batch["whitened"]) - centre, 0, 1, axis=1)
+            products += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(size * size), "value": products.ravel()})
+
+    totals = map_batches(vectors, of_task, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    return totals.toArrow().sort_by("cell")["value"].to_numpy().reshape(size, size)
 
 
 @dataclass(frozen=True)
@@ -106,9 +121,10 @@ class _Projection:
     matrix: np.ndarray
 
     def __call__(self, vectors: pa.Array) -> pa.Array:
-        if vectors.null_count == len(vectors):
+        present = complete_lengths(vectors) == len(self.whole)
+        if not self.count or not present.any():
             return pa.nulls(len(vectors), _RESULT)
-        entries = as_matrix(vectors, len(self.whole))
+        entries = as_matrix(vectors.filter(present))
         reach = max(int(entries.max()) - min(self.whole), max(self.whole) - int(entries.min()))
         exact = np.int64 if len(self.whole) * reach * max(reach, self.count) < 2**63 else object
         near = entries.astype(exact) - self.whole.astype(exact)
@@ -120,5 +136,4 @@ class _Projection:
             list_rows(whitened.ravel(), np.arange(len(near) + 1) * whitened.shape[1]),
             pa.array([own if own < 10**DECIMAL_DIGITS else None for own in deviations], _RESULT["deviation"].type),
         ]
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
         return pa.StructArray.from_arrays(columns, type=_RESULT).take(pa.array(present.cumsum() - 1, mask=~present))
