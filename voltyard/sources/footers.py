@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from voltyard.functions.clock import EPOCH, MICROSECOND
-from voltyard.session import checkpoint, shuffle_partitions
+from voltyard.session import checkpoint
 from voltyard.sources import parquet_metadata
 from voltyard.sources.folders import Folder, few_input_files
 from voltyard.sources.parquet_metadata import FOOTER, OUT_OF_REACH
@@ -97,7 +97,10 @@ def with_footers(files: DataFrame) -> DataFrame:
     connection to it instead, a few dozen at a time.
     """
     spark, schema = files.sparkSession, StructType([*files.schema, StructField("footer", from_arrow_type(FOOTER))])
-    read = checkpoint(files.coalesce(shuffle_partitions(spark)).mapInArrow(parquet_metadata.with_footers, schema))
+    # A listing is split by the files' bytes, which say nothing about the time that their footers take.
+    cores = spark.sparkContext.defaultParallelism
+    shared_out = files.coalesce(cores).repartition(cores, "path")
+    read = checkpoint(shared_out.mapInArrow(parquet_metadata.with_footers, schema))
     failed = F.col("footer.fault").eqNullSafe(OUT_OF_REACH)
     if paths := [row.path for row in read.where(failed).select("path").collect()]:
         retried = read.where(failed).drop("footer").join(_fetched(spark, paths), "path")
