@@ -25,7 +25,7 @@ def quarantine_payloads(judged: DataFrame, table: Table, strict: bool = False) -
     counts = dict(sorted(rejected.groupBy("verdict").count().collect()))
     if not counts:
         return
-    table.merge(rejected, lambda rows: rows.distinct())
+    table.merge(rejected, lambda rows: rows.distinct(), ["payload_id"])
     if strict:
         raise InvalidInput(f"forecast payloads were rejected: {counts}")
     log.warning("quarantined forecast payloads in %s: %s", table.path, counts)
