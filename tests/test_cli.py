@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.landing import at, values
 from voltyard import cli, session
@@ -75,6 +76,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_observed_figures_come_also_without_rows_or_without_their_event(spark, monkeypatch):
+    rows, figures = spark.range(5), (F.count("*"), F.max("id"))
+    assert session.observed(rows, session.checkpoint, *figures)[1] == [5, 4]
+    assert session.observed(rows.where("id < 0").distinct(), session.materialize, *figures)[1] == [0, None]
+    monkeypatch.setattr(session, "OBSERVATION_SECONDS", 0.01)
+    assert session.observed(rows, lambda _: "no event", *figures) == ("no event", [5, 4])
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,7 @@
 """Session defaults, the shared working folder, and running independent Spark jobs side by side."""
 
 import tempfile
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,6 +13,9 @@ from voltyard.sources.folders import Folder
 
 Result = TypeVar("Result")
 
+# Observed figures arrive as an event, which a flooded application may drop. They are waited for this long.
+OBSERVATION_SECONDS = 60.0
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -74,6 +78,11 @@ def observed(rows: DataFrame, action: Callable[[DataFrame], Result], *aggregates
     """Run ``action`` on the rows, and take aggregates of them in passing, which costs no job and no second reading."""
     observation = Observation()
     result = action(rows.observe(observation, *(own.alias(str(place)) for place, own in enumerate(aggregates))))
+    arrival, deadline = observation._jo.future(), time.monotonic() + OBSERVATION_SECONDS
+    while not arrival.isCompleted():
+        if time.monotonic() > deadline:
+            return result, list(rows.agg(*aggregates).first())
+        time.sleep(0.002)
     # Where Spark finds that there are no rows, it drops the observing step along with them.
     if not observation._jo.getRow().length():
         return result, list(rows.limit(0).agg(*aggregates).first())
