@@ -2,6 +2,7 @@
 
 import random
 import re
+import struct
 from functools import cache
 
 import pyarrow as pa
@@ -83,3 +84,18 @@ def test_counts_are_close_to_those_of_the_vocabularys_own_tokenizer(spark, small
     found = values(token_counts(spark, small_corpus), "n_tokens", by=["doc_id"])
     assert len(found) == len(texts)
     assert sum(found) == pytest.approx(sum(map(len, expected)), rel=0.03)
+
+
+def test_a_unigram_file_is_counted_by_its_own_scores_as_its_tokenizer_counts(tmp_path):
+    def entry(piece, score, kind=1):
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    # Made up for the test: a model file with random scores, in which kind 2 is the unknown piece.
+    dice, space = random.Random(27), "\N{LOWER ONE EIGHTH BLOCK}"
+    pieces = {space, *"abc", *(dice.choice([space, ""]) + "".join(dice.choices("abc", k=3)) for _ in range(25))}
+    model = tmp_path / "unigram.model"
+    model.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(piece, -dice.uniform(1, 9)) for piece in sorted(pieces)))
+    texts = [" ".join("".join(dice.choices("abc", k=dice.randint(1, 12))) for _ in range(5)) for _ in range(50)]
+    counts = UnigramModel.from_sentencepiece(model).count(pa.array(texts)).field("n_tokens").to_pylist()
+    assert counts == list(map(len, SentencePieceProcessor(model_file=str(model)).encode(texts)))
