@@ -18,6 +18,7 @@ from voltyard.operators.upkeep import unit_months
 from voltyard.operators.weather import forecasts_with_outcome
 from voltyard.plans import inputs, predictions
 from voltyard.plans.fragments import INVERTER_SQL, SETTLED_SQL
+from voltyard.session import checkpoint, observed
 from voltyard.sources.feeds import (
     BATTERY,
     ENVIRONMENT,
@@ -91,6 +92,8 @@ def test_radiation_correction_ignores_the_held_out_measurements(spark, odd_fleet
 
 
 def test_faulty_modules_rank_above_sound_ones(spark, medium_fleet):
+    # A job that has run in the session before must not keep the model from reaching the tasks.
+    observed(spark.range(1), checkpoint, F.count("*"))
     found = predictions.module_fault_prediction(spark, medium_fleet).toPandas()
     faulty, sound = (found.fault_probability[found.faulty == label].to_numpy() for label in (1, 0))
     assert (1 + np.sign(faulty[:, None] - sound).mean()) / 2 >= 0.75

@@ -5,7 +5,7 @@ than the module was built with, and a state of charge that strays from the rack'
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,11 +101,13 @@ def predict_faults(inspected: DataFrame, candidates: DataFrame) -> DataFrame:
         return candidates.withColumn("fault_probability", base_rate)
 
     # Being better than normal is no evidence of health, so symptoms count from zero up.
-    features = array_to_vector(F.array(*(F.greatest(name, F.lit(0.0)) for name in SYMPTOMS)))
-    model = LogisticRegression(labelCol="faulty", regParam=1e-3).fit(labelled.withColumn("features", features))
-    probability = F.when(observed, vector_to_array("probability")[1]).otherwise(base_rate)
-    scored = model.transform(candidates.withColumn("features", features))
-    return scored.select(*candidates.columns, probability.alias("fault_probability"))
+    strengths = [F.greatest(name, F.lit(0.0)) for name in SYMPTOMS]
+    with_features = labelled.withColumn("features", array_to_vector(F.array(*strengths)))
+    model = LogisticRegression(labelCol="faulty", regParam=1e-3).fit(with_features)
+    # The model itself holds on to its session, which Spark cannot send to a task once any frame has been observed.
+    log_odds = sum(weight * own for weight, own in zip(model.coefficients.toArray().tolist(), strengths))
+    probability = 1 / (1 + F.exp(-model.intercept - log_odds))
+    return candidates.withColumn("fault_probability", F.when(observed, probability).otherwise(base_rate))
 
 
 def backtest_latest(inspections: DataFrame, readings: DataFrame, training_share: float = 0.75) -> DataFrame:
