@@ -16,11 +16,14 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # These four cut the fixed cost of running many tiny jobs.
+        # These cut the fixed cost of running many tiny jobs.
         "spark.buffer.pageSize": "2m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
