@@ -25,8 +25,8 @@ from voltyard.sources.schema import InvalidInput, Schema, ddl, no_rows
 
 cloudpickle.register_pickle_by_value(parquet_metadata)
 
-# Up to this many footers are fetched at once from here, which takes less time than starting a job.
-FEW_FILES = 32
+# Up to this many footers are fetched from here, by this many threads, which takes less time than starting a job.
+FEW_FILES, FETCHING_THREADS = 32, 4
 # What tells one state of a file from another.
 FILE_STATE = {"path": "string", "length": "bigint", "modified": "bigint"}
 
@@ -94,7 +94,7 @@ def with_footers(files: DataFrame) -> DataFrame:
     """Add the ``footer`` of each ``path``, read on the executors. Files without bytes are left out.
 
     Where PyArrow lacks the scheme or the credentials of a storage, the footers are fetched through Spark's own
-    connection to it instead, a few dozen at a time.
+    connection to it instead, a few at a time.
     """
     spark, schema = files.sparkSession, StructType([*files.schema, StructField("footer", from_arrow_type(FOOTER))])
     # A listing is split by the files' bytes, which say nothing about the time that their footers take.
@@ -163,6 +163,6 @@ def _fetched(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         length = int.from_bytes(end[:4], "little") if end.endswith(b"PAR1") else 0
         return parquet_metadata.describe(pa.BufferReader(file.tail(length + 8)))
 
-    with ThreadPoolExecutor(FEW_FILES) as pool:
+    with ThreadPoolExecutor(FETCHING_THREADS) as pool:
         footers = pa.array(pool.map(footer, paths), FOOTER)
     return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string()), "footer": footers}).drop_null())
