@@ -130,7 +130,11 @@ ARTICLES = {
         "{0}\n{1}\nOne\nTwo\n{2}"
     ),
     "<div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=kommentare><p>{4}<p>{5}<p>{6}</div>": WHOLE,
-    "<main><div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=k>{4}</div><div class=k>{5}</div>": WHOLE,
+    "<div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=k>{4}</div><div class=k>{5}</div>": WHOLE,
+    "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<div class=commentaire>{4}</div><div class=commentaire>{5}": WHOLE,
+    "<article><header><h1>{0}</h1><p>{4}<p>{5}</header><div class=k>{1}</div><div class=k>{2}</div>": (
+        "{0}\n{4}\n{5}\n{1}\n{2}"
+    ),
     "<div class=b><h1>{0}</h1><p>{1}</div><div class=comments><p>{4}{4}{4}<p>{5}{5}{5}<p>{6}{6}{6}": "{0}\n{1}",
     "<div class=sidebar><article><p>{4}<p>{5}</article></div><div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}": WHOLE,
 }

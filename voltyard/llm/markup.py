@@ -31,7 +31,10 @@ NOISE_WORDS = frozenset(
     copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+COMMENT_WORDS = frozenset(
+    """comentario comentarios comment commentaire commentaires commenti commento comments disqus kommentar kommentare
+    replies reply""".split()
+)
 # Words by which they mark the article, and those that begin a name which only describes it, as ``has-sidebar`` does.
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 DESCRIBING_WORDS = frozenset("category has no tag topic with without".split())

@@ -10,7 +10,7 @@ from voltyard.llm.markup import LISTS_AND_TABLES, NOISE, PARAGRAPH, PLAIN, Conta
 
 # What every page of a layout has in common at a node, and what is each page's own.
 SHAPE = {"path": pa.int64(), "parent": pa.int64(), "hint": pa.int64(), "prior": pa.float64(), "titled": pa.bool_()}
-COUNTS = ("containers", "blocks", "headings", "chars", "link_chars")
+COUNTS = ("blocks", "headings", "chars", "link_chars")
 FIGURES = dict.fromkeys(("style", *COUNTS), pa.int64())
 BLOCK = {
     **dict.fromkeys(("path", "feature", "chars"), pa.int64()),
@@ -53,7 +53,6 @@ def page_tree(page: Page) -> tuple[list[dict], list[tuple], int]:
         node = node_at(own[container.parent]["path"] if own else None, name, *mark)
         node["style"] = _hash("<".join(container.children), node["style"])
         node["titled"] |= container.has_title
-        node["containers"] += 1
         noisy.append(node["hint"] == NOISE or bool(own) and noisy[container.parent])
         own.append(node)
     blocks, wording = [], 0

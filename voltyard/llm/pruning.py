@@ -8,8 +8,8 @@ from voltyard.llm.markup import DOUBTFUL, LISTING, MAIN, PARAGRAPH
 MAIN_SHARE = 0.6
 # Even text that never varies weighs this much, so the longest wins where all pages of a site are nearly the same.
 MIN_WEIGHT = 0.05
-# With this much important text, a title's branch is more than a heading and a lead; with this much, a whole article.
-BODY_CHARS, ARTICLE_CHARS = 300, 500
+# With this much important text in several paragraphs, a title's branch is a whole article and not just its lead.
+ARTICLE_CHARS = 500
 # A mean per page above this is "several".
 SEVERAL = 1.5
 
@@ -26,7 +26,6 @@ class Node:
     titled: bool
     presentation: float
     content: float
-    containers: float
     blocks: float
     headings: float
     chars: float
@@ -101,20 +100,17 @@ class Layout:
     def _cut_comments(self) -> None:
         """Comments vary as much as an article does, and are known only by their place: after the branch of its title.
 
-        Once that branch has a body, they are any later row of like containers without headings. Once it is a whole
-        article, they are all that follows, unless the markup includes it in the article.
+        Once that branch is a whole article, all that follows it is cut. Where the markup says what the article is, it
+        is believed instead, since a row of comments looks just like a row of sections.
         """
-        titles = (node for node in self._trusted if node.titled and node.content >= self._threshold)
-        around = [] if (title := next(titles, None)) is None else self._lineage(title)
-        if not (lead := next((node for node in around if self._has_body(node)), None)):
+        titles = [node for node in self._trusted if node.titled and node.content >= self._threshold]
+        if not titles or any(map(self._is_marked, self._trusted)):
             return
-        is_whole = lead.important >= ARTICLE_CHARS and not any(map(self._is_marked, self._trusted))
-        for node in self._nodes.values():
-            if node.place > lead.place and lead not in self._lineage(node):
-                is_row = node.containers > SEVERAL and node.hint not in (LISTING, PARAGRAPH)
-                if is_whole or is_row and not any(inner.headings for inner in self._branch(node)):
+        if article := next(filter(self._is_article, self._lineage(titles[0])), None):
+            for node in self._nodes.values():
+                if node.place > article.place and article not in self._lineage(node):
                     node.prior = 0.0
-        self._weigh()
+            self._weigh()
 
     def _heart(self) -> Node | None:
         """The node with most important text. If that is so in spite of its names, they are overruled."""
@@ -155,16 +151,14 @@ class Layout:
     def _is_marked(self, node: Node) -> bool:
         return any(outer.hint == MAIN and outer.trust >= DOUBTFUL for outer in self._lineage(node))
 
-    def _has_body(self, top: Node) -> bool:
-        return top.important >= BODY_CHARS and sum(node.blocks - node.headings for node in self._branch(top)) > SEVERAL
+    def _is_article(self, top: Node) -> bool:
+        paragraphs = (node.blocks - node.headings for node in self._trusted if top in self._lineage(node))
+        return top.important >= ARTICLE_CHARS and sum(paragraphs) > SEVERAL
 
     def _holder(self, node: Node) -> Node:
         """The container in whose flow of text a paragraph or a list stands."""
         return next(outer for outer in self._lineage(node) if outer.hint not in (LISTING, PARAGRAPH))
 
-    def _branch(self, top: Node) -> list[Node]:
-        return [node for node in self._trusted if node.place >= top.place and top in self._lineage(node)]
-
     def _lineage(self, node: Node) -> list[Node]:
         line = [node]
         while line[-1].parent is not None:

@@ -124,7 +124,7 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
         *_NODE,
         F.round(presentation, 9).alias("presentation"),
         F.round(variety * unlinked / F.greatest("chars", F.lit(1)), 9).alias("content"),
-        *((F.col(name) / pages).alias(name) for name in ("containers", "blocks", "headings")),
+        *((F.col(name) / pages).alias(name) for name in ("blocks", "headings")),
         (unlinked / pages).alias("chars"),
         "fixtures",
     )
