@@ -54,7 +54,7 @@ class DeliveryTable:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all days or of some, as of now; later batches and compactions do not disturb the frame."""
         wanted = [day for day in self.days() if days is None or day in days]
-        return self._rows_of(self._survey(wanted, self._last_batch()).values())
+        return self._rows_of(self._by_day(wanted, self._last_batch()).values())
 
     def append_batch(self, rows: DataFrame, number: int) -> None:
         """Add the stream's batch ``number``. One that comes again after a stop is completed or skipped."""
@@ -68,7 +68,7 @@ class DeliveryTable:
         ``settle`` must keep a row of every day, and give the same for its own result with more rows as for all at once.
         """
         last_batch = self._last_batch()
-        closed = self._survey([day for day in self.days() if day < first_open_day], last_batch)
+        closed = self._by_day([day for day in self.days() if day < first_open_day], last_batch)
         due = {day: folders for day, folders in closed.items() if folders.batches}
         if not due:
             return []
@@ -80,7 +80,7 @@ class DeliveryTable:
 
     def superseded(self) -> list[str]:
         """The folders that compactions have replaced. Removing them is left to the table's owner."""
-        days = self._survey(self.days(), self._last_batch()).values()
+        days = self._by_day(self.days(), self._last_batch()).values()
         return [f"{self.path}/{folder}" for day in days for folder in day.superseded]
 
     @property
@@ -98,7 +98,7 @@ class DeliveryTable:
     def _last_batch(self) -> int:
         return count_numbered(self._marks("batches")) - 1
 
-    def _survey(self, days: Iterable[date], last_batch: int) -> dict[date, _Day]:
+    def _by_day(self, days: Iterable[date], last_batch: int) -> dict[date, _Day]:
         finished = {f"compaction={name}" for name in self._marks("compactions").names()}
 
         def folders_of(day: date) -> _Day:
