@@ -85,6 +85,38 @@ def test_pairs_are_found_among_vectors_that_share_a_direction(spark, spread_even
     assert_groups_of_all_pairs(spark, EmbeddingDedup(window=16), vectors, alike[:5])
 
 
+@pytest.fixture
+def sweeps(monkeypatch):
+    """For each set of passes that is run: its window, and how many passes each space gets."""
+    seen, compare = [], EmbeddingDedup._pairs
+
+    def recording(dedup, vectors, ranks, window, **options):
+        seen.append((window, dict(ranks.select("space", "pass_no").distinct().groupBy("space").count().collect())))
+        return compare(dedup, vectors, ranks, window, **options)
+
+    monkeypatch.setattr(EmbeddingDedup, "_pairs", recording)
+    return seen
+
+
+@pytest.mark.parametrize("clusters", [1, 3])
+def test_dense_labels_reach_the_recall_with_a_fraction_of_all_pairs(spark, sweeps, clusters):
+    dice = np.random.default_rng(8)
+    directions = dice.standard_normal((clusters, 64))
+    alike = [at_cosine(dice, directions[number % clusters], math.sqrt(0.8)) for number in range(6000)]
+    vectors = np.array([*alike, *(at_cosine(dice, vector, 0.931) for vector in alike[:400])], np.float32)
+    rows = frame(spark, SCHEMA, [(number, vector, 7) for number, vector in enumerate(vectors)])
+    found = EmbeddingDedup(window=8, recall=0.9).groups(rows).toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    expected = linked(vectors).sum(axis=1)
+    assert (found <= expected).all() and found.sum() >= 0.9 * expected.sum()
+    assert len(sweeps) == 2 and sum(window * passes["64 7"] for window, passes in sweeps) < 0.6 * len(vectors) / 2
+
+
+def test_each_label_gets_the_passes_of_its_own_size(spark, sweeps, vectors):
+    dedup = EmbeddingDedup(window=16, recall=0.9)
+    dedup.pairs(frame(spark, SCHEMA, [(number, vectors[number], int(number < 10)) for number in range(1000)]))
+    assert sweeps == [(16, {"32 0": dedup.passes(990), "32 1": 1})]
+
+
 def test_pairs_are_verified_and_bounded_by_the_windows(spark, vectors):
     dedup = EmbeddingDedup(window=2, recall=0.3)
     pairs = dedup.pairs(frame(spark, SCHEMA, [(number, vector, 7) for number, vector in enumerate(vectors)])).toPandas()

@@ -4,7 +4,8 @@ In each pass a vector's *signature* is the signs of its products with 64 random
 other. Vectors at a small angle mostly agree on the first of them, so sorting by signature brings them close together.
 Each vector is compared with a window of its neighbours in that order, and the pairs of all passes are united.
 Vectors that share a direction also share the beginnings of their signatures, so a *run* of equal beginnings may be far
-longer than a window. Such runs are measured and compared whole.
+longer than a window. Such runs get a *wide* window. Vectors whose runs outgrow that too are *dense*: they are centred
+on their mean, which takes away what they share, and sorted again in further passes.
 """
 
 import math
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltyard.llm.arrays import list_rows
+from voltyard.llm.arrays import list_rows, offsets_of
 from voltyard.llm.components import connected_components
 from voltyard.llm.connections import Connections
 from voltyard.llm.offsets import LOCAL_OFFSETS, with_global_offsets, with_local_offsets
@@ -30,24 +31,30 @@ SIGNATURE_BITS = 64
 # A shuffle holds the vectors once for each of its passes.
 PASSES_PER_SHUFFLE = 3
 WINDOWS_PER_BLOCK = 8
-# A long run is shuffled once for each of its parts, so these are larger than blocks.
-WINDOWS_PER_PART = 32
+# A wide window is as long as this many ordinary ones.
+WIDENING = 16
+# So many vectors are multiplied with their windows at once.
+STRIP_ROWS = 128
+# The passes over dense vectors are planned for all but this share of them, those that are hardest to find a partner of.
+HARDEST_SHARE = 0.05
 # A pair whose cosine is the threshold must not be lost to the rounding of its last bits.
 ROUNDING = 1e-15
 # An angle that is taken from a cosine near 1 is far less precise than that cosine.
 ANGLE_ROUNDING = 1e-6
 
 _RUN = ["space", "pass_no", "prefix"]
+_PAIR = "vec_id long, other_id long, cosine double, copies long, other_copies long"
 
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
     """Links vectors (``vec_id``, ``embedding``, ``label``) of equal label and length at a cosine of ``threshold``.
 
-    Cosines are taken in double precision, and no link lies below the threshold. There are as many passes as it takes
-    for a pair right at the threshold to share a run with the probability ``recall``, however the other vectors lie;
-    closer pairs are found more surely. A *crowd*, a component too large for the window, is compared with every vector
-    that could reach it, so all links of its members are found and counted.
+    Cosines are taken in double precision, and no link lies below the threshold. Each label gets as many passes as it
+    takes for a pair right at the threshold to share a run with the probability ``recall``; closer pairs are found more
+    surely. For a label's dense vectors, that number and their mean are estimated from about ``sample_size`` of them,
+    and all of them are then sorted and compared. A *crowd*, a component too large for the window, is compared with
+    every vector that could reach it, so all links of its members are found and counted.
 
     A vector links with nothing if its id or label is null, or if it is null, empty, zero or has a null or non-finite
     component. Rows with the same id are one vector, the least of their usable ones. Other columns are not read.
@@ -58,17 +65,19 @@ class EmbeddingDedup:
     window: int = 256
     recall: float = 0.9999
     seed: int = 0
+    sample_size: int = 1024
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.window > 0):
             raise ValueError("threshold and recall must lie between 0 and 1, and the window must be positive")
+        if self.sample_size < 64:
+            raise ValueError("a sample of fewer than 64 vectors cannot tell how many passes are needed")
 
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """Per row: ``vec_id``, ``n_links`` to other vectors, ``component_id`` (its smallest id) and ``kept``."""
         copies, vectors = _distinct_vectors(embeddings)
-        largest = _largest_space(vectors)
-        ranks = self._ranks(vectors, largest)
-        pairs = materialize(self._pairs(vectors, ranks, largest, thin_crowds=True))
+        ranks = self._ranks(vectors, self._plans_by_size(vectors))
+        pairs = materialize(self._pairs(vectors, ranks, self.window, thin_crowds=True))
         components = connected_components(pairs.select("vec_id", "other_id")).toDF("vec_id", "component_id")
         crowded = materialize(self._crowd_members(components))
         loose, links, counts = vectors, [], []
@@ -107,77 +116,132 @@ class EmbeddingDedup:
         Their number is bounded, so they lack some links of crowds and long runs. ``groups`` counts those too.
         """
         _, vectors = _distinct_vectors(embeddings)
-        largest = _largest_space(vectors)
-        pairs = self._pairs(vectors, self._ranks(vectors, largest), largest, thin_crowds=False)
+        pairs = self._pairs(vectors, self._ranks(vectors, self._plans_by_size(vectors)), self.window)
         return pairs.select("vec_id", "other_id", "cosine")
 
     def passes(self, vectors: int) -> int:
         """How many passes so many vectors of one label need."""
         agree_on_a_bit = 1 - math.acos(self.threshold) / math.pi
-        meet = agree_on_a_bit ** self._prefix_bits(vectors)
-        return 1 if meet == 1 else math.ceil(math.log1p(-self.recall) / math.log1p(-meet))
+        return self._passes_to_meet(agree_on_a_bit ** self._prefix_bits(vectors))
 
     @property
     def _crowd_size(self) -> int:
         return self.window // 4 + 2
 
+    @property
+    def _wide_window(self) -> int:
+        return self.window * WIDENING
+
+    def _passes_to_meet(self, chance: float) -> int:
+        return 1 if chance == 1 else math.ceil(math.log1p(-self.recall) / math.log1p(-chance))
+
     def _prefix_bits(self, vectors: int) -> int:
         """How many leading bits the signatures of a run share: evenly spread vectors then fill at most a window."""
         return math.ceil(math.log2(max(vectors / self.window, 1)))
 
-    def _pairs(self, vectors: DataFrame, ranks: DataFrame, largest: int, thin_crowds: bool) -> DataFrame:
-        passes = range(self.passes(largest))
-        block_rows = self.window * WINDOWS_PER_BLOCK
+    def _plans_by_size(self, vectors: DataFrame) -> DataFrame:
+        """Per ``space``: its ``passes``, the ``bits`` of its prefixes, and no ``centre``."""
+
+        def plan(sizes: pa.Array) -> pa.Array:
+            plans = [(self.passes(size), self._prefix_bits(size)) for size in sizes.to_pylist()]
+            return pa.array(plans, pa.struct({"passes": pa.int32(), "bits": pa.int32()}))
+
+        sizes = vectors.groupBy("space").count()
+        plans = sizes.select("space", map_values(F.col("count"), plan, "passes int, bits int").alias("plan"))
+        return plans.selectExpr("space", "plan.*", "CAST(NULL AS array<double>) AS centre")
+
+    def _plans_by_sample(self, dense: DataFrame) -> DataFrame:
+        """The same for dense vectors, with the ``centre`` from which their signatures are taken."""
+        sized = dense.join(broadcast_if_small(materialize(dense.groupBy("space").count())), "space")
+        sample = sized.where(F.pmod(F.xxhash64(F.lit(self.seed), "vec_id"), "count") < self.sample_size)
+        return map_groups(sample, ["space"], self._plan, "space string, passes long, bits long, centre array<double>")
+
+    def _plan(self, sample: pa.Table) -> pa.Table:
+        """How long a prefix leaves a vector with only as many strangers as the windows on its two sides hold.
+
+        The chance that a partner at the threshold shares so long a prefix with it then gives the passes.
+        """
+        units, size = _unit_rows(sample.sort_by("vec_id")["embedding"].combine_chunks()), sample["count"][0].as_py()
+        centre = units.mean(axis=0)
+        distances = np.linalg.norm(units - centre, axis=1).clip(ROUNDING)
+        outwards = (units - centre) / distances[:, None]
+        agreement = 1 - np.arccos((outwards @ outwards.T).clip(-1, 1)) / math.pi
+        strangers, bits = (units @ units.T < self.threshold - ROUNDING).astype(float), np.zeros(len(units), int)
+        for _ in range(SIGNATURE_BITS):
+            bits += size * strangers.mean(axis=1) > 2 * self._wide_window
+            strangers *= agreement
+        bits = np.maximum(bits, size > self._wide_window + 1)
+        # Seen from the centre, a partner lies at a wider angle than from the origin. A right angle is mere chance.
+        to_partner = np.arccos((1 - (1 - self.threshold) / distances**2).clip(0))
+        passes = self._passes_to_meet(np.quantile((1 - to_partner / math.pi) ** bits, HARDEST_SHARE))
+        return pa.table({"space": sample["space"][:1], "passes": [passes], "bits": [bits.max()], "centre": [centre]})
+
+    def _pairs(self, vectors: DataFrame, ranks: DataFrame, window: int, thin_crowds: bool = False) -> DataFrame:
+        block_rows = window * WINDOWS_PER_BLOCK
         block = F.expr(f"position DIV {block_rows:d}")
         # The first window of a block is also the end of the block before it.
-        blocks = F.when(F.col("position") % block_rows < self.window, F.array(block, block - 1))
-        schema = "vec_id long, other_id long, cosine double, copies long, other_copies long"
-        compare, found = partial(self._compare, thin_crowds=thin_crowds), []
-        for first in passes[::PASSES_PER_SHUFFLE]:
+        blocks = F.when(F.col("position") % block_rows < window, F.array(block, block - 1))
+        compare, found = partial(self._compare, window=window, thin_crowds=thin_crowds), []
+        for first in range(0, (ranks.agg(F.max("pass_no")).first()[0] or 0) + 1, PASSES_PER_SHUFFLE):
             places = ranks.where(F.col("pass_no").between(first, first + PASSES_PER_SHUFFLE - 1))
             rows = vectors.join(places.select("vec_id", "pass_no", "position"), "vec_id")
             rows = rows.select("*", F.posexplode(blocks.otherwise(F.array(block))).alias("borrowed", "block"))
-            found.append(materialize(map_groups(rows, ["block", "pass_no", "space"], compare, schema)))
+            found.append(materialize(map_groups(rows, ["block", "pass_no", "space"], compare, _PAIR)))
         united = stack(*found).groupBy("vec_id", "other_id", "copies", "other_copies")
         return united.agg(F.max("cosine").alias("cosine"))
 
-    def _ranks(self, vectors: DataFrame, largest: int) -> DataFrame:
+    def _ranks(self, vectors: DataFrame, plans: DataFrame) -> DataFrame:
         """Each vector's ``position`` and ``prefix`` in each pass. Only signatures are sorted; ids part equal ones."""
-        signatures = map_values(F.col("embedding"), partial(self._sign, passes=self.passes(largest)), "array<long>")
-        keys = vectors.select("space", "vec_id", signatures.alias("signatures"))
-        keys = keys.select("space", "vec_id", F.posexplode("signatures").alias("pass_no", "signature"))
-        order, bits = ["pass_no", "space", "signature", "vec_id"], self._prefix_bits(largest)
-        prefix = F.shiftright("signature", SIGNATURE_BITS - bits) if bits else F.lit(0).cast("long")
+        plans = materialize(plans)
+        values = plans.agg(F.count("*") + F.zeroifnull(F.sum(F.array_size("centre")))).first()[0]
+        signatures = map_values(F.struct("embedding", "centre", "passes"), self._sign, "array<long>")
+        keys = vectors.join(broadcast_if_small(plans, values), "space").withColumn("signatures", signatures)
+        keys = keys.select("space", "vec_id", "bits", F.posexplode("signatures").alias("pass_no", "signature"))
+        order = ["pass_no", "space", "signature", "vec_id"]
+        prefix = F.expr(f"if(bits = 0, 0, shiftright(signature, CAST({SIGNATURE_BITS} - bits AS int)))")
         ordered = keys.repartitionByRange(*order).sortWithinPartitions(*order)
         ordered = ordered.withColumn("prefix", prefix).selectExpr("vec_id", *_RUN, "1 one")
         schema = f"vec_id long, space string, pass_no int, prefix long, one int, {LOCAL_OFFSETS}"
         return with_global_offsets(map_batches(ordered, partial(with_local_offsets, size="one"), schema), "one")
 
-    def _sign(self, embeddings: pa.Array, passes: int) -> pa.Array:
-        lengths = pc.list_value_length(embeddings).to_numpy()
-        signatures = np.empty((len(embeddings), passes), np.int64)
-        for length in np.unique(lengths):
-            units = _unit_rows(embeddings.filter(lengths == length))
-            for number in range(passes):
+    def _sign(self, planned: pa.Array) -> pa.Array:
+        embeddings, centres, passes = planned.flatten()
+        lengths, passes = pc.list_value_length(embeddings).to_numpy(), passes.to_numpy()
+        offsets = offsets_of(passes)
+        signatures = np.empty(offsets[-1], np.int64)
+        for length, count in set(zip(lengths.tolist(), passes.tolist())):
+            chosen = np.flatnonzero((lengths == length) & (passes == count))
+            points = _unit_rows(embeddings.take(chosen))
+            if not centres.null_count:
+                points -= centres.take(chosen).flatten().to_numpy().reshape(points.shape)
+            for number in range(count):
                 directions = np.random.default_rng([self.seed, number]).standard_normal((length, SIGNATURE_BITS))
-                signatures[lengths == length, number] = np.packbits(units @ directions > 0).view(">i8")
-        return list_rows(signatures.ravel(), np.arange(len(embeddings) + 1) * passes)
+                signatures[offsets[chosen] + number] = np.packbits(points @ directions > 0).view(">i8")
+        return list_rows(signatures, offsets)
 
-    def _compare(self, block: pa.Table, thin_crowds: bool) -> pa.Table:
+    def _compare(self, block: pa.Table, window: int, thin_crowds: bool = False) -> pa.Table:
         """The verified pairs of each of a block's own vectors with the window that follows it.
 
         With ``thin_crowds``, a crowd gives only one pair per member, enough to hold it together until it is counted.
         """
         block = block.sort_by("position")
         units = _unit_rows(block["embedding"].combine_chunks())
-        own = units[: block.num_rows - pc.sum(block["borrowed"]).as_py()]
+        own = block.num_rows - pc.sum(block["borrowed"]).as_py()
+        # Single precision is twice as fast, and with this allowance it rules out only vectors that have no partner.
+        rough, allowance = units.astype(np.float32), (units.shape[1] + 4) * np.finfo(np.float32).eps
         ends, cosines = [np.empty((0, 2), int)], [np.empty(0)]
-        for start in range(0, len(own), self.window):
-            products = own[start : start + self.window] @ units[start : start + 2 * self.window].T
-            close = np.argwhere(products >= self.threshold - ROUNDING)
-            close = close[(close[:, 0] < close[:, 1]) & (close[:, 1] <= close[:, 0] + self.window)]
-            ends.append(start + close)
-            cosines.append(products[close[:, 0], close[:, 1]])
+        for start in range(0, own, STRIP_ROWS):
+            reach = slice(start, start + STRIP_ROWS + window)
+            screen = rough[start : min(start + STRIP_ROWS, own)] @ rough[reach].T
+            np.fill_diagonal(screen, -1)
+            hopeful = start + np.flatnonzero(screen.max(axis=1) >= self.threshold - allowance)
+            if len(hopeful):
+                products = units[hopeful] @ units[reach].T
+                row, column = np.nonzero(products >= self.threshold - ROUNDING)
+                one, other = hopeful[row], start + column
+                follows = (one < other) & (other <= one + window)
+                ends.append(np.column_stack([one, other])[follows])
+                cosines.append(products[row, column][follows])
         ends, cosines = np.concatenate(ends), np.concatenate(cosines)
         if thin_crowds:
             ends = self._thinned(ends, block.num_rows)
@@ -195,40 +259,22 @@ class EmbeddingDedup:
         return np.concatenate([ends[~crowded[ends[:, 0]]], forest[crowded[forest[:, 0]]]])
 
     def _pairs_in_runs(self, loose: DataFrame, ranks: DataFrame, runs: DataFrame) -> DataFrame:
-        """All links of ``loose`` vectors, those outside crowds, that share one of the long ``runs``.
+        """The links of ``loose`` vectors, those outside crowds, that share one of the long ``runs``.
 
-        Where the runs of a space hold more pairs than the space itself, it is compared once as a whole instead.
-        Each run is dealt into bounded parts, and every two parts make a tile.
+        A run that fits the wide window needs no second sort. It is skipped if all its vectors are dense, since any two
+        of those meet in the passes of their own.
         """
-        size = F.col("count").cast("double")
-        work = runs.groupBy("space").agg(F.sum(size * size).alias("work"))
-        whole = loose.groupBy("space").count().join(work, "space").where(F.col("work") >= size * size)
-        whole = broadcast_if_small(materialize(whole.drop("work")))
-        places = ranks.select("vec_id", *_RUN).join(runs.join(whole, "space", "left_anti"), _RUN)
-        rows = stack(loose.join(places.drop("space"), "vec_id"), loose.join(whole, "space"))
-
-        parts = F.ceil(size / (self.window * WINDOWS_PER_PART))
-        rows = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
-        rows = rows.withColumn("facing", F.explode(F.sequence(F.lit(0), parts - 1)))
-        rows = rows.withColumns({"row": F.least("part", "facing"), "column": F.greatest("part", "facing")})
-        schema = "vec_id long, other_id long, copies long, other_copies long"
-        return map_groups(rows, [*_RUN, "row", "column"], self._pairs_in_tile, schema).distinct()
-
-    def _pairs_in_tile(self, tile: pa.Table) -> pa.Table:
-        """The links between two parts of a run, or within one that faces itself."""
-        tile = tile.sort_by("part")
-        ids, copies, part, facing = (tile[name].to_numpy() for name in ("vec_id", "copies", "part", "facing"))
-        units = _unit_rows(tile["embedding"].combine_chunks())
-        own, ends = units[part <= facing], [np.empty((0, 2), int)]
-        for start in range(0, len(own), self.window):
-            first = start if part[0] == facing[0] else len(own)
-            close = own[start : start + self.window] @ units[first:].T >= self.threshold - ROUNDING
-            ends.append(np.argwhere(close) + (start, first))
-        ends = np.concatenate(ends)
-        ends = ends[ends[:, 0] < ends[:, 1]]
-        one, other = np.take_along_axis(ends, ids[ends].argsort(axis=1), axis=1).T
-        columns = [ids[one], ids[other], copies[one], copies[other]]
-        return pa.table(columns, ["vec_id", "other_id", "copies", "other_copies"])
+        places = ranks.select("vec_id", "position", *_RUN).join(broadcast_if_small(runs), _RUN)
+        fits, found = F.col("count") <= self._wide_window + 1, []
+        fitting = places.where(fits)
+        if not runs.where(~fits).isEmpty():
+            dense = materialize(loose.join(places.where(~fits).select("vec_id").distinct(), "vec_id"))
+            found.append(self._pairs(dense, self._ranks(dense, self._plans_by_sample(dense)), self._wide_window))
+            others = loose.select("vec_id").join(dense, "vec_id", "left_anti")
+            fitting = fitting.join(fitting.join(others, "vec_id").select(*_RUN).distinct(), _RUN)
+        rows = loose.join(fitting.drop("space"), "vec_id").withColumn("borrowed", F.lit(0))
+        found.append(map_groups(rows, _RUN, partial(self._compare, window=self._wide_window), _PAIR))
+        return stack(*found).drop("cosine").distinct()
 
     def _crowd_members(self, components: DataFrame) -> DataFrame:
         """``vec_id`` and ``crowd_id`` of each vector in a crowd."""
@@ -325,10 +371,6 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return copies, materialize(vectors.select("vec_id", "vector.*", "copies"))
 
 
-def _largest_space(vectors: DataFrame) -> int:
-    return vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-
-
 def _angles(pairs: pa.Array) -> pa.Array:
     """The angle between the two vectors of each struct. A zero vector is as far from any other as can be."""
     ones, others = pairs.flatten()
