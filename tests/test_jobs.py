@@ -128,6 +128,20 @@ def test_a_merge_stopped_while_swapping_files_loses_nothing(landed, warehouse, m
     assert values(table.read(), "merge_action", by=["ts"]) == ["kept", "inserted", "inserted"]
 
 
+def test_a_reader_sees_whole_days_while_a_stopped_swap_waits_for_the_next_write(landed, warehouse, monkeypatch):
+    telemetry.load_feed(landed(ENVIRONMENT, [{"ts": at()}, {"ts": at(days=1)}]), ENVIRONMENT, warehouse)
+    table = warehouse.readings(ENVIRONMENT)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Table, "_publish", lambda *_: 1 / 0)
+        telemetry.merge_readings(landed(ENVIRONMENT, [{"ts": at(hours=1)}]), ENVIRONMENT, warehouse)
+    assert values(table.read(), "ts") == [at(), at(hours=1), at(days=1)]
+    for path in files_of_day(table, DAY):
+        path.unlink()
+    assert values(table.read([DAY]), "ts") == [at(), at(hours=1)]
+    assert values(table.read([NEXT_DAY]), "ts") == [at(days=1)]
+    assert table.read().columns == list(table.schema)
+
+
 def test_daily_reports_from_stored_days_equal_the_queries(odd_fleet, warehouse):
     telemetry.ingest(odd_fleet, warehouse)
     for name, table in reports.publish_daily_reports(warehouse, [DAY]).items():

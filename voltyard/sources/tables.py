@@ -74,10 +74,15 @@ class Table:
         return _days_of(name for name in names if name.startswith(f"{self.partition_by[0]}="))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The whole table, or some days without listing the files of the others. An absent table has no rows."""
-        if days is None:
-            return self.read_folders([""] if self.exists() else [])
-        return self.read_folders([self._day_folder(day) for day in self.days() if day in days])
+        """The whole table, or some days without listing the files of the others. An absent table has no rows.
+
+        The folders of a swap that has not been finished are read from its complete copy, so none is seen in part.
+        """
+        rows = self._in_place(days)
+        for stage in self._unfinished_stages():
+            new = self._copy_in(stage)._in_place(days)
+            rows = new.unionByName(rows.join(new.select(*self.partition_by).distinct(), [*self.partition_by], "anti"))
+        return rows
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows of existing folders, given by their paths within the table."""
@@ -164,6 +169,11 @@ class Table:
         distinct, (count,) = observed(groups.distinct(), checkpoint, F.count("*"))
         return broadcast_if_small(distinct, count)
 
+    def _in_place(self, days: Collection[date] | None) -> DataFrame:
+        if days is None:
+            return self.read_folders([""] if self.exists() else [])
+        return self.read_folders([self._day_folder(day) for day in self.days() if day in days])
+
     def _folder(self, folder: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{folder}")
 
@@ -209,11 +219,12 @@ class Table:
 
     def _recover(self) -> None:
         """Finish the swap of a run that was stopped in the middle of one."""
-        stages = self._stages()
-        for stage in map(stages.child, stages.names()):
-            marks = stage.names()
-            if _COMPLETE in marks and _PUBLISHED not in marks:
-                self._publish(stage)
+        for stage in self._unfinished_stages():
+            self._publish(stage)
+
+    def _unfinished_stages(self) -> list[Folder]:
+        stages = map(self._stages().child, self._stages().names())
+        return [stage for stage in stages if stage.child(_COMPLETE).exists() and not stage.child(_PUBLISHED).exists()]
 
     def _stages(self) -> Folder:
         return Folder(self.spark, f"{self.path}.staging")
