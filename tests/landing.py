@@ -53,10 +53,10 @@ def data_files(path) -> set[Path]:
     return set(Path(path).rglob("part-*"))
 
 
-def spoil_rows(*files: Path, column: str | None = None) -> None:
+def spoil_rows(*files: Path, column: str | None = None, row_group: int = 0) -> None:
     """Overwrite the values of Parquet files, or of one column, with nonsense. Only their footers stay readable."""
     for file in files:
-        content, group = bytearray(file.read_bytes()), pq.read_metadata(file).row_group(0)
+        content, group = bytearray(file.read_bytes()), pq.read_metadata(file).row_group(row_group)
         for chunk in map(group.column, range(group.num_columns)):
             if column in (None, chunk.path_in_schema):
                 start, size = chunk.dictionary_page_offset or chunk.data_page_offset, chunk.total_compressed_size

@@ -6,12 +6,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tests.landing import DAY, Landing, at, spoil_rows, values
 from voltyard import cli
 from voltyard.jobs import market, telemetry, weather
-from voltyard.jobs.landing import audit_files, index_days
+from voltyard.jobs.landing import audit_files, index_days, index_pulls
 from voltyard.operators.readings import may_hold_day, may_hold_samples
 from voltyard.plans.dashboard import load_daily_telemetry, site_dashboard
 from voltyard.sources import footers
@@ -117,6 +119,55 @@ def test_the_index_skips_files_that_a_reset_clock_stretches_and_may_lag_behind(s
     assert files_of_the_day() == [own.name, later[0].name]
 
 
+def test_the_index_skips_the_row_groups_of_other_days_but_no_late_row(spark, landing, warehouse):
+    reset, late = {"ts": datetime(2000, 1, 1)}, {"ts": at(hours=2), "received_at": at(days=3)}
+    for feed in TELEMETRY:
+        file = landing.add(feed, [row for day in (-1, 0, 1, 2) for row in (reset, {"ts": at(days=day, hours=1)})])
+        pq.write_table(pq.read_table(file), file, row_group_size=2)
+        for other_day in (0, 2, 3):
+            spoil_rows(file, column="site_id", row_group=other_day)
+        landing.add(feed, [late, {"ts": at(days=3)}, {"ts": None, "received_at": at()}])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        INVERTER.landed(spark, landing.path).read(may_hold_day(INVERTER, DAY), [DAY]).collect()
+    index_days(spark, landing.path)
+    landing.add(INVERTER, [{"ts": at(hours=3), "received_at": at(days=4)}])
+    assert values(load_daily_telemetry(spark, landing.path), "ts") == [at(hours=n) for n in (1, 1, 1, 2, 2, 2, 3)]
+    report = telemetry.ingest_report(telemetry.ingest(landing.path, warehouse, DAY))
+    assert values(report, "rows_landed", "rows_rejected", "rows_stored") == [(3, 1, 2), (3, 1, 2), (4, 1, 3)]
+
+
+@given(st.lists(st.tuples(st.integers(-40, 40), st.integers(0, 9))), st.integers(1, 5))
+def test_few_ranges_hold_every_value_and_close_only_the_narrowest_gaps(spans, limit):
+    held = sorted({value for low, length in spans for value in range(low, low + length + 1)})
+    found = footers.few_ranges([(low, low + length) for low, length in spans], limit)
+    covered = [value for low, high in found for value in range(low, high + 1)]
+    gaps = sorted((after - before - 1 for before, after in zip(held, held[1:])), reverse=True)
+    assert len(found) <= limit and set(held) <= set(covered) and len(covered) == len(held) + sum(gaps[limit - 1 :])
+
+
+def test_with_the_index_a_refresh_reads_no_file_of_superseded_pulls(spark, landing, warehouse):
+    def land(site, day):
+        return landing.add(PRICES, [{"site_id": site, "ts": at(), "pulled_at": at(days=day), "price_eur_mwh": day}])
+
+    def refreshed():
+        market.refresh_signals(landing.path, warehouse)
+        return values(warehouse.processed_market.read(), "site_id", "price_eur_mwh")
+
+    def scanned():
+        return {Path(file).name for file in PRICES.landed(spark, landing.path).pull_times().inputFiles()}
+
+    land(2, -9), land(1, -5), land(1, -1)
+    cli.main(["index-landing", "--landing", landing.path], spark)
+    assert scanned() == set() and refreshed() == [(1, -1), (2, -9)]
+    newest, backfilled = land(1, 0), land(3, -20)
+    assert scanned() == {newest.name, backfilled.name} and refreshed() == [(1, 0), (2, -9), (3, -20)]
+    assert [index_pulls(spark, landing.path) for _ in range(2)] == [[2, 0], [0, 0]]
+
+    newest.unlink()
+    assert len(scanned()) == 4 and refreshed() == [(1, -1), (2, -9), (3, -20)]
+    assert index_pulls(spark, landing.path) == [4, 0] and scanned() == set()
+
+
 def test_the_audit_names_every_unfit_file_of_every_feed(spark, landing):
     spoil_rows(landing.add(INVERTER, [{"ts": at()}, {"ts": None}, {"ts": at(hours=1)}]))
     unknown = landing.add(BATTERY, [{"ts": at()}])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltyard import serving
 from voltyard.jobs import export, market, reports, site_days, snapshots, sync, telemetry, weather
-from voltyard.jobs.landing import audit_files, index_days
+from voltyard.jobs.landing import audit_files, index_days, index_pulls
 from voltyard.operators.dashboard import single_request
 from voltyard.plans.catalog import QUERIES
 from voltyard.plans.dashboard import site_dashboard
@@ -181,8 +181,9 @@ def check_files(spark: SparkSession, landing: str, output: str | None = None) ->
 
 @command
 def index_landing(spark: SparkSession, landing: str) -> None:
-    """Record which days the new telemetry files hold, so that loading one day skips all the others."""
-    for feed, files in zip(feeds.TELEMETRY, index_days(spark, landing)):
+    """Record which days and pulls the new files hold, so that loading one day or the newest pulls skips the rest."""
+    counts = index_days(spark, landing) + index_pulls(spark, landing)
+    for feed, files in zip((*feeds.TELEMETRY, feeds.PRICES, feeds.FORECASTS), counts):
         print(f"{feed.name}: {files} new or changed files")
 
 

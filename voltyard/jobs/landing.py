@@ -1,15 +1,16 @@
-"""Looking after a landing folder: an audit of all its files, and an index of the days that each one holds."""
+"""Looking after a landing folder: an audit of all its files, and indexes of the days and pulls in them."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltyard.functions.clock import from_epoch
+from voltyard.keys import SITE
 from voltyard.operators.joins import stack
 from voltyard.operators.readings import operating_date
 from voltyard.session import checkpoint, observed, side_by_side
-from voltyard.sources.feeds import FEEDS, TELEMETRY, Feed
+from voltyard.sources.feeds import FEEDS, FORECASTS, PRICES, TELEMETRY, Feed
 from voltyard.sources.folders import Folder
 from voltyard.sources.footers import FILE_STATE, footers_under, lacking, mistyped
 from voltyard.sources.schema import InvalidInput
@@ -41,8 +42,9 @@ def index_days(spark: SparkSession, landing: str) -> list[int]:
     """Record which days each new or changed telemetry file holds, and return how many such files each feed had.
 
     A footer gives only a file's first and last time. One row from a reset clock, or one that is weeks late, stretches
-    that range over days of which the file has nothing. With the index, loading a day skips those files too. Making it
-    reads each file's two time columns once. It may lag behind: a file that it does not know is judged by its footer.
+    that range over days of which the file has nothing. With the index, loading a day skips those files too, and within
+    the others the row groups that lie outside the day's range of reading ids. Making it reads each file's id and two
+    time columns once. It may lag behind: a file that it does not know is judged by its footer.
     """
 
     def index(feed: Feed) -> int:
@@ -50,13 +52,44 @@ def index_days(spark: SparkSession, landing: str) -> list[int]:
             return 0
         table = feed.day_index(spark, landing)
         listed = feed.files(spark, landing).join(table.read(), list(FILE_STATE), "left")
-        files, (unknown,) = observed(listed, checkpoint, F.count_if(F.isnull("days")))
+        files, (unknown,) = observed(listed, checkpoint, F.count_if(F.isnull("day_ids")))
         if unknown:
-            known, new = files.where("days IS NOT NULL"), files.where("days IS NULL").drop("days")
-            rows = feed.landed(spark, landing).files.read(F.lit(True), ruled_out=known.select("path"))
-            days = rows.select(F.col("_metadata.file_path").alias("uri"), operating_date(feed).alias("day")).distinct()
-            found = new.join(days, "uri", "left").groupBy(*FILE_STATE).agg(F.collect_list("day").alias("days"))
+            known, new = files.where("day_ids IS NOT NULL"), files.where("day_ids IS NULL").drop("day_ids")
+            rows = feed.landed(spark, landing).files.read(among=new)
+            ids = F.struct("day", F.min("reading_id").alias("first_id"), F.max("reading_id").alias("last_id"))
+            filed = rows.select(_file_uri(), operating_date(feed).alias("day"), "reading_id")
+            days = filed.groupBy("uri", "day").agg(ids.alias("ids"))
+            found = new.join(days, "uri", "left").groupBy(*FILE_STATE).agg(F.collect_list("ids").alias("day_ids"))
             table.overwrite(stack(known, found))
         return unknown
 
     return side_by_side(spark, *(partial(index, feed) for feed in TELEMETRY))
+
+
+def index_pulls(spark: SparkSession, landing: str) -> list[int]:
+    """Record each site's newest price and forecast pull, and return how many new or changed files each feed had.
+
+    No footer tells whether an old file has the last pull of a site that fell silent, so a refresh has to read the
+    sites and times of all history. With the index it reads only those of the files that have landed since.
+    """
+
+    def index(feed: Feed) -> int:
+        if not Folder(spark, feed.path(landing)).exists():
+            return 0
+        listed, landed = feed.files(spark, landing), feed.landed(spark, landing)
+        known = landed.indexed_pulls()
+        new, (unknown,) = observed(listed.join(known, list(FILE_STATE), "left_anti"), checkpoint, F.count("*"))
+        if unknown:
+            found = landed.files.read(among=new).groupBy(_file_uri(), *SITE).agg(F.max("pulled_at").alias("pulled_at"))
+            pulls = stack(known, found.join(new, "uri")).dropna(subset="pulled_at")
+            newest = pulls.groupBy(*SITE).agg(F.max(F.struct("pulled_at", *FILE_STATE)).alias("pull"))
+            files = stack(known, new).select(*FILE_STATE).distinct()
+            entries = files.join(newest.select(*SITE, "pull.*"), list(FILE_STATE), "left")
+            feed.pull_index(spark, landing).overwrite(entries)
+        return unknown
+
+    return side_by_side(spark, *(partial(index, feed) for feed in (PRICES, FORECASTS)))
+
+
+def _file_uri() -> Column:
+    return F.col("_metadata.file_path").alias("uri")

@@ -52,7 +52,7 @@ def landed_pull(landed: Landed, run_id: str | None = None) -> DataFrame:
     """Like :func:`chosen_pull`, but whole rows are read only from the files that can hold the chosen pulls."""
     if run_id is not None:
         return chosen_pull(landed.read(covers("pulled_at", [clock.run_start(run_id)], RUN_LENGTH)), run_id)
-    latest = landed.read().groupBy(*SITE).agg(F.max("pulled_at").alias("pulled_at"))
+    latest = landed.pull_times().groupBy(*SITE).agg(F.max("pulled_at").alias("pulled_at"))
     latest, (sites, days) = observed(latest, checkpoint, F.count("*"), F.collect_set(F.to_date("pulled_at")))
     recent = landed.read(covers("pulled_at", (datetime.combine(day, time()) for day in days), timedelta(1)))
     return pull_rows(recent.join(broadcast_if_small(latest, sites), list(PULL), "left_semi"))

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltyard.functions.numeric import nan_as_null
-from voltyard.keys import SITE_INSTANT
+from voltyard.keys import PULL, SITE_INSTANT
+from voltyard.session import checkpoint
 from voltyard.sources.folders import Folder
-from voltyard.sources.footers import FILE_STATE, CheckedFiles, listed_files
+from voltyard.sources.footers import FILE_STATE, CheckedFiles, listed_files, near_ranges
 from voltyard.sources.schema import InvalidInput, Schema, ddl, doubles, no_rows, require_columns
 from voltyard.sources.stand_ins import complaint, with_stand_ins
 from voltyard.sources.tables import Table
@@ -48,10 +49,15 @@ class Feed:
         return Table(spark, f"{landing}/site_days/{self.name}", schema, ("op_date",), SITE_INSTANT)
 
     def day_index(self, spark: SparkSession, landing: str) -> VersionedTable:
-        """Where a landing folder keeps the ``days`` under which the rows of each file are filed, once it is indexed."""
-        schema = {**FILE_STATE, "days": "array<date>"}
+        """Where a landing folder keeps the days of each indexed telemetry file, with their ranges of ``reading_id``."""
+        schema = {**FILE_STATE, "day_ids": "array<struct<day: date, first_id: bigint, last_id: bigint>>"}
         return VersionedTable(spark, f"{landing}/day_index/{self.name}", schema, ("path",))
 
+    def pull_index(self, spark: SparkSession, landing: str) -> VersionedTable:
+        """Where it keeps each site's newest pull with a file that holds it. Other indexed files have no pull."""
+        schema = {**FILE_STATE, "site_id": "bigint", "pulled_at": "timestamp_ntz"}
+        return VersionedTable(spark, f"{landing}/pull_index/{self.name}", schema, ("path",))
+
     def read(self, spark: SparkSession, landing: str) -> DataFrame:
         own = spark.read.schema(ddl(self.schema)).parquet(*self._own_paths(spark, landing))
         return _with_site_days(own, self.site_days(spark, landing))
@@ -127,17 +133,46 @@ class Landed:
     def read(self, wanted: Column | None = None, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the files whose footers meet ``wanted``, by default of all.
 
-        If only some ``days`` are needed, files that are known to have nothing of them are skipped as well.
+        If only some ``days`` are needed, what the day index knows to have nothing of them is skipped as well.
         """
-        index, ruled_out = self.feed.day_index(self.spark, self.landing), None
-        if days and index.exists():
-            unchanged = index.read().join(self.feed.files(self.spark, self.landing), list(FILE_STATE), "left_semi")
-            ruled_out = unchanged.where(~F.arrays_overlap("days", F.lit(list(days)))).select("path")
-        return _with_site_days(self.files.read(wanted, ruled_out), self.feed.site_days(self.spark, self.landing), days)
+        by_index = days and self.feed.day_index(self.spark, self.landing).exists()
+        own = self._read_days(wanted, days) if by_index else self.files.read(wanted)
+        return _with_site_days(own, self.feed.site_days(self.spark, self.landing), days)
 
     def site_file_days(self, among: Collection[date] | None = None) -> list[date]:
         return [day for day in self.feed.site_days(self.spark, self.landing).days() if among is None or day in among]
 
+    def pull_times(self) -> DataFrame:
+        """The keys of some pulls, among them each site's newest. Files that the pull index knows are not read."""
+        if not self.feed.pull_index(self.spark, self.landing).exists():
+            return self.read().select(*PULL)
+        known = self.indexed_pulls()
+        return self.files.read(ruled_out=known).select(*PULL).union(known.dropna(subset="pulled_at").select(*PULL))
+
+    def indexed_pulls(self) -> DataFrame:
+        """The entries of the pull index that still hold.
+
+        None does once the file of a site's newest pull has changed or gone, since the pull before may be in any file.
+        """
+        entries, present = self.feed.pull_index(self.spark, self.landing).read(), self._present()
+        lost = entries.dropna(subset="pulled_at").join(present, list(FILE_STATE), "left_anti")
+        return checkpoint(entries.join(present, list(FILE_STATE), "left_semi")) if lost.isEmpty() else entries.limit(0)
+
+    def _present(self) -> DataFrame:
+        """The state of the checked files. One that has landed since is left out, even if it is indexed by now."""
+        return self.feed.files(self.spark, self.landing).join(self.files.footers.select("path"), "path", "left_semi")
+
+    def _read_days(self, wanted: Column | None, days: Collection[date]) -> DataFrame:
+        """Spark skips no part of a file by a zoneless time, so the days' ranges of ids stand in for their times."""
+        entries = self.feed.day_index(self.spark, self.landing).read().dropna(subset="day_ids")
+        of_days = F.filter("day_ids", lambda own: own["day"].isin(list(days)))
+        known = checkpoint(entries.join(self._present(), list(FILE_STATE), "left_semi").withColumn("day_ids", of_days))
+        holding = known.where(F.size("day_ids") > 0)
+        # One range per file, of which Spark itself keeps the name in this process.
+        ranges = holding.select(F.array_min("day_ids.first_id"), F.array_max("day_ids.last_id")).collect()
+        near = near_ranges("reading_id", (own for own in ranges if None not in own))
+        return self.files.read(wanted, among=holding).where(near).unionByName(self.files.read(wanted, ruled_out=known))
+
 
 def _with_site_days(own: DataFrame, site_days: Table, days: Collection[date] | None = None) -> DataFrame:
     return nan_as_null(own.unionByName(site_days.read(days).drop("op_date")) if site_days.exists() else own)

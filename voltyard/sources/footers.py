@@ -8,6 +8,8 @@ import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from heapq import nlargest
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,6 +29,8 @@ cloudpickle.register_pickle_by_value(parquet_metadata)
 
 # Up to this many footers are fetched from here, by this many threads, which takes less time than starting a job.
 FEW_FILES, FETCHING_THREADS = 32, 4
+# A scan is given at most this many ranges of ids, as each of them is tested on every row.
+MAX_RANGES = 32
 # What tells one state of a file from another.
 FILE_STATE = {"path": "string", "length": "bigint", "modified": "bigint"}
 
@@ -54,17 +58,20 @@ class CheckedFiles:
         self.footers = footers_under(spark, paths)
         require_fit(self.footers, F.coalesce(lacking(schema), mistyped(schema)), what)
 
-    def read(self, wanted: Column | None = None, ruled_out: DataFrame | None = None) -> DataFrame:
-        """All rows of the files whose footers meet ``wanted`` and whose ``path`` is not among those ``ruled_out``.
+    def read(
+        self, wanted: Column | None = None, ruled_out: DataFrame | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """All rows of the files whose footers meet ``wanted``, whose ``path`` is ``among`` some and not ``ruled_out``.
 
-        The other files are not opened again. Without ``wanted``, all are read.
+        The other files are not opened again. Without any condition, all are read.
         """
-        if wanted is None:
+        if wanted is None and ruled_out is None and among is None:
             return self._rows
-        footers = self.footers
-        if ruled_out is not None:
-            footers = footers.join(ruled_out.withColumn("ruled_out", F.lit(True)), "path", "left")
-            wanted &= F.isnull("ruled_out")
+        footers, wanted = self.footers, F.lit(True) if wanted is None else wanted
+        for name, paths, test in (("ruled_out", ruled_out, F.isnull), ("among", among, F.isnotnull)):
+            if paths is not None:
+                footers = footers.join(paths.select("path", F.lit(True).alias(name)).distinct(), "path", "left")
+                wanted &= test(name)
         # Spark itself keeps the names of all files that it reads in this process.
         files = footers.select("path", wanted).collect()
         chosen = [path for path, is_wanted in files if is_wanted]
@@ -150,6 +157,23 @@ def has_nulls(*columns: str) -> Column:
     return F.arrays_overlap("footer.with_nulls", F.lit(list(columns)))
 
 
+def few_ranges(ranges: Iterable[tuple[int, int]], limit: int = MAX_RANGES) -> list[tuple[int, int]]:
+    """At most ``limit`` ascending ranges that hold all the given ones, ends included, and as little else as can be."""
+    if not (ordered := sorted(ranges)):
+        return []
+    lows, highs = [low for low, _ in ordered], list(accumulate((high for _, high in ordered), max))
+    gaps = ((high, low) for high, low in zip(highs, lows[1:]) if low > high + 1)
+    widest = sorted(nlargest(limit - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [lows[0], *(end for gap in widest for end in gap), highs[-1]]
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def near_ranges(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """A filter by which Parquet skips row groups and pages. It passes at least the values in ``ranges``, and null."""
+    tests = (f"`{column}` BETWEEN {low:d}L AND {high:d}L" for low, high in few_ranges(ranges))
+    return F.expr(" OR ".join([f"`{column}` IS NULL", *tests]))
+
+
 def literal_path(path: str) -> str:
     """A file's path in the form that Spark does not take for a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
