@@ -107,6 +107,15 @@ def test_posteriors_equal_those_worked_out_row_by_row(spark, identifier):
         assert found.confidence == pytest.approx(joint.max() / joint.sum())
 
 
+def test_each_host_gets_its_own_prior_among_hundreds_of_languages(spark):
+    names = tuple(f"l{number:03}" for number in range(300))
+    many = LanguageIdentifier(TextModel(names, np.zeros((len(names), 1))))
+    texts = [(f"host{own}.org", None, [0.0 if n == own else -900.0 for n in range(300)]) for own in (0, 150, 299)]
+    silent = [(host, None, [0.0] * 300) for host, _, _ in texts]
+    found = many.fuse(frame(spark, "host string, declared string, likelihoods array<double>", texts * 9 + silent))
+    assert values(found.where("text_lang IS NULL"), "lang", by=["host"]) == ["l000", "l150", "l299"]
+
+
 def test_a_tie_goes_to_the_first_language_and_too_many_are_refused(spark, identifier):
     evidence = identifier.document_evidence(frame(spark, DOCUMENTS, [(1, "2026", "web")] * 2))
     assert values(identifier.fuse(evidence), "lang", "confidence") == [("de", 0.5)] * 2

@@ -145,11 +145,12 @@ class LanguageIdentifier:
         declarations = F.broadcast(declarations.withColumnRenamed("votes", "declared_votes"))
         rows = rows.join(levels, "host").join(declarations, "declared", "left")
 
-        def joint(number: int) -> Column:
+        def joint(number: Column) -> Column:
             return F.exp(F.col("likelihoods")[number]) * self._prior(number, overall) * self._claim(number, declaring)
 
-        totals = {f"{level}_total": _total(f"{level}_votes") - _total("votes") for level in LEVELS}
-        rows = rows.withColumns(totals).withColumn("joint", self._each(joint))
+        totals = ((_total(f"{level}_votes") - _total("votes")).alias(f"{level}_total") for level in LEVELS)
+        # The generator keeps Spark from working the totals out anew for each language.
+        rows = rows.select("*", F.inline(F.array(F.struct(*totals)))).withColumn("joint", self._each(joint))
         return rows.select(
             *carried,
             self._likeliest("joint").alias("lang"),
@@ -157,27 +158,32 @@ class LanguageIdentifier:
             F.when(telling, self._likeliest("likelihoods")).alias("text_lang"),
         )
 
-    def _prior(self, number: int, overall: np.ndarray) -> Column:
-        prior = F.lit(float((overall[number] + 1) / (overall.sum() + len(overall))))
+    def _prior(self, number: Column, overall: np.ndarray) -> Column:
+        prior = F.lit((overall + 1) / (overall.sum() + len(overall)))[number]
         for level in LEVELS:
             others = F.col(f"{level}_votes")[number] - F.col("votes")[number]
             prior = (others + self.strength * prior) / (F.col(f"{level}_total") + self.strength)
         return prior
 
-    def _claim(self, number: int, declaring: np.ndarray) -> Column:
+    def _claim(self, number: Column, declaring: np.ndarray) -> Column:
         """How likely a page in this language is to declare what the row's page does; 1 if that declares nothing."""
-        right = F.col("declared") == self.model.languages[number]
+        right = F.col("declared") == F.lit(list(self.model.languages))[number]
         expected = F.when(right, self.trust).otherwise((1 - self.trust) / len(declaring))
         others = F.col("declared_votes")[number] - F.col("votes")[number]
-        in_language = float(declaring[number]) - F.col("votes")[number]
+        in_language = F.lit(declaring)[number] - F.col("votes")[number]
         return F.coalesce((others + self.strength * expected) / (in_language + self.strength), F.lit(1.0))
 
-    def _each(self, value: Callable[[int], Column]) -> Column:
-        return F.array(*map(value, range(len(self.model.languages))))
+    def _each(self, value: Callable[[Column], Column]) -> Column:
+        """The ``value`` of each language's number, as one expression however many languages there are."""
+        return F.transform(F.sequence(F.lit(0), F.lit(len(self.model.languages) - 1)), value)
 
     def _summed(self, rows: DataFrame, *keys: str) -> DataFrame:
-        total = self._each(lambda number: F.coalesce(F.sum(F.col("votes")[number]), F.lit(0.0)))
-        return summary_to_join(rows, keys, total.alias("votes")) if keys else rows.agg(total.alias("votes"))
+        """Most votes are 0, and are left out. Those for the first language stay, so that every key keeps a row."""
+        votes = rows.select(*keys, F.posexplode("votes").alias("number", "vote")).where("vote > 0 OR number = 0")
+        sums = votes.groupBy(*keys, "number").agg(F.sum("vote").alias("vote"))
+        by_number = F.map_from_entries(F.collect_list(F.struct("number", "vote"))).alias("votes")
+        gathered = summary_to_join(sums, keys, by_number) if keys else sums.agg(by_number)
+        return gathered.withColumn("votes", self._each(lambda number: F.zeroifnull(F.try_element_at("votes", number))))
 
     def _likeliest(self, scores: str) -> Column:
         return F.lit(list(self.model.languages))[F.array_position(scores, F.array_max(scores)) - 1]
