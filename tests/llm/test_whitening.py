@@ -11,6 +11,7 @@ from tests.llm.corpus import frame, with_clashing
 from voltyard.llm import scatter
 from voltyard.llm.queries import whitened_embeddings, whitening_report
 from voltyard.llm.whitening import Whitening, identity_error, quantize
+from voltyard.sources.folders import Folder
 
 WHOLE = "vec_id long, embedding array<long>"
 
@@ -105,3 +106,23 @@ def test_an_empty_table_gives_no_rows_and_a_single_vector_zeros(spark):
     assert whitening_report(vectors(spark, [])).collect() == []
     report = whitening_report(vectors(spark, [[5, 6]])).collect()
     assert [(row.whitened, row.explained, row.deviation, row.identity_error) for row in report] == [(0, 0, 0, 1)] * 2
+
+
+def test_a_saved_fit_grows_into_that_of_all_vectors_and_whitens_alike(spark, tmp_path):
+    vectors = (np.random.default_rng(3).integers(-(2**40), 2**40, (90, 5)) + 2**50).tolist()
+    parts = (vectors[:60], vectors[60:], vectors, [], [[1, 2]])
+    earlier, later, whole, empty, short = (Whitening.fit(frame(spark, "embedding array<long>", zip(p))) for p in parts)
+
+    def saved(fit, name):
+        folder = Folder(spark, str(tmp_path / name))
+        fit.save(folder)
+        return Whitening.load(folder)
+
+    scatter = saved(empty, "empty").scatter + saved(earlier, "earlier").scatter + later.scatter
+    assert scatter.count == 90 and scatter.centred.tolist() == whole.scatter.centred.tolist()
+    rows = frame(spark, "embedding array<long>", zip(vectors))
+    assert saved(Whitening.of(scatter), "grown").apply(rows).collect() == whole.apply(rows).collect()
+    with pytest.raises(FileExistsError):
+        saved(later, "earlier")
+    with pytest.raises(ValueError, match="cannot join"):
+        Whitening.of(scatter + short.scatter)

@@ -34,6 +34,16 @@ class Scatter:
     sums: np.ndarray
     centred: np.ndarray
 
+    def __add__(self, other: "Scatter") -> "Scatter":
+        """The scatter of both sets of vectors together, exactly as if they had been read at once."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.sums) != len(other.sums):
+            raise ValueError(f"vectors of {len(other.sums)} entries cannot join those of {len(self.sums)}")
+        count, sums = self.count + other.count, self.sums + other.sums
+        products = sum((own.centred + np.outer(own.sums, own.sums)) // own.count for own in (self, other))
+        return Scatter(count, sums, count * products - np.outer(sums, sums))
+
 
 def complete_lengths(vectors: pa.Array) -> np.ndarray:
     """The length of each vector; 0 for one that is null or holds a null."""

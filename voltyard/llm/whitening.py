@@ -4,6 +4,7 @@ The embeddings are first made whole numbers. Their covariance is then known exac
 only once, just before its eigenvectors are found.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from voltyard.llm.arrays import list_rows
 from voltyard.llm.scatter import Scatter, as_matrix, complete_lengths, scatter_of
 from voltyard.llm.tasks import Batches, map_batches, map_values
+from voltyard.sources.folders import Folder
 
 MAX_MAGNITUDE = 2.0**62
 DECIMAL_DIGITS = 38
+FIT_FILE = "whitening.json"
 
 _RESULT = pa.struct({"whitened": pa.list_(pa.float64()), "deviation": pa.decimal128(DECIMAL_DIGITS, 0)})
 
@@ -52,9 +55,13 @@ class Whitening:
         Vectors that are null, empty, hold a null or do not have the commonest length take no part. Without any other,
         as for an empty table, there are no axes.
         """
+        return cls.of(scatter_of(rows, column), components)
+
+    @classmethod
+    def of(cls, scatter: Scatter, components: int | None = None) -> "Whitening":
+        """The fit of a known scatter. Scatters add up, so a corpus that grows is fitted without reading it again."""
         if components is not None and components < 1:
             raise ValueError("there must be at least one component")
-        scatter = scatter_of(rows, column)
         if not scatter.count:
             return cls(scatter, np.zeros(0), np.zeros((0, 0)))
         variances, axes = np.linalg.eigh((scatter.centred / scatter.count**2).astype(float))
@@ -62,6 +69,20 @@ class Whitening:
         axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(axes))])
         return cls(scatter, variances[::-1][:components], np.ascontiguousarray(axes[:, ::-1][:, :components]))
 
+    @classmethod
+    def load(cls, folder: Folder) -> "Whitening":
+        """A saved fit, the same to the last bit, so that later vectors land in the space of the earlier ones."""
+        fit = json.loads(folder.child(FIT_FILE).tail())
+        size, variances = len(fit["sums"]), np.array(fit["variances"], float)
+        centred = np.array(fit["centred"], object).reshape(size, size)
+        scatter = Scatter(fit["count"], np.array(fit["sums"], object), centred)
+        return cls(scatter, variances, np.array(fit["axes"], float).reshape(size, len(variances)))
+
+    def save(self, folder: Folder) -> None:
+        """Write the fit into a folder that has none yet."""
+        fit = vars(self.scatter) | {"variances": self.variances, "axes": self.axes}
+        folder.publish(FIT_FILE, json.dumps(fit, default=np.ndarray.tolist).encode())
+
     @property
     def explained(self) -> np.ndarray:
         """Each axis's share of the whole variance; 0 if all vectors are equal."""
