@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, frame, with_clashing
 from tests.plan_record import recorded_plans
 from voltyard.llm.queries import SHARD_PLACES_SQL, document_shards
 from voltyard.llm.ranking import with_rank
-from voltyard.llm.sharding import assign_shards, write_shards
+from voltyard.llm.sharding import assign_shards, mixture_report, write_shards
 
 SCHEMA = "doc_id long, source string, text string"
 SIZES = {"web": 700, "books": 200, None: 90, "": 11, "rare": 1, "rarer": 1}
@@ -78,6 +78,13 @@ def test_odd_and_repeated_rows_each_get_a_slot_and_other_columns_stay(spark):
     assert [row[8:] for row in first] == [(s, slot) for s, count in enumerate([3, 2, 3, 2, 2]) for slot in range(count)]
 
 
+def test_the_mixture_report_sets_each_shards_strata_against_the_corpus(spark):
+    schema, rows = "shard int, source string", [(0, "web")] * 2 + [(1, "web")] * 4 + [(1, None)] * 2
+    report = mixture_report(with_clashing(frame(spark, schema, rows), "own", "rows", "stratum"))
+    assert report.orderBy("shard", "stratum").collect() == [(0, "web", 2, 1.5), (1, None, 2, 1.5), (1, "web", 4, 4.5)]
+    assert mixture_report(frame(spark, schema, [])).collect() == []
+
+
 def test_fewer_rows_than_shards_and_no_rows(spark):
     assert sorted(places(assign_shards(frame(spark, SCHEMA, ROWS[:2]), 16)).values()) == [(0, 0), (8, 0)]
     assert assign_shards(frame(spark, SCHEMA, []), 16).collect() == []

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltyard.llm.ranking import with_rank
+from voltyard.operators.joins import summary_to_join
 from voltyard.session import materialize
 
 _SHUFFLED = ["draw", "content", "copy"]
@@ -60,6 +61,22 @@ def write_shards(placed: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def mixture_report(placed: DataFrame, stratum: str = "source") -> DataFrame:
+    """Per ``shard`` and ``stratum`` in it: its ``rows``, and the ``expected_rows`` by its share of the whole corpus.
+
+    It needs just those two columns, so it also audits written shards cheaply. Null is a stratum, repeated rows each
+    count, and an empty table gives no rows.
+    """
+    # As a struct, the null stratum joins like any other.
+    own = F.struct(F.col(stratum).alias("stratum")).alias("own")
+    counts = materialize(placed.groupBy("shard", own).agg(F.count("*").alias("rows")))
+    in_shard = summary_to_join(counts, ["shard"], F.sum("rows").alias("in_shard"))
+    in_stratum = summary_to_join(counts, ["own"], F.sum("rows").alias("in_stratum"))
+    expected = F.col("in_stratum") / counts.agg(F.sum("rows")).scalar() * F.col("in_shard")
+    both = counts.join(in_shard, "shard").join(in_stratum, "own")
+    return both.select("shard", "own.stratum", "rows", expected.alias("expected_rows"))
+
+
 def _draw(key: Column, seed: int) -> Column:
     """60 bits of the MD5 of ``seed:key``, which any other tool can reproduce."""
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key.cast("string")))
