@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -64,6 +65,14 @@ def spoil_rows(*files: Path, column: str | None = None, row_group: int = 0) -> N
         file.write_bytes(content)
 
 
+def spoil_unnoticed(*files: Path) -> None:
+    """Overwrite whole files with nonsense, footers too, but keep the length and time that a listing shows."""
+    for file in files:
+        state = file.stat()
+        file.write_bytes(b"\xff" * state.st_size)
+        os.utime(file, ns=(state.st_atime_ns, state.st_mtime_ns))
+
+
 def land_part(source, target, part):
     """Copy one file of each feed from one landing folder to another."""
     for feed in Path(source).iterdir():

@@ -10,14 +10,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from tests.landing import DAY, Landing, at, spoil_rows, values
+from tests.landing import DAY, Landing, at, spoil_rows, spoil_unnoticed, values
 from voltyard import cli
-from voltyard.jobs import market, telemetry, weather
+from voltyard.jobs import market, sync, telemetry, weather
 from voltyard.jobs.landing import audit_files, index_days, index_pulls
 from voltyard.operators.readings import may_hold_day, may_hold_samples
 from voltyard.plans.dashboard import load_daily_telemetry, site_dashboard
 from voltyard.sources import footers
-from voltyard.sources.feeds import BATTERY, FORECASTS, INVERTER, PRICES, TELEMETRY
+from voltyard.sources.feeds import BATTERY, FORECASTS, INVERTER, PAYLOADS, PRICES, TELEMETRY
 from voltyard.sources.parquet_metadata import describe
 from voltyard.sources.schema import InvalidInput
 
@@ -136,6 +136,19 @@ def test_the_index_skips_the_row_groups_of_other_days_but_no_late_row(spark, lan
     assert values(report, "rows_landed", "rows_rejected", "rows_stored") == [(3, 1, 2), (3, 1, 2), (4, 1, 3)]
 
 
+def test_indexed_files_are_checked_and_chosen_without_being_opened(spark, landing, address, request, monkeypatch):
+    if request.node.callspec.params["address"] != "few files":
+        monkeypatch.setattr(footers, "FEW_FILES", 0)
+    earlier, own, later = (landing.add(INVERTER, [{"ts": at(days=day)}]) for day in (-1, 0, 1))
+    index_days(spark, address)
+    spoil_unnoticed(earlier, later)
+    landing.add(INVERTER, [{"ts": at(hours=1)}])
+    assert values(INVERTER.landed(spark, address).read(may_hold_day(INVERTER, DAY), [DAY]), "ts") == [at(), at(hours=1)]
+    pq.write_table(pq.read_table(own).drop_columns("ts"), own)
+    with pytest.raises(InvalidInput, match=f"lacks the columns ts in .*{own.name}"):
+        INVERTER.landed(spark, address)
+
+
 @given(st.lists(st.tuples(st.integers(-40, 40), st.integers(0, 9))), st.integers(1, 5))
 def test_few_ranges_hold_every_value_and_close_only_the_narrowest_gaps(spans, limit):
     held = sorted({value for low, length in spans for value in range(low, low + length + 1)})
@@ -168,6 +181,24 @@ def test_with_the_index_a_refresh_reads_no_file_of_superseded_pulls(spark, landi
     assert index_pulls(spark, landing.path) == [4, 0] and scanned() == set()
 
 
+def test_with_the_index_a_refresh_does_not_even_open_a_superseded_pull(spark, landing, warehouse):
+    old, _ = (landing.add(PRICES, [{"ts": at(), "pulled_at": at(days=day), "price_eur_mwh": day}]) for day in (-2, -1))
+    index_pulls(spark, landing.path)
+    spoil_unnoticed(old)
+    market.refresh_signals(landing.path, warehouse)
+    assert values(warehouse.processed_market.read(), "price_eur_mwh") == [-1]
+
+
+def test_the_hourly_refresh_reads_a_site_that_is_named_by_its_folder(landing, warehouse):
+    landing.add(PAYLOADS, [])
+    file = landing.add(PRICES, [{"ts": at(), "price_eur_mwh": 5}])
+    pq.write_table(pq.read_table(file).drop_columns("site_id"), file)
+    file.with_name("site_id=7").mkdir()
+    file.rename(file.with_name("site_id=7") / file.name)
+    sync.sync(landing.path, warehouse, retries=0)
+    assert values(warehouse.processed_market.read(), "site_id", "price_eur_mwh") == [(7, 5)]
+
+
 def test_the_audit_names_every_unfit_file_of_every_feed(spark, landing):
     spoil_rows(landing.add(INVERTER, [{"ts": at()}, {"ts": None}, {"ts": at(hours=1)}]))
     unknown = landing.add(BATTERY, [{"ts": at()}])

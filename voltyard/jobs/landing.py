@@ -1,8 +1,11 @@
-"""Looking after a landing folder: an audit of all its files, and indexes of the days and pulls in them."""
+"""Looking after a landing folder: an audit of all its files, and indexes of the days and pulls in them.
+
+Either index also keeps its files' footers, so that later jobs check and choose those files without opening them.
+"""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltyard.functions.clock import from_epoch
@@ -10,9 +13,9 @@ from voltyard.keys import SITE
 from voltyard.operators.joins import stack
 from voltyard.operators.readings import operating_date
 from voltyard.session import checkpoint, observed, side_by_side
-from voltyard.sources.feeds import FEEDS, FORECASTS, PRICES, TELEMETRY, Feed
+from voltyard.sources.feeds import FEEDS, FORECASTS, PRICES, TELEMETRY, Feed, Landed
 from voltyard.sources.folders import Folder
-from voltyard.sources.footers import FILE_STATE, footers_under, lacking, mistyped
+from voltyard.sources.footers import FILE_STATE, file_uri, footers_under, lacking, mistyped
 from voltyard.sources.schema import InvalidInput
 
 
@@ -55,9 +58,11 @@ def index_days(spark: SparkSession, landing: str) -> list[int]:
         files, (unknown,) = observed(listed, checkpoint, F.count_if(F.isnull("day_ids")))
         if unknown:
             known, new = files.where("day_ids IS NOT NULL"), files.where("day_ids IS NULL").drop("day_ids")
-            rows = feed.landed(spark, landing).files.read(among=new)
+            landed = feed.landed(spark, landing)
+            _keep_footers(landed, files)
+            rows = landed.files.read(among=new)
             ids = F.struct("day", F.min("reading_id").alias("first_id"), F.max("reading_id").alias("last_id"))
-            filed = rows.select(_file_uri(), operating_date(feed).alias("day"), "reading_id")
+            filed = rows.select(file_uri(), operating_date(feed).alias("day"), "reading_id")
             days = filed.groupBy("uri", "day").agg(ids.alias("ids"))
             found = new.join(days, "uri", "left").groupBy(*FILE_STATE).agg(F.collect_list("ids").alias("day_ids"))
             table.overwrite(stack(known, found))
@@ -80,7 +85,8 @@ def index_pulls(spark: SparkSession, landing: str) -> list[int]:
         known = landed.indexed_pulls()
         new, (unknown,) = observed(listed.join(known, list(FILE_STATE), "left_anti"), checkpoint, F.count("*"))
         if unknown:
-            found = landed.files.read(among=new).groupBy(_file_uri(), *SITE).agg(F.max("pulled_at").alias("pulled_at"))
+            _keep_footers(landed, listed)
+            found = landed.files.read(among=new).groupBy(file_uri(), *SITE).agg(F.max("pulled_at").alias("pulled_at"))
             pulls = stack(known, found.join(new, "uri")).dropna(subset="pulled_at")
             newest = pulls.groupBy(*SITE).agg(F.max(F.struct("pulled_at", *FILE_STATE)).alias("pull"))
             files = stack(known, new).select(*FILE_STATE).distinct()
@@ -91,5 +97,7 @@ def index_pulls(spark: SparkSession, landing: str) -> list[int]:
     return side_by_side(spark, *(partial(index, feed) for feed in (PRICES, FORECASTS)))
 
 
-def _file_uri() -> Column:
-    return F.col("_metadata.file_path").alias("uri")
+def _keep_footers(landed: Landed, listed: DataFrame) -> None:
+    """The files were ``listed`` before they were opened, so one that has changed in between will be opened again."""
+    footers = landed.files.footers.select("path", "footer")
+    landed.feed.footer_index(landed.spark, landed.landing).overwrite(listed.join(footers, "path"))

@@ -58,7 +58,8 @@ def sync(landing: str, warehouse: Warehouse, retries: int = 2, delay_seconds: fl
         files = attempt("listing", lambda: checkpoint(feed.files(spark, landing).drop("uri").subtract(taken.read())))
         # Spark itself keeps the names of all files that it reads in this process.
         paths = [literal_path(row.path) for row in files.select("path").collect()]
-        days = attempt("archiving", lambda: archive(feed.read_files(spark, paths), warehouse)) if paths else []
+        new_rows = partial(feed.read_files, spark, paths, landing)
+        days = attempt("archiving", lambda: archive(new_rows(), warehouse)) if paths else []
         if days or not table.exists():
             attempt("publishing", partial(publish, warehouse, days if table.exists() else None))
         if paths:

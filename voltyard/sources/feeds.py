@@ -12,7 +12,7 @@ from voltyard.functions.numeric import nan_as_null
 from voltyard.keys import PULL, SITE_INSTANT
 from voltyard.session import checkpoint
 from voltyard.sources.folders import Folder
-from voltyard.sources.footers import FILE_STATE, CheckedFiles, listed_files, near_ranges
+from voltyard.sources.footers import FILE_STATE, KNOWN_FOOTER, CheckedFiles, listed_files, near_ranges
 from voltyard.sources.schema import InvalidInput, Schema, ddl, doubles, no_rows, require_columns
 from voltyard.sources.stand_ins import complaint, with_stand_ins
 from voltyard.sources.tables import Table
@@ -48,6 +48,10 @@ class Feed:
         schema = {**self.schema, "op_date": "date"}
         return Table(spark, f"{landing}/site_days/{self.name}", schema, ("op_date",), SITE_INSTANT)
 
+    def footer_index(self, spark: SparkSession, landing: str) -> VersionedTable:
+        """Where a landing folder keeps the footer of each indexed file."""
+        return VersionedTable(spark, f"{landing}/footer_index/{self.name}", KNOWN_FOOTER, ("path",))
+
     def day_index(self, spark: SparkSession, landing: str) -> VersionedTable:
         """Where a landing folder keeps the days of each indexed telemetry file, with their ranges of ``reading_id``."""
         schema = {**FILE_STATE, "day_ids": "array<struct<day: date, first_id: bigint, last_id: bigint>>"}
@@ -62,17 +66,25 @@ class Feed:
         own = spark.read.schema(ddl(self.schema)).parquet(*self._own_paths(spark, landing))
         return _with_site_days(own, self.site_days(spark, landing))
 
-    def landed(self, spark: SparkSession, landing: str) -> "Landed":
-        """Check the footer of every file. Fails if one lacks a column, which would otherwise be read as nulls."""
-        return Landed(spark, landing, self, self._checked(spark, self._own_paths(spark, landing)))
+    def landed(self, spark: SparkSession, landing: str, known: DataFrame | None = None) -> "Landed":
+        """Check the footer of every file. Fails if one lacks a column, which would otherwise be read as nulls.
+
+        Files whose footers are ``known``, by default from the footer index if there is one, are not opened for it.
+        """
+        if known is None and (index := self.footer_index(spark, landing)).exists():
+            known = index.read()
+        return Landed(spark, landing, self, self._checked(spark, self._own_paths(spark, landing), known))
 
     def read_checked(self, spark: SparkSession, landing: str) -> DataFrame:
         """Like :meth:`read`, after the check of :meth:`landed`."""
         return self.landed(spark, landing).read()
 
-    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """The rows of some of the feed's files, once every column has been found in each of them."""
-        return nan_as_null(self._checked(spark, paths).read())
+    def read_files(self, spark: SparkSession, paths: Sequence[str], landing: str | None = None) -> DataFrame:
+        """The rows of some of the feed's files, once every column has been found in each of them.
+
+        If they lie in a ``landing`` folder, name it, so that columns in the names of subfolders are read too.
+        """
+        return nan_as_null(self._checked(spark, paths, top=landing and self.path(landing)).read())
 
     def files(self, spark: SparkSession, landing: str) -> DataFrame:
         """The ``path``, ``length``, time ``modified`` and ``uri`` of each landed file, without opening any."""
@@ -104,8 +116,10 @@ class Feed:
         alone = self.site_days(spark, landing).exists() and not Folder(spark, self.path(landing)).exists()
         return [] if alone else [self.path(landing)]
 
-    def _checked(self, spark: SparkSession, paths: Sequence[str]) -> CheckedFiles:
-        return CheckedFiles(spark, paths, self.schema, f"the {self.name} feed")
+    def _checked(
+        self, spark: SparkSession, paths: Sequence[str], known: DataFrame | None = None, top: str | None = None
+    ) -> CheckedFiles:
+        return CheckedFiles(spark, paths, self.schema, f"the {self.name} feed", known, top)
 
     def _complaining(self, rows: DataFrame) -> DataFrame:
         # The stand-ins are taken out of the schema, or they would be written along with it.
@@ -139,6 +153,11 @@ class Landed:
         own = self._read_days(wanted, days) if by_index else self.files.read(wanted)
         return _with_site_days(own, self.feed.site_days(self.spark, self.landing), days)
 
+    def read_among(self, files: DataFrame, site_file_days: Collection[date]) -> DataFrame:
+        """The rows of the checked files whose ``path`` is in ``files``, and of sites' own files of some days."""
+        own = self.files.read(among=files)
+        return _with_site_days(own, self.feed.site_days(self.spark, self.landing), site_file_days)
+
     def site_file_days(self, among: Collection[date] | None = None) -> list[date]:
         return [day for day in self.feed.site_days(self.spark, self.landing).days() if among is None or day in among]
 

@@ -33,6 +33,8 @@ FEW_FILES, FETCHING_THREADS = 32, 4
 MAX_RANGES = 32
 # What tells one state of a file from another.
 FILE_STATE = {"path": "string", "length": "bigint", "modified": "bigint"}
+# What is kept of a file so that it need not be opened again.
+KNOWN_FOOTER = {**FILE_STATE, "footer": from_arrow_type(FOOTER).simpleString()}
 
 # For each declared type, the stored ones that Spark can read as it.
 _READABLE = {
@@ -49,13 +51,24 @@ class CheckedFiles:
     """The Parquet files under ``paths``, once every one of them has been found to have all columns of ``schema``.
 
     ``what`` names them in the error if one has not, or stores a column as a type that cannot be read, or is cut off.
+    Files whose footers are ``known`` are judged by those, without being opened. If ``paths`` are single files of a
+    folder that has columns in the names of its subfolders, ``top`` is that folder.
     """
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str], schema: Schema, what: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Sequence[str],
+        schema: Schema,
+        what: str,
+        known: DataFrame | None = None,
+        top: str | None = None,
+    ):
         self._spark, self._paths, self._schema = spark, paths, schema
+        self._options = {"basePath": top} if top else {}
         # Listed first, so that a file which lands meanwhile is not read without having been checked.
-        self._rows = spark.read.schema(ddl(schema)).parquet(*paths)
-        self.footers = footers_under(spark, paths)
+        self._rows = spark.read.schema(ddl(schema)).options(**self._options).parquet(*paths)
+        self.footers = footers_under(spark, paths) if known is None else recalled_footers(spark, paths, known)
         require_fit(self.footers, F.coalesce(lacking(schema), mistyped(schema)), what)
 
     def read(
@@ -80,16 +93,21 @@ class CheckedFiles:
         if not chosen:
             return no_rows(self._spark, self._schema)
         # A folder's partition columns are found only from its top.
-        top = {"basePath": self._paths[0]} if len(self._paths) == 1 else {}
+        top = self._options or ({"basePath": self._paths[0]} if len(self._paths) == 1 else {})
         return self._spark.read.schema(ddl(self._schema)).options(**top).parquet(*map(literal_path, chosen))
 
 
-def listed_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+def listed_files(spark: SparkSession, path: str | list[str], names: str = "*") -> DataFrame:
     """The :data:`FILE_STATE` of the files under ``path``, and the ``uri`` that a scan gives them. None is opened."""
     found = spark.read.format("binaryFile").load(path, pathGlobFilter=names)
     return found.selectExpr("path", "length", "unix_micros(modificationTime) AS modified", "_metadata.file_path AS uri")
 
 
+def file_uri() -> Column:
+    """For a row of a scan, the ``uri`` of its file."""
+    return F.col("_metadata.file_path").alias("uri")
+
+
 def footers_under(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``path`` and the ``footer`` of every file that Spark would read under ``paths``."""
     listed = spark.read.format("binaryFile").load(list(paths)).select("path")
@@ -97,6 +115,16 @@ def footers_under(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return with_footers(listed) if few is None else _fetched(spark, few)
 
 
+def recalled_footers(spark: SparkSession, paths: Sequence[str], known: DataFrame) -> DataFrame:
+    """The :func:`listed_files` with their ``footer``. Only those that ``known`` lacks in that state are opened."""
+    files = checkpoint(listed_files(spark, list(paths)).join(known.select(*KNOWN_FOOTER), list(FILE_STATE), "left"))
+    unknown = files.where("footer IS NULL").drop("footer")
+    if not (first := [row.path for row in unknown.take(FEW_FILES + 1)]):
+        return files
+    opened = unknown.join(_fetched(spark, first), "path") if len(first) <= FEW_FILES else with_footers(unknown)
+    return checkpoint(files.where("footer IS NOT NULL").unionByName(opened))
+
+
 def with_footers(files: DataFrame) -> DataFrame:
     """Add the ``footer`` of each ``path``, read on the executors. Files without bytes are left out.
 
