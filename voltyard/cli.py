@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from voltyard import serving
-from voltyard.jobs import export, market, reports, site_days, snapshots, sync, telemetry, weather
+from voltyard.jobs import backlog, export, market, reports, site_days, snapshots, sync, telemetry, weather
 from voltyard.jobs.landing import audit_files, index_days, index_pulls
 from voltyard.operators.dashboard import single_request
 from voltyard.plans.catalog import QUERIES
@@ -61,6 +61,7 @@ OPTIONS = {
     "modules": {"nargs": "*", "help": "module labels, such as 'Rack 01bat3'; all by default"},
     "run_id": {"help": "yyyyMMdd_HHmm of the pull to publish; each site's latest by default"},
     "strict": {"action": "store_true", "help": "fail if any payload is rejected"},
+    "with_reports": {"action": "store_true", "help": "compute the daily reports of the changed days as well"},
     "every": {"help": "keep running at this pace, such as '10 minutes'; by default catch up and stop"},
     "files_per_batch": {"type": int, "help": "work off a backlog in steps of this many files"},
 }
@@ -198,6 +199,13 @@ def ingest(
     _deliver(telemetry.ingest_report(loads), output)
 
 
+@command
+def catch_up(spark: SparkSession, landing: str, warehouse: str, with_reports: bool = False) -> None:
+    """Store the telemetry files that have landed or been rewritten since the last run, whichever days they hold."""
+    for done in backlog.catch_up(landing, Warehouse(spark, warehouse), with_reports):
+        print(f"{done.feed.name}: {done.files} files, {len(done.loaded)} days loaded, {len(done.merged)} merged into")
+
+
 @command
 def merge_telemetry(spark: SparkSession, landing: str, warehouse: str, feed: str) -> None:
     """Upsert late and corrected rows of a feed into its stored readings."""

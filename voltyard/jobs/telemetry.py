@@ -55,6 +55,15 @@ def load_feed(landed: DataFrame, feed: Feed, warehouse: Warehouse, target_date:
     return _load(landed, landed, feed, warehouse, target_date)
 
 
+def load_days(landed: DataFrame, suspects: DataFrame, feed: Feed, warehouse: Warehouse, days: Collection[date]) -> Load:
+    """Like :func:`load_feed`, for just these days, each of which is replaced even if nothing of it is left.
+
+    ``suspects`` is a part of ``landed`` that includes all its rejects.
+    """
+    wanted = operating_date(feed).isin(list(days))
+    return _load(landed.where(wanted), suspects.where(wanted), feed, warehouse, None, days)
+
+
 def ingest(landing: str, warehouse: Warehouse, target_date: date | None = None) -> list[Load]:
     """Load all three feeds as :func:`load_feed` does. Nothing is written unless every file has all its columns.
 
@@ -116,7 +125,7 @@ def _load(
 
     stored, rejected = side_by_side(
         spark,
-        partial(_store_readings, filed(landed), feed, table),
+        partial(_store_readings, filed(landed), feed, table, known_days),
         partial(quarantine.replace_days, rejected_rows(filed(suspects), feed)),
     )
     days = {*stored.days, *rejected.days, *known_days}
@@ -132,7 +141,7 @@ def _load(
     return Load(feed, table.path, stored.rows, checkpoint(tallies))
 
 
-def _store_readings(filed: DataFrame, feed: Feed, table: Table) -> Written:
+def _store_readings(filed: DataFrame, feed: Feed, table: Table, known_days: Collection[date]) -> Written:
     if not import_log(table).exists():
         return table.replace_days(filed_readings(filed, feed).withColumn("merge_action", F.lit("kept")))
 
@@ -141,4 +150,4 @@ def _store_readings(filed: DataFrame, feed: Feed, table: Table) -> Written:
         action = F.when(F.col("is_imported"), "imported").otherwise("kept")
         return filed_readings(stack(filed, imported), feed).withColumn("merge_action", action)
 
-    return table.rewrite_days(days_in(filed), with_imported)
+    return table.rewrite_days({*days_in(filed), *known_days}, with_imported)

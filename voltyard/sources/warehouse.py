@@ -10,7 +10,7 @@ from voltyard.operators.readings import newest
 from voltyard.sources import feeds
 from voltyard.sources.deliveries import DeliveryTable
 from voltyard.sources.feeds import BATTERY_MEASURES, WEATHER_MEASURES, Feed
-from voltyard.sources.footers import FILE_STATE
+from voltyard.sources.footers import FILE_STATE, KNOWN_FOOTER
 from voltyard.sources.journals import Journal
 from voltyard.sources.schema import Schema, doubles
 from voltyard.sources.tables import Table
@@ -181,10 +181,20 @@ class Warehouse:
         """The landed files of a feed that the hourly refresh has dealt with."""
         return self._versioned(f"raw/taken_{feed.name}", FILE_STATE, ("path",))
 
+    def ingested_files(self, feed: Feed) -> VersionedTable:
+        """The landed files of a telemetry feed that catching up has dealt with, and the ``days`` that each holds.
+
+        One more row, without a path, has the days of all files that have been cleared away since, and the newest
+        version of sites' own files that was taken.
+        """
+        schema = {**KNOWN_FOOTER, "days": "array<date>", "site_file_version": "bigint"}
+        return self._versioned(f"raw/ingested_{feed.name}", schema, ("path",))
+
     def superseded_folders(self, keep: int = 2) -> list[str]:
         """What compactions have replaced, and the rows of all but the last ``keep`` versions of each table."""
         versioned = [table for table in vars(self).values() if isinstance(table, VersionedTable)]
         versioned += map(self.taken_files, (feeds.PRICES, feeds.PAYLOADS))
+        versioned += map(self.ingested_files, feeds.TELEMETRY)
         replaced = [folder for feed in feeds.TELEMETRY for folder in self.deliveries(feed).superseded()]
         return replaced + [folder for table in versioned for folder in table.superseded(keep)]
 
