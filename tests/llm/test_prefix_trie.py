@@ -113,6 +113,18 @@ def test_every_conversation_can_be_read_back_from_the_trie(odd_trie, odd_rows):
     assert {end.conv_id: path(end.node) for end in odd_trie.ends.collect()} == in_order(odd_rows, [-99, 5000])
 
 
+def test_branches_equal_those_found_by_comparing_all_conversations(odd_trie, odd_rows):
+    conversations, seen, expected = in_order(odd_rows, [-99, 5000]), set(), {}
+    openings = {turns[:depth] for turns in conversations.values() for depth in range(len(turns))}
+    for conv_id in sorted(conversations, key=lambda own: (own is None, own)):
+        turns = conversations[conv_id]
+        shared = sum(turns[:depth] in seen for depth in range(1, len(turns) + 1))
+        words = sum(len(words_of(text)) for _, text in turns[shared:])
+        expected[conv_id] = (len(turns), shared, words, turns in seen or turns in openings)
+        seen.update(turns[:depth] for depth in range(len(turns) + 1))
+    assert {row.conv_id: row[1:] for row in odd_trie.branches().collect()} == expected
+
+
 def test_a_small_trie_worked_out_by_hand(spark):
     rows = [(conv_id, 0, "user", "good morning to you") for conv_id in (10, 9, 3, 4)]
     rows += [(3, 1, "assistant", "hi"), (4, 1, "assistant", "hello")]
@@ -126,7 +138,8 @@ def test_a_small_trie_worked_out_by_hand(spark):
 
 
 def test_an_empty_table_has_no_nodes(spark):
-    assert trie_report(PrefixTrie(frame(spark, SCHEMA, []))).collect() == []
+    trie = PrefixTrie(frame(spark, SCHEMA, []))
+    assert trie_report(trie).collect() == trie.branches().collect() == []
 
 
 def test_the_query_matches_its_sql(spark, small_corpus):

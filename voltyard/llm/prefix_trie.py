@@ -38,7 +38,7 @@ class PrefixTrie:
     its last turn. The root has depth 0 and no turn. A node's members are the conversations that begin with it:
     ``n_convs`` counts them, and ``conv_id`` and ``parent_conv_id`` are the smallest of its own and of its parent.
     ``n_children`` is its own. ``n_leaves`` and ``saved_tokens``, the words that all but one member repeat, are summed
-    over its subtree. ``ends`` gives the ``node`` at which each ``conv_id`` ends.
+    over its subtree. ``ends`` gives the ``node`` and the ``depth`` at which each ``conv_id`` ends.
 
     A null role or text is empty, and texts of any length are compared whole. Turns are ordered by number with null
     first, and those with the same number by ``turn_id``; repeated rows are repeated turns. Rows without ``conv_id``
@@ -49,7 +49,7 @@ class PrefixTrie:
     def __init__(self, conversations: DataFrame, conv_ids: DataFrame | None = None):
         self._conversations = conversations
         steps = materialize(_steps(_numbered_turns(conversations, conv_ids)))
-        self.ends = steps.where("is_last").select("conv_id", "node")
+        self.ends = steps.where("is_last").select("conv_id", "node", "depth")
 
         # A node's number is that of its first row, so the nodes along one conversation's own turns count up.
         members = [F.min("row_no").alias("number"), F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")]
@@ -65,6 +65,24 @@ class PrefixTrie:
         own = (whole_text(name).alias(name) for name in ("role", "text"))
         return self._conversations.select(_turn_id().alias("turn_id"), *own).distinct()
 
+    def branches(self) -> DataFrame:
+        """What each ``conv_id`` adds to the conversations with smaller ids; null counts as the greatest id.
+
+        Of its ``n_turns``, the first ``shared_turns`` also open one of those, and the rest have ``own_words`` words.
+        Masking the shared turns thus trains on every node once. A conversation ``is_redundant`` if it is a copy of a
+        smaller one or the opening of any longer one; the others alone have the same trie.
+        """
+        own = [F.col("depth") > 0, F.col("words"), F.col("n_children") == 0]
+        owned = self.nodes.select("conv_id", *own).toDF("conv_id", "is_turn", "words", "is_leaf")
+        length = F.max("depth")
+        figures = [
+            length.alias("n_turns"),
+            (length - F.count_if("is_turn")).alias("shared_turns"),
+            F.zeroifnull(F.sum("words")).alias("own_words"),
+            (F.count_if("is_leaf") == 0).alias("is_redundant"),
+        ]
+        return stack(self.ends.select("conv_id", "depth"), owned).groupBy("conv_id").agg(*figures)
+
 
 def end_digests(ends: DataFrame) -> DataFrame:
     """Per ``node`` of ``ends``, the SHA-256 of its conversations' ids, ascending and joined by commas, without null.
