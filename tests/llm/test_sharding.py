@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import shutil
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, frame, with_clashing
 from tests.plan_record import recorded_plans
 from voltyard.llm.queries import SHARD_PLACES_SQL, document_shards
 from voltyard.llm.ranking import with_rank
+from voltyard.llm.shard_files import ShardFiles
 from voltyard.llm.sharding import assign_shards, mixture_report, write_shards
 
 SCHEMA = "doc_id long, source string, text string"
@@ -66,6 +68,30 @@ def test_written_shards_are_even_in_order_and_mixed_like_the_corpus(spark, tmp_p
     assert Counter(read_back) == Counter(ROWS)
 
 
+def test_a_copy_of_the_shards_resumes_at_any_slot_and_shows_its_faults(spark, tmp_path):
+    rows = ROWS + [(None, None, text) for text in ODD_TEXTS] * 2
+    placed = assign_shards(with_clashing(frame(spark, SCHEMA, rows), "file", "rows", "uri", "hash"), 3)
+    ShardFiles.write(placed, str(tmp_path / "written"))
+    folder = shutil.copytree(tmp_path / "written", tmp_path / "a copy")
+    shards = ShardFiles(spark, str(folder))
+    assert shards.faults().collect() == [] and sum(row.rows for row in shards.manifest().collect()) == len(rows)
+
+    consumed, altered = (min(folder.glob(f"shard={shard}/*.parquet")) for shard in (0, 1))
+    next_slots = {0: pq.read_metadata(consumed).num_rows, 2: 7, 9: 0}
+    consumed.rename(altered.with_name("stray.parquet"))
+    table = pq.ParquetFile(altered).read()
+    pq.write_table(table.set_column(2, "text", [["made up", *table["text"].to_pylist()[1:]]]), altered)
+    expected = [row for row in placed.collect() if row.slot >= next_slots.get(row.shard, len(rows))]
+    assert Counter(shards.remaining(next_slots).collect()) == Counter(expected)
+    faults = {(0, consumed.name, "missing"), (1, altered.name, "changed"), (1, "stray.parquet", "unlisted")}
+    assert set(shards.faults().collect()) == faults
+
+
+def test_shards_without_rows_can_be_written_and_read(spark, tmp_path):
+    shards = ShardFiles.write(frame(spark, f"{SCHEMA}, shard int, slot long", []), str(tmp_path / "written"))
+    assert shards.manifest().collect() == shards.faults().collect() == shards.remaining({0: 0}).collect() == []
+
+
 def test_odd_and_repeated_rows_each_get_a_slot_and_other_columns_stay(spark):
     rows = [(1, "web", text) for text in ODD_TEXTS] + [(None, None, None)] * 3 + [(2, "web", "twice")] * 2
     clashing = ("row", "rank", "copy", "draw", "stratum", "shard", "slot")
