@@ -43,6 +43,14 @@ def test_the_scatter_is_exact_whatever_the_range_and_partitioning(spark, low, hi
         assert (count * found.centred == spread.T @ spread).all()
 
 
+def test_many_partitions_send_no_more_triangles_than_the_session_has_tasks(spark, monkeypatch):
+    sent, map_batches = [], scatter.map_batches
+    monkeypatch.setattr(scatter, "map_batches", lambda *arguments: sent.append(map_batches(*arguments)) or sent[-1])
+    found = scatter.scatter_of(spark.range(0, 1000, 1, 500).selectExpr("array(id, 1) AS embedding"), "embedding")
+    assert (found.count, found.sums.tolist()) == (1000, [499_500, 1000])
+    assert sent[-1].where("i = 0 AND j = 0").count() == max(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_four_points_worked_out_by_hand(spark):
     far = 10**12
     points = vectors(spark, [[far + x, far + y] for x, y in ((3, 1), (3, -1), (-3, 1), (-3, -1))])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from voltyard.llm.arrays import offsets_of, row_counts
 from voltyard.llm.tasks import Batches, map_batches
+from voltyard.session import shuffle_partitions
 
 WORD_BITS = 64
 BLOCK_ROWS = 4096
@@ -60,8 +61,12 @@ def scatter_of(rows: DataFrame, column: str) -> Scatter:
     """The scatter of the complete vectors of the commonest length; of equally common lengths, the greatest.
 
     One pass finds the ranges and one multiplies. Spark adds up the tasks' sums, and one triangle is collected.
+    Each task sends a whole triangle, which for wide vectors outweighs a file of them. So a task takes many files,
+    and the shuffle depends on the number of cores or shuffle partitions and not on the number of rows.
     """
-    vectors = rows.select(F.col(column).cast("array<long>").alias("vector"))
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    vectors = rows.select(F.col(column).cast("array<long>").alias("vector")).coalesce(tasks)
     lows, span = _ranges(vectors)
     # The first dimension is a constant 1, whose products are the count and the sums.
     products = np.zeros((len(lows) + 1, len(lows) + 1), object)
