@@ -84,7 +84,8 @@ class Feed:
 
         If they lie in a ``landing`` folder, name it, so that columns in the names of subfolders are read too.
         """
-        return nan_as_null(self._checked(spark, paths, top=landing and self.path(landing)).read())
+        top = self.path(landing) if landing and Folder(spark, self.path(landing)).is_folder() else None
+        return nan_as_null(self._checked(spark, paths, top=top).read())
 
     def files(self, spark: SparkSession, landing: str) -> DataFrame:
         """The ``path``, ``length``, time ``modified`` and ``uri`` of each landed file, without opening any."""

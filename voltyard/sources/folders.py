@@ -29,6 +29,9 @@ class Folder:
     def exists(self) -> bool:
         return self._storage.exists(self._location)
 
+    def is_folder(self) -> bool:
+        return self._storage.isDirectory(self._location)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it is absent."""
         if not self.exists():
