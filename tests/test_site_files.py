@@ -11,7 +11,7 @@ from tests.landing import at, values
 from voltyard import cli, serving
 from voltyard.jobs.snapshots import archived_snapshots, import_snapshots
 from voltyard.sources.schema import InvalidInput
-from voltyard.sources.snapshot_files import MARKET, WEATHER
+from voltyard.sources.snapshot_files import MARKET, WEATHER, read_snapshots
 
 
 def write(path, times, columns):
@@ -75,3 +75,15 @@ def test_imported_snapshots_reach_the_recommendations(spark, tmp_path, warehouse
     assert values(serving.recommendations(warehouse), "code") == ["REC_01", "REC_06"]
     cli.main(["outlook", "--site", "7", "--warehouse", warehouse.root], spark)
     assert "40.0 °C" in capsys.readouterr().out
+
+
+def test_many_snapshots_share_a_task_and_other_files_are_left_alone(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    pulls = [at(minutes=number) for number in range(40 * cores)]
+    for pull in pulls:
+        write_snapshot(tmp_path / "site_1", MARKET, f"{pull:%Y%m%d_%H%M}", [at()], 1.0)
+    for other in ("notes.parquet", "old/market_prices_20250601_0015.parquet"):
+        write(tmp_path / "site_1/raw/market" / other, [at()], {})
+    snapshots = read_snapshots(spark, f"{tmp_path}/site_*", MARKET)
+    assert values(snapshots, "pulled_at") == pulls
+    assert snapshots.rdd.getNumPartitions() <= cores

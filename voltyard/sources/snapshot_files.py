@@ -33,8 +33,10 @@ def read_snapshots(spark: SparkSession, sites: str, kind: SnapshotKind) -> DataF
     a file's in its minute, ``yyyyMMdd_HHmm``. Each file is opened on its own, in a task, since sites write whole
     numbers and times with differing types, which a single scan of all files would refuse.
     """
+    folder, _, start = kind.prefix.rpartition("/")
     try:
-        files = spark.read.format("binaryFile").load(f"{sites}/{kind.prefix}*.parquet")
+        # Folders are listed by tasks, whereas each file that a pattern matches would be looked up on its own.
+        files = spark.read.format("binaryFile").load(f"{sites}/{folder}", pathGlobFilter=f"{start}*.parquet")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -62,6 +64,8 @@ def read_snapshots(spark: SparkSession, sites: str, kind: SnapshotKind) -> DataF
     stamp = F.regexp_replace("path", r".*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)\.parquet\z", "$1-$2-$3 $4:$5")
     snapshots = checkpoint(
         files.select("path", "content")
+        # Spark counts some MB for opening a file, which would start a task for every few of these tiny ones.
+        .coalesce(spark.sparkContext.defaultParallelism)
         .mapInArrow(decode_all, schema)
         .withColumns({"site_id": site.try_cast("long"), "pulled_at": stamp.try_cast("timestamp_ntz")})
     )
