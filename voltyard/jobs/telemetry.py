@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voltyard.jobs.site_days import import_log
 from voltyard.keys import SITE_DAY
+from voltyard.operators.dealing import deal_by_day
 from voltyard.operators.joins import stack
 from voltyard.operators.readings import (
     feed_readings,
@@ -20,6 +21,7 @@ from voltyard.operators.readings import (
     operating_date,
     rejected_rows,
     required_columns,
+    sample_keys,
     settle_deliveries,
     upsert_readings,
 )
@@ -94,7 +96,8 @@ def ingest_report(loads: Sequence[Load]) -> DataFrame:
 
 def merge_readings(landed: DataFrame, feed: Feed, warehouse: Warehouse) -> None:
     """Upsert late and corrected rows into the stored readings, rewriting only the days that they belong to."""
-    warehouse.readings(feed).merge(feed_readings(feed, landed), partial(upsert_readings, feed=feed))
+    upsert = partial(upsert_readings, feed=feed)
+    warehouse.readings(feed).merge_rows(feed_readings(feed, landed), upsert, sample_keys(feed))
 
 
 def compact_deliveries(feed: Feed, warehouse: Warehouse, first_open_day: date) -> list[CompactedDay]:
@@ -143,11 +146,12 @@ def _load(
 
 def _store_readings(filed: DataFrame, feed: Feed, table: Table, known_days: Collection[date]) -> Written:
     if not import_log(table).exists():
-        return table.replace_days(filed_readings(filed, feed).withColumn("merge_action", F.lit("kept")))
+        readings = filed_readings(deal_by_day(filed), feed)
+        return table.replace_days(readings.withColumn("merge_action", F.lit("kept")), dealt=True)
 
     def with_imported(stored: DataFrame) -> DataFrame:
         imported = stored.where("merge_action = 'imported'").select(*filed.columns, F.lit(True).alias("is_imported"))
         action = F.when(F.col("is_imported"), "imported").otherwise("kept")
-        return filed_readings(stack(filed, imported), feed).withColumn("merge_action", action)
+        return filed_readings(deal_by_day(stack(filed, imported)), feed).withColumn("merge_action", action)
 
-    return table.rewrite_days({*days_in(filed), *known_days}, with_imported)
+    return table.rewrite_days({*days_in(filed), *known_days}, with_imported, dealt=True)

@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from voltyard.operators.dealing import task_count
 from voltyard.operators.joins import broadcast_if_small, stack
-from voltyard.session import checkpoint, observed
+from voltyard.session import checkpoint, materialize, observed
 from voltyard.sources.folders import Folder
 from voltyard.sources.schema import Schema, ddl, no_rows
 
@@ -56,7 +57,8 @@ class Table:
     """A Parquet table with one writer at a time.
 
     ``partition_by`` starts with a date column, the table's day, and each set of its values has a *folder*. Files are
-    sorted by ``sort_by``, so that Parquet statistics let readers skip to a site.
+    sorted by ``sort_by``, so that Parquet statistics let readers skip to a site. Unless a ``compression`` is named,
+    they get the session's.
     """
 
     spark: SparkSession
@@ -64,6 +66,7 @@ class Table:
     schema: Schema
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ("site_id",)
+    compression: str | None = None
 
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
@@ -91,13 +94,14 @@ class Table:
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders))).select(*self.schema)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> Written:
+    def replace_days(self, rows: DataFrame, days: Collection[date] = (), dealt: bool = False) -> Written:
         """Replace the folders found in ``rows``, and empty those of ``days`` that it lacks. Others are untouched.
 
         ``rows`` must not be derived from this table; use :meth:`rewrite_days` or :meth:`merge` for that.
+        If they have been ``dealt`` by day already, they are written by the tasks that hold them.
         """
         self._recover()
-        written = self._write(rows)
+        written = self._write(rows, dealt=dealt)
         self.clear_days(set(days) - set(written.days))
         return written
 
@@ -114,10 +118,12 @@ class Table:
         """From how many writes the files of a day come."""
         return self._writes_in(self._day_folder(day))
 
-    def rewrite_days(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> Written:
+    def rewrite_days(
+        self, days: Collection[date], change: Callable[[DataFrame], DataFrame], dealt: bool = False
+    ) -> Written:
         """Replace some days by ``change`` of their rows. A day of which it keeps no row stays as it is."""
         self._recover()
-        return self._write_through_stage(change(self.read(days)))
+        return self._write_through_stage(change(self.read(days)), dealt)
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ()
@@ -134,6 +140,26 @@ class Table:
         groups = self._distinct(updates.select(*self.partition_by, *keys))
         return self._upsert(updates, groups, lambda stored, new: combine(stack(stored, new)))
 
+    def merge_rows(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> None:
+        """Like :meth:`merge`, for a ``combine`` that leaves a stored row as it is unless an update has its ``keys``.
+
+        Large days are rewritten a few at a time, and their rows that meet no update are copied without a shuffle.
+        """
+        self._recover()
+        day, updates = self.partition_by[0], materialize(updates)
+        touched = days_in(updates, day)
+
+        def merged(new: DataFrame, stored: DataFrame) -> DataFrame:
+            met = self._distinct(new.select(*keys))
+            changed = combine(stack(stored.join(met, list(keys), "left_semi"), new))
+            return stack(stored.join(met, list(keys), "left_anti"), changed.hint("rebalance", *self.partition_by))
+
+        if task_count(self._in_place(touched)) == 1:
+            self.merge(updates, combine)
+        else:
+            for days in self._portions(touched):
+                self.rewrite_days(days, partial(merged, updates.where(F.col(day).isin(days))), dealt=True)
+
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> list[date]:
         """Put ``rows`` in place of the stored rows of some groups, such as sites' days, and return the groups' days.
 
@@ -169,6 +195,12 @@ class Table:
         distinct, (count,) = observed(groups.distinct(), checkpoint, F.count("*"))
         return broadcast_if_small(distinct, count)
 
+    def _portions(self, days: Sequence[date]) -> list[list[date]]:
+        """The days in runs so short that scanning one gives each core about a task's share, to sort in memory."""
+        shares, cores = task_count(self._in_place(days)), self.spark.sparkContext.defaultParallelism
+        length = max(len(days) * cores // shares, 1)
+        return [list(days[start : start + length]) for start in range(0, len(days), length)]
+
     def _in_place(self, days: Collection[date] | None) -> DataFrame:
         if days is None:
             return self.read_folders([""] if self.exists() else [])
@@ -193,9 +225,10 @@ class Table:
         for folder in filter(Folder.exists, map(self._folder, folders)):
             no_rows(self.spark, self.schema).drop(*self.partition_by).write.parquet(folder.path, "overwrite")
 
-    def _write(self, rows: DataFrame, mode: str = "overwrite") -> Written:
+    def _write(self, rows: DataFrame, mode: str = "overwrite", dealt: bool = False) -> Written:
+        rows = rows.select(*self.schema)
         # Rebalancing gathers small days into few files and splits a large day over many tasks.
-        arranged = rows.select(*self.schema).hint("rebalance", *self.partition_by)
+        arranged = rows if dealt else rows.hint("rebalance", *self.partition_by)
         # Counted by the tasks that write, of which Spark takes each one's figures once even if it is run again.
         figures = F.collect_set(F.struct(*self.partition_by)), F.count("*")
         _, (partitions, count) = observed(arranged, partial(self._write_arranged, mode=mode), *figures)
@@ -203,18 +236,22 @@ class Table:
 
     def _write_arranged(self, rows: DataFrame, mode: str = "overwrite") -> None:
         writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, list(self.partition_by))
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode, list(self.partition_by), self.compression)
 
-    def _write_through_stage(self, rows: DataFrame) -> Written:
+    def _write_through_stage(self, rows: DataFrame, dealt: bool = False) -> Written:
         """Swapping files is not atomic, so a complete copy of the new content is kept until the swap is over."""
         with self._stages().working_child("stage") as stage:
-            written = self._copy_in(stage)._write(rows)
+            written = self._copy_in(stage)._write(rows, dealt=dealt)
             stage.mark(_COMPLETE)
             self._publish(stage)
         return written
 
     def _publish(self, stage: Folder) -> None:
-        self._write_arranged(self._copy_in(stage).read())
+        copy = self._copy_in(stage)
+        whole = copy.read()
+        for rows in [whole] if task_count(whole) == 1 else map(copy.read, copy._portions(copy.days())):
+            self._write_arranged(rows)
         stage.mark(_PUBLISHED)
 
     def _recover(self) -> None:
@@ -230,7 +267,7 @@ class Table:
         return Folder(self.spark, f"{self.path}.staging")
 
     def _copy_in(self, stage: Folder) -> "Table":
-        return replace(self, path=f"{stage.path}/rows")
+        return replace(self, path=f"{stage.path}/rows", compression="zstd")
 
 
 def _days_of(folders: Iterable[str]) -> list[date]:
