@@ -9,6 +9,7 @@ from tests.plan_record import recorded_plans
 from voltyard.jobs import telemetry
 from voltyard.keys import SITE
 from voltyard.operators import dealing
+from voltyard.operators.readings import operating_date
 from voltyard.sources.feeds import BATTERY
 
 SHUFFLE_BY_SAMPLE = re.compile(r"Exchange hashpartitioning\([^)]*\b(tick|reading_id)#")
@@ -40,3 +41,14 @@ def test_a_merge_into_large_days_copies_the_rows_that_meet_no_update(spark, land
         assert any("LeftAnti" in plan for _, plan in plans)
         stored = values(warehouse.readings(BATTERY).read(), "reading_id", "merge_action")
         assert stored == [(10, "kept"), (12, "kept"), (13, "kept"), (20, "updated"), (21, "inserted"), (22, "inserted")]
+
+
+def test_a_compaction_settles_and_writes_its_rows_after_one_shuffle(spark, landing, warehouse, small_tasks):
+    landing.add(BATTERY, [{"reading_id": number, "ts": tick(number // 2)} for number in range(4)])
+    rows = BATTERY.read(spark, landing.path).withColumn("op_date", operating_date(BATTERY))
+    warehouse.deliveries(BATTERY).append_batch(rows, 0)
+    with recorded_plans() as plans:
+        telemetry.compact_deliveries(BATTERY, warehouse, tick(144).date())
+    (written,) = (plan for _, plan in plans if "max_by" in plan)
+    assert len(re.findall(r"Exchange \w+partitioning", written)) == 1 and not SHUFFLE_BY_SAMPLE.search(written)
+    assert values(warehouse.deliveries(BATTERY).read(), "reading_id") == [1, 3]

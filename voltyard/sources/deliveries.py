@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltyard.keys import SITE_INSTANT
+from voltyard.operators.dealing import deal_by_day
 from voltyard.sources.folders import Folder
 from voltyard.sources.schema import Schema
 from voltyard.sources.tables import Table
@@ -66,6 +67,7 @@ class DeliveryTable:
         """Replace each earlier day that has new batches by ``settle`` of its rows, in as many files as its size needs.
 
         ``settle`` must keep a row of every day, and give the same for its own result with more rows as for all at once.
+        It gets the rows dealt by day, site and rack, and needs no shuffle of its own if it groups within those.
         """
         last_batch = self._last_batch()
         closed = self._by_day([day for day in self.days() if day < first_open_day], last_batch)
@@ -73,7 +75,8 @@ class DeliveryTable:
         if not due:
             return []
         name, rows = f"{last_batch}-{uuid.uuid4().hex}", self._rows_of(due.values())
-        written = self._compactions.replace_days(settle(rows).withColumn("compaction", F.lit(name)))
+        settled = settle(deal_by_day(rows)).withColumn("compaction", F.lit(name))
+        written = self._compactions.replace_days(settled, dealt=True)
         before, after = _files_and_rows(rows), _files_and_rows(self._compactions.read_folders(written.folders))
         self._marks("compactions").mark(name)
         return [CompactedDay(day, *before[day], *after[day]) for day in due]

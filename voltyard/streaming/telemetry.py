@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voltyard.functions.clock import minutes, seconds_between, with_day_and_minute
 from voltyard.keys import SITE, SITE_INSTANT, STORED_INSTANT
 from voltyard.operators import settling
+from voltyard.operators.dealing import deal_in_order
 from voltyard.operators.energy import energy_of_deliveries, power_deliveries
 from voltyard.operators.joins import stack
 from voltyard.operators.readings import operating_date
@@ -37,7 +38,8 @@ def delivery_report(stored: DataFrame) -> DataFrame:
 def stored_copies(stored: DataFrame, first_open_day: date) -> DataFrame:
     """Each reading of a delivery table: whether its day is ``closed``, and how many ``copies`` of it are stored."""
     closed = (F.col("op_date") < first_open_day).alias("closed")
-    return stored.groupBy("reading_id", *SITE_INSTANT, "op_date", closed).agg(F.count("*").alias("copies"))
+    readings = deal_in_order(stored, ["op_date", "reading_id"]).groupBy("reading_id", *SITE_INSTANT, "op_date")
+    return readings.agg(closed, F.count("*").alias("copies"))
 
 
 def daily_energy(runner: StreamRunner) -> StreamingQuery:
