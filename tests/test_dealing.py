@@ -4,15 +4,20 @@ import re
 
 import pytest
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.landing import tick, values
 from tests.plan_record import recorded_plans
 from voltyard.jobs import telemetry
 from voltyard.keys import SITE
 from voltyard.operators import dealing
 from voltyard.operators.readings import operating_date
+from voltyard.plans.catalog import QUERIES, sql_of
 from voltyard.sources.feeds import BATTERY
 
 SHUFFLE_BY_SAMPLE = re.compile(r"Exchange hashpartitioning\([^)]*\b(tick|reading_id)#")
+OF_ALL_READINGS = [
+    "selection_chart_series",
+]
 
 
 @pytest.fixture
@@ -52,3 +57,13 @@ def test_a_compaction_settles_and_writes_its_rows_after_one_shuffle(spark, landi
     (written,) = (plan for _, plan in plans if "max_by" in plan)
     assert len(re.findall(r"Exchange \w+partitioning", written)) == 1 and not SHUFFLE_BY_SAMPLE.search(written)
     assert values(warehouse.deliveries(BATTERY).read(), "reading_id") == [1, 3]
+
+
+@pytest.mark.parametrize("name", OF_ALL_READINGS)
+def test_a_query_in_many_tasks_shuffles_nothing_by_sample(spark, odd_fleet, small_tasks, name):
+    with recorded_plans() as plans:
+        rows = QUERIES[name](spark, odd_fleet).toArrow()
+    assert rows.num_rows > 0
+    assert not any(SHUFFLE_BY_SAMPLE.search(plan) for _, plan in plans)
+    if sql := sql_of(name):
+        assert_same_rows(rows, run_sql(sql, odd_fleet))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from voltyard.functions import clock
 from voltyard.functions.labels import display_text, module_label
 from voltyard.functions.numeric import value_range
-from voltyard.keys import MODULE, MODULE_DAY, SITE, SITE_DAY
+from voltyard.keys import MODULE, MODULE_DAY, RACK_DAY, SITE, SITE_DAY
 from voltyard.operators.assets import select_hardware
+from voltyard.operators.dealing import deal
 from voltyard.operators.electrical import CURRENT, VOLTAGE, is_under_load
 from voltyard.operators.energy import POWER, energy_and_rte
 from voltyard.operators.joins import broadcast_if_small, stack, summary_to_join
@@ -127,11 +128,18 @@ def _module_days(battery: DataFrame, *values: Column | str) -> DataFrame:
 
 
 def selected_points(requests: DataFrame, battery: DataFrame) -> DataFrame:
-    """For every request, the readings that its selection leaves, each with the spread among them in its rack."""
-    module_days = _module_days(battery, "reading_id", "ts", VOLTAGE, CURRENT, TEMPERATURE)
-    picked = select_hardware(with_requested_day(requests), module_days, ["request_id"])
-    peers = Window.partitionBy("request_id", "rack_id", "ts")
-    return picked.select("request_id", *MODULE, "global_module_id", F.inline("readings")).select(
+    """For every request, the readings that its selection leaves, each with the spread among them in its rack.
+
+    ``battery`` is read twice, first for its ids alone. The selections then go to the task that holds a rack's day, so
+    a reading is shuffled once however many requests show it.
+    """
+    picked = select_hardware(with_requested_day(requests), battery.select(*MODULE_DAY).distinct(), ["request_id"])
+    labels = F.map_from_entries(F.collect_set(F.struct("battery_module_id", "global_module_id")))
+    racks = picked.groupBy("request_id", *RACK_DAY).agg(labels.alias("labels"))
+    offered = deal(battery, RACK_DAY).join(racks.hint("shuffle_hash"), list(RACK_DAY))
+    points = offered.withColumn("global_module_id", F.try_element_at("labels", "battery_module_id"))
+    peers = Window.partitionBy("ts", "request_id", *RACK_DAY)
+    return points.where(F.col("global_module_id").isNotNull()).select(
         *("request_id", "reading_id", *MODULE, "global_module_id", "ts", VOLTAGE, CURRENT, TEMPERATURE),
         is_under_load().eqNullSafe(True).alias("under_load"),
         (F.max(TEMPERATURE).over(peers) - F.min(TEMPERATURE).over(peers)).alias("delta_t_c"),
