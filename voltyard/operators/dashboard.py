@@ -18,7 +18,7 @@ from voltyard.operators.joins import broadcast_if_small, stack, summary_to_join
 from voltyard.operators.market import PRICE
 from voltyard.operators.sequences import number_rows
 from voltyard.operators.thermal import TEMPERATURE
-from voltyard.session import checkpoint
+from voltyard.session import checkpoint, materialize
 from voltyard.sources.feeds import MAIN_SENSOR
 
 HEADLINES = ("max_ambient_c", "total_discharged_mwh", "total_charged_mwh", "rte_percent")
@@ -122,9 +122,23 @@ def single_request(
     )
 
 
-def _module_days(battery: DataFrame, *values: Column | str) -> DataFrame:
-    """One row per module and day, with its ``readings``, one per tick at most, so that selections pick whole rows."""
-    return checkpoint(battery.groupBy(*MODULE_DAY).agg(F.collect_list(F.struct(*values)).alias("readings")))
+def _module_days(battery: DataFrame) -> DataFrame:
+    """One row per module and day, with its ``readings``, one per tick at most, so that selections pick whole rows.
+
+    A row also has its part of the battery figures of its whole rack, which thus need no second look at the readings.
+    """
+    rack = Window.partitionBy("ts", *RACK_DAY)
+    spread = F.max(TEMPERATURE).over(rack) - F.min(TEMPERATURE).over(rack)
+    return materialize(
+        battery.withColumns({"loaded": is_under_load(), "delta_t_c": spread})
+        .groupBy(*MODULE_DAY)
+        .agg(
+            F.collect_list(F.struct("ts", TEMPERATURE, "loaded")).alias("readings"),
+            F.count("*").alias("battery_readings"),
+            F.count_if("loaded").alias("under_load_readings"),
+            F.max("delta_t_c").alias("max_delta_t_c"),
+        )
+    )
 
 
 def selected_points(requests: DataFrame, battery: DataFrame) -> DataFrame:
@@ -169,7 +183,7 @@ def _battery_figures(module_days: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _figures_by_racks(requests: DataFrame, module_days: DataFrame) -> DataFrame:
     """Answer requests without a module list from one row per rack and day, and one per site and day for all racks."""
-    racks = _battery_figures(module_days, [*SITE_DAY, "rack_id"])
+    racks = module_days.groupBy(*RACK_DAY).agg(*_combined_figures())
     all_racks = F.struct(F.lit(True).alias("all"), F.lit("").alias("rack_id"))
 
     def one_rack(rack_id: Column) -> Column:
@@ -186,8 +200,10 @@ def _figures_by_modules(requests: DataFrame, module_days: DataFrame) -> DataFram
     """Answer requests with a module list from the readings of those modules. Equal requests are computed once."""
     requests = requests.withColumn("view", F.struct(*SITE_DAY, "racks", "modules"))
     selections = summary_to_join(requests, ["view"], F.min("request_id").alias("selection_id"))
-    picked = select_hardware(selections.select("selection_id", "view.*"), module_days, ["selection_id"])
-    figures = _battery_figures(picked, ["selection_id"])
+    views = selections.select("selection_id", "view.*")
+    picked = select_hardware(views, module_days.select(*MODULE_DAY), ["selection_id"])
+    picked = broadcast_if_small(checkpoint(picked.select("selection_id", *MODULE_DAY)))
+    figures = _battery_figures(module_days.join(picked, list(MODULE_DAY)), ["selection_id"])
     return requests.join(selections, "view").join(figures, "selection_id").select("request_id", *BATTERY_FIGURES)
 
 
@@ -195,10 +211,11 @@ def answer_requests(requests: DataFrame, environment: DataFrame, inverter: DataF
     """Answer every request with its site's headlines and the battery figures of the hardware it selects.
 
     ``status`` is ``no_data`` if the date is invalid or a feed lacks the day, ``no_assets`` if the selection leaves
-    nothing, and otherwise ``ok``; only then are there figures. Each of the three feeds is read once.
+    nothing, and otherwise ``ok``; only then are there figures. Each of the three feeds is read once, and battery
+    readings that have been dealt by rack and day are not shuffled again.
     """
     requests, lists_modules = with_requested_day(requests), F.col("modules").isNotNull()
-    module_days = _module_days(battery, "ts", TEMPERATURE, is_under_load().alias("loaded"))
+    module_days = _module_days(battery)
     figures = stack(
         _figures_by_racks(requests.where(~lists_modules), module_days),
         _figures_by_modules(requests.where(lists_modules), module_days),

@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltyard.keys import RUN, SITE
+from voltyard.keys import RACK_DAY, RUN, SITE
 from voltyard.operators import assets, dashboard, strategy, weather
+from voltyard.operators.dealing import deal
 from voltyard.operators.electrical import CURRENT, VOLTAGE, under_load
 from voltyard.operators.thermal import TEMPERATURE, temperature_delta
 from voltyard.sources.feeds import BATTERY, TELEMETRY
@@ -34,7 +35,8 @@ def pages(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     Only a page whose ``status`` is ``ok`` shows anything.
     """
     wanted = _requested_days(requests)
-    figures = dashboard.answer_requests(requests, *(wanted.rows_of(warehouse.readings(feed)) for feed in TELEMETRY))
+    environment, inverter, battery = (wanted.rows_of(warehouse.readings(feed)) for feed in TELEMETRY)
+    figures = dashboard.answer_requests(requests, environment, inverter, deal(battery, RACK_DAY))
     panels = outlook_panels(warehouse)
     shown = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in panels.drop(*SITE).columns)
     page = figures.join(panels, list(SITE), "left")
