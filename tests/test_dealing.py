@@ -18,6 +18,7 @@ SHUFFLE_BY_SAMPLE = re.compile(r"Exchange hashpartitioning\([^)]*\b(tick|reading
 OF_ALL_READINGS = [
     "selection_chart_series",
     "serve_stored_dashboard",
+    "ingest_telemetry",
 ]
 
 
