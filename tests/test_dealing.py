@@ -19,6 +19,7 @@ OF_ALL_READINGS = [
     "selection_chart_series",
     "serve_stored_dashboard",
     "ingest_telemetry",
+    "ingest_battery_readings",
 ]
 
 
