@@ -20,6 +20,7 @@ OF_ALL_READINGS = [
     "serve_stored_dashboard",
     "ingest_telemetry",
     "ingest_battery_readings",
+    "export_battery_csv",
 ]
 
 

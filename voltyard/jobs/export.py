@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltyard.operators.dealing import deal_in_order
 from voltyard.operators.readings import operating_date
 from voltyard.sources.feeds import BATTERY
 from voltyard.sources.folders import Folder
@@ -17,16 +18,19 @@ _CSV_OPTIONS = {
 }
 
 
-def export_battery_csv(landed: DataFrame, path: str) -> None:
+def export_battery_csv(landed: DataFrame, path: str, compression: str | None = None) -> None:
     """Write every distinct reading into its day's folder, in place of an earlier export.
 
     A day that only the earlier export had is left with a file without rows. Anything else under ``path`` stays.
+    Plain CSV is over ten times the size of the feed, so name a ``compression``, such as ``gzip``, for a large export.
     """
     export = Folder(landed.sparkSession, path)
     old_files = {name: export.child(name).any_child() for name in export.names() if name.startswith("op_date=")}
-    rows = landed.dropDuplicates(["reading_id"]).withColumn("op_date", operating_date(BATTERY))
-    writer = rows.hint("rebalance", "op_date").write.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
-    writer.partitionBy("op_date").mode("overwrite").csv(path)
+    # The copies of a reading share its day, so one shuffle both drops them and gathers the days.
+    keys = ["op_date", "reading_id"]
+    rows = deal_in_order(landed.withColumn("op_date", operating_date(BATTERY)), keys).dropDuplicates(keys)
+    writer = rows.write.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
+    writer.partitionBy("op_date").mode("overwrite").csv(path, compression=compression)
     for name, old_file in old_files.items():
         if old_file and old_file.exists():
             landed.limit(0).write.options(**_CSV_OPTIONS).csv(export.child(name).path, "overwrite")

@@ -82,9 +82,9 @@ MERGE_LATE_ENVIRONMENT_SQL = f"""
 
 
 def export_battery_csv(spark: SparkSession, landing: str) -> DataFrame:
-    """Battery telemetry exported as daily CSV files and read back."""
+    """Battery telemetry exported as daily CSV files, compressed with gzip, and read back."""
     path = scratch_folder(spark)
-    export.export_battery_csv(BATTERY.read_checked(spark, landing), path)
+    export.export_battery_csv(BATTERY.read_checked(spark, landing), path, "gzip")
     reading_id, *others = BATTERY.schema
     return export.read_battery_csv(spark, path).select(reading_id, "op_date", *others)
 
