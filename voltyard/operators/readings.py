@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from voltyard.functions.clock import MINUTES_PER_DAY, SAMPLING_MINUTES, instant, minutes, with_tick
 from voltyard.functions.numeric import all_present
 from voltyard.keys import MODULE, MODULE_TICK, RACK_DAY, SITE, SITE_DAY, SITE_INSTANT
+from voltyard.operators.dealing import deal
 from voltyard.operators.joins import broadcast_if_small, is_small
 from voltyard.session import checkpoint
 from voltyard.sources.feeds import BATTERY, BATTERY_MEASURES, Feed
@@ -53,25 +54,32 @@ def battery_steps(landed: DataFrame, interval_minutes: int = SAMPLING_MINUTES) -
     """Battery readings, each with the measures of exactly one tick earlier as ``previous_<measure>``.
 
     Takes landed rows or stored readings. Every row also stands as a candidate for the past of the following tick,
-    so one aggregate settles both, across midnight and without the further shuffle and sort of a window.
+    so one aggregate settles both, without the sort of a window. The rows are dealt by rack and day before they are
+    doubled, and only those of a day's last tick are sent to the next day as well.
     """
     is_past = F.col("_past")
     own_id, past_id = F.when(~is_past, F.col("reading_id")), F.when(is_past, F.col("reading_id"))
+    following = F.col("tick") + minutes(interval_minutes)
+    days = F.explode(F.array_distinct(F.array(F.to_date("tick"), F.to_date(following))))
     return (
-        with_tick(identified(landed), interval_minutes)
+        deal(with_tick(identified(landed), interval_minutes).withColumn("op_date", days), RACK_DAY)
         .withColumn("_past", F.explode(F.lit([False, True])))
-        .withColumn("tick", F.when(is_past, F.col("tick") + minutes(interval_minutes)).otherwise(F.col("tick")))
-        .groupBy(*MODULE_TICK)
+        .withColumn("tick", F.when(is_past, following).otherwise(F.col("tick")))
+        .groupBy(*MODULE_TICK, "op_date")
         .agg(
             F.max(own_id).alias("reading_id"),
             *(F.max_by(name, own_id).alias(name) for name in BATTERY_MEASURES),
             *(F.max_by(name, past_id).alias(f"previous_{name}") for name in BATTERY_MEASURES),
         )
-        .where(F.col("reading_id").isNotNull())
-        .withColumn("op_date", F.to_date("tick"))
+        .where(F.col("reading_id").isNotNull() & (F.to_date("tick") == F.col("op_date")))
+        .transform(_day_last)
     )
 
 
+def _day_last(rows: DataFrame) -> DataFrame:
+    return rows.select(*rows.drop("op_date").columns, "op_date")
+
+
 def feed_readings(feed: Feed, landed: DataFrame) -> DataFrame:
     """The readings of any of the three telemetry feeds."""
     return battery_readings(landed) if feed is BATTERY else site_readings(landed)
