@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltyard.functions.numeric import strictly_between
 from voltyard.functions.physics import SOC_LIMITS_PERCENT, TEMPERATURE_LIMITS_C, BuildVariation, VoltageModel
-from voltyard.keys import MODULE_DAY, RACK_TICK, SITE
+from voltyard.keys import MODULE_DAY, RACK_DAY, SITE
 from voltyard.operators.assets import with_asset_ids
 from voltyard.operators.electrical import CURRENT, SOC, VOLTAGE, shows_resistance
 from voltyard.operators.thermal import TEMPERATURE
@@ -24,7 +24,7 @@ LOOKBACK_DAYS = 2
 def _off_rack(column: str, limits: tuple[float, float]) -> Column:
     """A plausible value less the median of its rack at that tick, which one faulty module does not move."""
     value = F.when(strictly_between(F.col(column), *limits), F.col(column))
-    return value - F.median(value).over(Window.partitionBy(*RACK_TICK))
+    return value - F.median(value).over(Window.partitionBy("tick", *RACK_DAY))
 
 
 def _hourly_evidence(readings: DataFrame, model: VoltageModel) -> DataFrame:

@@ -26,7 +26,7 @@ RESET_YEARS = (1970, 1980, 2000)
 def newest(rows: DataFrame, keys: Sequence[str], version: str = "reading_id", *also: Column) -> DataFrame:
     """The row with the greatest ``version`` per key, nulls and all. Rows equal in version must be copies.
 
-    Unlike a ranking window, an aggregate collapses copies before the shuffle, and with one ``max_by`` per
+    Unlike a ranking window, an aggregate collapses copies as it meets them, and with one ``max_by`` per
     fixed-width column it needs no sort and reads only the columns that are used afterwards. Further aggregates over
     all of a key's rows may be given as ``also``.
     """
@@ -45,9 +45,12 @@ def identified(landed: DataFrame) -> DataFrame:
 
 
 def battery_readings(landed: DataFrame, interval_minutes: int = SAMPLING_MINUTES) -> DataFrame:
-    """One battery reading per module and ``tick``, with the tick's date as ``op_date``."""
-    ticked = with_tick(identified(landed), interval_minutes)
-    return newest(ticked, MODULE_TICK).withColumn("op_date", F.to_date("tick"))
+    """One battery reading per module and ``tick``, with the tick's date as ``op_date``.
+
+    They come dealt by rack and day, so a step whose keys include the rack and ``op_date`` needs no further shuffle.
+    """
+    ticked = with_tick(identified(landed), interval_minutes).withColumn("op_date", F.to_date("tick"))
+    return _day_last(newest(deal(ticked, RACK_DAY), [*MODULE_TICK, "op_date"]))
 
 
 def battery_steps(landed: DataFrame, interval_minutes: int = SAMPLING_MINUTES) -> DataFrame:
