@@ -53,8 +53,8 @@ def temperature_delta(rows: DataFrame, keys: Sequence[str] = (*RACK, "ts")) -> D
 def risk_bands(readings: DataFrame) -> DataFrame:
     """The temperature spread of every rack at every tick, with its risk band."""
     return (
-        readings.groupBy(*RACK_TICK)
-        .agg(F.to_date("tick").alias("op_date"), F.count(TEMPERATURE).alias("modules"), *_extremes())
+        readings.groupBy(*RACK_TICK, "op_date")
+        .agg(F.count(TEMPERATURE).alias("modules"), *_extremes())
         .withColumn("risk_band", risk_band(F.col("delta_t_c")))
     )
 
