@@ -24,6 +24,7 @@ OF_ALL_READINGS = [
     "remaining_life_forecast",
     "module_fault_prediction",
     "thermal_risk_bands",
+    "thermal_model_fit",
 ]
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from voltyard.functions.clock import SAMPLING_MINUTES
 from voltyard.functions.numeric import all_present, strictly_between, value_range
 from voltyard.functions.physics import TEMPERATURE_LIMITS_C
-from voltyard.keys import MODULE, MODULE_DAY, RACK, RACK_TICK, SITE, SITE_DAY
+from voltyard.keys import MODULE, MODULE_DAY, RACK, RACK_TICK, SITE_DAY
+from voltyard.operators.dealing import deal
 from voltyard.operators.electrical import CURRENT, is_under_load
 from voltyard.operators.sequences import runs
 from voltyard.operators.statistics import least_squares
@@ -124,9 +125,12 @@ def thermal_model_fit(steps: DataFrame, environment: DataFrame, min_steps: int =
     """
     temperature, previous = F.col(TEMPERATURE), F.col(f"previous_{TEMPERATURE}")
     plausible = strictly_between(temperature, *TEMPERATURE_LIMITS_C) & strictly_between(previous, *TEMPERATURE_LIMITS_C)
-    ambient = environment.select(*SITE, F.col("ts").alias("tick"), F.col(MAIN_SENSOR).alias("ambient_c"))
+    # Joined by day, the steps stream past the air temperatures unsorted, and a module's day is summed up in one task.
+    by_time = F.map_from_entries(F.collect_list(F.struct("ts", MAIN_SENSOR)))
+    air = environment.groupBy(*SITE_DAY).agg(by_time.alias("air"))
+    aired = deal(steps.where(plausible), SITE_DAY).join(air.hint("shuffle_hash"), list(SITE_DAY))
     fitted = least_squares(
-        steps.where(plausible).join(ambient, [*SITE, "tick"]),
+        aired.withColumn("ambient_c", F.try_element_at("air", "tick")),
         MODULE,
         target=temperature - previous,
         features={"heating": F.col(CURRENT) ** 2, "cooling": F.col("ambient_c") - previous},
