@@ -25,6 +25,7 @@ OF_ALL_READINGS = [
     "module_fault_prediction",
     "thermal_risk_bands",
     "thermal_model_fit",
+    "rack_daily_summary",
 ]
 
 

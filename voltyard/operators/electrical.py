@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltyard.functions.clock import SAMPLING_MINUTES
 from voltyard.functions.numeric import strictly_between, total, value_range
 from voltyard.functions.physics import LOAD_THRESHOLD_A, SOC_LIMITS_PERCENT, VOLTAGE_LIMITS_V
-from voltyard.keys import MODULE, MODULE_DAY, RACK, RACK_TICK
+from voltyard.keys import MODULE, MODULE_DAY, RACK_DAY, RACK_TICK
 from voltyard.operators.statistics import least_squares
 
 VOLTAGE = "module_voltage_v"
@@ -98,7 +98,7 @@ def rack_daily_summary(readings: DataFrame, interval_minutes: int = SAMPLING_MIN
 
     Every module repeats its rack's current, so modules are averaged, never summed.
     """
-    ticks = readings.groupBy(*RACK_TICK).agg(
+    ticks = readings.groupBy(*RACK_TICK, "op_date").agg(
         F.avg(SOC).alias("soc"),
         F.avg(VOLTAGE).alias("voltage"),
         F.avg(CURRENT).alias("current"),
@@ -107,7 +107,7 @@ def rack_daily_summary(readings: DataFrame, interval_minutes: int = SAMPLING_MIN
         ((F.min(SOC) < GENTLE_SOC_PERCENT[0]) | (F.max(SOC) > GENTLE_SOC_PERCENT[1])).alias("stressed"),
     )
     charge_ah = F.col("current") * (interval_minutes / 60)
-    return ticks.groupBy(*RACK, F.to_date("tick").alias("op_date")).agg(
+    return ticks.groupBy(*RACK_DAY).agg(
         F.count("*").alias("ticks"),
         F.avg("soc").alias("mean_soc_percent"),
         F.avg("voltage").alias("mean_voltage_v"),
