@@ -35,8 +35,9 @@ def newest(rows: DataFrame, keys: Sequence[str], version: str = "reading_id", *a
 
 
 def site_readings(landed: DataFrame) -> DataFrame:
-    """One inverter or environment reading per site and ``ts``, with its ``op_date``."""
-    return newest(landed.where(all_present(*SITE_INSTANT)), SITE_INSTANT).withColumn("op_date", F.to_date("ts"))
+    """One inverter or environment reading per site and ``ts``, with its ``op_date``, dealt by site and day."""
+    dated = landed.where(all_present(*SITE_INSTANT)).withColumn("op_date", F.to_date("ts"))
+    return _day_last(newest(deal(dated, SITE_DAY), [*SITE_INSTANT, "op_date"]))
 
 
 def identified(landed: DataFrame) -> DataFrame:
