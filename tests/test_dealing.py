@@ -27,6 +27,7 @@ OF_ALL_READINGS = [
     "thermal_model_fit",
     "rack_daily_summary",
     "weather_degradation_attribution",
+    "dashboard_report",
 ]
 
 
