@@ -28,6 +28,7 @@ OF_ALL_READINGS = [
     "rack_daily_summary",
     "weather_degradation_attribution",
     "dashboard_report",
+    "metric_series",
 ]
 
 
