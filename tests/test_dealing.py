@@ -29,6 +29,7 @@ OF_ALL_READINGS = [
     "weather_degradation_attribution",
     "dashboard_report",
     "metric_series",
+    "voltage_residual",
 ]
 
 
