@@ -30,6 +30,7 @@ OF_ALL_READINGS = [
     "dashboard_report",
     "metric_series",
     "voltage_residual",
+    "thermal_step_residual",
 ]
 
 
