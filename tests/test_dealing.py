@@ -31,6 +31,7 @@ OF_ALL_READINGS = [
     "metric_series",
     "voltage_residual",
     "thermal_step_residual",
+    "capacity_fade",
 ]
 
 
