@@ -166,7 +166,9 @@ def _combined_figures() -> list[Column]:
 
 
 def _battery_figures(module_days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The battery figures of the modules that share the keys."""
+    """The battery figures of the modules that share the keys. Those of whole racks follow from their modules' parts."""
+    if tuple(keys) == RACK_DAY:
+        return module_days.groupBy(*keys).agg(*_combined_figures())
     instant = list(dict.fromkeys([*keys, "rack_id", "ts"]))
     return (
         module_days.select("*", F.inline("readings"))
@@ -183,7 +185,7 @@ def _battery_figures(module_days: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _figures_by_racks(requests: DataFrame, module_days: DataFrame) -> DataFrame:
     """Answer requests without a module list from one row per rack and day, and one per site and day for all racks."""
-    racks = module_days.groupBy(*RACK_DAY).agg(*_combined_figures())
+    racks = _battery_figures(module_days, RACK_DAY)
     all_racks = F.struct(F.lit(True).alias("all"), F.lit("").alias("rack_id"))
 
     def one_rack(rack_id: Column) -> Column:
