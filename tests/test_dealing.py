@@ -32,6 +32,7 @@ OF_ALL_READINGS = [
     "voltage_residual",
     "thermal_step_residual",
     "capacity_fade",
+    "robust_resistance_fit",
 ]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from voltyard.functions.numeric import all_present, clamp
 from voltyard.functions.physics import SOC_LIMITS_PERCENT
 from voltyard.keys import MODULE, MODULE_DAY
+from voltyard.operators.dealing import deal
 from voltyard.operators.electrical import CURRENT, SOC, VOLTAGE, shows_resistance
 from voltyard.operators.joins import broadcast_if_small, groups_larger_than, route_groups
 from voltyard.operators.statistics import least_squares
@@ -121,7 +122,8 @@ def _fit_in_tasks(points: DataFrame, delta: float, min_samples: int) -> DataFram
 
     series = F.col("series")
     return (
-        points.groupBy(*MODULE)
+        deal(points, MODULE)
+        .groupBy(*MODULE)
         .agg(F.count("*").alias("samples"), F.collect_list(F.struct(CURRENT, SOC, VOLTAGE)).alias("series"))
         .where(F.col("samples") >= min_samples)
         .select(*MODULE, "samples", F.inline(F.array(fit(series[CURRENT], series[SOC], series[VOLTAGE]))))
