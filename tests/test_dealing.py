@@ -12,7 +12,7 @@ from voltyard.keys import SITE
 from voltyard.operators import dealing
 from voltyard.operators.readings import operating_date
 from voltyard.plans.catalog import QUERIES, sql_of
-from voltyard.sources.feeds import BATTERY
+from voltyard.sources.feeds import BATTERY, ENVIRONMENT, INVERTER
 
 SHUFFLE_BY_SAMPLE = re.compile(r"Exchange hashpartitioning\([^)]*\b(tick|reading_id)#")
 OF_ALL_READINGS = [
@@ -83,3 +83,16 @@ def test_a_query_in_many_tasks_shuffles_nothing_by_sample(spark, odd_fleet, smal
     assert not any(SHUFFLE_BY_SAMPLE.search(plan) for _, plan in plans)
     if sql := sql_of(name):
         assert_same_rows(rows, run_sql(sql, odd_fleet))
+
+
+def test_a_load_settles_and_writes_its_rows_with_one_sort(spark, landing, warehouse):
+    sent = [(1, tick(1), 50.0), (3, tick(1), None), (3, tick(1), None), (2, tick(0), 40.0)]
+    landing.add(BATTERY, [dict(zip(("reading_id", "ts", "soc_percent"), row)) for row in sent])
+    for feed in (ENVIRONMENT, INVERTER):
+        landing.add(feed, [{"ts": tick(0)}])
+    with recorded_plans() as plans:
+        telemetry.ingest(landing.path, warehouse)
+    written = [plan for _, plan in plans if "max_by" in plan]
+    assert [(plan.count("Sort ["), plan.count("HashAggregate")) for plan in written] == [(1, 0)] * 3
+    stored = warehouse.readings(BATTERY).read()
+    assert values(stored, "reading_id", "soc_percent", "deliveries") == [(2, 40.0, 1), (3, None, 3)]

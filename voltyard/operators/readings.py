@@ -23,15 +23,14 @@ FIRST_IMPORTED_ID = 2**62
 RESET_YEARS = (1970, 1980, 2000)
 
 
-def newest(rows: DataFrame, keys: Sequence[str], version: str = "reading_id", *also: Column) -> DataFrame:
+def newest(rows: DataFrame, keys: Sequence[str], version: str = "reading_id") -> DataFrame:
     """The row with the greatest ``version`` per key, nulls and all. Rows equal in version must be copies.
 
     Unlike a ranking window, an aggregate collapses copies as it meets them, and with one ``max_by`` per
-    fixed-width column it needs no sort and reads only the columns that are used afterwards. Further aggregates over
-    all of a key's rows may be given as ``also``.
+    fixed-width column it needs no sort and reads only the columns that are used afterwards.
     """
     values = [F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values, *also)
+    return rows.groupBy(*keys).agg(*values)
 
 
 def site_readings(landed: DataFrame) -> DataFrame:
@@ -99,11 +98,23 @@ def day_keys(feed: Feed) -> tuple[str, ...]:
     return RACK_DAY if feed is BATTERY else SITE_DAY
 
 
+def stored_order(feed: Feed) -> tuple[str, ...]:
+    """The :func:`sample_keys` within a day, in the order of its stored readings: by site, and then by time."""
+    return (*SITE, "tick", "rack_id", "battery_module_id") if feed is BATTERY else SITE_INSTANT
+
+
 def filed_readings(filed: DataFrame, feed: Feed) -> DataFrame:
-    """The readings of rows that have their ``op_date``, each with how many rows were sent for it: ``deliveries``."""
+    """The readings of rows that have their ``op_date``, each with how many rows were sent for it: ``deliveries``.
+
+    Unlike :func:`newest`, this chooses whole rows, which Spark does by sorting. They come out by day in their
+    :func:`stored_order`, so a task that also writes them holds them once, for a single sort.
+    """
     usable = filed.where(all_present(*required_columns(feed)))
     samples = with_tick(usable) if feed is BATTERY else usable
-    return newest(samples, sample_keys(feed), "reading_id", F.count("*").alias("deliveries"))
+    keys = ("op_date", *stored_order(feed))
+    reading = F.max_by(F.struct(*samples.drop(*keys).columns), "reading_id").alias("_reading")
+    settled = samples.groupBy(*keys).agg(reading, F.count("*").alias("deliveries"))
+    return settled.select(*sample_keys(feed), "_reading.*", "deliveries")
 
 
 def rejected_rows(filed: DataFrame, feed: Feed) -> DataFrame:

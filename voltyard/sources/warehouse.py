@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from voltyard.keys import MODULE, RACK_TICK, RUN, SITE, SITE_DAY, SITE_INSTANT
 from voltyard.operators import settling
-from voltyard.operators.readings import newest
+from voltyard.operators.readings import newest, stored_order
 from voltyard.sources import feeds
 from voltyard.sources.deliveries import DeliveryTable
 from voltyard.sources.feeds import BATTERY_MEASURES, WEATHER_MEASURES, Feed
@@ -165,7 +165,7 @@ class Warehouse:
         """
         tick = {"tick": _TIME} if feed is feeds.BATTERY else {}
         schema = {**feed.schema, **tick, "deliveries": "bigint", "merge_action": "string"}
-        return self._table(f"telemetry/{feed.name}", schema, "op_date", SITE_INSTANT)
+        return self._table(f"telemetry/{feed.name}", schema, "op_date", stored_order(feed))
 
     def rejected_readings(self, feed: Feed) -> Table:
         return self._table(f"quarantine/{feed.name}", {**feed.schema, "reason": "string"}, "op_date")
