@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.landing import tick, values
+from tests.landing import data_files, tick, values
 from tests.plan_record import recorded_plans
 from voltyard.jobs import telemetry
 from voltyard.keys import SITE
@@ -96,3 +96,32 @@ def test_a_load_settles_and_writes_its_rows_with_one_sort(spark, landing, wareho
     assert [(plan.count("Sort ["), plan.count("HashAggregate")) for plan in written] == [(1, 0)] * 3
     stored = warehouse.readings(BATTERY).read()
     assert values(stored, "reading_id", "soc_percent", "deliveries") == [(2, 40.0, 1), (3, None, 3)]
+
+
+@pytest.mark.parametrize(
+    ("tasks", "chosen", "split"), [(200, "1g", 2**30), (201, "1g", 2000), (201, "2001b", 2000), (201, "1KB", 1024)]
+)
+def test_only_splits_that_are_too_large_to_sort_are_made_smaller(spark, landing, monkeypatch, tasks, chosen, split):
+    size = landing.add(BATTERY, [{"ts": tick(number)} for number in range(500)]).stat().st_size
+    monkeypatch.setattr(dealing, "SPLIT_BYTES", 2000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", chosen)
+    landed = BATTERY.read(session, landing.path)
+    dealing.deal(landed, SITE, tasks)
+    assert landed.rdd.getNumPartitions() == -(-size // split)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_battery_readings",
+    ],
+)
+def test_a_query_that_sorts_to_shuffle_scans_small_splits(spark, odd_fleet, small_tasks, monkeypatch, name):
+    monkeypatch.setattr(dealing, "SPLIT_BYTES", 4_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.shuffle.sort.bypassMergeThreshold", "1")
+    assert_same_rows(QUERIES[name](session, odd_fleet).toArrow(), run_sql(sql_of(name), odd_fleet))
+    size = sum(file.stat().st_size for file in data_files(BATTERY.path(odd_fleet)))
+    assert BATTERY.read(session, odd_fleet).rdd.getNumPartitions() >= size / 4_000

@@ -3,6 +3,9 @@
 An aggregate that keeps nearly every row, as settling samples does, gains nothing from running before its shuffle: it
 holds a whole input split in memory, and spills it. Dealt first, the rows are shuffled as they are, and every aggregate
 or window whose keys include those of the deal runs in the same task, on a share that does not grow with the input.
+
+Spark streams rows to a few tasks, but for more it first sorts each input split in memory. Unpacked, a split of the
+usual size is gigabytes of readings, and would be spilled. So such a deal also makes the session's splits smaller.
 """
 
 from collections.abc import Sequence
@@ -10,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from voltyard.keys import RACK
-from voltyard.session import shuffle_partitions
+from voltyard.session import limit_splits, shuffle_partitions, sorts_to_shuffle
 
 # A task's share of compressed Parquet: about a million readings, which take some hundred MB to aggregate and sort.
 TASK_BYTES = 8 * 2**20
+# A split that has to be sorted. It is larger than a share, as its rows are held only once.
+SPLIT_BYTES = 16 * 2**20
 
 
 def tasks_for(stored_bytes: int) -> int:
@@ -30,12 +35,12 @@ def task_count(rows: DataFrame) -> int:
 
 def deal(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Bring the rows of each key together, in one of ``tasks``, by default their :func:`task_count`."""
-    return rows.repartition(*_fixed_count(rows, tasks), *keys)
+    return rows.repartition(*_prepare(rows, tasks), *keys)
 
 
 def deal_in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`deal`, but a task gets neighbouring keys. Spark reads the rows once more to find their ranges."""
-    return rows.repartitionByRange(*_fixed_count(rows, None), *keys)
+    return rows.repartitionByRange(*_prepare(rows, None), *keys)
 
 
 def deal_by_day(filed: DataFrame) -> DataFrame:
@@ -43,7 +48,12 @@ def deal_by_day(filed: DataFrame) -> DataFrame:
     return deal_in_order(filed, [name for name in ("op_date", *RACK) if name in filed.columns])
 
 
-def _fixed_count(rows: DataFrame, tasks: int | None) -> list[int]:
-    """Nothing if the session's own tasks are enough, which leaves Spark free to merge small ones."""
+def _prepare(rows: DataFrame, tasks: int | None) -> list[int]:
+    """Fit the splits to a deal, and give its number of tasks.
+
+    There is no number if the session's own tasks are enough, which leaves Spark free to merge small ones.
+    """
     spark, tasks = rows.sparkSession, tasks or task_count(rows)
+    if sorts_to_shuffle(spark, tasks):
+        limit_splits(spark, SPLIT_BYTES)
     return [tasks] if tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) else []

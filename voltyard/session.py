@@ -1,5 +1,6 @@
 """Session defaults, the shared working folder, and running independent Spark jobs side by side."""
 
+import re
 import tempfile
 import time
 from collections.abc import Callable
@@ -94,6 +95,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sorts_to_shuffle(spark: SparkSession, parts: int) -> bool:
+    """Whether a task that shuffles its rows into so many parts gathers them all first, instead of streaming them."""
+    return parts > int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
+def limit_splits(spark: SparkSession, stored_bytes: int) -> None:
+    """Have files scanned in splits of at most this size. A smaller size that the session's owner has chosen stays.
+
+    Spark cuts the splits only when a frame is used, so the limit lasts for the rest of the session.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") > stored_bytes:
+        spark.conf.set(setting, stored_bytes)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once. All of them finish before the first failure, if any, is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
