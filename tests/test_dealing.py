@@ -6,10 +6,10 @@ import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.landing import data_files, tick, values
-from tests.plan_record import recorded_plans
+from tests.plan_record import plan_of, recorded_plans
 from voltyard.jobs import telemetry
 from voltyard.keys import SITE
-from voltyard.operators import dealing
+from voltyard.operators import dashboard, dealing
 from voltyard.operators.readings import operating_date
 from voltyard.plans.catalog import QUERIES, sql_of
 from voltyard.sources.feeds import BATTERY, ENVIRONMENT, INVERTER
@@ -125,3 +125,11 @@ def test_a_query_that_sorts_to_shuffle_scans_small_splits(spark, odd_fleet, smal
     assert_same_rows(QUERIES[name](session, odd_fleet).toArrow(), run_sql(sql_of(name), odd_fleet))
     size = sum(file.stat().st_size for file in data_files(BATTERY.path(odd_fleet)))
     assert BATTERY.read(session, odd_fleet).rdd.getNumPartitions() >= size / 4_000
+
+
+def test_selected_modules_are_shuffled_as_whole_days(spark, odd_fleet, monkeypatch):
+    monkeypatch.setattr(dashboard, "TASK_MODULE_DAYS", 1)
+    report = QUERIES["dashboard_report"](spark, odd_fleet)
+    assert re.search(r"Exchange hashpartitioning\(selection_id#\w+, rack_id#\w+, \d+\)", plan_of(report))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*\bts#", plan_of(report))
+    assert_same_rows(report.toArrow(), run_sql(sql_of("dashboard_report"), odd_fleet))

@@ -25,6 +25,8 @@ HEADLINES = ("max_ambient_c", "total_discharged_mwh", "total_charged_mwh", "rte_
 HEADLINE_PANEL = ("max_ambient_c", "total_charged_mwh", "total_discharged_mwh", "rte_percent")
 # The figures that depend on the selected hardware, and how those of its parts combine.
 BATTERY_FIGURES = {"battery_readings": F.sum, "under_load_readings": F.sum, "max_delta_t_c": F.max}
+# A task's share of packed module days: about a million readings.
+TASK_MODULE_DAYS = 7_000
 
 
 def available_dates(environment: DataFrame) -> DataFrame:
@@ -199,13 +201,19 @@ def _figures_by_racks(requests: DataFrame, module_days: DataFrame) -> DataFrame:
 
 
 def _figures_by_modules(requests: DataFrame, module_days: DataFrame) -> DataFrame:
-    """Answer requests with a module list from the readings of those modules. Equal requests are computed once."""
+    """Answer requests with a module list from the readings of those modules. Equal requests are computed once.
+
+    The picked days are dealt while they are still packed, so a task unpacks and compares a bounded share of them.
+    """
     requests = requests.withColumn("view", F.struct(*SITE_DAY, "racks", "modules"))
     selections = summary_to_join(requests, ["view"], F.min("request_id").alias("selection_id"))
     views = selections.select("selection_id", "view.*")
     picked = select_hardware(views, module_days.select(*MODULE_DAY), ["selection_id"])
-    picked = broadcast_if_small(checkpoint(picked.select("selection_id", *MODULE_DAY)))
-    figures = _battery_figures(module_days.join(picked, list(MODULE_DAY)), ["selection_id"])
+    picked = checkpoint(picked.select("selection_id", *MODULE_DAY))
+    count = picked.count()
+    packed = module_days.join(broadcast_if_small(picked, count), list(MODULE_DAY))
+    dealt = deal(packed, ["selection_id", "rack_id"], count // TASK_MODULE_DAYS + 1)
+    figures = _battery_figures(dealt, ["selection_id"])
     return requests.join(selections, "view").join(figures, "selection_id").select("request_id", *BATTERY_FIGURES)
 
 
