@@ -118,6 +118,7 @@ def test_only_splits_that_are_too_large_to_sort_are_made_smaller(spark, landing,
         "metric_series",
         "voltage_residual",
         "thermal_step_residual",
+        "capacity_fade",
     ],
 )
 def test_a_query_that_sorts_to_shuffle_scans_small_splits(spark, odd_fleet, small_tasks, monkeypatch, name):
